@@ -67,6 +67,8 @@ def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int, pr
 
 def first_match(cases: Sequence[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition holds."""
+    if not cases:
+        return F.lit(otherwise)
     (condition, value), *others = cases
     chain = F.when(condition, value)
     for condition, value in others:

@@ -47,6 +47,11 @@ def split_at(text: Column, marker: str) -> Column:
     return F.split(text, "".join(rf"\x{{{ord(character):x}}}" for character in marker))
 
 
+def percent_decode(text: Column) -> Column:
+    """A path with its ``%20`` escapes undone. A plus sign stays a plus sign."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def url_to_object_name(url: Column, max_length: int = 250) -> Column:
     """A flat ``.txt`` object name for a web address: no scheme, and only letters, numbers, ``_``, ``-`` and ``.``."""
     address = F.regexp_replace(url, r"\Ahttps?://", "")

@@ -7,6 +7,7 @@ tables registered in the session's catalog.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.text import percent_decode
 from lakewright.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -32,4 +33,4 @@ def stream_table(spark: SparkSession, source: str, name: str, bytes_per_batch: i
 def read_tagged_parquet(spark: SparkSession, paths: list[str], tag: str) -> DataFrame:
     """Several Parquet files as one table, with each row's file name, less its extension, in column ``tag``."""
     stem = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*\z", "")
-    return spark.read.parquet(*paths).withColumn(tag, F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))))
+    return spark.read.parquet(*paths).withColumn(tag, percent_decode(stem))
