@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.session import batched_listing, empty_frame
 from lakewright.sources import files
 
 
@@ -31,6 +32,11 @@ class Commit:
     folder: str
     facts: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The folder's name within the output."""
+        return self.folder.rpartition("/")[2]
+
 
 class CommitLog:
     """The numbered versions of one output, such as an export, an index or a model."""
@@ -72,10 +78,9 @@ class CommitLog:
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Commit]:
         """Yield the next commit, whose folder and facts the block fills. It counts only if the block ends normally."""
-        name = files.unique_name("load")
-        commit = Commit(self.count() + 1, f"{self.root}/{name}", facts)
+        commit = Commit(self.count() + 1, f"{self.root}/{files.unique_name('load')}", facts)
         yield commit
-        marker = json.dumps({"folder": name, "facts": commit.facts}, indent=1)
+        marker = json.dumps({"folder": commit.name, "facts": commit.facts}, indent=1)
         files.create_text(self.spark, self._marker(commit.number), marker)
 
 
@@ -110,7 +115,7 @@ class CommittedTable(CommitLog):
             commit.facts.update(
                 added_rows=added_rows,
                 total_rows=kept_rows + added_rows,
-                loads=kept | ({commit.folder.rpartition("/")[2]: 0} if added_rows else {}),
+                loads=kept | ({commit.name: 0} if added_rows else {}),
                 partition_by=list(partition_by),
                 schema=rows.schema.jsonValue(),
             )
@@ -120,16 +125,19 @@ class CommittedTable(CommitLog):
         """The table as it was after commit ``as_of``, by default as it is now."""
         facts = self.get(as_of).facts
         schema = StructType.fromJson(facts["schema"])
+        if not facts["loads"]:
+            return empty_frame(self.spark, schema)
+        return reduce(DataFrame.unionByName, self.scans(facts)).select(*schema.names)
+
+    def scans(self, facts: dict[str, Any]) -> list[DataFrame]:
+        """The file scans behind a commit. Partitioned loads each have their own tree of folders and their own scan."""
+        reader = self.spark.read.schema(StructType.fromJson(facts["schema"]))
         loads = {f"{self.root}/{name}": least_bytes for name, least_bytes in facts["loads"].items()}
-        if not loads:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        if not facts["partition_by"] and not any(loads.values()):
-            return self.spark.read.schema(schema).parquet(*loads)
-        scans = (
-            self.spark.read.schema(schema).parquet(folder).where(F.col("_metadata.file_size") >= least_bytes)
-            for folder, least_bytes in loads.items()
-        )
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+        file_size = F.col("_metadata.file_size")
+        with batched_listing(self.spark):
+            if not facts["partition_by"] and not any(loads.values()):
+                return [reader.parquet(*loads)]
+            return [reader.parquet(folder).where(file_size >= least_bytes) for folder, least_bytes in loads.items()]
 
     def history(self) -> DataFrame:
         """One row per commit: commit_no, operation, added_rows and total_rows."""

@@ -21,9 +21,9 @@ from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.parsing import json_text, parse_json
 from lakewright.functions.text import utf8_text
 from lakewright.sources import files
-from lakewright.sources.tables import load_table
+from lakewright.sources.tables import FILE_STREAM_OPTIONS, load_table
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that file systems or Spark's readers treat specially, and the starts of names that Spark takes for hidden.
 _SPECIAL = re.compile(r"[\x00-\x1f%:*?\\\[\]{}]|\A[._]")
@@ -61,12 +61,10 @@ def read_objects(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
     return _as_objects(scan, root).where(name_matches(pattern))
 
 
-def stream_objects(spark: SparkSession, root: str, file_pattern: str = "*", bytes_per_batch: int = 2**36) -> DataFrame:
+def stream_objects(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
     """The present and future files under a folder as a stream of objects, each file once."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": file_pattern, "maxBytesPerTrigger": bytes_per_batch}
-    # Copied files keep their old times, and by default Spark passes over files a week older than the newest.
-    scan = spark.readStream.load(root, "binaryFile", _FILE_SCHEMA, maxFileAge="36500d", **options)
-    return _as_objects(scan, root)
+    options = FILE_STREAM_OPTIONS | {"recursiveFileLookup": True, "pathGlobFilter": file_pattern}
+    return _as_objects(spark.readStream.load(root, "binaryFile", FILE_SCHEMA, **options), root)
 
 
 def object_text() -> Column:

@@ -12,6 +12,10 @@ from lakewright.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
+# A backlog is worked off in bounded batches. Copied files keep their old times, and by default Spark would pass over
+# any that is a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
+
 
 def load_table(spark: SparkSession, source: str, name: str, declared: bool = True) -> DataFrame:
     """One table of a source. A known table is read with its declared schema, which spares a job to inspect files."""
@@ -21,9 +25,9 @@ def load_table(spark: SparkSession, source: str, name: str, declared: bool = Tru
     return reader.parquet(f"{source}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, source: str, name: str, bytes_per_batch: int = 2**36) -> DataFrame:
-    """A known table as a stream of its present and future files. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A known table as a stream of its present and future files."""
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches a file or a folder.
