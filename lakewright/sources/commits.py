@@ -83,6 +83,11 @@ class CommitLog:
         marker = json.dumps({"folder": commit.name, "facts": commit.facts}, indent=1)
         files.create_text(self.spark, self._marker(commit.number), marker)
 
+    def record(self, **facts: Any) -> Commit:
+        """Commit facts that need no folder, such as the results of an evaluation."""
+        with self.publish(**facts) as commit:
+            return commit
+
 
 class CommittedTable(CommitLog):
     """A Parquet table that is appended to or replaced in commits, and can be read as of any of them.
@@ -91,6 +96,12 @@ class CommittedTable(CommitLog):
     count: 0 at first, and more once compaction has merged its small files into a later load.
     """
 
+    def create(self, schema: StructType, partition_by: Sequence[str] = (), **facts: Any) -> None:
+        """Make the table exist, without rows, unless it does."""
+        if not self.exists():
+            empty = {"operation": "create", "added_rows": 0, "total_rows": 0, "loads": {}}
+            self.record(schema=schema.jsonValue(), partition_by=list(partition_by), **empty, **facts)
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **facts: Any) -> Commit:
         """Add rows without touching the stored ones. Columns and partitioning must be those of the table."""
         if not self.exists():

@@ -1,6 +1,8 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = new_workspace(frame.sparkSession, "step")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
