@@ -2,6 +2,7 @@
 
 import html
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,11 +12,12 @@ from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.text import normalize_space
 
 INLINE_TAGS = ("a", "b", "i", "span")
+BLOCK_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "div", "footer")
 
 # What follows a tag's name. A quoted attribute value may hold ">"; a quote that is never closed is an ordinary letter.
 _TAG_REST = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
 _END_OF_NAME = r"(?=[\s/>])"
-ANY_TAG = rf"<(?:/?[A-Za-z]|[!?]){_TAG_REST}"
+_ANY_TAG = rf"<(?:/?[A-Za-z]|[!?]){_TAG_REST}"
 
 _COMMENT_OR_CODE = rf"(?is)<!--.*?-->|<(script|style){_END_OF_NAME}.*?</\1\s*>"
 _HEAD = rf"(?is)<head{_END_OF_NAME}.*?(?:</head\s*>|(?=<body{_END_OF_NAME}))"
@@ -31,16 +33,34 @@ def visible_markup(page: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(page, _COMMENT_OR_CODE, ""), _HEAD, "")
 
 
-def decode_entities(text: Column) -> Column:
-    """Named and numeric entities as the characters a browser shows."""
+def _unescape(texts: pa.Array) -> pa.Array:
+    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], texts.type)
 
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([value and html.unescape(value) for value in texts.to_pylist()], texts.type)
 
-    return arrow_function(unescape, "string")(text)
+def _unescape_each(lists: pa.Array) -> pa.Array:
+    return pa.array([texts and list(map(html.unescape, texts)) for texts in lists.to_pylist()], lists.type)
 
 
 def html_to_text(page: Column) -> Column:
     """What a reader sees, on one line. Inline tags vanish, and all other tags separate words."""
     joined = F.regexp_replace(visible_markup(page), tag_pattern(INLINE_TAGS), "")
-    return normalize_space(decode_entities(F.regexp_replace(joined, ANY_TAG, " ")))
+    return normalize_space(arrow_function(_unescape, "string")(F.regexp_replace(joined, _ANY_TAG, " ")))
+
+
+def html_blocks(markup: Column) -> Column:
+    """The non-empty pieces of ``visible_markup`` between block tags, in order, as structs of element and text.
+
+    ``element`` names the block tag that opens a piece, and is null for text that follows a closing one.
+    """
+    block_tag = tag_pattern(BLOCK_TAGS)
+    tags = F.array_prepend(F.regexp_extract_all(markup, F.lit(block_tag), 1), "/")
+
+    def without_tags(piece: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(piece, tag_pattern(["br"]), " "), _ANY_TAG, "")
+
+    def block(tag: Column, text: Column) -> Column:
+        element = F.when(~tag.startswith("/"), F.translate(tag, ascii_uppercase, ascii_lowercase))
+        return F.struct(element.alias("element"), normalize_space(text).alias("text"))
+
+    texts = arrow_function(_unescape_each, "array<string>")(F.transform(F.split(markup, block_tag), without_tags))
+    return F.filter(F.zip_with(tags, texts, block), lambda piece: piece["text"] != "")

@@ -30,3 +30,9 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def to_unit_length(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to Euclidean length 1. A row of zeros stays as it is."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

@@ -75,3 +75,14 @@ def with_group_total(frame: DataFrame, by: Sequence[str], value: str) -> DataFra
     if by:
         return join_groups(frame, frame.groupBy(*by).agg(*measures), by)
     return frame.withColumn("_whole", frame.agg(F.struct(*measures)).scalar()).select(*frame.columns, "_whole.*")
+
+
+def mean_vectors(frame: DataFrame, key: str, vector: str) -> DataFrame:
+    """The element-wise mean, in double precision, of each key's equally long vectors. Only partial sums are shuffled."""
+    return (
+        frame.select(key, F.posexplode(vector).alias("_position", "_value"))
+        .groupBy(key, "_position")
+        .agg(F.avg("_value").alias("_mean"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("_position", "_mean")))["_mean"].alias(vector))
+    )

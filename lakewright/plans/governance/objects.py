@@ -7,12 +7,9 @@ from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakewright.functions.numbers import first_match
-from lakewright.operators.layout import cluster_for_write
-from lakewright.sources.commits import CommitLog
-from lakewright.sources.formats import FORMATS
+from lakewright.sources.formats import export, read_export
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace
 
@@ -71,14 +68,7 @@ def write_inventories(listing: DataFrame, output: str, names_only: bool = False)
     """
     is_inventory = F.col("object_name") == F.concat("bucket", F.lit("-inventory.json"))
     entries = listing.where(~is_inventory).select("bucket", "object_name", *(() if names_only else LISTING_FIELDS))
-    with CommitLog(listing.sparkSession, output).publish(schema=entries.schema.jsonValue()) as commit:
-        FORMATS["jsonl"].write(cluster_for_write(entries, ["bucket"]), commit.folder, ["bucket"])
-
-
-def read_inventories(spark: SparkSession, output: str) -> DataFrame:
-    """The latest inventories of all buckets."""
-    latest = CommitLog(spark, output).get()
-    return FORMATS["jsonl"].read(spark, latest.folder, StructType.fromJson(latest.facts["schema"]))
+    export(entries, output, "jsonl", ["bucket"])
 
 
 def object_inventory(
@@ -87,7 +77,7 @@ def object_inventory(
     """Write a JSON inventory of every bucket and return the inventories as read back."""
     output = output or new_workspace(spark, "inventories")
     write_inventories(load_table(spark, source, "bucket_objects"), output, names_only)
-    return read_inventories(spark, output)
+    return read_export(spark, output)
 
 
 def lifecycle_plan(

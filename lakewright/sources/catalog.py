@@ -1,7 +1,6 @@
 """Namespaces, tables and views in the session's catalog.
 
-All tables are external Parquet tables under their namespace's location. Dropping or replacing one changes the catalog
-and leaves its files alone.
+All tables are external. Dropping or replacing one changes the catalog and leaves its files alone.
 """
 
 import re
@@ -81,17 +80,24 @@ class Namespace:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def create(self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
-        """Create a table unless it exists. Files already at its location become its content."""
+    def create(
+        self,
+        table: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        folder: str | None = None,
+    ) -> None:
+        """Create a table unless it exists. Files already in its folder become its content."""
         if self.has(table):
             return
-        folder = f"{self.location}/{table}"
+        folder = folder or f"{self.location}/{table}"
         has_files = files.exists(self.spark, folder)
         files.make_folder(self.spark, folder)
         partitions = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_as_schema(schema).toDDL()}) "
-            f"USING parquet {partitions} LOCATION {_text_literal(folder)}"
+            f"USING {identifier(file_format)} {partitions} LOCATION {_text_literal(folder)}"
         )
         if partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.qualified(table))

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakewright.sources.commits import CommitLog
+
+_NONCHARACTER = chr(0xFDD0)
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
@@ -25,10 +28,10 @@ class FileFormat:
         """Write rows to a folder that does not exist yet."""
         rows.write.save(folder, self.source, partitionBy=list(partition_by), **self.options)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """Read a folder with a declared schema, in the schema's column order. Malformed records raise."""
         rows = spark.read.load(folder, self.source, schema, mode="FAILFAST", **self.options, **self.read_options)
-        return rows.select(*schema.names) if isinstance(schema, StructType) else rows
+        return rows.select(*schema.names)
 
 
 FORMATS = {
@@ -40,6 +43,19 @@ FORMATS = {
     "csv": FileFormat(
         "csv",
         _EXACT_TIMES | EXACT_QUOTING | {"header": True, "lineSep": "\n"},
-        {"multiLine": True, "nullValue": "﷐null﷐"},
+        {"multiLine": True, "nullValue": f"{_NONCHARACTER}null{_NONCHARACTER}"},
     ),
 }
+
+
+def export(rows: DataFrame, root: str, file_format: str, partition_by: Sequence[str] = ()) -> str:
+    """Replace the export at ``root`` with these rows, and return the folder that holds its files."""
+    with CommitLog(rows.sparkSession, root).publish(file_format=file_format, schema=rows.schema.jsonValue()) as commit:
+        FORMATS[file_format].write(rows, commit.folder, partition_by)
+    return commit.folder
+
+
+def read_export(spark: SparkSession, root: str) -> DataFrame:
+    """The latest export at ``root``, read with the format and schema that it was written with."""
+    latest = CommitLog(spark, root).get()
+    return FORMATS[latest.facts["file_format"]].read(spark, latest.folder, StructType.fromJson(latest.facts["schema"]))
