@@ -1,79 +1,39 @@
 """A summary of every document, from a stored prompt template and a supplied language model."""
 
-import heapq
-import re
-from collections import Counter
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.formatting import fill_template
 from lakewright.functions.text import has_content
+from lakewright.operators.generation import LanguageModel, generate, load_extractive_model
 from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.layout import spread
-from lakewright.operators.python_stages import model_function
 from lakewright.plans.documents.prompts import stored_template
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace
 
-# Maps a batch of prompts to their replies.
-LanguageModel = Callable[[list[str]], list[str]]
-
 SUMMARY_TEMPLATE = "Give the gist and the main points of document {doc_id}.\n\n{text}"
 
 
-def _key_sentences(prompt: str, count: int = 3) -> str:
-    """The sentences after the instruction whose words recur in the most other sentences, in their own order."""
-    text = prompt.partition("\n\n")[2] or prompt
-    words = {sentence.strip(): set(sentence.lower().split()) for sentence in re.findall(r"\S[^.!?\n]*[.!?]*", text)}
-    spread_of = Counter(word for sentence_words in words.values() for word in sentence_words)
-    scores = {sentence: sum(map(spread_of.get, found)) / (len(found) + 5) for sentence, found in words.items()}
-    chosen = heapq.nlargest(count, scores, key=scores.get)
-    return " ".join(sentence for sentence in words if sentence in chosen)
-
-
-def load_extractive_model() -> LanguageModel:
-    """The default model. It needs no weights, and answers with a document's most typical sentences."""
-    return lambda prompts: list(map(_key_sentences, prompts))
-
-
-def _replies(model: LanguageModel, prompts: list[str]) -> list[tuple[str | None, str | None]]:
-    """A reply or an error for each prompt. A failed batch is asked again singly, so one bad prompt fails alone."""
-    try:
-        return [(reply, None) for _, reply in zip(prompts, model(prompts), strict=True)]
-    except Exception as error:
-        if len(prompts) == 1:
-            return [(None, f"{type(error).__name__}: {error}")]
-        return [_replies(model, [prompt])[0] for prompt in prompts]
-
-
-def summarize_documents(
-    documents: DataFrame, output: str, load_model: Callable[[], LanguageModel], batch_size: int = 64
-) -> DataFrame:
+def summarize_documents(documents: DataFrame, output: str, load_model: Callable[[], LanguageModel]) -> DataFrame:
     """Summarise the non-blank documents that have no summary yet, and return all summaries.
 
     Each whole text is put into the template at ``output/prompt.txt``. Replies and errors are appended to
     ``output/replies``, and a later run asks the model only about new and failed documents.
     """
-
-    def load() -> Callable[[pa.Array], list]:
-        model = load_model()
-        return lambda prompts: _replies(model, prompts.to_pylist())
-
     spark = documents.sparkSession
     template = stored_template(spark, f"{output}/prompt.txt", SUMMARY_TEMPLATE)
     prompt = fill_template(template, {"doc_id": F.col("doc_id"), "text": F.col("text")})
-    ask = model_function(load, "struct<summary:string,error:string>", batch_size)
     replies, answered = CommittedTable(spark, f"{output}/replies"), F.col("error").isNull()
 
     pending = documents.select("doc_id", "text").where(has_content(F.col("text")))
     if replies.exists():
         pending = not_yet_stored(pending, replies.read().where(answered), ["doc_id"])
-    asked = spread(pending).select("doc_id", F.length(prompt).alias("prompt_chars"), ask(prompt).alias("reply"))
-    replies.append(asked.select("doc_id", "prompt_chars", "reply.*"))
+    asked = spread(pending).withColumns({"prompt_chars": F.length(prompt), "model": generate(prompt, load_model)})
+    replies.append(asked.select("doc_id", "prompt_chars", F.col("model.reply").alias("summary"), "model.error"))
     return replies.read().where(answered).drop("error")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.formatting import MONTHS
 from lakewright.functions.text import without_suffix
 from lakewright.operators.layout import cluster_for_write
 from lakewright.operators.timeseries import fill_calendar, with_growth
@@ -41,3 +42,19 @@ def ticker_cumulative_growth(spark: SparkSession, source: str, *, output: str |
     closes = closing_prices(bucket_objects(spark, source, "market", "*.csv"))
     histories = store(cluster_for_write(closes, ["ticker"]), output or new_workspace(spark, "prices"), ["ticker"])
     return with_growth(fill_calendar(histories, "ticker", "trade_date"), "ticker", "trade_date", "close")
+
+
+def ticker_monthly_closes(spark: SparkSession, source: str) -> DataFrame:
+    """Each ticker's last close of every month, in one row per year with twelve month columns.
+
+    Months go across and tickers down, since a column per ticker would grow with the data.
+    """
+    closes = closing_prices(bucket_objects(spark, source, "market", "*.csv"))
+    return (
+        closes.groupBy("ticker", F.year("trade_date").alias("trade_year"), F.month("trade_date").alias("month"))
+        .agg(F.max_by("close", "trade_date").alias("close"))
+        .groupBy("ticker", "trade_year")
+        .pivot("month", list(range(1, len(MONTHS) + 1)))
+        .max("close")
+        .toDF("ticker", "trade_year", *(f"{month}_close" for month in MONTHS))
+    )

@@ -8,13 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.formatting import MONTHS
 from lakewright.functions.numbers import WIDE_MONEY, first_match, mean, ratio, total, total_or_zero
 from lakewright.operators.aggregates import totals_by, with_group_total
 from lakewright.plans.retail.star import CHANNELS, REMOTE, STORE, Star, in_channel, in_month, in_period, in_year, zip5
 from lakewright.session import small_frame
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 # Meals with their first and last hour.
 MEAL_HOURS = {"breakfast": (6, 8), "dinner": (17, 19)}
 

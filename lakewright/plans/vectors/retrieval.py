@@ -1,5 +1,7 @@
 """Documents as embedded chunks, and the chunks that best answer a question."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lakewright.functions.formatting import fill_template
 from lakewright.functions.text import has_content
 from lakewright.operators.chunking import natural_chunks
 from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
+from lakewright.operators.generation import LanguageModel, generate, load_extractive_model
 from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.layout import spread
 from lakewright.operators.nearest import Search
@@ -91,3 +94,18 @@ def retrieval_prompts(
     # Scaling is left to the search, which does it in double precision.
     chunks = slices.withColumn("embedding", encoder.embed(F.col("chunk_text"), unit_length=False))
     return retrieve_context(load_table(spark, source, "benchmark"), chunks, encoder, template, hits)
+
+
+def retrieval_answers(
+    spark: SparkSession,
+    source: str,
+    *,
+    encoder: Encoder = DEFAULT_ENCODER,
+    template_path: str | None = None,
+    load_model: Callable[[], LanguageModel] = load_extractive_model,
+) -> DataFrame:
+    """Have a language model answer every benchmark question from its retrieved context, and name the sources."""
+    prompts = retrieval_prompts(spark, source, encoder=encoder, template_path=template_path)
+    return prompts.withColumn("model", generate(F.col("prompt"), load_model)).select(
+        "item_id", "sources", F.col("model.reply").alias("answer"), "model.error"
+    )

@@ -23,6 +23,7 @@ from lakewright.functions.text import utf8_text
 from lakewright.sources import files
 from lakewright.sources.tables import FILE_STREAM_OPTIONS, load_table
 
+OBJECTS_PREFIX = "objects:"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that file systems or Spark's readers treat specially, and the starts of names that Spark takes for hidden.
@@ -36,7 +37,13 @@ def name_matches(pattern: str) -> Column:
 
 
 def bucket_objects(spark: SparkSession, source: str, bucket: str, pattern: str = "*") -> DataFrame:
-    """The matching objects of one bucket in the source's ``bucket_objects`` table."""
+    """The matching objects of one bucket in the source's ``bucket_objects`` table.
+
+    The source ``objects:PREFIX`` stands for real files instead, with each bucket at the prefix followed by its name, as
+    in ``objects:s3a://`` or ``objects:/data/``.
+    """
+    if source.startswith(OBJECTS_PREFIX):
+        return read_objects(spark, source.removeprefix(OBJECTS_PREFIX) + bucket, pattern)
     return load_table(spark, source, "bucket_objects").where((F.col("bucket") == bucket) & name_matches(pattern))
 
 
