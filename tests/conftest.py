@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from lakewright.session import build_session
+from lakewright.sources.catalog import Namespace
+from lakewright.sources.files import unique_name
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def namespace(spark, tmp_path) -> Namespace:
+    """An empty namespace. The space in its location checks that paths are not taken for URIs."""
+    return Namespace(spark, unique_name("test"), str(tmp_path / "name space"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

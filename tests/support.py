@@ -1,7 +1,8 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -121,3 +123,29 @@ def assert_matches_sql(spark: SparkSession, job, source: str) -> int:
 def physical_plan(frame: DataFrame) -> str:
     """The formatted plan, as ``explain`` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def failing(frame: DataFrame) -> DataFrame:
+    """The same columns, but computing the rows raises, as if the job had been stopped."""
+    return frame.where(F.assert_true(F.monotonically_increasing_id() < 0, "stopped midway").isNull())
+
+
+def data_files(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files under a local folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*.parquet")}
