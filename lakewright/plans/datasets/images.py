@@ -7,7 +7,7 @@ from lakewright.operators.layout import spread
 from lakewright.operators.ordering import with_position
 from lakewright.operators.splits import shuffle_into_batches
 from lakewright.sources.archives import pack_tars, tar_members
-from lakewright.sources.commits import read_stored, store
+from lakewright.sources.commits import CommitLog, store
 from lakewright.sources.images import grey_pixels
 from lakewright.sources.objects import bucket_objects, fetch_object, put_objects
 from lakewright.sources.workspace import new_workspace
@@ -48,9 +48,10 @@ def image_tensors(spark: SparkSession, source: str, *, output: str | None = None
 
 
 def write_shards(images: DataFrame, output: str, shard_size: int) -> None:
-    """Pack labelled images, unchanged, into ``output/shards/SPLIT/NUMBER.tar``. A short last shard is kept.
+    """Pack labelled images, unchanged, into ``SPLIT/NUMBER.tar``. A short last shard is kept.
 
-    Images are ordered by file name, which mixes the labels. ``output/manifest`` is written last and lists the shards.
+    Images are ordered by file name, which mixes the labels. Each run publishes a new folder under ``output`` with the
+    shards and their ``manifest``, so shards of another size or a stopped run are never mixed in.
     """
     if shard_size < 1:
         raise ValueError("a shard holds at least one image")
@@ -63,8 +64,9 @@ def write_shards(images: DataFrame, output: str, shard_size: int) -> None:
         F.substring_index("object_name", "/", -2).alias("member_name"),
         "content",
     )
-    shards = put_objects(pack_tars(members), f"{output}/shards", "object_name", "content")
-    store(shards.select("object_name", F.octet_length("content").alias("size_bytes")), f"{output}/manifest")
+    with CommitLog(images.sparkSession, output).publish(shard_size=shard_size) as commit:
+        shards = put_objects(pack_tars(members), commit.folder, "object_name", "content")
+        shards.select("object_name").write.parquet(f"{commit.folder}/manifest")
 
 
 def read_shards(spark: SparkSession, output: str) -> DataFrame:
@@ -72,8 +74,9 @@ def read_shards(spark: SparkSession, output: str) -> DataFrame:
 
     A damaged shard fails the read, since passing over it would silently shrink the training set.
     """
-    content = fetch_object(spark, f"{output}/shards", F.col("object_name"))
-    members = tar_members(spread(read_stored(spark, f"{output}/manifest")).withColumn("content", content))
+    folder = CommitLog(spark, output).get().folder
+    manifest = spread(spark.read.schema("object_name string").parquet(f"{folder}/manifest"))
+    members = tar_members(manifest.withColumn("content", fetch_object(spark, folder, F.col("object_name"))))
     is_intact = F.assert_true(F.col("error").isNull(), F.concat_ws(": ", "object_name", "error")).isNull()
     return members.where(is_intact).select(
         F.substring_index("object_name", "/", 1).alias("split"),

@@ -40,11 +40,11 @@ def file_statistics(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES
 
 
 def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], tasks: int) -> DataFrame:
-    """Send each partition's rows to as many tasks as it is to have files."""
+    """Deal each partition's rows evenly to as many tasks as it is to have files."""
     if not keys:
         return rows.repartition(plan.first()["new_files"])
-    file_no = F.pmod(F.xxhash64("_source_file"), F.col("new_files"))
-    return join_groups(rows, plan.select(*keys, "new_files"), keys).repartition(tasks, *keys, file_no).drop("new_files")
+    task = F.pmod(F.hash(*keys) + F.pmod("_lot", "new_files"), F.lit(tasks)).cast("int")
+    return join_groups(rows, plan.select(*keys, "new_files"), keys).repartitionById(tasks, task)
 
 
 def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -66,9 +66,8 @@ def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> Dat
         return before
 
     schema = StructType.fromJson(facts["schema"])
-    is_small, source_file = F.col("_metadata.file_size") < target_bytes, F.col("_metadata.file_path")
-    scans = (scan.where(is_small).withColumn("_source_file", source_file) for scan in table.scans(facts))
-    small = reduce(DataFrame.unionByName, scans)
+    is_small, lot = F.col("_metadata.file_size") < target_bytes, F.hash("_metadata.file_name", "_metadata.row_index")
+    small = reduce(DataFrame.unionByName, (scan.where(is_small).withColumn("_lot", lot) for scan in table.scans(facts)))
     tasks = max(table.spark.sparkContext.defaultParallelism, small_bytes // target_bytes)
     merged = _deal_into_files(small, plan, keys, tasks).select(*schema.names)
     with table.publish(**facts | {"operation": "compact", "added_rows": 0}) as commit:

@@ -34,6 +34,13 @@ def _has_line_breaks(spark: SparkSession, path: str) -> bool:
     return not quoted.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
 
 
+def _without_trailing_field(rows: DataFrame) -> DataFrame:
+    """Checking the last field also keeps it in the scan; Spark compares widths only when it reads every column."""
+    last = rows.columns[-1]
+    ends_in_separator = F.assert_true(F.col(last).isNull(), "a line does not end in the separator")
+    return rows.where(ends_in_separator.isNull()).drop(last)
+
+
 def _named(rows: DataFrame, columns: Sequence[str] | None, path: str) -> DataFrame:
     if columns is None:
         logger.warning("no column names are known for %s", path)
@@ -57,7 +64,7 @@ def convert_dump(
     rows = spark.read.csv(path, sep=layout.separator, mode="FAILFAST", **options)
     if not rows.columns:
         return store(rows.select(*(F.lit("").alias(name) for name in layout.columns or ["_c0"])), output)
-    rows = _named(rows.drop(rows.columns[-1]) if layout.trailing_separator else rows, layout.columns, path)
+    rows = _named(_without_trailing_field(rows) if layout.trailing_separator else rows, layout.columns, path)
     file_count = max(1, files.total_bytes(spark, path) // bytes_per_file)
     # Merging neighbouring blocks needs no shuffle, but it takes enough blocks, and enough files to keep all cores busy.
     can_merge = not line_breaks and bytes_per_file >= SOURCE_BYTES_PER_FILE
