@@ -22,16 +22,16 @@ from lakewright.plans.lakehouse.dumps import DumpLayout, convert_dumps
 from lakewright.plans.lakehouse.weather import load_archives
 from lakewright.plans.models import digits
 from lakewright.plans.models.registry import RegisteredModel
-from lakewright.plans.retail.suite import REPORTS, run_reports
-from lakewright.session import build_session
+from lakewright.plans.retail.suite import REPORTS, run_reports, sql_reports
+from lakewright.session import batched_listing, build_session
 from lakewright.sources import avro, files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommittedTable, store
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.objects import read_objects
 from lakewright.sources.schemas import RETAIL_SCHEMAS
-from lakewright.sources.tables import stream_table
-from lakewright.streaming import events, trips
+from lakewright.sources.tables import stream_table, use_source
+from lakewright.streaming import events, trips, uploads
 from lakewright.streaming.file_drops import start_csv_load
 from lakewright.streaming.sinks import StreamRun, wait_for
 from lakewright.streaming.topics import stream_kafka
@@ -61,7 +61,8 @@ def _like(default: object, text: str) -> object:
 
 
 def _job_parameters(spark: SparkSession, job: Callable, settings: Sequence[str]) -> dict:
-    parameters = {name: each for name, each in inspect.signature(job).parameters.items() if each.kind is each.KEYWORD_ONLY}
+    declared = inspect.signature(job).parameters.values()
+    parameters = {each.name: each for each in declared if each.kind is each.KEYWORD_ONLY}
     values = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in parameters:
@@ -85,7 +86,13 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 
 def _reports(spark: SparkSession, arguments: Arguments) -> int:
     """Run the retail reports that are not yet finished in an output folder."""
-    chosen = {name: REPORTS[name] for name in arguments.only or REPORTS}
+    reports = REPORTS
+    if arguments.sql:
+        use_source(spark, arguments.source)
+        reports = sql_reports(spark, arguments.sql)
+    if unknown := sorted(set(arguments.only) - set(reports)):
+        raise SystemExit(f"there are no reports named {', '.join(unknown)}")
+    chosen = {name: reports[name] for name in arguments.only or reports}
     return _status_of(run_reports(spark, arguments.source, arguments.output, chosen, arguments.at_once), "status")
 
 
@@ -183,6 +190,14 @@ def _stream_events(spark: SparkSession, arguments: Arguments) -> None:
         wait_for(events.start_latest_events(deliveries, arguments.sink, _stream_run(arguments)))
 
 
+def _stream_uploads(spark: SparkSession, arguments: Arguments) -> None:
+    """Extract text from, or detect objects in, each upload to a bucket."""
+    deliveries = stream_table(spark, arguments.source, "bucket_events")
+    process = uploads.describe_documents if arguments.to == "text" else uploads.describe_pictures
+    objects, run = arguments.objects or arguments.source, _stream_run(arguments)
+    wait_for(uploads.start_upload_processing(deliveries, objects, arguments.bucket, process, arguments.sink, run))
+
+
 def _stream_csv(spark: SparkSession, arguments: Arguments) -> None:
     """Load the CSV files that are dropped into a folder into a table."""
     layout = CsvLayout(dict.fromkeys(arguments.columns.split(","), "string"))
@@ -214,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     each.add_argument("--save", help="a folder in which to store the result")
     each = command(_reports, source=SOURCE_HELP, output="the folder of the results and the run log")
-    each.add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
+    each.add_argument("--only", nargs="+", default=[], metavar="REPORT")
+    each.add_argument("--sql", metavar="FOLDER", help="run the .sql files in this folder instead of the built-in ones")
     each.add_argument("--at-once", type=int, default=8, help="how many reports run side by side")
     each = command(_warehouse, namespace=NAMESPACE_HELP)
     each.add_argument("phases", nargs="+", choices=["create", "load", "list", "drop"])
@@ -237,6 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--schema", action="append", default=[], metavar="ID=FILE", help="a writer's Avro schema")
     each = stream_command(_stream_events, "a source with a bucket_events table")
     each.add_argument("--to", choices=["log", "latest"], default="log")
+    each = stream_command(_stream_uploads, "a source with a bucket_events table")
+    each.add_argument("--to", choices=["text", "boxes"], default="text")
+    each.add_argument("--bucket", required=True)
+    each.add_argument("--objects", help="the source of the objects, if it is not that of the events")
     each = stream_command(_stream_csv, "the folder to watch")
     each.add_argument("--columns", required=True, help="the column names, separated by commas")
     return parser
@@ -252,4 +272,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakewright").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
-    return arguments.action(spark, arguments) or 0
+    with batched_listing(spark):
+        return arguments.action(spark, arguments) or 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import join_groups
+from lakewright.operators.layout import fits_broadcast
 from lakewright.operators.ordering import with_count_before
 
 
@@ -27,14 +28,12 @@ def exact_percentiles(frame: DataFrame, by: Sequence[str], value: str, percents:
     spread over the cluster, so one group may hold most of the rows.
     """
     counts = frame.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_ties"))
-    placed = with_count_before(counts, [value], "_ties", by, "_before")
-    sized = join_groups(placed, placed.groupBy(*by).agg(F.sum("_ties").alias("_size")), by)
 
     def percentile(percent: int) -> Column:
-        starts_in_time = F.col("_before") * 100 <= F.col("_size") * percent
+        starts_in_time = F.col("count_before") * 100 <= F.col("count_in_group") * percent
         return F.max(F.when(starts_in_time, F.col(value))).alias(f"p{percent}")
 
-    return sized.groupBy(*by).agg(*map(percentile, percents))
+    return with_count_before(counts, [value], "_ties", by).groupBy(*by).agg(*map(percentile, percents))
 
 
 def geometric_mean(value: Column) -> Column:
@@ -55,12 +54,15 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], l
 def totals_by(facts: DataFrame, dimension: DataFrame, key: str, groups: Sequence[str], **sums: Column) -> DataFrame:
     """Sums and counts of facts, grouped by columns of the facts and of an inner-joined dimension.
 
-    The facts are added up per key before the join. A key that holds a large share of them therefore reaches the join as
-    a few rows, and the plan holds when the dimension is too large to broadcast.
+    A dimension that is small enough to broadcast is joined straight away. Otherwise the facts are first added up per
+    key, so that a key with a large share of them reaches the shuffled join as a few rows.
     """
     own_groups = [name for name in groups if name in facts.columns and name != key]
-    partial = facts.groupBy(key, *own_groups).agg(*(value.alias(name) for name, value in sums.items()))
-    attributes = dimension.select(key, *(name for name in groups if name not in partial.columns))
+    attributes = dimension.select(key, *(name for name in groups if name not in facts.columns))
+    measures = [value.alias(name) for name, value in sums.items()]
+    if fits_broadcast(attributes):
+        return facts.join(attributes, key).groupBy(*groups).agg(*measures)
+    partial = facts.groupBy(key, *own_groups).agg(*measures)
     added_up = (F.sum(name).cast(partial.schema[name].dataType).alias(name) for name in sums)
     return partial.join(attributes, key).groupBy(*groups).agg(*added_up)
 
@@ -78,7 +80,7 @@ def with_group_total(frame: DataFrame, by: Sequence[str], value: str) -> DataFra
 
 
 def mean_vectors(frame: DataFrame, key: str, vector: str) -> DataFrame:
-    """The element-wise mean, in double precision, of each key's equally long vectors. Only partial sums are shuffled."""
+    """The element-wise mean, in doubles, of each key's equally long vectors. Only partial sums are shuffled."""
     return (
         frame.select(key, F.posexplode(vector).alias("_position", "_value"))
         .groupBy(key, "_position")

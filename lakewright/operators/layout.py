@@ -12,6 +12,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``, so that joining it takes no shuffle."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
@@ -36,4 +41,6 @@ def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFram
     """
     if not partition_by:
         return frame
-    return frame.repartition(_cores(frame), *partition_by) if _is_small(frame) else frame.hint("rebalance", *partition_by)
+    if _is_small(frame):
+        return frame.repartition(_cores(frame), *partition_by)
+    return frame.hint("rebalance", *partition_by)

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,34 +30,55 @@ TILE_ROWS = 16_384
 COSINE_PLACES = 9
 
 _MATRIX_CELLS = 2**21
+_STRIPES = 128
+
+
+def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that are among the first ``k`` with their value. Later copies can never be among the nearest."""
+    values = pa.Array.from_buffers(pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)])
+    codes = pd.Series(values.dictionary_encode().indices.to_numpy())
+    return np.flatnonzero(codes.groupby(codes).cumcount() < k)
+
+
+def _shortlist(queries: np.ndarray, extended: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and vector row that are sure to include each query's ``k`` nearest, in order of query.
+
+    ``extended`` has each vector followed by its squared length, so that one matrix product gives all squared distances
+    less a constant per query. The k-th least of the minima of some stripes of them is a cheap bound on the k-th least
+    of all, and it is widened by more than the product's rounding error.
+    """
+    rough = np.column_stack([-2 * queries, np.ones(len(queries))]).astype(extended.dtype) @ extended.T
+    stripes = min(len(extended), max(_STRIPES, 8 * k))
+    minima = rough[:, : len(extended) // stripes * stripes].reshape(len(queries), -1, stripes).min(axis=1)
+    bound = np.partition(minima, k - 1, axis=1)[:, k - 1]
+    bound += 16 * extended.shape[1] * np.finfo(extended.dtype).eps * ((queries**2).sum(axis=1) + abs(bound))
+    return np.divmod(np.flatnonzero(rough <= bound[:, None]), len(extended))
 
 
 def closest(queries: np.ndarray, vectors: np.ndarray, k: int, cosine: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the rows of its ``k`` nearest vectors and their distances, ties going to the earlier row.
 
-    The distance is squared Euclidean, or with ``cosine`` the negated similarity at nine decimals. A matrix product only
-    makes a shortlist, wide enough for its rounding errors. Those pairs are then measured one by one, so a result does
-    not depend on what else was in the batch.
+    The distance is squared Euclidean, or with ``cosine`` the negated similarity at nine decimals. Shortlisted pairs are
+    measured one by one in double precision, so a result does not depend on what else was in the batch.
     """
+    k, rows = min(k, len(vectors)), _first_copies(vectors, k)
     if cosine:
-        queries, vectors = to_unit_length(queries), to_unit_length(vectors)
-    k = min(k, len(vectors))
-    lengths = np.ones(len(vectors)) if cosine else (vectors**2).sum(axis=1)
+        queries, vectors = to_unit_length(queries), to_unit_length(vectors[rows])
+        extended = np.column_stack([vectors, np.ones(len(rows))]).astype(np.float32)
+    else:
+        vectors = vectors[rows]
+        extended = np.column_stack([vectors, (vectors**2).sum(axis=1)])
 
     def measure(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return -(left * right).sum(axis=1).round(COSINE_PLACES) if cosine else ((left - right) ** 2).sum(axis=1)
 
     found_rows, found_distances = [], []
-    for block in np.array_split(queries, min(len(queries), math.ceil(len(queries) * len(vectors) / _MATRIX_CELLS))):
-        rough = (-2 * block) @ vectors.T
-        rough += lengths
-        limit = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        limit += 1e-8 * ((block**2).sum(axis=1) + abs(limit))
-        query, row = np.nonzero(rough <= limit[:, None])
+    for block in np.array_split(queries, min(len(queries), math.ceil(len(queries) * len(rows) / _MATRIX_CELLS))):
+        query, row = _shortlist(block, extended, k)
         parts = np.array_split(np.arange(len(row)), math.ceil(len(row) * vectors.shape[1] / _MATRIX_CELLS))
         distance = np.concatenate([measure(block[query[part]], vectors[row[part]]) for part in parts])
         best = np.lexsort((distance, query))[np.searchsorted(query, np.arange(len(block)))[:, None] + np.arange(k)]
-        found_rows.append(row[best])
+        found_rows.append(rows[row[best]])
         found_distances.append(distance[best])
     return np.concatenate(found_rows), np.concatenate(found_distances)
 

@@ -1,7 +1,7 @@
 """Positions, ranks and running totals over any number of rows.
 
 A window without a partition, or with a few large ones, sorts all its rows in one task. Here the rows are sorted into
-ranges across the cluster instead, and only one total per range is collected to tell each range where it starts.
+ranges across the cluster instead, and one total per range tells each range where it starts.
 """
 
 from collections.abc import Sequence
@@ -28,34 +28,36 @@ def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
-    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-    return F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_range")]
-
-
-def _restart_per_group(frame: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    if not by:
-        return frame
-    starts = frame.groupBy(*by).agg(F.min(name).alias("_start"))
-    return join_groups(frame, starts, by).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+def _with_range_totals(ranges: DataFrame, weight: Column, by: Sequence[str]) -> DataFrame:
+    """Add the weight of a row's group in ``_earlier`` ranges and in ``_all``, and its ``_first_row`` in this range."""
+    parts = ranges.groupBy(*by, "_range").agg(F.sum(weight).alias("_weight"), F.min("_row").alias("_first_row"))
+    if by:
+        group = Window.partitionBy(*by)
+        earlier = F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight")
+        totals = parts.withColumns({"_earlier": earlier, "_all": F.sum("_weight").over(group)})
+        return join_groups(ranges, totals, [*by, "_range"])
+    weights = dict(parts.select("_range", "_weight").collect())
+    starts = list(accumulate((weights.get(index, 0) for index in range(max(weights, default=0) + 1)), initial=0))
+    # One text literal, which Spark folds into an array, is much cheaper to build than a literal for every range.
+    earlier = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
+    return ranges.withColumns({"_earlier": earlier, "_all": F.lit(starts[-1]).cast("bigint"), "_first_row": F.lit(0)})
 
 
 def with_position(frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows from 0 in ``order``, separately for each group of ``by``. The order should leave no ties."""
-    ranges = _sorted_ranges(frame, [*by, *order])
-    numbered = ranges.withColumn(name, _total_of_earlier_ranges(ranges, F.lit(1)) + F.col("_row"))
-    return _restart_per_group(numbered.drop("_range", "_row"), by, name)
+    ranges = _with_range_totals(_sorted_ranges(frame, [*by, *order]), F.lit(1), by)
+    return ranges.select(*frame.columns, (F.col("_earlier") + F.col("_row") - F.col("_first_row")).alias(name))
 
 
-def with_count_before(
-    frame: DataFrame, order: Order, count: str, by: Sequence[str] = (), name: str = "count_before"
-) -> DataFrame:
-    """Add the sum of the non-negative ``count`` column over all earlier rows of the same group."""
-    ranges = _sorted_ranges(frame, [*by, *order])
-    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = _total_of_earlier_ranges(ranges, F.col(count)) + F.sum(count).over(so_far) - F.col(count)
-    return _restart_per_group(ranges.withColumn(name, before).drop("_range", "_row"), by, name)
+def with_count_before(frame: DataFrame, order: Order, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the sums of the ``count`` column over a group's earlier rows and all its rows.
+
+    They are named ``count_before`` and ``count_in_group``.
+    """
+    ranges = _with_range_totals(_sorted_ranges(frame, [*by, *order]), F.col(count), by)
+    so_far = F.sum(count).over(Window.partitionBy(*by, "_range").orderBy("_row"))
+    before = F.col("_earlier") + so_far - F.col(count)
+    return ranges.select(*frame.columns, before.alias("count_before"), F.col("_all").alias("count_in_group"))
 
 
 def with_rank(frame: DataFrame, value: str, descending: bool = False, name: str = "rank") -> DataFrame:
@@ -64,8 +66,8 @@ def with_rank(frame: DataFrame, value: str, descending: bool = False, name: str
     Only distinct values are sorted, so a value shared by most rows costs no more than any other.
     """
     direction = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    values = with_count_before(frame.groupBy(value).agg(F.count("*").alias("_ties")), [direction], "_ties", name=name)
-    return join_groups(frame, values.select(value, (F.col(name) + 1).alias(name)), [value])
+    values = with_count_before(frame.groupBy(value).agg(F.count("*").alias("_ties")), [direction], "_ties")
+    return join_groups(frame, values.select(value, (F.col("count_before") + 1).alias(name)), [value])
 
 
 def top_rows(frame: DataFrame, order: Order, limit: int, name: str = "position") -> DataFrame:

@@ -37,12 +37,14 @@ def extract_answer(reply: Column) -> Column:
 def tag_reward(reply: Column) -> Column:
     """Partial credit per marker, less a thousandth for each character that trails the answer. It is not clipped."""
     *_, opening, closing = TAG_MARKERS
-    scored = {marker: (F.size(split_at(reply, marker)) == 2).cast("bigint") for marker in TAG_MARKERS}
 
-    def characters_after(marker: str) -> Column:
-        return F.length(F.element_at(split_at(reply, marker), -1))
+    def occurs_once(marker: str) -> Column:
+        return (F.octet_length(reply) - F.octet_length(F.replace(reply, F.lit(marker))) == len(marker)).cast("bigint")
 
-    trailing = scored[opening] * characters_after(closing + "\n") + scored[closing] * (characters_after(closing) - 1)
+    scored = {marker: occurs_once(marker) for marker in TAG_MARKERS}
+    after_closing_line = F.length(F.element_at(split_at(reply, closing + "\n"), -1))
+    after_closing_tag = F.length(F.substring_index(reply, closing, -1))
+    trailing = scored[opening] * after_closing_line + scored[closing] * (after_closing_tag - 1)
     return ((sum(scored.values()) * MARKER_THOUSANDTHS - trailing) * Decimal("0.001")).cast("decimal(12,3)")
 
 

@@ -15,13 +15,12 @@ DEPARTMENTS = ("Finance", "Logistics", "Research", "Sales", "Support")
 def synthetic_people(keys: DataFrame, key: str, seed: int = 0) -> DataFrame:
     """One invented person per key, with contact data, a card and a nested employment record.
 
-    Every value is a function of the seed and the key alone, so reruns and retried tasks agree. Addresses, phone numbers,
-    social security numbers and card numbers come from ranges that are never issued.
+    Every value is a function of the seed and the key alone, so reruns and retried tasks agree. Email addresses and
+    phone, social security and card numbers come from ranges that are never issued.
     """
 
     def draw(field: str, below: int) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(seed), F.lit(field), F.col(key)))
-        return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") % below
+        return F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), key), F.lit(below))
 
     def pick(field: str, choices: Sequence[str]) -> Column:
         return F.lit(list(choices))[draw(field, len(choices)).cast("int")]

@@ -11,32 +11,31 @@ from lakewright.operators.joins import join_groups
 from lakewright.session import batched_listing, empty_frame
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.objects import FILE_SCHEMA
-from lakewright.sources.workspace import materialize
+from lakewright.sources.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def file_statistics(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Per partition, the number and size of its files, and of those below the target size. No file is opened."""
-    facts = table.get().facts
+def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
+    """The partition values, ``load`` and ``length`` of each of a commit's files. No file is opened."""
     keys = [field for field in StructType.fromJson(facts["schema"]) if field.name in facts["partition_by"]]
     schema = StructType([*DataType.fromDDL(FILE_SCHEMA), *keys])
+    listing = empty_frame(table.spark, schema).withColumn("load", F.lit(""))
     with batched_listing(table.spark):
-        listings = [
-            table.spark.read.load(f"{table.root}/{name}", "binaryFile", schema).where(F.col("length") >= least_bytes)
-            for name, least_bytes in facts["loads"].items()
-        ]
-    is_small = F.col("length") < target_bytes
-    return (
-        reduce(DataFrame.unionByName, listings, empty_frame(table.spark, schema))
-        .groupBy(*facts["partition_by"])
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("length").alias("bytes"),
-            F.count_if(is_small).alias("small_files"),
-            F.sum(F.when(is_small, F.col("length")).otherwise(0)).alias("small_bytes"),
-        )
-    )
+        for load, least_bytes in facts["loads"].items():
+            found = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema)
+            listing = listing.unionByName(found.where(F.col("length") >= least_bytes).withColumn("load", F.lit(load)))
+    return listing.select(*facts["partition_by"], "load", "length")
+
+
+def _per_partition(listing: DataFrame) -> DataFrame:
+    keys = listing.drop("load", "length").columns
+    return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def file_statistics(table: CommittedTable) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` in each partition."""
+    return _per_partition(_list_files(table, table.get().facts))
 
 
 def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], tasks: int) -> DataFrame:
@@ -55,26 +54,23 @@ def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     """
     facts = table.get().facts
     keys = facts["partition_by"]
-    before = materialize(file_statistics(table, target_bytes))
-    plan = before.withColumn("new_files", F.greatest(F.lit(1), F.floor(F.col("small_bytes") / target_bytes)))
-    worthwhile, small_bytes, has_large_files = plan.agg(
-        F.bool_or(F.col("small_files") > F.col("new_files")),
-        F.sum("small_bytes"),
-        F.bool_or(F.col("files") > F.col("small_files")),
-    ).first()
+    listing = checkpoint(_list_files(table, facts))
+    new_files = F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes))
+    plan = _per_partition(listing.where(F.col("length") < target_bytes)).withColumn("new_files", new_files)
+    worthwhile, small_bytes = plan.agg(F.bool_or(F.col("files") > F.col("new_files")), F.sum("bytes")).first()
     if not worthwhile or facts["operation"] == "compact":
-        return before
+        return _per_partition(listing)
 
     schema = StructType.fromJson(facts["schema"])
     is_small, lot = F.col("_metadata.file_size") < target_bytes, F.hash("_metadata.file_name", "_metadata.row_index")
     small = reduce(DataFrame.unionByName, (scan.where(is_small).withColumn("_lot", lot) for scan in table.scans(facts)))
     tasks = max(table.spark.sparkContext.defaultParallelism, small_bytes // target_bytes)
-    merged = _deal_into_files(small, plan, keys, tasks).select(*schema.names)
+    with_large_files = listing.where(F.col("length") >= target_bytes).select("load").distinct().collect()
+    kept = {load: max(facts["loads"][load], target_bytes) for (load,) in with_large_files}
     with table.publish(**facts | {"operation": "compact", "added_rows": 0}) as commit:
-        merged.write.partitionBy(*keys).parquet(commit.folder)
-        written = table.spark.read.schema(schema).parquet(commit.folder).select(*schema.names)
-        if fingerprint(written) != fingerprint(small.select(*schema.names)):
+        _deal_into_files(small, plan, keys, tasks).select(*schema.names).write.partitionBy(*keys).parquet(commit.folder)
+        (written,) = table.scans(facts | {"loads": {commit.name: 0}})
+        if fingerprint(written.select(*schema.names)) != fingerprint(small.select(*schema.names)):
             raise RuntimeError(f"the merged files of {table.root} do not hold the rows of the small ones")
-        large = {name: max(least, target_bytes) for name, least in facts["loads"].items() if has_large_files}
-        commit.facts["loads"] = large | {commit.name: 0}
-    return before
+        commit.facts["loads"] = kept | {commit.name: 0}
+    return _per_partition(listing)

@@ -39,12 +39,13 @@ REGION_REVENUE_VIEW = """
 
 def _regional_orders(spark: SparkSession, source: str) -> DataFrame:
     """Every order with its customer and the ``region`` of that customer's nation, or nulls."""
-    regions = load_table(spark, source, "region").withColumnRenamed("r_name", "region")
-    nations = load_table(spark, source, "nation").join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
-    customers = load_table(spark, source, "customer").join(
-        nations, F.col("c_nationkey") == F.col("n_nationkey"), "left"
+    return (
+        load_table(spark, source, "orders")
+        .join(load_table(spark, source, "customer"), F.col("o_custkey") == F.col("c_custkey"), "left")
+        .join(load_table(spark, source, "nation"), F.col("c_nationkey") == F.col("n_nationkey"), "left")
+        .join(load_table(spark, source, "region"), F.col("n_regionkey") == F.col("r_regionkey"), "left")
+        .withColumnRenamed("r_name", "region")
     )
-    return load_table(spark, source, "orders").join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
 
 
 def _flat_sales(spark: SparkSession, source: str) -> DataFrame:

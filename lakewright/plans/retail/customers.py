@@ -171,7 +171,7 @@ def store_loyalty(spark: SparkSession, source: str, *, year: int = 2000) -> Data
         for side, channels in (("store", STORE), ("other", REMOTE))
     )
     return (
-        star.with_return(star.sold(in_year(year)).where(F.col("customer_sk").isNotNull()), "left_anti")
+        star.without_return(star.sold(in_year(year)).where(F.col("customer_sk").isNotNull()))
         .groupBy("customer_sk", "item_sk")
         .agg(F.bool_or(in_channel(*STORE)).alias("in_store"), *sums)
         .where(F.col("in_store") & (F.col("other_qty") > 0))
@@ -200,8 +200,6 @@ def best_customer_sales(
         .groupBy("item_sk", "sold_date_sk")
         .agg(F.count("*").alias("lines"))
         .where(F.col("lines") > daily_lines_above)
-        .select("item_sk")
-        .distinct()
     )
     paid = F.col("quantity") * F.col("sales_price")
     spends = checkpoint(
@@ -215,12 +213,11 @@ def best_customer_sales(
     return (
         star.sold(in_year(year), REMOTE)
         .join(best, "customer_sk")
-        .join(frequent, "item_sk")
+        .groupBy("customer_sk", "d_moy", "item_sk")
+        .agg(F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("list_price")).alias("listed"))
+        .join(frequent, "item_sk", "left_semi")
         .groupBy("customer_sk", "d_moy")
-        .agg(
-            F.count("*").alias("line_count"),
-            total(F.col("quantity") * F.col("list_price"), as_type=WIDE_MONEY).alias("sales_amt"),
-        )
+        .agg(F.sum("lines").alias("line_count"), total("listed", as_type=WIDE_MONEY).alias("sales_amt"))
     )
 
 

@@ -13,8 +13,8 @@ REMOTE = ("catalog", "web")
 CHANNELS = STORE + REMOTE
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
-# Identifies a sales line, and its return if it has one.
-LINE_KEY = ["channel", "order_number", "item_sk"]
+# Identifies a sales line, and its return if it has one. A merge join sorts fastest with the most varied column first.
+LINE_KEY = ["order_number", "item_sk", "channel"]
 RETURN_MEASURES = ["returned_date_sk", "reason_sk", "return_quantity", "return_amt", "refunded_cash", "net_loss"]
 
 
@@ -112,3 +112,11 @@ class Star:
         """Join sales lines to their return. With ``by_buyer``, only a return by the line's own customer counts."""
         key = [*LINE_KEY, "customer_sk"] if by_buyer else LINE_KEY
         return lines.join(self.returns().select(*key, *RETURN_MEASURES), key, how)
+
+    def without_return(self, lines: DataFrame) -> DataFrame:
+        """The sales lines that have no return.
+
+        Spark would move an anti join below the lines' join to the calendar, and so shuffle the sales of all years.
+        """
+        returned = self.returns().select(*LINE_KEY, F.lit(True).alias("returned"))
+        return lines.join(returned, LINE_KEY, "left").where(F.col("returned").isNull()).drop("returned")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.plans.discovery import Job, jobs_in
 from lakewright.plans.retail import customers, items, logistics, returns, sales, trends
 from lakewright.session import in_parallel, small_frame
+from lakewright.sources import files
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.workspace import new_workspace
 
@@ -18,6 +19,16 @@ REPORTS = jobs_in(sales, returns, customers, items, trends, logistics)
 RUN_LOG_SCHEMA = "report string, status string, row_count bigint, seconds double, error string"
 
 
+def sql_reports(spark: SparkSession, folder: str) -> dict[str, Job]:
+    """A report for each ``NAME.sql`` in a folder: one Spark SQL query over the tables that ``use_source`` names."""
+
+    def report(path: str) -> Job:
+        return lambda session, _: session.sql(files.read_text(session, path))
+
+    names = (name for name in files.list_names(spark, folder) if name.endswith(".sql"))
+    return {name.removesuffix(".sql"): report(files.child(folder, name)) for name in names}
+
+
 def run_reports(
     spark: SparkSession, source: str, output: str, reports: Mapping[str, Job] = REPORTS, at_once: int = 8
 ) -> DataFrame:

@@ -15,17 +15,22 @@ from pyspark.sql.types import DataType, StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side is measured to fit in memory, partition by partition, hashes it and sorts nothing.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a Python call site for every expression, and a class loader per session, slow down each query's start.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(
     app_name: str = "lakewright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,9 +42,10 @@ def build_session(
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list a partitioned table's folders in a few tasks per core, unless the session says otherwise.
+    """Within the block, look up folders and files in two tasks per core, unless the session says otherwise.
 
-    By default Spark starts a task for each folder, which takes far longer than listing it.
+    By default Spark starts a task for each partition folder, or each file of a stream's batch, and starting the task
+    takes far longer than the lookup.
     """
     if spark.conf.get(_LISTING_TASKS, None) is not None:
         yield

@@ -74,6 +74,9 @@ def pack_tars(members: DataFrame) -> DataFrame:
                     tar.addfile(header, io.BytesIO(content))
             yield name, archive.getvalue()
 
-    in_order = members.repartition("object_name").sortWithinPartitions("object_name", "position")
+    # Small members are many files for their bytes, so the number of tasks is not left to follow the bytes.
+    spark = members.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    in_order = members.repartition(tasks, "object_name").sortWithinPartitions("object_name", "position")
     columns = in_order.select("object_name", "member_name", "content")
     return map_row_streams(columns, pack, "object_name string, content binary")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import percent_decode
+from lakewright.sources import files
 from lakewright.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -25,6 +26,16 @@ def load_table(spark: SparkSession, source: str, name: str, declared: bool = Tru
     return reader.parquet(f"{source}/{name}.parquet")
 
 
+def use_source(spark: SparkSession, source: str) -> None:
+    """Let SQL in this session name the source's tables directly."""
+    if source.startswith(CATALOG_PREFIX):
+        spark.catalog.setCurrentDatabase(source.removeprefix(CATALOG_PREFIX))
+        return
+    for name, _, extension in (entry.partition(".") for entry in files.list_names(spark, source)):
+        if extension == "parquet":
+            load_table(spark, source, name, declared=False).createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A known table as a stream of its present and future files."""
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)

@@ -27,8 +27,8 @@ class StreamRun:
         return cls(f"{folder}/checkpoint", None)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}")
-        return writer.trigger(availableNow=True) if self.every is None else writer.trigger(processingTime=self.every)
+        trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
+        return rows.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
 
     def to_folder(self, rows: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a folder of Snappy-compressed Parquet."""

@@ -60,9 +60,9 @@ def publish_to_folder(values: DataFrame, origin: list[str], folder: str, partiti
     sent = spark.read.schema(unsent.schema).parquet(folder)
     next_offsets = sent.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     (
-        with_position(not_yet_stored(unsent, sent, origin), origin, ["topic_partition"], "msg_offset")
+        with_position(not_yet_stored(unsent, sent, origin), origin, ["topic_partition"])
         .join(next_offsets, "topic_partition", "left")
-        .withColumn("msg_offset", F.col("msg_offset") + F.coalesce("next_offset", F.lit(0)))
+        .withColumn("msg_offset", F.col("position") + F.coalesce("next_offset", F.lit(0)))
         .select(*unsent.columns)
         .write.parquet(folder, "append")
     )

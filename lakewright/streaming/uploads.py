@@ -1,6 +1,7 @@
 """Processing each uploaded object once, when its notification arrives."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,35 @@ from lakewright.operators.detection import Detector, detect_boxes, load_default_
 from lakewright.operators.extraction import NO_EXTRACTORS, Extractors, extract_text
 from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.layout import spread
-from lakewright.sources.commits import CommittedTable
+from lakewright.plans.lakehouse.compaction import compact
+from lakewright.sources.commits import CommittedTable, read_stored
 from lakewright.sources.objects import bucket_objects, metadata_field
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import cached, new_workspace
 from lakewright.streaming.events import announced_uploads
 from lakewright.streaming.sinks import StreamRun, wait_for
 
+BATCHES_PER_COMPACTION = 64
+
+# Makes exactly one result row, with its object_name, of each object. A missing object comes with null content.
+Processor = Callable[[DataFrame], DataFrame]
+
+
+def describe_documents(objects: DataFrame, extractors: Extractors = NO_EXTRACTORS) -> DataFrame:
+    """Each document's text and metadata. One without text has a ``status`` that says why."""
+    title = metadata_field("title").alias("title")
+    described = extract_text(objects, extractors)
+    return described.select("object_name", "status", "text", "content_type", "size_bytes", title)
+
+
+def describe_pictures(
+    pictures: DataFrame, load_detector: Callable[[], Detector] = load_default_detector, min_confidence: float = 0.5
+) -> DataFrame:
+    """Each picture's confident ``boxes``, and its ``status``: ok, missing or undecodable."""
+    status = first_match([(F.col("content").isNull(), "missing"), (F.col("boxes").isNull(), "undecodable")], "ok")
+    boxes = detect_boxes(F.col("content"), load_detector, min_confidence)
+    return pictures.withColumn("boxes", boxes).select("object_name", status.alias("status"), "boxes")
+
 
 def _fetch(names: DataFrame, objects: DataFrame) -> DataFrame:
     """The named objects, and a row of nulls for each name that has none.
@@ -30,37 +53,31 @@ def _fetch(names: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def start_upload_processing(
-    uploads: DataFrame,
-    list_objects: Callable[[SparkSession], DataFrame],
-    process: Callable[[DataFrame], DataFrame],
-    results: CommittedTable,
-    run: StreamRun,
+    deliveries: DataFrame, objects_source: str, bucket: str, process: Processor, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Fetch each announced object, and append the one row that ``process`` makes of it to the results.
+    """Fetch each object that is announced for a bucket, and append what ``process`` makes of it to ``output/results``.
 
     The bucket is listed anew for every batch. The results themselves say what has been done, so repeated announcements
     and replayed batches add nothing, and no streaming state grows with the number of objects.
     """
-    results.create(process(list_objects(uploads.sparkSession)).schema)
+    results = CommittedTable(deliveries.sparkSession, f"{output}/results")
+    results.create(process(bucket_objects(deliveries.sparkSession, objects_source, bucket)).schema)
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(not_yet_stored(batch.distinct(), results.read(), ["object_name"])) as names:
-            if names.count():
-                results.append(process(_fetch(names, list_objects(batch.sparkSession))))
+            if not names.count():
+                return
+            commit = results.append(process(_fetch(names, bucket_objects(batch.sparkSession, objects_source, bucket))))
+        if commit.number % BATCHES_PER_COMPACTION == 0:
+            compact(results)
 
-    return [run.for_each_batch(uploads, "uploads", handle)]
+    return [run.for_each_batch(announced_uploads(deliveries, bucket), "uploads", handle)]
 
 
-def _catch_up(
-    spark: SparkSession, source: str, bucket: str, process: Callable[[DataFrame], DataFrame], output: str
-) -> DataFrame:
-    def list_objects(session: SparkSession) -> DataFrame:
-        return bucket_objects(session, source, bucket)
-
-    uploads = announced_uploads(stream_table(spark, source, "bucket_events"), bucket)
-    results = CommittedTable(spark, f"{output}/results")
-    wait_for(start_upload_processing(uploads, list_objects, process, results, StreamRun.catch_up(output)))
-    return results.read()
+def _catch_up(spark: SparkSession, source: str, bucket: str, process: Processor, output: str) -> DataFrame:
+    deliveries = stream_table(spark, source, "bucket_events")
+    wait_for(start_upload_processing(deliveries, source, bucket, process, output, StreamRun.catch_up(output)))
+    return read_stored(spark, f"{output}/results")
 
 
 def extract_text_on_upload(
@@ -71,15 +88,9 @@ def extract_text_on_upload(
     output: str | None = None,
     extractors: Extractors = NO_EXTRACTORS,
 ) -> DataFrame:
-    """The text and metadata of every announced document. One without text has a ``status`` that says why."""
-
-    def extract(objects: DataFrame) -> DataFrame:
-        title = metadata_field("title").alias("title")
-        return extract_text(objects, extractors).select(
-            "object_name", "status", "text", "content_type", "size_bytes", title
-        )
-
-    return _catch_up(spark, source, bucket, extract, output or new_workspace(spark, "extracted_text"))
+    """Bring the text and metadata of every announced document up to date."""
+    process = partial(describe_documents, extractors=extractors)
+    return _catch_up(spark, source, bucket, process, output or new_workspace(spark, "extracted_text"))
 
 
 def detect_objects_on_upload(
@@ -91,15 +102,7 @@ def detect_objects_on_upload(
     load_detector: Callable[[], Detector] = load_default_detector,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The confident boxes in every announced picture.
-
-    ``output/results`` has a row for each picture, with its boxes and a ``status``: ok, missing or undecodable.
-    """
-
-    def detect(pictures: DataFrame) -> DataFrame:
-        status = first_match([(F.col("content").isNull(), "missing"), (F.col("boxes").isNull(), "undecodable")], "ok")
-        boxes = detect_boxes(F.col("content"), load_detector, min_confidence)
-        return pictures.withColumn("boxes", boxes).select("object_name", status.alias("status"), "boxes")
-
-    results = _catch_up(spark, source, bucket, detect, output or new_workspace(spark, "detections"))
+    """The confident boxes in every announced picture. The stored results also list missing and undecodable ones."""
+    process = partial(describe_pictures, load_detector=load_detector, min_confidence=min_confidence)
+    results = _catch_up(spark, source, bucket, process, output or new_workspace(spark, "detections"))
     return results.select("object_name", F.inline("boxes"))

@@ -196,7 +196,7 @@ def fragmented(spark, tmp_path):
 def test_compaction_merges_only_small_files(fragmented):
     rows, large = fragmented.read().collect(), set(fragmented.read(1).inputFiles())
     before = compaction.compact(fragmented, 100_000)
-    after = compaction.file_statistics(fragmented, 100_000).select("day", "files").collect()
+    after = compaction.file_statistics(fragmented).select("day", "files").collect()
     assert_rows(before.select("day", "files"), [(None, 4), (1, 5), (2, 4), (9, 24)])
     assert_rows(after, [(None, 1), (1, 2), (2, 1), (9, before.where("day = 9").first().bytes // 100_000)])
     assert large <= set(fragmented.read().inputFiles())
