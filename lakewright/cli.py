@@ -34,7 +34,7 @@ from lakewright.sources.tables import stream_table, use_source
 from lakewright.streaming import events, trips, uploads
 from lakewright.streaming.file_drops import start_csv_load
 from lakewright.streaming.sinks import StreamRun, wait_for
-from lakewright.streaming.topics import stream_kafka
+from lakewright.streaming.topics import publish_to_kafka, stream_kafka
 
 Arguments = argparse.Namespace
 
@@ -152,6 +152,12 @@ def _digits(spark: SparkSession, arguments: Arguments) -> None:
         print(json.dumps(registered.evaluations()[-1]))
 
 
+def _publish_trips(spark: SparkSession, arguments: Arguments) -> None:
+    """Send the trips in a folder of CSV files to a Kafka topic."""
+    values = trips.encode_trip_files(read_objects(spark, arguments.folder, "*.csv"))
+    publish_to_kafka(values, arguments.kafka, arguments.topic)
+
+
 def _stream_run(arguments: Arguments) -> StreamRun:
     return StreamRun(arguments.checkpoint, None if arguments.once else arguments.every)
 
@@ -247,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("step", choices=["train", "test"])
     each.add_argument("--epochs", type=int, default=digits.DEFAULT_PARAMETERS.epochs)
     each.add_argument("--version", type=int, help="the version to test (default: the latest)")
+    command(_publish_trips, folder="the folder of trip files", kafka="the bootstrap servers", topic="the topic")
     each = stream_command(_stream_trips, "a source with a trip_topic table, or with --kafka a topic")
     each.add_argument("--to", choices=["parquet", "table", "archive", "revenue"], default="parquet")
     each.add_argument("--kafka", metavar="SERVERS")

@@ -1,6 +1,7 @@
 """Aggregations that several jobs share."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.joins import join_groups
 from lakewright.operators.layout import fits_broadcast
 from lakewright.operators.ordering import with_count_before
+from lakewright.sources.workspace import materialize
 
 
 def rollup(frame: DataFrame, levels: Sequence[str], *measures: Column) -> DataFrame:
@@ -21,19 +23,33 @@ def rollup(frame: DataFrame, levels: Sequence[str], *measures: Column) -> DataFr
     return cells.select("depth", *(name for name in cells.columns if name != "depth"))
 
 
-def exact_percentiles(frame: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    frame: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], window_rows: int = 50_000
+) -> DataFrame:
     """Per group, columns ``p50`` and so on: the value at position floor(n * p / 100), from 0, of its n sorted values.
 
-    Nothing is interpolated and nulls are ignored. Equal values are counted before anything is sorted, and the sort is
-    spread over the cluster, so one group may hold most of the rows.
+    Nothing is interpolated and nulls are ignored. Groups are measured first. One of up to ``window_rows`` is sorted by
+    a window; a larger one has its equal values counted and is then sorted across the cluster.
     """
-    counts = frame.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_ties"))
+    values = frame.select(*by, value).where(F.col(value).isNotNull())
+    large = materialize(values.groupBy(*by).count().where(F.col("count") > window_rows).select(*by))
+
+    def placed_by_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*by)
+        before = F.row_number().over(group.orderBy(value)).cast("bigint") - 1
+        return rows.withColumns({"count_before": before, "count_in_group": F.count("*").over(group)})
 
     def percentile(percent: int) -> Column:
         starts_in_time = F.col("count_before") * 100 <= F.col("count_in_group") * percent
         return F.max(F.when(starts_in_time, F.col(value))).alias(f"p{percent}")
 
-    return with_count_before(counts, [value], "_ties", by).groupBy(*by).agg(*map(percentile, percents))
+    if large.isEmpty():
+        parts = [placed_by_window(values)]
+    else:
+        counts = join_groups(values, large, by).groupBy(*by, value).count()
+        ordinary = join_groups(values, large, by, "left_anti")
+        parts = [placed_by_window(ordinary), with_count_before(counts, [value], "count", by)]
+    return reduce(DataFrame.unionByName, (part.groupBy(*by).agg(*map(percentile, percents)) for part in parts))
 
 
 def geometric_mean(value: Column) -> Column:

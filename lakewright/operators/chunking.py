@@ -1,4 +1,4 @@
-"""Cutting texts into pieces. Each function is an expression for the array of a text's pieces, so nothing is shuffled."""
+"""Cutting texts into pieces. Each function gives a text's pieces as an array, so nothing is shuffled."""
 
 import pyarrow as pa
 from pyspark.sql import Column

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import join_groups
-from lakewright.sources.workspace import checkpoint
+from lakewright.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -22,7 +22,7 @@ _ROW_BITS = 33
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Rows with their sort range (``_range``) and place in it (``_row``), saved since range bounds are sampled."""
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    saved = checkpoint(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    saved = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     return saved.withColumns(
         {"_range": F.shiftright("_row", _ROW_BITS).cast("int"), "_row": F.col("_row").bitwiseAND(2**_ROW_BITS - 1)}
     )

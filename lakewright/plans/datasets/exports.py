@@ -38,7 +38,8 @@ def dataset_export_formats(spark: SparkSession, source: str, *, namespace: Names
     """Export the documents per split as Parquet, ORC, JSON Lines and CSV, and return every copy as read back."""
     namespace = namespace or Namespace.scratch(spark, "exports")
     split = split_by_last_digit("doc_id").alias("split")
-    export_dataset(load_table(spark, source, "documents").select("doc_id", split, "text", "lang"), namespace, "documents")
+    documents = load_table(spark, source, "documents").select("doc_id", split, "text", "lang")
+    export_dataset(documents, namespace, "documents")
     copies = (
         read_export(spark, f"{namespace.location}/documents/{name}").select(F.lit(name).alias("file_format"), "*")
         for name in FORMATS

@@ -95,6 +95,6 @@ def build_panel_features(panel: DataFrame, census: DataFrame, output: str) -> Da
 
 
 def county_panel_features(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Prepare the ``panel`` bucket for training: codes, scaled time, census shares, and the last two months held out."""
+    """Prepare the ``panel`` bucket for training: codes, scaled time, census shares and two held-out months."""
     panel, census = (bucket_objects(spark, source, bucket, "*.csv") for bucket in ("panel", "census"))
     return build_panel_features(panel, census, output or new_workspace(spark, "panel_features"))

@@ -64,7 +64,9 @@ def split_annotated_images(objects: DataFrame, output: str, seed: int) -> DataFr
     return pairs
 
 
-def paired_annotation_split(spark: SparkSession, source: str, *, output: str | None = None, seed: int = 42) -> DataFrame:
+def paired_annotation_split(
+    spark: SparkSession, source: str, *, output: str | None = None, seed: int = 42
+) -> DataFrame:
     """Split the ``scenes`` bucket into train, val and test folders, keeping each image with its annotation."""
     output = output or new_workspace(spark, "annotated_splits")
     return split_annotated_images(bucket_objects(spark, source, "scenes"), output, seed)

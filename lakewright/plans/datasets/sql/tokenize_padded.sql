@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT object_name, string_split(try(decode(content)), chr(10)) AS lines FROM bucket_objects WHERE bucket = 'reviews'
+    SELECT object_name, string_split(try(decode(content)), chr(10)) AS lines
+    FROM bucket_objects WHERE bucket = 'reviews'
 ), numbered AS (
     SELECT object_name, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM texts
 ), records AS (

@@ -98,7 +98,7 @@ def slowest_requests(
 
 
 def suite_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each run's totals and its verdict, PASS only without errors. Pauses between phases are not part of its duration."""
+    """Each run's totals and its verdict, PASS only without errors. Its duration leaves out pauses between phases."""
     return (
         _phase_totals(_samples(spark, source))
         .groupBy("suite_run")

@@ -55,7 +55,8 @@ def config_speedup(
     """Each query's mean successful time under two layouts, the candidate's speed-up, and the band of each time."""
     configs = (baseline, candidate)
     means = (
-        (F.avg(F.when(F.col("config") == config, F.col("elapsed_ms"))) / 1000).alias(f"{config}_s") for config in configs
+        (F.avg(F.when(F.col("config") == config, F.col("elapsed_ms"))) / 1000).alias(f"{config}_s")
+        for config in configs
     )
     return (
         _query_requests(spark, source)

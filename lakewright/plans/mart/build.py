@@ -127,7 +127,7 @@ def revenue_summary_table(spark: SparkSession, source: str, *, mart: Namespace |
 def customer_tier_revenue(
     spark: SparkSession, source: str, *, mart: Namespace | None = None, tiers: Sequence[tuple[int, str]] = SPEND_TIERS
 ) -> DataFrame:
-    """Store each customer's spend and tier as ``customer_tiers``, then report customers, orders and revenue per tier."""
+    """Store each customer's spend and tier as ``customer_tiers``, then report orders and revenue per tier."""
     mart = mart or Namespace.scratch(spark, "mart")
     customers = (
         load_table(spark, source, "channel_sales")

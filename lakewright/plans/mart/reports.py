@@ -12,6 +12,19 @@ from lakewright.operators.ordering import top_rows, with_rank
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import checkpoint
 
+# Each top list with what it ranks, and by which measure.
+TOP_LISTS = {
+    "customers_by_spend": ("customer_sk", "revenue"),
+    "products_by_units": ("item_sk", "units"),
+    "products_by_revenue": ("item_sk", "revenue"),
+}
+
+_LOOKUPS = {
+    "orders": ("l_orderkey", "o_orderkey"),
+    "customer": ("o_custkey", "c_custkey"),
+    "part": ("l_partkey", "p_partkey"),
+}
+
 
 def _revenue(price: str) -> Column:
     return total(to_amount(price), as_type=WIDE_MONEY)
@@ -61,26 +74,21 @@ def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_orders(spark: SparkSession, source: str, *, limit: int = 15) -> DataFrame:
+def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders: int = 10_000) -> DataFrame:
     """The largest order lines that have a known order, customer and product.
 
-    The lines are ranked carrying only keys, and names are looked up for the winners alone.
+    The largest ``contenders`` are looked up first, which takes scans and no large join. If enough of them are known, no
+    other line can be listed. If not, all lines are joined.
     """
-    orders = load_table(spark, source, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
-    customers = load_table(spark, source, "customer").withColumnRenamed("c_custkey", "o_custkey")
-    parts = load_table(spark, source, "part").withColumnRenamed("p_partkey", "l_partkey")
-    lines = (
-        load_table(spark, source, "lineitem")
-        .join(parts.select("l_partkey"), "l_partkey")
-        .join(orders.join(customers.select("o_custkey"), "o_custkey"), "l_orderkey")
-        .withColumn("total_amount", to_amount("l_extendedprice"))
-    )
+    lines = load_table(spark, source, "lineitem").withColumn("total_amount", to_amount("l_extendedprice"))
     order = [F.desc_nulls_last("total_amount"), *map(F.asc_nulls_last, ("l_orderkey", "l_partkey", "l_quantity"))]
-    return (
-        top_rows(lines, order, limit)
-        .join(customers, "o_custkey")
-        .join(parts, "l_partkey")
-        .select(
+
+    def listing(chosen: DataFrame, at_most: int | None = None) -> DataFrame:
+        for table, (own_key, key) in _LOOKUPS.items():
+            # Keys are unique, so a join adds no rows. Repeating the bound tells Spark that this side stays small.
+            bounded = chosen if at_most is None else chosen.orderBy(*order).limit(at_most)
+            chosen = bounded.join(load_table(spark, source, table), F.col(own_key) == F.col(key))
+        return top_rows(chosen, order, limit).select(
             "position",
             F.col("l_orderkey").alias("order_id"),
             F.col("c_name").alias("customer_name"),
@@ -89,7 +97,9 @@ def top_orders(spark: SparkSession, source: str, *, limit: int = 15) -> DataFram
             "total_amount",
             F.col("o_orderdate").cast("date").alias("order_date"),
         )
-    )
+
+    among_contenders = checkpoint(listing(lines, contenders))
+    return among_contenders if among_contenders.count() == limit else listing(lines)
 
 
 def top_customers_and_products(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:
@@ -97,25 +107,25 @@ def top_customers_and_products(spark: SparkSession, source: str, *, limit: int =
 
     Counting distinct orders would shuffle nearly every line, so it is done afterwards, for the listed few only.
     """
-    sales = load_table(spark, source, "channel_sales")
-
-    def lists_of(key: str, measures: dict[str, str]) -> DataFrame:
-        lines = sales.withColumnRenamed(key, "entity_sk").where(F.col("entity_sk").isNotNull())
-        totals = lines.groupBy("entity_sk").agg(F.sum("quantity").alias("units"), total("net_paid").alias("revenue"))
-        lists = (
-            top_rows(totals, [F.desc_nulls_last(measure), "entity_sk"], limit).withColumn("list_name", F.lit(name))
-            for name, measure in measures.items()
-        )
-        return (
-            lines.join(reduce(DataFrame.unionByName, lists), "entity_sk")
-            .groupBy("list_name", "position", "entity_sk", "units", "revenue")
-            .agg(F.count_distinct("channel", "order_number").alias("order_count"))
-            .select("list_name", "position", "entity_sk", "order_count", "units", "revenue")
-        )
+    sales, entity = load_table(spark, source, "channel_sales"), ["key", "entity_sk"]
 
-    customers = lists_of("customer_sk", {"customers_by_spend": "revenue"})
-    products = lists_of("item_sk", {"products_by_units": "units", "products_by_revenue": "revenue"})
-    return customers.unionByName(products)
+    def ranking(name: str, key: str, measure: str) -> DataFrame:
+        totals = (
+            sales.where(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("entity_sk"))
+            .agg(F.sum("quantity").alias("units"), total("net_paid").alias("revenue"))
+        )
+        best = top_rows(totals, [F.desc_nulls_last(measure), "entity_sk"], limit)
+        return best.withColumns({"list_name": F.lit(name), "key": F.lit(key)})
+
+    listed = checkpoint(reduce(DataFrame.unionByName, (ranking(name, *by) for name, by in TOP_LISTS.items())))
+    orders = (
+        sales.unpivot(["channel", "order_number"], ["customer_sk", "item_sk"], *entity)
+        .join(listed, entity, "left_semi")
+        .groupBy(*entity)
+        .agg(F.count_distinct("channel", "order_number").alias("order_count"))
+    )
+    return listed.join(orders, entity).select("list_name", "position", "entity_sk", "order_count", "units", "revenue")
 
 
 def segment_analysis(spark: SparkSession, source: str) -> DataFrame:

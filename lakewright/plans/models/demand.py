@@ -44,7 +44,9 @@ def fit_demand(demand: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def register_sql_function(registered: RegisteredModel, name: str = "predict_demand", version: int | None = None) -> None:
+def register_sql_function(
+    registered: RegisteredModel, name: str = "predict_demand", version: int | None = None
+) -> None:
     """Let SQL in this session call ``name(outlet_sk, d_moy, d_dom, d_dow, d_holiday)`` on any query's rows.
 
     Spark inlines the function as a join to the stored coefficients, so scoring never leaves the JVM.

@@ -85,7 +85,7 @@ def predict_density(observations: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def county_density_forecast(spark: SparkSession, source: str, *, registry: str | None = None) -> DataFrame:
-    """From the raw panel files to a registered model, its errors on each split, and the two held-out months' forecast."""
+    """From the raw panel files to a registered model, its errors on each split, and the held-out months' forecast."""
     observations = materialize(
         _measured_rows(spark, source)
         .groupBy("cfips", "month_start")

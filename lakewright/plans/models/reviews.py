@@ -106,7 +106,7 @@ def score_review_objects(
 def review_batch_inference(
     spark: SparkSession, source: str, *, registry: str | None = None, featurize: Featurizer = word_presence
 ) -> DataFrame:
-    """Classify the test objects of the ``reviews`` bucket with the latest saved model, training one if there is none."""
+    """Classify the ``reviews`` bucket's test objects with the latest saved model, training one if there is none."""
     registered = RegisteredModel(spark, registry or new_workspace(spark, "models"), MODEL_NAME)
     if not registered.versions.exists():
         reviews = usable_reviews(bucket_objects(spark, source, "reviews", "train/*"), f"{registered.folder}/bad_lines")

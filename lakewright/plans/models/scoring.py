@@ -18,7 +18,7 @@ PREDICTION_SCHEMA = (
 
 
 def classify(model: Model, examples: DataFrame) -> DataFrame:
-    """Score rows that have ``features``, adding ``probabilities`` and the first most probable class as ``predicted``."""
+    """Replace ``features`` by ``predicted``, the first most probable class, and by all ``probabilities``."""
     scored = model.transform(examples).withColumn("probabilities", vector_to_array(F.col("probability")))
     predicted = argmax(F.col("probabilities")).alias("predicted")
     return scored.select(*examples.drop("features").columns, predicted, "probabilities")

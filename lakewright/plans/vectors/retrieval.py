@@ -19,7 +19,7 @@ from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace
 
-ANSWER_TEMPLATE = "Rely only on these passages, and say so if they do not settle it.\n\n{context}\n\nQuestion: {question}"
+ANSWER_TEMPLATE = "Use only these passages, and say so if they fall short.\n\n{context}\n\nQuestion: {question}"
 
 
 def vector_corpus_build(

@@ -38,9 +38,14 @@ def docx_lines(content: bytes) -> Iterator[TextLine]:
     """The headings, list items, paragraphs and tables of a DOCX file. Pages are counted by explicit breaks."""
 
     def text_of(element: ElementTree.Element) -> str:
-        separators = (f"{_WORD}p", f"{_WORD}tab", f"{_WORD}br")
-        pieces = (part.text or "" if part.tag == f"{_WORD}t" else " " * (part.tag in separators) for part in element.iter())
-        return "".join(pieces).strip()
+        parts = (part for part in element.iter() if part.tag.removeprefix(_WORD) in ("t", "p", "tab", "br"))
+        return "".join(part.text or "" if part.tag == f"{_WORD}t" else " " for part in parts).strip()
+
+    def kind_of(paragraph: ElementTree.Element) -> str:
+        styles = (style.get(f"{_WORD}val", "") for style in paragraph.iter(f"{_WORD}pStyle"))
+        if any(style.startswith(("Heading", "Title")) for style in styles):
+            return "heading"
+        return "text" if paragraph.find(f".//{_WORD}numPr") is None else "list_item"
 
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         body = ElementTree.fromstring(package.read("word/document.xml")).find(f"{_WORD}body")
@@ -49,10 +54,8 @@ def docx_lines(content: bytes) -> Iterator[TextLine]:
         if block.tag == f"{_WORD}tbl":
             rows = (" | ".join(map(text_of, row.findall(f"{_WORD}tc"))) for row in block.findall(f"{_WORD}tr"))
             yield TextLine(page, "\n".join(rows), "table")
-        elif any(style.get(f"{_WORD}val", "").startswith(("Heading", "Title")) for style in block.iter(f"{_WORD}pStyle")):
-            yield TextLine(page, text_of(block), "heading")
         else:
-            yield TextLine(page, text_of(block), "text" if block.find(f".//{_WORD}numPr") is None else "list_item")
+            yield TextLine(page, text_of(block), kind_of(block))
         page += sum(mark.get(f"{_WORD}type") == "page" for mark in block.iter(f"{_WORD}br"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from lakewright.cli import main
 from lakewright.plans.retail.sales import class_revenue_share
 from lakewright.sources.commits import CommittedTable, read_stored
+from lakewright.sources.files import unique_name
 from tests import brute_force
 from tests.support import assert_rows, read_records, write_tables
 
@@ -44,6 +45,13 @@ def test_reports_and_copies_give_an_exit_status(tiny, tmp_path, namespace):
     assert namespace.tables() == ["outlets"]
 
 
+def test_own_sql_reports_run_against_a_source(spark, tmp_path):
+    source = write_tables(tmp_path / "tables", labels=[{"doc_id": 4}, {"doc_id": 5}])
+    (tmp_path / "ids.sql").write_text("SELECT sum(doc_id) AS ids FROM labels;")
+    assert lakewright("reports", source=source, output=tmp_path, sql=tmp_path) == 0
+    assert_rows(read_stored(spark, f"{tmp_path}/reports/ids"), [(9,)])
+
+
 def test_warehouse_phases_run_in_the_order_given(namespace, capsys):
     assert lakewright("warehouse", "drop", "create", "list", "drop", namespace=namespace.name) == 0
     assert "channel_sales" in capsys.readouterr().out and namespace.tables() == []
@@ -78,7 +86,8 @@ def test_digits_train_and_test_from_a_folder(tiny, tmp_path, capsys):
 
 def test_streams(spark, tiny, tmp_path, namespace):
     def catch_up(command, sink, **options):
-        assert lakewright(command, "--once", sink=sink, checkpoint=tmp_path / f"{command}{len(options)}", **options) == 0
+        checkpoint = tmp_path / unique_name("checkpoint")
+        assert lakewright(command, "--once", sink=sink, checkpoint=checkpoint, **options) == 0
 
     catch_up("stream-trips", tmp_path / "trips", source=tiny)
     assert spark.read.parquet(f"{tmp_path}/trips/trips").count() > 0
@@ -91,6 +100,9 @@ def test_streams(spark, tiny, tmp_path, namespace):
     catch_up("stream-events", f"{namespace.name}.log", source=tiny)
     assert namespace.read("log").count() > 0
 
+    catch_up("stream-uploads", tmp_path / "uploads", source=tiny, bucket="frames", to="boxes")
+    assert read_stored(spark, f"{tmp_path}/uploads/results").where("status = 'ok'").count() > 0
+
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops" / "a.csv").write_text("h\n1,2")
     catch_up("stream-csv", f"{namespace.name}.landed", source=tmp_path / "drops", columns="a,b")

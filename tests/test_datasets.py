@@ -22,7 +22,8 @@ from tests.support import assert_rows, objects_frame, read_records, stored_objec
 
 def test_tensors_match_a_plain_decoder(spark, tables, tmp_path):
     ramp = brute_force.png([[(9 * x + y) % 256 for x in range(28)] for y in range(28)])
-    odd = {"test/012/a.b.png": ramp, "train/٣/x.png": ramp, "train/1/deep/x.png": ramp, "train/1/tiny.png": brute_force.png([[1]])}
+    odd = dict.fromkeys(["test/012/a.b.png", "train/٣/x.png", "train/1/deep/x.png"], ramp)
+    odd["train/1/tiny.png"] = brute_force.png([[1]])
     stored = read_records(tables, "bucket_objects", bucket="digits") + stored_objects("digits", odd)
     expected, undecodable = [], []
     for each in stored:
@@ -32,8 +33,8 @@ def test_tensors_match_a_plain_decoder(spark, tables, tmp_path):
                 expected.append((named[0], named[1], int(named[2]), ((pixels.ravel() / 255 - 0.5) / 0.5).tolist()))
             else:
                 undecodable.append((named[0],))
-    output = str(tmp_path / "tensors")
-    assert_rows(images.image_tensors(spark, write_tables(tmp_path, bucket_objects=stored), output=output), expected, 1e-7)
+    source, output = write_tables(tmp_path, bucket_objects=stored), str(tmp_path / "tensors")
+    assert_rows(images.image_tensors(spark, source, output=output), expected, 1e-7)
     assert_rows(read_stored(spark, output).where("quarantined").select("object_name"), undecodable)
 
 
@@ -100,7 +101,8 @@ def review_source(tmp_path):
     def lines(*texts):
         return "\n".join(json.dumps({"text": text}) for text in texts)
 
-    contents = {"train/a.jsonl": lines("b A c c c a", " ", None) + '\n{"text": "cut', "test/b.json": lines("ab c")}
+    train = lines("b A\xa0c c c a", " ", None) + '\n{"text": "cut'
+    contents = {"train/a.jsonl": train, "test/b.json": lines("ab c")}
     return write_tables(tmp_path, bucket_objects=stored_objects("reviews", contents))
 
 
@@ -124,7 +126,10 @@ def test_a_trained_tokenizer_can_take_over(spark, review_source, tmp_path):
 
 def test_panel_features_and_their_side_tables(spark, tmp_path):
     lines = ["h", "10,TX,2021-12-01,1", "9,,2022-01-01,n/a", "9,AL,2022-02-01,3", "x,AL,2022-01-01,1", "short"]
-    census = {"2021/a.csv": "h\n0US00009,10,1,30,9,4\n0US10,1,1,1,1,1\n0US10,1,1,1,1,1", "2020/a.csv": "h\n0US9,0,1,0,1,1"}
+    census = {
+        "2021/a.csv": "h\n0US00009,10,1,30,9,4\n0US10,1,1,1,1,1\n0US10,1,1,1,1,1",
+        "2020/a.csv": "h\n0US9,0,1,0,1,1",
+    }
     features = panel.build_panel_features(
         objects_frame(spark, {"a.csv": "\n".join(lines)}), objects_frame(spark, census), str(tmp_path)
     )
@@ -146,8 +151,8 @@ def test_rewards(spark, tmp_path):
         strict: ("7", 2.0, 0.5, 0.5, 0.0, "0.5"),
         strict + "𝒵𝒵": ("7", 2.0, 0.5, 0.0, 0.0, "0.496"),
         strict[:-1]: ("7", 2.0, 0.5, 0.0, 0.0, "0.454"),
-        "<reasoning>r\r</reasoning> <answer>-7</answer>": ("-7", 0.0, 0.0, 0.0, 0.5, "0"),
-        "<answer>7<answer> ٧ ": ("٧", 0.0, 0.5, 0.0, 0.0, "0"),
+        "<reasoning>r\r</reasoning>\xa0<answer>-7</answer>": ("-7", 0.0, 0.0, 0.0, 0.5, "0"),
+        "<answer>7<answer>\xa0٧ ": ("٧", 0.0, 0.5, 0.0, 0.0, "0"),
         None: ("", 0.0, 0.0, 0.0, 0.0, "0"),
     }
     rows = [

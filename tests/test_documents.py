@@ -27,11 +27,13 @@ def test_stored_documents_are_never_overwritten(spark, tmp_path):
         records = [dict(zip(("page_id", "url", "html"), page)) for page in pages]
         return corpus.ingest_pages(table_frame(spark, "pages", records), str(tmp_path))
 
-    first = [(5, "http://a/b", "five"), (4, "https://a?b", "<p>four"), (3, "a b", "<br>"), (2, None, "x"), (1, "c", None)]
-    ingest(*first)
-    documents = ingest(*first, (0, "a/b", "zero"), (9, "A/b", "nine"))
+    first = [(5, "http://a/b", "five"), (4, "https://a?b", "<p>four")]
+    unusable = [(3, "a b", "<br>"), (2, None, "x"), (1, "c", None)]
+    ingest(*first, *unusable)
+    documents = ingest(*first, *unusable, (0, "a/b", "zero"), (9, "A/b", "nine"))
     assert_rows(documents, [("a_b.txt", 4, "four"), ("A_b.txt", 9, "nine")])
-    assert {path.name: path.read_text() for path in (tmp_path / "objects").iterdir()} == {"a_b.txt": "four", "A_b.txt": "nine"}
+    written = {path.name: path.read_text() for path in (tmp_path / "objects").iterdir()}
+    assert written == {"a_b.txt": "four", "A_b.txt": "nine"}
     quarantined = read_stored(spark, f"{tmp_path}/quarantine").select("page_id", "reason")
     assert_rows(quarantined, [(3, "no text"), (2, "no address"), (1, "no markup")])
 
@@ -43,7 +45,8 @@ def test_fixed_chunks_count_code_points(spark):
 
 
 def test_paragraph_objects_survive_a_rerun(spark, tmp_path):
-    books = objects_frame(spark, {"b/é 1.txt": "a\n\n \n\n\nb\r\n\r\nc\n\na", "bad.txt": b"\xff"}, metadata='{"title": "T"}')
+    contents = {"b/é 1.txt": "a\n\n \n\n\nb\r\n\r\nc\n\na", "bad.txt": b"\xff"}
+    books = objects_frame(spark, contents, metadata='{"title": "T"}')
     for _ in range(2):
         chunks.store_paragraphs(books, str(tmp_path))
     texts = dict(enumerate(["a", "\nb\r\n\r\nc", "a"], 1))
@@ -70,7 +73,8 @@ def pdf(*drawings: bytes) -> bytes:
     parts = [b"%PDF-1.4", b"1 0 obj <</Type/Catalog/Pages 2 0 R>> endobj", b"2 0 obj <</Kids [%s]>> endobj" % kids]
     for page, drawing in reversed(list(enumerate(drawings))):
         parts.append(b"%d 0 obj <</Type/Page/Contents %d 0 R>> endobj" % (10 + page, 50 + page))
-        parts.append(b"%d 0 obj <</Filter/FlateDecode>>stream\n%s\nendstream endobj" % (50 + page, zlib.compress(drawing)))
+        stream = b"stream\n%s\nendstream" % zlib.compress(drawing)
+        parts.append(b"%d 0 obj <</Filter/FlateDecode>>%s endobj" % (50 + page, stream))
     return b"\n".join([*parts, b"trailer <</Root 1 0 R>>"])
 
 
@@ -78,7 +82,8 @@ def docx(body: str) -> bytes:
     package = io.BytesIO()
     namespace = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
     with zipfile.ZipFile(package, "w") as archive:
-        archive.writestr("word/document.xml", f'<document xmlns="{namespace}" xmlns:w="{namespace}"><body>{body}</body></document>')
+        document = f'<document xmlns="{namespace}" xmlns:w="{namespace}"><body>{body}</body></document>'
+        archive.writestr("word/document.xml", document)
     return package.getvalue()
 
 
@@ -129,6 +134,7 @@ def test_a_rerun_asks_the_model_only_about_failed_documents(spark, tmp_path):
     texts = ["{a}", "é", " ", None, "long " * 50_000 + "end"]
     documents = table_frame(spark, "documents", [{"doc_id": key, "text": text} for key, text in enumerate(texts)])
     answered = [(0, "0: {A}"), (4, f"4: {texts[4].upper()}")]
-    assert_rows(summaries.summarize_documents(documents, str(tmp_path), load_fussy_model).drop("prompt_chars"), answered)
+    first = summaries.summarize_documents(documents, str(tmp_path), load_fussy_model)
+    assert_rows(first.drop("prompt_chars"), answered)
     resumed = summaries.summarize_documents(documents, str(tmp_path), lambda: list)
     assert_rows(resumed.drop("prompt_chars"), [*answered, (1, "1: é")])

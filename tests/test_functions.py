@@ -28,11 +28,11 @@ def check(spark):
 
 
 def test_white_space_is_unicode(check):
-    padded = " \t a  b \n c\u0085"
-    check(text.strip, {padded: "a  b \n c", " ": "", "\x1fa​": "\x1fa​", None: None})
+    padded = "\xa0\t a\u2003\u2003b \n c\u0085"
+    check(text.strip, {padded: "a\u2003\u2003b \n c", " ": "", "\x1fa\u200b": "\x1fa\u200b", None: None})
     check(text.normalize_space, {padded: "a b c", "a\nb": "a b", "a b": "a b", "": ""})
-    check(text.words, {"Ünï CODE  x": ["ünï", "code", "x"], " ": []})
-    check(text.has_content, {"　\n": False, "": False, ".": True})
+    check(text.words, {"Ünï\xa0CODE  x": ["ünï", "code", "x"], " ": []})
+    check(text.has_content, {"\u3000\n": False, "": False, ".": True})
 
 
 def test_only_valid_utf8_is_text(check):

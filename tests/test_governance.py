@@ -73,8 +73,9 @@ def test_an_inventory_omits_only_itself(spark, tmp_path):
     names = dict.fromkeys(["a-inventory.json", "007-inventory.json"], "")
     listing = stored_objects("a", names, etag="", last_modified=moment) + stored_objects("007", names)
     source, output = write_tables(tmp_path / "raw", bucket_objects=listing), str(tmp_path / "inventories")
-    full = objects.object_inventory(spark, source, output=output).select("bucket", "object_name", "etag", "last_modified")
-    assert_rows(full, [("a", "007-inventory.json", "", moment), ("007", "a-inventory.json", None, None)])
+    full = objects.object_inventory(spark, source, output=output)
+    expected = [("a", "007-inventory.json", "", moment), ("007", "a-inventory.json", None, None)]
+    assert_rows(full.select("bucket", "object_name", "etag", "last_modified"), expected)
     short = objects.object_inventory(spark, source, output=output, names_only=True)
     assert_rows(short, [("a", "007-inventory.json"), ("007", "a-inventory.json")])
 

@@ -72,16 +72,19 @@ def test_weather_matches_a_plain_reader(spark, tables):
     for station, time, *_, temp in observations:
         if time:
             years[station, time.year].append(temp)
-    readings = {key: [temp for temp in temps if temp is not None] for key, temps in years.items()}
-    means = [(*key, len(years[key]), len(each), statistics.fmean(each) if each else None) for key, each in readings.items()]
+    means = []
+    for key, temps in years.items():
+        readings = [temp for temp in temps if temp is not None]
+        means.append((*key, len(temps), len(readings), statistics.fmean(readings) if readings else None))
     assert_rows(weather.weather_yearly_means(spark, tables), means)
-    station = means[0][0]
-    assert_rows(weather.weather_yearly_means(spark, tables, station=station), [row for row in means if row[0] == station])
+    of_one_station = [row for row in means if row[0] == means[0][0]]
+    assert_rows(weather.weather_yearly_means(spark, tables, station=means[0][0]), of_one_station)
 
 
 def test_a_stopped_weather_load_is_completed_and_not_doubled(spark, namespace, monkeypatch):
     good = [station_line(), station_line(), station_line("", "2020-02-30", "n/a")]
-    first = tar_archive({"dir": None, "a.csv": station_file(*good, "", station_line(fields=27), station_line(fields=29))})
+    misfits = ["", station_line(fields=27), station_line(fields=29)]
+    first = tar_archive({"dir": None, "a.csv": station_file(*good, *misfits)})
     archives = {"1.tar.gz": first, "cut.tar.gz": first[:-4], "absent.tar.gz": None}
     append = Namespace.append
 
@@ -98,8 +101,9 @@ def test_a_stopped_weather_load_is_completed_and_not_doubled(spark, namespace, m
     for _ in range(2):
         weather.load_archives(objects_frame(spark, archives), namespace, "obs")
     typical = ("007", datetime(2020, 1, 31), 1.0, None, 'A "B", C', 5.5)
+    unreadable = (None, None, 1.0, None, 'A "B", C', None)
     loaded = namespace.read("obs")
-    assert_rows(loaded.select(*weather.OBSERVATION_COLUMNS), [typical] * 3 + [(None, None, 1.0, None, 'A "B", C', None)])
+    assert_rows(loaded.select(*weather.OBSERVATION_COLUMNS), [typical] * 3 + [unreadable])
     problems = namespace.read("obs_problems").groupBy("archive").count()
     assert_rows(problems, [("1.tar.gz", 3), ("cut.tar.gz", 1), ("absent.tar.gz", 1)])
     assert "PartitionFilters: [isnotnull(station" in physical_plan(weather.yearly_means(loaded, "007"))
@@ -175,7 +179,8 @@ def test_a_copy_redoes_half_written_tables_and_survives_failures(spark, retail,
 
 def test_the_second_run_of_a_copy_takes_only_the_facts(spark, retail):
     counts = {name: len(read_records(retail, name)) for name in RETAIL_SCHEMAS}
-    expected = [(name, action, rows, rows) for (name, rows), action in zip(counts.items(), ["skipped"] * 4 + ["copied"] * 3)]
+    actions = ["skipped"] * 4 + ["copied"] * 3
+    expected = [(name, action, rows, rows) for (name, rows), action in zip(counts.items(), actions)]
     assert_rows(copying.resumable_table_copy(spark, retail).drop("seconds"), expected)
 
 
@@ -240,7 +245,8 @@ def test_prices_are_corrected_and_carried(spark, tmp_path):
         return "\n".join(["header", *(f"2024-01-0{day},,,,{close}," for day, close in closes)])
 
     contents = {"007.csv": file((1, 100), (2, 1), (4, 99), (2, 110), (2, 0)), "A B.csv": file((3, 5), (5, "inf"))}
-    growth = prices.ticker_cumulative_growth(spark, write_tables(tmp_path, bucket_objects=stored_objects("market", contents)))
+    source = write_tables(tmp_path, bucket_objects=stored_objects("market", contents))
+    growth = prices.ticker_cumulative_growth(spark, source)
     expected = [
         ("007", date(2024, 1, 1), 100.0, False, None, None),
         ("007", date(2024, 1, 2), 110.0, False, 0.1, 1.1),

@@ -37,7 +37,8 @@ def test_the_view_follows_appends_and_rounds_halves_away_from_zero(spark, tiny,
 
 def test_the_tier_table_has_a_row_per_customer(spark, tmp_path, namespace):
     spends = {1: Decimal(3000), 2: Decimal("3000.01"), 3: None, None: Decimal(1)}
-    lines = [{"channel": "web", "order_number": 1, "customer_sk": key, "net_paid": paid} for key, paid in spends.items()]
+    order = {"channel": "web", "order_number": 1}
+    lines = [order | {"customer_sk": key, "net_paid": paid} for key, paid in spends.items()]
     build.customer_tier_revenue(spark, write_tables(tmp_path, channel_sales=lines), mart=namespace)
     tiers = namespace.read("customer_tiers").select("customer_sk", "tier")
     assert_rows(tiers, [(1, "Silver"), (2, "Gold"), (3, "Bronze")])
@@ -52,3 +53,7 @@ def test_representatives_share_ranks_and_null_totals_come_last(spark, tmp_path):
     )
     ranks = reports.rep_leaderboard(spark, source).select("s_suppkey", "revenue_rank")
     assert_rows(ranks, [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)])
+
+
+def test_top_orders_are_the_same_when_the_contenders_fall_short(spark, tables):
+    assert_rows(reports.top_orders(spark, tables, contenders=3), reports.top_orders(spark, tables))

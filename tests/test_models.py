@@ -11,7 +11,6 @@ from lakewright.operators.encoders import DEFAULT_ENCODER
 from lakewright.plans.models import demand, density, digits, reviews
 from lakewright.plans.models.registry import RegisteredModel
 from lakewright.sources.commits import read_stored
-from lakewright.sources.objects import bucket_objects
 from tests import brute_force
 from tests.support import assert_rows, objects_frame, physical_plan, read_records, stored_objects, write_tables
 
@@ -38,8 +37,8 @@ def test_the_network_learns_the_digits(spark, small, tmp_path):
 
 
 def test_no_train_images_give_no_rows(spark, tmp_path):
-    blank = brute_force.png([[0] * 28] * 28)
-    source = write_tables(tmp_path, bucket_objects=stored_objects("digits", {"test/1/a.png": blank, "train/1/b.png": b""}))
+    contents = {"test/1/a.png": brute_force.png([[0] * 28] * 28), "train/1/b.png": b""}
+    source = write_tables(tmp_path, bucket_objects=stored_objects("digits", contents))
     assert digits.digit_classifier_training(spark, source).isEmpty()
     assert digits.classifier_evaluation(spark, source).isEmpty()
 
@@ -50,7 +49,8 @@ def test_the_evaluation_matches_a_plain_nearest_mean(spark, tables):
         named = re.fullmatch(r"(train|test)/([0-9])/[^/]+\.png", stored["object_name"])
         if named and (pixels := brute_force.png_pixels(stored["content"])):
             images[named[1]].append((int(named[2]), np.ravel(pixels)))
-    means = np.array([np.mean([each for label, each in images["train"] if label == digit], axis=0) for digit in range(10)])
+    by_digit = ([each for label, each in images["train"] if label == digit] for digit in range(10))
+    means = np.array([np.mean(examples, axis=0) for examples in by_digit])
     pairs = Counter((label, int(((means - each) ** 2).sum(axis=1).argmin())) for label, each in images["test"])
     expected = []
     for digit in {label for pair in pairs for label in pair}:
@@ -62,13 +62,16 @@ def test_the_evaluation_matches_a_plain_nearest_mean(spark, tables):
     assert_rows(digits.classifier_evaluation(spark, tables), [*expected, overall])
 
 
-@pytest.mark.parametrize(("featurize", "least"), [(reviews.word_presence, 0.8), (reviews.embedded_with(DEFAULT_ENCODER), 0.6)])
+@pytest.mark.parametrize(
+    ("featurize", "least"), [(reviews.word_presence, 0.8), (reviews.embedded_with(DEFAULT_ENCODER), 0.6)]
+)
 def test_reviews_mostly_land_on_the_diagonal(spark, small, tmp_path, featurize, least):
     cells = reviews.review_classifier_confusion(spark, small, registry=str(tmp_path), featurize=featurize).collect()
     assert len(cells) == 36
     for cell in cells:
         assert cell.support == sum(other.records for other in cells if other.true_label == cell.true_label)
-    share = sum(cell.records for cell in cells if cell.true_label == cell.predicted_label) / sum(c.records for c in cells)
+    right = sum(cell.records for cell in cells if cell.true_label == cell.predicted_label)
+    share = right / sum(cell.records for cell in cells)
     assert share >= least
     registered = RegisteredModel(spark, str(tmp_path), reviews.MODEL_NAME)
     assert registered.evaluations()[0]["accuracy"] == pytest.approx(share)
@@ -84,7 +87,8 @@ def test_a_saved_review_model_scores_any_readable_object(spark, small, tmp_path)
     registered = RegisteredModel(spark, str(tmp_path), reviews.MODEL_NAME)
     readable = {"a": '{"text": "", "label": 9}', "b": '{\n"text": ""\n}'}
     unreadable = {"cut": '{"text": "x', "list": '[{"text": "x"}]', "null": '{"text": null}', "absent": None}
-    first, second = sorted(reviews.score_review_objects(objects_frame(spark, readable | unreadable), registered).collect())
+    scored = reviews.score_review_objects(objects_frame(spark, readable | unreadable), registered)
+    first, second = sorted(scored.collect())
     assert (first.label, second.label, first.probabilities) == (9, None, second.probabilities)
     assert_rows(read_stored(spark, f"{registered.folder}/unreadable/1"), [(name,) for name in unreadable])
 
@@ -110,7 +114,8 @@ def test_the_density_forecast_is_close_on_held_out_months(spark, tables, tmp_pat
 def test_unseen_counties_fall_back_and_held_out_values_do_not_leak(spark, tmp_path):
     known = ["1,AL,2022-01-01,1", "1,,2022-01-01,3", "1,AL,2022-02-01,2", "2,TX,2022-02-01,8"]
     held_out = ["1,AL,2022-03-01,900", "3,TX,2022-04-01,900", "4,,2022-04-01,900", "5,ZZ,2022-04-01,900"]
-    source = write_tables(tmp_path, bucket_objects=stored_objects("panel", {"a.csv": "\n".join(["h", *known, *held_out])}))
+    contents = {"a.csv": "\n".join(["header", *known, *held_out])}
+    source = write_tables(tmp_path, bucket_objects=stored_objects("panel", contents))
     forecast = density.county_density_forecast(spark, source).select("cfips", "split", "predicted")
     assert_rows(forecast, [(1, "validation", 2.0), (3, "test", 8.0), (4, "test", 5.0), (5, "test", 5.0)])
 

@@ -48,7 +48,8 @@ def test_ordering_nothing(skewed):
     assert ordering.with_rank(skewed.limit(0), "value").isEmpty()
 
 
-def test_percentiles_pick_by_position(skewed):
+@pytest.mark.parametrize("window_rows", [0, 200, 1000])
+def test_percentiles_pick_by_position(skewed, window_rows):
     values = {}
     for _, group, value in skewed.where("value IS NOT NULL").orderBy("value").collect():
         values.setdefault(group, []).append(value)
@@ -57,7 +58,7 @@ def test_percentiles_pick_by_position(skewed):
         (group, *(each[min(len(each) * percent // 100, len(each) - 1)] for percent in percents))
         for group, each in values.items()
     ]
-    assert_rows(aggregates.exact_percentiles(skewed, ["grp"], "value", percents), expected)
+    assert_rows(aggregates.exact_percentiles(skewed, ["grp"], "value", percents, window_rows), expected)
 
 
 def test_top_per_group_limits_before_the_shuffle(skewed):
@@ -104,7 +105,8 @@ def test_random_splits_depend_only_on_seed_and_keys(spark):
 
 
 @pytest.mark.parametrize(
-    ("periods", "expected"), [((1, 1), {"train": 6, "validation": 2, "test": 2}), ((2, 0), {"train": 6, "validation": 4})]
+    ("periods", "expected"),
+    [((1, 1), {"train": 6, "validation": 2, "test": 2}), ((2, 0), {"train": 6, "validation": 4})],
 )
 def test_time_splits_hold_out_the_last_periods(spark, periods, expected):
     found = splits.split_by_time(spark.range(10).withColumn("day", F.col("id") % 5), "day", *periods)
@@ -146,7 +148,8 @@ def test_classification_report_includes_classes_that_are_only_predicted(spark):
 
 
 def test_profile_measures_only_finite_plain_numbers(spark):
-    rows = [(1.0, "", {"inner": None}, 7), (3.0, None, None, None), (math.nan, "x", None, None), (math.inf, "x", None, None)]
+    rows = [(1.0, "", {"inner": None}, 7), (3.0, None, None, None)]
+    rows += [(math.nan, "x", None, None), (math.inf, "x", None, None)]
     table = small_frame(spark, rows, "`a.b` double, text string, nested struct<inner:int>, lone int")
     nothing = (None,) * 4
     expected = [

@@ -32,7 +32,7 @@ AWKWARD_TEXTS = [
     "#comment",
     "\\N",
     "null",
-    "﻿𝒵 é",
+    "\ufeff𝒵\u2028é",
     "nul\x00byte",
 ]
 
@@ -43,7 +43,8 @@ def test_commits_append_replace_and_look_back(spark, tmp_path):
     table.append(spark.range(0))
     table.append(spark.range(2, 3))
     table.replace(table.read().where("id > 0"))
-    assert [sorted(row.id for row in table.read(n).collect()) for n in (1, 2, 3, 4)] == [[0, 1], [0, 1], [0, 1, 2], [1, 2]]
+    views = [sorted(row.id for row in table.read(number).collect()) for number in (1, 2, 3, 4)]
+    assert views == [[0, 1], [0, 1], [0, 1, 2], [1, 2]]
     assert_rows(table.history(), [(1, "append", 2, 2), (2, "append", 0, 2), (3, "append", 1, 3), (4, "replace", 2, 2)])
     with pytest.raises(ValueError, match="columns"):
         table.append(spark.range(1).toDF("other"))
@@ -183,7 +184,8 @@ def test_csv_lines_are_all_accounted_for(spark):
     stored = objects_frame(spark, contents)
     assert_rows(layout.records(stored), [("a", 2, " x", 1), ("a", 5, None, None), ("a", 6, "last", 3)])
     misfits = [("a", 3, "", "expected 2 fields"), ("a", 4, "short", "expected 2 fields")]
-    assert_rows(layout.rejects(stored), misfits + [(name, None, None, "not UTF-8 text") for name in ("binary", "absent")])
+    not_text = [(name, None, None, "not UTF-8 text") for name in ("binary", "absent")]
+    assert_rows(layout.rejects(stored), misfits + not_text)
 
 
 def test_a_database_keeps_every_value_and_repeat(spark):

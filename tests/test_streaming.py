@@ -78,7 +78,8 @@ def test_a_new_schema_version_widens_the_table(spark, tmp_path, namespace):
     schemas = {}
     for version, schema, values in [(7, {"a": "long"}, (1,)), (9, {"b": "string", "a": "long"}, ("x", 2))]:
         schemas[version] = schema
-        message = {"topic_partition": 0, "msg_offset": version, "msg_value": brute_force.avro_message(version, schema, values)}
+        value = brute_force.avro_message(version, schema, values)
+        message = {"topic_partition": 0, "msg_offset": version, "msg_value": value}
         source = add_file(tmp_path, "trip_topic", [message])
         table = trips.trip_stream_to_table(spark, source, namespace=namespace, schemas=schemas)
     assert_rows(table, [(0, 7, 7, 1, None), (0, 9, 9, 2, "x")])
@@ -165,7 +166,8 @@ def test_a_failing_query_stops_its_siblings(spark, tiny, tmp_path):
 def test_dropped_files_load_once_however_old_they_look(tmp_path, namespace):
     folder, layout = tmp_path / "drops", CsvLayout({"a": "string", "b": "int"})
     folder.mkdir()
-    for drop in ({}, {"1.csv": b"a,b\r\n x,\r\n x,\r\nshort\r\n", "1.txt": b"h\n1,2"}, {"2 b.csv": b"h\ny,z", "3.csv": b"\xff"}):
+    first = {"1.csv": b"a,b\r\n x,\r\n x,\r\nshort\r\n", "1.txt": b"h\n1,2"}
+    for drop in ({}, first, {"2 b.csv": b"h\ny,z", "3.csv": b"\xff"}):
         for name, content in drop.items():
             (folder / name).write_bytes(content)
         if "2 b.csv" in drop:
@@ -214,12 +216,13 @@ def announced(source, bucket):
         except ValueError:
             continue
         created = (record["s3"] for record in records if record["eventName"].startswith("s3:ObjectCreated"))
-        names |= {about["object"]["key"] for about in created if about["bucket"]["name"] == bucket and "object" in about}
+        names |= {each["object"]["key"] for each in created if each["bucket"]["name"] == bucket and "object" in each}
     return {name: stored.get(name, {}) for name in names}
 
 
 def notification(bucket, *names):
-    records = [{"eventName": "s3:ObjectCreated:Put", "s3": {"bucket": {"name": bucket}, "object": {"key": key}}} for key in names]
+    uploaded = ({"bucket": {"name": bucket}, "object": {"key": key}} for key in names)
+    records = [{"eventName": "s3:ObjectCreated:Put", "s3": each} for each in uploaded]
     return {"event_id": 1, "payload": json.dumps({"Records": records})}
 
 
@@ -242,7 +245,8 @@ def test_extracted_text_matches_a_plain_reader(spark, tables, tmp_path):
     expected = []
     for name, stored in announced(tables, "corpus").items():
         title = json.loads(stored.get("metadata") or "{}").get("title")
-        expected.append((name, *outcome(name, stored.get("content")), stored.get("content_type"), stored.get("size_bytes"), title))
+        status, text = outcome(name, stored.get("content"))
+        expected.append((name, status, text, stored.get("content_type"), stored.get("size_bytes"), title))
     assert_rows(run_on_sample_uploads(spark, uploads.extract_text_on_upload, tables, tmp_path), expected)
 
 
@@ -253,7 +257,8 @@ def test_a_supplied_extractor_may_fail_on_single_objects(spark, tmp_path):
         bucket_objects=stored_objects("corpus", contents),
         bucket_events=[notification("corpus", *contents, "gone.txt", "good.hex")],
     )
-    found = uploads.extract_text_on_upload(spark, source, extractors={".hex": lambda body: bytes.fromhex(body.decode()).decode()})
+    extractors = {".hex": lambda body: bytes.fromhex(body.decode()).decode()}
+    found = uploads.extract_text_on_upload(spark, source, extractors=extractors)
     expected = [
         ("good.hex", "ok", "hi"),
         ("bad.hex", "failed", None),
@@ -266,7 +271,8 @@ def test_a_supplied_extractor_may_fail_on_single_objects(spark, tmp_path):
 
 
 def test_detections_match_a_flood_fill(spark, tables, tmp_path):
-    pictures = {name: brute_force.png_pixels(stored.get("content")) for name, stored in announced(tables, "frames").items()}
+    frames = announced(tables, "frames")
+    pictures = {name: brute_force.png_pixels(stored.get("content")) for name, stored in frames.items()}
     boxes = [(name, *box) for name, pixels in pictures.items() for box in brute_force.flood_filled_boxes(pixels or [])]
     found = run_on_sample_uploads(spark, uploads.detect_objects_on_upload, tables, tmp_path)
     assert_rows(found, [box for box in boxes if box[5] >= 0.5])
@@ -282,7 +288,9 @@ def test_a_supplied_detector_and_the_report_of_failures(spark, tmp_path):
         bucket_objects=stored_objects("frames", contents),
         bucket_events=[notification("frames", *contents, "gone.png")],
     )
-    found = uploads.detect_objects_on_upload(spark, source, output=str(tmp_path), load_detector=load_detector, min_confidence=0.3)
+    found = uploads.detect_objects_on_upload(
+        spark, source, output=str(tmp_path), load_detector=load_detector, min_confidence=0.3
+    )
     assert_rows(found, [("a.png", 0, 0, 3, 1, 0.3, 7)])
     statuses = read_stored(spark, f"{tmp_path}/results").select("object_name", "status")
     assert_rows(statuses, [("a.png", "ok"), ("cut.png", "undecodable"), ("gone.png", "missing")])

@@ -41,7 +41,7 @@ def records_of(vectors):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from("aBßΣİ𝒵 \t\n\v\f\r\x1c\x85\xa0​ 　"), max_size=20), min_size=1))
+@given(st.lists(st.text(st.sampled_from("aBßΣİ𝒵 \t\n\v\f\r\x1c\x85\xa0\u200b\u2028\u3000"), max_size=20), min_size=1))
 def test_word_counts_match_a_plain_loop(texts):
     assert hashed_word_counts(texts).tolist() == list(map(brute_force.word_counts, texts))
 
@@ -141,7 +141,8 @@ def test_retrieval_matches_comparing_every_chunk(spark, tables, tmp_path):
             similarity = (matrix @ counts / np.linalg.norm(matrix, axis=1) / np.linalg.norm(counts)).round(9)
             best = [each for _, each in sorted(zip(-similarity, slices))[:4]]
             sources, context = ",".join(f"{key}:{n}" for key, n, _ in best), "\n\n".join(text for *_, text in best)
-            expected.append((question["item_id"], sources, similarity.max(), context, f"<{context}|{question['text']}>"))
+            prompt = f"<{context}|{question['text']}>"
+            expected.append((question["item_id"], sources, similarity.max(), context, prompt))
     assert expected[0][1] == "-6:0,-5:0,-4:0,-3:0"
     assert_rows(found, expected)
 
