@@ -12,7 +12,9 @@ from lakewright.functions.formatting import duration_text
 from lakewright.functions.numbers import first_match
 from lakewright.operators.aggregates import exact_percentiles
 from lakewright.operators.ordering import top_per_group
+from lakewright.sources.commits import store
 from lakewright.sources.tables import load_table
+from lakewright.sources.workspace import new_workspace
 
 PERCENTILES = (50, 90, 99)
 
@@ -44,11 +46,12 @@ def _phase_totals(samples: DataFrame) -> DataFrame:
     )
 
 
-def latency_report(spark: SparkSession, source: str) -> DataFrame:
+def latency_report(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Samples, errors, duration and exact latency percentiles for each phase of each run.
 
-    ``failed_requests`` lists the errors that this counts.
+    The errors that it counts are listed one by one in ``output/failed_requests``.
     """
+    store(failed_requests(spark, source), f"{output or new_workspace(spark, 'latency_report')}/failed_requests")
     samples = _samples(spark, source)
     percentiles = exact_percentiles(samples, _PHASE, "elapsed_ms", PERCENTILES)
     in_ms = percentiles.withColumnsRenamed({f"p{percent}": f"p{percent}_ms" for percent in PERCENTILES})

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import first_match, ratio, rounded_ratio, total
 from lakewright.operators.aggregates import geometric_mean
 from lakewright.plans.loadtests.latency import succeeded
+from lakewright.sources.commits import store
 from lakewright.sources.tables import load_table
+from lakewright.sources.workspace import new_workspace
 
 # Each time band with the seconds below which it ends.
 TIME_BANDS = {"under_10": 10, "10_to_30": 30, "30_to_60": 60, "60_up": float("inf")}
@@ -49,10 +51,7 @@ def query_time_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def config_speedup(
-    spark: SparkSession, source: str, *, baseline: str = "flat", candidate: str = "partitioned"
-) -> DataFrame:
-    """Each query's mean successful time under two layouts, the candidate's speed-up, and the band of each time."""
+def _compare_layouts(spark: SparkSession, source: str, baseline: str, candidate: str) -> DataFrame:
     configs = (baseline, candidate)
     means = (
         (F.avg(F.when(F.col("config") == config, F.col("elapsed_ms"))) / 1000).alias(f"{config}_s")
@@ -68,15 +67,31 @@ def config_speedup(
     )
 
 
+def _count_bands(compared: DataFrame, *configs: str) -> DataFrame:
+    bands = compared.unpivot([], [F.col(f"{config}_band").alias(config) for config in configs], "config", "band")
+    return bands.where(F.col("band").isNotNull()).groupBy("config", "band").agg(F.count("*").alias("queries"))
+
+
+def config_speedup(
+    spark: SparkSession,
+    source: str,
+    *,
+    baseline: str = "flat",
+    candidate: str = "partitioned",
+    output: str | None = None,
+) -> DataFrame:
+    """Each query's mean successful time under two layouts, the candidate's speed-up, and the band of each time.
+
+    It is stored as ``output/queries``, with the number of queries per band and layout in ``output/bands``.
+    """
+    output = output or new_workspace(spark, "config_speedup")
+    compared = store(_compare_layouts(spark, source, baseline, candidate), f"{output}/queries")
+    store(_count_bands(compared, baseline, candidate), f"{output}/bands")
+    return compared
+
+
 def config_band_counts(
     spark: SparkSession, source: str, *, baseline: str = "flat", candidate: str = "partitioned"
 ) -> DataFrame:
     """How many queries fall in each time band under each of the two layouts."""
-    bands = [F.col(f"{config}_band").alias(config) for config in (baseline, candidate)]
-    return (
-        config_speedup(spark, source, baseline=baseline, candidate=candidate)
-        .unpivot([], bands, "config", "band")
-        .where(F.col("band").isNotNull())
-        .groupBy("config", "band")
-        .agg(F.count("*").alias("queries"))
-    )
+    return _count_bands(_compare_layouts(spark, source, baseline, candidate), baseline, candidate)

@@ -22,7 +22,7 @@ from lakewright.session import empty_frame
 from lakewright.sources.commits import CommitLog, store
 from lakewright.sources.images import grey_pixels
 from lakewright.sources.objects import bucket_objects
-from lakewright.sources.workspace import cached, new_workspace
+from lakewright.sources.workspace import materialize, new_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +64,9 @@ def train_network(
 
     Weights and losses are checkpointed as training goes, and a run with the same parameters picks them up.
     """
+    examples = materialize(_examples(objects, "train").select("label", "features"))
+    if examples.isEmpty():
+        return None
     settings = asdict(parameters)
     checkpoints = CommitLog(registered.spark, f"{registered.folder}/training/{registered.versions.count() + 1}")
     progress = {"parameters": settings, "epochs_done": 0, "losses": [], "weights": None}
@@ -73,22 +76,19 @@ def train_network(
     layers = [SIDE * SIDE, *parameters.hidden_layers, CLASSES]
     trainer = MultilayerPerceptronClassifier(layers=layers, seed=parameters.seed)
 
-    with cached(_examples(objects, "train").select("label", "features")) as examples:
-        if not examples.count():
-            return None
-        while True:
-            if progress["weights"]:
-                trainer.setInitialWeights(Vectors.dense(progress["weights"]))
-            epochs = min(parameters.epochs_per_checkpoint, parameters.epochs - progress["epochs_done"])
-            network = trainer.setMaxIter(epochs).fit(examples)
-            for loss in network.summary().objectiveHistory[1:]:
-                progress["losses"].append(loss)
-                logger.info("epoch %d: loss %.5f", len(progress["losses"]), loss)
-            progress["epochs_done"] += epochs
-            if progress["epochs_done"] >= parameters.epochs:
-                return registered.register(network, parameters=settings, losses=progress["losses"])
-            progress["weights"] = network.weights.toArray().tolist()
-            checkpoints.record(**progress)
+    while True:
+        if progress["weights"]:
+            trainer.setInitialWeights(Vectors.dense(progress["weights"]))
+        epochs = min(parameters.epochs_per_checkpoint, parameters.epochs - progress["epochs_done"])
+        network = trainer.setMaxIter(epochs).fit(examples)
+        for loss in network.summary().objectiveHistory[1:]:
+            progress["losses"].append(loss)
+            logger.info("epoch %d: loss %.5f", len(progress["losses"]), loss)
+        progress["epochs_done"] += epochs
+        if progress["epochs_done"] >= parameters.epochs:
+            return registered.register(network, parameters=settings, losses=progress["losses"])
+        progress["weights"] = network.weights.toArray().tolist()
+        checkpoints.record(**progress)
 
 
 def evaluate_network(objects: DataFrame, registered: RegisteredModel, version: int | None = None) -> DataFrame:

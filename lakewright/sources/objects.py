@@ -8,8 +8,10 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +31,10 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 # Characters that file systems or Spark's readers treat specially, and the starts of names that Spark takes for hidden.
 _SPECIAL = re.compile(r"[\x00-\x1f%:*?\\\[\]{}]|\A[._]")
 _LONGEST_SEGMENT = 255
+_REQUESTS_AT_ONCE = 8
+_FETCHED_BYTES_PER_BATCH = 32 * 2**20
+
+Result = TypeVar("Result")
 
 
 def name_matches(pattern: str) -> Column:
@@ -120,6 +126,15 @@ class ObjectFolder:
         self.system, self.root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
         self.has_folders = self.system.type_name in ("local", "hdfs")
 
+    def for_each(self, request: Callable[..., Result], *arguments: Sequence) -> Iterator[Result]:
+        """Make a request per object, in order. An object store answers slowly, so a few are under way at a time."""
+        if self.has_folders:
+            yield from map(request, *arguments)
+            return
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            for start in range(0, len(arguments[0]), _REQUESTS_AT_ONCE):
+                yield from pool.map(request, *(values[start : start + _REQUESTS_AT_ONCE] for values in arguments))
+
     def read(self, name: str) -> bytes:
         """The object's bytes."""
         with self.system.open_input_stream(f"{self.root}/{storage_key(name)}", compression=None) as stream:
@@ -155,9 +170,9 @@ def put_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFram
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = ObjectFolder(uri)
         for batch in batches:
-            for key, body in zip(batch[name].to_pylist(), batch[content].cast(pa.large_binary()).to_pylist()):
-                if body is not None:
-                    folder.write(key, body)
+            filled = batch.filter(batch[content].is_valid())
+            bodies = filled[content].cast(pa.large_binary()).to_pylist()
+            list(folder.for_each(folder.write, filled[name].to_pylist(), bodies))
             yield batch
 
     return rows.mapInArrow(put, rows.schema)
@@ -167,7 +182,16 @@ def fetch_object(spark: SparkSession, root: str, name: Column) -> Column:
     """The bytes that ``put_objects`` stored under a name. Reading by manifest needs no listing of the folder."""
     uri = files.as_uri(spark, root)
 
-    def fetch(names: pa.Array) -> pa.Array:
-        return pa.array(map(ObjectFolder(uri).read, names.to_pylist()), pa.binary())
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        folder = ObjectFolder(uri)
+        for names in batches:
+            bodies, size = [], 0
+            for body in folder.for_each(folder.read, names.to_pylist()):
+                if size >= _FETCHED_BYTES_PER_BATCH:
+                    yield pa.array(bodies, pa.binary())
+                    bodies, size = [], 0
+                bodies.append(body)
+                size += len(body)
+            yield pa.array(bodies, pa.binary())
 
     return arrow_function(fetch, "binary")(name)

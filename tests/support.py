@@ -31,7 +31,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a source folder with these tables and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, records in tables.items():
-        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
 

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 from lakewright.plans.loadtests import latency, query_times
+from lakewright.sources.commits import read_stored
 from tests.support import assert_rows, read_records, write_tables
 
 
@@ -15,8 +16,18 @@ def request(elapsed_ms, label="Q1", success="TRUE", **others):
 
 def test_percentiles_are_not_interpolated(spark, tmp_path):
     log = [request(1), request(2, success=None), request(3, success="false"), request(4), request(None)]
-    report = latency.latency_report(spark, write_tables(tmp_path, request_log=log))
+    report = latency.latency_report(spark, write_tables(tmp_path, request_log=log), output=str(tmp_path))
     assert_rows(report, [(1, "query", 4, 2, 50.0, 4, 2.5, 1, 4, 3, 4, 4)])
+    assert read_stored(spark, f"{tmp_path}/failed_requests").count() == 2
+
+
+def test_time_bands_start_at_their_bound(spark, tmp_path):
+    log = [request(10_000), request(0, config="partitioned"), request(9_999, "Q2")]
+    compared = query_times.config_speedup(spark, write_tables(tmp_path, request_log=log), output=str(tmp_path))
+    expected = [("Q1", 10.0, 0.0, None, "10_to_30", "under_10"), ("Q2", 9.999, None, None, "under_10", None)]
+    assert_rows(compared, expected)
+    bands = [("flat", "10_to_30", 1), ("flat", "under_10", 1), ("partitioned", "under_10", 1)]
+    assert_rows(read_stored(spark, f"{tmp_path}/bands"), bands)
 
 
 def test_one_bad_repeat_fails_a_query(spark, tmp_path):

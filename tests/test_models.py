@@ -11,6 +11,7 @@ from lakewright.operators.encoders import DEFAULT_ENCODER
 from lakewright.plans.models import demand, density, digits, reviews
 from lakewright.plans.models.registry import RegisteredModel
 from lakewright.sources.commits import read_stored
+from lakewright.sources.objects import bucket_objects
 from tests import brute_force
 from tests.support import assert_rows, objects_frame, physical_plan, read_records, stored_objects, write_tables
 
@@ -36,6 +37,25 @@ def test_the_network_learns_the_digits(spark, small, tmp_path):
     assert (scores["total"], scores["accuracy"]) == (len(predictions), pytest.approx(accuracy(predictions)))
 
 
+def test_training_resumes_from_its_checkpoint(spark, tiny, tmp_path, monkeypatch, caplog):
+    def stop(*arguments, **facts):
+        raise KeyboardInterrupt
+
+    images = bucket_objects(spark, tiny, "digits")
+    parameters = digits.NetworkParameters([4], epochs=6, epochs_per_checkpoint=4)
+    straight, resumed = (RegisteredModel(spark, str(tmp_path), name) for name in ("straight", "resumed"))
+    digits.train_network(images, straight, parameters)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(RegisteredModel, "register", stop)
+        digits.train_network(images, resumed, parameters)
+    with caplog.at_level("INFO", "lakewright"):
+        assert digits.train_network(images, resumed, parameters) == 1
+    assert "from epoch 4" in caplog.text
+    losses = resumed.versions.get().facts["losses"]
+    assert len(losses) == 6 and losses == pytest.approx(straight.versions.get().facts["losses"])
+    assert digits.train_network(images, resumed, parameters) == 2
+
+
 def test_no_train_images_give_no_rows(spark, tmp_path):
     contents = {"test/1/a.png": brute_force.png([[0] * 28] * 28), "train/1/b.png": b""}
     source = write_tables(tmp_path, bucket_objects=stored_objects("digits", contents))

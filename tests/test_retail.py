@@ -78,6 +78,22 @@ def test_report_plan_holds_when_nothing_is_small(spark, tiny, name):
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan)
 
 
+def test_a_hot_join_key_is_split(spark, warehouse, day_key):
+    line = {"channel": "store", "order_number": 1, "sold_date_sk": day_key(2000, 11, 1), "net_profit": Decimal(1)}
+    lines = [line | {"item_sk": number, "customer_sk": number % 3 and number} for number in range(60_000)]
+    source = warehouse(channel_sales=lines, shoppers=[{"customer_sk": 0}], item_dim=[{"item_sk": 3, "item_id": "i"}])
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, NO_BROADCASTS | scaled_down):
+        report = sales.brand_sales(spark, source)
+        assert_rows(report, [(2000, None, None, None, Decimal(1), None)])
+    assert "Join(skew=true) LeftOuter" in physical_plan(report)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny):
     plan = physical_plan(sales.brand_sales(spark, tiny, month=3))
     assert "EqualTo(channel,store)" in plan and "EqualTo(d_moy,3)" in plan

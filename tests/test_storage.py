@@ -173,6 +173,21 @@ def test_objects_are_stored_inside_their_root_and_read_back(spark, tmp_path):
     assert_rows(listed.select("object_name", "size_bytes", "content"), [("a b/é+.txt", 1, b"1")])
 
 
+def test_large_objects_are_fetched_in_several_batches(spark, tmp_path):
+    (tmp_path / "large").write_bytes(bytes(20 * 2**20))
+    name = F.when(F.col("id") >= 0, "large")
+    sizes = spark.range(5, numPartitions=1).select("id", F.length(objects.fetch_object(spark, str(tmp_path), name)))
+    assert_rows(sizes, [(number, 20 * 2**20) for number in range(5)])
+
+
+def test_requests_to_an_object_store_keep_their_order(tmp_path):
+    folder = objects.ObjectFolder(tmp_path.as_uri())
+    folder.has_folders = False
+    names, bodies = [f"n{number}" for number in range(20)], [bytes(number) for number in range(20)]
+    list(folder.for_each(folder.write, names, bodies))
+    assert list(folder.for_each(folder.read, names)) == bodies
+
+
 def test_name_patterns_know_only_the_star(spark):
     names = objects_frame(spark, dict.fromkeys(["a_b/c/d.csv", "axb/d.csv", "a_b/d.CSV"], ""))
     assert_rows(names.where(objects.name_matches("a_b/*.csv")).select("object_name"), [("a_b/c/d.csv",)])
