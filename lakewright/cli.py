@@ -26,7 +26,7 @@ from lakewright.plans.retail.suite import REPORTS, run_reports, sql_reports
 from lakewright.session import batched_listing, build_session
 from lakewright.sources import avro, files
 from lakewright.sources.catalog import Namespace
-from lakewright.sources.commits import CommittedTable, store
+from lakewright.sources.commits import CommitLog, CommittedTable, store
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.objects import read_objects
 from lakewright.sources.schemas import RETAIL_SCHEMAS
@@ -130,6 +130,12 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     file_statistics(table).show()
 
 
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders of an output that only replaced or unfinished versions use."""
+    for folder in CommitLog(spark, arguments.output).unused_folders(arguments.keep):
+        print(folder)
+
+
 def _weather(spark: SparkSession, arguments: Arguments) -> None:
     """Load a folder of weather archives into a table."""
     archives = read_objects(spark, arguments.folder, "*.tar.gz")
@@ -247,6 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--layouts", help='a JSON file such as {"NAME": {"columns": ["a"], "trailing_separator": true}}')
     each = command(_compact, table="the folder of a stored table")
     each.add_argument("--megabytes", type=int, default=128, help="the size below which files are merged")
+    each = command(_unused, output="the folder of a stored table, export or model")
+    each.add_argument("--keep", type=int, default=1, help="how many of the latest versions must stay readable")
     command(_weather, folder="the folder of archives", namespace=NAMESPACE_HELP, table="the table to append to")
     command(_layout, folder="the folder of documents", output="the folder of the chunks")
     each = command(_digits, folder="the folder that holds SPLIT/LABEL/NAME.png", registry="the folder of models")

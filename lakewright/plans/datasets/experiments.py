@@ -17,7 +17,7 @@ from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace
 
 # Each tag of the document classifier with the label that it learns and its training parameters.
-DOCUMENT_CLASSIFIER_VERSIONS = {
+VERSIONS = {
     "v1": ("quality", {"epochs": 5, "lr": 0.01, "batch_size": 50}),
     "v2": ("toxic", {"epochs": 5, "lr": 0.001, "batch_size": 50}),
 }
@@ -71,7 +71,7 @@ def experiment_versioning(
     experiment = Experiment(spark, output or new_workspace(spark, "experiments"), "document_classifier")
     labelled = load_table(spark, source, "documents").join(load_table(spark, source, "labels"), "doc_id")
     split = split_by_last_digit("doc_id", "valid").alias("split")
-    for tag, (target, parameters) in DOCUMENT_CLASSIFIER_VERSIONS.items():
+    for tag, (target, parameters) in VERSIONS.items():
         data = labelled.select("doc_id", split, "text", F.col(target).alias("target"))
         experiment.save(tag, data, parameters, (model_files or {}).get(tag))
 
@@ -80,4 +80,4 @@ def experiment_versioning(
         parameters = (F.lit(value).alias(name) for name, value in version.parameters.items())
         return version.data.select(F.lit(tag).alias("version_tag"), "*", *parameters)
 
-    return reduce(DataFrame.unionByName, map(read_back, experiment.tags()))
+    return reduce(DataFrame.unionByName, (read_back(tag) for tag in experiment.tags() if tag in VERSIONS))

@@ -37,9 +37,9 @@ Classifier = Callable[[DataFrame, DataFrame], DataFrame]
 class NetworkParameters:
     """The shape and training of the network. An epoch is one L-BFGS step, computed over all train images."""
 
-    hidden_layers: list[int] = field(default_factory=lambda: [32])
-    epochs: int = 60
-    epochs_per_checkpoint: int = 30
+    hidden_layers: list[int] = field(default_factory=lambda: [64])
+    epochs: int = 30
+    epochs_per_checkpoint: int = 15
     seed: int = 1
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.moments import Moments
 from lakewright.functions.numbers import MONEY, WIDE_MONEY, mean, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
-from lakewright.plans.retail.star import STORE, Star, in_channel, in_month, in_period, in_year
+from lakewright.plans.retail.star import REMOTE, STORE, Star, in_channel, in_month, in_period, in_year
 from lakewright.sources.workspace import checkpoint
 
 
@@ -40,6 +40,25 @@ def high_returners(
     )
 
 
+def state_high_returners(
+    spark: SparkSession, source: str, *, year: int = 2002, factor: Decimal = Decimal("1.2")
+) -> DataFrame:
+    """Customers whose catalog or web returns exceed ``factor`` times those of their state's average returner."""
+    star = Star(spark, source)
+    totals = (
+        star.returned(in_year(year), REMOTE)
+        .groupBy("channel", "customer_sk")
+        .agg(total("return_amt").alias("total_return"))
+        .join(star.shoppers.where(F.col("home_state").isNotNull()), "customer_sk")
+    )
+    state_avg = ratio("group_total", "group_count")
+    return (
+        with_group_total(totals, ["channel", "home_state"], "total_return")
+        .where(F.col("total_return") * F.col("group_count") > F.col("group_total") * factor)
+        .select("channel", "customer_sk", "full_name", "home_state", "total_return", state_avg.alias("state_avg"))
+    )
+
+
 def return_losses_by_demographic(spark: SparkSession, source: str, *, channel: str = "catalog") -> DataFrame:
     """Returns, returning customers and net loss per call centre, marital status, education and income band."""
     star = Star(spark, source)

@@ -44,10 +44,12 @@ def knn_exact(
 
 
 def _learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: int, seed: int) -> np.ndarray:
+    """K-means over the distinct vectors, weighted by their copies, so that copies cannot crowd out starting points."""
     if cells == 1 or vectors.isEmpty():
         return np.zeros((1, dimensions))
-    points = spread(vectors).select(array_to_vector(F.col("embedding")).alias("features"))
-    return np.array(KMeans(k=cells, maxIter=passes, seed=seed).fit(points).clusterCenters())
+    points = vectors.groupBy("embedding").count().select(array_to_vector(F.col("embedding")).alias("features"), "count")
+    k_means = KMeans(k=cells, initMode="random", weightCol="count", maxIter=passes, seed=seed)
+    return np.array(k_means.fit(points).clusterCenters())
 
 
 class VectorIndex:

@@ -75,6 +75,14 @@ class CommitLog:
         """All commits, oldest first."""
         return [self.get(number) for number in range(1, self.count() + 1)]
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The folders that none of the last ``keep`` versions needs. They can go while no job is writing here."""
+        last = self.count()
+        recent = map(self.get, range(max(1, last - keep + 1), last + 1))
+        needed = {name for commit in recent for name in (commit.name, *commit.facts.get("loads", ()))}
+        written = (name for name in files.list_names(self.spark, self.root) if name.startswith("load_"))
+        return [f"{self.root}/{name}" for name in written if name not in needed]
+
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Commit]:
         """Yield the next commit, whose folder and facts the block fills. It counts only if the block ends normally."""

@@ -46,6 +46,8 @@ def test_commits_append_replace_and_look_back(spark, tmp_path):
     views = [sorted(row.id for row in table.read(number).collect()) for number in (1, 2, 3, 4)]
     assert views == [[0, 1], [0, 1], [0, 1, 2], [1, 2]]
     assert_rows(table.history(), [(1, "append", 2, 2), (2, "append", 0, 2), (3, "append", 1, 3), (4, "replace", 2, 2)])
+    first, empty, third, _ = (commit.folder for commit in table.commits())
+    assert (table.unused_folders(keep=2), set(table.unused_folders())) == ([empty], {first, empty, third})
     with pytest.raises(ValueError, match="columns"):
         table.append(spark.range(1).toDF("other"))
     with pytest.raises(FileNotFoundError):

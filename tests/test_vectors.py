@@ -85,6 +85,16 @@ def test_probing_every_cell_is_exact_also_among_copies(spark, lumpy, tmp_path):
     assert_rows(hits, all_pairs_nearest(lumpy, lumpy, 5, exclude_self=True))
 
 
+def test_copies_and_outliers_leave_enough_cells(spark, tmp_path):
+    matrix = np.random.default_rng(8).normal(size=(3000, 64))
+    matrix[300:] = matrix[299]
+    matrix[:3] *= np.array([[1e10], [1e20], [1e30]])
+    source = write_tables(tmp_path, embeddings=records_of(dict(enumerate(matrix.tolist()))))
+    placed = search.vector_index_build(spark, source)
+    assert placed.select("cell").distinct().count() >= 100
+    assert placed.where("vec_id >= 299").select("cell").distinct().count() == 1
+
+
 def natural_chunks(text):
     start = 0
     while start < len(text):
