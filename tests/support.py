@@ -1,7 +1,8 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -149,3 +150,15 @@ def failing(frame: DataFrame) -> DataFrame:
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files under a local folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*.parquet")}
+
+
+@contextmanager
+def started_together(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start a check for each ``name`` that the module's selected tests take. One small job leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -5,7 +5,7 @@ import pytest
 from lakewright.plans.discovery import all_jobs
 from lakewright.plans.retail.suite import REPORTS
 from lakewright.sources.schemas import TABLE_SCHEMAS
-from tests.support import write_tables
+from tests.support import started_together, write_tables
 
 # The jobs that describe a fixed list of things, and the length of that list.
 FIXED_ROWS = {
@@ -21,12 +21,14 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def nothing(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+def results(request, spark, tmp_path_factory):
+    nothing, jobs = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ())), all_jobs()
+    with started_together(request, lambda name: jobs[name](spark, nothing).collect()) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_copes_with_empty_tables(spark, nothing, name):
-    rows = all_jobs()[name](spark, nothing).collect()
+def test_job_copes_with_empty_tables(results, name):
+    rows = results[name].result()
     assert len(rows) == FIXED_ROWS.get(name, 0)
     assert not any("failed" in tuple(row) for row in rows)

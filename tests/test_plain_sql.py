@@ -4,11 +4,17 @@ import pytest
 
 from lakewright.plans.discovery import all_jobs
 from lakewright.plans.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_together
 
 DEFINED_IN_SQL = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def compared(request, spark, tables):
+    with started_together(request, lambda name: assert_matches_sql(spark, DEFINED_IN_SQL[name], tables)) as checks:
+        yield checks
+
+
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_job_matches_its_definition(spark, tables, name):
-    assert assert_matches_sql(spark, DEFINED_IN_SQL[name], tables) > 0
+def test_job_matches_its_definition(compared, name):
+    assert compared[name].result() > 0
