@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import WIDE_MONEY, tier, to_amount, total
+from lakewright.operators.layout import spread
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.tables import load_table
 
@@ -51,7 +52,7 @@ def _regional_orders(spark: SparkSession, source: str) -> DataFrame:
 def _flat_sales(spark: SparkSession, source: str) -> DataFrame:
     """One row per line that has an order. Customers are joined to the orders, which are fewer than the lines."""
     return (
-        load_table(spark, source, "lineitem")
+        spread(load_table(spark, source, "lineitem"))
         .join(_regional_orders(spark, source), F.col("l_orderkey") == F.col("o_orderkey"))
         .join(load_table(spark, source, "part"), F.col("l_partkey") == F.col("p_partkey"), "left")
     )

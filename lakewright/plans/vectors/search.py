@@ -110,15 +110,17 @@ def vector_index_search(
     queries: DataFrame | None = None,
     k: int = 5,
     probes: int = 16,
+    cells: int = 128,
 ) -> DataFrame:
     """Search the stored index at ``index_root``, building it first if there is none.
 
-    Without ``queries``, every embedding looks for its nearest other vectors.
+    Without ``queries``, every embedding looks for its nearest other vectors. A query is compared with about
+    ``probes / cells`` of the collection, so ``cells`` should grow with it, roughly as its square root.
     """
     embeddings = load_table(spark, source, "embeddings")
     index = VectorIndex(spark, index_root or new_workspace(spark, "vector_index"))
     if not index.stored.exists():
-        index.build(embeddings, DIMENSIONS)
+        index.build(embeddings, DIMENSIONS, cells)
     if queries is None:
         hits = index.search(embeddings.withColumnRenamed("vec_id", "query_id"), k, probes, exclude_self=True)
     else:
