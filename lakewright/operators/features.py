@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import ratio
 from lakewright.functions.text import words
-from lakewright.operators.joins import join_groups
+from lakewright.operators.joins import join_groups, look_up
 from lakewright.operators.ordering import with_position
 from lakewright.operators.python_stages import model_function
 
@@ -42,12 +42,9 @@ def word_ids(texts: DataFrame, text: str, vocabulary: DataFrame, max_length: int
     identity = [name for name in texts.columns if name != text]
     token = F.struct("_place", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("id"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("_place").isNotNull(), token)))
-    return (
-        texts.select(*identity, F.posexplode_outer(F.slice(words(F.col(text)), 1, max_length)).alias("_place", "word"))
-        .join(vocabulary, "word", "left")
-        .groupBy(*identity)
-        .agg(in_order["id"].alias("token_ids"))
-    )
+    places = F.posexplode_outer(F.slice(words(F.col(text)), 1, max_length)).alias("_place", "word")
+    tokens = look_up(texts.select(*identity, places), vocabulary, ["word"], "left")
+    return tokens.groupBy(*identity).agg(in_order["id"].alias("token_ids"))
 
 
 def subword_ids(texts: DataFrame, text: str, tokenizer_json: str, max_length: int) -> DataFrame:

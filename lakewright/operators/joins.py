@@ -1,7 +1,6 @@
 """Joins whose rules go beyond a plain ``DataFrame.join``.
 
-None of them forces a broadcast. Spark broadcasts a side that it has measured to be small, and otherwise shuffles and
-splits skewed partitions.
+None of them forces a broadcast. Spark broadcasts a side that it has measured to be small, and otherwise shuffles.
 """
 
 from collections.abc import Sequence
@@ -9,6 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.layout import fits_broadcast
+from lakewright.operators.skew import find_hot_keys
+
+
+def look_up(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of facts to a table with one row per key, in which no task gets all rows of a hot key.
+
+    If the table is too large to broadcast, the facts of hot keys are salted and those keys' rows of the table are
+    repeated to meet them. ``keys_from`` is a cheaper frame to find them in, such as the facts before an earlier join.
+    """
+    hot = None if fits_broadcast(table) else find_hot_keys(facts if keys_from is None else keys_from, keys)
+    if hot is None:
+        return facts.join(table, list(keys), how)
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} have different types on the two sides")
+    salted, repeated = facts.withColumn("_salt", hot.salt), table.withColumn("_salt", hot.every_salt)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts about groups back to their rows. Null keys match each other, as they do in ``groupBy``."""
@@ -26,7 +45,7 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     """A left join that never multiplies rows: a key with no lookup row, or with several, gets nulls."""
     values = [F.first(name).alias(name) for name in lookup.columns if name not in keys]
     unique = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"), *values).where(F.col("_matches") == 1)
-    return rows.join(unique.drop("_matches"), list(keys), "left")
+    return look_up(rows, unique.drop("_matches"), keys, "left")
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

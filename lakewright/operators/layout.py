@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakewright.operators.skew import find_hot_keys
 
 SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
@@ -33,14 +36,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(_cores(frame)) if _is_small(frame) else frame
 
 
-def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def cluster_for_write(frame: DataFrame, partition_by: Sequence[str], may_be_skewed: bool = True) -> DataFrame:
     """Bring each output partition's rows together, so that tasks do not all write a small file into every folder.
 
-    Rebalancing splits an oversized partition over several tasks. Small inputs are hashed over all cores instead: their
-    cost lies in opening files, and rebalancing would leave all of that to one task.
+    A hot partition is salted, and rebalancing splits any other that is too large. Small inputs are hashed over all
+    cores instead: their cost lies in opening files, and rebalancing would leave all of that to one task.
     """
     if not partition_by:
         return frame
+    hot = find_hot_keys(frame, partition_by) if may_be_skewed else None
+    salted = frame.withColumn("_salt", F.lit(0) if hot is None else hot.salt)
     if _is_small(frame):
-        return frame.repartition(_cores(frame), *partition_by)
-    return frame.hint("rebalance", *partition_by)
+        return salted.repartition(_cores(frame), *partition_by, "_salt").drop("_salt")
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")

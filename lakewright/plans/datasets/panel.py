@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import ratio
 from lakewright.functions.parsing import parse_whole
 from lakewright.operators.features import code_table, min_max_scaled
-from lakewright.operators.joins import enrich, repeated_keys
+from lakewright.operators.joins import enrich, look_up, repeated_keys
 from lakewright.operators.layout import spread
 from lakewright.operators.splits import split_by_time
 from lakewright.session import in_parallel
@@ -79,8 +79,8 @@ def build_panel_features(panel: DataFrame, census: DataFrame, output: str) -> Da
     dated = split_by_time(rows, "month_start").withColumns(
         {"year": F.year("month_start"), "time_scaled": min_max_scaled(F.unix_date("month_start"), rows)}
     )
-    coded = dated.join(counties, "cfips").join(states, "state", "left")
-    features = enrich(coded, shares, ["cfips", "year"]).select(
+    coded = look_up(enrich(dated, shares, ["cfips", "year"]), counties, ["cfips"], keys_from=rows)
+    features = look_up(coded, states, ["state"], "left", keys_from=rows).select(
         "cfips",
         "month_start",
         "density",

@@ -40,9 +40,9 @@ def ingest_pages(pages: DataFrame, corpus: str) -> DataFrame:
     documents.create(extracted.schema)
     quarantine.create(rejected.schema)
 
-    unseen = not_yet_stored(extracted.where(reason.isNull()), documents.read(), ["source"])
-    winners = first_per_key(unseen, ["source"], ["page_id"])
-    documents.append(put_objects(winners, f"{corpus}/objects", "source", "content"))
+    winners = first_per_key(extracted.where(reason.isNull()), ["source"], ["page_id"])
+    unseen = not_yet_stored(winners, documents.read(), ["source"])
+    documents.append(put_objects(unseen, f"{corpus}/objects", "source", "content"))
     quarantine.append(not_yet_stored(rejected, quarantine.read(), ["page_id"]))
     return documents.read()
 

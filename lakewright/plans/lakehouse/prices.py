@@ -40,7 +40,8 @@ def ticker_cumulative_growth(spark: SparkSession, source: str, *, output: str |
     Each history is first stored as its own Parquet dataset, ``ticker=NAME``, and the datasets are read back together.
     """
     closes = closing_prices(bucket_objects(spark, source, "market", "*.csv"))
-    histories = store(cluster_for_write(closes, ["ticker"]), output or new_workspace(spark, "prices"), ["ticker"])
+    per_ticker = cluster_for_write(closes, ["ticker"], may_be_skewed=False)
+    histories = store(per_ticker, output or new_workspace(spark, "prices"), ["ticker"])
     return with_growth(fill_calendar(histories, "ticker", "trade_date"), "ticker", "trade_date", "close")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import WIDE_MONEY, tier, to_amount, total
-from lakewright.operators.layout import spread
+from lakewright.operators.joins import look_up
+from lakewright.operators.layout import fits_broadcast, spread
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.tables import load_table
 
@@ -38,32 +39,42 @@ REGION_REVENUE_VIEW = """
 """
 
 
-def _regional_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Every order with its customer and the ``region`` of that customer's nation, or nulls."""
+def _keyed(spark: SparkSession, source: str, table: str, key: str, *columns: str) -> DataFrame:
+    """Some columns of a table, with its first column renamed to the key by which other tables point to it."""
+    rows = load_table(spark, source, table)
+    return rows.select(F.col(rows.columns[0]).alias(key), *columns)
+
+
+def _with_customer(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
+    """Add the name of each order's customer and the ``region`` of their nation, or nulls."""
+    customers = _keyed(spark, source, "customer", "o_custkey", "c_name", "c_nationkey")
     return (
-        load_table(spark, source, "orders")
-        .join(load_table(spark, source, "customer"), F.col("o_custkey") == F.col("c_custkey"), "left")
-        .join(load_table(spark, source, "nation"), F.col("c_nationkey") == F.col("n_nationkey"), "left")
-        .join(load_table(spark, source, "region"), F.col("n_regionkey") == F.col("r_regionkey"), "left")
+        look_up(rows, customers, ["o_custkey"], "left")
+        .join(_keyed(spark, source, "nation", "c_nationkey", "n_regionkey"), "c_nationkey", "left")
+        .join(_keyed(spark, source, "region", "n_regionkey", "r_name"), "n_regionkey", "left")
         .withColumnRenamed("r_name", "region")
     )
 
 
-def _flat_sales(spark: SparkSession, source: str) -> DataFrame:
-    """One row per line that has an order. Customers are joined to the orders, which are fewer than the lines."""
-    return (
-        spread(load_table(spark, source, "lineitem"))
-        .join(_regional_orders(spark, source), F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(load_table(spark, source, "part"), F.col("l_partkey") == F.col("p_partkey"), "left")
-    )
+def _flat_sales(spark: SparkSession, source: str, lines: DataFrame) -> DataFrame:
+    """The lines that have an order, with its customer and their part."""
+    orders = _keyed(spark, source, "orders", "l_orderkey", "o_custkey", "o_orderdate")
+    if fits_broadcast(orders):
+        ordered = _with_customer(spark, source, lines.join(orders, "l_orderkey"))
+    else:
+        # Orders are fewer than lines, so they are the cheaper rows to shuffle to their customers.
+        ordered = look_up(lines, _with_customer(spark, source, orders), ["l_orderkey"])
+    parts = _keyed(spark, source, "part", "l_partkey", "p_name", "p_type", "p_retailprice")
+    return look_up(ordered, parts, ["l_partkey"], "left", keys_from=lines)
 
 
 def seed_sales(mart: Namespace, source: str) -> DataFrame:
     """Create the flat ``sales`` table if it is missing, fill it only if it is empty, and return it."""
     mart.create("sales", SALES_SCHEMA)
     if mart.read("sales").isEmpty():
-        suppliers = load_table(mart.spark, source, "supplier")
-        sales = _flat_sales(mart.spark, source).join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left")
+        lines = load_table(mart.spark, source, "lineitem")
+        suppliers = _keyed(mart.spark, source, "supplier", "l_suppkey", "s_name")
+        sales = look_up(_flat_sales(mart.spark, source, spread(lines)), suppliers, ["l_suppkey"], "left", lines)
         # A half-written seed would pass for a finished one, so the rows go in all at once.
         mart.replace(
             "sales",
@@ -98,7 +109,7 @@ def region_revenue_view(spark: SparkSession, source: str, *, mart: Namespace | N
     mart = mart or Namespace.scratch(spark, "mart")
     mart.create_from(
         "orders",
-        _regional_orders(spark, source).select(
+        _with_customer(spark, source, load_table(spark, source, "orders")).select(
             F.col("o_orderkey").alias("order_id"),
             "region",
             F.col("o_orderstatus").alias("status"),
@@ -113,7 +124,7 @@ def revenue_summary_table(spark: SparkSession, source: str, *, mart: Namespace |
     """Store lines, orders and revenue per region and product category. An existing summary is left as it is."""
     mart = mart or Namespace.scratch(spark, "mart")
     summary = (
-        _flat_sales(spark, source)
+        _flat_sales(spark, source, load_table(spark, source, "lineitem"))
         .groupBy("region", F.col("p_type").alias("category"))
         .agg(
             F.count("*").alias("sale_count"),

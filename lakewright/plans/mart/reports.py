@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.formatting import currency_text
 from lakewright.functions.numbers import WIDE_MONEY, rounded_ratio, to_amount, total
 from lakewright.operators.aggregates import totals_by, with_group_total
+from lakewright.operators.joins import look_up
 from lakewright.operators.ordering import top_rows, with_rank
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import checkpoint
@@ -74,7 +75,7 @@ def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders: int = 10_000) -> DataFrame:
+def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders: int = 100) -> DataFrame:
     """The largest order lines that have a known order, customer and product.
 
     The largest ``contenders`` are looked up first, which takes scans and no large join. If enough of them are known, no
@@ -85,9 +86,12 @@ def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders:
 
     def listing(chosen: DataFrame, at_most: int | None = None) -> DataFrame:
         for table, (own_key, key) in _LOOKUPS.items():
-            # Keys are unique, so a join adds no rows. Repeating the bound tells Spark that this side stays small.
-            bounded = chosen if at_most is None else chosen.orderBy(*order).limit(at_most)
-            chosen = bounded.join(load_table(spark, source, table), F.col(own_key) == F.col(key))
+            known = load_table(spark, source, table).withColumnRenamed(key, own_key)
+            if at_most is None:
+                chosen = look_up(chosen, known, [own_key])
+            else:
+                # Keys are unique, so a join adds no rows. Repeating the bound tells Spark that this side stays small.
+                chosen = chosen.orderBy(*order).limit(at_most).join(known, own_key)
         return top_rows(chosen, order, limit).select(
             "position",
             F.col("l_orderkey").alias("order_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import MONEY, WIDE_MONEY, mean, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by
+from lakewright.operators.joins import look_up
 from lakewright.plans.retail.star import CHANNELS, REMOTE, STORE, Star, in_channel, in_month, in_year, month_number
 from lakewright.sources.workspace import checkpoint
 
@@ -27,7 +28,8 @@ def _demographic_sums(star: Star, lines: DataFrame, demographic: tuple[str, str,
     sums = {"line_count": F.count("*")}
     for name in _AVERAGED:
         sums |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
-    return totals_by(lines.join(star.shoppers.where(is_member), "customer_sk"), star.items, "item_sk", groups, **sums)
+    members = star.shoppers.where(is_member).select("customer_sk", "home_state", "home_county")
+    return totals_by(look_up(lines, members, ["customer_sk"]), star.items, "item_sk", groups, **sums)
 
 
 def demographic_averages(
@@ -212,9 +214,9 @@ def best_customer_sales(
     best = spends.where(F.col("lifetime") > spends.agg(F.max("recent") * share_of_top).scalar())
     return (
         star.sold(in_year(year), REMOTE)
-        .join(best, "customer_sk")
         .groupBy("customer_sk", "d_moy", "item_sk")
         .agg(F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("list_price")).alias("listed"))
+        .join(best, "customer_sk")
         .join(frequent, "item_sk", "left_semi")
         .groupBy("customer_sk", "d_moy")
         .agg(F.sum("lines").alias("line_count"), total("listed", as_type=WIDE_MONEY).alias("sales_amt"))
@@ -228,6 +230,8 @@ def cohort_revenue_segments(
     star = Star(spark, source)
     members = (
         star.sold(in_month(year, month), REMOTE)
+        .select("item_sk", "customer_sk")
+        .distinct()
         .join(star.items.where(F.col("category").isNotNull()), "item_sk")
         .select("category", "customer_sk")
         .distinct()

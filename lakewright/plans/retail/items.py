@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import WIDE_MONEY, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
+from lakewright.operators.joins import look_up
 from lakewright.operators.ordering import top_per_group
 from lakewright.plans.retail.star import CHANNELS, REMOTE, STORE, Star, in_channel, in_month, in_period, in_year
+from lakewright.sources.workspace import materialize
 
 # Categories, each with the colours and selling units that a buyer is looking for in it.
 WANTED_STYLES = (
@@ -31,7 +33,7 @@ def premium_item_states(
     premium = with_group_total(priced, ["category"], "current_price").where(
         F.col("current_price") > rounded_ratio("group_total", "group_count", 2) * factor
     )
-    lines = star.sold(channels=STORE).join(premium, "item_sk")
+    lines = look_up(star.sold(channels=STORE), materialize(premium.select("item_sk")), ["item_sk"])
     months = totals_by(lines, star.shoppers, "customer_sk", ["home_state", "d_year", "d_moy"], line_count=F.count("*"))
     return months.where(F.col("line_count") >= min_lines)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.moments import Moments
 from lakewright.functions.numbers import MONEY, WIDE_MONEY, mean, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
+from lakewright.operators.joins import look_up
 from lakewright.plans.retail.star import REMOTE, STORE, Star, in_channel, in_month, in_period, in_year
 from lakewright.sources.workspace import checkpoint
 
@@ -122,6 +123,7 @@ def declining_brands(
             (F.col("quantity").cast("bigint") - _or_zero("return_quantity")).alias("units"),
             (F.col("ext_sales_price") - _or_zero("return_amt")).alias("amount"),
         )
+        .distinct()
         .join(star.items.select("item_sk", *brand).dropna(), "item_sk")
         .drop("item_sk")
         .distinct()
@@ -185,7 +187,8 @@ def channel_profit_rollup(
     """A period's sales of dearer items with their returns, whenever made, per outlet, per channel and in total."""
     star = Star(spark, source)
     dearer = star.items.where(F.col("current_price") > price_above).select("item_sk")
-    lines = star.with_return(star.sold(in_period(*period)).join(dearer, "item_sk"), "left")
+    sold = star.sold(in_period(*period))
+    lines = look_up(star.with_return(sold, "left"), dearer, ["item_sk"], keys_from=sold)
     return _outlet_rollup(
         lines.withColumns(
             {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.formatting import MONTHS
 from lakewright.functions.numbers import WIDE_MONEY, first_match, mean, ratio, total, total_or_zero
 from lakewright.operators.aggregates import totals_by, with_group_total
+from lakewright.operators.joins import look_up
 from lakewright.plans.retail.star import CHANNELS, REMOTE, STORE, Star, in_channel, in_month, in_period, in_year, zip5
 from lakewright.session import small_frame
 
@@ -41,13 +42,10 @@ def brand_sales(spark: SparkSession, source: str, *, month: int = 11) -> DataFra
     ``out_of_area_revenue`` is the part bought by customers whose zip code is known to differ from the store's.
     """
     star = Star(spark, source)
-    lines = (
-        star.sold(F.col("d_moy") == month, STORE)
-        .join(star.outlets.select("outlet_sk", "outlet_zip"), "outlet_sk", "left")
-        .join(star.shoppers.select("customer_sk", "home_zip"), "customer_sk", "left")
-    )
+    stores, homes = star.outlets.select("outlet_sk", "outlet_zip"), star.shoppers.select("customer_sk", "home_zip")
+    lines = star.sold(F.col("d_moy") == month, STORE).join(stores, "outlet_sk", "left")
     return totals_by(
-        lines,
+        look_up(lines, homes, ["customer_sk"], "left"),
         star.items,
         "item_sk",
         ["d_year", "manufact_id", "brand"],
@@ -97,25 +95,31 @@ def segment_band_totals(
     price_bands: Sequence[tuple[str, str, int, int]] = PRICE_BANDS,
     profit_bands: Sequence[tuple[Sequence[str], int, int]] = PROFIT_BANDS,
 ) -> DataFrame:
-    """Store sales per home zip, over lines that fall in one of the price bands and in one of the profit bands."""
+    """Store sales per home zip, over lines that fall in one of the price bands and in one of the profit bands.
+
+    Lines are added up per customer and by which ranges they meet, before the customer decides which of those count.
+    """
     star = Star(spark, source)
+    in_price_range = F.array(*(F.col("sales_price").between(low, high) for *_, low, high in price_bands))
+    in_profit_range = F.array(*(F.col("net_profit").between(low, high) for _, low, high in profit_bands))
     in_price_band = (
-        (F.col("marital_status") == status) & (F.col("education") == education) & F.col("sales_price").between(*prices)
-        for status, education, *prices in price_bands
+        (F.col("marital_status") == status) & (F.col("education") == education) & F.col("prices")[index]
+        for index, (status, education, *_) in enumerate(price_bands)
     )
     in_profit_band = (
-        F.col("home_state").isin(*states) & F.col("net_profit").between(*profits) for states, *profits in profit_bands
+        F.col("home_state").isin(*states) & F.col("profits")[index] for index, (states, *_) in enumerate(profit_bands)
     )
+    sums = F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), total("revenue").alias("revenue")
     return (
         star.sales(STORE)
+        .where(F.array_contains(in_price_range, True) & F.array_contains(in_profit_range, True))
+        .withColumns({"line_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("ext_sales_price")})
+        .groupBy("customer_sk", in_price_range.alias("prices"), in_profit_range.alias("profits"))
+        .agg(*sums)
         .join(star.shoppers, "customer_sk")
         .where(reduce(or_, in_price_band) & reduce(or_, in_profit_band))
         .groupBy("home_zip")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units"),
-            total("ext_sales_price").alias("revenue"),
-        )
+        .agg(*sums)
     )
 
 
@@ -138,15 +142,14 @@ def zip_sales(
     star = Star(spark, source)
     watched_ids = star.items.where(F.col("category") == watched_category).select("item_id").distinct()
     watched = star.items.join(watched_ids, "item_id").select("item_sk", F.lit(True).alias("watched"))
-    by_line = F.col("watched") | (F.col("sales_price") > price_above)
     by_address = zip5("home_zip").isin(list(zips)) | F.col("home_state").isin(list(states))
     return (
         star.sold(in_year(year) & (F.col("d_qoy") == quarter), REMOTE)
-        .join(watched, "item_sk", "left")
-        .groupBy("customer_sk", "channel", by_line.alias("followed"))
+        .groupBy("customer_sk", "item_sk", "channel", (F.col("sales_price") > price_above).alias("dear"))
         .agg(total("sales_price").alias("sales_amt"))
+        .join(watched, "item_sk", "left")
         .join(star.shoppers, "customer_sk")
-        .where(F.col("followed") | by_address)
+        .where(F.col("dear") | F.col("watched") | by_address)
         .groupBy("channel", "home_zip", "home_city")
         .agg(total("sales_amt").alias("sales_amt"))
     )

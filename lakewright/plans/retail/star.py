@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.joins import look_up
 from lakewright.sources.tables import load_table
 
 STORE = ("store",)
@@ -111,7 +112,7 @@ class Star:
     def with_return(self, lines: DataFrame, how: str = "inner", by_buyer: bool = False) -> DataFrame:
         """Join sales lines to their return. With ``by_buyer``, only a return by the line's own customer counts."""
         key = [*LINE_KEY, "customer_sk"] if by_buyer else LINE_KEY
-        return lines.join(self.returns().select(*key, *RETURN_MEASURES), key, how)
+        return look_up(lines, self.returns().select(*key, *RETURN_MEASURES), key, how)
 
     def without_return(self, lines: DataFrame) -> DataFrame:
         """The sales lines that have no return.
@@ -119,4 +120,4 @@ class Star:
         Spark would move an anti join below the lines' join to the calendar, and so shuffle the sales of all years.
         """
         returned = self.returns().select(*LINE_KEY, F.lit(True).alias("returned"))
-        return lines.join(returned, LINE_KEY, "left").where(F.col("returned").isNull()).drop("returned")
+        return look_up(lines, returned, LINE_KEY, "left").where(F.col("returned").isNull()).drop("returned")

@@ -9,6 +9,7 @@ renamed, which also suits object stores. Each output has one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from lakewright.session import batched_listing, empty_frame
 from lakewright.sources import files
 
+_LOAD_NAME = re.compile("load_[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -80,7 +83,7 @@ class CommitLog:
         last = self.count()
         recent = map(self.get, range(max(1, last - keep + 1), last + 1))
         needed = {name for commit in recent for name in (commit.name, *commit.facts.get("loads", ()))}
-        written = (name for name in files.list_names(self.spark, self.root) if name.startswith("load_"))
+        written = filter(_LOAD_NAME.fullmatch, files.list_names(self.spark, self.root))
         return [f"{self.root}/{name}" for name in written if name not in needed]
 
     @contextmanager

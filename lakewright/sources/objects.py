@@ -92,12 +92,10 @@ def metadata_field(name: str) -> Column:
 
 def text_lines(texts: DataFrame, text: Column, *keep: Column | str) -> DataFrame:
     """One row per ``line`` of each text, with ``line_no`` from 1. Lines end in LF or CRLF; the last may have no end."""
-    unix = F.replace(text, F.lit("\r\n"), F.lit("\n"))
-    whole = texts.select(*keep, unix.alias("_text"))
-    ended = whole.withColumn("_ended", F.col("_text").endswith("\n") | (F.col("_text") == ""))
-    pieces = F.split("_text", "\n")
-    lines = F.slice(pieces, 1, F.size(pieces) - F.col("_ended").cast("int"))
-    numbered = ended.select(*whole.columns[:-1], F.posexplode(lines).alias("line_no", "line"))
+    cut = texts.select(*keep, F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("_pieces"))
+    ends_in_break = F.element_at("_pieces", -1) == ""
+    lines = F.slice("_pieces", 1, F.array_size("_pieces") - ends_in_break.cast("int"))
+    numbered = cut.select(*cut.columns[:-1], F.posexplode(lines).alias("line_no", "line"))
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from lakewright.operators import skew
 from lakewright.session import build_session
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.files import unique_name
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,15 @@ def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, unique_name("test"), str(tmp_path / "name space"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make jobs plan as they would for large tables: nothing is broadcast, and a hundred rows make a key hot."""
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 0.2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
+import pytest
+
 from lakewright.plans.mart import build, reports
 from lakewright.session import small_frame
-from tests.support import assert_rows, data_files, write_tables
+from lakewright.sources.schemas import ORDER_SCHEMAS
+from tests.support import assert_matches_sql, assert_rows, data_files, read_records, write_tables
 
 
 def test_seeding_again_adds_nothing(spark, tiny, small, namespace):
@@ -57,3 +60,12 @@ def test_representatives_share_ranks_and_null_totals_come_last(spark, tmp_path):
 
 def test_top_orders_are_the_same_when_the_contenders_fall_short(spark, tables):
     assert_rows(reports.top_orders(spark, tables, contenders=3), reports.top_orders(spark, tables))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [build.sales_mart_build, build.revenue_summary_table, reports.top_orders])
+def test_copied_and_dangling_lines_at_scale(spark, tiny, tmp_path, job):
+    tables = {name: read_records(tiny, name) for name in ORDER_SCHEMAS}
+    line = tables["lineitem"][0]
+    tables["lineitem"] += [line, line | {"l_partkey": None, "l_extendedprice": 1e9}] * 1500
+    assert_matches_sql(spark, job, write_tables(tmp_path, **tables))

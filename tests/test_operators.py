@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakewright.operators import aggregates, features, joins, metrics, ordering, splits
+from lakewright.operators import aggregates, features, joins, layout, metrics, ordering, splits
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.profiling import profile
 from lakewright.operators.python_stages import flat_map_rows, model_function
@@ -77,6 +77,34 @@ def test_rollup_depth_tells_real_nulls_from_totals(spark):
     assert aggregates.rollup(rows.where("value > 9"), ["level"], F.sum("value")).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_of_a_hot_key_are_joined_in_many_tasks(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    facts = spark.range(6000, numPartitions=16).select(key)
+    table = spark.range(4000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = joins.look_up(facts, table, ["key"], how)
+        assert_rows(joined, facts.join(table, "key", how))
+        placed = joined.withColumn("task", F.spark_partition_id())
+        tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks[7] > 3 and tasks[4] == 1
+    assert how == "inner" or tasks[None] > 3
+    with pytest.raises(TypeError, match="different types"):
+        joins.look_up(facts, table.withColumn("key", F.col("key").cast("int")), ["key"])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("small_input_bytes", [0, 2**30])
+def test_only_a_hot_partition_is_written_by_many_tasks(spark, monkeypatch, small_input_bytes):
+    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES_PER_CORE", small_input_bytes)
+    rows = spark.range(3000, numPartitions=16).selectExpr("IF(id % 3 = 0, -1, id % 200) AS day")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = layout.cluster_for_write(rows, ["day"]).withColumn("task", F.spark_partition_id())
+        tasks = Counter(day for day, _ in set(placed.collect()))
+    assert tasks.pop(-1) > 3 and set(tasks.values()) == {1}
+
+
 def test_enrich_never_multiplies_rows(spark):
     rows = small_frame(spark, [(1,), (2,), (3,), (None,)], "key int")
     lookup = small_frame(spark, [(1, "one"), (2, "two"), (2, "two"), (None, "none")], "key int, name string")

@@ -12,9 +12,7 @@ from lakewright.plans.retail import items, logistics, returns, sales
 from lakewright.plans.retail.suite import REPORTS, run_reports
 from lakewright.sources.commits import read_stored
 from lakewright.sources.schemas import RETAIL_SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, physical_plan, read_records, settings, write_tables
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+from tests.support import assert_matches_sql, assert_rows, physical_plan, read_records, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +36,7 @@ def warehouse(tmp_path, tiny):
 def hostile(tmp_path_factory, small):
     """The sample warehouse with few distinct amounts, so that ties and exact thresholds abound.
 
-    It also has negative amounts, a fourth channel, one customer on a third of the lines, and many copies of one line.
+    It also has negative amounts, a fourth channel, one customer on a third of the lines, and many copies of some.
     """
     folder, generator = tmp_path_factory.mktemp("hostile"), random.Random(11)
     for name in ("date_dim", "outlets", "shoppers", "stock_levels"):
@@ -56,42 +54,27 @@ def hostile(tmp_path_factory, small):
             row["channel"] = f"{row['channel']} kiosk" if row["order_number"] % 17 == 0 else row["channel"]
         return list(rows.values())
 
-    lines = roughened("channel_sales")
+    lines, returned = roughened("channel_sales"), roughened("channel_returns")
+    returned_keys = {(row["channel"], row["order_number"], row["item_sk"]) for row in returned[::40]}
+    copied = [line for line in lines if (line["channel"], line["order_number"], line["item_sk"]) in returned_keys]
     return write_tables(
         folder,
-        channel_sales=lines + lines[100:101] * 3000,
-        channel_returns=roughened("channel_returns"),
+        channel_sales=lines + copied * 300,
+        channel_returns=returned,
         item_dim=[item for item in read_records(small, "item_dim") if item["item_sk"] % 13],
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_is_right_on_hostile_data_without_broadcasts(spark, hostile, name):
-    with settings(spark, NO_BROADCASTS):
-        assert_matches_sql(spark, REPORTS[name], hostile)
+def test_report_is_right_on_hostile_data_at_scale(spark, hostile, name):
+    assert_matches_sql(spark, REPORTS[name], hostile)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_plan_holds_when_nothing_is_small(spark, tiny, name):
-    with settings(spark, NO_BROADCASTS):
-        plan = physical_plan(REPORTS[name](spark, tiny))
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan)
-
-
-def test_a_hot_join_key_is_split(spark, warehouse, day_key):
-    line = {"channel": "store", "order_number": 1, "sold_date_sk": day_key(2000, 11, 1), "net_profit": Decimal(1)}
-    lines = [line | {"item_sk": number, "customer_sk": number % 3 and number} for number in range(60_000)]
-    source = warehouse(channel_sales=lines, shoppers=[{"customer_sk": 0}], item_dim=[{"item_sk": 3, "item_id": "i"}])
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.files.maxPartitionBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    }
-    with settings(spark, NO_BROADCASTS | scaled_down):
-        report = sales.brand_sales(spark, source)
-        assert_rows(report, [(2000, None, None, None, Decimal(1), None)])
-    assert "Join(skew=true) LeftOuter" in physical_plan(report)
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", physical_plan(REPORTS[name](spark, tiny)))
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny):
