@@ -65,6 +65,16 @@ def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int, pr
     return F.when(bottom != 0, quotient).cast(f"decimal({precision},{places})")
 
 
+def lead_over_mean(value: Column | str, factor: Decimal, summed: Column | str, count: Column | str) -> Column:
+    """A number with the exact sign of value - factor * summed / count, for comparing with a multiple of a mean.
+
+    Everything is multiplied by whole numbers only. A product with ``factor`` itself would have more places than a sum
+    of 38 digits, and Spark would round it to compare the two.
+    """
+    numerator, denominator = factor.as_integer_ratio()
+    return as_column(value) * as_column(count) * denominator - as_column(summed) * numerator
+
+
 def first_match(cases: Sequence[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition holds."""
     if not cases:

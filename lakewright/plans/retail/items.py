@@ -10,7 +10,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.numbers import WIDE_MONEY, ratio, rounded_ratio, total, total_or_zero
+from lakewright.functions.numbers import WIDE_MONEY, lead_over_mean, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
 from lakewright.operators.joins import look_up
 from lakewright.operators.ordering import top_per_group
@@ -64,7 +64,7 @@ def excess_discount(
     """
     star = Star(spark, source)
     item = Window.partitionBy("channel", "item_sk")
-    is_excessive = F.col("ext_discount_amt") * F.sum("lines").over(item) > F.sum("amount").over(item) * factor
+    is_excessive = lead_over_mean("ext_discount_amt", factor, F.sum("amount").over(item), F.sum("lines").over(item)) > 0
     excessive = (
         star.sold(in_period(*period), REMOTE)
         .where(F.col("ext_discount_amt").isNotNull())
@@ -89,7 +89,7 @@ def slow_items(spark: SparkSession, source: str, *, year: int = 1998, share: Dec
     store_avg = ratio("group_total", "group_count")
     return (
         with_group_total(revenues, ["outlet_sk"], "revenue")
-        .where(F.col("revenue") * F.col("group_count") <= F.col("group_total") * share)
+        .where(lead_over_mean("revenue", share, "group_total", "group_count") <= 0)
         .join(star.items, "item_sk")
         .select("outlet_sk", "item_sk", "product_name", "brand", "revenue", store_avg.alias("store_avg"))
     )

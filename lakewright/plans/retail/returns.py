@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.moments import Moments
-from lakewright.functions.numbers import MONEY, WIDE_MONEY, mean, ratio, rounded_ratio, total, total_or_zero
+from lakewright.functions.numbers import (
+    MONEY,
+    WIDE_MONEY,
+    lead_over_mean,
+    mean,
+    ratio,
+    rounded_ratio,
+    total,
+    total_or_zero,
+)
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
 from lakewright.operators.joins import look_up
 from lakewright.plans.retail.star import REMOTE, STORE, Star, in_channel, in_month, in_period, in_year
@@ -35,7 +44,7 @@ def high_returners(
     store_avg = ratio("group_total", "group_count")
     return (
         with_group_total(totals, ["outlet_sk"], "total_return")
-        .where(F.col("total_return") * F.col("group_count") > F.col("group_total") * factor)
+        .where(lead_over_mean("total_return", factor, "group_total", "group_count") > 0)
         .join(star.shoppers, "customer_sk")
         .select("outlet_sk", "customer_sk", "full_name", "total_return", store_avg.alias("store_avg"))
     )
@@ -55,7 +64,7 @@ def state_high_returners(
     state_avg = ratio("group_total", "group_count")
     return (
         with_group_total(totals, ["channel", "home_state"], "total_return")
-        .where(F.col("total_return") * F.col("group_count") > F.col("group_total") * factor)
+        .where(lead_over_mean("total_return", factor, "group_total", "group_count") > 0)
         .select("channel", "customer_sk", "full_name", "home_state", "total_return", state_avg.alias("state_avg"))
     )
 
@@ -100,7 +109,7 @@ def returned_color_spend(
     threshold = ratio(F.col("group_total") * share, "group_count")
     return (
         with_group_total(of_known_customers, [], "paid")
-        .where((F.col("color") == color) & (F.col("paid") * F.col("group_count") > F.col("group_total") * share))
+        .where((F.col("color") == color) & (lead_over_mean("paid", share, "group_total", "group_count") > 0))
         .select("customer_sk", "outlet_sk", "paid", threshold.alias("threshold"))
     )
 

@@ -5,15 +5,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.numbers import MONEY, ratio, total
+from lakewright.functions.numbers import MONEY, lead_over_mean, ratio, total
 from lakewright.operators.aggregates import totals_by
 from lakewright.plans.retail.star import STORE, WEEKDAYS, Star, in_channel, in_year, month_number
 
 
 def _is_far_from_mean(value: str, tolerance: Decimal) -> Column:
     """Whether a value is further than ``tolerance`` from the positive mean year_total / periods."""
-    year_total = F.col("year_total")
-    return (year_total > 0) & (F.abs(F.col(value) * F.col("periods") - year_total) > year_total * tolerance)
+    above = lead_over_mean(value, 1 + tolerance, "year_total", "periods") > 0
+    below = lead_over_mean(value, 1 - tolerance, "year_total", "periods") < 0
+    return (F.col("year_total") > 0) & (above | below)
 
 
 def _weekday_totals() -> list[Column]:

@@ -14,6 +14,16 @@ from lakewright.sources.commits import read_stored
 from lakewright.sources.schemas import RETAIL_SCHEMAS
 from tests.support import assert_matches_sql, assert_rows, physical_plan, read_records, write_tables
 
+COMPARED_WITH_A_MEAN = (
+    "excess_discount",
+    "high_returners",
+    "monthly_outliers",
+    "quarterly_maker_outliers",
+    "returned_color_spend",
+    "slow_items",
+    "state_high_returners",
+)
+
 
 @pytest.fixture(scope="module")
 def day_key(tiny):
@@ -96,6 +106,28 @@ def test_a_returner_exactly_at_the_threshold_is_not_high(spark, warehouse, day_k
     assert returns.high_returners(spark, source, year=2001).isEmpty()
 
 
+@pytest.mark.parametrize("name", COMPARED_WITH_A_MEAN)
+def test_thresholds_are_not_rounded_to_cents(spark, warehouse, day_key, name):
+    """Amounts of a few cents in small groups put many rows within half a cent of their threshold."""
+    generator = random.Random(6)
+    days = [day_key(year, month, 28) for year in (1998, 1999, 2000, 2002) for month in (1, 2, 3, 4, 5)]
+
+    def line(order, amounts, day):
+        keys = {"order_number": order, "channel": ("store", "web")[order % 2], "item_sk": order % 401}
+        drawn = {"outlet_sk": generator.randrange(150), "customer_sk": generator.randrange(900)}
+        cents = {name: Decimal(generator.randrange(12)) / 100 for name in amounts}
+        return keys | drawn | cents | {day: generator.choice(days)}
+
+    item = {"item_id": "i", "category": "c", "brand": "b", "color": "pale"}
+    source = warehouse(
+        channel_sales=[line(n, ["sales_price", "ext_discount_amt", "net_paid"], "sold_date_sk") for n in range(9000)],
+        channel_returns=[line(n, ["return_amt"], "returned_date_sk") for n in range(4000)],
+        item_dim=[item | {"item_sk": key, "manufact_id": key} for key in range(401)],
+        shoppers=[{"customer_sk": key, "home_state": str(key % 150)} for key in range(900)],
+    )
+    assert assert_matches_sql(spark, REPORTS[name], source) > 0
+
+
 def test_a_variation_of_exactly_one_is_not_volatile(spark, warehouse, day_key):
     def counts(item, quantities):
         return [
