@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import ratio
 from lakewright.functions.text import words
 from lakewright.operators.joins import join_groups, look_up
+from lakewright.operators.layout import measured
 from lakewright.operators.ordering import with_position
 from lakewright.operators.python_stages import model_function
 
@@ -64,7 +65,7 @@ def subword_ids(texts: DataFrame, text: str, tokenizer_json: str, max_length: in
 def pad_tokens(tokenized: DataFrame, group: str, padding_id: int = PADDING_ID) -> DataFrame:
     """Replace ``token_ids`` by token_count, and by input_ids and attention_mask as long as the group's longest."""
     counted = tokenized.withColumn("token_count", F.size("token_ids"))
-    widths = counted.groupBy(group).agg(F.max("token_count").alias("_width"))
+    widths = measured(counted.groupBy(group).agg(F.max("token_count").alias("_width")))
 
     def padded(values: Column, filler: int) -> Column:
         return F.concat(values, F.array_repeat(F.lit(filler), F.col("_width") - F.col("token_count")))

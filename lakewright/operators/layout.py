@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.skew import find_hot_keys
+from lakewright.sources.workspace import materialize
 
 SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
@@ -20,6 +21,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate whose true size Spark knows before it plans a join with it.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side before learning better.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.vectors import to_matrix, to_unit_length
 from lakewright.operators.ordering import top_per_group
-from lakewright.sources.workspace import checkpoint
+from lakewright.sources.workspace import checkpoint, materialize
 
 # Query sets with up to this many numbers, 16 MB as doubles, are sent whole to every task.
 BROADCAST_VALUES = 2_000_000
@@ -136,7 +136,7 @@ class Search:
         def parts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
 
-        grid = checkpoint(parts(probes, "query_parts").join(parts(vectors, "vector_parts"), "cell"))
+        grid = materialize(parts(probes, "query_parts").join(parts(vectors, "vector_parts"), "cell"))
 
         def tiles(rows: DataFrame, identity: Sequence[str], own: str, other: str):
             return (

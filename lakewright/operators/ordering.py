@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import join_groups
+from lakewright.operators.layout import measured
 from lakewright.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -35,7 +36,7 @@ def _with_range_totals(ranges: DataFrame, weight: Column, by: Sequence[str]) ->
         group = Window.partitionBy(*by)
         earlier = F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight")
         totals = parts.withColumns({"_earlier": earlier, "_all": F.sum("_weight").over(group)})
-        return join_groups(ranges, totals, [*by, "_range"])
+        return join_groups(ranges, measured(totals), [*by, "_range"])
     weights = dict(parts.select("_range", "_weight").collect())
     starts = list(accumulate((weights.get(index, 0) for index in range(max(weights, default=0) + 1)), initial=0))
     # One text literal, which Spark folds into an array, is much cheaper to build than a literal for every range.

@@ -77,7 +77,10 @@ def layout_chunks(lines: DataFrame) -> DataFrame:
 
 
 def store_layout_chunks(objects: DataFrame, output: str, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
-    """Store each chunk as a line of JSON in ``output/chunks``, and unreadable documents in ``output/quarantine``."""
+    """Split PDF and DOCX objects into headings, paragraphs and tables, and store each as a line of JSON.
+
+    The chunks go to ``output/chunks``, and the names of unreadable documents to ``output/quarantine``.
+    """
     lines = materialize(parse_documents(objects, parsers))
     store(lines.where(F.col("error").isNotNull()).select("object_name", "error"), f"{output}/quarantine")
     export(layout_chunks(lines), f"{output}/chunks", "jsonl")

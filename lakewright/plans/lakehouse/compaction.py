@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.joins import join_groups
+from lakewright.operators.layout import measured
 from lakewright.session import batched_listing, empty_frame
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.objects import FILE_SCHEMA
@@ -43,7 +44,7 @@ def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], tasks: i
     if not keys:
         return rows.repartition(plan.first()["new_files"])
     task = F.pmod(F.hash(*keys) + F.pmod("_lot", "new_files"), F.lit(tasks)).cast("int")
-    return join_groups(rows, plan.select(*keys, "new_files"), keys).repartitionById(tasks, task)
+    return join_groups(rows, measured(plan.select(*keys, "new_files")), keys).repartitionById(tasks, task)
 
 
 def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

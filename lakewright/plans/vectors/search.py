@@ -15,7 +15,7 @@ from lakewright.operators.nearest import Search, closest_centroids
 from lakewright.operators.ordering import top_per_group
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import load_table
-from lakewright.sources.workspace import checkpoint, new_workspace
+from lakewright.sources.workspace import materialize, new_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -81,12 +81,13 @@ class VectorIndex:
         centroids = np.array(commit.facts["centroids"])
         wanted = k + exclude_self
         nearest_cells = closest_centroids(F.col("embedding"), centroids, probes)["cell"].alias("cells")
-        routed = checkpoint(spread(_usable(queries, centroids.shape[1])).select("query_id", "embedding", nearest_cells))
+        asked = spread(_usable(queries, centroids.shape[1]))
+        routed = materialize(asked.select("query_id", "embedding", nearest_cells))
         # Of many equal vectors only the lowest ids can be hits, so the rest need not be measured at all.
         vectors = self.stored.read(commit.number).drop("distance")
         contenders = top_per_group(vectors, ["cell", "embedding"], ["vec_id"], wanted, "copy_no").drop("copy_no")
         probing = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-        hits = Search(wanted, ["vec_id"]).in_cells(probing, checkpoint(contenders))
+        hits = Search(wanted, ["vec_id"]).in_cells(probing, materialize(contenders))
         if exclude_self:
             others = hits.where(F.col("vec_id") != F.col("query_id"))
             hits = top_per_group(others, ["query_id"], ["distance", "vec_id"], k, "hit_rank")

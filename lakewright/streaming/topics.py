@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import not_yet_stored
+from lakewright.operators.layout import measured
 from lakewright.operators.ordering import with_position
 from lakewright.sources import files
 
@@ -61,7 +62,7 @@ def publish_to_folder(values: DataFrame, origin: list[str], folder: str, partiti
     next_offsets = sent.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     (
         with_position(not_yet_stored(unsent, sent, origin), origin, ["topic_partition"])
-        .join(next_offsets, "topic_partition", "left")
+        .join(measured(next_offsets), "topic_partition", "left")
         .withColumn("msg_offset", F.col("position") + F.coalesce("next_offset", F.lit(0)))
         .select(*unsent.columns)
         .write.parquet(folder, "append")

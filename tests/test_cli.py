@@ -1,6 +1,8 @@
 """The command line, run in the tests' own session."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -18,9 +20,11 @@ def lakewright(*words, **options) -> int:
     return main([*map(str, words), *(f"--{name}={value}" for name, value in options.items())])
 
 
-def test_list(capsys):
+def test_the_list_of_jobs_agrees_with_the_documentation(capsys):
     assert lakewright("list") == 0
-    assert "brand_sales" in capsys.readouterr().out
+    listed = {tuple(line.split(maxsplit=1)) for line in capsys.readouterr().out.splitlines()}
+    documentation = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert listed and listed <= set(re.findall(r"^\| \[`(\w+)`\]\S+ \| (.*) \|$", documentation, re.MULTILINE))
 
 
 def test_run_converts_parameters(spark, tiny, tmp_path):

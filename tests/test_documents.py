@@ -1,4 +1,4 @@
-"""Corpus ingest, chunking and summaries."""
+"""Corpus ingest, chunking and summaries. The pages and damaged files built here are made up for the tests."""
 
 import io
 import zipfile

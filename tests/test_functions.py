@@ -1,4 +1,4 @@
-"""Column expressions, on the values that tend to go wrong."""
+"""Column expressions, on the values that tend to go wrong. The malformed texts here are made up for the tests."""
 
 import math
 import random

@@ -1,4 +1,7 @@
-"""Models: held-out accuracy, agreement with plain NumPy, and what is recorded about them."""
+"""Models: held-out accuracy, agreement with plain NumPy, and what is recorded about them.
+
+The reviews and damaged objects built here are made up for the tests.
+"""
 
 import json
 import re

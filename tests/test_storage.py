@@ -1,4 +1,4 @@
-"""Commits, the catalog, objects and file formats."""
+"""Commits, the catalog, objects and file formats. The odd texts and names here are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path
