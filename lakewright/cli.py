@@ -160,8 +160,7 @@ def _digits(spark: SparkSession, arguments: Arguments) -> None:
 
 def _publish_trips(spark: SparkSession, arguments: Arguments) -> None:
     """Send the trips in a folder of CSV files to a Kafka topic."""
-    values = trips.encode_trip_files(read_objects(spark, arguments.folder, "*.csv"))
-    publish_to_kafka(values, arguments.kafka, arguments.topic)
+    publish_to_kafka(trips.encode_trip_folder(spark, arguments.folder), arguments.kafka, arguments.topic)
 
 
 def _stream_run(arguments: Arguments) -> StreamRun:

@@ -19,7 +19,7 @@ from lakewright.sources.workspace import new_workspace
 def slice_documents(documents: DataFrame, size: int) -> DataFrame:
     """doc_id, chunk_no from 0 and chunk_text for consecutive slices, which joined give back the text."""
     slices = F.posexplode(fixed_chunks(F.col("text"), size)).alias("chunk_no", "chunk_text")
-    return spread(documents.select("doc_id", "text")).select("doc_id", slices)
+    return documents.select("doc_id", slices)
 
 
 def chunk_fixed(spark: SparkSession, source: str, *, size: int = 500, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rankings, trends and breakdowns of sales. Prices become exact cents before they are added up."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ TOP_LISTS = {
     "products_by_revenue": ("item_sk", "revenue"),
 }
 
+# The tables that must know a line, each with the column that points to it and its own key.
 _LOOKUPS = {
     "orders": ("l_orderkey", "o_orderkey"),
     "customer": ("o_custkey", "c_custkey"),
@@ -84,15 +86,15 @@ def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders:
     lines = load_table(spark, source, "lineitem").withColumn("total_amount", to_amount("l_extendedprice"))
     order = [F.desc_nulls_last("total_amount"), *map(F.asc_nulls_last, ("l_orderkey", "l_partkey", "l_quantity"))]
 
-    def listing(chosen: DataFrame, at_most: int | None = None) -> DataFrame:
+    def join_contenders(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        # Keys are unique, so a join adds no rows. Repeating the bound tells Spark that this side stays small.
+        return rows.orderBy(*order).limit(contenders).join(table, keys)
+
+    def listing(join: Callable[[DataFrame, DataFrame, list[str]], DataFrame]) -> DataFrame:
+        known = lines
         for table, (own_key, key) in _LOOKUPS.items():
-            known = load_table(spark, source, table).withColumnRenamed(key, own_key)
-            if at_most is None:
-                chosen = look_up(chosen, known, [own_key])
-            else:
-                # Keys are unique, so a join adds no rows. Repeating the bound tells Spark that this side stays small.
-                chosen = chosen.orderBy(*order).limit(at_most).join(known, own_key)
-        return top_rows(chosen, order, limit).select(
+            known = join(known, load_table(spark, source, table).withColumnRenamed(key, own_key), [own_key])
+        return top_rows(known, order, limit).select(
             "position",
             F.col("l_orderkey").alias("order_id"),
             F.col("c_name").alias("customer_name"),
@@ -102,8 +104,8 @@ def top_orders(spark: SparkSession, source: str, *, limit: int = 15, contenders:
             F.col("o_orderdate").cast("date").alias("order_date"),
         )
 
-    among_contenders = checkpoint(listing(lines, contenders))
-    return among_contenders if among_contenders.count() == limit else listing(lines)
+    among_contenders = checkpoint(listing(join_contenders))
+    return among_contenders if among_contenders.count() == limit else listing(look_up)
 
 
 def top_customers_and_products(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:

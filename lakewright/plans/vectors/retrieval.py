@@ -31,7 +31,7 @@ def vector_corpus_build(
     size: int = 1000,
     overlap: int = 10,
 ) -> DataFrame:
-    """Split the documents at natural breaks, embed every chunk and store both, in one pass without a shuffle.
+    """Split the documents at natural breaks, embed every chunk and store both, in one pass.
 
     A run commits all its documents or none, and a later run adds only new ones. It refuses to mix in chunks made with
     another encoder or size, whose vectors could not be compared with those stored.
@@ -90,7 +90,8 @@ def retrieval_prompts(
     """Build a prompt for every benchmark question from the document slices that are most similar to it."""
     template_path = template_path or f"{new_workspace(spark, 'retrieval')}/prompt.txt"
     template = stored_template(spark, template_path, ANSWER_TEMPLATE)
-    slices = slice_documents(load_table(spark, source, "documents"), size).where(has_content(F.col("chunk_text")))
+    documents = spread(load_table(spark, source, "documents").select("doc_id", "text"))
+    slices = slice_documents(documents, size).where(has_content(F.col("chunk_text")))
     # Scaling is left to the search, which does it in double precision.
     chunks = slices.withColumn("embedding", encoder.embed(F.col("chunk_text"), unit_length=False))
     return retrieve_context(load_table(spark, source, "benchmark"), chunks, encoder, template, hits)

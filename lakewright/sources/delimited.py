@@ -23,7 +23,11 @@ class CsvLayout:
 
     def lines(self, objects: DataFrame, *keep: Column | str) -> DataFrame:
         """Every line after the header, with object_name, line_no, line and its ``fields``."""
-        lines = text_lines(objects, object_text(), "object_name", *keep).where(F.col("line_no") > 1)
+        return self.with_fields(text_lines(objects, object_text(), "object_name", *keep).where(F.col("line_no") > 1))
+
+    @staticmethod
+    def with_fields(lines: DataFrame) -> DataFrame:
+        """Add the ``fields`` of each ``line``."""
         return lines.withColumn("fields", once(F.split("line", ",")))
 
     @property

@@ -70,14 +70,16 @@ def _has_bad_long() -> Column:
     return reduce(or_, (TRIP_FILE.value(name).isNull() for name, kind in TRIP.items() if kind == "long"))
 
 
-def encode_trip_files(objects: DataFrame) -> DataFrame:
-    """A ``msg_value`` for every line of trip CSV files that has all its fields and whole numbers where it must."""
-    lines = TRIP_FILE.lines(spread(objects.select("object_name", "content"))).where(TRIP_FILE.fits & ~_has_bad_long())
-    return lines.select(
-        "object_name",
-        F.col("line_no").cast("bigint"),
-        avro.encode(F.struct(*map(_csv_field, TRIP)), TRIP, FIRST_SCHEMA_ID).alias("msg_value"),
-    )
+def _encoded(lines: DataFrame, *keep: Column | str) -> DataFrame:
+    """A ``msg_value`` for every CSV line that has all its fields, and whole numbers where it must."""
+    message = avro.encode(F.struct(*map(_csv_field, TRIP)), TRIP, FIRST_SCHEMA_ID)
+    return lines.where(TRIP_FILE.fits & ~_has_bad_long()).select(*keep, message.alias("msg_value"))
+
+
+def encode_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages for the trips in a folder's CSV files. Files are read in blocks, so they may be of any size."""
+    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).toDF("line")
+    return _encoded(TRIP_FILE.with_fields(lines))
 
 
 def trip_topic_publish(
@@ -90,7 +92,8 @@ def trip_topic_publish(
     output = output or new_workspace(spark, "trip_topic")
     objects = bucket_objects(spark, source, "trips", "*.csv")
     store(TRIP_FILE.rejects(objects, F.when(_has_bad_long(), "not a whole number")), f"{output}/quarantine")
-    values = materialize(encode_trip_files(objects))
+    lines = TRIP_FILE.lines(spread(objects.select("object_name", "content")))
+    values = materialize(_encoded(lines, "object_name", F.col("line_no").cast("bigint")))
     topic = publish_to_folder(values, _ORIGIN, f"{output}/trip_topic.parquet", partitions)
     logger.info("%d trip messages are published in %s", topic.count(), output)
     return topic.select(*_ORIGIN, *_POSITION, "msg_value")

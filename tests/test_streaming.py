@@ -23,7 +23,7 @@ from lakewright.streaming import events, topics, trips, uploads
 from lakewright.streaming.file_drops import start_csv_load
 from lakewright.streaming.sinks import KeyedTable, StreamRun, wait_for
 from tests import brute_force
-from tests.support import add_file, assert_rows, read_records, stored_objects, write_tables
+from tests.support import add_file, assert_rows, read_records, settings, stored_objects, write_tables
 
 
 def forget_last_batch(folder):
@@ -137,6 +137,15 @@ def test_publishing_continues_offsets_and_feeds_the_other_jobs(spark, tables, tm
     assert trips.trip_stream_to_parquet(spark, topic).count() == published.count()
 
 
+def test_a_folder_of_trips_is_encoded_in_blocks(spark, small, tmp_path):
+    files = read_records(small, "bucket_objects", bucket="trips")
+    for number, file in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(file["content"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        encoded = trips.encode_trip_folder(spark, str(tmp_path))
+        assert_rows(encoded, [(message,) for *_, message in expected_messages(files) if message])
+
+
 def test_kafka_records_take_the_shape_of_messages(spark, tiny):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = topics.from_kafka(small_frame(spark, [(None, b"v", "trips", 2, 7, None)], schema))
