@@ -1,11 +1,13 @@
 """Where streams end. Every sink here takes each input row exactly once, across stops, restarts and replays."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommittedTable
 
@@ -49,8 +51,14 @@ class StreamRun:
 
     def to_keyed_table(self, rows: DataFrame, name: str, table: "KeyedTable") -> StreamingQuery:
         """Merge each batch into a table with one row per key, which exists from the start."""
-        table.stored.create(table.merge(rows).schema, stream=self.checkpoint, batch_no=-1)
-        return self.for_each_batch(rows, name, lambda batch, number: table.upsert(batch, self.checkpoint, number))
+
+        def upsert(batch: DataFrame, batch_no: int) -> None:
+            # A new checkpoint numbers its batches from 0 again, also at the same path, but it has a new id.
+            about = files.read_text(batch.sparkSession, f"{self.checkpoint}/{name}/metadata")
+            table.upsert(batch, json.loads(about)["id"], batch_no)
+
+        table.stored.create(table.merge(rows).schema, stream=None, batch_no=-1)
+        return self.for_each_batch(rows, name, upsert)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -81,8 +89,8 @@ class KeyedTable:
         """Merge in one batch of a stream, unless it has been merged before."""
         if self.stored.exists():
             last = self.stored.get().facts
-            if last["stream"] != stream:
-                raise RuntimeError(f"{self.stored.root} is fed from the checkpoint {last['stream']}")
+            if last["stream"] not in (None, stream):
+                raise RuntimeError(f"{self.stored.root} is fed from another checkpoint, with the id {last['stream']}")
             if batch_no <= last["batch_no"]:
                 return
             if len(last["loads"]) >= self.fold_after:

@@ -163,6 +163,14 @@ def test_a_keyed_table_folds_its_loads_and_ignores_replays(spark, tmp_path):
         table.upsert(table.read(), "another stream", 0)
 
 
+def test_a_summary_refuses_to_be_counted_again_from_a_new_checkpoint(spark, tiny, tmp_path):
+    summary = trips.trip_stream_daily_revenue(spark, tiny, output=str(tmp_path)).collect()
+    anew = StreamRun(str(tmp_path / "another"), None)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        wait_for(trips.start_daily_revenue(stream_table(spark, tiny, "trip_topic"), str(tmp_path), anew))
+    assert_rows(trips.revenue_summary(spark, str(tmp_path)).read(), summary)
+
+
 def test_a_failing_query_stops_its_siblings(spark, tiny, tmp_path):
     deliveries, run = stream_table(spark, tiny, "bucket_events"), StreamRun(str(tmp_path), "1 second")
     broken = deliveries.where(F.assert_true(F.col("event_id") < 0).isNull())
