@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from lakewright.plans.datasets import completions, experiments, exports, images, panel, reviews, splits
 from lakewright.sources.commits import CommitLog, read_stored
 from tests import brute_force
-from tests.support import assert_rows, objects_frame, read_records, stored_objects, write_tables
+from tests.support import assert_matches_sql, assert_rows, objects_frame, read_records, stored_objects, write_tables
 
 
 def test_tensors_match_a_plain_decoder(spark, tables, tmp_path):
@@ -145,6 +145,12 @@ def test_panel_features_and_their_side_tables(spark, tmp_path):
     assert_rows(quarantined, [(5, "no county or date"), (6, "expected 4 fields")])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [reviews.tokenize_padded, panel.county_panel_features, images.image_tar_shards])
+def test_results_are_the_same_at_scale(spark, small, job):
+    assert assert_matches_sql(spark, job, small) > 0
+
+
 def test_rewards(spark, tmp_path):
     strict = "<reasoning>\nr\n</reasoning>\n<answer>\n7\n</answer>\n"
     cases = {
