@@ -78,6 +78,20 @@ def test_weather_from_a_folder(tmp_path, namespace):
     assert_rows(namespace.read("obs").select("station", "archive"), [("01", "2020/a.tar.gz")])
 
 
+def test_layout_lists_what_it_cannot_read(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.pdf").write_text("made up for the test, and no PDF")
+    assert lakewright("layout", folder=tmp_path / "in", output=tmp_path) == 0
+    assert_rows(read_stored(spark, f"{tmp_path}/quarantine").select("object_name"), [("a.pdf",)])
+
+
+def test_unused_names_only_replaced_versions(spark, tmp_path, capsys):
+    (tmp_path / "load_tests").mkdir()
+    replaced, _ = (CommittedTable(spark, str(tmp_path)).replace(spark.range(1)) for _ in range(2))
+    assert lakewright("unused", output=tmp_path) == 0
+    assert capsys.readouterr().out.splitlines() == [replaced.folder]
+
+
 def test_digits_train_and_test_from_a_folder(tiny, tmp_path, capsys):
     for stored in read_records(tiny, "bucket_objects", bucket="digits", is_dir=False):
         path = tmp_path / "images" / stored["object_name"]
