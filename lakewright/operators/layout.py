@@ -54,7 +54,7 @@ def cluster_for_write(frame: DataFrame, partition_by: Sequence[str], may_be_skew
     if not partition_by:
         return frame
     hot = find_hot_keys(frame, partition_by) if may_be_skewed else None
-    salted = frame.withColumn("_salt", F.lit(0) if hot is None else hot.salt)
+    salted = frame.withColumn("_salt", F.lit(0) if hot is None else hot.salt(frame))
     if _is_small(frame):
         return salted.repartition(_cores(frame), *partition_by, "_salt").drop("_salt")
     return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")

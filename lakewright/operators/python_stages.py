@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from lakewright.functions.evaluation import arrow_function
 
@@ -29,9 +29,11 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*pending)), schema=schema)
 
 
-def map_row_streams(frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_row_streams(
+    frame: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
+) -> DataFrame:
     """Pass each partition's rows, as a stream of tuples, through a function that yields rows of ``schema``."""
-    columns = DataType.fromDDL(schema)
+    columns = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

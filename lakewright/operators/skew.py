@@ -1,44 +1,59 @@
-"""Finding the keys that hold a large share of the rows, and keeping their rows apart in a shuffle.
+"""Finding the keys that have more rows than one task should get, and keeping those rows apart in a shuffle.
 
 Adaptive execution alone is not enough. It goes by compressed bytes, and so overlooks a key whose rows are copies.
 """
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-# A key is hot if a sample of this share of the rows suggests that it has this many. Beyond the hottest hundred, no key
-# can hold as much as one row in a hundred.
+# A key is hot if a sample of this share of the rows suggests that it has more than fill one task or file.
 SAMPLED_SHARE = 0.001
-HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 100
+HOT_KEY_ROWS = 2_000_000
+# Beyond the hottest keys of this number, none can hold as much as one row in as many.
+MOST_HOT_KEYS = 4096
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the rows of hot keys, and the number of salts to spread each of those keys over."""
+    """The number of ``salts`` that the key of a row needs: 1 unless the key is hot."""
 
-    is_hot: Column
-    salts: int
+    keys: Sequence[str]
+    salts: Column
 
-    @property
-    def salt(self) -> Column:
-        """An extra shuffle key: 0 for ordinary rows. A hot key's rows stay as spread out as they were read."""
-        return F.when(self.is_hot, F.spark_partition_id() % self.salts).otherwise(0)
+    def salt(self, rows: DataFrame) -> Column:
+        """An extra shuffle key. It does not depend on the order of rows, so a repeated task gives the same.
+
+        The input partition keeps copies apart, and one more column splits a key that arrives in a single partition.
+        """
+        others = (each for each in rows.schema if each.name not in self.keys and isinstance(each.dataType, AtomicType))
+        telling = [rows[f"`{each.name}`"] for each in others][:1]
+        return F.pmod(F.hash(F.spark_partition_id(), *telling), self.salts)
 
     @property
     def every_salt(self) -> Column:
         """Repeats a row once for each salt that its key can have."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot, self.salts - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), self.salts - 1))
+
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> HotKeys | None:
+    """The keys with more than ``task_rows`` rows, if there are any, each with as many salts as it fills tasks.
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys, if there are any. This reads the key columns once; the sample decides only where rows go."""
+    This reads the key columns once. The sample decides only where rows go.
+    """
+    sampled_per_task = (task_rows or HOT_KEY_ROWS) * SAMPLED_SHARE
     key_hash = F.xxhash64(*keys)
     counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE).orderBy(F.desc("count"))
-    hashes = [row[0] for row in hottest.take(MOST_HOT_KEYS)]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(key_hash.isin(hashes), salts) if hashes else None
+    hottest = dict(counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_HOT_KEYS))
+    if not hottest:
+        return None
+    # Text literals, which Spark folds into arrays, are much cheaper to build than a literal for every key.
+    hashes = F.from_json(F.lit(json.dumps(list(hottest))), "array<bigint>")
+    needed = F.from_json(F.lit(json.dumps([math.ceil(n / sampled_per_task) for n in hottest.values()])), "array<int>")
+    salts = F.element_at(needed, F.array_position(hashes, key_hash).cast("int"))
+    return HotKeys(keys, F.when(key_hash.isin(list(hottest)), salts).otherwise(1))
