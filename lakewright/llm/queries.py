@@ -6,7 +6,18 @@ Where an operator gives texts or token ids, its report holds digests of them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import bpe, exact_dedup, language, packing, sharding, token_counts
+from lakewright.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    sharding,
+    span_dedup,
+    spot_signatures,
+    token_counts,
+    toxicity,
+)
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.tokens import ID_BYTES
 from lakewright.operators.layout import spread
@@ -35,6 +46,13 @@ def unigram_token_counts(spark: SparkSession, source: str) -> DataFrame:
     return token_counts.with_token_counts(spread(_texts(spark, source))).select("doc_id", "n_tokens")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out documents."""
+    documents = spread(_texts(spark, source))
+    model = toxicity.train_toxicity_model(documents, load_table(spark, source, "labels").where(~is_held_out()))
+    return toxicity.with_toxicity(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     documents = _texts(spark, source).withColumn("text_sha256", F.sha2(text_or_empty(), 256))
@@ -42,6 +60,23 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return decided.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def spot_signature_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of texts with nearly the same spot signatures."""
+    return spot_signatures.signature_classes(spread(_texts(spark, source)))
+
+
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's component of near duplicates, by five-word shingles and a similarity of 0.75."""
+    return near_dedup.near_duplicates(spread(_texts(spark, source)))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the passages that occurred before, and where and how long those were."""
+    cut = span_dedup.cut_repeated_spans(spread(_texts(spark, source)))
+    removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, each: total + each.stop - each.start)
+    return cut.select("doc_id", "text", removed_chars.alias("removed_chars"), "removed")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, by a model learned from the documents that are not held out."""
     documents = load_table(spark, source, "documents").select("doc_id", "text", "lang")
