@@ -4,7 +4,8 @@ A corpus repeats its words endlessly. The operators therefore cut a batch into w
 work once per distinct word, and spread the results over the texts with NumPy.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import string
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,7 @@ from pyspark.sql import Column
 from lakewright.functions.evaluation import arrow_function
 
 SLICE_BYTES = 4 * 2**20
-MEMO_BYTES = 96 * 2**20
-_BYTES_PER_MEMO_ENTRY = 130
+MEMO_BYTES = 48 * 2**20
 
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
@@ -80,40 +80,48 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array, at_line_breaks: bool = True) -> Words:
+def split_words(texts: pa.Array, at_line_breaks: bool = True, marks: bytes = b"") -> Words:
     """Cut texts before each space or line break that follows a visible character. Nothing is left out.
 
-    A word thus keeps the white space before it, as it does in most tokenizers.
+    A word thus keeps the white space before it, as it does in most tokenizers. Texts are also cut between an ASCII
+    letter and any of the ASCII ``marks``, which leaves fewer distinct words.
     """
     data, bounds = flat_bytes(texts)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[bounds] = True
     is_gap = (data == ord(" ")) | (data == ord("\n")) if at_line_breaks else data == ord(" ")
     cuts = np.flatnonzero(is_gap[1:] & (data[:-1] > ord(" "))) + 1
     # In UTF-8, every white space character beyond ASCII starts with the byte C2, E1, E2 or E3.
     second_last, third_last = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
-    is_edge = np.zeros(len(data) + 1, bool)
     is_edge[cuts[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]] = True
-    is_edge[bounds] = True
+    if marks:
+        cuts = np.flatnonzero(_is_one_of(data[1:], marks)) + 1
+        is_edge[cuts[_is_one_of(data[cuts - 1], string.ascii_letters.encode())]] = True
     edges = np.flatnonzero(is_edge)
     words = cut_bytes(data, edges, pa.large_string()).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(edges, bounds))
 
 
+def _is_one_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
 class WordMemo:
     """Remembers what a function gave for each word, and starts afresh whenever that takes ``MEMO_BYTES``."""
 
-    def __init__(self):
-        self.known = {}
-        self.size = 0
+    def __init__(self, value_type: pa.DataType):
+        self.words, self.values = pa.array([], pa.large_string()), pa.array([], value_type)
 
-    def look_up(self, words: pa.Array, compute: Callable[[list[str]], Iterable]) -> list:
+    def look_up(self, words: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
         """The values of distinct words. ``compute`` is called once, with those that are new."""
-        if self.size > MEMO_BYTES:
-            self.known, self.size = {}, 0
-        wanted = words.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self.known.get, wanted))
-        places = [place for place, value in enumerate(values) if value is None]
-        new = [wanted[place] for place in places]
-        for place, word, value in zip(places, new, compute(new), strict=True):
-            values[place] = self.known[word] = value
-        self.size += _BYTES_PER_MEMO_ENTRY * len(new) + 4 * sum(map(len, new))
+        places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        slots, known = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        slots[places[known]] = known
+        new = words.filter(slots < 0)
+        slots[slots < 0] = len(self.words) + np.arange(len(new))
+        self.values = pa.concat_arrays([self.values, compute(new.to_pylist())])
+        self.words = pa.concat_arrays([self.words, new])
+        values = self.values.take(slots)
+        if self.words.nbytes + self.values.nbytes > MEMO_BYTES:
+            self.words, self.values = words, values
         return values

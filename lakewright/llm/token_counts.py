@@ -69,7 +69,7 @@ class PieceVocabulary:
 
     def __init__(self, vocabulary: str):
         self.definition = tokenizer_file(vocabulary).read_bytes()
-        self.memo = WordMemo()
+        self.memo = WordMemo(pa.int64())
 
     @cached_property
     def model(self) -> SentencePieceProcessor:
@@ -85,13 +85,16 @@ class PieceVocabulary:
         scores = {model.id_to_piece(each).replace(SPACE_MARK, " "): model.get_score(each) for each in ordinary}
         return UnigramCounter(scores, byte_fallback=any(map(model.is_byte, ids)))
 
+    def _each(self, normalised: list[str]) -> pa.Array:
+        return pa.array(map(self.counter.count, normalised), pa.int64())
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text. Where no piece reaches across a space, each word is counted once."""
         normalised = [self.model.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         if not self.counter.keeps_words_apart:
-            return pa.array(map(self.counter.count, normalised), pa.int64())
+            return self._each(normalised)
         words = split_words(pa.array(normalised, pa.large_string()), at_line_breaks=False)
-        counts = np.array(self.memo.look_up(words.distinct, lambda new: map(self.counter.count, new)), np.int64)
+        counts = self.memo.look_up(words.distinct, self._each).to_numpy()
         return pa.array(sum_runs(counts[words.indices], words.offsets))
 
 

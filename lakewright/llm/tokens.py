@@ -5,7 +5,7 @@ A column of ids is binary: little-endian unsigned 32-bit integers, as a trainer
 """
 
 import os
-import struct
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -13,15 +13,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lakewright.llm.batches import WordMemo, concatenate, split_words
+from lakewright.llm.batches import WordMemo, concatenate, cut_bytes, split_words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_MARKS = '!"#$%&()*+,-./:;=?@'
 # Every kind of meeting between words, digits, punctuation and white space.
-_PROBE = "It's one of the  best,\nin a way.\n\n 12 345\n6 ! ?\r\n\tcafé ́ 's\n't   x \n"
+_PROBE = "It's one of the  best,\nin a way.\n\n 12 345\n6 ! ?\r\n\tcafé \u0301 's\n't  x-ray f(x) e.g. \n"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -38,7 +39,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         self.definition = tokenizer_file(tokenizer).read_text(encoding="utf-8")
-        self.memo = WordMemo()
+        self.memo = WordMemo(pa.large_binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -50,22 +51,32 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def keeps_words_apart(self) -> bool:
-        """Whether a text's ids are those of its words, one after another."""
-        words = split_words(pa.array([_PROBE]))
-        return b"".join(self._each(words.distinct.take(words.indices).to_pylist())) == self._each([_PROBE])[0]
+    def _added_characters(self) -> set[str]:
+        return {each for token in self.tokenizer.get_added_tokens_decoder().values() for each in token.content}
 
-    def _each(self, texts: list[str]) -> list[bytes]:
-        packed = []
+    @cached_property
+    def _marks(self) -> bytes | None:
+        """The marks before which texts can be cut without changing their ids. None if they cannot be cut at all."""
+        if not self._added_characters.isdisjoint(" \n"):
+            return None
+        for marks in ("".join(set(_MARKS) - self._added_characters).encode(), b""):
+            words = split_words(pa.array([_PROBE]), marks=marks)
+            if concatenate(self._each(words.distinct.to_pylist()), *words[1:]) == self._each([_PROBE]):
+                return marks
+        return None
+
+    def _each(self, texts: list[str]) -> pa.Array:
+        ids, offsets = array("I"), [0]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            packed += [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-        return packed
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE), np.array(offsets) * ID_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        if not self.keeps_words_apart:
-            return pa.array(self._each(texts.to_pylist()), pa.large_binary())
-        words = split_words(texts)
-        word_ids = pa.array(self.memo.look_up(words.distinct, self._each), pa.large_binary())
-        return concatenate(word_ids, words.indices, words.offsets)
+        """The ids of each text. Where the tokenizer keeps words apart, it sees only those that are new."""
+        if self._marks is None:
+            return self._each(texts.to_pylist())
+        words = split_words(texts, marks=self._marks)
+        return concatenate(self.memo.look_up(words.distinct, self._each), words.indices, words.offsets)
