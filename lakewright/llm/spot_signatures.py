@@ -70,7 +70,7 @@ class SpotRule:
         def chains(content: Column) -> Column:
             def chain(first: Column, at: Column) -> Column:
                 further = (F.get(content, at + link * self.distance)["word"] for link in range(1, self.chain_length))
-                return F.xxhash64(first["before"], first["word"], *further)
+                return F.xxhash64(F.coalesce(first["before"], F.lit("")), first["word"], *further)
 
             spots = F.transform(content, lambda each, at: F.when(is_antecedent(each["before"]), chain(each, at)))
             return (
