@@ -1,17 +1,20 @@
 """A generative model of how noisy voters fire, given a label that is not observed.
 
-Each voter fires at a rate that depends on the label and on the vote of one other voter. These dependencies form the
-tree with the most mutual information given the label (Chow and Liu, 1968), so voters that echo each other are not
-counted twice. Rates, tree and prior are fitted together by expectation maximisation.
+Each voter fires at a rate that depends on the label and on the vote of at most one other voter. These dependencies are
+the strongest correlations that the label does not explain, as a spanning forest in the manner of Chow and Liu (1968),
+so voters that echo each other are not counted twice. Rates, forest and prior are fitted by expectation maximisation.
 
 All that the model needs is how often each pattern of votes occurs, which is a small table for a corpus of any size.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 _PSEUDO_COUNT = 0.1
+# Weaker ties are left to the label. With all of them, the voters could explain each other and leave it no meaning.
+_LEAST_CORRELATION = 0.5
 _MOST_STEPS = 200
 _TOLERANCE = 1e-7
 # So many known labels together weigh half as much as the whole corpus, and very many as much as the corpus.
@@ -20,13 +23,9 @@ _HALF_TRUSTED_LABELS = 100
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[label, i, j, a, b]`` is the chance of that label with voter i voting a and voter j voting b.
-
-    ``parents`` holds the voter that each voter depends on; the root of the tree is its own.
-    """
+    """``joint[label, i, j, a, b]`` is the chance of that label with voter i voting a and voter j voting b."""
 
     joint: np.ndarray
-    parents: np.ndarray
 
     @property
     def _marginals(self) -> np.ndarray:
@@ -52,33 +51,33 @@ class LabelModel:
         deviations = np.sqrt((fired - fired**2 / shares[:, None]).sum(axis=0))
         return covariance / np.outer(deviations, deviations)
 
+    @cached_property
+    def parents(self) -> np.ndarray:
+        """The voter that each voter depends on, or -1."""
+        strength, parents = np.abs(self.correlations), np.full(self.joint.shape[1], -1)
+        reached = np.arange(len(parents)) == 0
+        while not reached.all():
+            crossing = np.where(reached[:, None] & ~reached, strength, -1)
+            parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
+            parents[child], reached[child] = parent if strength[parent, child] > _LEAST_CORRELATION else -1, True
+        return parents
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the chance that its label is positive."""
         votes, voters = votes.astype(np.intp), np.arange(len(self.parents))
-        pairs = self.joint[:, self.parents, voters]
+        is_free = (self.parents < 0)[:, None, None]
+        pairs = np.where(is_free, self._marginals[:, :, None, :], self.joint[:, self.parents, voters])
         given_parent = np.log(pairs / pairs.sum(axis=-1, keepdims=True))[:, voters, votes[:, self.parents], votes]
-        negative, positive = np.log(self._marginals[:, 0, votes[:, 0]]) + given_parent[:, :, 1:].sum(axis=-1)
+        negative, positive = np.log([[1 - self.prior], [self.prior]]) + given_parent.sum(axis=-1)
         return np.exp(positive - np.logaddexp(negative, positive))
 
 
-def _strongest_tree(information: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning tree that grows from voter 0."""
-    parents, reached = np.zeros(len(information), np.intp), np.arange(len(information)) == 0
-    while not reached.all():
-        crossing = np.where(reached[:, None] & ~reached, information, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], reached[child] = parent, True
-    return parents
-
-
 def _most_likely(votes: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> LabelModel:
     voters = votes.shape[1]
     outcomes = np.stack([~votes, votes], axis=-1).reshape(len(votes), 2 * voters).astype(float)
     seen = np.array([outcomes.T * (counts * share) @ outcomes for share in (1 - chances, chances)])
     joint = seen.reshape(2, voters, 2, voters, 2).transpose(0, 1, 3, 2, 4) + _PSEUDO_COUNT
-    joint /= joint[:, 0, 0].sum()
-    independent = joint.sum(-1, keepdims=True) * joint.sum(-2, keepdims=True) / joint.sum((-2, -1), keepdims=True)
-    return LabelModel(joint, _strongest_tree((joint * np.log(joint / independent)).sum(axis=(0, 3, 4))))
+    return LabelModel(joint / joint[:, 0, 0].sum())
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray | None = None) -> LabelModel:

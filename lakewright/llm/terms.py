@@ -1,7 +1,7 @@
 """Terms of a text, and finding the ones that tell labelled texts apart.
 
-A *term* is a lower-cased run of letters, such as ``idiot``, or a stem that stands for all words that start with it,
-such as ``idiot*``. Stems have from three to eight letters, and let one term cover an inflected word's forms.
+A *term* is a lower-cased run of letters, such as ``idiot``, or a stem that stands for all longer words that start with
+it, such as ``idiot+``. Stems have from three to eight letters, and let one term cover an inflected word's forms.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from lakewright.llm.batches import Words, bounded_slices, offsets_of, sliced_function, split_words
 
 STEM_LENGTHS = range(3, 9)
-STEM_MARK = "*"
+STEM_MARK = "+"
 # A term is taken as a sign of the label only with so many positive texts, and so large a share of them.
 LEAST_SUPPORT = 4
-LEAST_PRECISION = 0.7
+LEAST_PRECISION = 0.5
 
 
 class Hits(NamedTuple):
@@ -36,8 +36,8 @@ def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     word, lengths = pc.list_parent_indices(runs).to_numpy(), pc.utf8_length(runs.values).to_numpy()
     owners, terms = [word[lengths > 0]], [runs.values.filter(lengths > 0)]
     for length in STEM_LENGTHS:
-        owners.append(word[lengths >= length])
-        terms.append(pc.utf8_replace_slice(runs.values.filter(lengths >= length), length, 2**31, STEM_MARK))
+        owners.append(word[lengths > length])
+        terms.append(pc.utf8_replace_slice(runs.values.filter(lengths > length), length, 2**31, STEM_MARK))
     return np.concatenate(owners), pa.concat_arrays(terms)
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 
 from lakewright.llm.terms import LEAST_SUPPORT, STEM_MARK, Hits, collect_hits, find_terms, telling_terms
 
-# Everyday abusive words, by kind.
+# Everyday abusive words of English and, after them, of German, French and Spanish.
 LEXICONS = {
     "insults": """
-        clown cretin* dimwit* dumbass* fool idiot* imbecil* jerk loser losers moron* scum scumbag* trash
-        abruti* connard* dummkopf gilipoll* imbécil* pendej* trottel*""".split(),
+        clown cretin dimwit dumbass fool idiot idiot+ imbecil+ jerk loser losers moron moron+ scum scumbag trash
+        dummkopf trottel abruti connard gilipoll+ imbécil pendej+""".split(),
     "contempt": """
         brainless disgusting dumb pathetic repulsive stupid ugly useless vile worthless
-        asqueros* dégoûtan* erbärmli* estúpid* minable* stupide* widerlic*""".split(),
-    "profanity": "asshole* bastard* bitch* bullshit fuck* shit shitty arschloc* merde mierda putain scheiß*".split(),
+        erbärmli+ widerlic+ dégoûtan+ minable stupide asqueros+ estúpid+""".split(),
+    "profanity": """
+        asshol+ bastard bitch bitch+ bullshit fuck fuck+ shit shitty
+        arschloc+ scheiß+ merde putain mierda""".split(),
 }
 # Abusive turns of phrase and styles of writing, as RE2 expressions.
 PATTERNS = {
@@ -32,7 +34,6 @@ PATTERNS = {
 # A lexicon votes twice: on a single hit, and on repeated hits, which are less often chance.
 HITS_TO_FIRE = (1, 2)
 MOST_CANDIDATES = 2048
-_LONGEST_SHORT_STEM = 5
 _COST_OF_A_FALSE_ALARM = 2
 
 
@@ -67,9 +68,9 @@ class Panel:
         return np.column_stack([*fired, self.pattern_votes(texts)])
 
 
-def _cover(hits: Hits, labels: np.ndarray, allowed: np.ndarray) -> list[int]:
+def _cover(hits: Hits, worth: np.ndarray, allowed: np.ndarray) -> list[int]:
     """Pick allowed terms one by one, each the best at flagging the positive texts that the earlier ones missed."""
-    worth, chosen = np.where(labels > 0.5, 1.0, -_COST_OF_A_FALSE_ALARM), []
+    worth, chosen = worth.copy(), []
     while True:
         gains = np.bincount(hits.term, worth[hits.text], len(allowed)) * allowed
         if gains.max(initial=0) < LEAST_SUPPORT:
@@ -78,19 +79,21 @@ def _cover(hits: Hits, labels: np.ndarray, allowed: np.ndarray) -> list[int]:
         worth[hits.text[hits.term == chosen[-1]]] = 0
 
 
-def _kind(term: str) -> str:
-    if not term.endswith(STEM_MARK):
-        return "mined words"
-    return "mined short stems" if len(term) - 1 <= _LONGEST_SHORT_STEM else "mined long stems"
-
-
 def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
-    """Lexicons of words and of stems for the abuse in labelled examples, in whatever languages they are.
+    """Lexicons for the abuse in labelled examples, in whatever languages they are.
 
-    A term that merely accompanies abuse, as all words of a much-copied text do, adds no cover and is left out.
+    One holds every word with ample evidence. The others are small covers of the positive texts, which leave out what
+    merely accompanies abuse, as all words of a much-copied text do.
     """
     candidates = telling_terms(examples, MOST_CANDIDATES)
     labels, hits = collect_hits(examples, lambda texts: find_terms(texts, candidates))
-    kinds = [_kind(term) for term in candidates]
-    covers = {kind: _cover(hits, labels, np.array(kinds) == kind) for kind in sorted(set(kinds))}
-    return {kind: [candidates[term] for term in terms] for kind, terms in covers.items() if terms}
+    worth = np.where(labels > 0.5, 1.0, -_COST_OF_A_FALSE_ALARM)
+    is_stem = np.array([term.endswith(STEM_MARK) for term in candidates], bool)
+    is_ample = np.bincount(hits.term, worth[hits.text], len(candidates)) >= 2 * LEAST_SUPPORT
+    mined = {
+        "mined words": np.flatnonzero(is_ample & ~is_stem),
+        "covering words": _cover(hits, worth, ~is_stem),
+        "covering stems": _cover(hits, worth, is_stem),
+        "recurring stems": _cover(Hits(*(column[hits.count > 1] for column in hits)), worth, is_stem),
+    }
+    return {name: [candidates[term] for term in terms] for name, terms in mined.items() if len(terms)}
