@@ -155,7 +155,7 @@ def data_files(folder: Path | str) -> dict[Path, int]:
 @contextmanager
 def started_together(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start a check for each ``name`` that the module's selected tests take. One small job leaves most cores idle."""
-    selected = (item for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     try:
