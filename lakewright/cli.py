@@ -5,36 +5,41 @@ import ast
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.operators.encoders import Encoder
+from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
 from lakewright.plans.discovery import all_jobs
 from lakewright.plans.documents.layout import store_layout_chunks
+from lakewright.plans.governance import objects
 from lakewright.plans.lakehouse import warehouse
-from lakewright.plans.lakehouse.compaction import compact, file_statistics
+from lakewright.plans.lakehouse.compaction import compact, file_statistics, optimize, table_statistics
 from lakewright.plans.lakehouse.copying import copy_tables
 from lakewright.plans.lakehouse.dumps import DumpLayout, convert_dumps
 from lakewright.plans.lakehouse.weather import load_archives
 from lakewright.plans.models import digits
 from lakewright.plans.models.registry import RegisteredModel
 from lakewright.plans.retail.suite import REPORTS, run_reports, sql_reports
+from lakewright.plans.vectors.corpus_index import ChunkIndex
 from lakewright.session import batched_listing, build_session
 from lakewright.sources import avro, files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommitLog, CommittedTable, store
 from lakewright.sources.delimited import CsvLayout
+from lakewright.sources.images import GREY_PNG, ImageFormat
 from lakewright.sources.objects import read_objects
 from lakewright.sources.schemas import RETAIL_SCHEMAS
-from lakewright.sources.tables import stream_table, use_source
+from lakewright.sources.tables import load_table, stream_table, use_source
 from lakewright.streaming import events, trips, uploads
 from lakewright.streaming.file_drops import start_csv_load
 from lakewright.streaming.sinks import StreamRun, wait_for
 from lakewright.streaming.topics import publish_to_kafka, stream_kafka
+from lakewright.streaming.upkeep import compact_sink
 
 Arguments = argparse.Namespace
 
@@ -51,7 +56,9 @@ def _like(default: object, text: str) -> object:
     """Command-line text as a value of the same kind as a parameter's default."""
     if isinstance(default, date):
         return type(default).fromisoformat(text)
-    if isinstance(default, (Decimal, str)):
+    if isinstance(default, ImageFormat):
+        return pkgutil.resolve_name(text)
+    if isinstance(default, (Decimal, float, str)):
         return type(default)(text)
     if isinstance(default, Encoder):
         return Encoder(*text.split("@"))
@@ -96,19 +103,25 @@ def _reports(spark: SparkSession, arguments: Arguments) -> int:
     return _status_of(run_reports(spark, arguments.source, arguments.output, chosen, arguments.at_once), "status")
 
 
-def _warehouse(spark: SparkSession, arguments: Arguments) -> None:
-    """Run phases of the retail warehouse in the order given."""
+def _warehouse(spark: SparkSession, arguments: Arguments) -> int:
+    """Run phases of the retail warehouse in the order given, up to the first that fails."""
     namespace = _namespace(spark, arguments.namespace)
+    for phase, option in (("load", "source"), ("query", "output")):
+        if phase in arguments.phases and not getattr(arguments, option):
+            raise SystemExit(f"the {phase} phase needs --{option}")
     phases = {
         "create": lambda: warehouse.create_tables(namespace),
         "load": lambda: warehouse.load_tables(namespace, arguments.source),
+        "optimize": lambda: warehouse.optimize_tables(namespace, arguments.megabytes * 2**20),
         "list": lambda: print(*namespace.tables(), sep="\n"),
         "drop": lambda: warehouse.drop_tables(namespace),
     }
-    if "load" in arguments.phases and not arguments.source:
-        raise SystemExit("the load phase needs --source")
     for phase in arguments.phases:
-        phases[phase]()
+        if phase != "query":
+            phases[phase]()
+        elif _reports(spark, Arguments(**vars(arguments) | {"source": namespace.source})):
+            return 1
+    return 0
 
 
 def _copy(spark: SparkSession, arguments: Arguments) -> int:
@@ -130,6 +143,41 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     file_statistics(table).show()
 
 
+def _optimize(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of a catalog table, also of one that a stopped stream appends to."""
+    namespace, target_bytes = _namespace(spark, arguments.namespace), arguments.megabytes * 2**20
+    location = namespace.details(arguments.table)["location"]
+    if files.exists(spark, f"{location}/{files.STREAM_LOG}"):
+        compact_sink(spark, location, target_bytes)
+    else:
+        optimize(namespace, arguments.table, target_bytes)
+    table_statistics(namespace, arguments.table).show()
+
+
+def _compact_sink(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files in the folder of a stopped stream, and list those that no longer count."""
+    print(*compact_sink(spark, arguments.sink, arguments.megabytes * 2**20), sep="\n")
+
+
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Make the present version of a stored result a catalog table that other tools can read."""
+    _namespace(spark, arguments.namespace).register(arguments.table, CommittedTable(spark, arguments.output))
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish an inventory in each real bucket, and store its files' lifecycle actions and retention."""
+    given = json.loads(files.read_text(spark, arguments.rules)) if arguments.rules else None
+    rules = objects.LIFECYCLE_RULES if given is None else [objects.LifecycleRule(**rule) for rule in given]
+    options = rules, arguments.retention_days, arguments.as_of, arguments.buckets
+    store(objects.audit_buckets(spark, arguments.location, *options), arguments.output)
+
+
+def _index(spark: SparkSession, arguments: Arguments) -> None:
+    """Chunk, embed and index a source's documents, for the job indexed_retrieval with the same output."""
+    encoder = _like(DEFAULT_ENCODER, arguments.encoder)
+    ChunkIndex(spark, f"{arguments.output}/index").build(load_table(spark, arguments.source, "documents"), encoder)
+
+
 def _unused(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders of an output that only replaced or unfinished versions use."""
     for folder in CommitLog(spark, arguments.output).unused_folders(arguments.keep):
@@ -149,17 +197,21 @@ def _layout(spark: SparkSession, arguments: Arguments) -> None:
 
 def _digits(spark: SparkSession, arguments: Arguments) -> None:
     """Train the digit network on a folder of images, or test a registered version."""
-    images = read_objects(spark, arguments.folder, "*.png")
+    image_format = pkgutil.resolve_name(arguments.format) if arguments.format else GREY_PNG
+    images = read_objects(spark, arguments.folder, f"*{image_format.extension}")
     registered = RegisteredModel(spark, arguments.registry, digits.MODEL_NAME)
     if arguments.step == "train":
-        print("version", digits.train_network(images, registered, digits.NetworkParameters(epochs=arguments.epochs)))
+        parameters = digits.NetworkParameters(epochs=arguments.epochs)
+        print("version", digits.train_network(images, registered, parameters, image_format))
     else:
-        digits.evaluate_network(images, registered, arguments.version)
+        digits.evaluate_network(images, registered, arguments.version, image_format)
         print(json.dumps(registered.evaluations()[-1]))
 
 
 def _publish_trips(spark: SparkSession, arguments: Arguments) -> None:
-    """Send the trips in a folder of CSV files to a Kafka topic."""
+    """Send the trips in a folder of CSV files to a Kafka topic, and store the lines that are no trips."""
+    rejected = store(trips.rejected_trip_lines(spark, arguments.folder), arguments.quarantine)
+    print(f"{rejected.count()} lines are rejected; see {arguments.quarantine}")
     publish_to_kafka(trips.encode_trip_folder(spark, arguments.folder), arguments.kafka, arguments.topic)
 
 
@@ -205,8 +257,8 @@ def _stream_uploads(spark: SparkSession, arguments: Arguments) -> None:
     """Extract text from, or detect objects in, each upload to a bucket."""
     deliveries = stream_table(spark, arguments.source, "bucket_events")
     process = uploads.describe_documents if arguments.to == "text" else uploads.describe_pictures
-    objects, run = arguments.objects or arguments.source, _stream_run(arguments)
-    wait_for(uploads.start_upload_processing(deliveries, objects, arguments.bucket, process, arguments.sink, run))
+    stored_in, run = arguments.objects or arguments.source, _stream_run(arguments)
+    wait_for(uploads.start_upload_processing(deliveries, stored_in, arguments.bucket, process, arguments.sink, run))
 
 
 def _stream_csv(spark: SparkSession, arguments: Arguments) -> None:
@@ -239,19 +291,34 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("job", choices=all_jobs(), metavar="JOB")
     each.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     each.add_argument("--save", help="a folder in which to store the result")
-    each = command(_reports, source=SOURCE_HELP, output="the folder of the results and the run log")
-    each.add_argument("--only", nargs="+", default=[], metavar="REPORT")
-    each.add_argument("--sql", metavar="FOLDER", help="run the .sql files in this folder instead of the built-in ones")
-    each.add_argument("--at-once", type=int, default=8, help="how many reports run side by side")
-    each = command(_warehouse, namespace=NAMESPACE_HELP)
-    each.add_argument("phases", nargs="+", choices=["create", "load", "list", "drop"])
-    each.add_argument("--source", help=SOURCE_HELP)
+    reports = command(_reports, source=SOURCE_HELP, output="the folder of the results and the run log")
+    phases = command(_warehouse, namespace=NAMESPACE_HELP)
+    phases.add_argument("phases", nargs="+", choices=["create", "load", "optimize", "query", "list", "drop"])
+    phases.add_argument("--source", help=SOURCE_HELP)
+    phases.add_argument("--output", help="the folder of the query phase's results")
+    for each in (reports, phases):
+        each.add_argument("--only", nargs="+", default=[], metavar="REPORT")
+        each.add_argument("--sql", metavar="FOLDER", help="run this folder's .sql files instead of the built-in reports")
+        each.add_argument("--at-once", type=int, default=8, help="how many reports run side by side")
     each = command(_copy, source=SOURCE_HELP, namespace=NAMESPACE_HELP)
     each.add_argument("--tables", nargs="+", default=list(RETAIL_SCHEMAS))
     each = command(_convert, folder="the folder of dumps", output="the folder of the converted tables")
     each.add_argument("--layouts", help='a JSON file such as {"NAME": {"columns": ["a"], "trailing_separator": true}}')
-    each = command(_compact, table="the folder of a stored table")
-    each.add_argument("--megabytes", type=int, default=128, help="the size below which files are merged")
+    for each in (
+        phases,
+        command(_compact, table="the folder of a stored table"),
+        command(_optimize, namespace=NAMESPACE_HELP, table="the table's name"),
+        command(_compact_sink, sink="the folder that the stream appends to"),
+    ):
+        each.add_argument("--megabytes", type=int, default=128, help="the size below which files are merged")
+    command(_register, output="the folder of a stored table", namespace=NAMESPACE_HELP, table="the name to give it")
+    each = command(_audit, location="the folder or prefix that holds the buckets", output="the folder of the result")
+    each.add_argument("--buckets", nargs="+", default=[], help="the buckets to audit (default: every folder there)")
+    each.add_argument("--rules", help='a JSON file such as [{"days": 90, "storage_class": "COLD"}]')
+    each.add_argument("--retention-days", type=int, default=objects.RETENTION_DAYS)
+    each.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the UTC time at which to judge")
+    each = command(_index, source=SOURCE_HELP, output="the folder of the index, hits and prompts")
+    each.add_argument("--encoder", default=DEFAULT_ENCODER.name, metavar="MODULE:FUNCTION@REVISION")
     each = command(_unused, output="the folder of a stored table, export or model")
     each.add_argument("--keep", type=int, default=1, help="how many of the latest versions must stay readable")
     command(_weather, folder="the folder of archives", namespace=NAMESPACE_HELP, table="the table to append to")
@@ -260,7 +327,9 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("step", choices=["train", "test"])
     each.add_argument("--epochs", type=int, default=digits.DEFAULT_PARAMETERS.epochs)
     each.add_argument("--version", type=int, help="the version to test (default: the latest)")
-    command(_publish_trips, folder="the folder of trip files", kafka="the bootstrap servers", topic="the topic")
+    each.add_argument("--format", metavar="MODULE:NAME", help="an ImageFormat to use in place of grey PNG")
+    each = command(_publish_trips, folder="the folder of trip files", kafka="the bootstrap servers", topic="the topic")
+    each.add_argument("--quarantine", required=True, help="the folder in which to store the rejected lines")
     each = stream_command(_stream_trips, "a source with a trip_topic table, or with --kafka a topic")
     each.add_argument("--to", choices=["parquet", "table", "archive", "revenue"], default="parquet")
     each.add_argument("--kafka", metavar="SERVERS")

@@ -1,8 +1,8 @@
-"""Plain text out of HTML. Tags are handled in the JVM; only entities need Python's table of the HTML standard."""
+"""Plain text out of HTML, in time proportional to a page's length however broken its markup is."""
 
 import html
-from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,56 +11,93 @@ from pyspark.sql import functions as F
 from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.text import normalize_space
 
-INLINE_TAGS = ("a", "b", "i", "span")
-BLOCK_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "div", "footer")
+INLINE_TAGS = frozenset(["a", "b", "i", "span"])
+BLOCK_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "div", "footer"])
 
-# What follows a tag's name. A quoted attribute value may hold ">"; a quote that is never closed is an ordinary letter.
-_TAG_REST = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
-_END_OF_NAME = r"(?=[\s/>])"
-_ANY_TAG = rf"<(?:/?[A-Za-z]|[!?]){_TAG_REST}"
+_OPENER = re.compile(r"<(!--|/?[A-Za-z][^\s/<>=]*+|[!?])", re.ASCII)
+# What follows a tag's name. A quoted attribute value may hold anything; a quote that is never closed is a letter.
+_TAG_REST = re.compile(r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+""", re.ASCII)
+_TAG_REST_BEFORE_NEXT_TAG = re.compile(r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+""", re.ASCII)
+_END_OF_HIDDEN = {
+    "!--": re.compile("-->"),
+    "script": re.compile(r"</script\s*+>", re.ASCII | re.IGNORECASE),
+    "style": re.compile(r"</style\s*+>", re.ASCII | re.IGNORECASE),
+}
+_BLOCKS = pa.list_(pa.struct({"element": pa.string(), "text": pa.string()}))
 
-_COMMENT_OR_CODE = rf"(?is)<!--.*?-->|<(script|style){_END_OF_NAME}.*?</\1\s*>"
-_HEAD = rf"(?is)<head{_END_OF_NAME}.*?(?:</head\s*>|(?=<body{_END_OF_NAME}))"
 
+def _scan(page: str) -> Iterator[tuple[str, str]]:
+    """Each stretch of text with the lower-case name of the tag that ends it. Comments and code have the name "".
 
-def tag_pattern(names: Sequence[str]) -> str:
-    """A pattern for the opening and closing tags of these elements. Group 1 is ``name`` or ``/name``."""
-    return rf"(?i)<(/?(?:{'|'.join(names)})){_END_OF_NAME}{_TAG_REST}"
-
-
-def visible_markup(page: Column) -> Column:
-    """The page without comments and without its head, script and style elements."""
-    return F.regexp_replace(F.regexp_replace(page, _COMMENT_OR_CODE, ""), _HEAD, "")
-
+    A search that fails is never repeated over the same characters, which keeps the scan linear.
+    """
+    unexhausted, text_from, at, failed_up_to = dict(_END_OF_HIDDEN), 0, 0, 0
+    while opener := _OPENER.search(page, at):
+        name, at = opener[1].lower(), opener.end()
+        if name in unexhausted and (closer := unexhausted[name].search(page, at)):
+            name, at = "", closer.end()
+        else:
+            unexhausted.pop(name, None)
+            end = (_TAG_REST if at > failed_up_to else _TAG_REST_BEFORE_NEXT_TAG).match(page, at).end()
+            if not page.startswith(">", end):
+                failed_up_to, end = max(failed_up_to, end), _TAG_REST_BEFORE_NEXT_TAG.match(page, at).end()
+            if not page.startswith(">", end):
+                continue
+            at = end + 1
+        yield page[text_from : opener.start()], name
+        text_from = at
+    yield page[text_from:], ""
+
+
+def _visible(page: str) -> list[tuple[str, str]]:
+    """The scan without the head element. A head that neither its end tag nor the body closes keeps its text."""
+    pieces, head_from = [], None
+    for text, name in _scan(page):
+        if head_from is not None and name in ("/head", "body"):
+            pieces[head_from:] = [(pieces[head_from][0], "" if name == "/head" else name)]
+            head_from = None
+            continue
+        if head_from is None and name == "head":
+            head_from = len(pieces)
+        pieces.append((text, name))
+    return pieces
+
+
+def _page_text(page: str) -> str:
+    spaced = (text if not name or name.lstrip("/") in INLINE_TAGS else f"{text} " for text, name in _visible(page))
+    return html.unescape("".join(spaced))
+
+
+def _page_blocks(page: str) -> list[tuple[str | None, str]]:
+    blocks = [(None, [])]
+    for text, name in _visible(page):
+        blocks[-1][1].append(f"{text} " if name.lstrip("/") == "br" else text)
+        if name.lstrip("/") in BLOCK_TAGS:
+            blocks.append((None if name.startswith("/") else name, []))
+    return [(element, html.unescape("".join(texts))) for element, texts in blocks]
 
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], texts.type)
 
+def html_to_text(page: Column) -> Column:
+    """What a reader sees, on one line. Inline tags vanish, and all other tags separate words.
 
-def _unescape_each(lists: pa.Array) -> pa.Array:
-    return pa.array([texts and list(map(html.unescape, texts)) for texts in lists.to_pylist()], lists.type)
+    Comments and the head, script and style elements are dropped. One that is never closed loses no text.
+    """
 
+    def texts(pages: pa.Array) -> pa.Array:
+        return pa.array([each and _page_text(each) for each in pages.to_pylist()], pages.type)
 
-def html_to_text(page: Column) -> Column:
-    """What a reader sees, on one line. Inline tags vanish, and all other tags separate words."""
-    joined = F.regexp_replace(visible_markup(page), tag_pattern(INLINE_TAGS), "")
-    return normalize_space(arrow_function(_unescape, "string")(F.regexp_replace(joined, _ANY_TAG, " ")))
+    return normalize_space(arrow_function(texts, "string")(page))
 
 
-def html_blocks(markup: Column) -> Column:
-    """The non-empty pieces of ``visible_markup`` between block tags, in order, as structs of element and text.
+def html_blocks(page: Column) -> Column:
+    """The non-empty pieces of what a reader sees between block tags, in order, as structs of element and text.
 
     ``element`` names the block tag that opens a piece, and is null for text that follows a closing one.
     """
-    block_tag = tag_pattern(BLOCK_TAGS)
-    tags = F.array_prepend(F.regexp_extract_all(markup, F.lit(block_tag), 1), "/")
-
-    def without_tags(piece: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(piece, tag_pattern(["br"]), " "), _ANY_TAG, "")
 
-    def block(tag: Column, text: Column) -> Column:
-        element = F.when(~tag.startswith("/"), F.translate(tag, ascii_uppercase, ascii_lowercase))
-        return F.struct(element.alias("element"), normalize_space(text).alias("text"))
+    def blocks(pages: pa.Array) -> pa.Array:
+        return pa.array([_page_blocks(each or "") for each in pages.to_pylist()], _BLOCKS)
 
-    texts = arrow_function(_unescape_each, "array<string>")(F.transform(F.split(markup, block_tag), without_tags))
-    return F.filter(F.zip_with(tags, texts, block), lambda piece: piece["text"] != "")
+    found = arrow_function(blocks, "array<struct<element:string,text:string>>")(page)
+    tidied = F.transform(found, lambda block: block.withField("text", normalize_space(block["text"])))
+    return F.filter(tidied, lambda block: block["text"] != "")

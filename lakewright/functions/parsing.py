@@ -17,6 +17,11 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _END_OF_JSON = "end of the JSON text"
 
+# Standard JSON only, and none of the parser's limits on the length of strings and numbers or on nesting.
+_LENIENCIES = "allowSingleQuotes", "allowNonNumericNumbers"
+_LIMITS = "maxStringLen", "maxNumLen", "maxNestingDepth"
+_JSON_OPTIONS = dict.fromkeys(_LENIENCIES, "false") | dict.fromkeys(_LIMITS, str(2**31 - 1))
+
 
 def parse_double(text: Column) -> Column:
     """A number in decimal or scientific notation, or an infinity. It may be padded with spaces."""
@@ -60,35 +65,24 @@ def parse_as(text: Column, type_name: str) -> Column:
     return _PARSERS[type_name](text)
 
 
-def parse_json(text: Column) -> Column:
-    """Exactly one valid JSON value as a variant, else null.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value, of any size.
 
-    Spark's parser stops after the first value and overlooks what follows. Parsing the text as the first element of an
-    array with a known second element shows that nothing follows.
+    Spark's parser stops after the first value and overlooks what follows. Only one whole value can stand both as a member
+    and inside an array, and the parser has to get past both, without keeping either, to find the member after them.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_JSON}"]')))
-
-    def lone_value(pair: Column) -> Column:
-        return F.when(json_text(pair, "$[1]") == _END_OF_JSON, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(wrapped), lone_value)[0]
-
+    wrapped = F.concat(F.lit('{"member":'), text, F.lit(',"array":['), text, F.lit(f'],"last":"{_END_OF_JSON}"}}'))
+    return json_fields(wrapped, "last string")["last"].eqNullSafe(_END_OF_JSON)
 
-def json_text(document: Column, path: str) -> Column:
-    """The value at a path of a parsed document as text; null if it is absent or JSON null."""
-    return F.try_variant_get(document, path, "string")
 
+def json_fields(document: Column, schema: str) -> Column:
+    """The declared parts of JSON text that is known to be valid. A part that is absent or of another shape is null.
 
-def json_whole(document: Column, path: str, as_type: str = "bigint") -> Column:
-    """The value at a path if it is a whole number, written with or without quotes."""
-    return parse_whole(json_text(document, path), as_type)
-
-
-def json_array(document: Column, path: str) -> Column:
-    """The elements of the array at a path; null if there is no array."""
-    return F.try_variant_get(document, path, "array<variant>")
+    Where a string is declared, any other value comes as its JSON text.
+    """
+    return F.from_json(document, schema, _JSON_OPTIONS)
 
 
-def json_object(document: Column, path: str) -> Column:
-    """The fields of the object at a path as a map; null if there is no object."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+def parse_json(text: Column, schema: str) -> Column:
+    """The ``json_fields`` of text that is valid JSON, and null for any other."""
+    return F.when(is_json(text), json_fields(text, schema))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.operators.joins import join_groups
-from lakewright.operators.layout import fits_broadcast
+from lakewright.operators.layout import fits_broadcast, measured
 from lakewright.operators.ordering import with_count_before
 from lakewright.sources.workspace import materialize
 
@@ -91,7 +91,8 @@ def with_group_total(frame: DataFrame, by: Sequence[str], value: str) -> DataFra
     """
     measures = F.sum(value).alias("group_total"), F.count(value).alias("group_count")
     if by:
-        return join_groups(frame, frame.groupBy(*by).agg(*measures), by)
+        frame = measured(frame)
+        return join_groups(frame, measured(frame.groupBy(*by).agg(*measures)), by)
     return frame.withColumn("_whole", frame.agg(F.struct(*measures)).scalar()).select(*frame.columns, "_whole.*")
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from lakewright.operators.python_stages import model_function
-from lakewright.sources.images import decode_grey
+from lakewright.sources.images import GREY_PNG, ImageFormat
 
 BOX_SCHEMA = "struct<x1:int,y1:int,x2:int,y2:int,confidence:double,class_id:int>"
 
@@ -61,8 +61,10 @@ def load_default_detector() -> Detector:
     return bright_regions
 
 
-def detect_boxes(content: Column, load_detector: Callable[[], Detector], min_confidence: float) -> Column:
-    """The confident boxes in each grey PNG; null if the content is not one. The detector is loaded once per task."""
+def detect_boxes(
+    content: Column, load_detector: Callable[[], Detector], min_confidence: float, image_format: ImageFormat = GREY_PNG
+) -> Column:
+    """The confident boxes in each picture; null if it does not decode. The detector is loaded once per task."""
 
     def load() -> Callable[[pa.Array], list]:
         detector = load_detector()
@@ -70,6 +72,6 @@ def detect_boxes(content: Column, load_detector: Callable[[], Detector], min_con
         def confident(picture: np.ndarray | None) -> list[tuple] | None:
             return None if picture is None else [box for box in detector(picture) if box.confidence >= min_confidence]
 
-        return lambda contents: list(map(confident, decode_grey(contents.to_pylist())))
+        return lambda contents: list(map(confident, image_format.decode(contents.to_pylist())))
 
     return model_function(load, f"array<{BOX_SCHEMA}>", batch_size=128)(content)

@@ -16,6 +16,10 @@ from lakewright.operators.python_stages import model_function
 PADDING_ID = 0
 UNKNOWN_ID = 1
 
+# A subword vocabulary goes to every task, so its size is checked. The ids are those of [UNK], [CLS] and [SEP].
+MOST_SUBWORDS = 2**20
+SUBWORD_UNKNOWN_ID, SUBWORD_START_ID, SUBWORD_END_ID = 100, 101, 102
+
 
 def code_table(frame: DataFrame, column: str, code: str) -> DataFrame:
     """A column's distinct non-null values, numbered from 0 in ascending order. Join it to encode, or to decode."""
@@ -48,6 +52,25 @@ def word_ids(texts: DataFrame, text: str, vocabulary: DataFrame, max_length: int
     return tokens.groupBy(*identity).agg(in_order["id"].alias("token_ids"))
 
 
+def word_piece_definition(vocabulary: DataFrame) -> str:
+    """An uncased longest-match tokenizer for rows of ``token_id`` and ``token``, in the ``tokenizers`` JSON format.
+
+    Control characters and accents are dropped, and punctuation and ideographs are words of their own. A token that is
+    listed twice has its lowest id.
+    """
+    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
+
+    token_ids = dict(vocabulary.groupBy("token").agg(F.min("token_id")).take(MOST_SUBWORDS + 1))
+    if len(token_ids) > MOST_SUBWORDS:
+        raise ValueError(f"the vocabulary has more than {MOST_SUBWORDS} tokens")
+    tokenizer = Tokenizer(models.WordPiece(token_ids | {"[UNK]": SUBWORD_UNKNOWN_ID}, unk_token="[UNK]"))
+    without_controls = normalizers.Replace(Regex(r"(?![\t\n\r])[\p{Cc}\p{Cf}\x{FFFD}]"), "")
+    tokenizer.normalizer = normalizers.Sequence([without_controls, normalizers.BertNormalizer(clean_text=False)])
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tokenizer.post_processor = processors.BertProcessing(("[SEP]", SUBWORD_END_ID), ("[CLS]", SUBWORD_START_ID))
+    return tokenizer.to_str()
+
+
 def subword_ids(texts: DataFrame, text: str, tokenizer_json: str, max_length: int) -> DataFrame:
     """Replace the text by the first ``token_ids`` of a trained tokenizer, given in the ``tokenizers`` JSON format."""
 

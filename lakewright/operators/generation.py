@@ -13,11 +13,13 @@ from lakewright.operators.python_stages import model_function
 # Maps a batch of prompts to their replies.
 LanguageModel = Callable[[list[str]], list[str]]
 
+_SENTENCE = re.compile(r"\S[^.!?\n]*[.!?]*")
+
 
 def _key_sentences(prompt: str, count: int = 3) -> str:
     """The sentences after the instruction whose words recur in the most other sentences, in their own order."""
     text = prompt.partition("\n\n")[2] or prompt
-    words = {sentence.strip(): set(sentence.lower().split()) for sentence in re.findall(r"\S[^.!?\n]*[.!?]*", text)}
+    words = {sentence.strip(): set(sentence.lower().split()) for sentence in _SENTENCE.findall(text)}
     spread_of = Counter(word for sentence_words in words.values() for word in sentence_words)
     scores = {sentence: sum(map(spread_of.get, found)) / (len(found) + 5) for sentence, found in words.items()}
     chosen = heapq.nlargest(count, scores, key=scores.get)
@@ -29,6 +31,22 @@ def load_extractive_model() -> LanguageModel:
     return lambda prompts: list(map(_key_sentences, prompts))
 
 
+def _answering_sentences(prompt: str, count: int = 2) -> str:
+    """The context's sentences that share most with the question. A word counts for less the more sentences have it."""
+    before, _, question = prompt.rpartition("\n\nQuestion:") if "\n\nQuestion:" in prompt else prompt.rpartition("\n\n")
+    asked = set(re.findall(r"\w+", question.lower()))
+    sentences = map(str.strip, _SENTENCE.findall(before.partition("\n\n")[2] or before))
+    shared = {sentence: sorted(asked.intersection(re.findall(r"\w+", sentence.lower()))) for sentence in sentences}
+    spread_of = Counter(word for found in shared.values() for word in found)
+    scores = {sentence: sum(1 / spread_of[word] for word in found) for sentence, found in shared.items() if found}
+    return " ".join(heapq.nlargest(count, scores, key=scores.get)) or "The passages do not say."
+
+
+def load_overlap_model() -> LanguageModel:
+    """The default model for questions. It takes an instruction, passages and then the question, and quotes a passage."""
+    return lambda prompts: list(map(_answering_sentences, prompts))
+
+
 def _replies(model: LanguageModel, prompts: list[str]) -> list[tuple[str | None, str | None]]:
     """A reply or an error for each prompt. A failed batch is asked again singly, so one bad prompt fails alone."""
     try:

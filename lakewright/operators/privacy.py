@@ -1,15 +1,20 @@
 """Taking personal data out of records and JSON documents."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.parsing import json_object
+from lakewright.functions.evaluation import arrow_function
 
 CARD_FIELD = "credit_card_number"
 MASKED_FIELD = "cc_last_four_digits"
 
+_SEPARATORS = re.compile(r"[\s,:]*")
+
 
 def scrub_columns(records: DataFrame, replacements: Mapping[str, object]) -> DataFrame:
     """Overwrite columns with constants in every row, nulls included. Other columns pass through.
@@ -21,18 +26,50 @@ def scrub_columns(records: DataFrame, replacements: Mapping[str, object]) -> Dat
     return records.withColumns({name: F.lit(value) for name, value in replacements.items()})
 
 
-def transactions_of(document: Column) -> Column:
-    """A parsed JSON array of objects, or a lone object, as an array of field maps. Anything else gives null."""
-    lone = json_object(document, "$")
-    records = F.when(lone.isNotNull(), F.array(lone)).otherwise(
-        F.try_variant_get(document, "$", "array<map<string,variant>>")
-    )
-    return F.when(F.forall(records, lambda record: record.isNotNull()), records)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _masked_transactions(document: str, decoder: json.JSONDecoder) -> Iterator[str]:
+    """The text of each transaction of a valid document. The decoder only finds where each name and value ends."""
+
+    def next_token(at: int) -> int:
+        return _SEPARATORS.match(document, at).end()
+
+    at = document.find("{")
+    while at >= 0:
+        members, at = [], next_token(at + 1)
+        while document[at] != "}":
+            name, end = decoder.raw_decode(document, at)
+            value, end = decoder.raw_decode(document, next_token(end))
+            if name == CARD_FIELD:
+                members.append((name, f'"{MASKED_FIELD}":{json.dumps(value[-4:] if isinstance(value, str) else None)}'))
+            else:
+                members.append((name, document[at:end]))
+            at = next_token(end)
+        has_card = any(name == CARD_FIELD for name, _ in members)
+        yield "{" + ",".join(text for name, text in members if not (has_card and name == MASKED_FIELD)) + "}"
+        at = document.find("{", at)
+
+
+def mask_cards(document: Column) -> Column:
+    """A JSON array of transaction objects, or a lone one, as an array with only the last four characters of each card.
+
+    Every other member is copied character for character, whatever its size or precision. A card that is named twice is
+    masked twice, and one that is neither text nor a number becomes null. Any other document gives null.
+    """
+
+    def mask_all(documents: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse, object_hook=lambda _: dict)
+
+        def mask(text: str | None) -> str | None:
+            try:
+                shape = decoder.decode(text or "")
+            except (ValueError, RecursionError):
+                return None
+            are_objects = all(each is dict for each in (shape if isinstance(shape, list) else [shape]))
+            return "[" + ",".join(_masked_transactions(text, decoder)) + "]" if are_objects else None
 
+        return pa.array(map(mask, documents.to_pylist()), documents.type)
 
-def mask_card(record: Column) -> Column:
-    """A field map with the card number replaced by its last four characters. All other fields stay as they are."""
-    last_four = F.right(F.try_element_at(record, F.lit(CARD_FIELD)).cast("string"), F.lit(4))
-    others = F.map_filter(record, lambda name, _: ~name.isin(CARD_FIELD, MASKED_FIELD))
-    masked = F.map_concat(others, F.create_map(F.lit(MASKED_FIELD), last_four.cast("variant")))
-    return F.when(F.map_contains_key(record, CARD_FIELD), masked).otherwise(record)
+    return arrow_function(mask_all, "string")(document)

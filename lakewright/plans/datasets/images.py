@@ -1,27 +1,35 @@
-"""Labelled images stored as ``SPLIT/LABEL/NAME.png``: as tensors, as tar shards and as shuffled batches."""
+"""Labelled images stored as ``SPLIT/LABEL/NAME.png``: as tensors, in other formats, as tar shards and in batches."""
+
+import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.text import without_suffix
 from lakewright.operators.layout import spread
 from lakewright.operators.ordering import with_position
 from lakewright.operators.splits import shuffle_into_batches
+from lakewright.sources import files
 from lakewright.sources.archives import pack_tars, tar_members
 from lakewright.sources.commits import CommitLog, store
-from lakewright.sources.images import grey_pixels
-from lakewright.sources.objects import bucket_objects, fetch_object, put_objects
+from lakewright.sources.images import GREY_PNG, PGM, ImageFormat, grey_pixels, image_samples, transcoded
+from lakewright.sources.objects import bucket_objects, fetch_object, put_objects, read_objects
 from lakewright.sources.workspace import new_workspace
 
+logger = logging.getLogger(__name__)
+
 SIDE = 28
 
 # Subtracting and dividing by the middle grey level maps 0 to -1 and 255 to 1.
 MIDDLE_GREY = 127.5
 
 
-def labelled_images(objects: DataFrame, label_digits: int = 9) -> DataFrame:
+def labelled_images(objects: DataFrame, label_digits: int = 9, image_format: ImageFormat = GREY_PNG) -> DataFrame:
     """object_name, split, label and content of the objects named like a train or test image."""
     segments = F.split("object_name", "/")
-    named_right = F.col("object_name").rlike(rf"\A(?:train|test)/[0-9]{{1,{label_digits}}}/[^/]*\.png\z")
+    ending = re.escape(image_format.extension)
+    named_right = F.col("object_name").rlike(rf"\A(?:train|test)/[0-9]{{1,{label_digits}}}/[^/]*{ending}\z")
     return objects.where(named_right).select(
         "object_name",
         F.get(segments, 0).alias("split"),
@@ -30,23 +38,62 @@ def labelled_images(objects: DataFrame, label_digits: int = 9) -> DataFrame:
     )
 
 
-def normalized_pixels() -> Column:
-    """An image's 784 pixels from -1 to 1, row by row; null unless its content is a complete 28 by 28 grey PNG."""
-    return grey_pixels(F.col("content"), SIDE, SIDE, MIDDLE_GREY, MIDDLE_GREY)
+def normalized_pixels(image_format: ImageFormat = GREY_PNG) -> Column:
+    """An image's 784 pixels from -1 to 1, row by row; null unless its content is a complete 28 by 28 grey image."""
+    return grey_pixels(F.col("content"), SIDE, SIDE, MIDDLE_GREY, MIDDLE_GREY, image_format)
 
 
-def image_tensors(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def image_tensors(
+    spark: SparkSession, source: str, *, output: str | None = None, image_format: ImageFormat = GREY_PNG
+) -> DataFrame:
     """Decode the ``digits`` bucket into flat, normalised pixel vectors with split and label.
 
     One pass writes ``output``, where the partition ``quarantined=true`` lists the images that do not decode.
     """
-    images = spread(labelled_images(bucket_objects(spark, source, "digits", "*.png")))
-    decoded = images.select("object_name", "split", "label", normalized_pixels().alias("pixels"))
+    images = spread(labelled_images(bucket_objects(spark, source, "digits"), image_format=image_format))
+    decoded = images.select("object_name", "split", "label", normalized_pixels(image_format).alias("pixels"))
     sorted_out = decoded.withColumn("quarantined", F.col("pixels").isNull())
     stored = store(sorted_out, output or new_workspace(spark, "image_tensors"), ["quarantined"])
     return stored.where(~F.col("quarantined")).drop("quarantined")
 
 
+def publish_images(objects: DataFrame, output: str, stored_as: ImageFormat, publish_as: ImageFormat) -> str:
+    """Store each labelled image as ``SPLIT/LABEL/NAME`` in another format, and return the folder that holds them.
+
+    Each run publishes a new folder under ``output``, so nothing of an earlier or stopped run is mixed in. Its marker has
+    the number of objects per split, and its ``manifest`` marks the images that did not decode as ``quarantined``.
+    """
+    spark = objects.sparkSession
+    new_name = F.concat(without_suffix(F.col("object_name"), stored_as.extension), F.lit(publish_as.extension))
+    images = spread(labelled_images(objects, image_format=stored_as)).withColumns(
+        {"published_as": new_name, "content": transcoded(F.col("content"), stored_as, publish_as)}
+    )
+    with CommitLog(spark, output).publish(extension=publish_as.extension) as commit:
+        files.make_folder(spark, f"{commit.folder}/objects")
+        written = put_objects(images, f"{commit.folder}/objects", "published_as", "content", verbatim=True)
+        written.withColumn("quarantined", F.col("content").isNull()).drop("content").write.parquet(f"{commit.folder}/manifest")
+        published = spark.read.parquet(f"{commit.folder}/manifest").where(~F.col("quarantined"))
+        commit.facts["objects"] = dict(published.groupBy("split").count().collect())
+    logger.info("images published per split: %s", commit.facts["objects"])
+    return f"{commit.folder}/objects"
+
+
+def image_dataset_publish(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    stored_as: ImageFormat = GREY_PNG,
+    publish_as: ImageFormat = PGM,
+) -> DataFrame:
+    """Publish the ``digits`` bucket as one object per image in another format, then list and decode what was stored."""
+    output = output or new_workspace(spark, "published_images")
+    folder = publish_images(bucket_objects(spark, source, "digits"), output, stored_as, publish_as)
+    images = labelled_images(read_objects(spark, folder), image_format=publish_as)
+    decoded = images.withColumn("image", image_samples(F.col("content"), publish_as))
+    return decoded.select("object_name", "split", "label", "image.*")
+
+
 def write_shards(images: DataFrame, output: str, shard_size: int) -> None:
     """Pack labelled images, unchanged, into ``SPLIT/NUMBER.tar``. A short last shard is kept.
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import once
-from lakewright.functions.parsing import json_text, json_whole, parse_json
-from lakewright.operators.features import pad_tokens, subword_ids, word_ids, word_vocabulary
+from lakewright.functions.parsing import is_json, json_fields, parse_whole
+from lakewright.operators.features import pad_tokens, subword_ids, word_ids, word_piece_definition, word_vocabulary
 from lakewright.operators.layout import spread
 from lakewright.sources import files
 from lakewright.sources.objects import bucket_objects, object_text, text_lines
+from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize
 
 # Replaces the ``text`` of records by at most the given number of ``token_ids``.
@@ -19,13 +20,10 @@ Tokenizer = Callable[[DataFrame, int], DataFrame]
 
 def with_review(rows: DataFrame, json: Column) -> DataFrame:
     """Add a record's declared fields, ``text`` and the whole-number ``label``, and whether it ``is_json`` at all."""
-    record = F.col("_record")
-    fields = {
-        "is_json": record.isNotNull(),
-        "text": json_text(record, "$.text"),
-        "label": json_whole(record, "$.label", "int"),
-    }
-    return rows.withColumn("_record", once(parse_json(json))).withColumns(fields).drop("_record")
+    record = F.when(F.col("is_json"), json_fields(json, "text string, label string"))
+    fields = {"text": F.col("_record.text"), "label": parse_whole(F.col("_record.label"), "int")}
+    parsed = rows.withColumn("is_json", once(is_json(json))).withColumn("_record", once(record))
+    return parsed.withColumns(fields).drop("_record")
 
 
 def review_lines(objects: DataFrame) -> DataFrame:
@@ -53,3 +51,19 @@ def tokenize_padded(
     reviews = review_lines(bucket_objects(spark, source, "reviews")).where(F.col("text").isNotNull())
     records = materialize(reviews.select("object_name", "line_no", "split", "text"))
     return pad_tokens(materialize(tokenizer(records, max_length)), "split")
+
+
+def subword_tokenize_padded(
+    spark: SparkSession, source: str, *, vocabulary: DataFrame | None = None, max_length: int = 512
+) -> DataFrame:
+    """Each review as padded ids of a stored subword vocabulary, between a start and an end token.
+
+    ``vocabulary`` has token_id and token, and is by default the source's ``subword_vocab``.
+    """
+    definition = word_piece_definition(load_table(spark, source, "subword_vocab") if vocabulary is None else vocabulary)
+
+    def tokenizer(records: DataFrame, limit: int) -> DataFrame:
+        return subword_ids(records, "text", definition, limit)
+
+    padded = tokenize_padded(spark, source, tokenizer=tokenizer, max_length=max_length)
+    return padded.withColumn("input_ids", F.col("input_ids").cast("array<bigint>"))

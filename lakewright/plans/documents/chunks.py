@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import once
 from lakewright.functions.formatting import zero_padded
-from lakewright.functions.markup import html_blocks, visible_markup
+from lakewright.functions.markup import html_blocks
 from lakewright.functions.text import without_suffix
 from lakewright.operators.chunking import fixed_chunks, paragraphs
 from lakewright.operators.layout import spread
@@ -61,8 +61,7 @@ def chunk_paragraphs(spark: SparkSession, source: str, *, output: str | None = N
 def page_chunks(pages: DataFrame) -> DataFrame:
     """One row per heading, paragraph, list item or other block of each page, with the page's address and size."""
     return (
-        pages.select("page_id", "url", once(visible_markup(F.col("html"))).alias("markup"))
-        .select("page_id", "url", once(html_blocks(F.col("markup"))).alias("blocks"))
+        pages.select("page_id", "url", once(html_blocks(F.col("html"))).alias("blocks"))
         .withColumn("chunk_count", F.size("blocks"))
         .select("page_id", "url", "chunk_count", F.posexplode("blocks").alias("chunk_no", "block"))
         .select("page_id", "chunk_no", "block.element", F.col("block.text").alias("chunk_text"), "url", "chunk_count")

@@ -1,87 +1,160 @@
 """Chunks of PDF and office documents that follow their layout.
 
-A parser only lists a document's lines. Finding headings and joining lines into blocks is done here with windows, each
-of which spans one document.
+A parser only unpacks a document. Reading order, columns, table rows, running heads, headings and paragraphs are found
+here, with groups and windows that each lie within one document.
 """
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.text import has_content
+from lakewright.functions.numbers import first_match
+from lakewright.functions.text import has_content, strip
+from lakewright.operators.layout import spread
 from lakewright.operators.python_stages import flat_map_rows
 from lakewright.sources.commits import store
 from lakewright.sources.formats import export, read_export
-from lakewright.sources.office import PARSERS, Parser
-from lakewright.sources.workspace import materialize
+from lakewright.sources.objects import metadata_field
+from lakewright.sources.office import DRAWING, PARSERS, Parser, TextLine
+from lakewright.sources.tables import load_table
+from lakewright.sources.workspace import materialize, new_workspace
 
 LINE_SCHEMA = """
-    object_name string, error string, line_no int, page int, text string, kind string, baseline double,
-    font_size double"""
-
-# In font sizes: the step between baselines that starts a new block, and how much larger than body text a heading is.
+    file_id bigint, object_name string, author string, title string, error string, line_no int, page int, text string,
+    kind string, left double, baseline double, font_size double"""
+DOCUMENT = ["file_id", "object_name", "author", "title"]
+ENDING_OF_TYPE = {
+    "application/pdf": ".pdf",
+    "application/vnd.openxmlformats-officedocument.wordprocessingml.document": ".docx",
+}
+
+# In font sizes: the step between baselines that starts a new block, and the sizes of headings and notes.
 BLOCK_GAP = 1.6
 HEADING_SIZE = 1.15
+NOTE_SIZE = 0.85
+
+# One string at an absolute place: font size, left edge, baseline and text, with only brackets and backslashes escaped.
+_PLACED_STRING = r"BT /\S+ ([\d.]+) Tf (-?[\d.]+) (-?[\d.]+) Td \(((?:[^\\()]++|\\[\\()])*+)\) Tj ET"
+
+
+@dataclass(frozen=True)
+class PageLayout:
+    """A page's size in points, and the height of the bands at its top and bottom that hold heads and page numbers."""
+
+    width: float = 612
+    height: float = 792
+    margin: float = 50
 
 
-def parse_documents(objects: DataFrame, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
-    """The lines of every object whose name ends like a known format. One that cannot be parsed gives an error row."""
+def parse_documents(files: DataFrame, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
+    """The pieces of every file, by the parser for its name's ending or else its content type, or an ``error``."""
 
-    def parse(name: str, content: bytes | None) -> Iterator[tuple]:
-        parser = next(parser for ending, parser in parsers.items() if name.endswith(ending))
+    def parse(file_id: int | None, name: str, author: str, title: str, kind: str, content: bytes) -> Iterator[tuple]:
+        ending = next(filter(name.lower().endswith, parsers), ENDING_OF_TYPE.get(kind))
         try:
-            lines = list(parser(content or b""))
+            if ending not in parsers:
+                raise ValueError("no parser is known for this file")
+            rows = [(None, number, *line) for number, line in enumerate(parsers[ending](content or b""))]
         except Exception as error:
-            yield name, f"{type(error).__name__}: {error}", None, None, None, None, None, None
-        else:
-            yield from ((name, None, number, *line) for number, line in enumerate(lines))
+            rows = [(f"{type(error).__name__}: {error}", None, *TextLine(None, None))]
+        return ((file_id, name, author, title, *row) for row in rows)
 
-    known = reduce(or_, map(F.col("object_name").endswith, parsers))
-    return flat_map_rows(objects.where(known).select("object_name", "content"), parse, LINE_SCHEMA)
+    file_id = F.col("file_id") if "file_id" in files.columns else F.lit(None).cast("bigint").alias("file_id")
+    about = (metadata_field(name).alias(name) for name in ("author", "title"))
+    pieces = flat_map_rows(files.select(file_id, "object_name", *about, "content_type", "content"), parse, LINE_SCHEMA)
+    shows_other_text = F.regexp_replace("text", _PLACED_STRING, "").rlike(r"\b(?:BT|Do)\b")
+    refusal = F.when((F.col("kind") == DRAWING) & shows_other_text, "text drawn in other ways needs a supplied parser")
+    return pieces.withColumn("error", F.coalesce("error", refusal))
 
 
-def layout_chunks(lines: DataFrame) -> DataFrame:
-    """One chunk per block, with its page, its ``kind``, the ``heading`` it stands under and its document's size.
+def _placed_strings(pieces: DataFrame) -> DataFrame:
+    """The strings that the pages' drawing commands place, and those that a parser has placed itself."""
 
-    Where the format has no structure, a block ends at a new page, a change of font size, a wide gap or a step back up
-    the page to another column. The document's most common font size is taken for body text.
-    """
-    document = Window.partitionBy("object_name")
-    in_order = document.orderBy("line_no")
-    font_size = F.col("font_size")
-    continues = (
-        (F.col("page") == F.lag("page").over(in_order))
-        & (font_size == F.lag(font_size).over(in_order))
-        & (F.lag("baseline").over(in_order) - F.col("baseline")).between(0, font_size * BLOCK_GAP)
-    )
-    is_large = font_size >= F.mode(font_size, deterministic=True).over(document) * HEADING_SIZE
-    heading = F.last(F.when(F.col("kind") == "heading", F.col("chunk_text")), ignorenulls=True)
+    def part(group: int) -> Column:
+        return F.regexp_extract("command", _PLACED_STRING, group)
+
+    commands = F.explode(F.regexp_extract_all("text", F.lit(_PLACED_STRING), 0))
+    numbers = {name: part(group).try_cast("double") for group, name in enumerate(["font_size", "left", "baseline"], 1)}
+    drawn = pieces.where(F.col("kind") == DRAWING).withColumn("command", commands)
+    strings = drawn.withColumns(numbers | {"text": F.regexp_replace(part(4), r"\\(.)", "$1")}).drop("command")
+    return strings.unionByName(pieces.where(F.col("kind").isNull()))
+
+
+def _in_order(order: str, separator: Column) -> Column:
+    texts = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+    return F.call_function("array_join", texts, separator).alias("text")
+
+
+def _blocks(strings: DataFrame, page: PageLayout) -> DataFrame:
+    """Placed strings as blocks in reading order. Strings side by side in one half of a page are a table's row."""
+    document, size = Window.partitionBy(*DOCUMENT), F.col("font_size")
+    reading = document.orderBy("page", "is_right", F.desc("baseline"))
+
+    def as_before(name: str) -> Column:
+        return F.col(name) == F.lag(name).over(reading)
+
+    body_size = F.mode(F.when(F.col("cells") == 1, size), deterministic=True).over(document)
+    kinds = [(F.col("cells") > 1, "table"), (size >= body_size * HEADING_SIZE, "heading")]
+    is_close = F.lag("baseline").over(reading) - F.col("baseline") <= size * BLOCK_GAP
+    runs_on = (F.col("kind") == "table") | ~F.lag("text").over(reading).rlike(r"""[.!?]["”’)]*\z""")
+    continues = F.when(as_before("page") & as_before("is_right"), is_close).otherwise(runs_on)
     return (
-        lines.where(has_content(F.col("text")))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("kind", F.coalesce("kind", F.when(is_large, "heading").otherwise("text")))
-        .withColumn("chunk_no", (F.sum("starts").over(in_order) - 1).cast("int"))
-        .groupBy("object_name", "chunk_no", "page", "kind")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], " ").alias("chunk_text"))
-        .withColumns(
-            {
-                "heading": heading.over(document.orderBy("chunk_no")),
-                "page_count": F.max("page").over(document),
-                "chunk_count": F.count("*").over(document).cast("int"),
-            }
-        )
+        strings.where(F.col("baseline").between(page.margin, page.height - page.margin))
+        .withColumns({"is_right": F.col("left") >= page.width / 2, "text": strip(F.col("text"))})
+        .repartition(*DOCUMENT)
+        .groupBy(*DOCUMENT, "page", "is_right", "baseline")
+        .agg(_in_order("left", F.lit(" | ")), F.count("*").alias("cells"), F.max(size).alias("font_size"))
+        .withColumn("kind", first_match([*kinds, (size <= body_size * NOTE_SIZE, "note")], "text"))
+        .withColumn("starts", F.when(as_before("kind") & as_before("font_size") & continues, 0).otherwise(1))
+        .withColumns({"line_no": F.sum("starts").over(reading), "row_no": F.row_number().over(reading)})
+        .groupBy(*DOCUMENT, "line_no", "kind")
+        .agg(F.min("page").alias("page"), _in_order("row_no", F.when(F.col("kind") == "table", "\n").otherwise(" ")))
+    )
+
+
+def layout_chunks(pieces: DataFrame, page: PageLayout = PageLayout()) -> DataFrame:
+    """One chunk per block, with its first page, its ``kind``, the ``heading`` it stands under and its document.
+
+    Where the format has no structure, the left half of a page is read before the right, and its margins are left out.
+    A block ends at a wide gap or a change of font size, and at the end of a column only if its sentence does. The most
+    common font size is taken for body text.
+    """
+    placed = _blocks(_placed_strings(pieces), page)
+    blocks = pieces.where(F.col("kind") != DRAWING).select(*placed.columns).unionByName(placed)
+    document = Window.partitionBy(*DOCUMENT)
+    heading = F.last(F.when(F.col("kind") == "heading", F.col("text")), ignorenulls=True)
+    return blocks.where(has_content(F.col("text"))).select(
+        *DOCUMENT,
+        (F.row_number().over(document.orderBy("line_no")) - 1).alias("chunk_no"),
+        "page",
+        "kind",
+        F.col("text").alias("chunk_text"),
+        heading.over(document.orderBy("line_no")).alias("heading"),
+        F.count("*").over(document).cast("int").alias("chunk_count"),
     )
 
 
-def store_layout_chunks(objects: DataFrame, output: str, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
-    """Split PDF and DOCX objects into headings, paragraphs and tables, and store each as a line of JSON.
+def store_layout_chunks(
+    files: DataFrame, output: str, parsers: Mapping[str, Parser] = PARSERS, page: PageLayout = PageLayout()
+) -> DataFrame:
+    """Split PDF and DOCX files into headings, paragraphs, notes and tables, and store each as a line of JSON.
 
-    The chunks go to ``output/chunks``, and the names of unreadable documents to ``output/quarantine``.
+    The chunks go to ``output/chunks``. A file that cannot be read in full gives none, and is listed with the reason in
+    ``output/quarantine``.
     """
-    lines = materialize(parse_documents(objects, parsers))
-    store(lines.where(F.col("error").isNotNull()).select("object_name", "error"), f"{output}/quarantine")
-    export(layout_chunks(lines), f"{output}/chunks", "jsonl")
-    return read_export(objects.sparkSession, f"{output}/chunks")
+    pieces = materialize(parse_documents(files, parsers))
+    refused = pieces.where(F.col("error").isNotNull()).groupBy(*DOCUMENT[:2]).agg(F.min("error").alias("error"))
+    quarantined = store(refused, f"{output}/quarantine")
+    same_file = [pieces[name].eqNullSafe(quarantined[name]) for name in DOCUMENT[:2]]
+    export(layout_chunks(pieces.join(quarantined, same_file, "left_anti"), page), f"{output}/chunks", "jsonl")
+    return read_export(files.sparkSession, f"{output}/chunks")
+
+
+def pdf_layout_chunks(
+    spark: SparkSession, source: str, *, output: str | None = None, parsers: Mapping[str, Parser] = PARSERS
+) -> DataFrame:
+    """Chunk the stored PDF and DOCX files by their layout, and store each chunk as JSON with its author and title."""
+    files = spread(load_table(spark, source, "office_files"))
+    return store_layout_chunks(files, output or new_workspace(spark, "layout_chunks"), parsers)

@@ -1,5 +1,6 @@
 """A summary of every document, from a stored prompt template and a supplied language model."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace
 
+logger = logging.getLogger(__name__)
+
 SUMMARY_TEMPLATE = "Give the gist and the main points of document {doc_id}.\n\n{text}"
 
 
 def summarize_documents(documents: DataFrame, output: str, load_model: Callable[[], LanguageModel]) -> DataFrame:
-    """Summarise the non-blank documents that have no summary yet, and return all summaries.
+    """Summarise the non-blank documents that have no summary yet, and return a row for each with any ``error``.
 
     Each whole text is put into the template at ``output/prompt.txt``. Replies and errors are appended to
     ``output/replies``, and a later run asks the model only about new and failed documents.
@@ -33,8 +36,11 @@ def summarize_documents(documents: DataFrame, output: str, load_model: Callable[
     if replies.exists():
         pending = not_yet_stored(pending, replies.read().where(answered), ["doc_id"])
     asked = spread(pending).withColumns({"prompt_chars": F.length(prompt), "model": generate(prompt, load_model)})
-    replies.append(asked.select("doc_id", "prompt_chars", F.col("model.reply").alias("summary"), "model.error"))
-    return replies.read().where(answered).drop("error")
+    latest = asked.select("doc_id", "prompt_chars", F.col("model.reply").alias("summary"), "model.error")
+    failures = spark.read.schema(latest.schema).parquet(replies.append(latest).folder).where(~answered)
+    if failed := failures.count():
+        logger.warning("the model failed on %d documents; run again to ask it once more", failed)
+    return replies.read().where(answered).unionByName(failures)
 
 
 def document_summaries(

@@ -3,17 +3,25 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lakewright.functions.numbers import first_match
+from lakewright.session import empty_frame, in_parallel
+from lakewright.sources import files
 from lakewright.sources.formats import export, read_export
+from lakewright.sources.objects import OBJECTS_PREFIX, read_objects
+from lakewright.sources.schemas import TABLE_SCHEMAS
 from lakewright.sources.tables import load_table
-from lakewright.sources.workspace import new_workspace
+from lakewright.sources.workspace import materialize, new_workspace
 
 AS_OF = datetime(2025, 1, 1)
+RETENTION_DAYS = 15
+INVENTORY_SUFFIX = "-inventory.json"
 
 LISTING_FIELDS = (
     "content_type",
@@ -61,29 +69,52 @@ def _time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def _real_buckets(spark: SparkSession, source: str, buckets: Sequence[str]) -> dict[str, str]:
+    """The folder of each bucket of an ``objects:`` source. By default every folder at its prefix is a bucket."""
+    prefix = source.removeprefix(OBJECTS_PREFIX)
+    return {bucket: prefix + bucket for bucket in buckets or files.list_names(spark, prefix, folders_only=True)}
+
+
+def object_listing(spark: SparkSession, source: str, buckets: Sequence[str] = ()) -> DataFrame:
+    """The objects of these buckets, by default of all, without content. What real files do not have is null."""
+    if not source.startswith(OBJECTS_PREFIX):
+        listing = load_table(spark, source, "bucket_objects").drop("content")
+        return listing.where(F.col("bucket").isin(*buckets)) if buckets else listing
+    folders = _real_buckets(spark, source, buckets)
+
+    def list_bucket(bucket: str) -> DataFrame:
+        return read_objects(spark, folders[bucket]).withColumns({"bucket": F.lit(bucket), "is_dir": F.lit(False)})
+
+    declared = empty_frame(spark, DataType.fromDDL(TABLE_SCHEMAS["bucket_objects"]))
+    listings = in_parallel(spark, list_bucket, folders)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), listings, declared).drop("content")
+
+
+def _without_inventories(listing: DataFrame) -> DataFrame:
+    """Leave out each bucket's own ``BUCKET-inventory.json``, whether it is one file or a folder of parts."""
+    return listing.where(F.substring_index("object_name", "/", 1) != F.concat("bucket", F.lit(INVENTORY_SUFFIX)))
+
+
 def write_inventories(listing: DataFrame, output: str, names_only: bool = False) -> None:
     """Replace the inventories at ``output`` with one folder of JSON lines per bucket.
 
-    A bucket's own ``BUCKET-inventory.json`` is left out, so publishing an inventory there does not change the next one.
+    A bucket's own inventory is left out, so publishing an inventory there does not change the next one.
     """
-    is_inventory = F.col("object_name") == F.concat("bucket", F.lit("-inventory.json"))
-    entries = listing.where(~is_inventory).select("bucket", "object_name", *(() if names_only else LISTING_FIELDS))
+    entries = _without_inventories(listing).select("bucket", "object_name", *(() if names_only else LISTING_FIELDS))
     export(entries, output, "jsonl", ["bucket"])
 
 
 def object_inventory(
-    spark: SparkSession, source: str, *, output: str | None = None, names_only: bool = False
+    spark: SparkSession, source: str, *, output: str | None = None, names_only: bool = False, buckets: Sequence[str] = ()
 ) -> DataFrame:
     """Write a JSON inventory of every bucket and return the inventories as read back."""
     output = output or new_workspace(spark, "inventories")
-    write_inventories(load_table(spark, source, "bucket_objects"), output, names_only)
+    write_inventories(object_listing(spark, source, buckets), output, names_only)
     return read_export(spark, output)
 
 
-def lifecycle_plan(
-    spark: SparkSession, source: str, *, rules: Sequence[LifecycleRule] = LIFECYCLE_RULES, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Decide for every object whether to keep, transition or expire it.
+def _with_lifecycle(listing: DataFrame, rules: Sequence[LifecycleRule], as_of: datetime) -> DataFrame:
+    """Add age_days, action and target_class.
 
     Expiry beats a transition, and of several due transitions the one for the greatest age applies. The rules become
     one expression, so the plan is a single scan of the listing.
@@ -96,12 +127,27 @@ def lifecycle_plan(
     expiries = [(rule.is_due(), "expire") for rule in rules if rule.storage_class is None]
     moves = due_class.isNotNull() & ~due_class.eqNullSafe(F.col("storage_class"))
     target_class = F.when(F.col("action") == "transition", due_class).cast("string")
-    return (
-        load_table(spark, source, "bucket_objects")
-        .withColumn("age_days", age_days)
-        .withColumn("action", first_match([*expiries, (moves, "transition")], "keep"))
-        .select("bucket", "object_name", "age_days", "action", target_class.alias("target_class"), "size_bytes")
-    )
+    action = first_match([*expiries, (moves, "transition")], "keep")
+    return listing.withColumn("age_days", age_days).withColumn("action", action).withColumn("target_class", target_class)
+
+
+def lifecycle_plan(
+    spark: SparkSession,
+    source: str,
+    *,
+    rules: Sequence[LifecycleRule] = LIFECYCLE_RULES,
+    as_of: datetime = AS_OF,
+    buckets: Sequence[str] = (),
+) -> DataFrame:
+    """Decide for every object whether to keep, transition or expire it."""
+    planned = _with_lifecycle(object_listing(spark, source, buckets), rules, as_of)
+    return planned.select("bucket", "object_name", "age_days", "action", "target_class", "size_bytes")
+
+
+def _with_retention(listing: DataFrame, days: Column, as_of: datetime) -> DataFrame:
+    locked_until = F.coalesce("retain_until", F.timestamp_add("DAY", days, "last_modified"))
+    status = first_match([(F.col("legal_hold"), "legal_hold"), (locked_until >= _time(as_of), "retained")], "deletable")
+    return listing.withColumns({"locked_until": locked_until, "status": status, "deletable": status == "deletable"})
 
 
 def retention_status(
@@ -109,20 +155,38 @@ def retention_status(
     source: str,
     *,
     as_of: datetime = AS_OF,
-    default_days: int = 15,
+    default_days: int = RETENTION_DAYS,
     days_by_bucket: Mapping[str, int] = MappingProxyType({}),
+    buckets: Sequence[str] = (),
 ) -> DataFrame:
     """Tell for every object whether a legal hold or a retention date stands in the way of deleting it.
 
     An object's own retention date overrides its bucket's default, also when it is earlier.
     """
     days = first_match([(F.col("bucket") == bucket, count) for bucket, count in days_by_bucket.items()], default_days)
-    locked_until = F.coalesce("retain_until", F.timestamp_add("DAY", days, "last_modified"))
-    status = first_match([(F.col("legal_hold"), "legal_hold"), (locked_until >= _time(as_of), "retained")], "deletable")
-    return load_table(spark, source, "bucket_objects").select(
-        "bucket",
-        "object_name",
-        locked_until.alias("locked_until"),
-        status.alias("status"),
-        (status == "deletable").alias("deletable"),
-    )
+    judged = _with_retention(object_listing(spark, source, buckets), days, as_of)
+    return judged.select("bucket", "object_name", "locked_until", "status", "deletable")
+
+
+def audit_buckets(
+    spark: SparkSession,
+    location: str,
+    rules: Sequence[LifecycleRule] = LIFECYCLE_RULES,
+    retention_days: int = RETENTION_DAYS,
+    as_of: datetime = AS_OF,
+    buckets: Sequence[str] = (),
+) -> DataFrame:
+    """List the real buckets at a location once, publish an inventory in each, and judge every file from that listing.
+
+    An inventory is the export ``BUCKET-inventory.json``, of which each audit makes a new current version.
+    """
+    source = OBJECTS_PREFIX + (location if location.endswith("/") else f"{location}/")
+    folders = _real_buckets(spark, source, buckets)
+    listing = materialize(_without_inventories(object_listing(spark, source, list(folders))))
+
+    def publish(bucket: str) -> None:
+        write_inventories(listing.where(F.col("bucket") == bucket), f"{folders[bucket]}/{bucket}{INVENTORY_SUFFIX}")
+
+    in_parallel(spark, publish, folders)
+    judged = _with_retention(_with_lifecycle(listing, rules, as_of), F.lit(retention_days), as_of)
+    return judged.select("bucket", "object_name", "size_bytes", "last_modified", "age_days", "action", "deletable")

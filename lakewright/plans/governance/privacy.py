@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.evaluation import once
-from lakewright.functions.parsing import parse_json, parse_whole
+from lakewright.functions.parsing import json_fields, parse_whole
 from lakewright.operators.layout import spread
-from lakewright.operators.privacy import MASKED_FIELD, mask_card, scrub_columns, transactions_of
+from lakewright.operators.privacy import MASKED_FIELD, mask_cards, scrub_columns
 from lakewright.sources.commits import store
 from lakewright.sources.objects import bucket_objects, object_text, put_objects
 from lakewright.sources.tables import load_table
@@ -39,11 +38,8 @@ def mask_card_documents(objects: DataFrame, output: str) -> DataFrame:
     The returned manifest, stored at ``output/manifest``, has each object_name with its masked ``document``, or with
     ``withheld`` set and no content.
     """
-    documents = (
-        spread(objects.select("object_name", "content"))
-        .select("object_name", once(parse_json(object_text())).alias("parsed"))
-        .select("object_name", F.to_json(F.transform(transactions_of(F.col("parsed")), mask_card)).alias("document"))
-    )
+    raw = spread(objects.select("object_name", "content"))
+    documents = raw.select("object_name", mask_cards(object_text()).alias("document"))
     written = put_objects(documents, f"{output}/objects", "object_name", "document")
     return store(written.withColumn("withheld", F.col("document").isNull()), f"{output}/manifest")
 
@@ -53,7 +49,8 @@ def card_masking(spark: SparkSession, source: str, *, output: str | None = None)
     manifest = mask_card_documents(
         bucket_objects(spark, source, "cards", "*.json"), output or new_workspace(spark, "masked_cards")
     )
-    transactions = F.posexplode(F.from_json("document", "array<map<string,string>>")).alias("position", "fields")
+    records = json_fields(F.col("document"), "array<map<string,string>>")
+    transactions = F.posexplode(records).alias("position", "fields")
 
     def field(name: str) -> Column:
         return F.try_element_at("fields", F.lit(name))

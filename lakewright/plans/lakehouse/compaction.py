@@ -1,77 +1,161 @@
-"""Merging the small files that repeated appends leave in a table."""
+"""Merging the small files that repeated appends leave in a stored table or a catalog table.
 
+What to merge is decided from the sizes of the files alone, partition by partition, and other partitions are not read.
+Merged files are written to a new folder and compared with the old ones by count and checksum before anything points to
+them. The old files stay where they are.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.joins import join_groups
-from lakewright.operators.layout import measured
 from lakewright.session import batched_listing, empty_frame
-from lakewright.sources.commits import CommittedTable
+from lakewright.sources import files
+from lakewright.sources.catalog import Namespace
+from lakewright.sources.commits import CommittedTable, is_live_file, partition_of_load
 from lakewright.sources.objects import FILE_SCHEMA
-from lakewright.sources.workspace import checkpoint
+from lakewright.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
-    """The partition values, ``load`` and ``length`` of each of a commit's files. No file is opened."""
-    keys = [field for field in StructType.fromJson(facts["schema"]) if field.name in facts["partition_by"]]
-    schema = StructType([*DataType.fromDDL(FILE_SCHEMA), *keys])
-    listing = empty_frame(table.spark, schema).withColumn("load", F.lit(""))
-    with batched_listing(table.spark):
-        for load, least_bytes in facts["loads"].items():
-            found = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema)
-            listing = listing.unionByName(found.where(F.col("length") >= least_bytes).withColumn("load", F.lit(load)))
-    return listing.select(*facts["partition_by"], "load", "length")
+def file_folder() -> Column:
+    """The address of the folder that holds a scanned row's file."""
+    return F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
 
 
-def _per_partition(listing: DataFrame) -> DataFrame:
-    keys = listing.drop("load", "length").columns
+def _per_partition(listing: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def file_statistics(table: CommittedTable) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` in each partition."""
-    return _per_partition(_list_files(table, table.get().facts))
+def merge_plan(listing: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
+    """The partitions in which merging saves at least a quarter of the listed files, with ``new_files`` and ``folders``.
+
+    ``listing`` has each file's partition values, ``folder`` and ``length``.
+    """
+    is_small = F.col("length") < target_bytes
+    merged_files = F.greatest(F.lit(1), F.floor(F.sum(F.when(is_small, F.col("length"))) / target_bytes))
+    partitions = listing.groupBy(*keys).agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        (merged_files + F.count_if(~is_small)).alias("new_files"),
+        F.collect_set("folder").alias("folders"),
+    )
+    return materialize(partitions.where(4 * F.col("new_files") <= 3 * F.col("files")))
 
 
-def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+def planned_folders(plan: DataFrame) -> list[str]:
+    """The folders that a plan takes files from. They are no more than the table has partitions in its loads."""
+    return [folder for (folder,) in plan.select(F.explode("folders")).collect()]
+
+
+def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it is to have files."""
+    new_files, size, most_files = plan.agg(F.sum("new_files"), F.sum("bytes"), F.max("new_files")).first()
     if not keys:
-        return rows.repartition(plan.first()["new_files"])
-    task = F.pmod(F.hash(*keys) + F.pmod("_lot", "new_files"), F.lit(tasks)).cast("int")
-    return join_groups(rows, measured(plan.select(*keys, "new_files")), keys).repartitionById(tasks, task)
+        return rows.repartitionByRange(new_files, *sort_by) if sort_by else rows.repartition(new_files)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most_files, size // TARGET_FILE_BYTES)
+    task = F.pmod(F.hash(*keys) + F.pmod("_lot", "_files"), F.lit(tasks)).cast("int")
+    return join_groups(rows, plan.select(*keys, F.col("new_files").alias("_files")), keys).repartitionById(tasks, task)
+
+
+def write_merged(
+    scans: Sequence[DataFrame],
+    plan: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    file_format: str = "parquet",
+    sort_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write the planned partitions of these file scans to a new folder, and return its scan once it is verified."""
+    is_planned, lot = file_folder().isin(planned_folders(plan)), F.hash("_metadata.file_name", F.col("_row"))
+    row = F.col("_metadata.row_index") if file_format == "parquet" else F.to_json(F.struct(*scans[0].columns))
+    parts = (scan.where(is_planned).withColumn("_row", row).withColumn("_lot", lot) for scan in scans)
+    rows, schema = reduce(DataFrame.unionByName, parts), scans[0].schema
+    dealt = _deal_into_files(rows, plan, keys, sort_by).select(*schema.names)
+    ordered = dealt.sortWithinPartitions(*keys, *sort_by) if sort_by else dealt
+    ordered.write.save(folder, file_format, partitionBy=list(keys))
+    with batched_listing(rows.sparkSession):
+        written = rows.sparkSession.read.load(folder, file_format, schema)
+    if fingerprint(written.select(*schema.names)) != fingerprint(rows.select(*schema.names)):
+        raise RuntimeError(f"the merged files in {folder} do not hold the rows of the small ones")
+    return written
 
 
-def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge the files below the target size within each partition. Returns ``file_statistics`` from before.
+def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
+    """The partition values, ``load``, ``partition``, ``folder`` and ``length`` of a commit's files. None is opened."""
+    keys = [field for field in StructType.fromJson(facts["schema"]) if field.name in facts["partition_by"]]
+    schema = StructType([*DataType.fromDDL(FILE_SCHEMA), *keys])
+    listing = empty_frame(table.spark, schema).withColumns(dict.fromkeys(["load", "partition", "folder"], F.lit("")))
+    with batched_listing(table.spark):
+        for load, merged_below in facts["loads"].items():
+            found = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema).where(is_live_file(merged_below))
+            places = {"load": F.lit(load), "partition": partition_of_load(), "folder": file_folder()}
+            listing = listing.unionByName(found.withColumns(places))
+    return listing.select(*facts["partition_by"], "load", "partition", "folder", "length")
 
-    Larger files stay where they are. The merged files are read back and compared by count and checksum before one
-    commit switches the table over, so a stop at any point leaves it as it was. Compacting twice in a row does nothing.
+
+def file_statistics(table: CommittedTable) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` in each partition."""
+    facts = table.get().facts
+    return _per_partition(_list_files(table, facts), facts["partition_by"])
+
+
+def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Merge the files below the target size in the partitions that gain by it. Returns ``file_statistics`` from before.
+
+    Larger files stay in use. One commit switches the table over, so a stop at any point leaves it as it was.
     """
     facts = table.get().facts
-    keys = facts["partition_by"]
-    listing = checkpoint(_list_files(table, facts))
-    new_files = F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes))
-    plan = _per_partition(listing.where(F.col("length") < target_bytes)).withColumn("new_files", new_files)
-    worthwhile, small_bytes = plan.agg(F.bool_or(F.col("files") > F.col("new_files")), F.sum("bytes")).first()
-    if not worthwhile or facts["operation"] == "compact":
-        return _per_partition(listing)
-
-    schema = StructType.fromJson(facts["schema"])
-    is_small, lot = F.col("_metadata.file_size") < target_bytes, F.hash("_metadata.file_name", "_metadata.row_index")
-    small = reduce(DataFrame.unionByName, (scan.where(is_small).withColumn("_lot", lot) for scan in table.scans(facts)))
-    tasks = max(table.spark.sparkContext.defaultParallelism, small_bytes // target_bytes)
-    with_large_files = listing.where(F.col("length") >= target_bytes).select("load").distinct().collect()
-    kept = {load: max(facts["loads"][load], target_bytes) for (load,) in with_large_files}
-    with table.publish(**facts | {"operation": "compact", "added_rows": 0}) as commit:
-        _deal_into_files(small, plan, keys, tasks).select(*schema.names).write.partitionBy(*keys).parquet(commit.folder)
-        (written,) = table.scans(facts | {"loads": {commit.name: 0}})
-        if fingerprint(written.select(*schema.names)) != fingerprint(small.select(*schema.names)):
-            raise RuntimeError(f"the merged files of {table.root} do not hold the rows of the small ones")
-        commit.facts["loads"] = kept | {commit.name: 0}
-    return _per_partition(listing)
+    keys, listing = facts["partition_by"], materialize(_list_files(table, facts))
+    plan = merge_plan(listing.where(F.col("length") < target_bytes), keys, target_bytes)
+    if merged := set(planned_folders(plan)):
+        loads, still_used = {load: dict(sizes or {}) for load, sizes in facts["loads"].items()}, set()
+        for load, partition, folder, largest in listing.groupBy("load", "partition", "folder").max("length").collect():
+            if folder in merged:
+                loads[load][partition] = max(target_bytes, loads[load].get(partition, 0))
+            if folder not in merged or largest >= target_bytes:
+                still_used.add(load)
+        small = [scan.where(F.col("_metadata.file_size") < target_bytes) for scan in table.scans(facts)]
+        with table.publish(**facts | {"operation": "compact", "added_rows": 0}) as commit:
+            write_merged(small, plan, keys, commit.folder, sort_by=sort_by)
+            commit.facts["loads"] = {load: loads[load] for load in loads if load in still_used} | {commit.name: {}}
+    return _per_partition(listing, keys)
+
+
+def _files_of(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The partition values, ``folder`` and ``length`` of the files that hold a scan's rows. No column is read."""
+    distinct = scan.select(*keys, F.struct("_metadata.file_path", "_metadata.file_size").alias("_metadata")).distinct()
+    return distinct.select(*keys, file_folder().alias("folder"), F.col("_metadata.file_size").alias("length"))
+
+
+def table_statistics(namespace: Namespace, table: str) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` in each partition of a catalog table."""
+    keys = namespace.partition_columns(table)
+    return _per_partition(_files_of(namespace.read(table), keys), keys)
+
+
+def optimize(namespace: Namespace, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the fragmented partitions of a catalog table. Returns ``table_statistics`` from before.
+
+    The catalog is pointed at each partition's new folder in turn. Either folder holds the same rows, so a stop at any
+    point leaves the table whole, and a rerun does the rest. Nothing may write to the table meanwhile.
+    """
+    keys, details = namespace.partition_columns(table), namespace.details(table)
+    if files.exists(namespace.spark, f"{details['location']}/{files.STREAM_LOG}"):
+        raise ValueError(f"{namespace.qualified(table)} is the sink of a stream; compact it with compact_sink")
+    with batched_listing(namespace.spark):
+        listing = materialize(_files_of(namespace.read(table), keys))
+        plan = merge_plan(listing, keys, target_bytes)
+        if not plan.isEmpty():
+            folder = f"{namespace.location}/{files.unique_name(table)}"
+            written = write_merged([namespace.read(table)], plan, keys, folder, details["provider"])
+            places = _files_of(written, keys).select(*(F.col(key).cast("string") for key in keys), "folder").distinct()
+            for *values, uri in places.collect():
+                namespace.move_to(table, files.from_uri(namespace.spark, uri), dict(zip(keys, values)))
+    return _per_partition(listing, keys)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.text import empty_to_null, without_suffix
 from lakewright.session import in_parallel
 from lakewright.sources import files
 from lakewright.sources.commits import store
@@ -20,18 +21,16 @@ SOURCE_BYTES_PER_FILE = 128 * 2**20
 
 @dataclass(frozen=True)
 class DumpLayout:
-    """What is known about one dump. ``line_breaks`` says whether quoted values hold any; None has it checked."""
+    """What is known about one dump. Nothing here is guessed from its content.
+
+    ``line_breaks`` says that quoted values may hold some. Only then does ``crlf`` matter, which says how records end.
+    """
 
     columns: Sequence[str] | None = None
     separator: str = "|"
     trailing_separator: bool = False
-    line_breaks: bool | None = None
-
-
-def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A value that runs on to the next line leaves its own with an odd number of quotes."""
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoted.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
+    line_breaks: bool = False
+    crlf: bool = False
 
 
 def _without_trailing_field(rows: DataFrame) -> DataFrame:
@@ -56,20 +55,17 @@ def convert_dump(
 ) -> DataFrame:
     """Replace the table at ``output`` with one dump, in a file per ``bytes_per_file`` of source. Empty fields are null.
 
-    A line of the wrong width fails the conversion. Only a dump with line breaks in its values is read file by file; any
-    other is split into blocks, however large its files are.
+    A line of the wrong width fails the conversion, and so does an undeclared line break in a value. Only a dump that
+    declares them is read file by file; any other is split into blocks, however large its files are.
     """
-    line_breaks = _has_line_breaks(spark, path) if layout.line_breaks is None else layout.line_breaks
-    options = EXACT_QUOTING | ({"multiLine": True, "lineSep": "\n"} if line_breaks else {})
+    options = EXACT_QUOTING | ({"multiLine": True, "lineSep": "\n"} if layout.line_breaks else {})
     rows = spark.read.csv(path, sep=layout.separator, mode="FAILFAST", **options)
     if not rows.columns:
         return store(rows.select(*(F.lit("").alias(name) for name in layout.columns or ["_c0"])), output)
+    if layout.line_breaks and layout.crlf:
+        rows = rows.withColumn(rows.columns[-1], empty_to_null(without_suffix(rows[-1], "\r")))
     rows = _named(_without_trailing_field(rows) if layout.trailing_separator else rows, layout.columns, path)
-    file_count = max(1, files.total_bytes(spark, path) // bytes_per_file)
-    # Merging neighbouring blocks needs no shuffle, but it takes enough blocks, and enough files to keep all cores busy.
-    can_merge = not line_breaks and bytes_per_file >= SOURCE_BYTES_PER_FILE
-    merged = can_merge and file_count >= spark.sparkContext.defaultParallelism
-    return store(rows.coalesce(file_count) if merged else rows.repartition(file_count), output)
+    return store(rows.repartition(max(1, files.total_bytes(spark, path) // bytes_per_file)), output)
 
 
 def convert_dumps(
@@ -85,6 +81,6 @@ def convert_dumps(
         try:
             return convert_dump(spark, path, files.child(output, name), layouts.get(name, DumpLayout()))
         except Exception as error:
-            raise RuntimeError(f"could not convert {path}") from error
+            raise RuntimeError(f"could not convert {path}; check its widths, and whether it needs line_breaks") from error
 
     return dict(zip(names, in_parallel(spark, convert, names)))

@@ -1,10 +1,11 @@
-"""The life of the retail warehouse, in phases that can run singly or in order: create, load, list and drop."""
+"""The life of the retail warehouse, in phases that can run singly or in order: create, load, optimize and drop."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.plans.lakehouse.compaction import TARGET_FILE_BYTES, optimize
 from lakewright.session import batched_listing, in_parallel
 from lakewright.sources.catalog import Namespace, conform
 from lakewright.sources.schemas import RETAIL_SCHEMAS
@@ -31,6 +32,14 @@ def load_tables(warehouse: Namespace, source: str) -> None:
     in_parallel(warehouse.spark, load, reversed(RETAIL_SCHEMAS))
 
 
+def optimize_tables(warehouse: Namespace, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, DataFrame]:
+    """Merge the small files of whichever tables exist. Returns each one's files per partition from before."""
+    tables = [table for table in RETAIL_SCHEMAS if warehouse.has(table)]
+    with batched_listing(warehouse.spark):
+        before = in_parallel(warehouse.spark, lambda table: optimize(warehouse, table, target_bytes), tables)
+    return dict(zip(tables, before))
+
+
 def drop_tables(warehouse: Namespace) -> None:
     """Take the tables out of the catalog, whichever of them exist."""
     for table in RETAIL_SCHEMAS:

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.formatting import currency_text
 from lakewright.functions.numbers import WIDE_MONEY, rounded_ratio, to_amount, total
-from lakewright.operators.aggregates import totals_by, with_group_total
+from lakewright.operators.aggregates import with_group_total
 from lakewright.operators.joins import look_up
 from lakewright.operators.ordering import top_rows, with_rank
+from lakewright.plans.mart.build import sales_mart_build
+from lakewright.sources.catalog import Namespace
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import checkpoint
 
+# The dimensions that are reported by default, each with the sales that it covers.
+STANDING_BREAKDOWNS = {
+    "rep_name": "region = 'ASIA'",
+    "product": "region = 'ASIA' AND category = 'ECONOMY'",
+    "month": "category = 'ECONOMY'",
+}
+
 # Each top list with what it ranks, and by which measure.
 TOP_LISTS = {
     "customers_by_spend": ("customer_sk", "revenue"),
@@ -55,24 +64,61 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
-    """Lines, revenue and mean line value per product category, with its percentage of all revenue."""
-    parts = load_table(spark, source, "part").withColumnsRenamed({"p_partkey": "l_partkey", "p_type": "category"})
-    categories = totals_by(
-        load_table(spark, source, "lineitem").withColumn("amount", to_amount("l_extendedprice")),
-        parts,
-        "l_partkey",
-        ["category"],
-        sale_count=F.count("*"),
-        priced=F.count("amount"),
-        revenue=total("amount", as_type=WIDE_MONEY),
-    )
-    return with_group_total(checkpoint(categories), [], "revenue").select(
+def _selected(sales: DataFrame, where: Column | str | None) -> DataFrame:
+    return sales.withColumn("month", F.date_format("sale_date", "yyyy-MM")).where(F.lit(True) if where is None else where)
+
+
+def sales_by(sales: DataFrame, dimension: str, where: Column | str | None = None) -> DataFrame:
+    """Sales, revenue and mean sale of the mart's rows that meet a condition, by any of its columns or by ``month``."""
+    revenue = total("total_amount", as_type=WIDE_MONEY)
+    mean_sale = rounded_ratio(revenue, F.count("total_amount"), 2, 15)
+    measures = F.count("*").alias("sale_count"), revenue.alias("total_revenue"), mean_sale.alias("avg_sale_value")
+    return _selected(sales, where).groupBy(dimension).agg(*measures)
+
+
+def sales_by_dimension(
+    spark: SparkSession,
+    source: str,
+    *,
+    mart: Namespace | None = None,
+    dimension: str | None = None,
+    where: str | None = None,
+) -> DataFrame:
+    """Sales, revenue and mean sale from the mart's stored table, by any dimension and under any SQL condition.
+
+    Without a ``dimension`` these are the standing breakdowns, each under its own condition unless one is given.
+    """
+    sales = sales_mart_build(spark, source, mart=mart)
+
+    def report(name: str, condition: str | None) -> DataFrame:
+        totals = sales_by(sales, name, where or condition)
+        labels = F.lit(name).alias("dimension"), F.col(name).cast("string").alias("dimension_value")
+        return totals.select(*labels, *totals.columns[1:])
+
+    breakdowns = STANDING_BREAKDOWNS if dimension is None else {dimension: None}
+    return reduce(DataFrame.unionByName, (report(*each) for each in breakdowns.items()))
+
+
+def selected_sales(
+    spark: SparkSession, source: str, *, mart: Namespace | None = None, where: str = STANDING_BREAKDOWNS["product"]
+) -> DataFrame:
+    """Customer, product and amount of the sales in the mart's stored table that meet a SQL condition."""
+    return _selected(sales_mart_build(spark, source, mart=mart), where).select("customer_name", "product", "total_amount")
+
+
+def category_revenue_share(spark: SparkSession, source: str, *, mart: Namespace | None = None) -> DataFrame:
+    """The mart's sales, revenue and mean sale per product category, with its percentage of all revenue.
+
+    Sales of an unknown product have a null category.
+    """
+    sales = sales_mart_build(spark, source, mart=mart)
+    categories = checkpoint(sales_by(sales, "category").withColumnRenamed("total_revenue", "revenue"))
+    return with_group_total(categories, [], "revenue").select(
         "category",
         "sale_count",
         "revenue",
         currency_text(F.col("revenue")).alias("revenue_text"),
-        rounded_ratio("revenue", "priced", 2, 15).alias("avg_sale_value"),
+        "avg_sale_value",
         rounded_ratio(100 * F.col("revenue"), "group_total", 1).alias("revenue_pct"),
     )
 

@@ -1,7 +1,7 @@
 WITH categories AS (
     SELECT p_type AS category, count(*) AS sale_count, count(TRY_CAST(l_extendedprice AS DECIMAL(15, 2))) AS priced,
            sum(TRY_CAST(l_extendedprice AS DECIMAL(15, 2))) AS revenue, (revenue * 100)::BIGINT AS cents
-    FROM lineitem JOIN part ON l_partkey = p_partkey
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey LEFT JOIN part ON l_partkey = p_partkey
     GROUP BY p_type
 )
 SELECT category, sale_count, revenue,

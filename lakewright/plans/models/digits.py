@@ -20,7 +20,7 @@ from lakewright.plans.models.registry import RegisteredModel
 from lakewright.plans.models.scoring import PREDICTION_SCHEMA, classify
 from lakewright.session import empty_frame
 from lakewright.sources.commits import CommitLog, store
-from lakewright.sources.images import grey_pixels
+from lakewright.sources.images import GREY_PNG, ImageFormat, grey_pixels
 from lakewright.sources.objects import bucket_objects
 from lakewright.sources.workspace import materialize, new_workspace
 
@@ -46,25 +46,29 @@ class NetworkParameters:
 DEFAULT_PARAMETERS = NetworkParameters()
 
 
-def _digits(objects: DataFrame, split: str, normalized: bool = True) -> DataFrame:
+def _digits(objects: DataFrame, split: str, image_format: ImageFormat, normalized: bool = True) -> DataFrame:
     """object_name, label and pixels of one split's decodable images."""
-    images = spread(labelled_images(objects.where(F.col("object_name").startswith(f"{split}/")), label_digits=1))
-    pixels = normalized_pixels() if normalized else grey_pixels(F.col("content"), SIDE, SIDE)
+    images = spread(labelled_images(objects.where(F.col("object_name").startswith(f"{split}/")), 1, image_format))
+    raw_pixels = grey_pixels(F.col("content"), SIDE, SIDE, image_format=image_format)
+    pixels = normalized_pixels(image_format) if normalized else raw_pixels
     return images.select("object_name", "label", pixels.alias("pixels")).where(F.col("pixels").isNotNull())
 
 
-def _examples(objects: DataFrame, split: str) -> DataFrame:
-    return _digits(objects, split).withColumn("features", array_to_vector(F.col("pixels"))).drop("pixels")
+def _examples(objects: DataFrame, split: str, image_format: ImageFormat) -> DataFrame:
+    return _digits(objects, split, image_format).withColumn("features", array_to_vector(F.col("pixels"))).drop("pixels")
 
 
 def train_network(
-    objects: DataFrame, registered: RegisteredModel, parameters: NetworkParameters = DEFAULT_PARAMETERS
+    objects: DataFrame,
+    registered: RegisteredModel,
+    parameters: NetworkParameters = DEFAULT_PARAMETERS,
+    image_format: ImageFormat = GREY_PNG,
 ) -> int | None:
     """Fit the network on the train images and register it. Returns its version, or None without train images.
 
     Weights and losses are checkpointed as training goes, and a run with the same parameters picks them up.
     """
-    examples = materialize(_examples(objects, "train").select("label", "features"))
+    examples = materialize(_examples(objects, "train", image_format).select("label", "features"))
     if examples.isEmpty():
         return None
     settings = asdict(parameters)
@@ -91,11 +95,14 @@ def train_network(
         checkpoints.record(**progress)
 
 
-def evaluate_network(objects: DataFrame, registered: RegisteredModel, version: int | None = None) -> DataFrame:
+def evaluate_network(
+    objects: DataFrame, registered: RegisteredModel, version: int | None = None, image_format: ImageFormat = GREY_PNG
+) -> DataFrame:
     """Classify the test images with a registered version, by default the latest. Predictions and scores are stored."""
     version = registered.versions.get(version).number
     network = registered.load(MultilayerPerceptronClassificationModel, version)
-    predictions = store(classify(network, _examples(objects, "test")), f"{registered.folder}/predictions/{version}")
+    classified = classify(network, _examples(objects, "test", image_format))
+    predictions = store(classified, f"{registered.folder}/predictions/{version}")
     registered.record_evaluation(version, "test", **overall_scores(predictions))
     return predictions
 
@@ -106,12 +113,15 @@ def digit_classifier_training(
     *,
     registry: str | None = None,
     parameters: NetworkParameters = DEFAULT_PARAMETERS,
+    image_format: ImageFormat = GREY_PNG,
 ) -> DataFrame:
     """Train a new version of the network on the ``digits`` bucket, reload it, and classify the test images."""
-    objects = bucket_objects(spark, source, "digits", "*.png")
+    objects = bucket_objects(spark, source, "digits", f"*{image_format.extension}")
     registered = RegisteredModel(spark, registry or new_workspace(spark, "models"), MODEL_NAME)
-    version = train_network(objects, registered, parameters)
-    return empty_frame(spark, PREDICTION_SCHEMA) if version is None else evaluate_network(objects, registered, version)
+    version = train_network(objects, registered, parameters, image_format)
+    if version is None:
+        return empty_frame(spark, PREDICTION_SCHEMA)
+    return evaluate_network(objects, registered, version, image_format)
 
 
 def nearest_mean_classifier(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -124,9 +134,13 @@ def nearest_mean_classifier(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def classifier_evaluation(
-    spark: SparkSession, source: str, *, classifier: Classifier = nearest_mean_classifier
+    spark: SparkSession,
+    source: str,
+    *,
+    classifier: Classifier = nearest_mean_classifier,
+    image_format: ImageFormat = GREY_PNG,
 ) -> DataFrame:
     """Counts, recall and F1 per digit on the test images, with accuracy and weighted F1 under a null label."""
-    objects = bucket_objects(spark, source, "digits", "*.png")
-    train, test = (_digits(objects, split, normalized=False) for split in ("train", "test"))
+    objects = bucket_objects(spark, source, "digits", f"*{image_format.extension}")
+    train, test = (_digits(objects, split, image_format, normalized=False) for split in ("train", "test"))
     return classification_report(classifier(train, test))

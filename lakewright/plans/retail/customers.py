@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import MONEY, WIDE_MONEY, mean, ratio, rounded_ratio, total, total_or_zero
 from lakewright.operators.aggregates import rollup, totals_by
-from lakewright.operators.joins import look_up
+from lakewright.operators.joins import join_groups, look_up
+from lakewright.operators.layout import measured
 from lakewright.plans.retail.star import CHANNELS, REMOTE, STORE, Star, in_channel, in_month, in_year, month_number
 from lakewright.sources.workspace import checkpoint
 
@@ -295,8 +296,6 @@ def income_band_customers(
         star.returns(STORE), star.shoppers, "customer_sk", DEMOGRAPHIC, demographic_returns=F.count("*")
     )
     in_band = (F.col("household.income_lower") >= income[0]) & (F.col("household.income_upper") <= income[1])
-    return (
-        star.shoppers.where(in_band if city is None else in_band & (F.col("home_city") == city))
-        .join(returns, list(DEMOGRAPHIC))
-        .select("customer_sk", "full_name", "home_city", "demographic_returns")
-    )
+    customers = star.shoppers.where(in_band if city is None else in_band & (F.col("home_city") == city))
+    with_returns = join_groups(customers, measured(returns), DEMOGRAPHIC)
+    return with_returns.select("customer_sk", "full_name", "home_city", "demographic_returns")

@@ -19,6 +19,7 @@ from lakewright.functions.numbers import (
 )
 from lakewright.operators.aggregates import rollup, totals_by, with_group_total
 from lakewright.operators.joins import look_up
+from lakewright.operators.layout import measured
 from lakewright.plans.retail.star import REMOTE, STORE, Star, in_channel, in_month, in_period, in_year
 from lakewright.sources.workspace import checkpoint
 
@@ -280,7 +281,7 @@ def return_ratio_rank(
         # Ratios have four places, so a channel has few distinct ones however many items it has.
         counts = ratios.groupBy("channel", f"{measure}_ratio").agg(F.count("*").alias("ties"))
         so_far = F.sum("ties").over(Window.partitionBy("channel").orderBy(f"{measure}_ratio"))
-        return counts.withColumn(f"{measure}_rank", so_far - F.col("ties") + 1).drop("ties")
+        return measured(counts.withColumn(f"{measure}_rank", so_far - F.col("ties") + 1).drop("ties"))
 
     return (
         ratios.join(ranks("quantity"), ["channel", "quantity_ratio"])

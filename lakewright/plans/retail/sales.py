@@ -55,6 +55,13 @@ def brand_sales(spark: SparkSession, source: str, *, month: int = 11) -> DataFra
     )
 
 
+def category_month_sales(spark: SparkSession, source: str, *, year: int = 2000, month: int = 11) -> DataFrame:
+    """Store lines and revenue per product category in one month."""
+    star = Star(spark, source)
+    lines = star.sold(in_month(year, month), STORE)
+    return totals_by(lines, star.items, "item_sk", ["category"], line_count=F.count("*"), revenue=total("ext_sales_price"))
+
+
 def time_of_day_sales(spark: SparkSession, source: str) -> DataFrame:
     """Lines and revenue per brand and half hour of the day over all channels, marking breakfast and dinner time."""
     star = Star(spark, source)
@@ -172,14 +179,28 @@ def class_revenue_share(
     )
 
 
+def _channel_sums() -> dict[str, Column]:
+    per_channel = {f"{channel}_sales": total("ext_sales_price", in_channel(channel)) for channel in CHANNELS}
+    return per_channel | {"total_sales": total("ext_sales_price")}
+
+
+def color_channel_totals(
+    spark: SparkSession, source: str, *, colors: Sequence[str] = ("pale", "navy", "olive"), year: int = 2001, month: int = 2
+) -> DataFrame:
+    """A month's sales per channel of each item that has a revision in one of some colours, over all its revisions."""
+    star = Star(spark, source)
+    wanted = star.items.where(F.col("color").isin(*colors)).select("item_id")
+    totals = totals_by(star.sold(in_month(year, month)), star.items, "item_sk", ["item_id"], **_channel_sums())
+    return totals.join(wanted, "item_id", "left_semi")
+
+
 def maker_channel_totals(
     spark: SparkSession, source: str, *, category: str = "Electronics", year: int = 1998, month: int = 5
 ) -> DataFrame:
     """A month's sales per channel of everything from makers that offer at least one item of a category."""
     star = Star(spark, source)
     makers = star.items.where(F.col("category") == category).select("manufact_id").distinct()
-    sums = {f"{channel}_sales": total("ext_sales_price", in_channel(channel)) for channel in CHANNELS}
-    sums["total_sales"] = total("ext_sales_price")
+    sums = _channel_sums()
     return (
         totals_by(star.sold(in_month(year, month)), star.items, "item_sk", ["manufact_id", "product_name"], **sums)
         .groupBy("manufact_id")

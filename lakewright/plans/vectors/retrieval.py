@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.formatting import fill_template
 from lakewright.functions.text import has_content
 from lakewright.operators.chunking import natural_chunks
 from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
-from lakewright.operators.generation import LanguageModel, generate, load_extractive_model
+from lakewright.operators.generation import LanguageModel, generate, load_overlap_model
 from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.layout import spread
 from lakewright.operators.nearest import Search
@@ -17,8 +17,9 @@ from lakewright.plans.documents.chunks import slice_documents
 from lakewright.plans.documents.prompts import stored_template
 from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import load_table
-from lakewright.sources.workspace import new_workspace
+from lakewright.sources.workspace import materialize, new_workspace
 
+CHUNK_KEY = ["doc_id", "chunk_no"]
 ANSWER_TEMPLATE = "Use only these passages, and say so if they fall short.\n\n{context}\n\nQuestion: {question}"
 
 
@@ -52,32 +53,41 @@ def vector_corpus_build(
     return corpus.read()
 
 
-def retrieve_context(questions: DataFrame, chunks: DataFrame, encoder: Encoder, template: str, hits: int) -> DataFrame:
-    """For each question, its most similar embedded chunks by cosine, and the template filled with them.
-
-    Questions have item_id and text. ``chunks`` must have been embedded with the same encoder.
-    """
-    asked = questions.where(has_content(F.col("text")))
-    embedding = encoder.embed(F.col("text"), unit_length=False).alias("embedding")
-    found = Search(hits, ["doc_id", "chunk_no"], cosine=True).exact(
-        asked.select(F.col("item_id").alias("query_id"), embedding),
-        chunks.select("doc_id", "chunk_no", "chunk_text", "embedding"),
-    )
-    hit = F.struct("hit_rank", F.concat_ws(":", "doc_id", "chunk_no").alias("source"), "chunk_text")
+def fill_prompts(questions: DataFrame, hits: DataFrame, template: str) -> DataFrame:
+    """For each question with hits, their ``sources`` and ``context``, best first, and the template filled with them."""
+    hit = F.struct("hit_rank", F.concat_ws(":", *CHUNK_KEY).alias("source"), "chunk_text")
     best_first = F.sort_array(F.collect_list(hit))
     return (
-        found.groupBy(F.col("query_id").alias("item_id"))
+        hits.groupBy("item_id")
         .agg(
             F.array_join(best_first["source"], ",").alias("sources"),
-            (-F.min("distance")).alias("best_similarity"),
+            F.max("similarity").alias("best_similarity"),
             F.array_join(best_first["chunk_text"], "\n\n").alias("context"),
         )
-        .join(asked.select("item_id", "text"), "item_id")
+        .join(questions.select("item_id", "text"), "item_id")
         .withColumn("prompt", fill_template(template, {"context": F.col("context"), "question": F.col("text")}))
         .drop("text")
     )
 
 
+def retrieve_context(questions: DataFrame, chunks: DataFrame, encoder: Encoder, template: str, hits: int) -> DataFrame:
+    """For each question, its most similar of all chunks by cosine, and the template filled with them.
+
+    Questions have item_id and text. The search carries only keys and vectors, and texts are joined to its winners.
+    """
+
+    def embedded(text: str) -> Column:
+        # Scaling is left to the search, which does it in double precision.
+        return encoder.embed(F.col(text), unit_length=False).alias("embedding")
+
+    asked = questions.where(has_content(F.col("text")))
+    found = Search(hits, CHUNK_KEY, cosine=True).exact(
+        asked.select(F.col("item_id").alias("query_id"), embedded("text")), chunks.select(*CHUNK_KEY, embedded("chunk_text"))
+    )
+    winners = materialize(found.withColumns({"item_id": F.col("query_id"), "similarity": -F.col("distance")}))
+    return fill_prompts(asked, winners.join(chunks, CHUNK_KEY), template)
+
+
 def retrieval_prompts(
     spark: SparkSession,
     source: str,
@@ -91,9 +101,7 @@ def retrieval_prompts(
     template_path = template_path or f"{new_workspace(spark, 'retrieval')}/prompt.txt"
     template = stored_template(spark, template_path, ANSWER_TEMPLATE)
     documents = spread(load_table(spark, source, "documents").select("doc_id", "text"))
-    slices = slice_documents(documents, size).where(has_content(F.col("chunk_text")))
-    # Scaling is left to the search, which does it in double precision.
-    chunks = slices.withColumn("embedding", encoder.embed(F.col("chunk_text"), unit_length=False))
+    chunks = slice_documents(documents, size).where(has_content(F.col("chunk_text")))
     return retrieve_context(load_table(spark, source, "benchmark"), chunks, encoder, template, hits)
 
 
@@ -103,7 +111,7 @@ def retrieval_answers(
     *,
     encoder: Encoder = DEFAULT_ENCODER,
     template_path: str | None = None,
-    load_model: Callable[[], LanguageModel] = load_extractive_model,
+    load_model: Callable[[], LanguageModel] = load_overlap_model,
 ) -> DataFrame:
     """Have a language model answer every benchmark question from its retrieved context, and name the sources."""
     prompts = retrieval_prompts(spark, source, encoder=encoder, template_path=template_path)

@@ -3,17 +3,18 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.vectors import is_usable_vector
+from lakewright.functions.vectors import from_matrix, is_usable_vector, to_matrix
 from lakewright.operators.aggregates import mean_vectors
 from lakewright.operators.layout import cluster_for_write, spread
 from lakewright.operators.nearest import Search, closest_centroids
 from lakewright.operators.ordering import top_per_group
-from lakewright.sources.commits import CommittedTable
+from lakewright.sources.commits import CommitLog, CommittedTable
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize, new_workspace
 
@@ -43,7 +44,7 @@ def knn_exact(
     )
 
 
-def _learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: int, seed: int) -> np.ndarray:
+def learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: int, seed: int) -> np.ndarray:
     """K-means over the distinct vectors, weighted by their copies, so that copies cannot crowd out starting points."""
     if cells == 1 or vectors.isEmpty():
         return np.zeros((1, dimensions))
@@ -52,15 +53,31 @@ def _learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: in
     return np.array(k_means.fit(points).clusterCenters())
 
 
+def save_centroids(spark: SparkSession, centroids: np.ndarray, folder: str) -> None:
+    """Write centroids as a Parquet table of ``cell`` and ``centroid``."""
+    table = pa.table({"cell": np.arange(len(centroids)), "centroid": from_matrix(centroids)})
+    spark.createDataFrame(table).coalesce(1).write.parquet(folder)
+
+
+def load_centroids(spark: SparkSession, folder: str) -> np.ndarray:
+    """The saved centroids, one row per cell."""
+    return to_matrix(spark.read.parquet(folder).toArrow().sort_by("cell")["centroid"])
+
+
 class VectorIndex:
     """Vectors stored unchanged, in one folder per cell of the nearest centroid.
 
-    The centroids are saved in the same commit as the vectors, so a rebuild replaces both together.
+    The commit of the vectors names the version of the centroids that placed them, so a rebuild replaces both together.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.stored = CommittedTable(spark, f"{root}/vectors")
         self.rejected = CommittedTable(spark, f"{root}/rejected")
+        self._centroids = CommitLog(spark, f"{root}/centroids")
+
+    def centroids(self, version: int | None = None) -> np.ndarray:
+        """The centroids of a version of the index, by default the latest."""
+        return load_centroids(self.stored.spark, self._centroids.get(self.stored.get(version).facts["centroids"]).folder)
 
     def build(self, vectors: DataFrame, dimensions: int, cells: int = 128, passes: int = 10, seed: int = 1) -> None:
         """Index rows of vec_id, embedding and any payload. Incomplete or non-finite vectors are listed as rejected."""
@@ -68,9 +85,11 @@ class VectorIndex:
         if refused.facts["total_rows"]:
             logger.warning("%d vectors are not indexed; see %s", refused.facts["total_rows"], self.rejected.root)
         usable = _usable(vectors, dimensions)
-        centroids = _learn_centroids(usable, dimensions, cells, passes, seed)
+        centroids = learn_centroids(usable, dimensions, cells, passes, seed)
         placed = usable.select("*", F.inline(closest_centroids(F.col("embedding"), centroids, 1)))
-        self.stored.replace(cluster_for_write(placed, ["cell"]), ["cell"], centroids=centroids.tolist())
+        with self._centroids.publish() as saved:
+            save_centroids(vectors.sparkSession, centroids, saved.folder)
+        self.stored.replace(cluster_for_write(placed, ["cell"]), ["cell"], centroids=saved.number)
 
     def search(self, queries: DataFrame, k: int, probes: int, exclude_self: bool = False) -> DataFrame:
         """The ``k`` nearest vectors within each query's ``probes`` nearest cells. Probing all cells is exact.
@@ -78,7 +97,7 @@ class VectorIndex:
         With ``exclude_self``, a vector whose vec_id is the query's own id is no hit.
         """
         commit = self.stored.get()
-        centroids = np.array(commit.facts["centroids"])
+        centroids = self.centroids(commit.number)
         wanted = k + exclude_self
         nearest_cells = closest_centroids(F.col("embedding"), centroids, probes)["cell"].alias("cells")
         asked = spread(_usable(queries, centroids.shape[1]))

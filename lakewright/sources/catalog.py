@@ -3,8 +3,9 @@
 All tables are external. Dropping or replacing one changes the catalog and leaves its files alone.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,13 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from lakewright.operators.layout import cluster_for_write
 from lakewright.sources import files
+from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import CATALOG_PREFIX
 from lakewright.sources.workspace import shared_folder
 
+# Ends the name of a finished table that is about to take another's place.
+_READY = "__ready"
+
 
 def identifier(name: str) -> str:
     """The name, checked to be safe as part of a statement and of a path."""
@@ -50,6 +55,9 @@ class Namespace:
         place = f"LOCATION {_text_literal(files.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {place}")
         self.location = files.from_uri(spark, spark.catalog.getDatabase(name).locationUri)
+        for table in self.tables():
+            if table.endswith(_READY):
+                self._take_over(table.removesuffix(_READY))
 
     @classmethod
     def scratch(cls, spark: SparkSession, job: str) -> "Namespace":
@@ -75,6 +83,15 @@ class Namespace:
         listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def details(self, table: str) -> dict[str, str]:
+        """The ``location`` of a table's folder, and the ``provider`` that is its file format."""
+        described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
+        return {"location": described["location"], "provider": described["provider"].lower()}
+
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which a table is partitioned."""
+        return [column.name for column in self.spark.catalog.listColumns(self.qualified(table)) if column.isPartition]
+
     def read(self, table: str) -> DataFrame:
         """The present content of a table or view, including files added by streams and other sessions."""
         self.spark.catalog.refreshTable(self.qualified(table))
@@ -114,11 +131,45 @@ class Namespace:
         self.create(draft, rows.schema, partition_by)
         try:
             self.append(draft, cluster_for_write(rows, partition_by))
-            self.drop(table)
-            self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {self.qualified(table)}")
+            self._put_in_place(draft, table)
         finally:
             self.drop(draft)
 
+    def register(self, table: str, stored: CommittedTable) -> None:
+        """Make a stored output's present version a plain table, which any engine can read. Repeat it after a write.
+
+        A version that is spread over several loads is first written as one.
+        """
+        self._require_external(table)
+        facts = stored.get().facts
+        if len(facts["loads"]) == 1 and not any(facts["loads"].values()):
+            folder = f"{stored.root}/{next(iter(facts['loads']))}"
+        else:
+            kept = {name: value for name, value in facts.items() if name not in ("operation", "partition_by")}
+            folder = stored.replace(stored.read(), facts["partition_by"], **kept).folder
+        draft = files.unique_name(table)
+        self.create(draft, StructType.fromJson(facts["schema"]), facts["partition_by"], folder=folder)
+        self._put_in_place(draft, table)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
+
+    def _put_in_place(self, draft: str, table: str) -> None:
+        """Once the draft is marked as ready, a stop loses nothing: opening the namespace again finishes the change."""
+        self.drop(table + _READY)
+        self._rename(draft, table + _READY)
+        self._take_over(table)
+
+    def _take_over(self, table: str) -> None:
+        self.drop(table)
+        self._rename(table + _READY, table)
+
+    def move_to(self, table: str, folder: str, partition: Mapping[str, str | None]) -> None:
+        """Point a partition, or a table without any, at another folder."""
+        values = (f"`{key}` = {'NULL' if text is None else _text_literal(text)}" for key, text in partition.items())
+        which = f"PARTITION ({', '.join(values)})" if partition else ""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {which} SET LOCATION {_text_literal(folder)}")
+
     def create_from(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store a query's result as a table unless one of that name exists. True if it was created."""
         if self.has(table):

@@ -11,16 +11,18 @@ renamed, which also suits object stores. Each output has one writer at a time.
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.functions.numbers import first_match
 from lakewright.session import batched_listing, empty_frame
 from lakewright.sources import files
 
@@ -100,11 +102,25 @@ class CommitLog:
             return commit
 
 
+def partition_of_load() -> Column:
+    """The folders between a scanned file and its load; empty in a table without partitions."""
+    return F.regexp_extract("_metadata.file_path", rf".*/{_LOAD_NAME.pattern}/(.*?)[^/]*\z", 1)
+
+
+def is_live_file(merged_below: Mapping[str, int]) -> Column:
+    """Whether a file of a load still counts. Spark applies this to its listing, and opens no other file."""
+    partitions_by_size = defaultdict(list)
+    for partition, size in (merged_below or {}).items():
+        partitions_by_size[size].append(partition)
+    least_sizes = [(partition_of_load().isin(partitions), size) for size, partitions in partitions_by_size.items()]
+    return F.col("_metadata.file_size") >= first_match(least_sizes, 0)
+
+
 class CommittedTable(CommitLog):
     """A Parquet table that is appended to or replaced in commits, and can be read as of any of them.
 
-    Each commit lists the ``loads`` that make up the table. A load maps a folder name to the size from which its files
-    count: 0 at first, and more once compaction has merged its small files into a later load.
+    Each commit lists the ``loads`` that make up the table. With each load's folder name go the partitions of it
+    that compaction has merged into a later load, and the size below which it took their files.
     """
 
     def create(self, schema: StructType, partition_by: Sequence[str] = (), **facts: Any) -> None:
@@ -137,7 +153,7 @@ class CommittedTable(CommitLog):
             commit.facts.update(
                 added_rows=added_rows,
                 total_rows=kept_rows + added_rows,
-                loads=kept | ({commit.name: 0} if added_rows else {}),
+                loads=kept | ({commit.name: {}} if added_rows else {}),
                 partition_by=list(partition_by),
                 schema=rows.schema.jsonValue(),
             )
@@ -154,12 +170,11 @@ class CommittedTable(CommitLog):
     def scans(self, facts: dict[str, Any]) -> list[DataFrame]:
         """The file scans behind a commit. Partitioned loads each have their own tree of folders and their own scan."""
         reader = self.spark.read.schema(StructType.fromJson(facts["schema"]))
-        loads = {f"{self.root}/{name}": least_bytes for name, least_bytes in facts["loads"].items()}
-        file_size = F.col("_metadata.file_size")
+        loads = {f"{self.root}/{name}": merged_below for name, merged_below in facts["loads"].items()}
         with batched_listing(self.spark):
             if not facts["partition_by"] and not any(loads.values()):
                 return [reader.parquet(*loads)]
-            return [reader.parquet(folder).where(file_size >= least_bytes) for folder, least_bytes in loads.items()]
+            return [reader.parquet(folder).where(is_live_file(merged_below)) for folder, merged_below in loads.items()]
 
     def history(self) -> DataFrame:
         """One row per commit: commit_no, operation, added_rows and total_rows."""

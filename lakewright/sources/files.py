@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folder in which a stream's file sink lists the files that count.
+STREAM_LOG = "_spark_metadata"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,12 +57,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The sorted names directly under a folder; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    statuses = system.listStatus(location)
+    return sorted(status.getPath().getName() for status in statuses if not folders_only or status.isDirectory())
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -92,6 +96,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Stream one file, such as a model's weights, to a path that does not exist yet."""
     (source_system, source_path), (target_system, target_path) = _locate(spark, source), _locate(spark, target)

@@ -1,13 +1,15 @@
-"""The stored samples of 8-bit grey PNG images.
+"""The stored samples of grey images: PNG and PGM, or any format whose decoder is supplied.
 
 Spark's image source reads only files, and gamma-converts grey values on the way. Training needs the samples themselves,
 from bytes that may sit in a table or an archive.
 """
 
+import re
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +79,73 @@ def decode_grey(contents: Sequence[bytes | None]) -> list[np.ndarray | None]:
     return [decoded.get(index) for index in range(len(contents))]
 
 
-def grey_pixels(content: Column, height: int, width: int, mean: float = 0.0, std: float = 1.0) -> Column:
+def _encode_pgm(image: np.ndarray) -> bytes:
+    return b"P5\n%d %d\n255\n" % image.shape[::-1] + image.tobytes()
+
+
+def _decode_pgm(content: bytes) -> np.ndarray:
+    header = re.match(rb"P5\s+(\d+)\s+(\d+)\s+255\s", content)
+    return np.frombuffer(content, np.uint8, offset=header.end()).reshape(int(header[2]), int(header[1]))
+
+
+@dataclass(frozen=True)
+class ImageFormat:
+    """The ending of a format's names, a decoder for batches that gives None for what it cannot read, and an encoder.
+
+    An image is a height-by-width array of 8-bit grey values. Only a detector may be given anything else.
+    """
+
+    extension: str
+    decode: Callable[[Sequence[bytes | None]], list[np.ndarray | None]]
+    encode: Callable[[np.ndarray], bytes] | None = None
+
+    @classmethod
+    def of(
+        cls, extension: str, decode: Callable[[bytes], np.ndarray], encode: Callable[[np.ndarray], bytes] | None = None
+    ) -> "ImageFormat":
+        """A format from functions for single images, as image libraries have them. A decoder may raise."""
+
+        def decode_or_none(content: bytes | None) -> np.ndarray | None:
+            try:
+                return None if content is None else decode(content)
+            except Exception:
+                return None
+
+        return cls(extension, lambda contents: list(map(decode_or_none, contents)), encode)
+
+
+GREY_PNG = ImageFormat(".png", decode_grey)
+PGM = ImageFormat.of(".pgm", _decode_pgm, _encode_pgm)
+
+
+def transcoded(content: Column, stored_as: ImageFormat, wanted: ImageFormat) -> Column:
+    """An image in another format; null if the content does not decode."""
+
+    def transcode(contents: pa.Array) -> pa.Array:
+        images = stored_as.decode(contents.to_pylist())
+        return pa.array([None if image is None else wanted.encode(image) for image in images], pa.binary())
+
+    return arrow_function(transcode, "binary")(content)
+
+
+def image_samples(content: Column, image_format: ImageFormat) -> Column:
+    """A struct of an image's ``width``, ``height`` and ``pixels``, row by row; null if the content does not decode."""
+
+    def samples(contents: pa.Array) -> pa.Array:
+        images = image_format.decode(contents.to_pylist())
+        rows = [None if image is None else (*image.shape[::-1], image.ravel().astype(np.int32)) for image in images]
+        return pa.array(rows, pa.struct({"width": pa.int32(), "height": pa.int32(), "pixels": pa.list_(pa.int32())}))
+
+    return arrow_function(samples, "width int, height int, pixels array<int>")(content)
+
+
+def grey_pixels(
+    content: Column, height: int, width: int, mean: float = 0.0, std: float = 1.0, image_format: ImageFormat = GREY_PNG
+) -> Column:
     """An image of exactly this size as floats (value - mean) / std, row by row; null for any other content."""
 
     def to_pixels(contents: pa.Array) -> pa.Array:
-        images = decode_grey(contents.to_pylist())
+        images = image_format.decode(contents.to_pylist())
         fits = np.array([image is not None and image.shape == (height, width) for image in images], bool)
         samples = np.array([image for image, wanted in zip(images, fits) if wanted], np.uint8)
         levels = ((np.arange(256) - mean) / std).astype(np.float32)

@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, reduce
+from itertools import batched
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -20,19 +22,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import arrow_function
-from lakewright.functions.parsing import json_text, parse_json
+from lakewright.functions.parsing import parse_json
 from lakewright.functions.text import utf8_text
+from lakewright.operators.python_stages import map_row_streams
+from lakewright.session import small_frame
 from lakewright.sources import files
 from lakewright.sources.tables import FILE_STREAM_OPTIONS, load_table
+from lakewright.sources.workspace import materialize
 
 OBJECTS_PREFIX = "objects:"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that file systems or Spark's readers treat specially, and the starts of names that Spark takes for hidden.
 _SPECIAL = re.compile(r"[\x00-\x1f%:*?\\\[\]{}]|\A[._]")
+_DRAFT = re.compile(r"\.draft_[0-9a-f]{32}")
 _LONGEST_SEGMENT = 255
 _REQUESTS_AT_ONCE = 8
 _FETCHED_BYTES_PER_BATCH = 32 * 2**20
+# A task gets files of about so many bytes, and opening one costs as much as reading so many.
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_OPEN = 64 * 2**10
+_ENTRY_SCHEMA = "object_name string, size_bytes bigint, modified_micros bigint"
 
 Result = TypeVar("Result")
 
@@ -53,31 +63,78 @@ def bucket_objects(spark: SparkSession, source: str, bucket: str, pattern: str =
     return load_table(spark, source, "bucket_objects").where((F.col("bucket") == bucket) & name_matches(pattern))
 
 
-def _as_objects(scan: DataFrame, root: str) -> DataFrame:
-    prefix = files.qualified(scan.sparkSession, root).rstrip("/")
-    return scan.select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("object_name"),
+def _as_objects(entries: DataFrame, content: Column) -> DataFrame:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return entries.select(
+        "object_name",
         F.lit(None).cast("string").alias("content_type"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        F.timestamp_add("MICROSECOND", "modified_micros", epoch).alias("last_modified"),
         F.lit(None).cast("string").alias("metadata"),
-        F.col("length").alias("size_bytes"),
-        "content",
+        "size_bytes",
+        content.alias("content"),
     )
 
 
+def _entry(name: str, info: pyarrow.fs.FileInfo) -> tuple:
+    return name, info.size, info.mtime_ns // 1000
+
+
 def read_objects(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The matching non-empty files anywhere under a folder, named relative to it.
+    """Every matching file anywhere under a folder, named relative to it, also if it is empty or looks hidden.
 
-    A file is opened only if ``content`` is used, so this also serves as a listing.
+    Tasks list the folders one level at a time. A file is opened only if ``content`` is used, so this is a listing too.
     """
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    return _as_objects(scan, root).where(name_matches(pattern))
+    uri, cores = files.as_uri(spark, root), spark.sparkContext.defaultParallelism
+
+    def list_folders(prefixes: Iterator[tuple]) -> Iterator[tuple]:
+        folder = ObjectFolder(uri)
+        for (prefix,) in prefixes:
+            for info in folder.system.get_file_info(pyarrow.fs.FileSelector(f"{folder.root}/{prefix}")):
+                if info.type == pyarrow.fs.FileType.Directory:
+                    yield f"{prefix}{info.base_name}/", None, None
+                elif info.is_file and not _DRAFT.fullmatch(info.base_name):
+                    yield _entry(prefix + info.base_name, info)
+
+    is_folder, weight = F.col("size_bytes").isNull(), F.when(name_matches(pattern), F.col("size_bytes") + _BYTES_PER_OPEN)
+    folders, folder_count, levels, total_weight = small_frame(spark, [("",)], "object_name string"), 1, [], 0
+    while folder_count:
+        level = materialize(map_row_streams(folders.repartition(min(folder_count, cores)), list_folders, _ENTRY_SCHEMA))
+        folder_count, level_weight = level.agg(F.count_if(is_folder), F.sum(weight)).first()
+        folders, total_weight = level.where(is_folder).select("object_name"), total_weight + (level_weight or 0)
+        levels.append(level.where(~is_folder & name_matches(pattern)))
+    listing = reduce(DataFrame.unionByName, levels).repartition(max(cores, total_weight // _BYTES_PER_TASK), "object_name")
+    return _as_objects(listing, _fetcher(uri, ObjectFolder.read_file)("object_name"))
+
+
+def named_objects(names: DataFrame, root: str) -> DataFrame:
+    """The objects under a folder with these names, without a listing. A name without a file has nulls."""
+    uri = files.as_uri(names.sparkSession, root)
+
+    def fetch_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        folder = ObjectFolder(uri)
+
+        def fetch(name: str) -> tuple:
+            path, info = folder.find(name)
+            return (*_entry(name, info), folder.read_file(path)) if info.is_file else (name, None, None, None)
+
+        for some in batched(rows, 1024):
+            yield from folder.for_each(fetch, [name for (name,) in some])
+
+    fetched = map_row_streams(names.select("object_name"), fetch_all, f"{_ENTRY_SCHEMA}, content binary")
+    return _as_objects(fetched, F.col("content"))
 
 
 def stream_objects(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
-    """The present and future files under a folder as a stream of objects, each file once."""
+    """The present and future files under a folder as a stream of objects, each file once.
+
+    As in any Spark file stream, an empty file is no delivery, and a name that starts with ``_`` or ``.`` marks an
+    upload that is still under way.
+    """
     options = FILE_STREAM_OPTIONS | {"recursiveFileLookup": True, "pathGlobFilter": file_pattern}
-    return _as_objects(spark.readStream.load(root, "binaryFile", FILE_SCHEMA, **options), root)
+    scan = spark.readStream.load(root, "binaryFile", FILE_SCHEMA, **options).withColumnRenamed("length", "size_bytes")
+    name = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    entries = scan.withColumns({"object_name": name, "modified_micros": F.unix_micros("modificationTime")})
+    return _as_objects(entries, F.col("content"))
 
 
 def object_text() -> Column:
@@ -87,7 +144,7 @@ def object_text() -> Column:
 
 def metadata_field(name: str) -> Column:
     """One field of an object's JSON metadata; null if it is absent or the metadata is unreadable."""
-    return json_text(parse_json(F.col("metadata")), f"$.{name}")
+    return parse_json(F.col("metadata"), f"`{name}` string")[name]
 
 
 def text_lines(texts: DataFrame, text: Column, *keep: Column | str) -> DataFrame:
@@ -117,6 +174,13 @@ def storage_key(name: str) -> str:
     return "/".join(map(safe, name.split("/")))
 
 
+def verbatim_key(name: str) -> str:
+    """The name itself, if a file inside a folder can have it, and otherwise its ``storage_key``."""
+    segments = name.split("/")
+    is_plain = all(each not in ("", ".", "..") and len(each.encode()) <= _LONGEST_SEGMENT for each in segments)
+    return name if is_plain and "\0" not in name else storage_key(name)
+
+
 class ObjectFolder:
     """Single objects under a root, for use inside tasks."""
 
@@ -133,14 +197,25 @@ class ObjectFolder:
             for start in range(0, len(arguments[0]), _REQUESTS_AT_ONCE):
                 yield from pool.map(request, *(values[start : start + _REQUESTS_AT_ONCE] for values in arguments))
 
-    def read(self, name: str) -> bytes:
-        """The object's bytes."""
-        with self.system.open_input_stream(f"{self.root}/{storage_key(name)}", compression=None) as stream:
+    def find(self, name: str) -> tuple[str, pyarrow.fs.FileInfo]:
+        """The path of an object, which is its name if that is a file inside the folder and else its storage key."""
+        for path in dict.fromkeys([verbatim_key(name), storage_key(name)]):
+            if (info := self.system.get_file_info(f"{self.root}/{path}")).is_file:
+                break
+        return path, info
+
+    def read_file(self, path: str) -> bytes:
+        """The bytes of the file at a path that a listing or ``find`` has given."""
+        with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
             return stream.read()
 
-    def write(self, name: str, content: bytes) -> None:
+    def read(self, name: str) -> bytes:
+        """The bytes that ``write`` stored under a name."""
+        return self.read_file(storage_key(name))
+
+    def write(self, name: str, content: bytes, key: Callable[[str], str] = storage_key) -> None:
         """Store an object so that it appears whole or not at all, however often a task is retried."""
-        with self._upload_path(f"{self.root}/{storage_key(name)}") as path:
+        with self._upload_path(f"{self.root}/{key(name)}") as path:
             with self.system.open_output_stream(path, compression=None) as stream:
                 stream.write(content)
 
@@ -157,34 +232,33 @@ class ObjectFolder:
         self.system.move(draft, path)
 
 
-def put_objects(rows: DataFrame, root: str, name: str, content: str) -> DataFrame:
+def put_objects(rows: DataFrame, root: str, name: str, content: str, verbatim: bool = False) -> DataFrame:
     """The same rows, each passed on once its text or bytes in column ``content`` are stored under its ``name``.
 
     Nothing is written until the result is, so whatever manifest or table it goes to lists only objects that exist.
-    Writing an object again is harmless, and a row without content writes none.
+    Writing an object again is harmless, and a row without content writes none. With ``verbatim``, names that Spark's
+    own readers would pass over are not escaped.
     """
     uri = files.as_uri(rows.sparkSession, root)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = ObjectFolder(uri)
+        write = partial(folder.write, key=verbatim_key if verbatim else storage_key)
         for batch in batches:
             filled = batch.filter(batch[content].is_valid())
             bodies = filled[content].cast(pa.large_binary()).to_pylist()
-            list(folder.for_each(folder.write, filled[name].to_pylist(), bodies))
+            list(folder.for_each(write, filled[name].to_pylist(), bodies))
             yield batch
 
     return rows.mapInArrow(put, rows.schema)
 
 
-def fetch_object(spark: SparkSession, root: str, name: Column) -> Column:
-    """The bytes that ``put_objects`` stored under a name. Reading by manifest needs no listing of the folder."""
-    uri = files.as_uri(spark, root)
-
+def _fetcher(uri: str, read: Callable[[ObjectFolder, str], bytes]) -> Callable[[Column | str], Column]:
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = ObjectFolder(uri)
         for names in batches:
             bodies, size = [], 0
-            for body in folder.for_each(folder.read, names.to_pylist()):
+            for body in folder.for_each(lambda name: read(folder, name), names.to_pylist()):
                 if size >= _FETCHED_BYTES_PER_BATCH:
                     yield pa.array(bodies, pa.binary())
                     bodies, size = [], 0
@@ -192,4 +266,18 @@ def fetch_object(spark: SparkSession, root: str, name: Column) -> Column:
                 size += len(body)
             yield pa.array(bodies, pa.binary())
 
-    return arrow_function(fetch, "binary")(name)
+    return F.arrow_udf(fetch, "binary")
+
+
+def fetch_object(spark: SparkSession, root: str, name: Column) -> Column:
+    """The bytes that ``put_objects`` stored under a name. Reading by manifest needs no listing of the folder."""
+    return _fetcher(files.as_uri(spark, root), ObjectFolder.read).asNondeterministic()(name)
+
+
+def storage_key_of(name: Column) -> Column:
+    """The ``storage_key`` of each name."""
+
+    def keys(names: pa.Array) -> pa.Array:
+        return pa.array(map(storage_key, names.to_pylist()), names.type)
+
+    return arrow_function(keys, "string")(name)

@@ -1,10 +1,9 @@
-"""The lines of text in word-processor files and simple PDFs, using only the standard library.
+"""Unpacking stored documents: the blocks of a DOCX file, and the content streams of a plain PDF.
 
-These readers cover plainly generated documents and refuse what they cannot read faithfully. A full parser can be
-supplied in their place: any function from bytes to ``TextLine`` rows.
+Neither interprets a page. Any other kind of document needs a supplied parser: a function from bytes to ``TextLine``
+rows, such as a wrapper around a PDF library.
 """
 
-import codecs
 import io
 import re
 import zipfile
@@ -13,13 +12,20 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+# The kind of a row whose text is a whole page's drawing commands.
+DRAWING = "drawing"
+
 
 class TextLine(NamedTuple):
-    """A line in reading order. A format with structure gives each block's ``kind``; one without gives geometry."""
+    """A piece of a document. A format with structure gives blocks in order, each with its ``kind``.
+
+    One without gives strings in any order, with their place in points from the page's lower left corner.
+    """
 
     page: int
     text: str
     kind: str | None = None
+    left: float | None = None
     baseline: float | None = None
     font_size: float | None = None
 
@@ -27,24 +33,21 @@ class TextLine(NamedTuple):
 Parser = Callable[[bytes], Iterable[TextLine]]
 
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
-_PDF_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
-_PDF_TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[\dA-Fa-f\s]*>|/?[^\s/\[\]()<>]+", re.DOTALL)
-
-# A kerning step, in thousandths of the font size, from which it stands for a space.
-_WORD_GAP = 200
 
 
-def docx_lines(content: bytes) -> Iterator[TextLine]:
-    """The headings, list items, paragraphs and tables of a DOCX file. Pages are counted by explicit breaks."""
+def docx_blocks(content: bytes) -> Iterator[TextLine]:
+    """The headings, notes, list items, paragraphs and tables of a DOCX file. Pages are counted by explicit breaks."""
 
     def text_of(element: ElementTree.Element) -> str:
         parts = (part for part in element.iter() if part.tag.removeprefix(_WORD) in ("t", "p", "tab", "br"))
         return "".join(part.text or "" if part.tag == f"{_WORD}t" else " " for part in parts).strip()
 
     def kind_of(paragraph: ElementTree.Element) -> str:
-        styles = (style.get(f"{_WORD}val", "") for style in paragraph.iter(f"{_WORD}pStyle"))
-        if any(style.startswith(("Heading", "Title")) for style in styles):
+        style = "".join(each.get(f"{_WORD}val", "") for each in paragraph.iter(f"{_WORD}pStyle"))
+        if style.startswith(("Heading", "Title")):
             return "heading"
+        if style == "Note":
+            return "note"
         return "text" if paragraph.find(f".//{_WORD}numPr") is None else "list_item"
 
     with zipfile.ZipFile(io.BytesIO(content)) as package:
@@ -59,61 +62,30 @@ def docx_lines(content: bytes) -> Iterator[TextLine]:
         page += sum(mark.get(f"{_WORD}type") == "page" for mark in block.iter(f"{_WORD}br"))
 
 
-def _page_contents(content: bytes) -> Iterator[bytes]:
-    objects = {number: (entries, stream) for number, entries, stream in _PDF_OBJECT.findall(content)}
-    if b"/Encrypt" in content or any(re.search(rb"/(ObjStm|Type0)\b", entries) for entries, _ in objects.values()):
-        raise ValueError("encryption, object streams and composite fonts need a full PDF parser")
+def pdf_drawings(content: bytes) -> Iterator[TextLine]:
+    """Each page's content stream, from a complete PDF whose fonts all have the WinAnsi encoding."""
+    if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
+        raise ValueError("not a complete PDF")
+    _, *parts = re.split(rb"(?m)^(\d+) \d+ obj\b", content)
+    objects = {number: re.split(rb"stream\r?\n", body, maxsplit=1) for number, body in zip(parts[::2], parts[1::2])}
+    entries = b" ".join(each[0] for each in objects.values())
+    if re.search(rb"/(Encrypt|ObjStm)\b", entries) or entries.count(b"/BaseFont") != entries.count(b"/WinAnsiEncoding"):
+        raise ValueError("encryption, object streams and other font encodings need a supplied parser")
 
-    def linked(entries: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
-        values = re.findall(rb"/" + key + rb"\s*(\[.*?\]|\d+\s+\d+\s+R)", entries, re.DOTALL)
-        return [objects[number] for value in values[-1:] for number in re.findall(rb"(\d+)\s+\d+\s+R", value)]
+    def linked(node: bytes, key: bytes) -> list[list[bytes]]:
+        values = re.findall(rb"/" + key + rb"\s*(\[[\d\sR]*\]|\d+ \d+ R)", node)
+        return [objects[number] for value in values[-1:] for number in re.findall(rb"(\d+) \d+ R", value)]
 
     def pages(node: bytes) -> Iterator[bytes]:
         if b"/Kids" not in node:
-            parts = linked(node, b"Contents")
-            yield b"\n".join(zlib.decompress(data) if b"/Filter" in entries else data for entries, data in parts)
-        for kid, _ in linked(node, b"Kids"):
+            streams = ((b"/Filter" in head, data.rpartition(b"endstream")[0]) for head, data in linked(node, b"Contents"))
+            yield b"\n".join(zlib.decompress(data) if is_packed else data for is_packed, data in streams)
+        for (kid,) in linked(node, b"Kids"):
             yield from pages(kid)
 
-    ((catalog, _),) = linked(content, b"Root")
-    ((page_tree, _),) = linked(catalog, b"Pages")
-    return pages(page_tree)
-
-
-def _shown_text(operand: bytes) -> str:
-    if operand.startswith(b"("):
-        unescaped = re.sub(rb"\\(.)", lambda pair: pair[1] if pair[1] in b"()" else pair[0], operand[1:-1])
-        return codecs.escape_decode(unescaped)[0].decode("cp1252", "replace")
-    if operand.startswith(b"<"):
-        return bytes.fromhex(operand[1:-1].decode()).decode("cp1252", "replace")
-    return " " if float(operand) < -_WORD_GAP else ""
-
-
-def pdf_lines(content: bytes) -> Iterator[TextLine]:
-    """Each run of text in a PDF with 8-bit fonts, with its baseline and font size."""
-    for page, drawing in enumerate(_page_contents(content), 1):
-        operands, baseline, scale, size, leading = [], 0.0, 1.0, 0.0, 0.0
-        for token in _PDF_TOKEN.findall(drawing):
-            if not token[:1].isalpha() and token != b"'":
-                operands.append(token)
-                continue
-            match token:
-                case b"BT":
-                    baseline, scale = 0.0, 1.0
-                case b"Tm":
-                    baseline, scale = float(operands[5]), float(operands[3])
-                case b"Tf":
-                    size = float(operands[1])
-                case b"TL":
-                    leading = float(operands[0])
-                case b"Td" | b"TD":
-                    baseline += float(operands[1]) * scale
-                    leading = -float(operands[1]) if token == b"TD" else leading
-                case b"T*" | b"'":
-                    baseline -= leading * scale
-            if token in (b"Tj", b"TJ", b"'"):
-                yield TextLine(page, "".join(map(_shown_text, operands)), None, baseline, abs(size * scale))
-            operands = []
-
-
-PARSERS: dict[str, Parser] = {".docx": docx_lines, ".pdf": pdf_lines}
+    ((catalog,),) = linked(content, b"Root")
+    ((page_tree,),) = linked(catalog, b"Pages")
+    return (TextLine(page, drawing.decode("cp1252"), DRAWING) for page, drawing in enumerate(pages(page_tree), 1))
+
+
+PARSERS: dict[str, Parser] = {".docx": docx_blocks, ".pdf": pdf_drawings}

@@ -62,6 +62,8 @@ LAKE_SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "office_files": "file_id bigint, object_name string, content_type string, metadata string, content binary",
+    "subword_vocab": "token_id bigint, token string",
 }
 
 TABLE_SCHEMAS = RETAIL_SCHEMAS | ORDER_SCHEMAS | LAKE_SCHEMAS

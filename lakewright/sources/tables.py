@@ -5,9 +5,7 @@ tables registered in the session's catalog.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakewright.functions.text import percent_decode
 from lakewright.sources import files
 from lakewright.sources.schemas import TABLE_SCHEMAS
 
@@ -43,9 +41,3 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches a file or a folder.
     return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
-
-
-def read_tagged_parquet(spark: SparkSession, paths: list[str], tag: str) -> DataFrame:
-    """Several Parquet files as one table, with each row's file name, less its extension, in column ``tag``."""
-    stem = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*\z", "")
-    return spark.read.parquet(*paths).withColumn(tag, percent_decode(stem))

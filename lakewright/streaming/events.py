@@ -9,40 +9,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.evaluation import once
 from lakewright.functions.numbers import first_match
-from lakewright.functions.parsing import json_array, json_object, json_text, json_whole, parse_json
+from lakewright.functions.parsing import is_json, json_fields, parse_json, parse_whole
 from lakewright.operators.aggregates import first_per_key
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import new_workspace
-from lakewright.streaming.sinks import KeyedTable, StreamRun, wait_for
+from lakewright.streaming.keyed_table import KeyedTable
+from lakewright.streaming.sinks import StreamRun, wait_for
+
+# Records are taken as text first, so that one of another shape does not spoil the rest.
+_PAYLOAD = """
+    Records array<string>, event_type string,
+    data struct<bucket_name: string, file_name: string, file_size: string>"""
+_RECORD = "eventName string, s3 struct<bucket: struct<name: string>, object: struct<key: string, size: string>>"
 
 
 def _parsed(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumn("document", once(parse_json(F.col("payload"))))
+    return deliveries.withColumn("document", once(parse_json(F.col("payload"), _PAYLOAD)))
 
 
-def _entry(document: Column, event: str, bucket: str, name: str, size: str) -> Column:
-    return F.struct(
-        json_text(document, event).alias("event_name"),
-        json_text(document, bucket).alias("bucket"),
-        json_text(document, name).alias("object_name"),
-        json_whole(document, size).alias("size_bytes"),
-    )
+def _entry(event: Column, bucket: Column, name: Column, size: Column) -> Column:
+    size_bytes = parse_whole(size).alias("size_bytes")
+    return F.struct(event.alias("event_name"), bucket.alias("bucket"), name.alias("object_name"), size_bytes)
 
 
 def _notification_entries() -> Column:
     def entry(record: Column) -> Column:
-        return _entry(record, "$.eventName", "$.s3.bucket.name", "$.s3.object.key", "$.s3.object.size")
+        return _entry(record.eventName, record.s3.bucket["name"], record.s3.object.key, record.s3.object.size)
 
-    return F.transform(json_array(F.col("document"), "$.Records"), entry)
+    return F.transform(F.transform("document.Records", lambda text: json_fields(text, _RECORD)), entry)
 
 
 def _entries() -> Column:
     """What a parsed delivery of either shape says; null if it has neither shape."""
-    document = F.col("document")
-    file_event = _entry(document, "$.event_type", "$.data.bucket_name", "$.data.file_name", "$.data.file_size")
-    is_file_event = json_object(document, "$.data").isNotNull()
-    return F.coalesce(_notification_entries(), F.when(is_file_event, F.array(file_event)))
+    data = F.col("document.data")
+    file_event = _entry(F.col("document.event_type"), data.bucket_name, data.file_name, data.file_size)
+    return F.coalesce(_notification_entries(), F.when(data.isNotNull(), F.array(file_event)))
 
 
 def log_entries(deliveries: DataFrame) -> DataFrame:
@@ -53,14 +55,13 @@ def log_entries(deliveries: DataFrame) -> DataFrame:
 
 def unusable_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that give no log entry, with the ``reason``."""
-    document = F.col("document")
-    records = F.array_size(json_array(document, "$.Records"))
+    records = F.array_size("document.Records")
     reason = first_match(
         [
             (F.col("payload").isNull(), "no payload"),
-            (document.isNull(), "invalid JSON"),
+            (F.col("document").isNull() & ~is_json(F.col("payload")), "invalid JSON"),
             (records == 0, "no records"),
-            (records.isNull() & json_object(document, "$.data").isNull(), "unknown shape"),
+            (records.isNull() & F.col("document.data").isNull(), "unknown shape"),
         ]
     )
     return _parsed(deliveries).withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("document")
@@ -95,20 +96,14 @@ def latest_events(spark: SparkSession, output: str) -> KeyedTable:
     def keep_latest(events: DataFrame) -> DataFrame:
         return first_per_key(events, ["file_name"], ["event_ts", "event_id"], last=True)
 
-    return KeyedTable(spark, f"{output}/latest", keep_latest)
+    return KeyedTable(spark, f"{output}/latest", ["file_name"], keep_latest)
 
 
 def start_latest_events(deliveries: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:
     """Upsert each file event into the table of latest events. A deletion is an event like any other."""
-    document = F.col("document")
-    events = _parsed(deliveries).select(
-        json_text(document, "$.data.file_name").alias("file_name"),
-        "event_id",
-        "event_ts",
-        json_text(document, "$.event_type").alias("event_type"),
-        json_text(document, "$.data.bucket_name").alias("bucket_name"),
-        json_text(document, "$.data.file_size").alias("file_size"),
-    )
+    data = F.col("document.data")
+    name, bucket, size = (data[field].alias(field) for field in ("file_name", "bucket_name", "file_size"))
+    events = _parsed(deliveries).select(name, "event_id", "event_ts", "document.event_type", bucket, size)
     table = latest_events(deliveries.sparkSession, output)
     return [run.to_keyed_table(events.where(F.col("file_name").isNotNull()), "latest", table)]
 

@@ -1,0 +1,93 @@
+"""A stored table with one row per key that a stream keeps up to date."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakewright.operators.joins import join_groups
+from lakewright.session import empty_frame
+from lakewright.sources.commits import CommitLog
+
+# The bucket of the rows that a fold leaves pending.
+_PENDING = -1
+
+
+class KeyedTable:
+    """Keys are hashed into buckets. Each bucket has a folded base, and recent batches are pending beside them all.
+
+    ``merge`` reduces rows to one per key, and must give the same result when applied to its own outputs. A batch costs
+    only its own size: it is reduced and appended. After ``fold_after`` batches the pending rows are merged with each
+    other, and with the base of only those buckets in which they have grown to ``fold_share`` of it. No key is held in
+    streaming state, so neither the number of keys nor the lateness of rows is limited.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        fold_after: int = 32,
+        fold_share: float = 0.1,
+        buckets: int = 64,
+    ):
+        self.stored = CommitLog(spark, root)
+        self.keys, self.merge = keys, merge
+        self.fold_after, self.fold_share, self.buckets = fold_after, fold_share, buckets
+
+    def create(self, rows: DataFrame) -> None:
+        """Make the table for such rows exist, empty, unless it does. This fixes its number of buckets."""
+        if not self.stored.exists():
+            schema = self.merge(rows).schema.jsonValue()
+            self.stored.record(schema=schema, buckets=self.buckets, stream=None, batch_no=-1, bases={}, pending=[])
+
+    def _scan(self, facts: dict, folders: Sequence[str]) -> DataFrame:
+        spark, schema = self.stored.spark, StructType.fromJson(facts["schema"])
+        paths = [f"{self.stored.root}/{folder}" for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+
+    def upsert(self, batch: DataFrame, stream: str, batch_no: int) -> None:
+        """Merge in one batch of a stream, unless it has been merged before."""
+        self.create(batch)
+        last = self.stored.get().facts
+        if last["stream"] not in (None, stream):
+            raise RuntimeError(f"{self.stored.root} is fed from another checkpoint, with the id {last['stream']}")
+        if batch_no <= last["batch_no"]:
+            return
+        with self.stored.publish(**last | {"stream": stream, "batch_no": batch_no}) as commit:
+            facts = commit.facts
+            self.merge(batch).write.parquet(f"{commit.folder}/batch")
+            facts["pending"].append(f"{commit.name}/batch")
+            if len(facts["pending"]) > self.fold_after:
+                self._fold(facts, f"{commit.name}/folded")
+            folders = [*facts["pending"], *(base["folder"] for base in facts["bases"].values())]
+            facts["loads"] = sorted({folder.partition("/")[0] for folder in folders})
+
+    def _fold(self, facts: dict, folder: str) -> None:
+        bucket, bases = F.pmod(F.xxhash64(*self.keys), F.lit(facts["buckets"])), facts["bases"]
+        pending, path = self._scan(facts, facts["pending"]), f"{self.stored.root}/{folder}"
+        base_rows = {int(number): base["rows"] for number, base in bases.items()}
+        counts = pending.groupBy(bucket).count().collect()
+        due = [number for number, rows in counts if rows >= self.fold_share * base_rows.get(number, 0)]
+        old = self._scan(facts, [bases[str(number)]["folder"] for number in due if number in base_rows])
+        merged = self.merge(pending.unionByName(old))
+        placed = merged.withColumn("key_bucket", F.when(bucket.isin(due), bucket).otherwise(_PENDING))
+        placed.hint("rebalance", "key_bucket").write.partitionBy("key_bucket").parquet(path)
+        facts["pending"] = []
+        for number, rows in self.stored.spark.read.load(path, "parquet", placed.schema).groupBy("key_bucket").count().collect():
+            if number == _PENDING:
+                facts["pending"].append(f"{folder}/key_bucket={number}")
+            else:
+                bases[str(number)] = {"folder": f"{folder}/key_bucket={number}", "rows": rows}
+
+    def read(self) -> DataFrame:
+        """The present row of every key. Only the keys with pending rows are merged."""
+        facts = self.stored.get().facts
+        pending = self._scan(facts, facts["pending"])
+        if not facts["bases"]:
+            return self.merge(pending) if len(facts["pending"]) > 1 else pending
+        base, keys = self._scan(facts, [each["folder"] for each in facts["bases"].values()]), pending.select(*self.keys)
+        touched, untouched = (join_groups(base, keys, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self.merge(touched.unionByName(pending)))

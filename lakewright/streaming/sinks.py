@@ -4,12 +4,13 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
-from lakewright.sources.commits import CommittedTable
+from lakewright.streaming.keyed_table import KeyedTable
+from lakewright.streaming.upkeep import finish_log_exchange
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,13 @@ class StreamRun:
 
     def to_folder(self, rows: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a folder of Snappy-compressed Parquet."""
+        finish_log_exchange(rows.sparkSession, folder)
         return self._writer(rows, name).start(folder, "parquet", partitionBy=list(partition_by), compression="snappy")
 
     def to_table(self, rows: DataFrame, namespace: Namespace, table: str) -> StreamingQuery:
         """Append the stream to a catalog table, which is created, or given the columns it lacks, first."""
         namespace.create(table, rows.schema)
+        finish_log_exchange(rows.sparkSession, namespace.details(table)["location"])
         present = namespace.read(table).dtypes
         for column in rows.dtypes:
             if column not in present:
@@ -49,7 +52,7 @@ class StreamRun:
         """Hand each batch to a function. The last batch may be handed over again after a failure."""
         return self._writer(rows, name).foreachBatch(handle).start()
 
-    def to_keyed_table(self, rows: DataFrame, name: str, table: "KeyedTable") -> StreamingQuery:
+    def to_keyed_table(self, rows: DataFrame, name: str, table: KeyedTable) -> StreamingQuery:
         """Merge each batch into a table with one row per key, which exists from the start."""
 
         def upsert(batch: DataFrame, batch_no: int) -> None:
@@ -57,7 +60,7 @@ class StreamRun:
             about = files.read_text(batch.sparkSession, f"{self.checkpoint}/{name}/metadata")
             table.upsert(batch, json.loads(about)["id"], batch_no)
 
-        table.stored.create(table.merge(rows).schema, stream=None, batch_no=-1)
+        table.create(rows)
         return self.for_each_batch(rows, name, upsert)
 
 
@@ -70,36 +73,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-class KeyedTable:
-    """A stored table with one row per key that a stream keeps up to date.
-
-    ``merge`` reduces rows to one per key, and must give the same result when applied to its own outputs. A batch costs
-    only its own size: it is reduced and appended, reading merges what has been appended, and every so often that merge
-    is stored. No key is held in streaming state, so neither the number of keys nor the lateness of rows is limited.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], fold_after: int = 32):
-        self.stored = CommittedTable(spark, root)
-        self.merge = merge
-        self.fold_after = fold_after
-
-    def upsert(self, batch: DataFrame, stream: str, batch_no: int) -> None:
-        """Merge in one batch of a stream, unless it has been merged before."""
-        if self.stored.exists():
-            last = self.stored.get().facts
-            if last["stream"] not in (None, stream):
-                raise RuntimeError(f"{self.stored.root} is fed from another checkpoint, with the id {last['stream']}")
-            if batch_no <= last["batch_no"]:
-                return
-            if len(last["loads"]) >= self.fold_after:
-                self.stored.replace(self.merge(batch.unionByName(self.stored.read())), stream=stream, batch_no=batch_no)
-                return
-        self.stored.append(self.merge(batch), stream=stream, batch_no=batch_no)
-
-    def read(self) -> DataFrame:
-        """The present row of every key."""
-        latest = self.stored.get()
-        rows = self.stored.read(latest.number)
-        return self.merge(rows) if len(latest.facts["loads"]) > 1 else rows

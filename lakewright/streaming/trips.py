@@ -24,7 +24,8 @@ from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.objects import bucket_objects
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import materialize, new_workspace
-from lakewright.streaming.sinks import KeyedTable, StreamRun, wait_for
+from lakewright.streaming.keyed_table import KeyedTable
+from lakewright.streaming.sinks import StreamRun, wait_for
 from lakewright.streaming.topics import publish_to_folder
 
 logger = logging.getLogger(__name__)
@@ -76,10 +77,21 @@ def _encoded(lines: DataFrame, *keep: Column | str) -> DataFrame:
     return lines.where(TRIP_FILE.fits & ~_has_bad_long()).select(*keep, message.alias("msg_value"))
 
 
+def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return TRIP_FILE.with_fields(lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
 def encode_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The messages for the trips in a folder's CSV files. Files are read in blocks, so they may be of any size."""
-    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).toDF("line")
-    return _encoded(TRIP_FILE.with_fields(lines))
+    return _encoded(_folder_lines(spark, folder))
+
+
+def rejected_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file``, ``line`` and ``reason`` of every line, headers aside, that ``encode_trip_folder`` leaves out."""
+    reason = first_match([(~TRIP_FILE.fits, f"expected {len(TRIP)} fields"), (_has_bad_long(), "not a whole number")])
+    lines = _folder_lines(spark, folder).where(F.col("line") != ",".join(TRIP))
+    return lines.select("file", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def trip_topic_publish(
@@ -214,7 +226,7 @@ def revenue_summary(spark: SparkSession, output: str) -> KeyedTable:
             F.sum("trips").alias("trips"), total("revenue", as_type=WIDE_MONEY).alias("revenue")
         )
 
-    return KeyedTable(spark, f"{output}/summary", add_up)
+    return KeyedTable(spark, f"{output}/summary", ["pickup_date", "pu_location_id"], add_up)
 
 
 def start_daily_revenue(messages: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:

@@ -1,0 +1,98 @@
+"""Merging the small files of a stream's append sink, while the stream is stopped.
+
+A file sink consists of the files that its log names. Merged files are put beside the old ones, where they do not count
+yet, and a log that names them instead is prepared. Two renames then exchange the logs. The batch numbers stay the same,
+so the stream goes on from its checkpoint.
+
+If a stop falls between the renames, a plain read fails rather than give wrong rows, and the next start of the stream or
+of a compaction completes the exchange. Old files and logs are left in place.
+"""
+
+import json
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from lakewright.plans.lakehouse.compaction import TARGET_FILE_BYTES, merge_plan, planned_folders, write_merged
+from lakewright.session import small_frame
+from lakewright.sources import files
+
+_NEXT_LOG = "next_log"
+_LOG_FILE = re.compile(r"(\d+)(\.compact)?")
+
+
+def finish_log_exchange(spark: SparkSession, sink: str) -> None:
+    """Complete a compaction that was stopped after it had prepared its log."""
+    log, prepared = f"{sink}/{files.STREAM_LOG}", f"{sink}/{_NEXT_LOG}"
+    if files.exists(spark, prepared):
+        if files.exists(spark, log):
+            files.rename(spark, log, files.unique_name(log))
+        files.rename(spark, prepared, log)
+
+
+def _read_log(spark: SparkSession, log: str) -> tuple[list[str], list[dict]]:
+    """The names of a log's files in the order of their batches, and the entries of the data files that count."""
+    names = sorted(filter(_LOG_FILE.fullmatch, files.list_names(spark, log)), key=lambda name: int(name.split(".")[0]))
+    last_summary = max((at for at, name in enumerate(names) if name.endswith(".compact")), default=0)
+    entries = []
+    for name in names[last_summary:]:
+        version, *lines = files.read_text(spark, f"{log}/{name}").split("\n")
+        if version != "v1":
+            raise ValueError(f"{log} has the unknown format {version}")
+        entries += map(json.loads, filter(None, lines))
+    return names, entries
+
+
+def _folder_of(entry: dict) -> str:
+    """An entry's folder, spelled as a scan spells it."""
+    return re.sub(r"\A(\w+):///", r"\1:/", entry["path"]).rpartition("/")[0]
+
+
+def compact_sink(spark: SparkSession, sink: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the files below the target size in the partitions of a Parquet sink that gain by it.
+
+    Returns the files that no longer count, for whoever wants to remove them.
+    """
+    sink = files.qualified(spark, sink)
+    finish_log_exchange(spark, sink)
+    batches, entries = _read_log(spark, f"{sink}/{files.STREAM_LOG}")
+    small = [entry for entry in entries if entry["size"] < target_bytes]
+    if not small:
+        return []
+
+    # Partition values are taken as text, so that every folder keeps its exact name.
+    depth = files.from_uri(spark, _folder_of(small[0])).removeprefix(sink).count("/")
+    keys = [part.partition("=")[0] for part in _folder_of(small[0]).rsplit("/", depth)[1:]]
+
+    def values_of(entry: dict) -> list[str | None]:
+        values = (unquote(unquote(part.partition("=")[2])) for part in _folder_of(entry).rsplit("/", depth)[1:])
+        return [None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values]
+
+    columns = "".join(f"`{key}` string, " for key in keys) + "folder string, length bigint"
+    listing = small_frame(spark, [(*values_of(each), _folder_of(each), each["size"]) for each in small], columns)
+    plan = merge_plan(listing, keys, target_bytes)
+    merged_folders = set(planned_folders(plan))
+    if not merged_folders:
+        return []
+
+    schema = spark.read.parquet(sink, mergeSchema=True).withColumns(dict.fromkeys(keys, F.lit(""))).schema.toNullable()
+    scan = spark.read.schema(schema).parquet(sink).where(F.col("_metadata.file_size") < target_bytes)
+    draft = f"{sink}/{files.unique_name('_merging')}"
+    written = write_merged([scan], plan, keys, f"{draft}/files")
+
+    replaced = {entry["path"] for entry in small if _folder_of(entry) in merged_folders}
+    current = [entry for entry in entries if entry["path"] not in replaced]
+    for path in (files.from_uri(spark, uri) for uri in written.inputFiles()):
+        placed = sink + path.removeprefix(f"{draft}/files")
+        files.rename(spark, path, placed)
+        current.append(small[-1] | {"path": files.as_uri(spark, placed), "size": files.total_bytes(spark, placed)})
+    for name in batches:
+        lines = map(json.dumps, current if name == batches[-1] else [])
+        files.create_text(spark, f"{draft}/log/{name}", "\n".join(["v1", *lines]))
+    if _read_log(spark, f"{sink}/{files.STREAM_LOG}")[0] != batches:
+        raise RuntimeError(f"a stream has written to {sink} during its compaction")
+    files.rename(spark, f"{draft}/log", f"{sink}/{_NEXT_LOG}")
+    finish_log_exchange(spark, sink)
+    return sorted(files.from_uri(spark, uri) for uri in replaced)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +13,17 @@ from lakewright.operators.extraction import NO_EXTRACTORS, Extractors, extract_t
 from lakewright.operators.joins import not_yet_stored
 from lakewright.operators.layout import spread
 from lakewright.plans.lakehouse.compaction import compact
+from lakewright.session import small_frame
 from lakewright.sources.commits import CommittedTable, read_stored
-from lakewright.sources.objects import bucket_objects, metadata_field
+from lakewright.sources.images import GREY_PNG, ImageFormat
+from lakewright.sources.objects import OBJECTS_PREFIX, bucket_objects, metadata_field, named_objects
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import cached, new_workspace
 from lakewright.streaming.events import announced_uploads
 from lakewright.streaming.sinks import StreamRun, wait_for
 
 BATCHES_PER_COMPACTION = 64
+MOST_PUSHED_NAMES = 10_000
 
 # Makes exactly one result row, with its object_name, of each object. A missing object comes with null content.
 Processor = Callable[[DataFrame], DataFrame]
@@ -34,20 +37,34 @@ def describe_documents(objects: DataFrame, extractors: Extractors = NO_EXTRACTOR
 
 
 def describe_pictures(
-    pictures: DataFrame, load_detector: Callable[[], Detector] = load_default_detector, min_confidence: float = 0.5
+    pictures: DataFrame,
+    load_detector: Callable[[], Detector] = load_default_detector,
+    min_confidence: float = 0.5,
+    image_format: ImageFormat = GREY_PNG,
 ) -> DataFrame:
     """Each picture's confident ``boxes``, and its ``status``: ok, missing or undecodable."""
     status = first_match([(F.col("content").isNull(), "missing"), (F.col("boxes").isNull(), "undecodable")], "ok")
-    boxes = detect_boxes(F.col("content"), load_detector, min_confidence)
+    boxes = detect_boxes(F.col("content"), load_detector, min_confidence, image_format)
     return pictures.withColumn("boxes", boxes).select("object_name", status.alias("status"), "boxes")
 
 
-def _fetch(names: DataFrame, objects: DataFrame) -> DataFrame:
+def _may_be_among(names: DataFrame) -> Column:
+    """A test that a scan can apply to its statistics: a batch's names if they are few, or else their range."""
+    some = [name for (name,) in names.take(MOST_PUSHED_NAMES + 1)]
+    if len(some) <= MOST_PUSHED_NAMES:
+        return F.col("object_name").isin(some)
+    return F.col("object_name").between(*names.agg(F.min("object_name"), F.max("object_name")).first())
+
+
+def fetch_announced(names: DataFrame, source: str, bucket: str) -> DataFrame:
     """The named objects, and a row of nulls for each name that has none.
 
-    An outer join would shuffle the whole bucket's content for every batch. The inner join lets Spark send a batch's
-    few names to the scan instead, and finding the missing ones reads names only.
+    Real objects are opened by name, without a listing. In a table, the names go into the scan, which then skips the row
+    groups that cannot hold them.
     """
+    if source.startswith(OBJECTS_PREFIX):
+        return named_objects(spread(names), source.removeprefix(OBJECTS_PREFIX) + bucket)
+    objects = bucket_objects(names.sparkSession, source, bucket).where(_may_be_among(names))
     missing = names.join(objects.select("object_name"), "object_name", "left_anti")
     return spread(objects).join(names, "object_name").unionByName(missing, allowMissingColumns=True)
 
@@ -57,19 +74,24 @@ def start_upload_processing(
 ) -> list[StreamingQuery]:
     """Fetch each object that is announced for a bucket, and append what ``process`` makes of it to ``output/results``.
 
-    The bucket is listed anew for every batch. The results themselves say what has been done, so repeated announcements
-    and replayed batches add nothing, and no streaming state grows with the number of objects.
+    The results themselves say what has been done, so repeated announcements and replayed batches add nothing, and no
+    streaming state grows with the number of objects. They are kept in order of name, so that looking up a batch's names
+    reads few of them.
     """
     results = CommittedTable(deliveries.sparkSession, f"{output}/results")
-    results.create(process(bucket_objects(deliveries.sparkSession, objects_source, bucket)).schema)
+    no_names = small_frame(deliveries.sparkSession, [], "object_name string")
+    results.create(process(fetch_announced(no_names, objects_source, bucket)).schema)
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(not_yet_stored(batch.distinct(), results.read(), ["object_name"])) as names:
-            if not names.count():
-                return
-            commit = results.append(process(_fetch(names, bucket_objects(batch.sparkSession, objects_source, bucket))))
+        with cached(batch.distinct()) as announced:
+            done = results.read().where(_may_be_among(announced))
+            with cached(not_yet_stored(announced, done, ["object_name"])) as names:
+                if not names.count():
+                    return
+                processed = process(fetch_announced(names, objects_source, bucket))
+                commit = results.append(processed.sortWithinPartitions("object_name"))
         if commit.number % BATCHES_PER_COMPACTION == 0:
-            compact(results)
+            compact(results, sort_by=["object_name"])
 
     return [run.for_each_batch(announced_uploads(deliveries, bucket), "uploads", handle)]
 
@@ -101,8 +123,12 @@ def detect_objects_on_upload(
     output: str | None = None,
     load_detector: Callable[[], Detector] = load_default_detector,
     min_confidence: float = 0.5,
+    image_format: ImageFormat = GREY_PNG,
 ) -> DataFrame:
     """The confident boxes in every announced picture. The stored results also list missing and undecodable ones."""
-    process = partial(describe_pictures, load_detector=load_detector, min_confidence=min_confidence)
+
+    def process(pictures: DataFrame) -> DataFrame:
+        return describe_pictures(pictures, load_detector, min_confidence, image_format)
+
     results = _catch_up(spark, source, bucket, process, output or new_workspace(spark, "detections"))
     return results.select("object_name", F.inline("boxes"))

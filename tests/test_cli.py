@@ -10,6 +10,8 @@ from lakewright.cli import main
 from lakewright.plans.retail.sales import class_revenue_share
 from lakewright.sources.commits import CommittedTable, read_stored
 from lakewright.sources.files import unique_name
+from lakewright.sources.schemas import RETAIL_SCHEMAS
+from lakewright.sources.tables import load_table
 from tests import brute_force
 from tests.support import assert_rows, read_records, write_tables
 
@@ -61,6 +63,35 @@ def test_warehouse_phases_run_in_the_order_given(namespace, capsys):
     assert "channel_sales" in capsys.readouterr().out and namespace.tables() == []
 
 
+def test_the_same_tables_are_optimized_queried_and_dropped(spark, tiny, tmp_path, namespace):
+    for table in ("stock_levels", "stock_levels", "item_dim", "date_dim"):
+        namespace.create(table, RETAIL_SCHEMAS[table])
+        namespace.append(table, load_table(spark, tiny, table))
+    assert lakewright("warehouse", "optimize", "query", namespace=namespace.name, output=tmp_path, only="stock_rollup") == 0
+    assert len(namespace.read("stock_levels").inputFiles()) == 1
+    assert lakewright("register", output=tmp_path / "reports/stock_rollup", namespace=namespace.name, table="report") == 0
+    assert lakewright("optimize", namespace=namespace.name, table="report") == 0
+    assert lakewright("warehouse", "drop", namespace=namespace.name) == 0
+    assert namespace.tables() == ["report"] and namespace.read("report").count() > 0
+
+
+def test_audit_takes_rules_and_a_time(spark, tmp_path):
+    (tmp_path / "buckets" / "logs").mkdir(parents=True)
+    (tmp_path / "buckets" / "logs" / "a").write_text("")
+    (tmp_path / "rules.json").write_text('[{"days": 1}]')
+    options = {"location": tmp_path / "buckets", "output": tmp_path, "rules": tmp_path / "rules.json"}
+    assert lakewright("audit", "--as-of=2999-01-01", **options) == 0
+    assert_rows(read_stored(spark, str(tmp_path)).select("object_name", "action", "deletable"), [("a", "expire", True)])
+
+
+def test_index_and_then_retrieve(spark, tmp_path):
+    documents = write_tables(tmp_path / "a", documents=[{"doc_id": 1, "text": "red boats"}])
+    questions = write_tables(tmp_path / "b", benchmark=[{"item_id": 2, "text": "boats"}])
+    assert lakewright("index", source=documents, output=tmp_path) == 0
+    assert lakewright("run", "indexed_retrieval", f"--set=output={tmp_path}", "--set=breadth=inf", source=questions) == 0
+    assert_rows(read_stored(spark, f"{tmp_path}/prompts").select("item_id", "context"), [(2, "red boats")])
+
+
 def test_convert_and_compact(spark, tmp_path):
     (tmp_path / "t.dat").write_text("1|\n")
     (tmp_path / "layouts.json").write_text(json.dumps({"t": {"columns": ["id"], "trailing_separator": True}}))
@@ -108,6 +139,7 @@ def test_streams(spark, tiny, tmp_path, namespace):
         assert lakewright(command, "--once", sink=sink, checkpoint=checkpoint, **options) == 0
 
     catch_up("stream-trips", tmp_path / "trips", source=tiny)
+    assert lakewright("compact-sink", sink=tmp_path / "trips" / "trips") == 0
     assert spark.read.parquet(f"{tmp_path}/trips/trips").count() > 0
 
     (tmp_path / "5.avsc").write_text(json.dumps({"fields": [{"name": "fare", "type": "long"}]}))

@@ -4,6 +4,7 @@ import json
 import math
 import re
 import tarfile
+import unicodedata
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -11,11 +12,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lakewright.plans.datasets import completions, experiments, exports, images, panel, reviews, splits
 from lakewright.sources.commits import CommitLog, read_stored
+from lakewright.sources.images import ImageFormat
+from lakewright.streaming.uploads import describe_pictures
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, objects_frame, read_records, stored_objects, write_tables
 
@@ -192,3 +196,72 @@ def test_experiment_versions_keep_data_parameters_and_model_together(spark, tmp_
     assert (first.parameters, Path(first.model_file).read_bytes()) == ({"lr": 0.1}, b"\x00\xff")
     assert_rows(first.data, data)
     assert experiment.load("v2").model_file is None
+
+
+def test_pairs_in_a_real_folder_include_empty_and_hidden_files(spark, tmp_path):
+    for folder, ending in (("images", ".png"), ("annotations", ".txt")):
+        (tmp_path / "scenes" / folder).mkdir(parents=True)
+        for stem, body in {"a": "1", "_b": "2", "c": ""}.items():
+            (tmp_path / "scenes" / folder / f"{stem}{ending}").write_text(body)
+    assert_rows(splits.paired_annotation_split(spark, f"objects:{tmp_path}/").select("stem"), [("a",), ("_b",), ("c",)])
+
+
+def test_published_images_keep_their_pixels(spark, tables):
+    expected = []
+    for stored in read_records(tables, "bucket_objects", bucket="digits"):
+        name = re.fullmatch(r"((train|test)/([0-9]{1,9})/[^/]*)\.png", stored["object_name"])
+        if name and (rows := brute_force.png_pixels(stored["content"])):
+            expected.append((f"{name[1]}.pgm", name[2], int(name[3]), len(rows[0]), len(rows), sum(rows, [])))
+    assert_rows(images.image_dataset_publish(spark, tables), expected)
+
+
+def test_a_supplied_format_serves_publishing_tensors_and_detection(spark, tmp_path):
+    as_json = ImageFormat.of(
+        ".json", lambda body: np.array(json.loads(body), np.uint8), lambda image: json.dumps(image.tolist()).encode()
+    )
+    white = [[255] * 28] * 28
+    contents = {"train/007/_a b.png": brute_force.png(white), "test/1/cut.png": brute_force.png(white)[:-1]}
+    source, output = write_tables(tmp_path, bucket_objects=stored_objects("digits", contents)), f"{tmp_path}/out"
+    for _ in range(2):
+        published = images.image_dataset_publish(spark, source, output=output, publish_as=as_json)
+    assert_rows(published, [("train/007/_a b.json", "train", 7, 28, 28, [255] * 784)])
+    assert CommitLog(spark, output).get().facts["objects"] == {"train": 1}
+
+    contents = {"train/1/a.json": json.dumps(white), "train/1/b.json": "[["}
+    source = write_tables(tmp_path, bucket_objects=stored_objects("digits", contents))
+    assert_rows(images.image_tensors(spark, source, image_format=as_json), [("train/1/a.json", "train", 1, [1.0] * 784)])
+    pictures = describe_pictures(objects_frame(spark, contents), image_format=as_json)
+    assert_rows(pictures.drop("object_name"), [("ok", [(0, 0, 28, 28, 1.0, 1)]), ("undecodable", None)])
+
+
+def word_pieces(text, token_ids):
+    kept = "".join(each for each in text if each in "\t\n\r" or not regex.match(r"[\p{Cc}\p{Cf}\ufffd]", each))
+    plain = "".join(each.lower() for each in unicodedata.normalize("NFD", kept) if unicodedata.category(each) != "Mn")
+    for word in brute_force.split_words(regex.sub(r"[\p{P}$+<=>^`|~\p{Unified_Ideograph}]", r" \g<0> ", plain)):
+        pieces, start = [], 0
+        while start < len(word) <= 100:
+            prefix = "##" * bool(start)
+            end = next((end for end in range(len(word), start, -1) if prefix + word[start:end] in token_ids), None)
+            if end is None:
+                break
+            pieces.append(token_ids[prefix + word[start:end]])
+            start = end
+        yield from pieces if start == len(word) else [100]
+
+
+def test_subwords_match_a_plain_longest_match(spark, tables, tmp_path):
+    odd = ["", "[CLS] [UNK] CAFÉ\u200b\x85x\x0by \ue000 霧雨 a$b ΟΔΟΣ", "a" * 100 + " " + "a" * 101, "a " * 600]
+    extra = stored_objects("reviews", {"odd/a.jsonl": "\n".join(json.dumps({"text": text}) for text in odd)})
+    vocabulary = read_records(tables, "subword_vocab")
+    stored = read_records(tables, "bucket_objects", bucket="reviews") + extra
+    source = write_tables(tmp_path, bucket_objects=stored, subword_vocab=vocabulary)
+    token_ids = {each["token"]: each["token_id"] for each in sorted(vocabulary, key=lambda each: -each["token_id"])}
+    lines = reviews.review_lines(spark.read.parquet(f"{source}/bucket_objects.parquet")).where("text IS NOT NULL").collect()
+    encoded = [(line, [101, *list(word_pieces(line.text, token_ids))[:510], 102]) for line in lines]
+    widths = {line.split: len(ids) for line, ids in sorted(encoded, key=lambda pair: len(pair[1]))}
+
+    def padded(line, ids):
+        padding = [0] * (widths[line.split] - len(ids))
+        return line.object_name, line.line_no, line.split, len(ids), ids + padding, [1] * len(ids) + padding
+
+    assert_rows(reviews.subword_tokenize_padded(spark, source), [padded(*pair) for pair in encoded])

@@ -1,8 +1,11 @@
 """Corpus ingest, chunking and summaries. The pages and damaged files built here are made up for the tests."""
 
+import html
 import io
+import json
 import zipfile
 import zlib
+from collections import Counter, defaultdict
 
 import regex
 
@@ -75,7 +78,7 @@ def pdf(*drawings: bytes) -> bytes:
         parts.append(b"%d 0 obj <</Type/Page/Contents %d 0 R>> endobj" % (10 + page, 50 + page))
         stream = b"stream\n%s\nendstream" % zlib.compress(drawing)
         parts.append(b"%d 0 obj <</Filter/FlateDecode>>%s endobj" % (50 + page, stream))
-    return b"\n".join([*parts, b"trailer <</Root 1 0 R>>"])
+    return b"\n".join([*parts, b"trailer <</Root 1 0 R>>", b"%%EOF"])
 
 
 def docx(body: str) -> bytes:
@@ -87,41 +90,81 @@ def docx(body: str) -> bytes:
     return package.getvalue()
 
 
+def drawing(*strings: tuple) -> bytes:
+    """Strings with their font size, left edge and baseline, drawn from last to first."""
+    commands = (f"BT /F1 {size} Tf {x} {y} Td ({text}) Tj ET" for size, x, y, text in reversed(strings))
+    return "\n".join(commands).encode("cp1252")
+
+
 def test_layout_chunks_follow_gaps_sizes_columns_and_structure(spark, tmp_path):
-    first_page = rb"""BT /F1 18 Tf 50 700 Td (Title) Tj /F1 10 Tf 0 -20 Td 12 TL (one \(1\)) Tj (caf\351) '
-        0 -40 Td [(se) 20 (cond) -300 (block)] TJ 1 0 0 1 300 680 Tm <6869> Tj ET"""
+    first_page = drawing(
+        *[(8, 72, 762, "running head"), (18, 72, 720, "Title"), (10, 84, 690, r"one \(1\) \\"), (10, 72, 678, "“café”.")],
+        *[(10, 72, 640, "second"), (10, 320, 720, "block."), (9, 320, 680, "a"), (9, 400, 680, "b"), (9, 320, 669, "1")],
+        *[(9, 400, 669, "2"), (8, 320, 630, "A note."), (10, 320, 600, "Ends here."), (8, 296, 30, "- 1 -")],
+    )
     word = """<p><pPr><pStyle w:val="Heading1"/></pPr><r><t>Top</t></r></p><p/>
-        <p><pPr><numPr/></pPr><r><t>it</t></r><r><t>em</t><br w:type="page"/></r></p>
+        <p><pPr><numPr/></pPr><r><t>it</t></r><r><t>em 霧</t><br w:type="page"/></r></p>
         <tbl><tr><tc><p><r><t>a</t></r></p></tc><tc><p><r><t>b</t></r></p></tc></tr></tbl>"""
-    whole = pdf(first_page, b"BT /F1 10 Tf 300 670 Td (overleaf) Tj ET")
-    contents = {"a.pdf": whole, "b.docx": docx(word), "cut.pdf": whole[:90], "absent.docx": None, "c.txt": "other"}
-    found = layout.store_layout_chunks(objects_frame(spark, contents), str(tmp_path))
+    whole = pdf(first_page, drawing((10, 72, 720, "overleaf")))
+    unreadable = {"cut.pdf": whole[:-9], "absent.docx": None, "c.txt": "x", "kerned.pdf": pdf(first_page, b"BT [(a)] TJ ET")}
+    stored = objects_frame(spark, {"a.PDF": whole, "b.docx": docx(word)} | unreadable, metadata='{"author": "A", "title": "T"}')
+    found = layout.store_layout_chunks(stored, str(tmp_path))
     expected = [
-        ("a.pdf", 0, 1, "heading", "Title", "Title", 2, 5),
-        ("a.pdf", 1, 1, "text", "one (1) café", "Title", 2, 5),
-        ("a.pdf", 2, 1, "text", "second block", "Title", 2, 5),
-        ("a.pdf", 3, 1, "text", "hi", "Title", 2, 5),
-        ("a.pdf", 4, 2, "text", "overleaf", "Title", 2, 5),
-        ("b.docx", 0, 1, "heading", "Top", "Top", 2, 3),
-        ("b.docx", 1, 1, "list_item", "item", "Top", 2, 3),
-        ("b.docx", 2, 2, "table", "a | b", "Top", 2, 3),
+        ("a.PDF", 0, 1, "heading", "Title", "Title", 7),
+        ("a.PDF", 1, 1, "text", "one (1) \\ “café”.", "Title", 7),
+        ("a.PDF", 2, 1, "text", "second block.", "Title", 7),
+        ("a.PDF", 3, 1, "table", "a | b\n1 | 2", "Title", 7),
+        ("a.PDF", 4, 1, "note", "A note.", "Title", 7),
+        ("a.PDF", 5, 1, "text", "Ends here.", "Title", 7),
+        ("a.PDF", 6, 2, "text", "overleaf", "Title", 7),
+        ("b.docx", 0, 1, "heading", "Top", "Top", 3),
+        ("b.docx", 1, 1, "list_item", "item 霧", "Top", 3),
+        ("b.docx", 2, 2, "table", "a | b", "Top", 3),
     ]
-    assert_rows(found, expected)
-    assert_rows(read_stored(spark, f"{tmp_path}/quarantine").select("object_name"), [("cut.pdf",), ("absent.docx",)])
+    assert_rows(found.where("author = 'A' AND title = 'T'").drop("file_id", "author", "title"), expected)
+    assert_rows(read_stored(spark, f"{tmp_path}/quarantine").select("object_name"), [(name,) for name in unreadable])
+
+
+def words_in(content: bytes) -> Counter:
+    """The words of a sample PDF outside its margins, or of a DOCX file, read without regard to layout."""
+    if content.startswith(b"PK"):
+        body = zipfile.ZipFile(io.BytesIO(content)).read("word/document.xml").decode()
+        return Counter(html.unescape(regex.sub("<[^>]*>", "", body.replace("</w:p>", " "))).split())
+    streams = regex.findall(rb"(?s)(FlateDecode)? >>\nstream\n(.*?)\nendstream", content)
+    commands = b"\n".join(zlib.decompress(data) if packed else data for packed, data in streams).decode("cp1252")
+    strings = (text for y, text in regex.findall(r"(\d+) Td \((.*)\) Tj", commands) if 50 < int(y) < 742)
+    return Counter(regex.sub(r"\\(.)", r"\1", " ".join(strings)).split())
+
+
+def test_stored_files_keep_every_word_and_their_author(spark, tables, tmp_path):
+    found, authors = defaultdict(Counter), {}
+    for chunk in layout.pdf_layout_chunks(spark, tables, output=str(tmp_path)).collect():
+        found[chunk.file_id].update(word for word in chunk.chunk_text.split() if word != "|")
+        authors[chunk.file_id] = chunk.author
+    refused = {row.file_id for row in read_stored(spark, f"{tmp_path}/quarantine").collect()}
+    assert found and refused
+    for stored in read_records(tables, "office_files"):
+        content, file_id = stored["content"] or b"", stored["file_id"]
+        assert (file_id not in refused) == (content.rstrip().endswith(b"%%EOF") or zipfile.is_zipfile(io.BytesIO(content)))
+        assert found[file_id] == (Counter() if file_id in refused else words_in(content))
+        assert file_id not in authors or authors[file_id] == json.loads(stored["metadata"] or "{}").get("author")
 
 
 def test_a_parser_can_be_supplied(spark, tmp_path):
-    parsers = {".md": lambda content: [TextLine(1, line, "text") for line in content.decode().splitlines()]}
-    found = layout.store_layout_chunks(objects_frame(spark, {"a.md": "x\ny"}), str(tmp_path), parsers)
-    assert_rows(found.select("chunk_no", "chunk_text"), [(0, "x"), (1, "y")])
+    parsers = {
+        ".md": lambda content: [TextLine(1, line, "text") for line in content.decode().splitlines()],
+        ".pdf": lambda content: [TextLine(1, word, None, 72, y, 10) for word, y in [("low", 688), ("high", 700)]],
+    }
+    found = layout.store_layout_chunks(objects_frame(spark, {"a.md": "x\ny", "b.pdf": ""}), str(tmp_path), parsers)
+    assert_rows(found.select("chunk_no", "chunk_text"), [(0, "x"), (1, "y"), (0, "high low")])
 
 
 def test_default_summaries_quote_their_own_document(spark, tables):
     texts = {row["doc_id"]: row["text"] for row in read_records(tables, "documents") if split_words(row["text"] or "")}
     found = summaries.document_summaries(spark, tables).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
-    for doc_id, prompt_chars, summary in found:
-        assert prompt_chars > len(texts[doc_id])
+    for doc_id, prompt_chars, summary, error in found:
+        assert prompt_chars > len(texts[doc_id]) and error is None
         assert summary and all(word in texts[doc_id] for word in summary.split())
     assert sum(len(row.summary) for row in found) < sum(map(len, texts.values())) / 3
 
@@ -135,6 +178,8 @@ def test_a_rerun_asks_the_model_only_about_failed_documents(spark, tmp_path):
     documents = table_frame(spark, "documents", [{"doc_id": key, "text": text} for key, text in enumerate(texts)])
     answered = [(0, "0: {A}"), (4, f"4: {texts[4].upper()}")]
     first = summaries.summarize_documents(documents, str(tmp_path), load_fussy_model)
-    assert_rows(first.drop("prompt_chars"), answered)
+    assert_rows(first.select("doc_id", "summary"), [*answered, (1, None)])
+    assert first.where("doc_id = 1").first().error.startswith("UnicodeEncodeError")
+    assert_rows(summaries.summarize_documents(documents, str(tmp_path), load_fussy_model), first)
     resumed = summaries.summarize_documents(documents, str(tmp_path), lambda: list)
-    assert_rows(resumed.drop("prompt_chars"), [*answered, (1, "1: é")])
+    assert_rows(resumed.drop("prompt_chars"), [(*row, None) for row in [*answered, (1, "1: é")]])

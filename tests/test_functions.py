@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+import time
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -62,7 +63,17 @@ def test_numbers_and_dates_are_parsed_strictly(check):
 def test_json_must_be_one_whole_value(check):
     invalid = ['{"a":"x"} junk', '{"a":"x"}{"a":"y"}', '{"a":"x"},1', '{"a":"x"}]', "{'a':'x'}", '{"a":"x"', "", None]
     cases = {' {"a": "x"}\r\n': "x", '{"a": null}': None, '{"a": 7}': "7"} | dict.fromkeys(invalid)
-    check(lambda value: parsing.json_text(parsing.parse_json(value), "$.a"), cases)
+    check(lambda value: parsing.parse_json(value, "a string")["a"], cases)
+    check(parsing.is_json, dict.fromkeys(["1", "null", '"a"', "[]"], True) | dict.fromkeys([*invalid, "NaN"], False))
+
+
+def test_size_never_makes_json_invalid(spark):
+    long_string = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), F.col("id").cast("int") + 21_000_000), F.lit('"}'))
+    elements = F.repeat(F.lit(f'"{"x" * 997}",'), F.col("id").cast("int") + 140_000)
+    long_array = F.concat(F.lit('{"b":['), elements, F.lit('0],"a":"end"}'))
+    deep_and_precise = F.lit('{"b":' + "[" * 1500 + "]" * 1500 + ',"a":' + "9" * 1500 + "}")
+    lengths = (F.length(parsing.parse_json(text, "a string")["a"]) for text in (long_string, long_array, deep_and_precise))
+    assert spark.range(1).select(F.array(*lengths)).first()[0] == [21_000_000, 3, 1500]
 
 
 def test_amounts_round_halves_away_from_zero(check):
@@ -126,6 +137,8 @@ def test_html_becomes_what_a_reader_sees(check):
         "<head><title>t</title><body><p>unclosed<p>elements": "unclosed elements",
         '<a title="1 > 0">in</a>line<br>1 < 2 &lt;b&gt; &amp;amp;&nbsp;&#233;': "inline 1 < 2 <b> &amp; é",
         "<style>p{}</style>": "",
+        '<a href="x" onclick="if(i<3)f()">here</a><p title=\'<!-- <script>\'>and<p>there -->': "here and there -->",
+        '<p class="open>one<p>two<script>three': "one two three",
         None: None,
     }
     check(markup.html_to_text, cases)
@@ -135,6 +148,20 @@ def test_html_patterns_cope_with_very_long_tags(check):
     check(markup.html_to_text, {"<p " + 'a="b" ' * 50_000 + ">" + "x " * 50_000: ("x " * 50_000).strip()})
 
 
+def test_a_quoted_bracket_does_not_hide_a_block(check):
+    check(markup.html_blocks, {'<div title="a < b">one</div>two': [("div", "one"), (None, "two")], None: []})
+
+
+@pytest.mark.parametrize("opener", ["<!-- ", "<script>", "<style ", "<head>", '<a x="', "<a x='\"", "<a"])
+def test_a_megabyte_of_unclosed_markup_takes_seconds_and_loses_no_text(spark, opener):
+    copies = 2**20 // (len(opener) + 6)
+    page = small_frame(spark, [(f"{opener} word " * copies,)], "html string")
+    started = time.monotonic()
+    found, (block,) = page.select(markup.html_to_text(F.col("html")), markup.html_blocks(F.col("html"))).first()
+    assert time.monotonic() - started < 30
+    assert found.count("word") == block.text.count("word") == copies
+
+
 def test_vector_checks(check):
     cases = [([1.0, 2.0], True), ([1.0], False), ([1.0, None], False), ([1.0, math.nan], False), (None, False)]
     check(lambda value: vectors.is_usable_vector(value, 2), cases, "array<float>")

@@ -1,12 +1,14 @@
 """Masking, inventories, lifecycle and retention. All card numbers and people here are made up for the tests."""
 
 import json
-from datetime import datetime, timedelta
+import os
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from lakewright.plans.governance import objects, privacy, synthetic
 from lakewright.sources.commits import read_stored
+from lakewright.sources.formats import read_export
 from tests.support import assert_rows, physical_plan, read_records, stored_objects, write_tables
 
 
@@ -50,6 +52,38 @@ def test_masking_keeps_everything_but_the_card(spark, tmp_path):
     assert "7777" not in str(written) + str(manifest)
 
 
+def test_masking_copies_other_values_exactly_whatever_their_size(spark, tmp_path):
+    others = f'"id":{"1234567890" * 4}12,"far" : 1e400,"amount":1.50,"note":"\\u00e9 }}{{ {"x" * 21_000_000}","id":[{{}}]'
+    cards = '"credit_card_number":"77771111","cc_last_four_digits":"stale","credit\\u005fcard_number":"77772222"'
+    source = write_tables(tmp_path, bucket_objects=stored_objects("cards", {"a.json": f"[{{{cards}, {others}}}]"}))
+    rows = privacy.card_masking(spark, source, output=str(tmp_path))
+    assert_rows(rows.select("amount", "cc_last_four_digits"), [(1.5, "1111")])
+    masked = '"cc_last_four_digits":"1111","cc_last_four_digits":"2222"'
+    assert (tmp_path / "objects" / "a.json").read_text() == f"[{{{masked},{others}}}]"
+
+
+def test_real_buckets_are_listed_judged_and_audited_again_alike(spark, tmp_path):
+    ages = {"frames/_a b/É:1.png": 1, "frames/.hidden": 0, "docs/empty": 15, "docs/deep/er/old%20.txt": 90}
+    for name, days in ages.items():
+        (path := tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bytes(days % 15))
+        os.utime(path, ((objects.AS_OF - timedelta(days)).replace(tzinfo=UTC).timestamp(),) * 2)
+    actions = ["expire", "keep", "keep", "transition"]
+    expected = [
+        (*name.split("/", 1), days % 15, objects.AS_OF - timedelta(days), days, action, days > 15)
+        for (name, days), action in zip(ages.items(), actions)
+    ]
+    source = f"objects:{tmp_path}/"
+    assert_rows(objects.lifecycle_plan(spark, source).select("age_days", "action"), zip(ages.values(), actions))
+    assert objects.retention_status(spark, source, buckets=["docs"]).where("deletable").count() == 1
+    for _ in range(2):
+        assert_rows(objects.audit_buckets(spark, str(tmp_path)), expected)
+    listed = [(*row[:3], None) for row in expected]
+    fields = "bucket", "object_name", "size_bytes", "storage_class"
+    assert_rows(objects.object_inventory(spark, source).select(*fields), listed)
+    assert_rows(read_export(spark, f"{tmp_path}/docs/docs-inventory.json").select(*fields), listed[2:])
+
+
 def test_scrubbing_again_replaces_the_clean_copy(spark, tiny, tmp_path):
     first = privacy.shopper_pii_scrub(spark, tiny, output=str(tmp_path)).collect()
     privacy.shopper_pii_scrub(spark, tiny, output=str(tmp_path))

@@ -12,7 +12,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.plans.lakehouse import backups, compaction, copying, dense_arrays, dumps, prices, warehouse, weather
+from lakewright.plans.lakehouse import (
+    backups,
+    compaction,
+    copying,
+    dense_arrays,
+    dumps,
+    exchange,
+    prices,
+    warehouse,
+    weather,
+)
 from lakewright.plans.retail.sales import brand_sales
 from lakewright.session import small_frame
 from lakewright.sources.catalog import Namespace
@@ -119,7 +129,7 @@ def test_dumps_keep_awkward_values(spark, tmp_path, caplog):
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     layouts = {
-        "named": dumps.DumpLayout(["id", "note"], trailing_separator=True),
+        "named": dumps.DumpLayout(["id", "note"], trailing_separator=True, line_breaks=True),
         "misnamed": dumps.DumpLayout(["only"]),
         "empty": dumps.DumpLayout(["id"]),
     }
@@ -138,6 +148,35 @@ def test_dump_files_follow_the_source_size(spark, tmp_path):
     assert (len(table.inputFiles()), table.count()) == (3, 350)
 
 
+def test_a_dump_in_one_block_still_gives_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dumps, "SOURCE_BYTES_PER_FILE", 1000)
+    count = spark.sparkContext.defaultParallelism + 1
+    (tmp_path / "t.dat").write_text("12345678|\n" * 100 * count)
+    table = dumps.convert_dump(spark, str(tmp_path / "t.dat"), str(tmp_path / "t"), dumps.DumpLayout(), 1000)
+    assert len(table.inputFiles()) == count
+
+
+def test_line_breaks_are_declared_and_never_guessed(spark, tmp_path):
+    def convert(text, **layout):
+        (tmp_path / "t.dat").write_bytes(text.encode())
+        return dumps.convert_dumps(spark, str(tmp_path), str(tmp_path), {"t": dumps.DumpLayout(**layout)})["t"]
+
+    assert_rows(convert('5" disk|a\r\nb|\r\n'), [('5" disk', "a"), ("b", None)])
+    broken = '1|"two\r\nlines"\r\n2|\r\n3|x\r\n'
+    assert_rows(convert(broken, line_breaks=True, crlf=True), [("1", "two\r\nlines"), ("2", None), ("3", "x")])
+    with pytest.raises(RuntimeError, match="line_breaks"):
+        convert(broken)
+
+
+def test_an_exported_bucket_keeps_empty_and_oddly_named_objects(spark, tmp_path):
+    contents = {"empty": b"", "_first": b"1", "logs/10:30.txt": b"22", "a/.b": b"333", "霧" * 200: b"4444"}
+    source = write_tables(tmp_path, bucket_objects=stored_objects("corpus", contents))
+    exported = exchange.bucket_folder_export(spark, source, output=str(tmp_path))
+    assert_rows(exported.drop("content_sha256"), [(name, len(body)) for name, body in contents.items()])
+    manifest = CommittedTable(spark, f"{tmp_path}/manifest").read().collect()
+    assert {row.object_name: (tmp_path / "objects" / row.storage_key).read_bytes() for row in manifest} == contents
+
+
 @pytest.mark.parametrize("ragged_line", ["3|", "3|4|5|", "3|4|5"])
 def test_a_ragged_dump_stops_the_conversion(spark, tmp_path, ragged_line):
     (tmp_path / "bad.dat").write_text(f"1|2|\n{ragged_line}\n")

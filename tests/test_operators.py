@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakewright.operators import aggregates, features, joins, layout, metrics, ordering, splits
+from lakewright.operators import aggregates, features, joins, layout, metrics, ordering, skew, splits
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.profiling import profile
 from lakewright.operators.python_stages import flat_map_rows, model_function
@@ -105,6 +105,14 @@ def test_only_a_hot_partition_is_written_by_many_tasks(spark, monkeypatch, small
     assert tasks.pop(-1) > 3 and set(tasks.values()) == {1}
 
 
+def test_keys_get_only_the_salts_that_their_size_calls_for(spark):
+    uniform = spark.range(2_000_000).select((F.col("id") % 20).alias("day"))
+    assert skew.find_hot_keys(uniform, ["day"]) is None
+    lopsided = spark.range(7_000_000, numPartitions=1).select("id", F.greatest(F.col("id") - 5_000_000, F.lit(0)).alias("day"))
+    salts = lopsided.select("day", skew.find_hot_keys(lopsided, ["day"]).salt(lopsided).alias("salt"))
+    assert_rows(salts.where("day < 2").distinct(), [(0, 0), (0, 1), (0, 2), (1, 0)])
+
+
 def test_enrich_never_multiplies_rows(spark):
     rows = small_frame(spark, [(1,), (2,), (3,), (None,)], "key int")
     lookup = small_frame(spark, [(1, "one"), (2, "two"), (2, "two"), (None, "none")], "key int, name string")

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from lakewright.plans.retail import items, logistics, returns, sales
+from lakewright.plans.retail import customers, items, logistics, returns, sales
 from lakewright.plans.retail.suite import REPORTS, run_reports
 from lakewright.sources.commits import read_stored
 from lakewright.sources.schemas import RETAIL_SCHEMAS
@@ -78,7 +78,7 @@ def hostile(tmp_path_factory, small):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_is_right_on_hostile_data_at_scale(spark, hostile, name):
-    assert_matches_sql(spark, REPORTS[name], hostile)
+    assert assert_matches_sql(spark, REPORTS[name], hostile) > 0
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -161,6 +161,62 @@ def test_tied_items_all_pair_up(spark, warehouse):
     assert_rows(pairs, [(1, 1, 4), (1, 2, 4), (3, 3, 1), (3, 3, 2)])
 
 
+def test_stock_is_rolled_up_from_readings_and_not_from_means(spark, warehouse, day_key):
+    counts = [(1, 2000, 10), (1, 2000, 20), (1, 2000, None), (2, 2000, 60), (2, 2001, 999), (3, 2000, 999)]
+    source = warehouse(
+        stock_levels=[{"item_sk": item, "date_sk": day_key(year, 1, 1), "quantity_on_hand": n} for item, year, n in counts],
+        item_dim=[{"item_sk": 1, "product_name": "p", "brand": "b"}, {"item_sk": 2, "product_name": "p"}],
+    )
+    brands = [(depth, "p", *cell) for depth in (2, 3, 4) for cell in [("b", 2, 15.0), (None, 1, 60.0)]]
+    expected = [(0, None, None, 3, 30.0), (1, "p", None, 3, 30.0), *brands]
+    assert_rows(logistics.stock_rollup(spark, source).drop("item_class", "category"), expected)
+
+
+def test_only_strictly_faster_web_growth_counts(spark, warehouse, day_key):
+    spends = {1: (10, 20, 10, 30), 2: (3, 1, 6, 2), 3: (0, 5, 1, 9), 4: (10, 30, 10, 20), 9: (10, 20, 10, 30)}
+    periods = [(channel, day_key(year, 6, 1)) for channel in ("store", "web") for year in (2001, 2002)]
+    lines = [
+        {"customer_sk": customer, "channel": channel, "sold_date_sk": day, "net_paid": Decimal(paid)}
+        for customer, amounts in spends.items()
+        for (channel, day), paid in zip(periods, amounts)
+    ]
+    source = warehouse(channel_sales=lines, shoppers=[{"customer_sk": key} for key in range(1, 5)])
+    assert_rows(customers.customer_channel_growth(spark, source), [(1, None, 2.0, 3.0, None)])
+
+
+def test_returns_are_set_against_their_own_lines(spark, warehouse, day_key):
+    amounts = {"sales_price": Decimal(20), "ext_sales_price": Decimal(100), "net_profit": Decimal(30)}
+    line = {"item_sk": 1, "channel": "store", "quantity": 5, "sold_date_sk": day_key(2000, 9, 22)} | amounts
+    refund = {"return_quantity": 2, "return_amt": Decimal(40), "net_loss": Decimal(12), "reason_sk": 7}
+    source = warehouse(
+        channel_sales=[*[line | {"order_number": 1, "outlet_sk": 4}] * 2, line | {"order_number": 1, "channel": "web"}],
+        channel_returns=[line | {"order_number": order} | refund for order in (1, 2)],
+        item_dim=[{"item_sk": 1, "current_price": Decimal(51)}],
+    )
+    outlets = [(2, "store", 4, 200, 80, 36), (2, "web", None, 100, 0, 30)]
+    totals = [(1, "store", None, 200, 80, 36), (1, "web", None, 100, 0, 30), (0, None, None, 300, 80, 66)]
+    assert_rows(returns.channel_profit_rollup(spark, source), outlets + totals)
+    assert_rows(returns.net_sales_after_returns(spark, source), [(7, None, 2, 120)])
+
+
+def test_a_null_demographic_is_one_like_any_other(spark, warehouse):
+    in_band = {"household": {"income_lower": 40_000, "income_upper": 50_000}, "marital_status": "S"}
+    shoppers = [in_band | {"customer_sk": 1}, {"customer_sk": 2, "marital_status": "S"}, in_band | {"customer_sk": 3, "gender": "F"}]
+    source = warehouse(shoppers=shoppers, channel_returns=[{"channel": "store", "customer_sk": 2}])
+    assert_rows(customers.income_band_customers(spark, source), [(1, None, None, 1)])
+
+
+def test_all_revisions_of_a_coloured_item_count_and_a_null_category_is_a_group(spark, warehouse, day_key):
+    revisions = [(1, "a", "navy", "Books"), (2, "a", "red", None), (3, "b", "red", None)]
+    line = {"sold_date_sk": day_key(2001, 2, 1), "ext_sales_price": Decimal(5)}
+    source = warehouse(
+        channel_sales=[line | {"item_sk": item, "channel": channel} for item in (1, 2, 3) for channel in ("store", "web")],
+        item_dim=[dict(zip(("item_sk", "item_id", "color", "category"), revision)) for revision in revisions],
+    )
+    assert_rows(sales.color_channel_totals(spark, source), [("a", 10, None, 10, 20)])
+    assert_rows(sales.category_month_sales(spark, source, year=2001, month=2), [("Books", 1, 5), (None, 2, 10)])
+
+
 def test_every_quantity_band_has_a_row(spark, warehouse):
     assert_rows(sales.quantity_band_stats(spark, warehouse()), [(band, 0, 0, 0, None, None) for band in range(1, 6)])
 

@@ -16,9 +16,9 @@ from lakewright.sources.commits import CommitLog, CommittedTable, store
 from lakewright.sources.database import Database
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.formats import FORMATS, export, read_export
-from lakewright.sources.tables import load_table, read_tagged_parquet
+from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import new_workspace, shared_folder
-from tests.support import assert_rows, data_files, failing, objects_frame, write_tables
+from tests.support import assert_rows, data_files, failing, objects_frame
 
 AWKWARD_TEXTS = [
     None,
@@ -136,12 +136,6 @@ def test_conforming_casts_and_trims_only_spaces(spark):
     assert conform(rows, "size int, name string", trim=True).collect() == [(12, "\ta")]
 
 
-def test_parquet_files_are_tagged_with_their_stem(spark, tmp_path):
-    write_tables(tmp_path, labels=[{"doc_id": 1}])
-    path = (tmp_path / "labels.parquet").rename(tmp_path / "A B+C.v2.parquet")
-    assert_rows(read_tagged_parquet(spark, [str(path)], "ticker").select("doc_id", "ticker"), [(1, "A B+C.v2")])
-
-
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_formats_lose_nothing(spark, tmp_path, file_format):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)

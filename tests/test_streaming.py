@@ -21,9 +21,9 @@ from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.tables import stream_table
 from lakewright.streaming import events, topics, trips, uploads
 from lakewright.streaming.file_drops import start_csv_load
-from lakewright.streaming.sinks import KeyedTable, StreamRun, wait_for
+from lakewright.streaming.sinks import StreamRun, wait_for
 from tests import brute_force
-from tests.support import add_file, assert_rows, read_records, settings, stored_objects, write_tables
+from tests.support import add_file, assert_rows, physical_plan, read_records, settings, stored_objects, write_tables
 
 
 def forget_last_batch(folder):
@@ -144,6 +144,8 @@ def test_a_folder_of_trips_is_encoded_in_blocks(spark, small, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         encoded = trips.encode_trip_folder(spark, str(tmp_path))
         assert_rows(encoded, [(message,) for *_, message in expected_messages(files) if message])
+        rejected = trips.rejected_trip_lines(spark, str(tmp_path)).count()
+    assert rejected == sum(message is None for *_, message in expected_messages(files)) > 0
 
 
 def test_kafka_records_take_the_shape_of_messages(spark, tiny):
@@ -153,16 +155,6 @@ def test_kafka_records_take_the_shape_of_messages(spark, tiny):
     assert_rows(messages, [(7, 2, None, None, b"v")])
 
 
-def test_a_keyed_table_folds_its_loads_and_ignores_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fold_after=2)
-    for batch_no in (0, 1, 1, 2, 2, 3):
-        table.upsert(spark.range(batch_no + 1).withColumn("n", F.lit(1)), "stream", batch_no)
-    assert_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(table.stored.get().facts["loads"]) == 2
-    with pytest.raises(RuntimeError, match="is fed from"):
-        table.upsert(table.read(), "another stream", 0)
-
-
 def test_a_summary_refuses_to_be_counted_again_from_a_new_checkpoint(spark, tiny, tmp_path):
     summary = trips.trip_stream_daily_revenue(spark, tiny, output=str(tmp_path)).collect()
     anew = StreamRun(str(tmp_path / "another"), None)
@@ -223,6 +215,14 @@ def test_odd_payloads_are_logged_or_quarantined(spark, tmp_path, namespace):
     assert_rows(namespace.read("event_log_quarantine").select("event_id", "reason"), enumerate(reasons, 2))
 
 
+def test_a_huge_payload_and_records_of_other_shapes_are_logged(spark):
+    records = [5, {"s3": [1], "eventName": "odd"}, {"s3": {"bucket": "b", "object": {"key": "k", "size": 3}}}]
+    payload = json.dumps({"note": "x" * 21_000_000, "data": [{}], "Records": records})
+    deliveries = small_frame(spark, [(1, None, payload)], "event_id bigint, event_ts timestamp_ntz, payload string")
+    expected = [(0, None, None, None, None), (1, "odd", None, None, None), (2, None, None, "k", 3)]
+    assert_rows(events.log_entries(deliveries).drop("event_id", "event_ts"), expected)
+
+
 def announced(source, bucket):
     """Each announced name with its stored object, or with an empty mapping."""
     stored = {each["object_name"]: each for each in read_records(source, "bucket_objects", bucket=bucket)}
@@ -287,6 +287,30 @@ def test_a_supplied_extractor_may_fail_on_single_objects(spark, tmp_path):
     assert_rows(found.select("object_name", "status", "text"), expected)
 
 
+def test_an_upload_opens_only_its_own_object(spark, tmp_path):
+    (tmp_path / "corpus").mkdir()
+    (tmp_path / "corpus" / "_10:30.txt").write_text("wanted")
+    (tmp_path / "secret.txt").write_text("outside the bucket")
+    # Listing the bucket, or opening this entry, would fail.
+    (tmp_path / "corpus" / "loop.txt").symlink_to("loop.txt")
+    source = write_tables(tmp_path, bucket_events=[notification("corpus", "_10:30.txt", "gone.txt", "../secret.txt")])
+    deliveries, output = stream_table(spark, source, "bucket_events"), f"{tmp_path}/out"
+    process, run = uploads.describe_documents, StreamRun.catch_up(output)
+    wait_for(uploads.start_upload_processing(deliveries, f"objects:{tmp_path}/", "corpus", process, output, run))
+    expected = [("_10:30.txt", "ok", "wanted", 6), *((name, "missing", None, None) for name in ("gone.txt", "../secret.txt"))]
+    assert_rows(read_stored(spark, f"{output}/results").select("object_name", "status", "text", "size_bytes"), expected)
+
+
+def test_announced_names_reach_the_scan_of_a_table(spark, tiny, monkeypatch):
+    def pushed_filters():
+        plan = physical_plan(uploads.fetch_announced(small_frame(spark, ["a", "c"], "object_name string"), tiny, "corpus"))
+        return [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+
+    assert pushed_filters() and all("In(object_name, [a,c])" in line for line in pushed_filters())
+    monkeypatch.setattr(uploads, "MOST_PUSHED_NAMES", 1)
+    assert all("LessThanOrEqual(object_name,c)" in line for line in pushed_filters())
+
+
 def test_detections_match_a_flood_fill(spark, tables, tmp_path):
     frames = announced(tables, "frames")
     pictures = {name: brute_force.png_pixels(stored.get("content")) for name, stored in frames.items()}

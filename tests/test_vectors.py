@@ -1,15 +1,17 @@
 """Embedding and search, against comparing every pair."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakewright.functions.vectors import to_unit_length
 from lakewright.operators.encoders import Encoder, hashed_word_counts
 from lakewright.operators.nearest import Search
-from lakewright.plans.vectors import retrieval, search
+from lakewright.plans.vectors import corpus_index, retrieval, search
 from lakewright.sources.commits import read_stored
 from tests import brute_force, support
 from tests.support import assert_rows, physical_plan, read_records, table_frame, write_tables
@@ -68,7 +70,7 @@ def test_the_index_stores_each_vector_in_its_nearest_cell(spark, tables, tmp_pat
     search.vector_index_build(spark, tables, output=str(tmp_path), cells=2)
     placed = search.vector_index_build(spark, tables, output=str(tmp_path))
     index = search.VectorIndex(spark, str(tmp_path))
-    centroids = dict(enumerate(index.stored.get().facts["centroids"]))
+    centroids = dict(enumerate(index.centroids()))
     assert_rows(placed, [(key, cell, distance) for key, _, cell, distance in all_pairs_nearest(vectors, centroids, 1)])
     assert 64 <= placed.select("cell").distinct().count() <= 128
     assert_rows(index.stored.read().select("vec_id", "embedding"), vectors.items())
@@ -160,3 +162,44 @@ def test_retrieval_matches_comparing_every_chunk(spark, tables, tmp_path):
 def test_answers_come_from_the_model_that_saw_the_prompt(spark, tiny):
     answers = retrieval.retrieval_answers(spark, tiny, load_model=lambda: list)
     assert_rows(answers.drop("error"), retrieval.retrieval_prompts(spark, tiny).select("item_id", "sources", "prompt"))
+
+
+def test_the_default_model_quotes_a_planted_answer_and_never_the_question(spark, tiny, tmp_path):
+    planted = {"doc_id": -1, "text": "It rained all week. The lighthouse of Varn was built in 1831. Boats are red."}
+    questions = [*read_records(tiny, "benchmark"), {"item_id": -1, "text": "When was the lighthouse of Varn built?"}]
+    source = write_tables(tmp_path, documents=[*read_records(tiny, "documents"), planted], benchmark=questions)
+    answers = dict(retrieval.retrieval_answers(spark, source).select("item_id", "answer").collect())
+    assert answers[-1].startswith("The lighthouse of Varn was built in 1831.")
+    assert not any("Question:" in answer for answer in answers.values())
+
+
+def test_the_corpus_index_finds_the_best_chunks_within_its_budget(spark, tables, tmp_path):
+    texts = {row["doc_id"]: row["text"] or "" for row in read_records(tables, "documents")}
+    slices = {(key, at // 500): text[at : at + 500] for key, text in texts.items() for at in range(0, len(text), 500)}
+    slices = {key: text for key, text in slices.items() if brute_force.split_words(text)}
+    matrix = to_unit_length(np.array(list(map(brute_force.word_counts, slices.values()))))
+    questions = {row["item_id"]: row["text"] for row in read_records(tables, "benchmark")}
+    asked = to_unit_length(np.array(list(map(brute_force.word_counts, questions.values()))))
+    cosines = {item_id: dict(zip(slices, row)) for item_id, row in zip(questions, asked @ matrix.T)}
+    fourth_best = {item_id: sorted(row.values())[-4] for item_id, row in cosines.items()}
+
+    def recall(hits):
+        assert sorted((hit.item_id, hit.hit_rank) for hit in hits) == sorted(product(questions, range(1, 5)))
+        for hit in hits:
+            assert hit.chunk_text == slices[hit.doc_id, hit.chunk_no]
+            assert hit.similarity == pytest.approx(cosines[hit.item_id][hit.doc_id, hit.chunk_no], abs=1e-6)
+        return np.mean([hit.similarity >= fourth_best[hit.item_id] - 1e-6 for hit in hits])
+
+    hits = corpus_index.indexed_retrieval(spark, tables, output=str(tmp_path)).collect()
+    assert recall(hits) >= 0.9 and max(hit.compared for hit in hits) <= 5 * len(slices) ** 0.75
+    assert read_stored(spark, f"{tmp_path}/prompts").count() == len(questions)
+    without_documents = write_tables(tmp_path, benchmark=read_records(tables, "benchmark"))
+    exact = corpus_index.indexed_retrieval(spark, without_documents, output=str(tmp_path), breadth=math.inf).collect()
+    assert recall(exact) == 1 and {hit.compared for hit in exact} == {len(slices)}
+
+
+def test_copies_do_not_stretch_the_budget_of_the_corpus_index(spark, tmp_path):
+    documents = [{"doc_id": key, "text": "the same words" if key % 5 else f"own {key} words"} for key in range(5000)]
+    source = write_tables(tmp_path, documents=documents, benchmark=[{"item_id": 1, "text": "The same words"}])
+    hits = corpus_index.indexed_retrieval(spark, source).collect()
+    assert [hit.similarity for hit in hits] == pytest.approx([1] * 4) and hits[0].compared <= 5 * 5000**0.75
