@@ -298,7 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     phases.add_argument("--output", help="the folder of the query phase's results")
     for each in (reports, phases):
         each.add_argument("--only", nargs="+", default=[], metavar="REPORT")
-        each.add_argument("--sql", metavar="FOLDER", help="run this folder's .sql files instead of the built-in reports")
+        each.add_argument("--sql", metavar="FOLDER", help="run these .sql files instead of the built-in reports")
         each.add_argument("--at-once", type=int, default=8, help="how many reports run side by side")
     each = command(_copy, source=SOURCE_HELP, namespace=NAMESPACE_HELP)
     each.add_argument("--tables", nargs="+", default=list(RETAIL_SCHEMAS))

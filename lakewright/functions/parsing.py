@@ -68,8 +68,9 @@ def parse_as(text: Column, type_name: str) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value, of any size.
 
-    Spark's parser stops after the first value and overlooks what follows. Only one whole value can stand both as a member
-    and inside an array, and the parser has to get past both, without keeping either, to find the member after them.
+    Spark's parser stops after the first value and overlooks what follows. Only one whole value can stand both as a
+    member and inside an array, and the parser has to get past both, without keeping either, to find the member after
+    them.
     """
     wrapped = F.concat(F.lit('{"member":'), text, F.lit(',"array":['), text, F.lit(f'],"last":"{_END_OF_JSON}"}}'))
     return json_fields(wrapped, "last string")["last"].eqNullSafe(_END_OF_JSON)

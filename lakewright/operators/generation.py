@@ -43,7 +43,7 @@ def _answering_sentences(prompt: str, count: int = 2) -> str:
 
 
 def load_overlap_model() -> LanguageModel:
-    """The default model for questions. It takes an instruction, passages and then the question, and quotes a passage."""
+    """The default model for questions. Given an instruction, passages and then the question, it quotes a passage."""
     return lambda prompts: list(map(_answering_sentences, prompts))
 
 

@@ -60,8 +60,8 @@ def image_tensors(
 def publish_images(objects: DataFrame, output: str, stored_as: ImageFormat, publish_as: ImageFormat) -> str:
     """Store each labelled image as ``SPLIT/LABEL/NAME`` in another format, and return the folder that holds them.
 
-    Each run publishes a new folder under ``output``, so nothing of an earlier or stopped run is mixed in. Its marker has
-    the number of objects per split, and its ``manifest`` marks the images that did not decode as ``quarantined``.
+    Each run publishes a new folder under ``output``, so nothing of an earlier or stopped run is mixed in. Its marker
+    has the number of objects per split, and its ``manifest`` marks the images that did not decode as ``quarantined``.
     """
     spark = objects.sparkSession
     new_name = F.concat(without_suffix(F.col("object_name"), stored_as.extension), F.lit(publish_as.extension))
@@ -71,7 +71,8 @@ def publish_images(objects: DataFrame, output: str, stored_as: ImageFormat, publ
     with CommitLog(spark, output).publish(extension=publish_as.extension) as commit:
         files.make_folder(spark, f"{commit.folder}/objects")
         written = put_objects(images, f"{commit.folder}/objects", "published_as", "content", verbatim=True)
-        written.withColumn("quarantined", F.col("content").isNull()).drop("content").write.parquet(f"{commit.folder}/manifest")
+        manifest = written.withColumn("quarantined", F.col("content").isNull()).drop("content")
+        manifest.write.parquet(f"{commit.folder}/manifest")
         published = spark.read.parquet(f"{commit.folder}/manifest").where(~F.col("quarantined"))
         commit.facts["objects"] = dict(published.groupBy("split").count().collect())
     logger.info("images published per split: %s", commit.facts["objects"])

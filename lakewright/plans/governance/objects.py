@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,7 +87,7 @@ def object_listing(spark: SparkSession, source: str, buckets: Sequence[str] = ()
 
     declared = empty_frame(spark, DataType.fromDDL(TABLE_SCHEMAS["bucket_objects"]))
     listings = in_parallel(spark, list_bucket, folders)
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), listings, declared).drop("content")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings, declared).drop("content")
 
 
 def _without_inventories(listing: DataFrame) -> DataFrame:
@@ -105,7 +105,12 @@ def write_inventories(listing: DataFrame, output: str, names_only: bool = False)
 
 
 def object_inventory(
-    spark: SparkSession, source: str, *, output: str | None = None, names_only: bool = False, buckets: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    names_only: bool = False,
+    buckets: Sequence[str] = (),
 ) -> DataFrame:
     """Write a JSON inventory of every bucket and return the inventories as read back."""
     output = output or new_workspace(spark, "inventories")
@@ -128,7 +133,8 @@ def _with_lifecycle(listing: DataFrame, rules: Sequence[LifecycleRule], as_of: d
     moves = due_class.isNotNull() & ~due_class.eqNullSafe(F.col("storage_class"))
     target_class = F.when(F.col("action") == "transition", due_class).cast("string")
     action = first_match([*expiries, (moves, "transition")], "keep")
-    return listing.withColumn("age_days", age_days).withColumn("action", action).withColumn("target_class", target_class)
+    decided = listing.withColumn("age_days", age_days).withColumn("action", action)
+    return decided.withColumn("target_class", target_class)
 
 
 def lifecycle_plan(

@@ -94,7 +94,8 @@ def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
     listing = empty_frame(table.spark, schema).withColumns(dict.fromkeys(["load", "partition", "folder"], F.lit("")))
     with batched_listing(table.spark):
         for load, merged_below in facts["loads"].items():
-            found = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema).where(is_live_file(merged_below))
+            stored = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema)
+            found = stored.where(is_live_file(merged_below))
             places = {"load": F.lit(load), "partition": partition_of_load(), "folder": file_folder()}
             listing = listing.unionByName(found.withColumns(places))
     return listing.select(*facts["partition_by"], "load", "partition", "folder", "length")

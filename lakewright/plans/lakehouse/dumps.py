@@ -81,6 +81,6 @@ def convert_dumps(
         try:
             return convert_dump(spark, path, files.child(output, name), layouts.get(name, DumpLayout()))
         except Exception as error:
-            raise RuntimeError(f"could not convert {path}; check its widths, and whether it needs line_breaks") from error
+            raise RuntimeError(f"could not convert {path}; check its widths and its line_breaks") from error
 
     return dict(zip(names, in_parallel(spark, convert, names)))

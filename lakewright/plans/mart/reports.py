@@ -65,7 +65,8 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _selected(sales: DataFrame, where: Column | str | None) -> DataFrame:
-    return sales.withColumn("month", F.date_format("sale_date", "yyyy-MM")).where(F.lit(True) if where is None else where)
+    dated = sales.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
+    return dated if where is None else dated.where(where)
 
 
 def sales_by(sales: DataFrame, dimension: str, where: Column | str | None = None) -> DataFrame:
@@ -103,7 +104,8 @@ def selected_sales(
     spark: SparkSession, source: str, *, mart: Namespace | None = None, where: str = STANDING_BREAKDOWNS["product"]
 ) -> DataFrame:
     """Customer, product and amount of the sales in the mart's stored table that meet a SQL condition."""
-    return _selected(sales_mart_build(spark, source, mart=mart), where).select("customer_name", "product", "total_amount")
+    sales = sales_mart_build(spark, source, mart=mart)
+    return _selected(sales, where).select("customer_name", "product", "total_amount")
 
 
 def category_revenue_share(spark: SparkSession, source: str, *, mart: Namespace | None = None) -> DataFrame:

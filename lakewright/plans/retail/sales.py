@@ -59,7 +59,8 @@ def category_month_sales(spark: SparkSession, source: str, *, year: int = 2000,
     """Store lines and revenue per product category in one month."""
     star = Star(spark, source)
     lines = star.sold(in_month(year, month), STORE)
-    return totals_by(lines, star.items, "item_sk", ["category"], line_count=F.count("*"), revenue=total("ext_sales_price"))
+    sums = {"line_count": F.count("*"), "revenue": total("ext_sales_price")}
+    return totals_by(lines, star.items, "item_sk", ["category"], **sums)
 
 
 def time_of_day_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -185,7 +186,12 @@ def _channel_sums() -> dict[str, Column]:
 
 
 def color_channel_totals(
-    spark: SparkSession, source: str, *, colors: Sequence[str] = ("pale", "navy", "olive"), year: int = 2001, month: int = 2
+    spark: SparkSession,
+    source: str,
+    *,
+    colors: Sequence[str] = ("pale", "navy", "olive"),
+    year: int = 2001,
+    month: int = 2,
 ) -> DataFrame:
     """A month's sales per channel of each item that has a revision in one of some colours, over all its revisions."""
     star = Star(spark, source)

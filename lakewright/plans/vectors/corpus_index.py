@@ -42,7 +42,8 @@ class ChunkIndex:
 
     def build(self, documents: DataFrame, encoder: Encoder = DEFAULT_ENCODER, size: int = 500) -> None:
         """Slice and embed the documents, and store every chunk that has a word in the order of its list."""
-        slices = slice_documents(spread(documents.select("doc_id", "text")), size).where(has_content(F.col("chunk_text")))
+        texts = spread(documents.select("doc_id", "text"))
+        slices = slice_documents(texts, size).where(has_content(F.col("chunk_text")))
         chunks = materialize(slices.withColumn("embedding", encoder.embed(F.col("chunk_text"))))
         count = chunks.count()
         cells = min(MOST_CENTROIDS, math.isqrt(count) + 1)
@@ -67,7 +68,8 @@ class ChunkIndex:
         Questions have item_id and text, and are embedded with the corpus's encoder. An infinite ``breadth`` is exact.
         """
         commit = self.versions.get()
-        encoder, budget = Encoder(commit.facts["encoder"], commit.facts["revision"]), breadth * commit.facts["chunks"] ** 0.75
+        encoder = Encoder(commit.facts["encoder"], commit.facts["revision"])
+        budget = breadth * commit.facts["chunks"] ** 0.75
         # There are at most one and a half times as many lists as centroids.
         lists = self.spark.read.parquet(f"{commit.folder}/lists").toArrow().sort_by("cell")
         centroids = load_centroids(self.spark, f"{commit.folder}/centroids")

@@ -82,7 +82,8 @@ def retrieve_context(questions: DataFrame, chunks: DataFrame, encoder: Encoder,
 
     asked = questions.where(has_content(F.col("text")))
     found = Search(hits, CHUNK_KEY, cosine=True).exact(
-        asked.select(F.col("item_id").alias("query_id"), embedded("text")), chunks.select(*CHUNK_KEY, embedded("chunk_text"))
+        asked.select(F.col("item_id").alias("query_id"), embedded("text")),
+        chunks.select(*CHUNK_KEY, embedded("chunk_text")),
     )
     winners = materialize(found.withColumns({"item_id": F.col("query_id"), "similarity": -F.col("distance")}))
     return fill_prompts(asked, winners.join(chunks, CHUNK_KEY), template)

@@ -77,7 +77,8 @@ class VectorIndex:
 
     def centroids(self, version: int | None = None) -> np.ndarray:
         """The centroids of a version of the index, by default the latest."""
-        return load_centroids(self.stored.spark, self._centroids.get(self.stored.get(version).facts["centroids"]).folder)
+        saved = self._centroids.get(self.stored.get(version).facts["centroids"])
+        return load_centroids(self.stored.spark, saved.folder)
 
     def build(self, vectors: DataFrame, dimensions: int, cells: int = 128, passes: int = 10, seed: int = 1) -> None:
         """Index rows of vec_id, embedding and any payload. Incomplete or non-finite vectors are listed as rejected."""

@@ -95,14 +95,16 @@ def read_objects(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
                 elif info.is_file and not _DRAFT.fullmatch(info.base_name):
                     yield _entry(prefix + info.base_name, info)
 
-    is_folder, weight = F.col("size_bytes").isNull(), F.when(name_matches(pattern), F.col("size_bytes") + _BYTES_PER_OPEN)
+    is_folder = F.col("size_bytes").isNull()
+    weight = F.when(name_matches(pattern), F.col("size_bytes") + _BYTES_PER_OPEN)
     folders, folder_count, levels, total_weight = small_frame(spark, [("",)], "object_name string"), 1, [], 0
     while folder_count:
         level = materialize(map_row_streams(folders.repartition(min(folder_count, cores)), list_folders, _ENTRY_SCHEMA))
         folder_count, level_weight = level.agg(F.count_if(is_folder), F.sum(weight)).first()
         folders, total_weight = level.where(is_folder).select("object_name"), total_weight + (level_weight or 0)
         levels.append(level.where(~is_folder & name_matches(pattern)))
-    listing = reduce(DataFrame.unionByName, levels).repartition(max(cores, total_weight // _BYTES_PER_TASK), "object_name")
+    tasks = max(cores, total_weight // _BYTES_PER_TASK)
+    listing = reduce(DataFrame.unionByName, levels).repartition(tasks, "object_name")
     return _as_objects(listing, _fetcher(uri, ObjectFolder.read_file)("object_name"))
 
 

@@ -78,7 +78,8 @@ def pdf_drawings(content: bytes) -> Iterator[TextLine]:
 
     def pages(node: bytes) -> Iterator[bytes]:
         if b"/Kids" not in node:
-            streams = ((b"/Filter" in head, data.rpartition(b"endstream")[0]) for head, data in linked(node, b"Contents"))
+            contents = linked(node, b"Contents")
+            streams = ((b"/Filter" in head, data.rpartition(b"endstream")[0]) for head, data in contents)
             yield b"\n".join(zlib.decompress(data) if is_packed else data for is_packed, data in streams)
         for (kid,) in linked(node, b"Kids"):
             yield from pages(kid)

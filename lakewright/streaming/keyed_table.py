@@ -76,7 +76,8 @@ class KeyedTable:
         placed = merged.withColumn("key_bucket", F.when(bucket.isin(due), bucket).otherwise(_PENDING))
         placed.hint("rebalance", "key_bucket").write.partitionBy("key_bucket").parquet(path)
         facts["pending"] = []
-        for number, rows in self.stored.spark.read.load(path, "parquet", placed.schema).groupBy("key_bucket").count().collect():
+        written = self.stored.spark.read.schema(placed.schema).parquet(path)
+        for number, rows in written.groupBy("key_bucket").count().collect():
             if number == _PENDING:
                 facts["pending"].append(f"{folder}/key_bucket={number}")
             else:

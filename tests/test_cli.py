@@ -67,9 +67,11 @@ def test_the_same_tables_are_optimized_queried_and_dropped(spark, tiny, tmp_path
     for table in ("stock_levels", "stock_levels", "item_dim", "date_dim"):
         namespace.create(table, RETAIL_SCHEMAS[table])
         namespace.append(table, load_table(spark, tiny, table))
-    assert lakewright("warehouse", "optimize", "query", namespace=namespace.name, output=tmp_path, only="stock_rollup") == 0
+    one_report = {"output": tmp_path, "only": "stock_rollup"}
+    assert lakewright("warehouse", "optimize", "query", namespace=namespace.name, **one_report) == 0
     assert len(namespace.read("stock_levels").inputFiles()) == 1
-    assert lakewright("register", output=tmp_path / "reports/stock_rollup", namespace=namespace.name, table="report") == 0
+    stored = tmp_path / "reports" / "stock_rollup"
+    assert lakewright("register", output=stored, namespace=namespace.name, table="report") == 0
     assert lakewright("optimize", namespace=namespace.name, table="report") == 0
     assert lakewright("warehouse", "drop", namespace=namespace.name) == 0
     assert namespace.tables() == ["report"] and namespace.read("report").count() > 0
@@ -88,7 +90,8 @@ def test_index_and_then_retrieve(spark, tmp_path):
     documents = write_tables(tmp_path / "a", documents=[{"doc_id": 1, "text": "red boats"}])
     questions = write_tables(tmp_path / "b", benchmark=[{"item_id": 2, "text": "boats"}])
     assert lakewright("index", source=documents, output=tmp_path) == 0
-    assert lakewright("run", "indexed_retrieval", f"--set=output={tmp_path}", "--set=breadth=inf", source=questions) == 0
+    settings = [f"--set=output={tmp_path}", "--set=breadth=inf"]
+    assert lakewright("run", "indexed_retrieval", *settings, source=questions) == 0
     assert_rows(read_stored(spark, f"{tmp_path}/prompts").select("item_id", "context"), [(2, "red boats")])
 
 

@@ -229,7 +229,8 @@ def test_a_supplied_format_serves_publishing_tensors_and_detection(spark, tmp_pa
 
     contents = {"train/1/a.json": json.dumps(white), "train/1/b.json": "[["}
     source = write_tables(tmp_path, bucket_objects=stored_objects("digits", contents))
-    assert_rows(images.image_tensors(spark, source, image_format=as_json), [("train/1/a.json", "train", 1, [1.0] * 784)])
+    tensors = images.image_tensors(spark, source, image_format=as_json)
+    assert_rows(tensors, [("train/1/a.json", "train", 1, [1.0] * 784)])
     pictures = describe_pictures(objects_frame(spark, contents), image_format=as_json)
     assert_rows(pictures.drop("object_name"), [("ok", [(0, 0, 28, 28, 1.0, 1)]), ("undecodable", None)])
 
@@ -256,7 +257,8 @@ def test_subwords_match_a_plain_longest_match(spark, tables, tmp_path):
     stored = read_records(tables, "bucket_objects", bucket="reviews") + extra
     source = write_tables(tmp_path, bucket_objects=stored, subword_vocab=vocabulary)
     token_ids = {each["token"]: each["token_id"] for each in sorted(vocabulary, key=lambda each: -each["token_id"])}
-    lines = reviews.review_lines(spark.read.parquet(f"{source}/bucket_objects.parquet")).where("text IS NOT NULL").collect()
+    objects = spark.read.parquet(f"{source}/bucket_objects.parquet")
+    lines = reviews.review_lines(objects).where("text IS NOT NULL").collect()
     encoded = [(line, [101, *list(word_pieces(line.text, token_ids))[:510], 102]) for line in lines]
     widths = {line.split: len(ids) for line, ids in sorted(encoded, key=lambda pair: len(pair[1]))}
 

@@ -98,16 +98,20 @@ def drawing(*strings: tuple) -> bytes:
 
 def test_layout_chunks_follow_gaps_sizes_columns_and_structure(spark, tmp_path):
     first_page = drawing(
-        *[(8, 72, 762, "running head"), (18, 72, 720, "Title"), (10, 84, 690, r"one \(1\) \\"), (10, 72, 678, "“café”.")],
-        *[(10, 72, 640, "second"), (10, 320, 720, "block."), (9, 320, 680, "a"), (9, 400, 680, "b"), (9, 320, 669, "1")],
+        *[(8, 72, 762, "running head"), (18, 72, 720, "Title")],
+        *[(10, 84, 690, r"one \(1\) \\"), (10, 72, 678, "“café”.")],
+        *[(10, 72, 640, "second"), (10, 320, 720, "block.")],
+        *[(9, 320, 680, "a"), (9, 400, 680, "b"), (9, 320, 669, "1")],
         *[(9, 400, 669, "2"), (8, 320, 630, "A note."), (10, 320, 600, "Ends here."), (8, 296, 30, "- 1 -")],
     )
     word = """<p><pPr><pStyle w:val="Heading1"/></pPr><r><t>Top</t></r></p><p/>
         <p><pPr><numPr/></pPr><r><t>it</t></r><r><t>em 霧</t><br w:type="page"/></r></p>
         <tbl><tr><tc><p><r><t>a</t></r></p></tc><tc><p><r><t>b</t></r></p></tc></tr></tbl>"""
     whole = pdf(first_page, drawing((10, 72, 720, "overleaf")))
-    unreadable = {"cut.pdf": whole[:-9], "absent.docx": None, "c.txt": "x", "kerned.pdf": pdf(first_page, b"BT [(a)] TJ ET")}
-    stored = objects_frame(spark, {"a.PDF": whole, "b.docx": docx(word)} | unreadable, metadata='{"author": "A", "title": "T"}')
+    kerned = pdf(first_page, b"BT [(a)] TJ ET")
+    unreadable = {"cut.pdf": whole[:-9], "absent.docx": None, "c.txt": "x", "kerned.pdf": kerned}
+    contents = {"a.PDF": whole, "b.docx": docx(word)} | unreadable
+    stored = objects_frame(spark, contents, metadata='{"author": "A", "title": "T"}')
     found = layout.store_layout_chunks(stored, str(tmp_path))
     expected = [
         ("a.PDF", 0, 1, "heading", "Title", "Title", 7),
@@ -145,7 +149,8 @@ def test_stored_files_keep_every_word_and_their_author(spark, tables, tmp_path):
     assert found and refused
     for stored in read_records(tables, "office_files"):
         content, file_id = stored["content"] or b"", stored["file_id"]
-        assert (file_id not in refused) == (content.rstrip().endswith(b"%%EOF") or zipfile.is_zipfile(io.BytesIO(content)))
+        is_whole = content.rstrip().endswith(b"%%EOF") or zipfile.is_zipfile(io.BytesIO(content))
+        assert (file_id not in refused) == is_whole
         assert found[file_id] == (Counter() if file_id in refused else words_in(content))
         assert file_id not in authors or authors[file_id] == json.loads(stored["metadata"] or "{}").get("author")
 

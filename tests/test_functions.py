@@ -72,7 +72,8 @@ def test_size_never_makes_json_invalid(spark):
     elements = F.repeat(F.lit(f'"{"x" * 997}",'), F.col("id").cast("int") + 140_000)
     long_array = F.concat(F.lit('{"b":['), elements, F.lit('0],"a":"end"}'))
     deep_and_precise = F.lit('{"b":' + "[" * 1500 + "]" * 1500 + ',"a":' + "9" * 1500 + "}")
-    lengths = (F.length(parsing.parse_json(text, "a string")["a"]) for text in (long_string, long_array, deep_and_precise))
+    documents = long_string, long_array, deep_and_precise
+    lengths = (F.length(parsing.parse_json(document, "a string")["a"]) for document in documents)
     assert spark.range(1).select(F.array(*lengths)).first()[0] == [21_000_000, 3, 1500]
 
 

@@ -53,7 +53,8 @@ def test_masking_keeps_everything_but_the_card(spark, tmp_path):
 
 
 def test_masking_copies_other_values_exactly_whatever_their_size(spark, tmp_path):
-    others = f'"id":{"1234567890" * 4}12,"far" : 1e400,"amount":1.50,"note":"\\u00e9 }}{{ {"x" * 21_000_000}","id":[{{}}]'
+    note = "\\u00e9 }{ " + "x" * 21_000_000
+    others = f'"id":{"1234567890" * 4}12,"far" : 1e400,"amount":1.50,"note":"{note}","id":[{{}}]'
     cards = '"credit_card_number":"77771111","cc_last_four_digits":"stale","credit\\u005fcard_number":"77772222"'
     source = write_tables(tmp_path, bucket_objects=stored_objects("cards", {"a.json": f"[{{{cards}, {others}}}]"}))
     rows = privacy.card_masking(spark, source, output=str(tmp_path))

@@ -72,11 +72,14 @@ def test_copied_and_dangling_lines_at_scale(spark, tiny, tmp_path, job):
 
 
 def test_reports_cover_the_stored_mart_with_its_unknown_products(spark, tmp_path, namespace):
-    lines = [{"l_orderkey": order, "l_partkey": part, "l_extendedprice": 10.0 * part} for order, part in [(1, 1), (1, 3), (9, 1)]]
-    filled = {"lineitem": lines, "orders": [{"o_orderkey": 1}], "part": [{"p_partkey": 1, "p_name": "p", "p_type": "A"}]}
+    keys = [(1, 1), (1, 3), (9, 1)]
+    lines = [{"l_orderkey": order, "l_partkey": part, "l_extendedprice": 10.0 * part} for order, part in keys]
+    parts = [{"p_partkey": 1, "p_name": "p", "p_type": "A"}]
+    filled = {"lineitem": lines, "orders": [{"o_orderkey": 1}], "part": parts}
     source = write_tables(tmp_path, **dict.fromkeys(ORDER_SCHEMAS, ()) | filled)
     shares = reports.category_revenue_share(spark, source, mart=namespace)
     assert_rows(shares, [("A", 1, 10, "$10.00", 10, 25), (None, 1, 30, "$30.00", 30, 75)])
-    dear = reports.sales_by_dimension(spark, "/nowhere", mart=namespace, dimension="order_id", where="total_amount > 10")
+    choice = {"dimension": "order_id", "where": "total_amount > 10"}
+    dear = reports.sales_by_dimension(spark, "/nowhere", mart=namespace, **choice)
     assert_rows(dear, [("order_id", "1", 1, 30, 30)])
     assert_rows(reports.selected_sales(spark, "/nowhere", mart=namespace, where="category = 'A'"), [(None, "p", 10)])

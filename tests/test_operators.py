@@ -108,7 +108,7 @@ def test_only_a_hot_partition_is_written_by_many_tasks(spark, monkeypatch, small
 def test_keys_get_only_the_salts_that_their_size_calls_for(spark):
     uniform = spark.range(2_000_000).select((F.col("id") % 20).alias("day"))
     assert skew.find_hot_keys(uniform, ["day"]) is None
-    lopsided = spark.range(7_000_000, numPartitions=1).select("id", F.greatest(F.col("id") - 5_000_000, F.lit(0)).alias("day"))
+    lopsided = spark.range(7_000_000, numPartitions=1).selectExpr("id", "greatest(id - 5000000, 0) AS day")
     salts = lopsided.select("day", skew.find_hot_keys(lopsided, ["day"]).salt(lopsided).alias("salt"))
     assert_rows(salts.where("day < 2").distinct(), [(0, 0), (0, 1), (0, 2), (1, 0)])
 

@@ -164,7 +164,9 @@ def test_tied_items_all_pair_up(spark, warehouse):
 def test_stock_is_rolled_up_from_readings_and_not_from_means(spark, warehouse, day_key):
     counts = [(1, 2000, 10), (1, 2000, 20), (1, 2000, None), (2, 2000, 60), (2, 2001, 999), (3, 2000, 999)]
     source = warehouse(
-        stock_levels=[{"item_sk": item, "date_sk": day_key(year, 1, 1), "quantity_on_hand": n} for item, year, n in counts],
+        stock_levels=[
+            {"item_sk": item, "date_sk": day_key(year, 1, 1), "quantity_on_hand": count} for item, year, count in counts
+        ],
         item_dim=[{"item_sk": 1, "product_name": "p", "brand": "b"}, {"item_sk": 2, "product_name": "p"}],
     )
     brands = [(depth, "p", *cell) for depth in (2, 3, 4) for cell in [("b", 2, 15.0), (None, 1, 60.0)]]
@@ -201,7 +203,8 @@ def test_returns_are_set_against_their_own_lines(spark, warehouse, day_key):
 
 def test_a_null_demographic_is_one_like_any_other(spark, warehouse):
     in_band = {"household": {"income_lower": 40_000, "income_upper": 50_000}, "marital_status": "S"}
-    shoppers = [in_band | {"customer_sk": 1}, {"customer_sk": 2, "marital_status": "S"}, in_band | {"customer_sk": 3, "gender": "F"}]
+    returner = {"customer_sk": 2, "marital_status": "S"}
+    shoppers = [in_band | {"customer_sk": 1}, returner, in_band | {"customer_sk": 3, "gender": "F"}]
     source = warehouse(shoppers=shoppers, channel_returns=[{"channel": "store", "customer_sk": 2}])
     assert_rows(customers.income_band_customers(spark, source), [(1, None, None, 1)])
 
@@ -210,7 +213,7 @@ def test_all_revisions_of_a_coloured_item_count_and_a_null_category_is_a_group(s
     revisions = [(1, "a", "navy", "Books"), (2, "a", "red", None), (3, "b", "red", None)]
     line = {"sold_date_sk": day_key(2001, 2, 1), "ext_sales_price": Decimal(5)}
     source = warehouse(
-        channel_sales=[line | {"item_sk": item, "channel": channel} for item in (1, 2, 3) for channel in ("store", "web")],
+        channel_sales=[line | {"item_sk": item, "channel": way} for item in (1, 2, 3) for way in ("store", "web")],
         item_dim=[dict(zip(("item_sk", "item_id", "color", "category"), revision)) for revision in revisions],
     )
     assert_rows(sales.color_channel_totals(spark, source), [("a", 10, None, 10, 20)])

@@ -297,13 +297,15 @@ def test_an_upload_opens_only_its_own_object(spark, tmp_path):
     deliveries, output = stream_table(spark, source, "bucket_events"), f"{tmp_path}/out"
     process, run = uploads.describe_documents, StreamRun.catch_up(output)
     wait_for(uploads.start_upload_processing(deliveries, f"objects:{tmp_path}/", "corpus", process, output, run))
-    expected = [("_10:30.txt", "ok", "wanted", 6), *((name, "missing", None, None) for name in ("gone.txt", "../secret.txt"))]
+    missing = [(name, "missing", None, None) for name in ("gone.txt", "../secret.txt")]
+    expected = [("_10:30.txt", "ok", "wanted", 6), *missing]
     assert_rows(read_stored(spark, f"{output}/results").select("object_name", "status", "text", "size_bytes"), expected)
 
 
 def test_announced_names_reach_the_scan_of_a_table(spark, tiny, monkeypatch):
     def pushed_filters():
-        plan = physical_plan(uploads.fetch_announced(small_frame(spark, ["a", "c"], "object_name string"), tiny, "corpus"))
+        names = small_frame(spark, [("a",), ("c",)], "object_name string")
+        plan = physical_plan(uploads.fetch_announced(names, tiny, "corpus"))
         return [line for line in plan.splitlines() if line.startswith("PushedFilters")]
 
     assert pushed_filters() and all("In(object_name, [a,c])" in line for line in pushed_filters())

@@ -51,7 +51,8 @@ def test_a_larger_target_merges_what_a_smaller_one_left(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path))
     table.append(spark.range(30_000, numPartitions=20).select(F.xxhash64("id").alias("x")))
     compaction.compact(table, 60_000, sort_by=["x"])
-    ranges = sorted(table.read().groupBy(F.input_file_name()).agg(F.min("x"), F.max("x")).select("min(x)", "max(x)").collect())
+    per_file = table.read().groupBy(F.input_file_name()).agg(F.min("x"), F.max("x")).collect()
+    ranges = sorted(row[1:] for row in per_file)
     assert 1 < len(ranges) < 20 and all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
     compaction.compact(table)
     assert (len(files_read(table.read())), table.read().count()) == (1, 30_000)
@@ -184,7 +185,8 @@ def test_a_stopped_sink_compaction_loses_and_doubles_nothing(spark, tmp_path, de
 def test_the_sink_of_a_table_is_compacted_under_its_name(spark, tmp_path, namespace):
     for doc_id in range(3):
         stream = stream_table(spark, add_file(tmp_path, "labels", [{"doc_id": doc_id, "toxic": 1}]), "labels")
-        wait_for([StreamRun.catch_up(str(tmp_path)).to_table(stream if doc_id else stream.drop("toxic"), namespace, "log")])
+        rows = stream if doc_id else stream.drop("toxic")
+        wait_for([StreamRun.catch_up(str(tmp_path)).to_table(rows, namespace, "log")])
         compact_sink(spark, namespace.details("log")["location"])
     assert_rows(namespace.read("log"), [(0, None, None), (1, None, 1), (2, None, 1)])
     assert len(files_read(namespace.read("log"))) == 1
