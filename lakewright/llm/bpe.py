@@ -44,7 +44,8 @@ class ByteCodec(TextEncoder):
         settings = json.loads(self.definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         strips_space = any(token["lstrip"] or token["rstrip"] for token in added)
-        if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or settings["normalizer"] or strips_space:
+        is_byte_level = splitter.get("type") == "ByteLevel"
+        if not is_byte_level or splitter["add_prefix_space"] or settings["normalizer"] or strips_space:
             raise ValueError(f"{tokenizer} is not a byte-level tokenizer that keeps its text unchanged")
         self.agreeing_tokens = max([_LEAST_AGREEING_TOKENS, *(len(token["content"].encode()) for token in added)])
 

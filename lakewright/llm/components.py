@@ -31,7 +31,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _flaws(edges: DataFrame) -> tuple[bool, bool]:
     """Whether some node has several smaller neighbours, and whether some has both a smaller and a larger one."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.count_if("is_high").alias("smaller"), F.count_if(~F.col("is_high")).alias("larger"))
+    neighbours = F.count_if("is_high").alias("smaller"), F.count_if(~F.col("is_high")).alias("larger")
+    nodes = ends.groupBy("node").agg(*neighbours)
     return nodes.agg(F.bool_or(F.col("smaller") > 1), F.bool_or(F.least("smaller", "larger") > 0)).first()
 
 

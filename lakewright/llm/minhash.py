@@ -20,6 +20,8 @@ import xxhash
 
 from lakewright.llm.batches import offsets_of
 
+SKETCH_SCHEMA = "size bigint, digest binary, buckets array<bigint>"
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 2048
 
@@ -64,7 +66,8 @@ class CirculantMinHash:
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
         words = pieces.values.cast(pa.large_binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         word_hashes = distinct[words.indices.to_numpy()[is_word]]
         runs = np.zeros(max(0, len(word_hashes) - self.shingle_words + 1), np.uint64)
         for place in range(self.shingle_words):

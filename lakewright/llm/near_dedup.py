@@ -20,7 +20,7 @@ from lakewright.llm import set_join
 from lakewright.llm.batches import sliced_function
 from lakewright.llm.columns import spare_name
 from lakewright.llm.components import connected_components, merge_components
-from lakewright.llm.minhash import CirculantMinHash
+from lakewright.llm.minhash import SKETCH_SCHEMA, CirculantMinHash
 from lakewright.sources.workspace import materialize
 
 
@@ -48,7 +48,8 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
     links = _confirmed(set_join.pivot_pairs(members, percent), candidates, hasher, percent)
     components = connected_components(links, "doc_id", "other_id")
 
-    in_doubt = candidates.join(set_join.unsettled(members, components).select("doc_id", "component").distinct(), "doc_id")
+    unsettled = set_join.unsettled(members, components).select("doc_id", "component").distinct()
+    in_doubt = candidates.join(unsettled, "doc_id")
     elements = sliced_function(hashes_of, "array<bigint>")("text").alias("elements")
     entries = set_join.prefix_entries(materialize(in_doubt.select("doc_id", "component", elements)), percent)
     more_links = _confirmed(set_join.pairs_across_components(entries, percent), candidates, hasher, percent)
@@ -57,7 +58,7 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
 
 def _classes(documents: DataFrame, percent: int, minhash: CirculantMinHash) -> DataFrame:
     hasher = documents.sparkSession.sparkContext.broadcast(minhash)
-    sketch = sliced_function(lambda texts: hasher.value.sketch(texts), "size bigint, digest binary, buckets array<bigint>")
+    sketch = sliced_function(lambda texts: hasher.value.sketch(texts), SKETCH_SCHEMA)
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "text_hash", "sketch.*"))
     return set_join.with_classes(sketches, lambda distinct: _components(distinct, texts, hasher, percent))
@@ -68,10 +69,10 @@ def near_duplicates(
 ) -> DataFrame:
     """For every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked if their shingle sets have a Jaccard similarity of at least ``percent``. ``component_id`` is the
-    smallest id that links lead to, and that document is kept. A text without words, a null text and a row with a null
-    id are linked with nothing and kept. Repeated rows are one document and get the same answer. Of several texts under
-    one id, one is searched for and the others match only equal sets.
+    Documents are linked if their shingle sets have a Jaccard similarity of at least ``percent``. ``component_id`` is
+    the smallest id that links lead to, and that document is kept. A text without words, a null text and a row with a
+    null id are linked with nothing and kept. Repeated rows are one document and get the same answer. Of several texts
+    under one id, one is searched for and the others match only equal sets.
     """
     classes = _classes(documents, percent, minhash)
     return classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "kept")

@@ -114,7 +114,8 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
         for batch in batches:
             places = np.array([sequences.place(length) for length in batch["length"].to_pylist()], np.int64)
             sequence, offset = places.reshape(-1, 2).T
-            yield batch.append_column("sequence_id", pa.array(first_id + sequence)).append_column("offset", pa.array(offset))
+            in_sequences = batch.append_column("sequence_id", pa.array(first_id + sequence))
+            yield in_sequences.append_column("offset", pa.array(offset))
 
     pooled = pieces.drop("sequence_id", "offset").repartition(pools, "doc_id", "piece", "length")
     schema = StructType(list(pooled.schema)).add("sequence_id", "long").add("offset", "long")

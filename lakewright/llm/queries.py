@@ -50,7 +50,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, by a model that has seen no label of the held-out documents."""
     documents = spread(_texts(spark, source))
     model = toxicity.train_toxicity_model(documents, load_table(spark, source, "labels").where(~is_held_out()))
-    return toxicity.with_toxicity(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = toxicity.with_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:

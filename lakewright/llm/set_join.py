@@ -63,7 +63,8 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     Elements that only one component has are rarest of all and need no entry. ``rest`` counts a set's elements from this
     one on, which bounds its overlap with any set that it first meets here.
     """
-    elements = sets.select("doc_id", "component", F.size("elements").alias("size"), F.explode("elements").alias("bucket"))
+    size = F.size("elements").alias("size")
+    elements = sets.select("doc_id", "component", size, F.explode("elements").alias("bucket"))
     is_shared = F.min("component") != F.max("component")
     frequencies = elements.groupBy("bucket").agg(F.when(is_shared, F.count("*")).alias("frequency")).dropna()
     rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
@@ -72,7 +73,7 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs of prefix entries that are still in doubt: ``doc_id``, ``component``, ``other_id``, ``other_component``.
+    """The pairs that are still in doubt, as ``doc_id``, ``component``, ``other_id`` and ``other_component``.
 
     Members of a bucket's largest component are never set against each other. The others meet them and each other in
     tiles of bounded size, and only pairs whose remaining elements could reach the threshold leave the join.

@@ -86,9 +86,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which runs from 0 without gaps.
 
-    ``group`` and ``size`` name columns. By default equal texts form a group, null and empty ones alike, and a row's size
-    is ``text_size``. Null groups are one group and null sizes are 0. A group is never split, even if it is larger than
-    a fair shard; its rows get consecutive slots in the order of ``doc_id``, nulls first. Repeated rows each get a slot.
+    ``group`` and ``size`` name columns. By default equal texts form a group, null and empty ones alike, and a row's
+    size is ``text_size``. Null groups are one group and null sizes are 0. A group is never split, even if it is larger
+    than a fair shard; its rows get consecutive slots in the order of ``doc_id``, nulls first. Repeated rows each get a
+    slot.
     """
     documents = documents.withColumns(dict.fromkeys(["shard", "slot"], F.lit(0)))
     key = text_group() if group is None else F.unhex(F.sha2(F.to_json(F.struct(group)), 256))

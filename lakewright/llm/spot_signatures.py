@@ -64,7 +64,10 @@ class SpotRule:
             return word.isin(*self.antecedents)
 
         def content_words(words: Column) -> Column:
-            placed = F.transform(words, lambda word, at: F.struct(word.alias("word"), F.get(words, at - 1).alias("before")))
+            def with_before(word: Column, at: Column) -> Column:
+                return F.struct(word.alias("word"), F.get(words, at - 1).alias("before"))
+
+            placed = F.transform(words, with_before)
             return F.filter(placed, lambda each: ~is_antecedent(each["word"]))
 
         def chains(content: Column) -> Column:
@@ -116,7 +119,9 @@ def is_match(one: Column, other: Column, percent: int = set_join.SIMILARITY_PERC
     return F.when(are_neighbours, reaches).otherwise(False)
 
 
-def with_fingerprints(documents: DataFrame, text: str = "text", prefix: str = "", rule: SpotRule = SpotRule()) -> DataFrame:
+def with_fingerprints(
+    documents: DataFrame, text: str = "text", prefix: str = "", rule: SpotRule = SpotRule()
+) -> DataFrame:
     """Add the ``signatures`` and the ``fingerprint`` of a text column, with ``prefix`` before both names.
 
     Equal texts get equal values, and null counts as empty. Every row is taken by itself, and nothing is shuffled.

@@ -78,7 +78,8 @@ def telling_terms(examples: DataFrame, most: int) -> list[str]:
     if base_rate is None or not 0 < base_rate < 1:
         return []
     partial = examples.select("text", "label").mapInArrow(_term_totals, "term string, texts bigint, positives double")
-    totals = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("positives"), 6).alias("positives"))
+    sums = F.sum("texts").alias("texts"), F.round(F.sum("positives"), 6).alias("positives")
+    totals = partial.groupBy("term").agg(*sums)
     positives, negatives = F.col("positives"), F.col("texts") - F.col("positives")
     precision = positives / F.col("texts")
     against = F.when(negatives > 0, negatives * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
@@ -92,7 +93,7 @@ def collect_hits(examples: DataFrame, find: Callable[[pa.Array], Hits]) -> tuple
 
     def per_text(texts: pa.Array) -> pa.Array:
         hits = find(texts)
-        entries = pa.StructArray.from_arrays([hits.term.astype(np.int32), hits.count.astype(np.int32)], ["term", "count"])
+        entries = pa.StructArray.from_arrays([each.astype(np.int32) for each in hits[1:]], ["term", "count"])
         return pa.ListArray.from_arrays(np.searchsorted(hits.text, np.arange(len(texts) + 1)), entries)
 
     found = sliced_function(per_text, "array<struct<term: int, count: int>>")("text")

@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from functools import cached_property
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor

@@ -3,8 +3,8 @@
 1. The built-in lexicons and patterns, and lexicons mined from any labelled examples, make a panel of voters.
 2. The panel votes on every document, and Spark counts the patterns of votes.
 3. A label model estimates the voters' accuracies and correlations from those counts.
-4. Its posteriors label a bounded sample of the corpus, on which a logistic regression is trained. Its features go beyond
-   the voters' own terms, so it also learns the words that go with them.
+4. Its posteriors label a bounded sample of the corpus, on which a logistic regression is trained. Its features go
+   beyond the voters' own terms, so it also learns the words that go with them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -122,7 +122,8 @@ def _fit_voters(texts: DataFrame, examples: DataFrame, panel: Panel) -> LabelMod
     bits = 1 << np.arange(len(panel.names))
     pattern = sliced_function(lambda values: pa.array(panel.votes(values) @ bits), "bigint")("text")
     voted = texts.unionByName(examples, allowMissingColumns=True).select(pattern.alias("pattern"), "label")
-    table = voted.groupBy("pattern", "label").count().toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
+    tallies = voted.groupBy("pattern", "label").count().toArrow()
+    table = tallies.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, labels)
 

@@ -1,4 +1,4 @@
-"""Cheap, noisy voters on toxicity. Each either fires on a text or keeps silent; the label model learns what that means."""
+"""Cheap, noisy voters on toxicity. Each fires on a text or keeps silent; the label model learns what that means."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -56,7 +56,7 @@ class Panel:
 
     def pattern_votes(self, texts: pa.Array) -> np.ndarray:
         """Texts by patterns: whether the pattern occurs."""
-        found = [pc.match_substring_regex(texts, each).to_numpy(zero_copy_only=False) for each in self.patterns.values()]
+        found = [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()]
         return np.array(found, bool).reshape(len(self.patterns), len(texts)).T
 
     def votes(self, texts: pa.Array) -> np.ndarray:

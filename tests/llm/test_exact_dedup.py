@@ -45,7 +45,8 @@ def test_odd_rows_have_exactly_one_keeper_per_text(spark):
     keepers = [(4, 4), (2, 1), (3, 1), (6, 2), (None, 1), (1, 1), (7, 2), (8, 1)]
     expected = losers + [(doc_id, doc_id, size, True) for doc_id, size in keepers]
     assert_rows(exact_dedup.exact_duplicates(frame, keep="largest"), expected)
-    kept = [(1, "a"), (2, "a "), (3, "A"), (5, None), (None, "b"), (1, "c"), (8, long_text + "y"), (-(2**63), long_text)]
+    kept = [(1, "a"), (2, "a "), (3, "A"), (5, None), (None, "b"), (1, "c")]
+    kept += [(8, long_text + "y"), (-(2**63), long_text)]
     assert_rows(exact_dedup.drop_exact_duplicates(frame), kept)
     with pytest.raises(ValueError, match="keep must be"):
         exact_dedup.exact_duplicates(frame, keep="first")

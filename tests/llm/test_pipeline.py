@@ -45,7 +45,7 @@ CLASHING = """
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    records = [{"doc_id": doc_id, "text": text, "lang": "en", "n_chars": len(text or "")} for doc_id, text in TEXTS.items()]
+    records = [{"doc_id": key, "text": text, "lang": "en", "n_chars": len(text or "")} for key, text in TEXTS.items()]
     odd = [records[3], {"text": "A short text without an id."}]
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=records + odd)
 

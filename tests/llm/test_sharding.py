@@ -53,7 +53,7 @@ def test_many_parts_level_the_shards_around_a_hot_group_and_a_huge_text(spark):
 
 
 def test_groups_and_sizes_can_be_columns_with_nulls_and_ties(spark, tmp_path):
-    rows = [(number, None if number % 4 == 0 else f"site {number % 4}", number // 4 % 2 or None) for number in range(40)]
+    rows = [(key, f"site {key % 4}" if key % 4 else None, key // 4 % 2 or None) for key in range(40)]
     frame = small_frame(spark, rows, "doc_id bigint, site string, weight int")
     sharded = sharding.assign_shards(frame, shards=2, group="site", size="weight")
     assert _loads(sharded.collect(), lambda row: row.weight or 0, lambda row: row.site) == [10, 10]

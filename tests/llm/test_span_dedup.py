@@ -49,7 +49,8 @@ def test_cuts_are_those_of_a_scan_in_order(spark):
 def test_odd_rows(spark):
     passage, unspaced = " ".join(sentences(1, 4)) + " ", "".join(f"{'長い文' * 15}{number}。" for number in range(4))
     very_long = " ".join(sentences(3, 20_000))
-    unchanged = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (None, passage), (22, unspaced), (24, "." * 10**6)]
+    unchanged = [(20, passage), (20, passage), (None, passage), (22, unspaced), (24, "." * 10**6)]
+    unchanged += enumerate(ODD_TEXTS)
     changed = [(21, f" {passage}"), (23, f"前。{unspaced}"), (None, passage * 2), (25, f"{very_long} {passage}")]
     expected = [*unchanged, (23, "前。"), (None, passage), (25, f"{very_long} ")]
     assert_rows(drop_repeated_spans(rows_frame(spark, unchanged + changed)), expected)

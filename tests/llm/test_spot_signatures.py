@@ -25,7 +25,7 @@ def _chains(text, rule=SpotRule()):
 @pytest.mark.parametrize("rule", [SpotRule(), SpotRule(chain_length=2, distance=2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, rule):
     story = " ".join(sentences(1, 12))
-    texts = [story, story.upper(), story[: len(story) // 2], story[60:], "It is the end of a tale", "no anchor here at all"]
+    texts = [story, story.upper(), story[:300], story[60:], "It is the end of a tale", "no anchor here at all"]
     pairs = list(combinations([*texts, "no anchor here", "the of", "?!", "?!", "", None], 2))
     one, other = rule.signatures(F.col("one")), rule.signatures(F.col("other"))
     found = small_frame(spark, pairs, "one string, other string").select("*", one.alias("a"), other.alias("b"))

@@ -85,7 +85,8 @@ def test_windows_grow_through_a_run_that_the_cut_puts_out_of_step(codec, unit):
 
 def test_documents_encode_and_decode_whatever_their_ids(spark, codec):
     long_text = "A long text, cut anywhere: Straße 語 🙂<|endoftext|>\n" * 400
-    rows = [*enumerate(ODD_TEXTS), (50, long_text), (50, long_text), (50, long_text[7:]), (None, long_text), (None, "b")]
+    rows = [(50, long_text), (50, long_text), (50, long_text[7:]), (None, long_text), (None, "b")]
+    rows += enumerate(ODD_TEXTS)
     decoded = bpe.decode_documents(bpe.encode_documents(rows_frame(spark, rows), leaf_chars=100)).collect()
     expected = [(doc_id, library_ids(codec.tokenizer, text), text or "") for doc_id, text in rows]
     assert_rows([(row.doc_id, id_list(row.ids), row.text) for row in decoded], expected)
@@ -133,7 +134,8 @@ def test_of_equal_paths_the_one_with_the_longest_last_piece_wins():
 
 def test_document_counts_match_a_unigram_tokenizer_of_the_same_pieces(spark, tiny):
     model = SentencePieceProcessor(model_file=str(tokenizer_file(token_counts.PIECE_VOCABULARY)))
-    library = _library_unigram({model.id_to_piece(each): model.get_score(each) for each in range(259, len(model))}, True)
+    ordinary = range(3 + 256, len(model))
+    library = _library_unigram({model.id_to_piece(each): model.get_score(each) for each in ordinary}, True)
 
     def expected(rows):
         return [(doc_id, len(library.encode(model.normalize(text or "")))) for doc_id, text in rows]
@@ -143,4 +145,5 @@ def test_document_counts_match_a_unigram_tokenizer_of_the_same_pieces(spark, tin
     assert_rows(counted.drop("text"), expected(enumerate(texts)))
     stored = [(record["doc_id"], record["text"]) for record in read_records(tiny, "documents")]
     assert_rows(queries.unigram_token_counts(spark, tiny), expected(stored))
-    assert "Exchange" not in physical_plan(token_counts.with_token_counts(spark.read.parquet(f"{tiny}/documents.parquet")))
+    scan = spark.read.parquet(f"{tiny}/documents.parquet")
+    assert "Exchange" not in physical_plan(token_counts.with_token_counts(scan))

@@ -65,7 +65,8 @@ def test_lexicons_are_mined_for_another_language_and_odd_rows_are_scored(spark):
     rows = [(number, text(number)) for number in range(400)]
     labels = [*((number, int(number % 8 == 0)) for number in range(200)), (0, 1), (None, 1), (201, None), (999, 1)]
     corpus = rows_frame(spark, [*rows, rows[0], (None, text(8)), *enumerate(ODD_TEXTS, 500)])
-    model = toxicity.train_toxicity_model(corpus, small_frame(spark, labels, "doc_id bigint, toxic int"), most_examples=150)
+    known = small_frame(spark, labels, "doc_id bigint, toxic int")
+    model = toxicity.train_toxicity_model(corpus, known, most_examples=150)
     new_forms, at_the_very_end, *odd = _scores(spark, model, ["Zorvish zorvy", "fine " * 10**6 + text(16), *ODD_TEXTS])
     assert min(new_forms, at_the_very_end) > 0.5 and max(odd) < 0.05 and odd[0] == odd[1]
 
