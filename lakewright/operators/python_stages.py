@@ -3,10 +3,12 @@
 They serve what no built-in expression can do: archives, file formats and supplied models.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
@@ -16,6 +18,19 @@ _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_VALUE = 16
 
 
+class _ByValue:
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows in batches of a bounded size, so that one input row may expand to more than fits in memory."""
     pending, size = [], 0

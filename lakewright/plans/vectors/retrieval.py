@@ -11,7 +11,7 @@ from lakewright.operators.chunking import natural_chunks
 from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
 from lakewright.operators.generation import LanguageModel, generate, load_overlap_model
 from lakewright.operators.joins import not_yet_stored
-from lakewright.operators.layout import spread
+from lakewright.operators.layout import estimated_bytes, spread
 from lakewright.operators.nearest import Search
 from lakewright.plans.documents.chunks import slice_documents
 from lakewright.plans.documents.prompts import stored_template
@@ -31,25 +31,30 @@ def vector_corpus_build(
     encoder: Encoder = DEFAULT_ENCODER,
     size: int = 1000,
     overlap: int = 10,
+    bytes_per_commit: int = 256 * 2**30,
 ) -> DataFrame:
     """Split the documents at natural breaks, embed every chunk and store both, in one pass.
 
-    A run commits all its documents or none, and a later run adds only new ones. It refuses to mix in chunks made with
-    another encoder or size, whose vectors could not be compared with those stored.
+    Input files are committed in groups of about ``bytes_per_commit``, so a stop loses at most one group's work, and a
+    later run adds only new documents. It refuses to mix in chunks made with another encoder or size, whose vectors
+    could not be compared with those stored.
     """
     corpus = CommittedTable(spark, output or new_workspace(spark, "vector_corpus"))
     recipe = {"encoder": encoder.name, "revision": encoder.revision, "size": size, "overlap": overlap}
-    documents = load_table(spark, source, "documents").select("doc_id", "text")
+    scan = load_table(spark, source, "documents")
+    groups = min(len(scan.inputFiles()), estimated_bytes(scan) // bytes_per_commit) + 1
+    documents = scan.select("doc_id", "text", F.pmod(F.xxhash64("_metadata.file_path"), F.lit(groups)).alias("group"))
     if corpus.exists():
         if (stored := corpus.get().facts["recipe"]) != recipe:
             raise ValueError(f"{corpus.root} was built with {stored}")
         documents = not_yet_stored(documents, corpus.read().where(F.col("chunk_no") == 0), ["doc_id"])
-    chunks = (
-        spread(documents)
-        .select("doc_id", F.posexplode(natural_chunks(F.col("text"), size, overlap)).alias("chunk_no", "chunk"))
-        .select("doc_id", "chunk_no", "chunk.*")
-    )
-    corpus.append(chunks.withColumn("embedding", encoder.embed(F.col("chunk_text"))), recipe=recipe)
+    for group in range(groups):
+        chunks = (
+            spread(documents.where(F.col("group") == group))
+            .select("doc_id", F.posexplode(natural_chunks(F.col("text"), size, overlap)).alias("chunk_no", "chunk"))
+            .select("doc_id", "chunk_no", "chunk.*")
+        )
+        corpus.append(chunks.withColumn("embedding", encoder.embed(F.col("chunk_text"))), recipe=recipe)
     return corpus.read()
 
 

@@ -161,8 +161,9 @@ class Namespace:
         self._take_over(table)
 
     def _take_over(self, table: str) -> None:
-        self.drop(table)
-        self._rename(table + _READY, table)
+        if self.has(table + _READY):
+            self.drop(table)
+            self._rename(table + _READY, table)
 
     def move_to(self, table: str, folder: str, partition: Mapping[str, str | None]) -> None:
         """Point a partition, or a table without any, at another folder."""

@@ -12,7 +12,7 @@ from lakewright.functions.vectors import to_unit_length
 from lakewright.operators.encoders import Encoder, hashed_word_counts
 from lakewright.operators.nearest import Search
 from lakewright.plans.vectors import corpus_index, retrieval, search
-from lakewright.sources.commits import read_stored
+from lakewright.sources.commits import CommittedTable, read_stored
 from tests import brute_force, support
 from tests.support import assert_rows, physical_plan, read_records, table_frame, write_tables
 
@@ -127,6 +127,23 @@ def test_the_vector_corpus_holds_every_chunk_once(spark, tables, tmp_path):
         retrieval.vector_corpus_build(spark, tables, output=output, size=500)
 
 
+def test_a_stopped_corpus_build_keeps_the_groups_it_has_committed(spark, tmp_path, monkeypatch):
+    for key in range(40):
+        source = support.add_file(tmp_path, "documents", [{"doc_id": key, "text": f"text {key}"}])
+    half = sum(path.stat().st_size for path in tmp_path.glob("documents.parquet/*")) // 2 + 1
+    options, append = {"output": f"{tmp_path}/corpus", "bytes_per_commit": half}, CommittedTable.append
+
+    def append_and_stop(*arguments, **facts):
+        append(*arguments, **facts)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CommittedTable, "append", append_and_stop)
+        retrieval.vector_corpus_build(spark, source, **options)
+    assert 0 < read_stored(spark, options["output"]).count() < 40
+    assert_rows(retrieval.vector_corpus_build(spark, source, **options).select("doc_id"), spark.range(40))
+
+
 def test_an_encoder_is_loaded_by_name_and_revision(spark, tmp_path):
     module = tmp_path / "letter_encoder.py"
     module.write_text("def load(revision):\n    return lambda texts: [[t.count(c) for c in revision] for t in texts]\n")
