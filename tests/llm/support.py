@@ -83,6 +83,11 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
 
 def all_pairs_components(sets: Mapping[int, set[Hashable]], percent: int = 75) -> dict[int, int]:
     """The components of similar sets, by comparing every pair."""
+
+    def is_similar(a: set, b: set) -> bool:
+        shared = len(a & b)
+        return 100 * shared >= percent * (len(a) + len(b) - shared)
+
     pairs = combinations([(key, value) for key, value in sets.items() if value], 2)
-    links = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+    links = [(one, other) for (one, a), (other, b) in pairs if is_similar(a, b)]
     return smallest_reachable(sets, links)
