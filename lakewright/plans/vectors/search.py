@@ -46,7 +46,7 @@ def knn_exact(
 
 def learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: int, seed: int) -> np.ndarray:
     """K-means over the distinct vectors, weighted by their copies, so that copies cannot crowd out starting points."""
-    if cells == 1 or vectors.isEmpty():
+    if cells == 1 or len(vectors.select(F.xxhash64("embedding")).distinct().take(2)) < 2:
         return np.zeros((1, dimensions))
     points = vectors.groupBy("embedding").count().select(array_to_vector(F.col("embedding")).alias("features"), "count")
     k_means = KMeans(k=cells, initMode="random", weightCol="count", maxIter=passes, seed=seed)
