@@ -3,7 +3,7 @@
 1. One pass sketches every text, and documents with equal shingle sets are reduced to one.
 2. Sets that agree on a band share a bucket. Only the texts of such candidates are read again.
 3. Each candidate is confirmed against the pivots of its buckets, and the links are joined into components.
-4. Where a bucket still holds several components, a prefix filter on the full sets finds the pairs that could yet be
+4. Where a bucket still holds several components, exact filters on the full sets find the pairs that could yet be
    links. These are confirmed too, and their components merged.
 
 Every link is confirmed on the shingles themselves, so hashing can add none.
@@ -51,9 +51,9 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
     unsettled = set_join.unsettled(members, components).select("doc_id", "component").distinct()
     in_doubt = candidates.join(unsettled, "doc_id")
     elements = sliced_function(hashes_of, "array<bigint>")("text").alias("elements")
-    entries = set_join.prefix_entries(materialize(in_doubt.select("doc_id", "component", elements)), percent)
-    more_links = _confirmed(set_join.pairs_across_components(entries, percent), candidates, hasher, percent)
-    return merge_components(components, more_links, "component", "other_component")
+    sets = materialize(in_doubt.select("doc_id", "component", elements))
+    pairs = set_join.pairs_across_components(set_join.prefix_entries(sets, percent), sets, percent)
+    return merge_components(components, _confirmed(pairs, candidates, hasher, percent), "component", "other_component")
 
 
 def _classes(documents: DataFrame, percent: int, minhash: CirculantMinHash) -> DataFrame:

@@ -1,9 +1,10 @@
 """Finding the groups of similar sets without listing the pairs inside a group, in DataFrame operations alone.
 
 Sets that may be similar meet in *buckets*. First each member is compared with its bucket's pivot, which is linear work
-and joins up any crowd of near copies. What is left to decide are pairs from different components, and a prefix filter
-rules out nearly all of those exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
-detection", 2008). No bucket is capped and no candidate is dropped unseen.
+and joins up any crowd of near copies. What is left to decide are pairs from different components, and two exact filters
+rule out nearly all of those: by prefix and position (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+duplicate detection", 2008), and by parity masks (Sandes, Teodoro and Melo, "Bitmap filter", 2020). No bucket is capped
+and no candidate is dropped unseen.
 
 Thresholds are whole percents of Jaccard similarity, so that every test is done in integers.
 """
@@ -22,11 +23,13 @@ SIMILARITY_PERCENT = 75
 # Pairs carry whole sets or texts while they are confirmed, so far fewer of them than usual fill a task.
 PAIRS_PER_TASK = 30_000
 _TILE_SIDE = 2000
+# The 64-bit words of a parity mask. As columns, and not an array, they are compared in compiled code.
+_MASK = [f"mask_{word}" for word in range(32)]
 
 
 def is_similar(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether two sets of these sizes with so many elements in common reach the threshold."""
-    return 100 * overlap.cast("bigint") >= percent * (size.cast("bigint") + other_size - overlap)
+    return (100 + percent) * overlap.cast("bigint") >= percent * (size.cast("bigint") + other_size)
 
 
 def with_pivots(entries: DataFrame) -> DataFrame:
@@ -65,18 +68,30 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """
     size = F.size("elements").alias("size")
     elements = sets.select("doc_id", "component", size, F.explode("elements").alias("bucket"))
-    is_shared = F.min("component") != F.max("component")
-    frequencies = elements.groupBy("bucket").agg(F.when(is_shared, F.count("*")).alias("frequency")).dropna()
-    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
-    ranked = look_up(elements, frequencies, ["bucket"]).select(*elements.columns, rest.cast("bigint").alias("rest"))
-    return materialize(ranked.where(100 * F.col("rest") >= percent * F.col("size").cast("bigint")))
+    holders = elements.groupBy("bucket").agg(
+        F.when(F.min("component") != F.max("component"), F.count("*")).alias("frequency"),
+        F.min("size").alias("least_size"),
+    )
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
+    ranked = look_up(elements, holders.dropna(), ["bucket"]).withColumn("rest", place)
+    in_reach = is_similar(F.col("rest"), F.col("size"), F.greatest("rest", "least_size"), percent)
+    return materialize(ranked.where(in_reach).select(*elements.columns, "rest"))
+
+
+def _parity_masks(sets: DataFrame) -> DataFrame:
+    """A mask in which each element flips one bit. Two sets differ in at least as many elements as their masks."""
+    flips = sets.select("doc_id", F.explode("elements").alias("element")).selectExpr(
+        "doc_id", f"pmod(element >> 6, {len(_MASK)}) AS word", "shiftleft(1L, int(element & 63)) AS bit"
+    )
+    words = (F.bit_xor(F.expr(f"IF(word = {word}, bit, 0)")).alias(name) for word, name in enumerate(_MASK))
+    return flips.groupBy("doc_id").agg(*words)
 
 
-def pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
+def pairs_across_components(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are still in doubt, as ``doc_id``, ``component``, ``other_id`` and ``other_component``.
 
     Members of a bucket's largest component are never set against each other. The others meet them and each other in
-    tiles of bounded size, and only pairs whose remaining elements could reach the threshold leave the join.
+    tiles of bounded size, and a pair leaves the join only if both filters allow it to reach the threshold.
     """
     parts = entries.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
@@ -84,7 +99,8 @@ def pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
         F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("tile_rows"),
         F.ceil(F.sum("count") / _TILE_SIDE).alias("tile_columns"),
     )
-    contested = look_up(entries, buckets.where(F.col("tile_rows") > 0), ["bucket"])
+    mixed = look_up(entries, materialize(buckets.where(F.col("tile_rows") > 0)), ["bucket"])
+    contested = materialize(mixed.join(_parity_masks(sets), "doc_id"))
 
     def own(tiles: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(tiles))
@@ -100,11 +116,14 @@ def pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
         every("tile_rows").alias("row"),
         own("tile_columns").alias("column"),
         F.col("doc_id").alias("other_id"),
-        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "rest")),
+        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "rest", *_MASK)),
     )
     is_new = (F.col("other_component") == F.col("largest")) | (F.col("component") < F.col("other_component"))
-    in_reach = is_similar(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), percent)
-    pairs = outsiders.join(everyone, ["bucket", "row", "column"]).where(is_new & in_reach)
+    sizes = F.col("size"), F.col("other_size")
+    differing = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _MASK))
+    by_position = is_similar(F.least("rest", "other_rest"), *sizes, percent)
+    by_parity = is_similar(F.shiftright(sizes[0] + sizes[1] - differing, 1), *sizes, percent)
+    pairs = outsiders.join(everyone, ["bucket", "row", "column"]).where(is_new & by_position & by_parity)
     return materialize(pairs.select("doc_id", "component", "other_id", "other_component").distinct())
 
 

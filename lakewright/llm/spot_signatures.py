@@ -115,8 +115,7 @@ def is_match(one: Column, other: Column, percent: int = set_join.SIMILARITY_PERC
     size, other_size = F.size(one), F.size(other)
     are_neighbours = F.abs(length_partition(size, percent) - length_partition(other_size, percent)) <= 1
     overlap = F.size(F.array_intersect(one, other))
-    reaches = _bound(overlap, lambda shared: set_join.is_similar(shared, size, other_size, percent))
-    return F.when(are_neighbours, reaches).otherwise(False)
+    return F.when(are_neighbours, set_join.is_similar(overlap, size, other_size, percent)).otherwise(False)
 
 
 def with_fingerprints(
@@ -150,7 +149,8 @@ def signature_classes(
         lists = F.explode(F.array(F.xxhash64("bucket", own), F.xxhash64("bucket", own + 1)))
         members = set_join.with_pivots(prefixes.select("doc_id", "size", "rest", lists.alias("bucket")))
         components = connected_components(confirmed(set_join.pivot_pairs(members, percent)), "doc_id", "other_id")
-        in_doubt = set_join.pairs_across_components(materialize(set_join.unsettled(members, components)), percent)
+        unsettled = materialize(set_join.unsettled(members, components))
+        in_doubt = set_join.pairs_across_components(unsettled, distinct, percent)
         return merge_components(components, confirmed(in_doubt), "component", "other_component")
 
     sets = with_fingerprints(documents.select("doc_id", "text"), rule=rule).select(

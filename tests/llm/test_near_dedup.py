@@ -86,7 +86,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert_rows(near_dedup.near_duplicates(documents(spark, texts)), expected)
 
 
-def test_pairs_inside_a_crowd_or_around_a_passage_are_never_listed(spark, monkeypatch):
+def test_pairs_inside_a_crowd_or_around_a_passage_or_a_template_are_never_listed(spark, monkeypatch):
     confirmed, with_both = [], set_join.with_both
 
     def counting(pairs, *arguments):
@@ -99,6 +99,13 @@ def test_pairs_inside_a_crowd_or_around_a_passage_are_never_listed(spark, monkey
     assert near_dedup.near_duplicates(documents(spark, map(" ".join, crowd + sharing))).where("kept").count() == 1001
     assert sum(confirmed) < 10_000
 
+    # Each of these is close to a template that is not among them, and a little too far from nearly all the others.
+    variants = dict(enumerate(" ".join(edited(words(3, 600), seed, 15)) for seed in range(600)))
+    expected = all_pairs_components({doc_id: _shingles(text) for doc_id, text in variants.items()})
+    found = near_dedup.near_duplicates(documents(spark, variants))
+    assert_rows(found.select("doc_id", "component_id"), expected.items())
+    assert confirmed[-1] < 600
+
 
 def test_null_ids_and_repeated_rows(spark):
     text, other = " ".join(words(1, 50)), " ".join(words(2, 50))
