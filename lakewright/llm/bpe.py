@@ -22,7 +22,7 @@ from lakewright.functions.evaluation import arrow_function
 from lakewright.llm.batches import concatenate, flat_bytes, sliced_function
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.tokens import ID_BYTES, ID_TYPE, TextEncoder
-from lakewright.operators.python_stages import flat_map_rows
+from lakewright.operators.python_stages import broadcast_with_code, flat_map_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 LEAF_CHARS = 16_384
@@ -115,7 +115,7 @@ def encode_documents(documents: DataFrame, tokenizer: str = BYTE_TOKENIZER, leaf
     The string of a special token in a text becomes that token. Only texts longer than ``leaf_chars`` are shuffled, and
     their leaves spread over the cluster even if a third of them are copies.
     """
-    codec = documents.sparkSession.sparkContext.broadcast(ByteCodec(tokenizer))
+    codec = broadcast_with_code(documents.sparkSession, ByteCodec(tokenizer))
     encode = sliced_function(lambda texts: codec.value.encode(texts).cast(pa.binary()), "binary")
 
     def leaves_of(doc_id: int | None, text_hash: int, text: str) -> Iterator[tuple]:
@@ -147,5 +147,5 @@ def decode_documents(encoded: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> Dat
 
     Null ids give the empty text. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    codec = encoded.sparkSession.sparkContext.broadcast(ByteCodec(tokenizer))
+    codec = broadcast_with_code(encoded.sparkSession, ByteCodec(tokenizer))
     return encoded.withColumn("text", sliced_function(lambda ids: codec.value.decode(ids), "string")("ids"))

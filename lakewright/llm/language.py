@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.batches import bounded_slices, offsets_of, sliced_function, split_words, sum_runs
 from lakewright.llm.columns import spare_name, with_fields
+from lakewright.operators.python_stages import broadcast_with_code
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -117,7 +118,7 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.1) -> Langua
 
 
 def _predictor(documents: DataFrame, model: LanguageModel):
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(documents.sparkSession, model)
     return sliced_function(lambda texts: shared.value.predict(texts), _PREDICTION)
 
 

@@ -21,6 +21,7 @@ from lakewright.llm.batches import sliced_function
 from lakewright.llm.columns import spare_name
 from lakewright.llm.components import connected_components, merge_components
 from lakewright.llm.minhash import SKETCH_SCHEMA, CirculantMinHash
+from lakewright.operators.python_stages import broadcast_with_code
 from lakewright.sources.workspace import materialize
 
 
@@ -57,7 +58,7 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
 
 
 def _classes(documents: DataFrame, percent: int, minhash: CirculantMinHash) -> DataFrame:
-    hasher = documents.sparkSession.sparkContext.broadcast(minhash)
+    hasher = broadcast_with_code(documents.sparkSession, minhash)
     sketch = sliced_function(lambda texts: hasher.value.sketch(texts), SKETCH_SCHEMA)
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "text_hash", "sketch.*"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from lakewright.llm.batches import bounded_slices, cut_bytes, flat_bytes, offsets_of
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.tokens import ID_BYTES, ID_TYPE, TextEncoder
+from lakewright.operators.python_stages import broadcast_with_code
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -69,7 +70,7 @@ def cut_into_pieces(
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and ``ids``.
     An empty or null text is the end id alone. Every row is a document, also one that is repeated or has a null id.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer))
+    encoder = broadcast_with_code(documents.sparkSession, TextEncoder(tokenizer))
 
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, bounds = flat_bytes(encoder.value.encode(batch["text"]))

@@ -1,7 +1,7 @@
 """Shards of nearly equal size, by longest-processing-time scheduling.
 
 Groups of rows that must stay together are taken largest first, and each goes to the shard that is least loaded so far.
-The few heavy groups are scheduled first, on the driver. The light ones are dealt into parts by hash, and each part is
+The few heavy groups are collected and scheduled first. The light ones are dealt into parts by hash, and each part is
 scheduled by a task that starts from its share of the heavy loads. Every part levels its own share, so the sums are
 level too. With one part this is exactly the sequential schedule.
 """

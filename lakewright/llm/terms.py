@@ -89,7 +89,7 @@ def telling_terms(examples: DataFrame, most: int) -> list[str]:
 
 
 def collect_hits(examples: DataFrame, find: Callable[[pa.Array], Hits]) -> tuple[np.ndarray, Hits]:
-    """The labels and the hits of a bounded sample, on the driver. Its texts stay on the executors."""
+    """Collect the labels and the hits of a bounded sample. Its texts stay on the executors."""
 
     def per_text(texts: pa.Array) -> pa.Array:
         hits = find(texts)

@@ -21,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lakewright.llm.batches import WordMemo, sliced_function, split_words, sum_runs
 from lakewright.llm.tokens import tokenizer_file
+from lakewright.operators.python_stages import broadcast_with_code
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
@@ -104,5 +105,5 @@ def with_token_counts(documents: DataFrame, vocabulary: str = PIECE_VOCABULARY)
     and the count is then not that of its merges. Empty and null texts have 0. Every row is counted by itself, whatever
     its id, and nothing is shuffled.
     """
-    pieces = documents.sparkSession.sparkContext.broadcast(PieceVocabulary(vocabulary))
+    pieces = broadcast_with_code(documents.sparkSession, PieceVocabulary(vocabulary))
     return documents.withColumn("n_tokens", sliced_function(lambda texts: pieces.value.count(texts), "bigint")("text"))

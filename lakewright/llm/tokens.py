@@ -33,7 +33,7 @@ def tokenizer_file(name: str) -> Path:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    It is made on the driver and broadcast, which costs the size of the file. Each Python worker then keeps one
+    It is made once and broadcast, which costs the size of the file. Each Python worker then keeps one
     tokenizer, and its memory of words, for all of its tasks.
     """
 

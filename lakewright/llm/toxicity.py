@@ -24,7 +24,7 @@ from lakewright.sources.workspace import materialize
 
 MOST_EXAMPLES = 30_000
 MOST_LEARNED_TERMS = 512
-# The driver gets one row per pattern of votes that occurs, so at most 2 to this power and in practice a few hundred.
+# One row is collected per pattern of votes that occurs, so at most 2 to this power and in practice a few hundred.
 MOST_VOTERS = 20
 TOXIC_FROM = 0.3
 

@@ -1,6 +1,8 @@
 """Word-wise encoding, BPE by tree concatenation and unigram counts agree with the tokenizer libraries."""
 
 import hashlib
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from lakewright.llm import batches, bpe, queries, token_counts
 from lakewright.llm.packing import PACKING_TOKENIZER
 from lakewright.llm.tokens import ID_TYPE, TextEncoder, tokenizer_file
+from lakewright.operators.python_stages import broadcast_with_code
 from lakewright.session import small_frame
 from tests.llm.support import ODD_TEXTS, awkward_texts, documents, id_list, library_ids, library_tokenizer, rows_frame
 from tests.support import assert_rows, physical_plan, read_records
@@ -46,6 +49,15 @@ def test_a_tokenizer_that_does_not_keep_words_apart_gets_whole_texts(tmp_path):
         bpe.ByteCodec(path)
 
 
+def test_a_broadcast_encoder_works_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_with_code(spark, bpe.ByteCodec(bpe.BYTE_TOKENIZER))
+    program = f"""import pickle, sys, pyarrow
+sys.modules["lakewright"] = None
+codec = pickle.load(open({shared._path!r}, "rb"))
+print(codec.decode(codec.encode(pyarrow.array(["there and back"])))[0])"""
+    assert subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path, text=True) == "there and back\n"
+
+
 def test_the_memo_computes_a_word_once_and_stays_within_its_size(monkeypatch):
     monkeypatch.setattr(batches, "MEMO_BYTES", 100)
     memo, asked = batches.WordMemo(pa.int64()), []
