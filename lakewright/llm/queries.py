@@ -29,6 +29,12 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "documents").select("doc_id", "text")
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """The rows of a scan, dealt out if they are few and lie in fewer files than there are cores."""
+    dealt, cores = spread(scan), scan.sparkSession.sparkContext.defaultParallelism
+    return scan if dealt is scan or len(scan.inputFiles()) >= cores else dealt
+
+
 def is_held_out() -> Column:
     """Whether a row belongs to the quarter of the ids whose labels no model may learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -37,18 +43,18 @@ def is_held_out() -> Column:
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     documents = _texts(spark, source)
-    pieces = packing.cut_into_pieces(spread(documents)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = packing.cut_into_pieces(over_all_cores(documents)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(pieces, packing.pool_count(documents))
 
 
 def unigram_token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of unigram tokens."""
-    return token_counts.with_token_counts(spread(_texts(spark, source))).select("doc_id", "n_tokens")
+    return token_counts.with_token_counts(over_all_cores(_texts(spark, source))).select("doc_id", "n_tokens")
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, by a model that has seen no label of the held-out documents."""
-    documents = spread(_texts(spark, source))
+    documents = over_all_cores(_texts(spark, source))
     model = toxicity.train_toxicity_model(documents, load_table(spark, source, "labels").where(~is_held_out()))
     scored = toxicity.with_toxicity(documents, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
@@ -63,17 +69,17 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
 
 def spot_signature_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of texts with nearly the same spot signatures."""
-    return spot_signatures.signature_classes(spread(_texts(spark, source)))
+    return spot_signatures.signature_classes(over_all_cores(_texts(spark, source)))
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document's component of near duplicates, by five-word shingles and a similarity of 0.75."""
-    return near_dedup.near_duplicates(spread(_texts(spark, source)))
+    return near_dedup.near_duplicates(over_all_cores(_texts(spark, source)))
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text without the passages that occurred before, and where and how long those were."""
-    cut = span_dedup.cut_repeated_spans(spread(_texts(spark, source)))
+    cut = span_dedup.cut_repeated_spans(over_all_cores(_texts(spark, source)))
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, each: total + each.stop - each.start)
     return cut.select("doc_id", "text", removed_chars.alias("removed_chars"), "removed")
 
@@ -81,14 +87,14 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, by a model learned from the documents that are not held out."""
     documents = load_table(spark, source, "documents").select("doc_id", "text", "lang")
-    model = language.train_language_model(spread(documents.where(~is_held_out())))
-    predicted = language.with_language(spread(documents), model)
+    model = language.train_language_model(over_all_cores(documents.where(~is_held_out())))
+    predicted = language.with_language(over_all_cores(documents), model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document encoded by byte-level BPE and decoded again, with digests of the ids and of the decoded text."""
-    return bpe.decode_documents(bpe.encode_documents(spread(_texts(spark, source)))).select(
+    return bpe.decode_documents(bpe.encode_documents(over_all_cores(_texts(spark, source)))).select(
         "doc_id",
         (F.length("ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
