@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm import exact_dedup, language, near_dedup, packing, span_dedup
-from lakewright.operators.layout import spread
+from lakewright.llm.queries import over_all_cores
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in a language that the source's labelled documents teach."""
-    model = language.train_language_model(spread(load_table(spark, sf_dir, "documents")))
-    return language.keep_identified(spread(docs), model)
+    model = language.train_language_model(over_all_cores(load_table(spark, sf_dir, "documents")))
+    return language.keep_identified(over_all_cores(docs), model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
