@@ -20,6 +20,7 @@ from lakewright.llm import set_join
 from lakewright.llm.batches import sliced_function
 from lakewright.llm.columns import spare_name
 from lakewright.llm.components import connected_components, merge_components
+from lakewright.llm.id_filter import may_be_among
 from lakewright.llm.minhash import SKETCH_SCHEMA, CirculantMinHash
 from lakewright.operators.python_stages import broadcast_with_code
 from lakewright.sources.workspace import materialize
@@ -44,7 +45,8 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
 
     members = set_join.with_pivots(distinct.select("doc_id", "size", F.explode("buckets").alias("bucket")))
     wanted = materialize(distinct.select("doc_id", "text_hash").join(members.select("doc_id").distinct(), "doc_id"))
-    candidates = materialize(texts.join(wanted, wanted.columns, "left_semi").dropDuplicates(wanted.columns))
+    found = texts.where(may_be_among(wanted)).join(wanted, wanted.columns, "left_semi")
+    candidates = materialize(found.dropDuplicates(wanted.columns))
 
     links = _confirmed(set_join.pivot_pairs(members, percent), candidates, hasher, percent)
     components = connected_components(links, "doc_id", "other_id")
