@@ -1,13 +1,18 @@
 """Loading CSV files into a table as they are dropped into a folder."""
 
+import logging
+
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.text import empty_to_null
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.delimited import CsvLayout
-from lakewright.sources.objects import stream_objects
+from lakewright.sources.objects import read_objects, stream_objects
 from lakewright.streaming.sinks import StreamRun
 
+logger = logging.getLogger(__name__)
+
 
 def start_csv_load(
     folder: str, layout: CsvLayout, namespace: Namespace, table: str, run: StreamRun
@@ -15,8 +20,13 @@ def start_csv_load(
     """Append the lines of each new ``*.csv`` file to a landing table, each file once.
 
     Fields land as text, untrimmed, with null for an empty one. Lines of the wrong width and files that are not UTF-8 go
-    to ``TABLE_quarantine``. Files must appear whole, as they do after an upload or a rename.
+    to ``TABLE_quarantine``. Files must appear whole, as they do after an upload or a rename. A name that starts with
+    ``_`` or ``.`` marks a file that is still being written; those that are there at the start are reported.
     """
+    waiting = read_objects(namespace.spark, folder, "*.csv").where(F.col("object_name").rlike(r"(?:\A|/)[._]"))
+    count, first = waiting.agg(F.count("*"), F.min("object_name")).first()
+    if count:
+        logger.warning("%d files, such as %s, will not be loaded until they are renamed", count, first)
     dropped = stream_objects(namespace.spark, folder, "*.csv")
     fields = (empty_to_null(layout.field(name)).alias(name) for name in layout.columns)
     return [

@@ -172,10 +172,10 @@ def test_a_failing_query_stops_its_siblings(spark, tiny, tmp_path):
     assert not any(query.isActive for query in queries)
 
 
-def test_dropped_files_load_once_however_old_they_look(tmp_path, namespace):
+def test_dropped_files_load_once_however_old_they_look(tmp_path, namespace, caplog):
     folder, layout = tmp_path / "drops", CsvLayout({"a": "string", "b": "int"})
     folder.mkdir()
-    first = {"1.csv": b"a,b\r\n x,\r\n x,\r\nshort\r\n", "1.txt": b"h\n1,2"}
+    first = {"1.csv": b"a,b\r\n x,\r\n x,\r\nshort\r\n", "1.txt": b"h\n1,2", "_4.csv": b"h\n4,4"}
     for drop in ({}, first, {"2 b.csv": b"h\ny,z", "3.csv": b"\xff"}):
         for name, content in drop.items():
             (folder / name).write_bytes(content)
@@ -185,6 +185,7 @@ def test_dropped_files_load_once_however_old_they_look(tmp_path, namespace):
         wait_for(start_csv_load(str(folder), layout, namespace, "landed", StreamRun.catch_up(str(tmp_path))))
     assert_rows(namespace.read("landed"), [("1.csv", " x", None), ("1.csv", " x", None), ("2 b.csv", "y", "z")])
     assert_rows(namespace.read("landed_quarantine").select("object_name", "line_no"), [("1.csv", 4), ("3.csv", None)])
+    assert "such as _4.csv, will not be loaded" in caplog.text
 
 
 def test_event_jobs_do_not_depend_on_arrival(spark, tables, tmp_path, namespace):
