@@ -1,5 +1,6 @@
 """Inventories, lifecycle rules and retention of stored objects. These jobs read listings only, and delete nothing."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lakewright.functions.numbers import first_match
-from lakewright.session import empty_frame, in_parallel
+from lakewright.session import empty_frame, in_parallel, small_frame
 from lakewright.sources import files
 from lakewright.sources.formats import export, read_export
-from lakewright.sources.objects import OBJECTS_PREFIX, read_objects
+from lakewright.sources.objects import OBJECTS_PREFIX, put_objects, read_objects
 from lakewright.sources.schemas import TABLE_SCHEMAS
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize, new_workspace
@@ -22,6 +23,7 @@ from lakewright.sources.workspace import materialize, new_workspace
 AS_OF = datetime(2025, 1, 1)
 RETENTION_DAYS = 15
 INVENTORY_SUFFIX = "-inventory.json"
+PARTS_SUFFIX = f"{INVENTORY_SUFFIX}.parts/"
 
 LISTING_FIELDS = (
     "content_type",
@@ -75,8 +77,8 @@ def _real_buckets(spark: SparkSession, source: str, buckets: Sequence[str]) -> d
     return {bucket: prefix + bucket for bucket in buckets or files.list_names(spark, prefix, folders_only=True)}
 
 
-def object_listing(spark: SparkSession, source: str, buckets: Sequence[str] = ()) -> DataFrame:
-    """The objects of these buckets, by default of all, without content. What real files do not have is null."""
+def object_listing(spark: SparkSession, source: str, buckets: Sequence[str]) -> DataFrame:
+    """The objects of these buckets, or with none of all, without content. What real files do not have is null."""
     if not source.startswith(OBJECTS_PREFIX):
         listing = load_table(spark, source, "bucket_objects").drop("content")
         return listing.where(F.col("bucket").isin(*buckets)) if buckets else listing
@@ -91,8 +93,9 @@ def object_listing(spark: SparkSession, source: str, buckets: Sequence[str] = ()
 
 
 def _without_inventories(listing: DataFrame) -> DataFrame:
-    """Leave out each bucket's own ``BUCKET-inventory.json``, whether it is one file or a folder of parts."""
-    return listing.where(F.substring_index("object_name", "/", 1) != F.concat("bucket", F.lit(INVENTORY_SUFFIX)))
+    """Leave out each bucket's own ``BUCKET-inventory.json`` and its parts."""
+    inventory, parts = (F.concat("bucket", F.lit(suffix)) for suffix in (INVENTORY_SUFFIX, PARTS_SUFFIX))
+    return listing.where((F.col("object_name") != inventory) & ~F.col("object_name").startswith(parts))
 
 
 def write_inventories(listing: DataFrame, output: str, names_only: bool = False) -> None:
@@ -184,14 +187,19 @@ def audit_buckets(
 ) -> DataFrame:
     """List the real buckets at a location once, publish an inventory in each, and judge every file from that listing.
 
-    An inventory is the export ``BUCKET-inventory.json``, of which each audit makes a new current version.
+    The entries are written in parallel, as JSON lines under ``BUCKET-inventory.json.parts``. The small file
+    ``BUCKET-inventory.json`` is then replaced in one step by one that names their folder.
     """
     source = OBJECTS_PREFIX + (location if location.endswith("/") else f"{location}/")
     folders = _real_buckets(spark, source, buckets)
     listing = materialize(_without_inventories(object_listing(spark, source, list(folders))))
 
     def publish(bucket: str) -> None:
-        write_inventories(listing.where(F.col("bucket") == bucket), f"{folders[bucket]}/{bucket}{INVENTORY_SUFFIX}")
+        entries = listing.where(F.col("bucket") == bucket).select("bucket", "object_name", *LISTING_FIELDS)
+        parts = export(entries, f"{folders[bucket]}/{bucket}{PARTS_SUFFIX}", "jsonl")
+        about = {"bucket": bucket, "as_of": as_of.isoformat(), "entries": parts.removeprefix(f"{folders[bucket]}/")}
+        inventory = small_frame(spark, [(bucket + INVENTORY_SUFFIX, json.dumps(about))], "name string, body string")
+        put_objects(inventory, folders[bucket], "name", "body", verbatim=True).count()
 
     in_parallel(spark, publish, folders)
     judged = _with_retention(_with_lifecycle(listing, rules, as_of), F.lit(retention_days), as_of)

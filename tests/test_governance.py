@@ -8,7 +8,6 @@ import pytest
 
 from lakewright.plans.governance import objects, privacy, synthetic
 from lakewright.sources.commits import read_stored
-from lakewright.sources.formats import read_export
 from tests.support import assert_rows, physical_plan, read_records, stored_objects, write_tables
 
 
@@ -77,12 +76,14 @@ def test_real_buckets_are_listed_judged_and_audited_again_alike(spark, tmp_path)
     source = f"objects:{tmp_path}/"
     assert_rows(objects.lifecycle_plan(spark, source).select("age_days", "action"), zip(ages.values(), actions))
     assert objects.retention_status(spark, source, buckets=["docs"]).where("deletable").count() == 1
+    (tmp_path / "docs" / "docs-inventory.json").write_text("stale")
     for _ in range(2):
         assert_rows(objects.audit_buckets(spark, str(tmp_path)), expected)
     listed = [(*row[:3], None) for row in expected]
     fields = "bucket", "object_name", "size_bytes", "storage_class"
     assert_rows(objects.object_inventory(spark, source).select(*fields), listed)
-    assert_rows(read_export(spark, f"{tmp_path}/docs/docs-inventory.json").select(*fields), listed[2:])
+    entries = json.loads((tmp_path / "docs" / "docs-inventory.json").read_text())["entries"]
+    assert_rows(spark.read.json(f"{tmp_path}/docs/{entries}").select(*fields), listed[2:])
 
 
 def test_scrubbing_again_replaces_the_clean_copy(spark, tiny, tmp_path):
