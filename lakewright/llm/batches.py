@@ -11,12 +11,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from lakewright.functions.evaluation import arrow_function
 
-SLICE_BYTES = 4 * 2**20
+BATCH_BYTES = 7 * 2**20
+SLICE_BYTES = 2 * 2**20
 MEMO_BYTES = 48 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of ``BATCH_BYTES``, unless it has been given a size of its own.
+
+    Spark's default suits narrow rows. Of texts, it has each task hold several copies of some 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
@@ -27,6 +38,8 @@ def bounded_slices(values: pa.Array) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and Arrow would keep what the slices took.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
@@ -37,6 +50,7 @@ def sliced_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Ca
             for part in bounded_slices(values):
                 yield compute(values[part].fill_null(""))
 
+    limit_batches(SparkSession.active())
     return arrow_function(run, returns)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.llm.batches import limit_batches
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.owner_trie import OwnerTrie, Terminal
 from lakewright.operators.python_stages import map_row_streams
@@ -70,6 +71,7 @@ def _partitioned(documents: DataFrame, carried: Column, keep: Keep, trie_bytes:
             for loser in terminal.others or ():
                 yield None, None, *loser._replace(local_group=group)
 
+    limit_batches(documents.sparkSession)
     rank = _rank(F.col("doc_id").cast("bigint"), keep)
     rows = documents.select(text_or_empty().cast("binary").alias("text"), rank.alias("rank"), carried.alias("values"))
     # Sorting brings copies together, and makes a task that is run again form the same local groups.

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.batches import bounded_slices, offsets_of, sliced_function, split_words, sum_runs
+from lakewright.llm.batches import bounded_slices, limit_batches, offsets_of, sliced_function, split_words, sum_runs
 from lakewright.llm.columns import spare_name, with_fields
 from lakewright.operators.python_stages import broadcast_with_code
 
@@ -43,14 +43,14 @@ def gram_entries(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         is_letter = np.strings.isalpha(codes.view("<U1"))
         symbols = np.where(is_letter, codes, ord(" ")).astype(np.uint64)
         size = len(codes) - LONGEST_GRAM + 1
-        word = np.repeat(np.arange(len(words)), np.diff(np.clip(starts - first, 0, size)))
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(np.clip(starts - first, 0, size)))
         hashes, inner_letters = np.zeros(size, np.uint64), np.ones(size, bool)
         for last in range(LONGEST_GRAM):
             hashes = (hashes + symbols[last : last + size]) * _MULTIPLIER
             if last >= 2:
                 inner_letters &= is_letter[last - 1 : last - 1 + size]
             found = np.flatnonzero(inner_letters if last >= 2 else is_letter[:size] | is_letter[last : last + size])
-            yield word[found], (hashes[found] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+            yield word[found], (hashes[found] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class LanguageModel:
         def per_text(weights: np.ndarray) -> np.ndarray:
             per_word = np.zeros(len(words.distinct))
             for word, bucket in entries:
-                per_word += np.bincount(word, weights[bucket], len(per_word))
+                per_word += np.bincount(word, weights.take(bucket), len(per_word))
             return sum_runs(per_word[words.indices], words.offsets)
 
         best, confidence = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -92,7 +92,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 words = split_words(texts[part])
                 occurrences = np.bincount(words.indices)
                 for word, bucket in gram_entries(words.distinct):
-                    counts += np.bincount(bucket, occurrences[word], BUCKETS)
+                    counts += np.bincount(bucket, occurrences.take(word), BUCKETS)
             used = np.flatnonzero(counts)
             yield pa.record_batch(
                 {"lang": pa.repeat(language, len(used)), "bucket": used, "count": counts[used].astype(np.int64)}
@@ -108,6 +108,7 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.1) -> Langua
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"column lang has more than {MOST_LANGUAGES} values")
+    limit_batches(documents.sparkSession)
     partial = labelled.mapInArrow(_bucket_counts, "lang string, bucket bigint, count bigint")
     cells = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     rows = pc.index_in(cells["lang"], pa.array(sizes, pa.string())).to_numpy()

@@ -47,14 +47,11 @@ class CirculantMinHash:
 
     @cached_property
     def permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        """The initial permutation, and the one that is shifted."""
+        """The initial permutation, and a view of the second one whose column k is shifted by k places."""
         random, universe = np.random.default_rng(self.seed), np.arange(2**self.universe_bits, dtype=np.uint32)
-        return random.permutation(universe), random.permutation(universe)
-
-    @cached_property
-    def _shifts(self) -> np.ndarray:
-        shifted, coordinates = self.permutations[1], self.bands * self.band_rows
-        return np.lib.stride_tricks.sliding_window_view(np.resize(shifted, len(shifted) + coordinates - 1), coordinates)
+        initial, second = random.permutation(universe), random.permutation(universe)
+        shifts = self.bands * self.band_rows
+        return initial, np.lib.stride_tricks.sliding_window_view(np.pad(second, (0, shifts - 1), "wrap"), shifts)
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The shingles themselves of one UTF-8 text."""
@@ -82,10 +79,11 @@ class CirculantMinHash:
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """All coordinates for one set of shingle hashes."""
-        places = self.permutations[0][hashes >> np.uint64(64 - self.universe_bits)]
+        initial, shifted = self.permutations
+        places = initial[hashes >> np.uint64(64 - self.universe_bits)]
         lowest = np.full(self.bands * self.band_rows, np.iinfo(np.uint32).max, np.uint32)
         for start in range(0, len(places), _SHINGLES_PER_STEP):
-            np.minimum(lowest, self._shifts[places[start : start + _SHINGLES_PER_STEP]].min(axis=0), out=lowest)
+            np.minimum(lowest, shifted[places[start : start + _SHINGLES_PER_STEP]].min(axis=0), out=lowest)
         return lowest
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.llm.batches import bounded_slices, cut_bytes, flat_bytes, offsets_of
+from lakewright.llm.batches import bounded_slices, cut_bytes, flat_bytes, limit_batches, offsets_of
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.tokens import ID_BYTES, ID_TYPE, TextEncoder
 from lakewright.operators.python_stages import broadcast_with_code
@@ -93,6 +93,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pieces_of(batch[part]) for batch in batches for part in bounded_slices(batch["text"]))
 
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
@@ -118,6 +119,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
             in_sequences = batch.append_column("sequence_id", pa.array(first_id + sequence))
             yield in_sequences.append_column("offset", pa.array(offset))
 
+    limit_batches(pieces.sparkSession)
     pooled = pieces.drop("sequence_id", "offset").repartition(pools, "doc_id", "piece", "length")
     schema = StructType(list(pooled.schema)).add("sequence_id", "long").add("offset", "long")
     return pooled.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(place, schema)

@@ -41,7 +41,7 @@ def test_hashed_and_literal_shingles_agree_with_the_definition(texts):
 
 def test_every_coordinate_is_a_minimum_under_one_more_shift():
     minhash = CirculantMinHash(bands=5, band_rows=3, universe_bits=6)
-    initial, shifted = minhash.permutations
+    initial, shifted = minhash.permutations[0], minhash.permutations[1][:, 0]
     elements = np.array([3, 17, 40, 63], np.uint64)
     assert sorted(initial) == sorted(shifted) == list(range(64))
     expected = [np.roll(shifted, -shift)[initial[elements]].min() for shift in range(15)]
