@@ -1,8 +1,8 @@
 """A stored corpus of embedded chunks with an index that grows with it, and retrieval from that index.
 
 A corpus of n chunks gets about √n centroids. Their cells are cut into *lists* of at most about 2√n chunks, so that not
-even a third of the corpus in copies makes one large. A question searches the lists of its nearest centroids until it
-has seen ``breadth`` times n^0.75 chunks, which is an ever smaller share of a growing corpus.
+even a third of the corpus in copies makes one large. A question searches the lists of its nearest centroids, up to
+``breadth`` times n^0.75 chunks, which is an ever smaller share of a growing corpus.
 """
 
 import math
@@ -30,7 +30,7 @@ from lakewright.sources.workspace import materialize, new_workspace
 # Centroids are sent to every task; with 384 dimensions, so many take 100 MB. They are learned from a sample.
 MOST_CENTROIDS = 32_768
 SAMPLED_PER_CENTROID = 64
-BREADTH = 4.0
+BREADTH = 5.0
 
 
 class ChunkIndex:
@@ -80,7 +80,8 @@ class ChunkIndex:
             half_lengths, routes = (centres**2).sum(axis=1) / 2, []
             for question in to_matrix(embeddings):
                 order = np.argsort((half_lengths - centres @ question)[list_ids >> 32], kind="stable")
-                chosen = order[: np.searchsorted(np.cumsum(sizes[order]), budget) + 1]
+                seen = np.cumsum(sizes[order])
+                chosen = order[: max(np.searchsorted(seen, budget, "right"), np.searchsorted(seen, hits) + 1)]
                 routes.append((list_ids[chosen], sizes[chosen].sum()))
             return pa.array(routes, pa.struct({"cells": pa.list_(pa.int64()), "compared": pa.int64()}))
 
