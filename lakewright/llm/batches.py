@@ -30,12 +30,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def bounded_slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of texts or byte strings of at most ``SLICE_BYTES``. A larger value gets one of its own."""
+def bounded_slices(values: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Consecutive ranges of texts or bytes of up to ``scale`` times ``SLICE_BYTES``. A larger value is one alone."""
     offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + scale * SLICE_BYTES, "right")) - 1)
         yield slice(start, stop)
         start = stop
     # A worker outlives its task, and Arrow would keep what the slices took.
@@ -124,7 +124,7 @@ class WordMemo:
     """Remembers what a function gave for each word, and starts afresh whenever that takes ``MEMO_BYTES``."""
 
     def __init__(self, value_type: pa.DataType):
-        self.words, self.values = pa.array([], pa.large_string()), pa.array([], value_type)
+        self.words, self.values = pa.chunked_array([], pa.large_string()), pa.array([], value_type)
 
     def look_up(self, words: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
         """The values of distinct words. ``compute`` is called once, with those that are new."""
@@ -134,8 +134,8 @@ class WordMemo:
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self.words) + np.arange(len(new))
         self.values = pa.concat_arrays([self.values, compute(new.to_pylist())])
-        self.words = pa.concat_arrays([self.words, new])
+        self.words = pa.chunked_array([*self.words.chunks, new])
         values = self.values.take(slots)
         if self.words.nbytes + self.values.nbytes > MEMO_BYTES:
-            self.words, self.values = words, values
+            self.words, self.values = pa.chunked_array([words]), values
         return values

@@ -91,7 +91,8 @@ def cut_into_pieces(
         )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pieces_of(batch[part]) for batch in batches for part in bounded_slices(batch["text"]))
+        # Each slice costs a pass over the encoder's memory of words, so these are larger than usual.
+        return (pieces_of(batch[part]) for batch in batches for part in bounded_slices(batch["text"], scale=2))
 
     limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
