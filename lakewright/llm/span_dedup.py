@@ -1,60 +1,109 @@
 """Removing repeated passages by sliding spans of sentences.
 
-A span of consecutive sentences starts at every sentence and is hashed. The hashes are joined over the whole corpus, and
-every occurrence of a span but the first loses its sentences. The first is the one in the document with the smallest id,
-and there the earliest.
+A span of consecutive sentences starts at every sentence, one ends at every sentence, and each is hashed. The hashes are
+joined over the whole corpus, and every occurrence of a span but the first loses its sentences. The first is the one in
+the document with the smallest id, and there the earliest.
 
-Only 128-bit hashes and ids are shuffled for this. A span that a third of the documents share is reduced within each
-task before the shuffle, and salted when its outcome is joined back.
+Only 128-bit hashes and ids are shuffled for this, once. Each task settles the repeats among its own documents first, so
+of a span that a third of the documents share, only a few occurrences per task come together.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lakewright.functions.evaluation import arrow_function
-from lakewright.llm.batches import sliced_function
+from lakewright.llm.batches import limit_batches
 from lakewright.llm.columns import spare_name
-from lakewright.operators.joins import look_up
 from lakewright.sources.workspace import materialize
 
 # A line break or an ideographic stop; or another stop, any closing quotes and white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]{0,3}\s+)""")
+_WORD = re.compile(r"\s*\S+\s*")
+_LONGEST_CLAUSE_WORDS = 12
+# About 50 MB in each task.
+REMEMBERED_SPANS = 2**19
+_OCCURRENCES = "doc_id bigint, is_repeat boolean, spans array<binary>"
 _CUT = "text string, removed array<struct<start: bigint, stop: bigint>>"
 
 
+def _span_hash(sentences: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(sentences).encode())
+
+
+def _clause_ends(sentence: str) -> Iterator[int]:
+    """After how many words a sentence is parted: in each window of word pairs, within the one with the lowest hash.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003). Beyond their outermost window, all copies of a passage are
+    parted alike, whatever surrounds them.
+    """
+    words = sentence.encode().split(b" ")
+    pairs = list(map(crc32, words[1:], map(crc32, words)))
+    lowest = -1
+    for first, newest in enumerate(range(_LONGEST_CLAUSE_WORDS - 1, len(pairs))):
+        if lowest < first or pairs[newest] < pairs[lowest]:
+            lowest = pairs.index(min(pairs[first : newest + 1]), first)
+            yield lowest + 1
+    yield len(words)
+
+
+def _clauses(sentence: str, as_written: str, start: int) -> Iterator[tuple[str, int, int]]:
+    words, spaced = sentence.split(" "), _WORD.findall(as_written)
+    for first, last in pairwise([0, *_clause_ends(sentence)]):
+        stop = start + len("".join(spaced[first:last]))
+        yield " ".join(words[first:last]), start, stop
+        start = stop
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """How far a span reaches: over ``sentences`` sentences, and further until it has ``least_chars`` characters.
 
     The minimum keeps a few short sentences that recur by chance from counting as a passage. A span ends early once it
-    has ``enough_chars``, so that a passage of only one or two long sentences is found too.
+    has ``enough_chars``, so that a passage of only two long sentences is found too. A sentence that is longer than that
+    counts as several clauses, or nothing could be found inside a transcript or other text without stops.
     """
 
     sentences: int = 3
     least_chars: int = 100
     enough_chars: int = 160
 
-    def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
-        """Each span's hash, start and stop, in order. Spans that differ only in white space have the same hash."""
+    def split(self, text: str) -> Iterator[tuple[str, int, int]]:
+        """Each sentence or clause with single spaces between its words, and its start and stop."""
         ends = [0, *(found.end() for found in _SENTENCE_END.finditer(text)), len(text)]
-        run, starts, size = [], [], 0
         for start, stop in pairwise(ends):
-            if sentence := " ".join(text[start:stop].split()):
-                run.append(sentence)
-                starts.append(start)
-                size += len(sentence) + 1
-                while run and (size >= self.enough_chars or size >= self.least_chars and len(run) >= self.sentences):
-                    yield xxhash.xxh3_128_digest(" ".join(run).encode()), starts.pop(0), stop
-                    size -= len(run.pop(0)) + 1
+            sentence = " ".join(text[start:stop].split())
+            if len(sentence) > self.enough_chars:
+                yield from _clauses(sentence, text[start:stop], start)
+            elif sentence:
+                yield sentence, start, stop
+
+    def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
+        """Each span's hash, start and stop, in order. Spans that differ only in white space have the same hash.
+
+        These are the shortest span from each sentence and the shortest up to each. Any longer one is a union of them.
+        """
+        run, starts, size, passed = [], [], 0, None
+        for sentence, start, stop in self.split(text):
+            run.append(sentence)
+            starts.append(start)
+            size += len(sentence) + 1
+            ends_a_span = False
+            while run and (size >= self.enough_chars or size >= self.least_chars and len(run) >= self.sentences):
+                yield _span_hash(run), starts[0], stop
+                passed, passed_start, ends_a_span = run.pop(0), starts.pop(0), True
+                size -= len(passed) + 1
+            if passed and not ends_a_span:
+                yield _span_hash([passed, *run]), passed_start, stop
 
     def repeats(self, text: str, seen: set[bytes]) -> list[tuple[int, int]]:
         """The stretches that are covered by spans in ``seen``, or by spans that occur earlier in this text."""
@@ -73,19 +122,42 @@ class SpanRule:
         ]
 
 
+def _occurrences(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each ``doc_id`` with each distinct ``span`` of its text; ``is_repeat`` if its task met that in a smaller id.
+
+    A text that repeats itself also has a repeat with a null span. What a task forgets is settled after the shuffle.
+    """
+    row_type, remembered = to_arrow_type(DataType.fromDDL(_OCCURRENCES)), REMEMBERED_SPANS
+
+    def rows_of(doc_id: int, text: str, first_ids: dict[bytes, int]) -> Iterator[tuple]:
+        if len(first_ids) > remembered:
+            first_ids.clear()
+        spans = [span for span, _, _ in rule.spans(text)]
+        distinct = dict.fromkeys(spans)
+        yield doc_id, False, [span for span in distinct if span not in first_ids]
+        yield doc_id, True, [span for span in distinct if first_ids.setdefault(span, doc_id) < doc_id]
+        if len(distinct) < len(spans):
+            yield doc_id, True, [None]
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_ids = {}
+        for batch in batches:
+            distinct_rows = groupby(zip(batch["doc_id"].to_pylist(), (text.as_py() for text in batch["text"])))
+            rows = [row for (doc_id, text), _ in distinct_rows for row in rows_of(doc_id, text, first_ids)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    limit_batches(documents.sparkSession)
+    named = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
+    # Sorting puts a task's first occurrences first, and makes a task that is run again give the same rows.
+    hashed = named.sortWithinPartitions("doc_id", "text").mapInArrow(hash_texts, _OCCURRENCES)
+    return hashed.select("doc_id", "is_repeat", F.explode("spans").alias("span"))
+
+
 def _spans_seen_earlier(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document that has any, the hashes of its spans that a document with a smaller id also has."""
-
-    def distinct_spans(texts: pa.Array) -> pa.Array:
-        spans = (list(dict.fromkeys(span for span, _, _ in rule.spans(text))) for text in texts.to_pylist())
-        return pa.array(spans, pa.list_(pa.binary()))
-
-    named = documents.select("doc_id", "text").dropna()
-    hashed = named.select("doc_id", sliced_function(distinct_spans, "array<binary>")("text").alias("spans"))
-    spans = materialize(hashed.select("doc_id", F.explode("spans").alias("span")))
-    owners = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = materialize(owners.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    later = look_up(spans, repeated, ["span"]).where(F.col("doc_id") > F.col("first_id"))
+    """For each document with anything to cut, the hashes of its spans that a document with a smaller id also has."""
+    rivals = Window.partitionBy("span", F.when(F.col("is_repeat"), F.col("doc_id")))
+    judged = _occurrences(documents, rule).withColumn("first_id", F.min("doc_id").over(rivals))
+    later = judged.where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
     return materialize(later.groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
 
 
@@ -93,7 +165,7 @@ def _with_cut(documents: DataFrame, rule: SpanRule, name: str) -> DataFrame:
     arrow_type = to_arrow_type(DataType.fromDDL(_CUT))
 
     def cut(text: str | None, seen: list[bytes] | None) -> tuple:
-        removed = rule.repeats(text or "", set(seen or ()))
+        removed = [] if text is None or seen is None else rule.repeats(text, set(seen))
         if removed:
             kept = pairwise([(0, 0), *removed, (len(text), len(text))])
             text = "".join(text[start:stop] for (_, start), (stop, _) in kept)
@@ -105,7 +177,8 @@ def _with_cut(documents: DataFrame, rule: SpanRule, name: str) -> DataFrame:
     doc_id, spans = spare_name(documents, "repeating_id"), spare_name(documents, "repeated_spans")
     earlier = _spans_seen_earlier(documents, rule).toDF(doc_id, spans)
     joined = documents.join(earlier, F.col("doc_id") == F.col(doc_id), "left")
-    return joined.withColumn(name, arrow_function(cut_all, _CUT)("text", spans)).drop(doc_id, spans)
+    seen = F.when(F.col("doc_id").isNull(), F.array().cast("array<binary>")).otherwise(F.col(spans))
+    return joined.withColumn(name, arrow_function(cut_all, _CUT)("text", seen)).drop(doc_id, spans)
 
 
 def cut_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

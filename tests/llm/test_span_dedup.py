@@ -1,12 +1,15 @@
 """Repeated spans of sentences go, and everything else stays as it was."""
 
 import random
+from itertools import combinations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from lakewright.llm import queries
+from lakewright.llm import queries, span_dedup
 from lakewright.llm.span_dedup import SpanRule, cut_repeated_spans, drop_repeated_spans
-from tests.llm.support import ODD_TEXTS, documents, rows_frame, sentences
+from tests.llm.support import ODD_TEXTS, awkward_texts, documents, rows_frame, sentences, words
 from tests.support import assert_rows, read_records
 
 
@@ -31,7 +34,9 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_cuts_are_those_of_a_scan_in_order(spark):
+@pytest.mark.parametrize("remembered", [span_dedup.REMEMBERED_SPANS, 20])
+def test_cuts_are_those_of_a_scan_in_order(spark, monkeypatch, remembered):
+    monkeypatch.setattr(span_dedup, "REMEMBERED_SPANS", remembered)
     chance, stock, hot = random.Random(0), sentences(1, 14), sentences(2, 4)
     corpus = [chance.choices(stock, k=chance.randrange(12)) + hot * (number % 2) for number in range(400)]
     seen, expected = set(), {}
@@ -46,6 +51,51 @@ def test_cuts_are_those_of_a_scan_in_order(spark):
     assert _texts(cut_repeated_spans(frame, SpanRule(3, least_chars=0, enough_chars=10**9))) == expected
 
 
+STOCK = [f"{sentences(seed, 1, length)[0]} " for seed, length in enumerate([0, 1, 5, 11, 18])]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(STOCK), max_size=14), max_size=8))
+def test_every_sentence_of_every_long_enough_repeated_run_goes(corpus):
+    rule, seen_runs, seen_spans = SpanRule(), set(), set()
+    for own in corpus + corpus[:1]:
+        expected = set()
+        for first, last in combinations(range(len(own) + 1), 2):
+            run, start = "".join(own[first:last]), len("".join(own[:first]))
+            if run in seen_runs and len(run) >= (rule.least_chars if last - first >= 3 else rule.enough_chars):
+                expected.update(range(start, start + len(run)))
+            seen_runs.add(run)
+        assert {place for cut in rule.repeats("".join(own), seen_spans) for place in range(*cut)} == expected
+
+
+def test_a_copy_leaves_no_stub_of_short_closing_sentences(spark):
+    text = " ".join([*sentences(1, 4, 12), "Yes.", "Indeed."])
+    assert _texts(drop_repeated_spans(documents(spark, [text, text]))) == {0: text}
+
+
+def test_passages_are_found_inside_text_without_stops(spark):
+    def text(number):
+        return " ".join(words(1000 + number, 30 + number % 7) + words(number // 2, 51) + words(2000 + number, 40))
+
+    left = _texts(cut_repeated_spans(documents(spark, map(text, range(100)))))
+    lost = {number: set(text(number).split()).difference(left[number].split()) for number in range(100)}
+    assert all(left[number] == text(number) for number in range(0, 100, 2))
+    assert all(lost[number] and lost[number] <= set(words(number // 2, 51)) for number in range(1, 100, 2))
+    assert sum(map(len, lost.values())) > 0.65 * 50 * 51
+
+
+@given(awkward_texts)
+def test_sentences_and_clauses_lie_where_they_say(text):
+    parts = list(SpanRule(enough_chars=10).split(text))
+    assert all(part == " ".join(text[start:stop].split()) for part, start, stop in parts)
+    assert "".join(part for part, _, _ in parts).replace(" ", "") == "".join(text.split())
+
+
+def test_a_text_that_only_repeats_itself_is_cut(spark):
+    passage = " ".join(sentences(1, 4)) + " "
+    assert _texts(cut_repeated_spans(documents(spark, [passage * 3]))) == {0: passage}
+
+
 def test_odd_rows(spark):
     passage, unspaced = " ".join(sentences(1, 4)) + " ", "".join(f"{'長い文' * 15}{number}。" for number in range(4))
     very_long = " ".join(sentences(3, 20_000))
