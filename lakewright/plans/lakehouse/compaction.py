@@ -8,27 +8,23 @@ them. The old files stay where they are.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.joins import join_groups
-from lakewright.session import batched_listing, empty_frame
+from lakewright.session import batched_listing, empty_frame, in_parallel
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
-from lakewright.sources.commits import CommittedTable, is_live_file, partition_of_load
+from lakewright.sources.commits import CommittedTable, is_live_file
 from lakewright.sources.objects import FILE_SCHEMA
+from lakewright.sources.scanned_files import file_folder, is_in_folders
 from lakewright.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def file_folder() -> Column:
-    """The address of the folder that holds a scanned row's file."""
-    return F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
-
-
 def _per_partition(listing: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
@@ -73,7 +69,7 @@ def write_merged(
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write the planned partitions of these file scans to a new folder, and return its scan once it is verified."""
-    is_planned, lot = file_folder().isin(planned_folders(plan)), F.hash("_metadata.file_name", F.col("_row"))
+    is_planned, lot = is_in_folders(planned_folders(plan)), F.hash("_metadata.file_name", F.col("_row"))
     row = F.col("_metadata.row_index") if file_format == "parquet" else F.to_json(F.struct(*scans[0].columns))
     parts = (scan.where(is_planned).withColumn("_row", row).withColumn("_lot", lot) for scan in scans)
     rows, schema = reduce(DataFrame.unionByName, parts), scans[0].schema
@@ -82,7 +78,8 @@ def write_merged(
     ordered.write.save(folder, file_format, partitionBy=list(keys))
     with batched_listing(rows.sparkSession):
         written = rows.sparkSession.read.load(folder, file_format, schema)
-    if fingerprint(written.select(*schema.names)) != fingerprint(rows.select(*schema.names)):
+    before, after = in_parallel(rows.sparkSession, fingerprint, [each.select(schema.names) for each in (rows, written)])
+    if after != before:
         raise RuntimeError(f"the merged files in {folder} do not hold the rows of the small ones")
     return written
 
@@ -95,8 +92,8 @@ def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
     with batched_listing(table.spark):
         for load, merged_below in facts["loads"].items():
             stored = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema)
-            found = stored.where(is_live_file(merged_below))
-            places = {"load": F.lit(load), "partition": partition_of_load(), "folder": file_folder()}
+            found = stored.where(is_live_file(load, merged_below))
+            places = {"load": F.lit(load), "partition": file_folder(load), "folder": file_folder()}
             listing = listing.unionByName(found.withColumns(places))
     return listing.select(*facts["partition_by"], "load", "partition", "folder", "length")
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from lakewright.functions.numbers import first_match
 from lakewright.session import batched_listing, empty_frame
 from lakewright.sources import files
+from lakewright.sources.scanned_files import is_in_folders
 
 _LOAD_NAME = re.compile("load_[0-9a-f]{12}")
 
@@ -102,17 +103,12 @@ class CommitLog:
             return commit
 
 
-def partition_of_load() -> Column:
-    """The folders between a scanned file and its load; empty in a table without partitions."""
-    return F.regexp_extract("_metadata.file_path", rf".*/{_LOAD_NAME.pattern}/(.*?)[^/]*\z", 1)
-
-
-def is_live_file(merged_below: Mapping[str, int]) -> Column:
+def is_live_file(load: str, merged_below: Mapping[str, int]) -> Column:
     """Whether a file of a load still counts. Spark applies this to its listing, and opens no other file."""
     partitions_by_size = defaultdict(list)
     for partition, size in (merged_below or {}).items():
         partitions_by_size[size].append(partition)
-    least_sizes = [(partition_of_load().isin(partitions), size) for size, partitions in partitions_by_size.items()]
+    least_sizes = [(is_in_folders(partitions, load), size) for size, partitions in partitions_by_size.items()]
     return F.col("_metadata.file_size") >= first_match(least_sizes, 0)
 
 
@@ -170,11 +166,11 @@ class CommittedTable(CommitLog):
     def scans(self, facts: dict[str, Any]) -> list[DataFrame]:
         """The file scans behind a commit. Partitioned loads each have their own tree of folders and their own scan."""
         reader = self.spark.read.schema(StructType.fromJson(facts["schema"]))
-        loads = {f"{self.root}/{name}": merged_below for name, merged_below in facts["loads"].items()}
+        loads = facts["loads"]
         with batched_listing(self.spark):
             if not facts["partition_by"] and not any(loads.values()):
-                return [reader.parquet(*loads)]
-            return [reader.parquet(folder).where(is_live_file(merged_below)) for folder, merged_below in loads.items()]
+                return [reader.parquet(*(f"{self.root}/{load}" for load in loads))]
+            return [reader.parquet(f"{self.root}/{load}").where(is_live_file(load, loads[load])) for load in loads]
 
     def history(self) -> DataFrame:
         """One row per commit: commit_no, operation, added_rows and total_rows."""
