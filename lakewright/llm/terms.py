@@ -69,8 +69,8 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.dictionary, "texts": np.bincount(hits.term), "positives": positives})
 
 
-def telling_terms(examples: DataFrame, most: int) -> list[str]:
-    """The terms that speak most strongly for the label, by likelihood ratio and then by name.
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All terms that speak for the label, strongest first: by likelihood ratio and then by name.
 
     ``examples`` have a ``text`` and a ``label`` from 0 to 1.
     """
@@ -85,7 +85,7 @@ def telling_terms(examples: DataFrame, most: int) -> list[str]:
     against = F.when(negatives > 0, negatives * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
     evidence = positives * F.log(precision / base_rate) + against
     signs = totals.where((positives >= LEAST_SUPPORT) & (precision >= LEAST_PRECISION) & (precision > base_rate))
-    return [row.term for row in signs.orderBy(evidence.desc(), "term").take(most)]
+    return signs.orderBy(evidence.desc(), "term").select("term").toArrow()["term"].to_pylist()
 
 
 def collect_hits(examples: DataFrame, find: Callable[[pa.Array], Hits]) -> tuple[np.ndarray, Hits]:

@@ -5,17 +5,20 @@
 3. A label model estimates the voters' accuracies and correlations from those counts.
 4. Its posteriors label a bounded sample of the corpus, on which a logistic regression is trained. Its features go
    beyond the voters' own terms, so it also learns the words that go with them.
+
+Copies of a text are no further evidence, so every step counts each distinct text once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.batches import sliced_function
+from lakewright.llm.batches import offsets_of, sliced_function, sum_runs
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.label_model import LabelModel, fit_label_model
 from lakewright.llm.terms import Hits, collect_hits, find_terms, telling_terms
@@ -23,14 +26,15 @@ from lakewright.llm.voters import LEXICONS, PATTERNS, Panel, mine_lexicons
 from lakewright.sources.workspace import materialize
 
 MOST_EXAMPLES = 30_000
-MOST_LEARNED_TERMS = 512
 # One row is collected per pattern of votes that occurs, so at most 2 to this power and in practice a few hundred.
 MOST_VOTERS = 20
 TOXIC_FROM = 0.3
 
 _RIDGE = 0.1
 _MOST_NEWTON_STEPS = 40
-_ROWS_PER_BLOCK = 2048
+_ROWS_PER_BLOCK = 256
+# A Newton step need only be roughly right, since the next one corrects it.
+_RESIDUAL_SHARE = 0.1
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -76,32 +80,50 @@ class ToxicityModel:
         return dict(zip(self.features.panel.names, self.label_model.accuracies.tolist(), strict=True))
 
 
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The vector that a positive definite map takes to ``target``, by conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (error := residual @ residual) > _RESIDUAL_SHARE**2 * (target @ target):
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + residual @ residual / error * direction
+    return solution
+
+
 def _fit_logistic(hits: Hits, labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Weights and bias for soft labels, by Newton's method. Texts without features bear only on the bias."""
-    values, (active, row) = np.log2(1 + hits.count), np.unique(hits.text, return_inverse=True)
+    """Weights and bias for soft labels, by Newton's method. Texts without features bear only on the bias.
+
+    The Hessian is applied but never formed, so memory goes with the hits and not with the square of the width.
+    """
+    lengths, blocks = np.bincount(hits.text, minlength=len(labels)), []
+    for first in range(0, max(1, len(labels)), _ROWS_PER_BLOCK):
+        rows = slice(first, first + _ROWS_PER_BLOCK)
+        part = slice(*np.searchsorted(hits.text, [rows.start, rows.stop]))
+        blocks.append((rows, hits.term[part], np.log2(1 + hits.count[part])))
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return weights[-1] + np.bincount(hits.text, weights[hits.term] * values, len(labels))
+        sums = [sum_runs(weights.take(terms) * values, offsets_of(lengths[rows])) for rows, terms, values in blocks]
+        return weights[-1] + np.concatenate(sums)
 
     def loss(weights: np.ndarray) -> float:
         margin = margins(weights)
         return (np.logaddexp(0, margin) - labels * margin).sum() + _RIDGE / 2 * weights @ weights
 
     def column_sums(per_text: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(hits.term, per_text[hits.text] * values, width), per_text.sum())
+        sums = np.zeros(width)
+        for rows, terms, values in blocks:
+            sums += np.bincount(terms, per_text[rows].repeat(lengths[rows]) * values, width)
+        return np.append(sums, per_text.sum())
+
+    def hessian_times(curvature: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        return column_sums(curvature * margins(vector)) + _RIDGE * vector
 
     weights = np.zeros(width + 1)
     for _ in range(_MOST_NEWTON_STEPS):
         chances = _sigmoid(margins(weights))
         curvature, gradient = chances * (1 - chances), column_sums(chances - labels) + _RIDGE * weights
-        hessian = np.zeros((width + 1, width + 1))
-        hessian[-1] = hessian[:, -1] = column_sums(curvature)
-        for first in range(0, len(active), _ROWS_PER_BLOCK):
-            part = slice(*np.searchsorted(row, [first, first + _ROWS_PER_BLOCK]))
-            block = np.zeros((min(_ROWS_PER_BLOCK, len(active) - first), width))
-            block[row[part] - first, hits.term[part]] = values[part] * np.sqrt(curvature[hits.text[part]])
-            hessian[:-1, :-1] += block.T @ block
-        step = np.linalg.solve(hessian + _RIDGE * np.eye(width + 1), gradient)
+        step = _solve(partial(hessian_times, curvature), gradient)
         if gradient @ step < 1e-8:
             break
         while loss(weights - step) > loss(weights):
@@ -111,9 +133,13 @@ def _fit_logistic(hits: Hits, labels: np.ndarray, width: int) -> tuple[np.ndarra
 
 
 def _sample(texts: DataFrame, keyed: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``keyed``, picked by a hash of their id, with their texts. That bounds the broadcast."""
-    picked = keyed.orderBy(F.xxhash64("doc_id"), *keyed.columns).limit(most)
-    return texts.join(F.broadcast(picked), "doc_id").groupBy(*keyed.columns).agg(F.max("text").alias("text"))
+    """At most ``most`` rows of ``keyed`` that differ in more than their id, picked by ``digest``, with their texts.
+
+    That bounds the broadcast. A text is fetched under one of its ids, so its copies are never shuffled.
+    """
+    identity = [name for name in keyed.columns if name != "doc_id"]
+    picked = keyed.groupBy(*identity).agg(F.min("doc_id").alias("doc_id")).orderBy(*identity).limit(most)
+    return texts.join(F.broadcast(picked), ["doc_id", "digest"]).groupBy(*identity).agg(F.max("text").alias("text"))
 
 
 def _fit_voters(texts: DataFrame, examples: DataFrame, panel: Panel) -> LabelModel:
@@ -121,8 +147,8 @@ def _fit_voters(texts: DataFrame, examples: DataFrame, panel: Panel) -> LabelMod
         raise ValueError(f"a panel needs from 1 to {MOST_VOTERS} voters, not {len(panel.names)}")
     bits = 1 << np.arange(len(panel.names))
     pattern = sliced_function(lambda values: pa.array(panel.votes(values) @ bits), "bigint")("text")
-    voted = texts.unionByName(examples, allowMissingColumns=True).select(pattern.alias("pattern"), "label")
-    tallies = voted.groupBy("pattern", "label").count().toArrow()
+    voted = texts.unionByName(examples, allowMissingColumns=True).select("digest", pattern.alias("pattern"), "label")
+    tallies = voted.distinct().groupBy("pattern", "label").count().toArrow()
     table = tallies.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, labels)
@@ -137,22 +163,22 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn to score texts from a corpus and, if given, ``labels`` with ``doc_id`` and ``toxic`` as 0 or 1.
 
-    The label model is fitted to the votes on all documents. ``most_examples`` bounds both the labelled rows from which
-    lexicons are mined and the rows on which the classifier is trained. Null labels and null ids give no example, and a
-    repeated row gives one. With no documents at all, every text scores one half.
+    The label model is fitted to the votes on all distinct texts. ``most_examples`` bounds both the labelled texts from
+    which lexicons are mined and the texts on which the classifier is trained. Null labels and null ids give no example,
+    and copies of a text give one for each label they have. With no documents at all, every text scores one half.
     """
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    ids = texts.select("doc_id").dropna()
+    texts = documents.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
+    ids = texts.select("doc_id", "digest").dropna(subset="doc_id")
     labels = ids.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("double").alias("label")).dropna()
-    examples = materialize(_sample(texts, known, most_examples))
+    examples = materialize(_sample(texts, ids.join(known.distinct(), "doc_id"), most_examples))
 
     panel = Panel({**lexicons, **mine_lexicons(examples)}, patterns)
     label_model = _fit_voters(texts, examples, panel)
 
     posterior = sliced_function(lambda values: pa.array(label_model.posterior(panel.votes(values))), "double")
     taught = materialize(_sample(texts, ids, most_examples).withColumn("label", posterior("text")))
-    features = Features(sorted({*panel.terms, *telling_terms(taught, MOST_LEARNED_TERMS)}), panel)
+    features = Features(sorted({*panel.terms, *telling_terms(taught)}), panel)
     posteriors, hits = collect_hits(taught, features.find)
     return ToxicityModel(features, *_fit_logistic(hits, posteriors, len(features)), label_model)
 

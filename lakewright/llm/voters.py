@@ -33,7 +33,6 @@ PATTERNS = {
 }
 # A lexicon votes twice: on a single hit, and on repeated hits, which are less often chance.
 HITS_TO_FIRE = (1, 2)
-MOST_CANDIDATES = 2048
 _COST_OF_A_FALSE_ALARM = 2
 
 
@@ -54,6 +53,11 @@ class Panel:
         """The distinct terms of all lexicons."""
         return sorted({term for terms in self.lexicons.values() for term in terms})
 
+    @cached_property
+    def _members(self) -> list[np.ndarray]:
+        """For each lexicon, which of ``terms`` it holds."""
+        return [np.array([term in held for term in self.terms], bool) for held in map(set, self.lexicons.values())]
+
     def pattern_votes(self, texts: pa.Array) -> np.ndarray:
         """Texts by patterns: whether the pattern occurs."""
         found = [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()]
@@ -62,21 +66,22 @@ class Panel:
     def votes(self, texts: pa.Array) -> np.ndarray:
         """Texts by voters: whether the voter fires."""
         hits, fired = find_terms(texts, self.terms), []
-        for terms in self.lexicons.values():
-            occurrences = np.bincount(hits.text, hits.count * np.isin(self.terms, terms)[hits.term], len(texts))
+        for is_member in self._members:
+            occurrences = np.bincount(hits.text, hits.count * is_member[hits.term], len(texts))
             fired += [occurrences >= least for least in HITS_TO_FIRE]
         return np.column_stack([*fired, self.pattern_votes(texts)])
 
 
 def _cover(hits: Hits, worth: np.ndarray, allowed: np.ndarray) -> list[int]:
     """Pick allowed terms one by one, each the best at flagging the positive texts that the earlier ones missed."""
-    worth, chosen = worth.copy(), []
+    chosen = []
     while True:
         gains = np.bincount(hits.term, worth[hits.text], len(allowed)) * allowed
         if gains.max(initial=0) < LEAST_SUPPORT:
             return chosen
         chosen.append(int(gains.argmax()))
-        worth[hits.text[hits.term == chosen[-1]]] = 0
+        is_missed = ~np.isin(hits.text, hits.text[hits.term == chosen[-1]])
+        hits = Hits(*(column[is_missed] for column in hits))
 
 
 def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
@@ -85,7 +90,7 @@ def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
     One holds every word with ample evidence. The others are small covers of the positive texts, which leave out what
     merely accompanies abuse, as all words of a much-copied text do.
     """
-    candidates = telling_terms(examples, MOST_CANDIDATES)
+    candidates = telling_terms(examples)
     labels, hits = collect_hits(examples, lambda texts: find_terms(texts, candidates))
     worth = np.where(labels > 0.5, 1.0, -_COST_OF_A_FALSE_ALARM)
     is_stem = np.array([term.endswith(STEM_MARK) for term in candidates], bool)

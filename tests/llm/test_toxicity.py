@@ -8,10 +8,10 @@ import pytest
 
 from lakewright.llm import queries, toxicity
 from lakewright.llm.label_model import fit_label_model
-from lakewright.llm.terms import find_terms
+from lakewright.llm.terms import LEAST_SUPPORT, find_terms, telling_terms
 from lakewright.llm.voters import LEXICONS, PATTERNS, Panel
 from lakewright.session import small_frame
-from tests.llm.support import ODD_TEXTS, documents, rows_frame, words
+from tests.llm.support import ODD_TEXTS, documents, edited, rows_frame, words
 from tests.support import assert_rows, read_records, write_tables
 
 
@@ -71,6 +71,40 @@ def test_lexicons_are_mined_for_another_language_and_odd_rows_are_scored(spark):
     assert min(new_forms, at_the_very_end) > 0.5 and max(odd) < 0.05 and odd[0] == odd[1]
 
 
+def _abuse_in_three_languages(number):
+    abuse = [("zorvak", "quenthy", "wyxcho")[number % 3]] * 2 if number % 5 == 0 else []
+    return " ".join(words(number, 20) + abuse)
+
+
+def _trained_beside_copies(spark, copies, edits=0):
+    """A model of 400 short texts and of copies of one long abusive text, all of them labelled."""
+    long_text = words(-1, 800)
+    copied = [" ".join([*edited(long_text, number, edits), "you idiot"]) for number in range(copies)]
+    texts = [*map(_abuse_in_three_languages, range(400)), *copied]
+    labels = [(number, int(number >= 400 or number % 5 == 0)) for number in range(len(texts))]
+    known = small_frame(spark, labels, "doc_id bigint, toxic int")
+    return toxicity.train_toxicity_model(documents(spark, texts), known)
+
+
+@pytest.mark.parametrize("edits", [0, 2], ids=["exact", "near"])
+def test_a_long_text_copied_to_a_third_of_the_rows_hides_no_other_abuse(spark, edits):
+    model, held_out = _trained_beside_copies(spark, 200, edits), range(1000, 1150)
+    scores = _scores(spark, model, map(_abuse_in_three_languages, held_out))
+    assert [score >= toxicity.TOXIC_FROM for score in scores] == [number % 5 == 0 for number in held_out]
+
+
+def test_exact_copies_do_not_change_the_model(spark):
+    single, copied = (_trained_beside_copies(spark, copies) for copies in (1, 200))
+    assert copied.features.terms == single.features.terms
+    assert copied.weights == pytest.approx(single.weights, abs=1e-6)
+
+
+def test_every_telling_term_is_kept(spark):
+    abusive = words(0, 3000)
+    rows = [(" ".join(abusive), 1.0), ("a pleasant day", 0.0)] * LEAST_SUPPORT
+    assert set(abusive) <= set(telling_terms(small_frame(spark, rows, "text string, label double")))
+
+
 def test_held_out_documents_are_scored_without_their_labels(spark, tables, tmp_path):
     labels, texts = read_records(tables, "labels"), read_records(tables, "documents")
     held_out = {each["doc_id"] for each in texts if zlib.crc32(str(each["doc_id"]).encode()) % 4 == 2}
