@@ -1,5 +1,7 @@
 """Turning columns into what models take: codes, scaled numbers and token ids."""
 
+import string
+import unicodedata
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,13 +14,15 @@ from lakewright.operators.joins import join_groups, look_up
 from lakewright.operators.layout import measured
 from lakewright.operators.ordering import with_position
 from lakewright.operators.python_stages import model_function
+from lakewright.sources.workspace import materialize
 
 PADDING_ID = 0
 UNKNOWN_ID = 1
 
-# A subword vocabulary goes to every task, so its size is checked. The ids are those of [UNK], [CLS] and [SEP].
-MOST_SUBWORDS = 2**20
+# The ids of [UNK], [CLS] and [SEP]. A word of more code points than the longest is unknown.
 SUBWORD_UNKNOWN_ID, SUBWORD_START_ID, SUBWORD_END_ID = 100, 101, 102
+LONGEST_WORD = 100
+_IDEOGRAPHS = ("CJK UNIFIED IDEOGRAPH", "CJK COMPATIBILITY IDEOGRAPH")
 
 
 def code_table(frame: DataFrame, column: str, code: str) -> DataFrame:
@@ -52,23 +56,66 @@ def word_ids(texts: DataFrame, text: str, vocabulary: DataFrame, max_length: int
     return tokens.groupBy(*identity).agg(in_order["id"].alias("token_ids"))
 
 
-def word_piece_definition(vocabulary: DataFrame) -> str:
-    """An uncased longest-match tokenizer for rows of ``token_id`` and ``token``, in the ``tokenizers`` JSON format.
+def _uncased_words(run: str) -> list[str]:
+    """The words of a run of text without tabs or line breaks. Spark has no function to decompose accents."""
 
-    Control characters and accents are dropped, and punctuation and ideographs are words of their own. A token that is
-    listed twice has its lowest id.
+    def spaced(each: str) -> str:
+        is_punctuation = each in string.punctuation or unicodedata.category(each).startswith("P")
+        return f" {each} " if is_punctuation or unicodedata.name(each, "").startswith(_IDEOGRAPHS) else each.lower()
+
+    kept = "".join(each for each in run if each != "\ufffd" and unicodedata.category(each) not in ("Cc", "Cf"))
+    unaccented = (each for each in unicodedata.normalize("NFD", kept) if unicodedata.category(each) != "Mn")
+    return "".join(map(spaced, unaccented)).split()
+
+
+def _longest_matches(distinct_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``word`` that can be cut to its end by always taking the longest token, with those tokens' ``_ids``."""
+    word, start, size, length = F.col("word"), F.col("start"), F.col("size"), F.length("word")
+    tokens = measured(vocabulary.groupBy("token").agg(F.min("token_id").cast("bigint").alias("id")).dropna())
+    widest = tokens.agg(F.max(F.length("token"))).first()[0] or 1
+    places = F.sequence(F.lit(0), length - 1)
+    candidates = (
+        distinct_words.where(length <= LONGEST_WORD)
+        .withColumn("start", F.explode(places))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(length - start, F.lit(widest)))))
+        .withColumn("token", F.concat(F.when(start > 0, "##").otherwise(""), word.substr(start + 1, size)))
+    )
+    found = look_up(candidates, tokens, ["token"]).groupBy("word")
+    matches = found.agg(F.collect_list(F.struct("start", "size", "id")).alias("matches"))
+
+    def advance(cut: Column, place: Column) -> Column:
+        best = F.array_max(F.filter("matches", lambda match: match["start"] == place))
+        longer = F.struct((place + best["size"]).alias("end"), F.array_append(cut["ids"], best["id"]).alias("ids"))
+        return F.when(cut["end"] == place, longer).otherwise(cut)
+
+    # Where no token fits, the end becomes null and stays so.
+    uncut = F.struct(F.lit(0), F.array()).cast("struct<end: int, ids: array<bigint>>")
+    cuts = matches.select("word", F.inline(F.array(F.aggregate(places, uncut, advance))))
+    return cuts.where(F.col("end") == length).select("word", F.col("ids").alias("_ids"))
+
+
+def word_piece_ids(texts: DataFrame, text: str, vocabulary: DataFrame, max_length: int) -> DataFrame:
+    """Replace the text by its first uncased subword ``token_ids``, between a start and an end token.
+
+    Control characters and accents are dropped, and punctuation and ideographs are words of their own. Each distinct
+    word is cut once. The vocabulary of ``token_id`` and ``token`` is joined, so it may be of any size, and a token that
+    is listed twice has its lowest id. The other columns must identify a row.
     """
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
-
-    token_ids = dict(vocabulary.groupBy("token").agg(F.min("token_id")).take(MOST_SUBWORDS + 1))
-    if len(token_ids) > MOST_SUBWORDS:
-        raise ValueError(f"the vocabulary has more than {MOST_SUBWORDS} tokens")
-    tokenizer = Tokenizer(models.WordPiece(token_ids | {"[UNK]": SUBWORD_UNKNOWN_ID}, unk_token="[UNK]"))
-    without_controls = normalizers.Replace(Regex(r"(?![\t\n\r])[\p{Cc}\p{Cf}\x{FFFD}]"), "")
-    tokenizer.normalizer = normalizers.Sequence([without_controls, normalizers.BertNormalizer(clean_text=False)])
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    tokenizer.post_processor = processors.BertProcessing(("[SEP]", SUBWORD_END_ID), ("[CLS]", SUBWORD_START_ID))
-    return tokenizer.to_str()
+    identity = [name for name in texts.columns if name != text]
+    placed = F.when(F.col("_ids").isNotNull(), F.struct("_place", "_ids"))
+    in_order = F.flatten(F.sort_array(F.collect_list(placed))["_ids"])
+    words_of = model_function(lambda: lambda batch: list(map(_uncased_words, batch.to_pylist())), "array<string>")
+
+    runs = texts.select(*identity, F.posexplode_outer(F.split(text, r"[ \t\n\r]+")).alias("_place", "_run"))
+    distinct_runs = runs.select("_run").dropna().distinct()
+    parts = materialize(distinct_runs.select("_run", F.posexplode(words_of(F.col("_run"))).alias("_place", "word")))
+    matches = materialize(_longest_matches(parts.select("word").distinct(), vocabulary))
+    pieces = look_up(parts, matches, ["word"], "left")
+    filled = pieces.withColumn("_ids", F.coalesce("_ids", F.lit([SUBWORD_UNKNOWN_ID])))
+    run_ids = materialize(filled.groupBy("_run").agg(in_order.alias("_ids")))
+
+    framed = F.concat(F.lit([SUBWORD_START_ID]), F.slice(in_order, 1, max(0, max_length - 2)), F.lit([SUBWORD_END_ID]))
+    return look_up(runs, run_ids, ["_run"], "left").groupBy(*identity).agg(framed.alias("token_ids"))
 
 
 def subword_ids(texts: DataFrame, text: str, tokenizer_json: str, max_length: int) -> DataFrame:

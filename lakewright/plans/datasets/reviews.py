@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import once
 from lakewright.functions.parsing import is_json, json_fields, parse_whole
-from lakewright.operators.features import pad_tokens, subword_ids, word_ids, word_piece_definition, word_vocabulary
+from lakewright.operators.features import pad_tokens, subword_ids, word_ids, word_piece_ids, word_vocabulary
 from lakewright.operators.layout import spread
 from lakewright.sources import files
 from lakewright.sources.objects import bucket_objects, object_text, text_lines
@@ -60,10 +60,9 @@ def subword_tokenize_padded(
 
     ``vocabulary`` has token_id and token, and is by default the source's ``subword_vocab``.
     """
-    definition = word_piece_definition(load_table(spark, source, "subword_vocab") if vocabulary is None else vocabulary)
+    vocabulary = load_table(spark, source, "subword_vocab") if vocabulary is None else vocabulary
 
     def tokenizer(records: DataFrame, limit: int) -> DataFrame:
-        return subword_ids(records, "text", definition, limit)
+        return word_piece_ids(records, "text", vocabulary, limit)
 
-    padded = tokenize_padded(spark, source, tokenizer=tokenizer, max_length=max_length)
-    return padded.withColumn("input_ids", F.col("input_ids").cast("array<bigint>"))
+    return tokenize_padded(spark, source, tokenizer=tokenizer, max_length=max_length)

@@ -267,3 +267,14 @@ def test_subwords_match_a_plain_longest_match(spark, tables, tmp_path):
         return line.object_name, line.line_no, line.split, len(ids), ids + padding, [1] * len(ids) + padding
 
     assert_rows(reviews.subword_tokenize_padded(spark, source), [padded(*pair) for pair in encoded])
+
+
+def test_a_subword_vocabulary_may_be_of_any_size(spark, tmp_path):
+    vocabulary = spark.range(200, 2**20 + 300).selectExpr("id AS token_id", "concat('w', id) AS token")
+    vocabulary = vocabulary.union(spark.sql("VALUES (150, '##x'), (151, '##x')"))
+    lines = "\n".join(json.dumps({"text": text}) for text in ["\u200b W1048800x w200y w201 w202", ""])
+    source = write_tables(tmp_path, bucket_objects=stored_objects("reviews", {"train/a.jsonl": lines}))
+    rows = reviews.subword_tokenize_padded(spark, source, vocabulary=vocabulary, max_length=6)
+    expected = [(1, [101, 1048800, 150, 100, 201, 102]), (2, [101, 102, 0, 0, 0, 0])]
+    assert_rows(rows.select("line_no", "input_ids"), expected)
+    assert dict(rows.dtypes)["input_ids"] == "array<bigint>"
