@@ -1,23 +1,50 @@
-"""Made-up stand-ins for real people, so that test systems can join on true keys without seeing true data."""
+"""Pseudonyms for real people, so that test systems can join on true keys without seeing anyone's true record."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.ordering import with_count_before
 from lakewright.sources.tables import load_table
 
-FIRST_NAMES = ("Ari", "Bo", "Cam", "Dee", "Eli", "Fen", "Gale", "Hale")
-LAST_NAMES = ("Sample", "Specimen", "Standin", "Mockley", "Testa", "Fictus")
+# A value of fewer people could point to one of them, and is never handed out.
+LEAST_HOLDERS = 5
+_TICKETS_PER_BLOCK = 64
 DEPARTMENTS = ("Finance", "Logistics", "Research", "Sales", "Support")
 
 
-def synthetic_people(keys: DataFrame, key: str, seed: int = 0) -> DataFrame:
-    """One invented person per key, with contact data, a card and a nested employment record.
+def _with_drawn(rows: DataFrame, people: DataFrame, key: str, name: str, value: Column, seed: int) -> DataFrame:
+    """Add a ``value`` of the people, drawn by a hash of the key in proportion to its holders; null if all are rare.
 
-    Every value is a function of the seed and the key alone, so reruns and retried tasks agree. Email addresses and
-    phone, social security and card numbers come from ranges that are never issued.
+    Each value owns a range of tickets. Ranges are joined by block, so a common value is spread over many tasks.
     """
+    held = people.select(key, value.alias(name)).where(F.col(name) != "")
+    counts = held.groupBy(name).agg(F.count_distinct(key).alias("holders")).where(F.col("holders") >= LEAST_HOLDERS)
+    ranges = with_count_before(counts, [name], "holders")
+    tickets = ranges.agg(F.sum("holders")).first()[0] or 1
+    ticket = F.pmod(F.xxhash64(F.lit(f"{seed}:{name}"), key), F.lit(tickets))
+    first, last = F.col("count_before"), F.col("count_before") + F.col("holders") - 1
+    own_block, first_block, last_block = (F.floor(each / _TICKETS_PER_BLOCK) for each in (ticket, first, last))
+    blocks = ranges.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+    owns_ticket = (F.col("_block") == own_block) & ticket.between(first, last)
+    return rows.join(blocks, owns_ticket, "left").select(*rows.columns, name)
+
+
+def synthetic_people(people: DataFrame, key: str, seed: int = 0) -> DataFrame:
+    """A stand-in for each of the people, who have a ``full_name``, a ``home_city`` and a ``home_state``.
+
+    First name, last name and town are drawn independently from their distributions among the people, by the seed and
+    the key, so reruns and retried tasks agree. Email addresses and phone, social security and card numbers come from
+    ranges that are never issued, and the nested employment record is invented.
+    """
+    drawn = people.select(key)
+    for name, value in {
+        "first_name": F.regexp_extract("full_name", r"(\S+)", 1),
+        "last_name": F.regexp_extract("full_name", r"\S\s+(\S+)\s*$", 1),
+        "town": F.concat_ws(", ", "home_city", "home_state"),
+    }.items():
+        drawn = _with_drawn(drawn, people, key, name, value, seed)
 
     def draw(field: str, below: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), key), F.lit(below))
@@ -25,11 +52,12 @@ def synthetic_people(keys: DataFrame, key: str, seed: int = 0) -> DataFrame:
     def pick(field: str, choices: Sequence[str]) -> Column:
         return F.lit(list(choices))[draw(field, len(choices)).cast("int")]
 
-    return keys.select(
+    street = F.format_string("%d Example Street", draw("house", 9999) + 1)
+    return drawn.fillna({"first_name": "Ari", "last_name": "Sample"}).select(
         key,
-        F.concat_ws(" ", pick("first", FIRST_NAMES), pick("last", LAST_NAMES)).alias("full_name"),
+        F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
         F.format_string("person%s@example.com", key).alias("email"),
-        F.format_string("%d Example Street", draw("house", 9999) + 1).alias("address"),
+        F.concat_ws(", ", street, "town").alias("address"),
         F.format_string("555-01%02d", draw("phone", 100)).alias("phone_number"),
         F.format_string("000-%02d-%04d", draw("group", 100), draw("serial", 10**4)).alias("ssn"),
         F.format_string("0000%012d", draw("card", 10**12)).alias("credit_card_number"),
@@ -42,5 +70,5 @@ def synthetic_people(keys: DataFrame, key: str, seed: int = 0) -> DataFrame:
 
 
 def synthetic_shoppers(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
-    """An invented person for every shopper key. Nothing but the key is read from the real records."""
+    """A stand-in for every shopper key, with a name and a town drawn from those common among the shoppers."""
     return synthetic_people(load_table(spark, source, "shoppers"), "customer_sk", seed)

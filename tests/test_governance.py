@@ -104,6 +104,17 @@ def test_synthetic_people_are_stable_and_never_real(spark, small):
     assert synthetic.synthetic_shoppers(spark, small, seed=1).collect() != people
 
 
+def test_stand_ins_follow_the_shoppers_distributions_without_rare_values(spark, tmp_path):
+    real = [("Ann Oak", "Elmton")] * 800 + [("Bob Ash", "Firby")] * 200 + [("Zed Rare", "Lonely")] * 4
+    shoppers = [{"customer_sk": key, "full_name": name, "home_city": city} for key, (name, city) in enumerate(real)]
+    people = synthetic.synthetic_shoppers(spark, write_tables(tmp_path, shoppers=shoppers)).collect()
+    assert sorted(person.customer_sk for person in people) == list(range(len(real)))
+    assert {person.full_name for person in people} == {"Ann Oak", "Ann Ash", "Bob Oak", "Bob Ash"}
+    assert {person.address.partition(", ")[2] for person in people} == {"Elmton", "Firby"}
+    for group in (people, [person for person in people if person.customer_sk >= 800]):
+        assert sum(person.full_name.startswith("Ann") for person in group) / len(group) == pytest.approx(0.8, abs=0.08)
+
+
 def test_an_inventory_omits_only_itself(spark, tmp_path):
     moment = datetime(2024, 1, 2, 3, 4, 5, 678901)
     names = dict.fromkeys(["a-inventory.json", "007-inventory.json"], "")
