@@ -26,14 +26,15 @@ _END_OF_HIDDEN = {
 _BLOCKS = pa.list_(pa.struct({"element": pa.string(), "text": pa.string()}))
 
 
-def _scan(page: str) -> Iterator[tuple[str, str]]:
-    """Each stretch of text with the lower-case name of the tag that ends it. Comments and code have the name "".
+def scan_tags(page: str) -> Iterator[tuple[str, str, str]]:
+    """Each stretch of text with the lower-case name and the attributes of the tag that ends it.
 
-    A search that fails is never repeated over the same characters, which keeps the scan linear.
+    Comments and code have the name "". A search that fails is never repeated over the same characters, which keeps the
+    scan linear.
     """
     unexhausted, text_from, at, failed_up_to = dict(_END_OF_HIDDEN), 0, 0, 0
     while opener := _OPENER.search(page, at):
-        name, at = opener[1].lower(), opener.end()
+        name, attributes, at = opener[1].lower(), "", opener.end()
         if name in unexhausted and (closer := unexhausted[name].search(page, at)):
             name, at = "", closer.end()
         else:
@@ -43,16 +44,16 @@ def _scan(page: str) -> Iterator[tuple[str, str]]:
                 failed_up_to, end = max(failed_up_to, end), _TAG_REST_BEFORE_NEXT_TAG.match(page, at).end()
             if not page.startswith(">", end):
                 continue
-            at = end + 1
-        yield page[text_from : opener.start()], name
+            attributes, at = page[at:end], end + 1
+        yield page[text_from : opener.start()], name, attributes
         text_from = at
-    yield page[text_from:], ""
+    yield page[text_from:], "", ""
 
 
 def _visible(page: str) -> list[tuple[str, str]]:
     """The scan without the head element. A head that neither its end tag nor the body closes keeps its text."""
     pieces, head_from = [], None
-    for text, name in _scan(page):
+    for text, name, _ in scan_tags(page):
         if head_from is not None and name in ("/head", "body"):
             pieces[head_from:] = [(pieces[head_from][0], "" if name == "/head" else name)]
             head_from = None
