@@ -1,22 +1,28 @@
-"""Each operator applied, with its default parameters, to the whole ``documents`` table of a source.
+"""Each operator applied, with its default parameters, to the whole of its table in a source.
 
 Where an operator gives texts or token ids, its report holds digests of them.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.evaluation import arrow_function
 from lakewright.llm import (
     bpe,
     exact_dedup,
     language,
+    lexical_search,
     near_dedup,
     packing,
     sharding,
     span_dedup,
     spot_signatures,
+    style_tree,
     token_counts,
     toxicity,
+    whitening,
 )
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.tokens import ID_BYTES
@@ -116,3 +122,57 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     placed = sharding.assign_shards(materialize(measured), group="text_group", size="size")
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def _fixed_point(vector: str, steps: int = 64, zero: int = 1_000_000) -> Column:
+    """Each entry as a whole number of 1/steps, rounded down and counted from ``zero``, held exactly in a double."""
+
+    def whole(entry: Column) -> Column:
+        scaled = entry.cast("double") * steps
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled) + zero
+
+    return F.transform(vector, whole)
+
+
+def _deviation(vector: str, moments: whitening.VectorMoments) -> Column:
+    """The exact squared length of count × vector less the sum of all, for whole numbers. Null beyond 64 bits."""
+    count, origin, total = moments.count, moments.origin, moments.total
+
+    def measure(vectors: pa.Array) -> pa.Array:
+        is_usable, matrix = whitening.usable_rows(vectors, len(origin))
+        gaps = count * (matrix - origin) - total
+        overflows = (gaps**2).sum(axis=1) >= 2.0**63 * (1 - 1e-12)
+        squares = np.where(overflows[:, None], 0, gaps).astype(np.int64) ** 2
+        return whitening.with_gaps(pa.array(squares.sum(axis=1), mask=overflows), is_usable)
+
+    return arrow_function(measure, "bigint")(vector)
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable embedding, taken in fixed point, whitened along each of the 32 leading components.
+
+    ``n`` and ``deviation`` are exact digests of the fitted vectors, and ``identity_error`` checks the result on them.
+    """
+    vectors = load_table(spark, source, "embeddings").select("vec_id", _fixed_point("embedding").alias("embedding"))
+    model = whitening.fit_whitening(vectors)
+    whitened = whitening.with_whitened(vectors, model).withColumn("deviation", _deviation("embedding", model.moments))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each web page's article without its site's menus, adverts and other furniture."""
+    pages = over_all_cores(load_table(spark, source, "pages").select("page_id", "url", "html"))
+    return style_tree.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return lexical_search.search(over_all_cores(_texts(spark, source)), load_table(spark, source, "benchmark"))
