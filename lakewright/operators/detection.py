@@ -64,7 +64,7 @@ def load_default_detector() -> Detector:
 def detect_boxes(
     content: Column, load_detector: Callable[[], Detector], min_confidence: float, image_format: ImageFormat = GREY_PNG
 ) -> Column:
-    """The confident boxes in each picture; null if it does not decode. The detector is loaded once per task."""
+    """The confident boxes in each picture; null if it does not decode. The detector is loaded once per worker."""
 
     def load() -> Callable[[pa.Array], list]:
         detector = load_detector()

@@ -39,7 +39,7 @@ def hashed_word_counts(texts: list[str], slots: int = 384) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A text encoder by name and revision. Tasks load it themselves, so no weights pass through the job's own process.
+    """A text encoder by name and revision. Each worker loads it once, so no weights pass through the driver.
 
     The name is ``hashed-words``, or ``package.module:function`` for a function that takes the revision and returns a
     model. That function must be importable on the executors.
@@ -68,7 +68,8 @@ class Encoder:
 
             return encode
 
-        return model_function(load, "array<float>", batch_size=4096)(text)
+        name = f"{'unit' if unit_length else 'raw'} vectors of {self.name}"
+        return model_function(load, "array<float>", 4096, name, self.revision)(text)
 
 
 DEFAULT_ENCODER = Encoder()

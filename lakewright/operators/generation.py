@@ -58,7 +58,7 @@ def _replies(model: LanguageModel, prompts: list[str]) -> list[tuple[str | None,
 
 
 def generate(prompt: Column, load_model: Callable[[], LanguageModel], batch_size: int = 64) -> Column:
-    """A struct with the model's ``reply`` to each prompt, or its ``error``. The model is loaded once per task."""
+    """A struct with the model's ``reply`` to each prompt, or its ``error``. The model is loaded once per worker."""
 
     def load() -> Callable[[pa.Array], list]:
         model = load_model()

@@ -4,6 +4,7 @@ They serve what no built-in expression can do: archives, file formats and suppli
 """
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from lakewright.functions.evaluation import arrow_function
+from lakewright.operators.model_cache import worker_model
 
 _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_VALUE = 16
@@ -64,14 +66,21 @@ def flat_map_rows(frame: DataFrame, expand: Callable[..., Iterable[tuple]], sche
 
 
 def model_function(
-    load_model: Callable[[], Callable[[pa.Array], pa.Array | Sequence]], returns: str, batch_size: int = 1024
+    load_model: Callable[[], Callable[[pa.Array], pa.Array | Sequence]],
+    returns: str,
+    batch_size: int = 1024,
+    name: str | None = None,
+    revision: str = "1",
 ) -> Callable[[Column], Column]:
-    """A column function that loads a model once per task and calls it on at most ``batch_size`` values at a time."""
-    result_type = DataType.fromDDL(returns)
+    """A column function that loads a model once per worker and calls it on at most ``batch_size`` values at a time.
+
+    Functions with the same ``name`` share the loaded model until its ``revision`` changes. Without one, each has its own.
+    """
+    name, result_type = name or uuid.uuid4().hex, DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
+        model = worker_model(name, revision, load_model)
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 results = model(batch.slice(start, batch_size))
