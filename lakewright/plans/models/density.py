@@ -27,8 +27,15 @@ TREND_PRIOR = 150.0
 _OVERALL, _STATE, _COUNTY = range(3)
 
 
-def _measured_rows(spark: SparkSession, source: str) -> DataFrame:
-    return panel_rows(bucket_objects(spark, source, "panel", "*.csv")).where(F.col("density").isNotNull())
+def _measured_rows(panel_files: DataFrame) -> DataFrame:
+    return panel_rows(panel_files).where(F.col("density").isNotNull())
+
+
+def county_observations(panel_files: DataFrame) -> DataFrame:
+    """Each county's ``actual`` density per month, with its state and the month's ``split``."""
+    months = _measured_rows(panel_files).groupBy("cfips", "month_start")
+    observations = months.agg(F.avg("density").alias("actual"), F.min("state").alias("state"))
+    return split_by_time(materialize(observations), "month_start")
 
 
 def _with_time(observations: DataFrame) -> DataFrame:
@@ -86,12 +93,7 @@ def predict_density(observations: DataFrame, model: DataFrame) -> DataFrame:
 
 def county_density_forecast(spark: SparkSession, source: str, *, registry: str | None = None) -> DataFrame:
     """From the raw panel files to a registered model, its errors on each split, and the held-out months' forecast."""
-    observations = materialize(
-        _measured_rows(spark, source)
-        .groupBy("cfips", "month_start")
-        .agg(F.avg("density").alias("actual"), F.min("state").alias("state"))
-    )
-    observations = split_by_time(observations, "month_start")
+    observations = county_observations(bucket_objects(spark, source, "panel", "*.csv"))
     registered = RegisteredModel(spark, registry or new_workspace(spark, "models"), MODEL_NAME)
     version = registered.versions.replace(fit_trends(observations.where(F.col("split") == "train"))).number
     scored = predict_density(observations, registered.versions.read(version))
@@ -107,7 +109,7 @@ def forecast_error_metrics(spark: SparkSession, source: str, *, predictions: Dat
     is the baseline that a model has to beat.
     """
     actuals = (
-        _measured_rows(spark, source)
+        _measured_rows(bucket_objects(spark, source, "panel", "*.csv"))
         .groupBy("cfips", F.trunc("month_start", "month").alias("month_start"))
         .agg(F.avg("density").alias("actual"))
     )
