@@ -6,6 +6,7 @@ here, with groups and windows that each lie within one document.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,23 +18,15 @@ from lakewright.operators.python_stages import flat_map_rows
 from lakewright.sources.commits import store
 from lakewright.sources.formats import export, read_export
 from lakewright.sources.objects import metadata_field
-from lakewright.sources.office import DRAWING, PARSERS, Parser, TextLine
+from lakewright.sources.office import DRAWING, Parser, TextLine, unpack
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize, new_workspace
 
 LINE_SCHEMA = """
-    file_id bigint, object_name string, author string, title string, error string, line_no int, page int, text string,
-    kind string, left double, baseline double, font_size double"""
-DOCUMENT = ["file_id", "object_name", "author", "title"]
-ENDING_OF_TYPE = {
-    "application/pdf": ".pdf",
-    "application/vnd.openxmlformats-officedocument.wordprocessingml.document": ".docx",
-}
-
-# In font sizes: the step between baselines that starts a new block, and the sizes of headings and notes.
-BLOCK_GAP = 1.6
-HEADING_SIZE = 1.15
-NOTE_SIZE = 0.85
+    file_id bigint, object_name string, author string, title string, page_count int, error string, line_no int,
+    page_no int, text string, kind string, left double, baseline double, font_size double, box array<double>"""
+DOCUMENT = ["file_id", "object_name", "author", "title", "page_count"]
+NO_PARSERS: Mapping[str, Parser] = MappingProxyType({})
 
 # One string at an absolute place: font size, left edge, baseline and text, with only brackets and backslashes escaped.
 _PLACED_STRING = r"BT /\S+ ([\d.]+) Tf (-?[\d.]+) (-?[\d.]+) Td \(((?:[^\\()]++|\\[\\()])*+)\) Tj ET"
@@ -41,29 +34,32 @@ _PLACED_STRING = r"BT /\S+ ([\d.]+) Tf (-?[\d.]+) (-?[\d.]+) Td \(((?:[^\\()]++|
 
 @dataclass(frozen=True)
 class PageLayout:
-    """A page's size in points, and the height of the bands at its top and bottom that hold heads and page numbers."""
+    """In points, the bands at a page's top and bottom that hold heads and feet, and the largest font of body text.
+
+    ``line_step`` is the greatest distance between the baselines of one block, in font sizes.
+    """
 
-    width: float = 612
-    height: float = 792
     margin: float = 50
+    body_size: float = 12
+    line_step: float = 1.5
 
 
-def parse_documents(files: DataFrame, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
-    """The pieces of every file, by the parser for its name's ending or else its content type, or an ``error``."""
+def parse_documents(files: DataFrame, parsers: Mapping[str, Parser] = NO_PARSERS) -> DataFrame:
+    """The pieces of every file, or an ``error``. ``parsers`` replace the built-in ones for names with their endings."""
 
-    def parse(file_id: int | None, name: str, author: str, title: str, kind: str, content: bytes) -> Iterator[tuple]:
-        ending = next(filter(name.lower().endswith, parsers), ENDING_OF_TYPE.get(kind))
+    def parse(file_id: int | None, name: str, author: str, title: str, content: bytes | None) -> Iterator[tuple]:
+        parser = parsers.get(next(filter(name.lower().endswith, parsers), None), unpack)
         try:
-            if ending not in parsers:
-                raise ValueError("no parser is known for this file")
-            rows = [(None, number, *line) for number, line in enumerate(parsers[ending](content or b""))]
+            lines = list(parser(content or b""))
+            pages = max((line.page for line in lines if line.page), default=None)
+            rows = [(pages, None, number, *line) for number, line in enumerate(lines)]
         except Exception as error:
-            rows = [(f"{type(error).__name__}: {error}", None, *TextLine(None, None))]
+            rows = [(None, f"{type(error).__name__}: {error}", None, *TextLine(None, None))]
         return ((file_id, name, author, title, *row) for row in rows)
 
     file_id = F.col("file_id") if "file_id" in files.columns else F.lit(None).cast("bigint").alias("file_id")
     about = (metadata_field(name).alias(name) for name in ("author", "title"))
-    pieces = flat_map_rows(files.select(file_id, "object_name", *about, "content_type", "content"), parse, LINE_SCHEMA)
+    pieces = flat_map_rows(files.select(file_id, "object_name", *about, "content"), parse, LINE_SCHEMA)
     shows_other_text = F.regexp_replace("text", _PLACED_STRING, "").rlike(r"\b(?:BT|Do)\b")
     refusal = F.when((F.col("kind") == DRAWING) & shows_other_text, "text drawn in other ways needs a supplied parser")
     return pieces.withColumn("error", F.coalesce("error", refusal))
@@ -89,57 +85,63 @@ def _in_order(order: str, separator: Column) -> Column:
 
 def _blocks(strings: DataFrame, page: PageLayout) -> DataFrame:
     """Placed strings as blocks in reading order. Strings side by side in one half of a page are a table's row."""
-    document, size = Window.partitionBy(*DOCUMENT), F.col("font_size")
-    reading = document.orderBy("page", "is_right", F.desc("baseline"))
+    size, baseline, kind = F.col("font_size"), F.col("baseline"), F.col("kind")
+    reading = Window.partitionBy(*DOCUMENT).orderBy(F.col("band").isNotNull(), "page_no", "is_right", baseline.desc())
 
     def as_before(name: str) -> Column:
         return F.col(name) == F.lag(name).over(reading)
 
-    body_size = F.mode(F.when(F.col("cells") == 1, size), deterministic=True).over(document)
-    kinds = [(F.col("cells") > 1, "table"), (size >= body_size * HEADING_SIZE, "heading")]
-    is_close = F.lag("baseline").over(reading) - F.col("baseline") <= size * BLOCK_GAP
-    runs_on = (F.col("kind") == "table") | ~F.lag("text").over(reading).rlike(r"""[.!?]["”’)]*\z""")
-    continues = F.when(as_before("page") & as_before("is_right"), is_close).otherwise(runs_on)
+    def is_at_most(distance: Column, limit: Column | float) -> Column:
+        return F.round(distance - limit, 6) <= 0
+
+    left, bottom, right, top = (F.col("box")[side] for side in range(4))
+    bands = [(is_at_most(top - baseline, page.margin), "head"), (is_at_most(baseline - bottom, page.margin), "foot")]
+    kinds = [(F.col("cells") > 1, "table"), (size > page.body_size, "heading")]
+    is_close = is_at_most(F.lag(baseline).over(reading) - baseline, size * page.line_step)
+    runs_on = ~F.lag("text").over(reading).endswith(".")
+    follows = F.when(as_before("page_no") & as_before("is_right"), is_close).otherwise(runs_on)
+    continues = F.col("band").isNull() & as_before("kind") & as_before("font_size") & follows
+    placed = {"is_right": F.col("left") >= (left + right) / 2, "band": first_match(bands), "text": strip(F.col("text"))}
     return (
-        strings.where(F.col("baseline").between(page.margin, page.height - page.margin))
-        .withColumns({"is_right": F.col("left") >= page.width / 2, "text": strip(F.col("text"))})
+        strings.withColumns(placed)
         .repartition(*DOCUMENT)
-        .groupBy(*DOCUMENT, "page", "is_right", "baseline")
-        .agg(_in_order("left", F.lit(" | ")), F.count("*").alias("cells"), F.max(size).alias("font_size"))
-        .withColumn("kind", first_match([*kinds, (size <= body_size * NOTE_SIZE, "note")], "text"))
-        .withColumn("starts", F.when(as_before("kind") & as_before("font_size") & continues, 0).otherwise(1))
+        .groupBy(*DOCUMENT, "page_no", "is_right", "baseline", "band")
+        .agg(_in_order("left", F.lit("\t")), F.count("*").alias("cells"), F.max(size).alias("font_size"))
+        .withColumn("kind", F.coalesce("band", first_match(kinds, "text")))
+        .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumns({"line_no": F.sum("starts").over(reading), "row_no": F.row_number().over(reading)})
         .groupBy(*DOCUMENT, "line_no", "kind")
-        .agg(F.min("page").alias("page"), _in_order("row_no", F.when(F.col("kind") == "table", "\n").otherwise(" ")))
+        .agg(F.min("page_no").alias("page_no"), _in_order("row_no", F.when(kind == "table", "\n").otherwise(" ")))
     )
 
 
 def layout_chunks(pieces: DataFrame, page: PageLayout = PageLayout()) -> DataFrame:
     """One chunk per block, with its first page, its ``kind``, the ``heading`` it stands under and its document.
 
-    Where the format has no structure, the left half of a page is read before the right, and its margins are left out.
-    A block ends at a wide gap or a change of font size, and at the end of a column only if its sentence does. The most
-    common font size is taken for body text.
+    Where the format has no structure, each page is measured by its own size. Its left half is read before the right,
+    and the lines in its top and bottom bands become chunks of the kinds head and foot, behind all others, so that they
+    interrupt no paragraph. A block ends at a wide gap or a change of font size, and at the end of a column only after a
+    full stop. Tabs separate a table's cells, and line feeds its rows.
     """
     placed = _blocks(_placed_strings(pieces), page)
     blocks = pieces.where(F.col("kind") != DRAWING).select(*placed.columns).unionByName(placed)
-    document = Window.partitionBy(*DOCUMENT)
-    heading = F.last(F.when(F.col("kind") == "heading", F.col("text")), ignorenulls=True)
+    document, kind = Window.partitionBy(*DOCUMENT), F.col("kind")
+    heading = F.last(F.when(kind == "heading", F.col("text")), ignorenulls=True).over(document.orderBy("line_no"))
     return blocks.where(has_content(F.col("text"))).select(
         *DOCUMENT,
         (F.row_number().over(document.orderBy("line_no")) - 1).alias("chunk_no"),
-        "page",
+        "page_no",
         "kind",
         F.col("text").alias("chunk_text"),
-        heading.over(document.orderBy("line_no")).alias("heading"),
+        F.when(~kind.isin("head", "foot"), heading).alias("heading"),
         F.count("*").over(document).cast("int").alias("chunk_count"),
     )
 
 
 def store_layout_chunks(
-    files: DataFrame, output: str, parsers: Mapping[str, Parser] = PARSERS, page: PageLayout = PageLayout()
+    files: DataFrame, output: str, parsers: Mapping[str, Parser] = NO_PARSERS, page: PageLayout = PageLayout()
 ) -> DataFrame:
-    """Split PDF and DOCX files into headings, paragraphs, notes and tables, and store each as a line of JSON.
+    """Split PDF and DOCX files into headings, paragraphs, tables, heads and feet, and store each as a line of JSON.
 
     The chunks go to ``output/chunks``. A file that cannot be read in full gives none, and is listed with the reason in
     ``output/quarantine``.
@@ -153,8 +155,9 @@ def store_layout_chunks(
 
 
 def pdf_layout_chunks(
-    spark: SparkSession, source: str, *, output: str | None = None, parsers: Mapping[str, Parser] = PARSERS
+    spark: SparkSession, source: str, *, output: str | None = None, parsers: Mapping[str, Parser] = NO_PARSERS
 ) -> DataFrame:
     """Chunk the stored PDF and DOCX files by their layout, and store each chunk as JSON with its author and title."""
     files = spread(load_table(spark, source, "office_files"))
-    return store_layout_chunks(files, output or new_workspace(spark, "layout_chunks"), parsers)
+    chunks = store_layout_chunks(files, output or new_workspace(spark, "layout_chunks"), parsers)
+    return chunks.select("file_id", "chunk_no", "object_name", "kind", "chunk_text", "page_no", "page_count")

@@ -8,26 +8,29 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
 
 # The kind of a row whose text is a whole page's drawing commands.
 DRAWING = "drawing"
+LETTER = (0.0, 0.0, 612.0, 792.0)
 
 
 class TextLine(NamedTuple):
     """A piece of a document. A format with structure gives blocks in order, each with its ``kind``.
 
-    One without gives strings in any order, with their place in points from the page's lower left corner.
+    One without gives strings in any order, with their place in points, and the left, bottom, right and top of their
+    page as its ``box``. A page without text still needs a piece, with an empty one, in order to be counted.
     """
 
-    page: int
+    page: int | None
     text: str
     kind: str | None = None
     left: float | None = None
     baseline: float | None = None
     font_size: float | None = None
+    box: Sequence[float] = LETTER
 
 
 Parser = Callable[[bytes], Iterable[TextLine]]
@@ -36,7 +39,7 @@ _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 
 
 def docx_blocks(content: bytes) -> Iterator[TextLine]:
-    """The headings, notes, list items, paragraphs and tables of a DOCX file. Pages are counted by explicit breaks."""
+    """The headings, other paragraphs and tables of a DOCX file, which has no pages until it is laid out."""
 
     def text_of(element: ElementTree.Element) -> str:
         parts = (part for part in element.iter() if part.tag.removeprefix(_WORD) in ("t", "p", "tab", "br"))
@@ -44,22 +47,16 @@ def docx_blocks(content: bytes) -> Iterator[TextLine]:
 
     def kind_of(paragraph: ElementTree.Element) -> str:
         style = "".join(each.get(f"{_WORD}val", "") for each in paragraph.iter(f"{_WORD}pStyle"))
-        if style.startswith(("Heading", "Title")):
-            return "heading"
-        if style == "Note":
-            return "note"
-        return "text" if paragraph.find(f".//{_WORD}numPr") is None else "list_item"
+        return "heading" if style.startswith("Heading") else "text"
 
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         body = ElementTree.fromstring(package.read("word/document.xml")).find(f"{_WORD}body")
-    page = 1
     for block in body:
         if block.tag == f"{_WORD}tbl":
-            rows = (" | ".join(map(text_of, row.findall(f"{_WORD}tc"))) for row in block.findall(f"{_WORD}tr"))
-            yield TextLine(page, "\n".join(rows), "table")
+            rows = ("\t".join(map(text_of, row.findall(f"{_WORD}tc"))) for row in block.findall(f"{_WORD}tr"))
+            yield TextLine(None, "\n".join(rows), "table")
         else:
-            yield TextLine(page, text_of(block), kind_of(block))
-        page += sum(mark.get(f"{_WORD}type") == "page" for mark in block.iter(f"{_WORD}br"))
+            yield TextLine(None, text_of(block), kind_of(block))
 
 
 def pdf_drawings(content: bytes) -> Iterator[TextLine]:
@@ -76,17 +73,28 @@ def pdf_drawings(content: bytes) -> Iterator[TextLine]:
         values = re.findall(rb"/" + key + rb"\s*(\[[\d\sR]*\]|\d+ \d+ R)", node)
         return [objects[number] for value in values[-1:] for number in re.findall(rb"(\d+) \d+ R", value)]
 
-    def pages(node: bytes) -> Iterator[bytes]:
+    def pages(node: bytes, box: Sequence[float]) -> Iterator[tuple[bytes, Sequence[float]]]:
+        """A node's own size holds for all pages below it."""
+        if stated := re.search(rb"/MediaBox\s*(?:(\d+) \d+ R|(\[[^]]*]))", node):
+            x1, y1, x2, y2 = map(float, re.findall(rb"-?[\d.]+", stated[2] or objects[stated[1]][0])[:4])
+            box = min(x1, x2), min(y1, y2), max(x1, x2), max(y1, y2)
         if b"/Kids" not in node:
             contents = linked(node, b"Contents")
             streams = ((b"/Filter" in head, data.rpartition(b"endstream")[0]) for head, data in contents)
-            yield b"\n".join(zlib.decompress(data) if is_packed else data for is_packed, data in streams)
+            yield b"\n".join(zlib.decompress(data) if is_packed else data for is_packed, data in streams), box
         for (kid,) in linked(node, b"Kids"):
-            yield from pages(kid)
+            yield from pages(kid, box)
 
     ((catalog,),) = linked(content, b"Root")
     ((page_tree,),) = linked(catalog, b"Pages")
-    return (TextLine(page, drawing.decode("cp1252"), DRAWING) for page, drawing in enumerate(pages(page_tree), 1))
+    numbered = enumerate(pages(page_tree, LETTER), 1)
+    return (TextLine(page, drawing.decode("cp1252"), DRAWING, box=box) for page, (drawing, box) in numbered)
 
 
-PARSERS: dict[str, Parser] = {".docx": docx_blocks, ".pdf": pdf_drawings}
+def unpack(content: bytes) -> Iterator[TextLine]:
+    """The pieces of a PDF or DOCX file. Its first bytes tell which it is, whatever it is called."""
+    if content.startswith(b"%PDF-"):
+        return pdf_drawings(content)
+    if content.startswith(b"PK"):
+        return docx_blocks(content)
+    raise ValueError("neither a PDF nor a DOCX file" if content else "no content")

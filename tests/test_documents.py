@@ -11,7 +11,8 @@ import regex
 
 from lakewright.plans.documents import chunks, corpus, layout, summaries
 from lakewright.sources.commits import read_stored
-from lakewright.sources.office import TextLine
+from lakewright.sources.formats import read_export
+from lakewright.sources.office import TextLine, pdf_drawings
 from tests.brute_force import PageReader, split_words
 from tests.support import assert_rows, objects_frame, read_records, table_frame, write_tables
 
@@ -70,12 +71,14 @@ def test_page_chunks_match_a_plain_reader(spark, tables, tmp_path):
     assert_rows(chunks.chunk_page_elements(spark, write_tables(tmp_path, pages=pages)), expected)
 
 
-def pdf(*drawings: bytes) -> bytes:
+def pdf(*drawings: bytes, size: bytes = b"0 0 612 792", last_size: bytes = b"") -> bytes:
     """A PDF whose pages are stored in reverse, so that only the page tree gives their order."""
     kids = b" ".join(b"%d 0 R" % (10 + page) for page in range(len(drawings)))
-    parts = [b"%PDF-1.4", b"1 0 obj <</Type/Catalog/Pages 2 0 R>> endobj", b"2 0 obj <</Kids [%s]>> endobj" % kids]
+    parts = [b"%PDF-1.4", b"1 0 obj <</Type/Catalog/Pages 2 0 R>> endobj", b"2 0 obj <</MediaBox [%s]" % size]
+    parts.append(b"/Kids [%s]>> endobj" % kids)
     for page, drawing in reversed(list(enumerate(drawings))):
-        parts.append(b"%d 0 obj <</Type/Page/Contents %d 0 R>> endobj" % (10 + page, 50 + page))
+        own_size = b"/MediaBox[%s]" % last_size if last_size and page == len(drawings) - 1 else b""
+        parts.append(b"%d 0 obj <</Type/Page%s/Contents %d 0 R>> endobj" % (10 + page, own_size, 50 + page))
         stream = b"stream\n%s\nendstream" % zlib.compress(drawing)
         parts.append(b"%d 0 obj <</Filter/FlateDecode>>%s endobj" % (50 + page, stream))
     return b"\n".join([*parts, b"trailer <</Root 1 0 R>>", b"%%EOF"])
@@ -110,40 +113,77 @@ def test_layout_chunks_follow_gaps_sizes_columns_and_structure(spark, tmp_path):
     whole = pdf(first_page, drawing((10, 72, 720, "overleaf")))
     kerned = pdf(first_page, b"BT [(a)] TJ ET")
     unreadable = {"cut.pdf": whole[:-9], "absent.docx": None, "c.txt": "x", "kerned.pdf": kerned}
-    contents = {"a.PDF": whole, "b.docx": docx(word)} | unreadable
+    contents = {"a.tmp": whole, "b.pdf": docx(word)} | unreadable
     stored = objects_frame(spark, contents, metadata='{"author": "A", "title": "T"}')
     found = layout.store_layout_chunks(stored, str(tmp_path))
     expected = [
-        ("a.PDF", 0, 1, "heading", "Title", "Title", 7),
-        ("a.PDF", 1, 1, "text", "one (1) \\ “café”.", "Title", 7),
-        ("a.PDF", 2, 1, "text", "second block.", "Title", 7),
-        ("a.PDF", 3, 1, "table", "a | b\n1 | 2", "Title", 7),
-        ("a.PDF", 4, 1, "note", "A note.", "Title", 7),
-        ("a.PDF", 5, 1, "text", "Ends here.", "Title", 7),
-        ("a.PDF", 6, 2, "text", "overleaf", "Title", 7),
-        ("b.docx", 0, 1, "heading", "Top", "Top", 3),
-        ("b.docx", 1, 1, "list_item", "item 霧", "Top", 3),
-        ("b.docx", 2, 2, "table", "a | b", "Top", 3),
+        ("a.tmp", 2, 0, 1, "heading", "Title", "Title", 9),
+        ("a.tmp", 2, 1, 1, "text", "one (1) \\ “café”.", "Title", 9),
+        ("a.tmp", 2, 2, 1, "text", "second block.", "Title", 9),
+        ("a.tmp", 2, 3, 1, "table", "a\tb\n1\t2", "Title", 9),
+        ("a.tmp", 2, 4, 1, "text", "A note.", "Title", 9),
+        ("a.tmp", 2, 5, 1, "text", "Ends here.", "Title", 9),
+        ("a.tmp", 2, 6, 2, "text", "overleaf", "Title", 9),
+        ("a.tmp", 2, 7, 1, "head", "running head", None, 9),
+        ("a.tmp", 2, 8, 1, "foot", "- 1 -", None, 9),
+        ("b.pdf", None, 0, None, "heading", "Top", "Top", 3),
+        ("b.pdf", None, 1, None, "text", "item 霧", "Top", 3),
+        ("b.pdf", None, 2, None, "table", "a\tb", "Top", 3),
     ]
     assert_rows(found.where("author = 'A' AND title = 'T'").drop("file_id", "author", "title"), expected)
     assert_rows(read_stored(spark, f"{tmp_path}/quarantine").select("object_name"), [(name,) for name in unreadable])
 
 
 def words_in(content: bytes) -> Counter:
-    """The words of a sample PDF outside its margins, or of a DOCX file, read without regard to layout."""
+    """The words of a sample PDF or DOCX file, read without regard to layout."""
     if content.startswith(b"PK"):
         body = zipfile.ZipFile(io.BytesIO(content)).read("word/document.xml").decode()
         return Counter(html.unescape(regex.sub("<[^>]*>", "", body.replace("</w:p>", " "))).split())
     streams = regex.findall(rb"(?s)(FlateDecode)? >>\nstream\n(.*?)\nendstream", content)
     commands = b"\n".join(zlib.decompress(data) if packed else data for packed, data in streams).decode("cp1252")
-    strings = (text for y, text in regex.findall(r"(\d+) Td \((.*)\) Tj", commands) if 50 < int(y) < 742)
+    strings = regex.findall(r"Td \((.*)\) Tj", commands)
     return Counter(regex.sub(r"\\(.)", r"\1", " ".join(strings)).split())
 
 
+def pdf_chunks(content: bytes) -> list[tuple]:
+    """The kind, text, first page and page count of a sample PDF's chunks, line by line."""
+    pages, rows = list(pdf_drawings(content)), defaultdict(list)
+    for page in pages:
+        for size, x, y, text in regex.findall(r"([\d.]+) Tf ([\d.]+) ([\d.]+) Td \((.*)\) Tj", page.text):
+            rows[page.page, float(x) >= 306, -float(y)].append((float(x), regex.sub(r"\\(.)", r"\1", text), float(size)))
+    body, bands, before = [], [], None
+    for (*column, depth), cells in sorted(rows.items()):
+        text, size = "\t".join(cell[1].strip() for cell in sorted(cells)), cells[0][2]
+        if not 50 < -depth < 742:
+            bands.append(["head" if -depth > 50 else "foot", text, column[0]])
+            continue
+        style = "table" if len(cells) > 1 else "heading" if size > 12 else "text", size
+        follows = before and (depth - before[2] <= 1.5 * size if column == before[1] else not body[-1][1].endswith("."))
+        if follows and style == before[0]:
+            body[-1][1] += ("\n" if len(cells) > 1 else " ") + text
+        else:
+            body.append([style[0], text, column[0]])
+        before = style, column, depth
+    return [(*chunk, len(pages)) for chunk in body + bands if chunk[1].strip()]
+
+
+def test_every_page_is_measured_by_its_own_size(spark, tmp_path):
+    tall = drawing((8, 72, 800, "head"), *((10, 72, 780 - 12 * line, f"line{line}.") for line in range(7)))
+    wide = drawing((10, 400, 300, "left."), (10, 500, 500, "right"), (8, 72, 560, "top"), (8, 72, -9, "below"))
+    stored = objects_frame(spark, {"a.pdf": pdf(tall, b"", wide, size=b"0 0 595.3 841.9", last_size=b"0 0 842 595")})
+    found = layout.store_layout_chunks(stored, str(tmp_path)).where("page_count = 3").orderBy("chunk_no").collect()
+    body = [("text", " ".join(f"line{line}." for line in range(7))), ("text", "left."), ("text", "right")]
+    assert [(row.kind, row.chunk_text) for row in found] == [*body, ("head", "head"), ("head", "top"), ("foot", "below")]
+
+
 def test_stored_files_keep_every_word_and_their_author(spark, tables, tmp_path):
     found, authors = defaultdict(Counter), {}
-    for chunk in layout.pdf_layout_chunks(spark, tables, output=str(tmp_path)).collect():
-        found[chunk.file_id].update(word for word in chunk.chunk_text.split() if word != "|")
+    listed = layout.pdf_layout_chunks(spark, tables, output=str(tmp_path)).where("page_no IS NOT NULL").collect()
+    whole = [each for each in read_records(tables, "office_files") if (each["content"] or b"").rstrip().endswith(b"%%EOF")]
+    expected = [(each["file_id"], at, *chunk) for each in whole for at, chunk in enumerate(pdf_chunks(each["content"]))]
+    assert_rows([(*row[:2], *row[3:]) for row in listed], expected)
+    for chunk in read_export(spark, f"{tmp_path}/chunks").collect():
+        found[chunk.file_id].update(chunk.chunk_text.split())
         authors[chunk.file_id] = chunk.author
     refused = {row.file_id for row in read_stored(spark, f"{tmp_path}/quarantine").collect()}
     assert found and refused
