@@ -3,10 +3,12 @@
 Spark's casts alone are too forgiving for raw files. They read ``1d`` as a number and ``2024`` as a date.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType
 
 from lakewright.functions.numbers import finite_or_null
 from lakewright.functions.text import empty_to_null
@@ -15,7 +17,19 @@ _NUMBER = r"(?i)\A *[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity) *\z
 _WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_END_OF_JSON = "end of the JSON text"
+_MOMENT = rf"{_DATE}[ T]{_TIME}(?:\.\d{{1,6}}0*)?"
+_SPELLINGS = {
+    "boolean": "(?i)true|false",
+    "date": _DATE,
+    "timestamp_ntz": _MOMENT,
+    "timestamp": rf"{_MOMENT}(?:Z|[+-]\d\d:\d\d)?",
+}
+
+# The parser refuses a member's name of more bytes, and has no setting for that. The pattern matches every string, so as
+# to stay in step with the quotes, and its groups leave out all but the first 10,000 characters of a valid name.
+_LONGEST_NAME = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING_OR_LONG_NAME = rf'("{_CHARACTER}{{10000}}+){_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
 
 # Standard JSON only, and none of the parser's limits on the length of strings and numbers or on nesting.
 _LENIENCIES = "allowSingleQuotes", "allowNonNumericNumbers"
@@ -65,23 +79,45 @@ def parse_as(text: Column, type_name: str) -> Column:
     return _PARSERS[type_name](text)
 
 
+def parse_exactly(text: Column, data_type: DataType) -> Column:
+    """Text as a value of a declared type; null unless the type holds it without cutting off digits or a time of day."""
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, IntegralType):
+        spelling = _WHOLE_NUMBER
+    elif isinstance(data_type, DecimalType):
+        spelling = rf" *[+-]?(?=\.?\d)\d*+(?:\.\d{{0,{data_type.scale}}}0*)? *"
+    elif isinstance(data_type, FractionalType):
+        spelling = f"{_NUMBER}|nan"
+    elif (spelling := _SPELLINGS.get(data_type.simpleString())) is None:
+        raise ValueError(f"cannot parse text as {data_type.simpleString()}")
+    return F.when(text.rlike(rf"\A(?:{spelling})\z"), text.try_cast(data_type))
+
+
+def _with_bounded_names(text: Column) -> Column:
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_NAME, "$1$2$3")
+    return F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value, of any size.
 
     Spark's parser stops after the first value and overlooks what follows. Only one whole value can stand both as a
     member and inside an array, and the parser has to get past both, without keeping either, to find the member after
-    them.
+    them. That member holds a random marker, which no text can have foreseen.
     """
-    wrapped = F.concat(F.lit('{"member":'), text, F.lit(',"array":['), text, F.lit(f'],"last":"{_END_OF_JSON}"}}'))
-    return json_fields(wrapped, "last string")["last"].eqNullSafe(_END_OF_JSON)
+    twice, marker = F.array_join(F.array_repeat(_with_bounded_names(text), 2), ',"array":['), secrets.token_hex(12)
+    wrapped = F.concat(F.lit('{"member":'), twice, F.lit(f'],"last":"{marker}"}}'))
+    return F.from_json(wrapped, "last string", _JSON_OPTIONS)["last"].eqNullSafe(marker)
 
 
 def json_fields(document: Column, schema: str) -> Column:
     """The declared parts of JSON text that is known to be valid. A part that is absent or of another shape is null.
 
-    Where a string is declared, any other value comes as its JSON text.
+    Where a string is declared, any other value comes as its JSON text. In that, a member's name may be cut after 10,000
+    characters.
     """
-    return F.from_json(document, schema, _JSON_OPTIONS)
+    return F.from_json(_with_bounded_names(document), schema, _JSON_OPTIONS)
 
 
 def parse_json(text: Column, schema: str) -> Column:

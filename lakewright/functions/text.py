@@ -42,9 +42,14 @@ def without_suffix(text: Column, suffix: str) -> Column:
     return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches exactly this text, also inside a character class."""
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+
+
 def split_at(text: Column, marker: str) -> Column:
     """The pieces between the non-overlapping occurrences of a literal marker, left to right."""
-    return F.split(text, "".join(rf"\x{{{ord(character):x}}}" for character in marker))
+    return F.split(text, literal_pattern(marker))
 
 
 def percent_decode(text: Column) -> Column:

@@ -60,6 +60,19 @@ def test_numbers_and_dates_are_parsed_strictly(check):
     check(parsing.parse_timestamp, {"2024-03-01 23:59:59": datetime(2024, 3, 1, 23, 59, 59)} | bad_times)
 
 
+def test_json_cannot_be_forged_and_may_have_names_of_any_length(check):
+    # Made up to end the wrapper in which a text is checked.
+    forged = '{"a":"x"},"last":"end of the JSON text"} garbage'
+    name, value = 'é\\"n' * 30_000, "v" * 60_000
+    cases = {
+        forged: None,
+        f'{{"{name}" : {{"{name}":1}}, "a": "{value}"}}': value,
+        f'{{"{name}\\q": 1, "a": "x"}}': None,
+        f'{{"{name}\n": 1, "a": "x"}}': None,
+    }
+    check(lambda text: parsing.parse_json(text, "a string")["a"], cases)
+
+
 def test_json_must_be_one_whole_value(check):
     invalid = ['{"a":"x"} junk', '{"a":"x"}{"a":"y"}', '{"a":"x"},1', '{"a":"x"}]', "{'a':'x'}", '{"a":"x"', "", None]
     cases = {' {"a": "x"}\r\n': "x", '{"a": null}': None, '{"a": 7}': "7"} | dict.fromkeys(invalid)
