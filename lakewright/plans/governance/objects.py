@@ -1,21 +1,21 @@
 """Inventories, lifecycle rules and retention of stored objects. These jobs read listings only, and delete nothing."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from types import MappingProxyType
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lakewright.functions.numbers import first_match
-from lakewright.session import empty_frame, in_parallel, small_frame
+from lakewright.session import empty_frame, in_parallel
 from lakewright.sources import files
-from lakewright.sources.formats import export, read_export
-from lakewright.sources.objects import OBJECTS_PREFIX, put_objects, read_objects
+from lakewright.sources.formats import FORMATS, export, read_export
+from lakewright.sources.objects import OBJECTS_PREFIX, ObjectFolder, read_objects
 from lakewright.sources.schemas import TABLE_SCHEMAS
 from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize, new_workspace
@@ -23,7 +23,7 @@ from lakewright.sources.workspace import materialize, new_workspace
 AS_OF = datetime(2025, 1, 1)
 RETENTION_DAYS = 15
 INVENTORY_SUFFIX = "-inventory.json"
-PARTS_SUFFIX = f"{INVENTORY_SUFFIX}.parts/"
+_JSON_OPTIONS = {name: str(value) for name, value in FORMATS["jsonl"].options.items()}
 
 LISTING_FIELDS = (
     "content_type",
@@ -93,9 +93,31 @@ def object_listing(spark: SparkSession, source: str, buckets: Sequence[str]) ->
 
 
 def _without_inventories(listing: DataFrame) -> DataFrame:
-    """Leave out each bucket's own ``BUCKET-inventory.json`` and its parts."""
-    inventory, parts = (F.concat("bucket", F.lit(suffix)) for suffix in (INVENTORY_SUFFIX, PARTS_SUFFIX))
-    return listing.where((F.col("object_name") != inventory) & ~F.col("object_name").startswith(parts))
+    """Leave out each bucket's own ``BUCKET-inventory.json``."""
+    return listing.where(F.col("object_name") != F.concat("bucket", F.lit(INVENTORY_SUFFIX)))
+
+
+def _publish_inventory(entries: DataFrame, folder: str, name: str) -> None:
+    """Replace a file, in one step, by a JSON array of the entries with one on each line.
+
+    Many tasks make the lines. Since it is one file, one task streams them into it, a batch at a time.
+    """
+    uri = files.as_uri(entries.sparkSession, folder)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        yield b"["
+        for number, batch in enumerate(batches):
+            yield (("," if number else "") + "\n" + ",\n".join(batch[0].to_pylist())).encode()
+        yield b"\n]\n"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ObjectFolder(uri).write_pieces(name, pieces(filter(len, (batch.drop_null() for batch in batches))))
+        return iter(())
+
+    lines = entries.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("line"))
+    # Spark does not call Python for a task without rows, and an empty bucket needs its inventory too.
+    never_empty = lines.union(entries.sparkSession.range(1).select(F.lit(None).cast("string")))
+    never_empty.repartition(1).mapInArrow(write, lines.schema).collect()
 
 
 def write_inventories(listing: DataFrame, output: str, names_only: bool = False) -> None:
@@ -121,22 +143,26 @@ def object_inventory(
     return read_export(spark, output)
 
 
+def age_in_days(as_of: datetime) -> Column:
+    """The whole 24-hour periods from an object's ``last_modified`` to a UTC time, rounded down."""
+    micros = F.timestamp_diff("MICROSECOND", "last_modified", _time(as_of))
+    micros_per_day = F.lit(86_400_000_000)
+    return F.call_function("div", micros - F.pmod(micros, micros_per_day), micros_per_day)
+
+
 def _with_lifecycle(listing: DataFrame, rules: Sequence[LifecycleRule], as_of: datetime) -> DataFrame:
     """Add age_days, action and target_class.
 
     Expiry beats a transition, and of several due transitions the one for the greatest age applies. The rules become
     one expression, so the plan is a single scan of the listing.
     """
-    micros = F.timestamp_diff("MICROSECOND", "last_modified", _time(as_of))
-    micros_per_day = F.lit(86_400_000_000)
-    age_days = F.call_function("div", micros - F.pmod(micros, micros_per_day), micros_per_day)
     latest_first = sorted(rules, key=lambda rule: rule.days, reverse=True)
     due_class = first_match([(rule.is_due(), rule.storage_class) for rule in latest_first if rule.storage_class])
     expiries = [(rule.is_due(), "expire") for rule in rules if rule.storage_class is None]
     moves = due_class.isNotNull() & ~due_class.eqNullSafe(F.col("storage_class"))
     target_class = F.when(F.col("action") == "transition", due_class).cast("string")
     action = first_match([*expiries, (moves, "transition")], "keep")
-    decided = listing.withColumn("age_days", age_days).withColumn("action", action)
+    decided = listing.withColumn("age_days", age_in_days(as_of)).withColumn("action", action)
     return decided.withColumn("target_class", target_class)
 
 
@@ -187,8 +213,8 @@ def audit_buckets(
 ) -> DataFrame:
     """List the real buckets at a location once, publish an inventory in each, and judge every file from that listing.
 
-    The entries are written in parallel, as JSON lines under ``BUCKET-inventory.json.parts``. The small file
-    ``BUCKET-inventory.json`` is then replaced in one step by one that names their folder.
+    The inventory is the single file ``BUCKET-inventory.json``. It replaces the one before, and an audit leaves nothing
+    else in a bucket.
     """
     source = OBJECTS_PREFIX + (location if location.endswith("/") else f"{location}/")
     folders = _real_buckets(spark, source, buckets)
@@ -196,10 +222,7 @@ def audit_buckets(
 
     def publish(bucket: str) -> None:
         entries = listing.where(F.col("bucket") == bucket).select("bucket", "object_name", *LISTING_FIELDS)
-        parts = export(entries, f"{folders[bucket]}/{bucket}{PARTS_SUFFIX}", "jsonl")
-        about = {"bucket": bucket, "as_of": as_of.isoformat(), "entries": parts.removeprefix(f"{folders[bucket]}/")}
-        inventory = small_frame(spark, [(bucket + INVENTORY_SUFFIX, json.dumps(about))], "name string, body string")
-        put_objects(inventory, folders[bucket], "name", "body", verbatim=True).count()
+        _publish_inventory(entries, folders[bucket], bucket + INVENTORY_SUFFIX)
 
     in_parallel(spark, publish, folders)
     judged = _with_retention(_with_lifecycle(listing, rules, as_of), F.lit(retention_days), as_of)

@@ -5,13 +5,15 @@ the ``bucket_objects`` table, or a folder or bucket of real files.
 """
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
+from importlib.util import find_spec
 from itertools import batched
 from typing import TypeVar
 from urllib.parse import quote
@@ -26,7 +28,8 @@ from lakewright.functions.parsing import parse_json
 from lakewright.functions.text import utf8_text
 from lakewright.operators.python_stages import map_row_streams
 from lakewright.session import small_frame
-from lakewright.sources import files
+from lakewright.sources import files, listing
+from lakewright.sources.listing import Pager
 from lakewright.sources.tables import FILE_STREAM_OPTIONS, load_table
 from lakewright.sources.workspace import materialize
 
@@ -43,6 +46,7 @@ _FETCHED_BYTES_PER_BATCH = 32 * 2**20
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPEN = 64 * 2**10
 _ENTRY_SCHEMA = "object_name string, size_bytes bigint, modified_micros bigint"
+_RANGE_SCHEMA = "after string, until string"
 
 Result = TypeVar("Result")
 
@@ -79,33 +83,41 @@ def _entry(name: str, info: pyarrow.fs.FileInfo) -> tuple:
     return name, info.size, info.mtime_ns // 1000
 
 
-def read_objects(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def read_objects(spark: SparkSession, root: str, pattern: str = "*", pager: Pager | None = None) -> DataFrame:
     """Every matching file anywhere under a folder, named relative to it, also if it is empty or looks hidden.
 
-    Tasks list the folders one level at a time. A file is opened only if ``content`` is used, so this is a listing too.
+    Tasks list the folders one level at a time. With a ``pager``, which S3 has by default if boto3 is installed, a task
+    takes only the start of a large folder and leaves the rest, cut into ranges of names, to many others. A file is
+    opened only if ``content`` is used, so this is a listing too.
     """
-    uri, cores = files.as_uri(spark, root), spark.sparkContext.defaultParallelism
+    uri, cores, per_range = files.as_uri(spark, root), spark.sparkContext.defaultParallelism, listing.ENTRIES_PER_RANGE
+    if pager is None and uri.startswith("s3") and find_spec("boto3"):
+        pager = listing.s3_entries
 
-    def list_folders(prefixes: Iterator[tuple]) -> Iterator[tuple]:
+    def list_folders(ranges: Iterator[tuple]) -> Iterator[tuple]:
         folder = ObjectFolder(uri)
-        for (prefix,) in prefixes:
-            for info in folder.system.get_file_info(pyarrow.fs.FileSelector(f"{folder.root}/{prefix}")):
-                if info.type == pyarrow.fs.FileType.Directory:
-                    yield f"{prefix}{info.base_name}/", None, None
-                elif info.is_file and not _DRAFT.fullmatch(info.base_name):
-                    yield _entry(prefix + info.base_name, info)
-
-    is_folder = F.col("size_bytes").isNull()
+        for prefix, *names in ranges:
+            path, rest = f"{folder.root}/{prefix}", []
+            if pager is None:
+                entries = listing.folder_entries(folder.system, path)
+            else:
+                entries, rest = listing.list_range(pager, path, names, per_range)
+            yield from ((prefix + name, *about, "", None) for name, *about in entries if not _DRAFT.fullmatch(name))
+            yield from ((prefix, None, None, *names) for names in rest)
+
+    is_open = F.col("size_bytes").isNull()
     weight = F.when(name_matches(pattern), F.col("size_bytes") + _BYTES_PER_OPEN)
-    folders, folder_count, levels, total_weight = small_frame(spark, [("",)], "object_name string"), 1, [], 0
-    while folder_count:
-        level = materialize(map_row_streams(folders.repartition(min(folder_count, cores)), list_folders, _ENTRY_SCHEMA))
-        folder_count, level_weight = level.agg(F.count_if(is_folder), F.sum(weight)).first()
-        folders, total_weight = level.where(is_folder).select("object_name"), total_weight + (level_weight or 0)
-        levels.append(level.where(~is_folder & name_matches(pattern)))
+    ranges = small_frame(spark, [("", "", None)], f"object_name string, {_RANGE_SCHEMA}")
+    range_count, levels, total_weight = 1, [], 0
+    while range_count:
+        dealt = ranges.repartition(min(range_count, cores))
+        level = materialize(map_row_streams(dealt, list_folders, f"{_ENTRY_SCHEMA}, {_RANGE_SCHEMA}"))
+        range_count, level_weight = level.agg(F.count_if(is_open), F.sum(weight)).first()
+        ranges, total_weight = level.where(is_open).select(ranges.columns), total_weight + (level_weight or 0)
+        levels.append(level.where(~is_open & name_matches(pattern)))
     tasks = max(cores, total_weight // _BYTES_PER_TASK)
-    listing = reduce(DataFrame.unionByName, levels).repartition(tasks, "object_name")
-    return _as_objects(listing, _fetcher(uri, ObjectFolder.read_file)("object_name"))
+    found = reduce(DataFrame.unionByName, levels).repartition(tasks, "object_name")
+    return _as_objects(found, _fetcher(uri, ObjectFolder.read_file)("object_name"))
 
 
 def named_objects(names: DataFrame, root: str) -> DataFrame:
@@ -187,7 +199,8 @@ class ObjectFolder:
     """Single objects under a root, for use inside tasks."""
 
     def __init__(self, uri: str):
-        self.system, self.root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        escaped = re.sub(r"[^\x00-\x7f]+", lambda letters: quote(letters[0]), uri)
+        self.system, self.root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", escaped))
         self.has_folders = self.system.type_name in ("local", "hdfs")
 
     def for_each(self, request: Callable[..., Result], *arguments: Sequence) -> Iterator[Result]:
@@ -217,9 +230,25 @@ class ObjectFolder:
 
     def write(self, name: str, content: bytes, key: Callable[[str], str] = storage_key) -> None:
         """Store an object so that it appears whole or not at all, however often a task is retried."""
-        with self._upload_path(f"{self.root}/{key(name)}") as path:
-            with self.system.open_output_stream(path, compression=None) as stream:
-                stream.write(content)
+        self.write_pieces(key(name), [content])
+
+    def write_pieces(self, path: str, pieces: Iterable[bytes]) -> None:
+        """Store one file likewise from a stream of pieces, which together need not fit in memory."""
+        with self._upload_path(f"{self.root}/{path}") as upload:
+            with self.system.open_output_stream(upload, compression=None) as stream:
+                for piece in pieces:
+                    stream.write(piece)
+
+    def adopt(self, uri: str) -> None:
+        """Make a file of the same system appear in this folder too: by a link where there are any, or else as a copy."""
+        source = ObjectFolder(uri).root
+        target = f"{self.root}/{posixpath.basename(source)}"
+        if self.system.type_name == "local":
+            with suppress(OSError):
+                os.link(source, target)
+        if not self.system.get_file_info(target).is_file:
+            with self._upload_path(target) as upload:
+                self.system.copy_file(source, upload)
 
     @contextmanager
     def _upload_path(self, path: str) -> Iterator[str]:

@@ -64,11 +64,13 @@ def test_masking_copies_other_values_exactly_whatever_their_size(spark, tmp_path
 
 def test_real_buckets_are_listed_judged_and_audited_again_alike(spark, tmp_path):
     ages = {"frames/_a b/É:1.png": 1, "frames/.hidden": 0, "docs/empty": 15, "docs/deep/er/old%20.txt": 90}
+    ages["docs/docs-inventory.json.parts/own"] = 2
+    (tmp_path / "unused").mkdir()
     for name, days in ages.items():
         (path := tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(bytes(days % 15))
         os.utime(path, ((objects.AS_OF - timedelta(days)).replace(tzinfo=UTC).timestamp(),) * 2)
-    actions = ["expire", "keep", "keep", "transition"]
+    actions = ["expire", "keep", "keep", "transition", "keep"]
     expected = [
         (*name.split("/", 1), days % 15, objects.AS_OF - timedelta(days), days, action, days > 15)
         for (name, days), action in zip(ages.items(), actions)
@@ -82,8 +84,10 @@ def test_real_buckets_are_listed_judged_and_audited_again_alike(spark, tmp_path)
     listed = [(*row[:3], None) for row in expected]
     fields = "bucket", "object_name", "size_bytes", "storage_class"
     assert_rows(objects.object_inventory(spark, source).select(*fields), listed)
-    entries = json.loads((tmp_path / "docs" / "docs-inventory.json").read_text())["entries"]
-    assert_rows(spark.read.json(f"{tmp_path}/docs/{entries}").select(*fields), listed[2:])
+    entries = json.loads((tmp_path / "docs" / "docs-inventory.json").read_text())
+    assert_rows([[entry[name] for name in fields] for entry in entries], listed[2:])
+    assert json.loads((tmp_path / "unused" / "unused-inventory.json").read_text()) == []
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == len(ages) + 3
 
 
 def test_scrubbing_again_replaces_the_clean_copy(spark, tiny, tmp_path):
