@@ -57,3 +57,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int | None =
     needed = F.from_json(F.lit(json.dumps([math.ceil(n / sampled_per_task) for n in hottest.values()])), "array<int>")
     salts = F.element_at(needed, F.array_position(hashes, key_hash).cast("int"))
     return HotKeys(keys, F.when(key_hash.isin(list(hottest)), salts).otherwise(1))
+
+
+def hot_key_table(rows: DataFrame, keys: Sequence[str], salts: str, task_rows: int | None = None) -> DataFrame:
+    """Hot keys as a table of at most ``MOST_HOT_KEYS`` rows, for joins that need the very keys and not their hashes."""
+    needed = F.ceil(F.count("*") / ((task_rows or HOT_KEY_ROWS) * SAMPLED_SHARE)).cast("int")
+    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(needed.alias(salts))
+    return counts.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(MOST_HOT_KEYS)
