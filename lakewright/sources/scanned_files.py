@@ -1,13 +1,17 @@
 """Where a scanned row's file lies, and tests of that which Spark applies to its listing before it opens any file.
 
-Spark evaluates such a test again for each row that it reads, so none of them uses a regular expression.
+Spark evaluates such a test again for each row that it reads, so the tests of folders use no regular expression.
 """
 
 from collections.abc import Collection
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.text import percent_decode
+from lakewright.sources import files
+
 
 def _bytes_literal(text: str) -> str:
     return f"X'{text.encode().hex()}'"
@@ -35,3 +39,23 @@ def is_in_folders(folders: Collection[str], below: str | None = None) -> Column:
     if not folders:
         return F.lit(False)
     return F.expr(f"binary({_folder(below)}) IN ({', '.join(map(_bytes_literal, folders))})")
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The file's plain path from the folder that is being scanned."""
+    root_path = unquote(urlsplit(files.as_uri(spark, root)).path).rstrip("/")
+    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^:/]++:(?://[^/]*+)?", ""))
+    return F.substr(path, F.lit(len(root_path) + 2))
+
+
+def files_behind(scan: DataFrame) -> DataFrame:
+    """A row with the partition values and ``_metadata`` of each file that a plain scan would read. None is opened.
+
+    This is the scan's own listing, read as binary files, so it follows partitions that lie anywhere and lists nothing
+    a second time. Filters on the scan do not apply to it.
+    """
+    spark, table = scan.sparkSession, scan._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    binary = spark._jvm.org.apache.spark.sql.execution.datasources.binaryfile.BinaryFileFormat
+    layout = table.location(), table.partitionSchema(), binary.schema(), spark._jvm.scala.Option.empty()
+    as_binary = table.copy(*layout, binary(), table.options(), spark._jsparkSession)
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(as_binary), spark)
