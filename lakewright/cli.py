@@ -12,17 +12,22 @@ from decimal import Decimal
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
+from lakewright.operators.factorization import Training
+from lakewright.operators.table_diff import diff_tables
+from lakewright.plans.datasets.pictures import load_pictures
 from lakewright.plans.discovery import all_jobs
 from lakewright.plans.documents.layout import store_layout_chunks
 from lakewright.plans.governance import objects
+from lakewright.plans.governance.rule_table import judge_by_rules
 from lakewright.plans.lakehouse import warehouse
 from lakewright.plans.lakehouse.compaction import compact, file_statistics, optimize, table_statistics
 from lakewright.plans.lakehouse.copying import copy_tables
 from lakewright.plans.lakehouse.dumps import DumpLayout, convert_dumps
 from lakewright.plans.lakehouse.weather import load_archives
-from lakewright.plans.models import digits
+from lakewright.plans.models import category_vectors, digits, pipelines
 from lakewright.plans.models.registry import RegisteredModel
 from lakewright.plans.retail.suite import REPORTS, run_reports, sql_reports
 from lakewright.plans.vectors.corpus_index import ChunkIndex
@@ -30,21 +35,29 @@ from lakewright.session import batched_listing, build_session
 from lakewright.sources import avro, files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommitLog, CommittedTable, store
+from lakewright.sources.csv_files import CsvFormat
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.images import GREY_PNG, ImageFormat
 from lakewright.sources.objects import read_objects
 from lakewright.sources.schemas import RETAIL_SCHEMAS
-from lakewright.sources.tables import load_table, stream_table, use_source
+from lakewright.sources.tables import CATALOG_PREFIX, load_table, stream_table, use_source
 from lakewright.streaming import events, trips, uploads
-from lakewright.streaming.file_drops import start_csv_load
+from lakewright.streaming.file_drops import start_csv_load, start_typed_csv_load
 from lakewright.streaming.sinks import StreamRun, wait_for
 from lakewright.streaming.topics import publish_to_kafka, stream_kafka
-from lakewright.streaming.upkeep import compact_sink
 
 Arguments = argparse.Namespace
 
 SOURCE_HELP = "a folder of NAME.parquet tables, catalog:NAMESPACE, or objects:PREFIX for real buckets"
 NAMESPACE_HELP = "a catalog namespace, as NAME or NAME=LOCATION"
+TABLE_HELP = "a stored result, a Parquet file or folder, or catalog:NAMESPACE.TABLE"
+
+# The state of a streaming aggregate then lies on the executors' disks, and need not fit in their memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def _namespace(spark: SparkSession, text: str) -> Namespace:
@@ -52,6 +65,13 @@ def _namespace(spark: SparkSession, text: str) -> Namespace:
     return Namespace(spark, name, location or None)
 
 
+def _table(spark: SparkSession, text: str) -> DataFrame:
+    if text.startswith(CATALOG_PREFIX):
+        return spark.table(text.removeprefix(CATALOG_PREFIX))
+    stored = CommittedTable(spark, text)
+    return stored.read() if stored.exists() else spark.read.parquet(text)
+
+
 def _like(default: object, text: str) -> object:
     """Command-line text as a value of the same kind as a parameter's default."""
     if isinstance(default, date):
@@ -145,18 +165,54 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _optimize(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files of a catalog table, also of one that a stopped stream appends to."""
-    namespace, target_bytes = _namespace(spark, arguments.namespace), arguments.megabytes * 2**20
-    location = namespace.details(arguments.table)["location"]
-    if files.exists(spark, f"{location}/{files.STREAM_LOG}"):
-        compact_sink(spark, location, target_bytes)
-    else:
-        optimize(namespace, arguments.table, target_bytes)
+    namespace = _namespace(spark, arguments.namespace)
+    optimize(namespace, arguments.table, arguments.megabytes * 2**20)
     table_statistics(namespace, arguments.table).show()
 
 
-def _compact_sink(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge the small files in the folder of a stopped stream, and list those that no longer count."""
-    print(*compact_sink(spark, arguments.sink, arguments.megabytes * 2**20), sep="\n")
+def _diff(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the added, removed and changed rows between two versions of a table."""
+    changes = diff_tables(_table(spark, arguments.old), _table(spark, arguments.new), arguments.keys)
+    store(changes, arguments.output).groupBy("change").count().show()
+
+
+def _lifecycle(spark: SparkSession, arguments: Arguments) -> None:
+    """Judge a source's objects by a table of rules with bucket, prefix, action and days."""
+    listing = objects.object_listing(spark, arguments.source, arguments.buckets)
+    judged = judge_by_rules(listing, _table(spark, arguments.rules), arguments.as_of)
+    store(judged, arguments.output).groupBy("action").count().show()
+
+
+def _pictures(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a folder of labelled PNG and JPEG pictures as normalised tensors."""
+    load_pictures(spark, arguments.folder, arguments.output).groupBy("label").count().show()
+
+
+def _fit(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit a regression model to a table's rows, and register it as the next version of its name."""
+    rows, registered = _table(spark, arguments.table), RegisteredModel(spark, arguments.registry, arguments.model)
+    recipe = pipelines.Recipe(arguments.target, arguments.numbers, arguments.categories)
+    rows = rows.withColumn("split", F.expr(arguments.split))
+    if arguments.kind == "linear":
+        fitted = pipelines.fit_pipeline(rows.where(F.col("split") == "train"), recipe)
+        print("version", pipelines.register_pipeline(registered, fitted, recipe))
+    else:
+        training = Training(arguments.epochs, arguments.learning_rate, arguments.vector_size)
+        print("version", category_vectors.train_vector_model(rows, recipe, registered, training))
+
+
+def _versions(spark: SparkSession, arguments: Arguments) -> None:
+    """List the versions of a model with the columns that they need."""
+    versions = pipelines.list_versions(RegisteredModel(spark, arguments.registry, arguments.model))
+    versions.show(versions.count(), truncate=False)
+
+
+def _score(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a table's rows with the predictions of a registered version."""
+    rows, registered = _table(spark, arguments.table), RegisteredModel(spark, arguments.registry, arguments.model)
+    is_table = "loads" in registered.versions.get(arguments.version).facts
+    load = category_vectors.load_vector_model if is_table else pipelines.load_pipeline
+    store(pipelines.score_rows(rows, registered, arguments.version, load), arguments.output)
 
 
 def _register(spark: SparkSession, arguments: Arguments) -> None:
@@ -225,7 +281,10 @@ def _table_sink(spark: SparkSession, arguments: Arguments) -> tuple[Namespace, s
 
 
 def _stream_trips(spark: SparkSession, arguments: Arguments) -> None:
-    """Land a topic of trips as Parquet files, in a table, as an archive or as a revenue summary."""
+    """Land a topic of trips as Parquet files, in a table, as an archive or as a revenue summary.
+
+    For the files and the archive, the sink catalog:NAMESPACE makes them tables, which can be optimized between runs.
+    """
     if arguments.kafka:
         messages = stream_kafka(spark, arguments.kafka, arguments.source)
     else:
@@ -241,7 +300,10 @@ def _stream_trips(spark: SparkSession, arguments: Arguments) -> None:
         "archive": trips.start_topic_archive,
         "revenue": trips.start_daily_revenue,
     }
-    wait_for(starts[arguments.to](messages, arguments.sink, _stream_run(arguments)))
+    sink = arguments.sink
+    if sink.startswith(CATALOG_PREFIX) and arguments.to != "revenue":
+        sink = Namespace(spark, sink.removeprefix(CATALOG_PREFIX), arguments.location)
+    wait_for(starts[arguments.to](messages, sink, _stream_run(arguments)))
 
 
 def _stream_events(spark: SparkSession, arguments: Arguments) -> None:
@@ -263,8 +325,12 @@ def _stream_uploads(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_csv(spark: SparkSession, arguments: Arguments) -> None:
     """Load the CSV files that are dropped into a folder into a table."""
-    layout = CsvLayout(dict.fromkeys(arguments.columns.split(","), "string"))
-    wait_for(start_csv_load(arguments.source, layout, *_table_sink(spark, arguments), _stream_run(arguments)))
+    target = *_table_sink(spark, arguments), _stream_run(arguments)
+    if arguments.schema:
+        wait_for(start_typed_csv_load(arguments.source, CsvFormat(arguments.schema, arguments.separator), *target))
+    else:
+        layout = CsvLayout(dict.fromkeys(arguments.columns.split(","), "string"))
+        wait_for(start_csv_load(arguments.source, layout, *target))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -308,7 +374,6 @@ def _parser() -> argparse.ArgumentParser:
         phases,
         command(_compact, table="the folder of a stored table"),
         command(_optimize, namespace=NAMESPACE_HELP, table="the table's name"),
-        command(_compact_sink, sink="the folder that the stream appends to"),
     ):
         each.add_argument("--megabytes", type=int, default=128, help="the size below which files are merged")
     command(_register, output="the folder of a stored table", namespace=NAMESPACE_HELP, table="the name to give it")
@@ -317,6 +382,24 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--rules", help='a JSON file such as [{"days": 90, "storage_class": "COLD"}]')
     each.add_argument("--retention-days", type=int, default=objects.RETENTION_DAYS)
     each.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the UTC time at which to judge")
+    each = command(_lifecycle, source=SOURCE_HELP, rules=TABLE_HELP, output="the folder of the result")
+    each.add_argument("--buckets", nargs="+", default=[], help="the buckets to judge (default: all)")
+    each.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the UTC time at which to judge")
+    each = command(_diff, old=TABLE_HELP, new=TABLE_HELP, output="the folder of the changes")
+    each.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    command(_pictures, folder="the folder that holds LABEL/NAME", output="the folder of the tensors and the quarantine")
+    model = {"registry": "the folder of models", "model": "the model's name"}
+    each = command(_fit, table=TABLE_HELP, target="the column to predict", **model)
+    each.add_argument("kind", choices=["linear", "vectors"], help="least squares, or a factorisation machine")
+    each.add_argument("--numbers", nargs="+", default=[], metavar="COLUMN")
+    each.add_argument("--categories", nargs="+", default=[], metavar="COLUMN")
+    each.add_argument("--split", default="'train'", help="SQL that gives train, validation or anything else for a row")
+    each.add_argument("--epochs", type=int, default=Training.epochs)
+    each.add_argument("--learning-rate", type=float, default=Training.learning_rate)
+    each.add_argument("--vector-size", type=int, default=Training.vector_size)
+    command(_versions, **model)
+    each = command(_score, table=TABLE_HELP, output="the folder of the predictions", **model)
+    each.add_argument("--version", type=int, help="default: the latest")
     each = command(_index, source=SOURCE_HELP, output="the folder of the index, hits and prompts")
     each.add_argument("--encoder", default=DEFAULT_ENCODER.name, metavar="MODULE:FUNCTION@REVISION")
     each = command(_unused, output="the folder of a stored table, export or model")
@@ -341,7 +424,10 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--bucket", required=True)
     each.add_argument("--objects", help="the source of the objects, if it is not that of the events")
     each = stream_command(_stream_csv, "the folder to watch")
-    each.add_argument("--columns", required=True, help="the column names, separated by commas")
+    columns = each.add_mutually_exclusive_group(required=True)
+    columns.add_argument("--schema", help="the typed columns of quoted files, such as 'id bigint, note string'")
+    columns.add_argument("--columns", help="the names, separated by commas, of unquoted columns to land as text")
+    each.add_argument("--separator", default=",", help="with --schema, the character between fields")
     return parser
 
 
@@ -354,6 +440,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakewright").setLevel(logging.INFO)
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
+    spark = build_session(settings=STATE_SETTINGS | dict(setting.split("=", 1) for setting in arguments.conf))
     with batched_listing(spark):
         return arguments.action(spark, arguments) or 0

@@ -1,60 +1,64 @@
 """Merging the small files that repeated appends leave in a stored table or a catalog table.
 
-What to merge is decided from the sizes of the files alone, partition by partition, and other partitions are not read.
-Merged files are written to a new folder and compared with the old ones by count and checksum before anything points to
-them. The old files stay where they are.
+What to merge is decided from the listing alone. In each partition the files below the target size are merged whenever
+that leaves fewer, and no other file is read. Merged files are written to a new folder and compared with the old ones by
+count and checksum before anything points to them. No existing file is changed, moved or deleted.
+
+Merged rows can take less room than they did apart. If the new files then are small again, they are merged in the same
+run, so a second run always finds nothing to do.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from lakewright.operators.checksums import fingerprint
 from lakewright.operators.joins import join_groups
+from lakewright.operators.python_stages import flat_map_rows
 from lakewright.session import batched_listing, empty_frame, in_parallel
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommittedTable, is_live_file
-from lakewright.sources.objects import FILE_SCHEMA
-from lakewright.sources.scanned_files import file_folder, is_in_folders
+from lakewright.sources.objects import ObjectFolder
+from lakewright.sources.scanned_files import file_folder, files_behind
 from lakewright.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_PARTITIONS_PER_THREAD = 64
+
 
 def _per_partition(listing: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def merge_plan(listing: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
-    """The partitions in which merging saves at least a quarter of the listed files, with ``new_files`` and ``folders``.
-
-    ``listing`` has each file's partition values, ``folder`` and ``length``.
-    """
-    is_small = F.col("length") < target_bytes
-    merged_files = F.greatest(F.lit(1), F.floor(F.sum(F.when(is_small, F.col("length"))) / target_bytes))
-    partitions = listing.groupBy(*keys).agg(
-        F.count("*").alias("files"),
-        F.sum("length").alias("bytes"),
-        (merged_files + F.count_if(~is_small)).alias("new_files"),
-        F.collect_set("folder").alias("folders"),
-    )
-    return materialize(partitions.where(4 * F.col("new_files") <= 3 * F.col("files")))
+    """The partitions whose small ``files``, of so many ``bytes``, can become fewer ``new_files``."""
+    small = _per_partition(listing.where(F.col("length") < target_bytes), keys)
+    planned = small.withColumn("new_files", F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes)))
+    return materialize(planned.where(F.col("new_files") < F.col("files")))
 
 
-def planned_folders(plan: DataFrame) -> list[str]:
-    """The folders that a plan takes files from. They are no more than the table has partitions in its loads."""
-    return [folder for (folder,) in plan.select(F.explode("folders")).collect()]
+def _is_planned(plan: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter that Spark applies to partitions and not to rows. It takes a few bytes for each planned partition."""
+    if not keys:
+        return F.lit(True)
+    code = f"xxhash64({', '.join(f'isnull(`{key}`), `{key}`' for key in keys)})"
+    return F.expr(f"{code} IN ({', '.join(f'{each}L' for (each,) in plan.selectExpr(code).collect())})")
 
 
 def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it is to have files."""
     new_files, size, most_files = plan.agg(F.sum("new_files"), F.sum("bytes"), F.max("new_files")).first()
     if not keys:
-        return rows.repartitionByRange(new_files, *sort_by) if sort_by else rows.repartition(new_files)
+        # Ranges come out uneven. They aim higher, since merging two small ones again would make it overlap others.
+        ranges = math.ceil(new_files / 2)
+        return rows.repartitionByRange(ranges, *sort_by) if sort_by else rows.repartition(new_files)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most_files, size // TARGET_FILE_BYTES)
     task = F.pmod(F.hash(*keys) + F.pmod("_lot", "_files"), F.lit(tasks)).cast("int")
     return join_groups(rows, plan.select(*keys, F.col("new_files").alias("_files")), keys).repartitionById(tasks, task)
@@ -64,14 +68,15 @@ def write_merged(
     scans: Sequence[DataFrame],
     plan: DataFrame,
     keys: Sequence[str],
+    target_bytes: int,
     folder: str,
     file_format: str = "parquet",
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the planned partitions of these file scans to a new folder, and return its scan once it is verified."""
-    is_planned, lot = is_in_folders(planned_folders(plan)), F.hash("_metadata.file_name", F.col("_row"))
+    """Write the small files of the scans' planned partitions to a new folder, and return its scan once it is verified."""
+    is_merged = _is_planned(plan, keys) & (F.col("_metadata.file_size") < target_bytes)
     row = F.col("_metadata.row_index") if file_format == "parquet" else F.to_json(F.struct(*scans[0].columns))
-    parts = (scan.where(is_planned).withColumn("_row", row).withColumn("_lot", lot) for scan in scans)
+    parts = (scan.where(is_merged).withColumn("_lot", F.hash("_metadata.file_name", row)) for scan in scans)
     rows, schema = reduce(DataFrame.unionByName, parts), scans[0].schema
     dealt = _deal_into_files(rows, plan, keys, sort_by).select(*schema.names)
     ordered = dealt.sortWithinPartitions(*keys, *sort_by) if sort_by else dealt
@@ -84,52 +89,64 @@ def write_merged(
     return written
 
 
-def _list_files(table: CommittedTable, facts: dict) -> DataFrame:
-    """The partition values, ``load``, ``partition``, ``folder`` and ``length`` of a commit's files. None is opened."""
-    keys = [field for field in StructType.fromJson(facts["schema"]) if field.name in facts["partition_by"]]
-    schema = StructType([*DataType.fromDDL(FILE_SCHEMA), *keys])
-    listing = empty_frame(table.spark, schema).withColumns(dict.fromkeys(["load", "partition", "folder"], F.lit("")))
-    with batched_listing(table.spark):
-        for load, merged_below in facts["loads"].items():
-            stored = table.spark.read.load(f"{table.root}/{load}", "binaryFile", schema)
-            found = stored.where(is_live_file(load, merged_below))
-            places = {"load": F.lit(load), "partition": file_folder(load), "folder": file_folder()}
-            listing = listing.unionByName(found.withColumns(places))
-    return listing.select(*facts["partition_by"], "load", "partition", "folder", "length")
+def _most_new_files(plan: DataFrame) -> int:
+    return plan.agg(F.max("new_files")).first()[0] or 0
+
+
+def _list_files(table: CommittedTable, facts: dict, scans: Sequence[DataFrame]) -> DataFrame:
+    """The partition values, ``load``, ``partition`` folder and ``length`` of the files behind a commit's scans."""
+    keys = facts["partition_by"]
+    no_files = empty_frame(table.spark, StructType.fromJson(facts["schema"]))
+    listing = no_files.select(*keys, F.lit("").alias("load"), F.lit("").alias("partition"), F.expr("0L AS length"))
+    if len(scans) < len(facts["loads"]):
+        load = F.substring_index(file_folder(), "/", -1)
+        return listing.union(files_behind(scans[0]).select(load, F.lit(""), "_metadata.file_size"))
+    for scan, (load, merged_below) in zip(scans, facts["loads"].items()):
+        live = files_behind(scan).where(is_live_file(load, merged_below))
+        listing = listing.union(live.select(*keys, F.lit(load), file_folder(load), "_metadata.file_size"))
+    return listing
+
+
+def _scans(table: CommittedTable, facts: dict) -> list[DataFrame]:
+    return table.scans(facts) if facts["loads"] else []
 
 
 def file_statistics(table: CommittedTable) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each partition."""
     facts = table.get().facts
-    return _per_partition(_list_files(table, facts), facts["partition_by"])
+    return _per_partition(_list_files(table, facts, _scans(table, facts)), facts["partition_by"])
 
 
 def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Merge the files below the target size in the partitions that gain by it. Returns ``file_statistics`` from before.
+    """Merge a stored table's files below the target size. Returns ``file_statistics`` from before.
 
     Larger files stay in use. One commit switches the table over, so a stop at any point leaves it as it was.
     """
     facts = table.get().facts
-    keys, listing = facts["partition_by"], materialize(_list_files(table, facts))
-    plan = merge_plan(listing.where(F.col("length") < target_bytes), keys, target_bytes)
-    if merged := set(planned_folders(plan)):
-        loads, still_used = {load: dict(sizes or {}) for load, sizes in facts["loads"].items()}, set()
-        for load, partition, folder, largest in listing.groupBy("load", "partition", "folder").max("length").collect():
-            if folder in merged:
-                loads[load][partition] = max(target_bytes, loads[load].get(partition, 0))
-            if folder not in merged or largest >= target_bytes:
-                still_used.add(load)
-        small = [scan.where(F.col("_metadata.file_size") < target_bytes) for scan in table.scans(facts)]
+    keys, scans = facts["partition_by"], _scans(table, facts)
+    listing = materialize(_list_files(table, facts, scans))
+    plan = merge_plan(listing, keys, target_bytes)
+    if most_new_files := _most_new_files(plan):
+        is_planned = F.col("new_files").isNotNull()
+        stays = F.bool_or(~is_planned | (F.col("length") >= target_bytes)).alias("stays")
+        merged = F.collect_set(F.when(is_planned, F.col("partition")))
+        by_load = join_groups(listing, plan, keys, "left").groupBy("load").agg(merged, stays).where("stays")
+        loads = {}
+        for load, partitions, _ in sorted(by_load.collect()):
+            earlier = facts["loads"][load] or {}
+            loads[load] = earlier | {each: max(target_bytes, earlier.get(each, 0)) for each in partitions}
         with table.publish(**facts | {"operation": "compact", "added_rows": 0}) as commit:
-            write_merged(small, plan, keys, commit.folder, sort_by=sort_by)
-            commit.facts["loads"] = {load: loads[load] for load in loads if load in still_used} | {commit.name: {}}
+            write_merged(scans, plan, keys, target_bytes, commit.folder, sort_by=sort_by)
+            commit.facts["loads"] = loads | {commit.name: {}}
+        if most_new_files > 1:
+            compact(table, target_bytes, sort_by)
     return _per_partition(listing, keys)
 
 
 def _files_of(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The partition values, ``folder`` and ``length`` of the files that hold a scan's rows. No column is read."""
-    distinct = scan.select(*keys, F.struct("_metadata.file_path", "_metadata.file_size").alias("_metadata")).distinct()
-    return distinct.select(*keys, file_folder().alias("folder"), F.col("_metadata.file_size").alias("length"))
+    """The partition values, ``file``, ``folder`` and ``length`` of a scan's files."""
+    file, length = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length")
+    return files_behind(scan).select(*keys, file, file_folder().alias("folder"), length)
 
 
 def table_statistics(namespace: Namespace, table: str) -> DataFrame:
@@ -138,22 +155,42 @@ def table_statistics(namespace: Namespace, table: str) -> DataFrame:
     return _per_partition(_files_of(namespace.read(table), keys), keys)
 
 
+def _bring_along(large: DataFrame, places: DataFrame, keys: Sequence[str]) -> None:
+    """Make the large files of the merged partitions appear in their new folders too, as they are."""
+
+    def adopt(file: str, folder: str) -> Iterator[tuple]:
+        ObjectFolder(folder).adopt(file)
+        yield (file,)
+
+    wanted = join_groups(large.drop("folder"), places, keys).select("file", "folder")
+    if not wanted.isEmpty():
+        flat_map_rows(wanted.repartition(large.sparkSession.sparkContext.defaultParallelism), adopt, "file string").count()
+
+
 def optimize(namespace: Namespace, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the fragmented partitions of a catalog table. Returns ``table_statistics`` from before.
+    """Merge a catalog table's files below the target size. Returns ``table_statistics`` from before.
 
-    The catalog is pointed at each partition's new folder in turn. Either folder holds the same rows, so a stop at any
-    point leaves the table whole, and a rerun does the rest. Nothing may write to the table meanwhile.
+    A merged partition gets a new folder. Its large files keep their names and bytes there: they are linked, or copied
+    where the file system has no links. Either folder holds the same rows, so the table is whole at every moment while
+    the catalog is pointed at the new ones, and after a stop a rerun does the rest. Nothing may write to it meanwhile.
     """
-    keys, details = namespace.partition_columns(table), namespace.details(table)
-    if files.exists(namespace.spark, f"{details['location']}/{files.STREAM_LOG}"):
-        raise ValueError(f"{namespace.qualified(table)} is the sink of a stream; compact it with compact_sink")
-    with batched_listing(namespace.spark):
-        listing = materialize(_files_of(namespace.read(table), keys))
+    spark, keys, file_format = namespace.spark, namespace.partition_columns(table), namespace.require_plain(table)
+
+    def switch(partitions: Sequence[tuple]) -> None:
+        for *values, uri in partitions:
+            namespace.move_to(table, files.from_uri(spark, uri), dict(zip(keys, values)))
+
+    with batched_listing(spark):
+        scan = namespace.read(table)
+        listing = materialize(_files_of(scan, keys))
         plan = merge_plan(listing, keys, target_bytes)
-        if not plan.isEmpty():
+        if most_new_files := _most_new_files(plan):
             folder = f"{namespace.location}/{files.unique_name(table)}"
-            written = write_merged([namespace.read(table)], plan, keys, folder, details["provider"])
-            places = _files_of(written, keys).select(*(F.col(key).cast("string") for key in keys), "folder").distinct()
-            for *values, uri in places.collect():
-                namespace.move_to(table, files.from_uri(namespace.spark, uri), dict(zip(keys, values)))
+            written = write_merged([scan], plan, keys, target_bytes, folder, file_format)
+            places = materialize(_files_of(written, keys).select(*keys, "folder").distinct())
+            _bring_along(listing.where(F.col("length") >= target_bytes), places, keys)
+            spelled = places.select(*(F.col(key).cast("string") for key in keys), "folder").collect()
+            in_parallel(spark, switch, batched(spelled, _PARTITIONS_PER_THREAD), at_once=8)
+            if most_new_files > 1:
+                optimize(namespace, table, target_bytes)
     return _per_partition(listing, keys)

@@ -32,7 +32,13 @@ def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _as_schema(schema: StructType | str) -> StructType:
+def _partition_clause(partition: Mapping[str, str | None]) -> str:
+    values = (f"`{key}` = {'NULL' if text is None else _text_literal(text)}" for key, text in partition.items())
+    return f"PARTITION ({', '.join(values)})" if partition else ""
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema, given as such or as text, with every column nullable."""
     return (DataType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
@@ -43,7 +49,7 @@ def conform(rows: DataFrame, schema: StructType | str, trim: bool = False) -> Da
         value = F.col(field.name).cast(field.dataType)
         return (F.trim(value) if trim and isinstance(field.dataType, StringType) else value).alias(field.name)
 
-    return rows.select(*map(conformed, _as_schema(schema)))
+    return rows.select(*map(conformed, as_schema(schema)))
 
 
 class Namespace:
@@ -88,6 +94,20 @@ class Namespace:
         described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
         return {"location": described["location"], "provider": described["provider"].lower()}
 
+    def require_plain(self, table: str) -> str:
+        """The table's file format. A table whose files are governed by the log of Spark's file sink is refused."""
+        details = self.details(table)
+        if files.exists(self.spark, f"{details['location']}/{files.STREAM_LOG}"):
+            raise ValueError(f"{self.qualified(table)} is the file sink of a stream, and only that may change its files")
+        return details["provider"]
+
+    def folder_for(self, table: str, partition: Mapping[str, str | None]) -> str:
+        """Where the files of a partition, which is added if it is new, or of a table without any belong."""
+        name, which = self.qualified(table), _partition_clause(partition)
+        if partition:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {which}")
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} {which} AS JSON").first()[0])["location"]
+
     def partition_columns(self, table: str) -> list[str]:
         """The columns by which a table is partitioned."""
         return [column.name for column in self.spark.catalog.listColumns(self.qualified(table)) if column.isPartition]
@@ -113,7 +133,7 @@ class Namespace:
         files.make_folder(self.spark, folder)
         partitions = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_as_schema(schema).toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({as_schema(schema).toDDL()}) "
             f"USING {identifier(file_format)} {partitions} LOCATION {_text_literal(folder)}"
         )
         if partition_by and has_files:
@@ -167,8 +187,7 @@ class Namespace:
 
     def move_to(self, table: str, folder: str, partition: Mapping[str, str | None]) -> None:
         """Point a partition, or a table without any, at another folder."""
-        values = (f"`{key}` = {'NULL' if text is None else _text_literal(text)}" for key, text in partition.items())
-        which = f"PARTITION ({', '.join(values)})" if partition else ""
+        which = _partition_clause(partition)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {which} SET LOCATION {_text_literal(folder)}")
 
     def create_from(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:

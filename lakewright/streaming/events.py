@@ -12,9 +12,9 @@ from lakewright.functions.numbers import first_match
 from lakewright.functions.parsing import is_json, json_fields, parse_json, parse_whole
 from lakewright.operators.aggregates import first_per_key
 from lakewright.sources.catalog import Namespace
+from lakewright.sources.commits import CommittedTable
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import new_workspace
-from lakewright.streaming.keyed_table import KeyedTable
 from lakewright.streaming.sinks import StreamRun, wait_for
 
 # Records are taken as text first, so that one of another shape does not spoil the rest.
@@ -90,13 +90,9 @@ def bucket_event_log(spark: SparkSession, source: str, *, namespace: Namespace |
     return namespace.read("event_log")
 
 
-def latest_events(spark: SparkSession, output: str) -> KeyedTable:
+def latest_events(spark: SparkSession, output: str) -> CommittedTable:
     """The stored latest event per file name. Latest is by event time and then id, never by arrival."""
-
-    def keep_latest(events: DataFrame) -> DataFrame:
-        return first_per_key(events, ["file_name"], ["event_ts", "event_id"], last=True)
-
-    return KeyedTable(spark, f"{output}/latest", ["file_name"], keep_latest)
+    return CommittedTable(spark, f"{output}/latest")
 
 
 def start_latest_events(deliveries: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:
@@ -104,8 +100,8 @@ def start_latest_events(deliveries: DataFrame, output: str, run: StreamRun) -> l
     data = F.col("document.data")
     name, bucket, size = (data[field].alias(field) for field in ("file_name", "bucket_name", "file_size"))
     events = _parsed(deliveries).select(name, "event_id", "event_ts", "document.event_type", bucket, size)
-    table = latest_events(deliveries.sparkSession, output)
-    return [run.to_keyed_table(events.where(F.col("file_name").isNotNull()), "latest", table)]
+    latest = first_per_key(events.where(F.col("file_name").isNotNull()), ["file_name"], ["event_ts", "event_id"], last=True)
+    return [run.upsert(latest, ["file_name"], "latest", latest_events(deliveries.sparkSession, output))]
 
 
 def latest_file_event(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -1,35 +1,60 @@
-"""Loading CSV files into a table as they are dropped into a folder."""
+"""Loading CSV files into a table as they are dropped into a folder.
+
+Files may be of any size: each is read once, by as many tasks as it has blocks. They must appear whole, as they do after
+an upload or a rename. A name that starts with ``_`` or ``.`` marks a file that is still being written.
+"""
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.functions.text import empty_to_null
 from lakewright.sources.catalog import Namespace
+from lakewright.sources.csv_files import REJECTS_SCHEMA, CsvFormat, parse_in_order, scan_lines, sort_out
 from lakewright.sources.delimited import CsvLayout
-from lakewright.sources.objects import read_objects, stream_objects
+from lakewright.sources.objects import read_objects
+from lakewright.sources.workspace import cached
 from lakewright.streaming.sinks import StreamRun
+from lakewright.streaming.table_sink import TableSink
 
 logger = logging.getLogger(__name__)
 
 
+def start_typed_csv_load(
+    folder: str, csv_format: CsvFormat, namespace: Namespace, table: str, run: StreamRun, origin: Sequence[str] = ()
+) -> list[StreamingQuery]:
+    """Append the records of each new ``*.csv`` file to a table, and its other lines to ``TABLE_quarantine``.
+
+    Both are created if they are missing, and across any stops every data line reaches exactly one of them, once.
+    ``origin`` may name ``object_name`` and ``line_no``, which then precede the record's columns.
+    """
+    lines, checkpoint = scan_lines(namespace.spark, folder, streaming=True), run.checkpoint_of(table)
+    columns = csv_format.parse(lines).withColumn("line_no", F.col("block")).select(*origin, "record.*").schema
+    loaded = TableSink(namespace, table, columns, checkpoint)
+    quarantine = TableSink(namespace, f"{table}_quarantine", REJECTS_SCHEMA, checkpoint)
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        with cached(parse_in_order(batch, csv_format)) as parsed:
+            records, rejects = sort_out(parsed, csv_format)
+            loaded.append(records.select(*origin, "record.*"), batch_no)
+            quarantine.append(rejects, batch_no)
+
+    return [run.for_each_batch(lines, table, load)]
+
+
 def start_csv_load(
     folder: str, layout: CsvLayout, namespace: Namespace, table: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Append the lines of each new ``*.csv`` file to a landing table, each file once.
+    """Land unquoted files as they are: each line as its file's name and untrimmed text fields, null where empty.
 
-    Fields land as text, untrimmed, with null for an empty one. Lines of the wrong width and files that are not UTF-8 go
-    to ``TABLE_quarantine``. Files must appear whole, as they do after an upload or a rename. A name that starts with
-    ``_`` or ``.`` marks a file that is still being written; those that are there at the start are reported.
+    Lines of the wrong width and whole files that are not UTF-8 are quarantined. Files that look unfinished at the start
+    are reported.
     """
     waiting = read_objects(namespace.spark, folder, "*.csv").where(F.col("object_name").rlike(r"(?:\A|/)[._]"))
     count, first = waiting.agg(F.count("*"), F.min("object_name")).first()
     if count:
         logger.warning("%d files, such as %s, will not be loaded until they are renamed", count, first)
-    dropped = stream_objects(namespace.spark, folder, "*.csv")
-    fields = (empty_to_null(layout.field(name)).alias(name) for name in layout.columns)
-    return [
-        run.to_table(layout.lines(dropped).where(layout.fits).select("object_name", *fields), namespace, table),
-        run.to_table(layout.rejects(dropped), namespace, f"{table}_quarantine"),
-    ]
+    as_text = CsvFormat(", ".join(f"`{name}` string" for name in layout.columns), quoted=False, all_or_nothing=True)
+    return start_typed_csv_load(folder, as_text, namespace, table, run, ["object_name"])

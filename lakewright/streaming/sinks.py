@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakewright.operators.joins import join_groups
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
-from lakewright.streaming.keyed_table import KeyedTable
-from lakewright.streaming.upkeep import finish_log_exchange
+from lakewright.sources.commits import CommittedTable
+from lakewright.sources.workspace import materialize
+from lakewright.streaming.table_sink import TableSink
 
 
 @dataclass(frozen=True)
@@ -29,39 +31,55 @@ class StreamRun:
         """A run that stops at the end of the available input, with its checkpoint under a job's folder."""
         return cls(f"{folder}/checkpoint", None)
 
+    def checkpoint_of(self, name: str) -> str:
+        """The checkpoint of one of the job's queries."""
+        return f"{self.checkpoint}/{name}"
+
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        return rows.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
+        return rows.writeStream.option("checkpointLocation", self.checkpoint_of(name)).trigger(**trigger)
 
     def to_folder(self, rows: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
-        """Append the stream to a folder of Snappy-compressed Parquet."""
-        finish_log_exchange(rows.sparkSession, folder)
+        """Append the stream to a folder of Snappy-compressed Parquet with Spark's file sink, whose files stay as written."""
         return self._writer(rows, name).start(folder, "parquet", partitionBy=list(partition_by), compression="snappy")
 
-    def to_table(self, rows: DataFrame, namespace: Namespace, table: str) -> StreamingQuery:
-        """Append the stream to a catalog table, which is created, or given the columns it lacks, first."""
-        namespace.create(table, rows.schema)
-        finish_log_exchange(rows.sparkSession, namespace.details(table)["location"])
-        present = namespace.read(table).dtypes
-        for column in rows.dtypes:
-            if column not in present:
-                namespace.add_column(table, *column)
-        return self._writer(rows, table).toTable(namespace.qualified(table), format="parquet")
+    def to_table(
+        self, rows: DataFrame, namespace: Namespace, table: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
+        """Append the stream to an ordinary catalog table, whose small files ``optimize`` can merge between runs."""
+        sink = TableSink(namespace, table, rows.schema, self.checkpoint_of(table), partition_by)
+        return self.for_each_batch(rows, table, sink.append)
+
+    def append(self, rows: DataFrame, place: Namespace | str, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+        """Append the stream to the table of this name in a namespace, or to the folder of this name in a folder."""
+        if isinstance(place, Namespace):
+            return self.to_table(rows, place, name, partition_by)
+        return self.to_folder(rows, name, f"{place}/{name}", partition_by)
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch to a function. The last batch may be handed over again after a failure."""
         return self._writer(rows, name).foreachBatch(handle).start()
 
-    def to_keyed_table(self, rows: DataFrame, name: str, table: KeyedTable) -> StreamingQuery:
-        """Merge each batch into a table with one row per key, which exists from the start."""
-
-        def upsert(batch: DataFrame, batch_no: int) -> None:
-            # A new checkpoint numbers its batches from 0 again, also at the same path, but it has a new id.
-            about = files.read_text(batch.sparkSession, f"{self.checkpoint}/{name}/metadata")
-            table.upsert(batch, json.loads(about)["id"], batch_no)
-
-        table.create(rows)
-        return self.for_each_batch(rows, name, upsert)
+    def upsert(self, aggregate: DataFrame, keys: Sequence[str], name: str, table: CommittedTable) -> StreamingQuery:
+        """Keep a streaming aggregate in a stored table, which exists from the start.
+
+        Spark's state store holds the groups and gives each batch the present rows of those that changed, so applying a
+        batch again changes nothing. A batch with changes writes a new version of the table.
+        """
+
+        def apply(changed: DataFrame, _: int) -> None:
+            # A new checkpoint starts without state, also at the same path, but it has a new id.
+            stream = json.loads(files.read_text(table.spark, f"{self.checkpoint_of(name)}/metadata"))["id"]
+            stored = table.get().facts
+            if stored.get("stream") not in (None, stream):
+                raise RuntimeError(f"{table.root} is fed from another checkpoint, with the id {stored['stream']}")
+            if not stored["total_rows"]:
+                table.replace(changed, stream=stream)
+            elif not (changed := materialize(changed)).isEmpty():
+                table.replace(changed.unionByName(join_groups(table.read(), changed, keys, "left_anti")), stream=stream)
+
+        table.create(aggregate.schema.toNullable())
+        return self._writer(aggregate, name).outputMode("update").foreachBatch(apply).start()
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -19,12 +19,11 @@ from lakewright.functions.parsing import parse_double, parse_timestamp, parse_wh
 from lakewright.operators.layout import spread
 from lakewright.sources import avro
 from lakewright.sources.catalog import Namespace
-from lakewright.sources.commits import store
+from lakewright.sources.commits import CommittedTable, store
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.objects import bucket_objects
 from lakewright.sources.tables import stream_table
 from lakewright.sources.workspace import materialize, new_workspace
-from lakewright.streaming.keyed_table import KeyedTable
 from lakewright.streaming.sinks import StreamRun, wait_for
 from lakewright.streaming.topics import publish_to_folder
 
@@ -143,11 +142,11 @@ def undecodable_trips(messages: DataFrame, schemas: Schemas | None = None) -> Da
     return failures.select(*_POSITION, "msg_value", reason.alias("reason"))
 
 
-def start_trips_to_parquet(messages: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:
-    """Append decoded trips to ``output/trips`` and undecodable messages to ``output/quarantine``."""
+def start_trips_to_parquet(messages: DataFrame, output: Namespace | str, run: StreamRun) -> list[StreamingQuery]:
+    """Append decoded trips to ``trips`` and undecodable messages to ``quarantine``, in a folder or a namespace."""
     return [
-        run.to_folder(decode_trips(messages), "trips", f"{output}/trips"),
-        run.to_folder(undecodable_trips(messages), "quarantine", f"{output}/quarantine"),
+        run.append(decode_trips(messages), output, "trips"),
+        run.append(undecodable_trips(messages), output, "quarantine"),
     ]
 
 
@@ -188,14 +187,15 @@ def _archive_rows(messages: DataFrame, segment_size: int) -> DataFrame:
 
 
 def start_topic_archive(
-    messages: DataFrame, output: str, run: StreamRun, segment_size: int = 10_000
+    messages: DataFrame, output: Namespace | str, run: StreamRun, segment_size: int = 10_000
 ) -> list[StreamingQuery]:
     """Archive every message with a value, decoded where it can be, under ``topic_partition=P/segment=START``.
 
-    A segment is a fixed range of offsets, so where a message goes does not depend on when it arrives.
+    A segment is a fixed range of offsets, so where a message goes does not depend on when it arrives. The archive is
+    named ``segments``, in a folder or a namespace.
     """
     rows = _archive_rows(messages, segment_size)
-    return [run.to_folder(rows, "segments", f"{output}/segments", ["topic_partition", "segment"])]
+    return [run.append(rows, output, "segments", ["topic_partition", "segment"])]
 
 
 def trip_topic_archive(
@@ -218,15 +218,9 @@ def trip_topic_archive(
     )
 
 
-def revenue_summary(spark: SparkSession, output: str) -> KeyedTable:
+def revenue_summary(spark: SparkSession, output: str) -> CommittedTable:
     """The stored trips and revenue per pickup day and zone."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("pickup_date", "pu_location_id").agg(
-            F.sum("trips").alias("trips"), total("revenue", as_type=WIDE_MONEY).alias("revenue")
-        )
-
-    return KeyedTable(spark, f"{output}/summary", ["pickup_date", "pu_location_id"], add_up)
+    return CommittedTable(spark, f"{output}/summary")
 
 
 def start_daily_revenue(messages: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:
@@ -234,10 +228,11 @@ def start_daily_revenue(messages: DataFrame, output: str, run: StreamRun) -> lis
     trips = decode_trips(messages, keep=["pickup_datetime", "pu_location_id", "total_amount"]).select(
         parse_timestamp(F.col("pickup_datetime")).cast("date").alias("pickup_date"),
         "pu_location_id",
-        F.lit(1).alias("trips"),
-        to_amount("total_amount").alias("revenue"),
+        to_amount("total_amount").alias("amount"),
     )
-    return [run.to_keyed_table(trips, "summary", revenue_summary(messages.sparkSession, output))]
+    keys = ["pickup_date", "pu_location_id"]
+    summary = trips.groupBy(*keys).agg(F.count("*").alias("trips"), total("amount", as_type=WIDE_MONEY).alias("revenue"))
+    return [run.upsert(summary, keys, "summary", revenue_summary(messages.sparkSession, output))]
 
 
 def trip_stream_daily_revenue(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

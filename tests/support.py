@@ -147,6 +147,19 @@ def failing(frame: DataFrame) -> DataFrame:
     return frame.where(F.assert_true(F.monotonically_increasing_id() < 0, "stopped midway").isNull())
 
 
+def stopping_at(function: Callable, call_no: int, stop: type[BaseException] = KeyboardInterrupt) -> Callable:
+    """The same function, except that one call is cut short as if the process had ended."""
+    calls = []
+
+    def stopped(*arguments):
+        calls.append(arguments)
+        if len(calls) == call_no:
+            raise stop
+        return function(*arguments)
+
+    return stopped
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files under a local folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*.parquet")}

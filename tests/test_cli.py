@@ -142,8 +142,12 @@ def test_streams(spark, tiny, tmp_path, namespace):
         assert lakewright(command, "--once", sink=sink, checkpoint=checkpoint, **options) == 0
 
     catch_up("stream-trips", tmp_path / "trips", source=tiny)
-    assert lakewright("compact-sink", sink=tmp_path / "trips" / "trips") == 0
-    assert spark.read.parquet(f"{tmp_path}/trips/trips").count() > 0
+    catch_up("stream-trips", namespace.source, source=tiny)
+    assert lakewright("optimize", namespace=namespace.name, table="trips") == 0
+    assert spark.read.parquet(f"{tmp_path}/trips/trips").count() == namespace.read("trips").count() > 0
+
+    catch_up("stream-events", tmp_path / "files", source=tiny, to="latest")
+    assert read_stored(spark, f"{tmp_path}/files/latest").count() > 0
 
     (tmp_path / "5.avsc").write_text(json.dumps({"fields": [{"name": "fare", "type": "long"}]}))
     topic = write_tables(tmp_path, trip_topic=[{"msg_value": brute_force.avro_message(5, {"fare": "long"}, [12])}])
@@ -160,3 +164,27 @@ def test_streams(spark, tiny, tmp_path, namespace):
     (tmp_path / "drops" / "a.csv").write_text("h\n1,2")
     catch_up("stream-csv", f"{namespace.name}.landed", source=tmp_path / "drops", columns="a,b")
     assert_rows(namespace.read("landed"), [("a.csv", "1", "2")])
+    catch_up("stream-csv", f"{namespace.name}.typed", source=tmp_path / "drops", schema="a int, b double")
+    assert_rows(namespace.read("typed"), [(1, 2.0)])
+
+
+@pytest.mark.parametrize("kind", ["linear", "vectors"])
+def test_a_model_is_fitted_listed_and_used_by_name(spark, tiny, tmp_path, capsys, kind):
+    model, table = {"registry": tmp_path, "model": "paid"}, f"{tiny}/channel_sales.parquet"
+    columns = {"target": "net_paid", "numbers": "ext_sales_price", "categories": "channel"}
+    assert lakewright("fit", kind, table=table, epochs=1, **columns, **model) == 0
+    assert lakewright("versions", **model) == 0
+    assert "[ext_sales_price, channel]" in capsys.readouterr().out
+    assert lakewright("score", table=table, output=tmp_path / "scored", version=1, **model) == 0
+    assert read_stored(spark, f"{tmp_path}/scored").dropna(subset="actual").corr("actual", "predicted") > 0.9
+
+
+def test_diff_and_lifecycle_take_stored_and_catalog_tables(spark, tiny, tmp_path, namespace):
+    rules = spark.sql("SELECT 'frames' AS bucket, '' AS prefix, 'expire' AS action, 0 AS days")
+    CommittedTable(spark, f"{tmp_path}/rules").replace(rules)
+    namespace.replace("rules", rules.withColumn("days", rules.days + 1))
+    versions = {"old": tmp_path / "rules", "new": f"{namespace.source}.rules"}
+    assert lakewright("diff", keys="bucket", output=tmp_path / "diff", **versions) == 0
+    assert_rows(read_stored(spark, f"{tmp_path}/diff").select("change", "old_days", "new_days"), [("changed", 0, 1)])
+    assert lakewright("lifecycle", "--as-of=2999-01-01", source=tiny, rules=versions["old"], output=tmp_path) == 0
+    assert_rows(read_stored(spark, str(tmp_path)).where("action = 'expire'").select("bucket").distinct(), [("frames",)])

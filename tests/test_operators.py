@@ -214,7 +214,7 @@ def test_a_row_may_expand_to_many_batches(spark):
     assert expanded.agg(F.sum("n"), F.sum(F.octet_length("body"))).first() == (190, 20 * 2**20)
 
 
-def test_a_model_is_loaded_once_per_task_and_fed_bounded_batches(spark):
+def test_a_model_is_loaded_once_and_fed_bounded_batches(spark):
     def load():
         calls = []
 

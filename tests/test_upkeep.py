@@ -1,35 +1,25 @@
-"""Compaction, replacement and folding touch only what they must, and lose nothing when they are stopped."""
+"""Compaction and replacement touch only what they must, and lose nothing when they are stopped."""
+
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakewright.operators.checksums import fingerprint
 from lakewright.plans.lakehouse import compaction
 from lakewright.session import small_frame
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommittedTable, store
 from lakewright.sources.tables import stream_table
-from lakewright.streaming.keyed_table import KeyedTable
 from lakewright.streaming.sinks import StreamRun, wait_for
-from lakewright.streaming.upkeep import compact_sink
-from tests.support import add_file, assert_rows
+from tests.support import add_file, assert_rows, stopping_at
 
 AWKWARD_PARTITIONS = ["007", "a b/c=%3A:é", None]
 
 
-def stopping_at(function, call_no):
-    """The same function, except that one call is cut short as if the process had ended."""
-    calls = []
-
-    def stopped(*arguments):
-        calls.append(arguments)
-        if len(calls) == call_no:
-            raise KeyboardInterrupt
-        return function(*arguments)
-
-    return stopped
-
-
 def files_read(frame):
     return {row[0] for row in frame.select(F.input_file_name()).distinct().collect()}
 
@@ -114,72 +104,84 @@ def test_a_registered_output_is_a_plain_folder_of_its_present_rows(spark, namesp
     assert (stored.get().facts["total_rows"], stored.get().facts["recipe"]) == (4, "kept")
 
 
-def test_a_fold_leaves_quiet_buckets_alone_and_ignores_replays(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def _in_files(spark, count, rows_each):
+    return spark.range(count * rows_each, numPartitions=count).selectExpr("xxhash64(id) AS id", "'a é' AS part")
+
+
+@pytest.mark.parametrize("keys", [["part"], []])
+def test_tiny_files_beside_many_large_ones_merge_and_the_large_stay(spark, namespace, keys):
+    def identities():
+        paths = (Path(unquote(uri).removeprefix("file:")) for uri in files_read(namespace.read("facts")))
+        return {(path.name, path.stat().st_ino) for path in paths}
+
+    namespace.create("facts", "id bigint, part string", keys)
+    namespace.append("facts", _in_files(spark, 20, 9000))
+    large = identities()
+    namespace.append("facts", _in_files(spark, 6, 1))
+    rows = fingerprint(namespace.read("facts"))
+    compaction.optimize(namespace, "facts", 50_000)
+    assert len(large) == 20 and large < identities() and len(identities()) == 21
+    optimized = files_read(namespace.read("facts"))
+    compaction.optimize(namespace, "facts", 50_000)
+    assert files_read(namespace.read("facts")) == optimized and fingerprint(namespace.read("facts")) == rows
+
+
+def test_files_that_shrink_when_merged_leave_nothing_for_a_second_run(spark, namespace, tmp_path):
+    rows, stored = spark.range(24, numPartitions=24), CommittedTable(spark, str(tmp_path / "stored"))
+    namespace.replace("numbers", rows)
+    stored.append(rows)
+    compaction.optimize(namespace, "numbers", 2000)
+    compaction.compact(stored, 2000)
+    for merged in (namespace.read("numbers"), stored.read()):
+        assert len(files_read(merged)) == 1
+        assert_rows(merged, rows)
 
-    def upsert(batch_no, keys):
-        table.upsert(small_frame(spark, [(key, 1) for key in keys], "id bigint, n bigint"), "stream", batch_no)
-        return table.stored.get().facts
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], add_up, fold_after=1, buckets=4)
-    busy = [row.id for row in spark.range(400).where(F.pmod(F.xxhash64("id"), F.lit(4)) == 0).collect()]
-    quiet = next(key for key in range(400) if key not in busy)
-    upsert(0, range(400))
-    before = upsert(1, [None])["bases"]
-    for batch_no in (1, 2, 2):
-        upsert(batch_no, busy)
-    after = upsert(3, [quiet, None])
-    assert [bucket for bucket in before if before[bucket] != after["bases"][bucket]] == ["0"]
-    assert len(after["pending"]) == 1 and len(after["loads"]) == 2
-    assert_rows(table.read(), [*((key, 1 + (key in (*busy, quiet))) for key in range(400)), (None, 2)])
-    with pytest.raises(RuntimeError, match="is fed from"):
-        table.upsert(table.read(), "another stream", 0)
+def test_small_files_merge_whenever_their_number_can_fall(spark):
+    sizes = {"saves one": [90] * 10, "one small": [500, 10], "all large": [100, 100], "mixed": [500] * 20 + [1, 1]}
+    listing = small_frame(spark, [(part, size) for part in sizes for size in sizes[part]], "part string, length bigint")
+    plan = compaction.merge_plan(listing, ["part"], 100)
+    assert_rows(plan.select("part", "new_files"), [("saves one", 9), ("mixed", 1)])
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Stream one more batch of documents, one per source, into the partitioned sink. Gives all rows so far."""
+def deliver(spark, tmp_path, namespace):
+    """Stream one more batch of documents, one per source, into the partitioned table. Gives all rows so far."""
     sent = []
 
     def run(sources):
         batch = [{"doc_id": len(sent) + number, "source": source} for number, source in enumerate(sources)]
         sent.extend(tuple(record.values()) for record in batch)
         stream = stream_table(spark, add_file(tmp_path, "documents", batch), "documents").select("doc_id", "source")
-        wait_for([StreamRun.catch_up(str(tmp_path)).to_folder(stream, "rows", f"{tmp_path}/the sink", ["source"])])
+        wait_for([StreamRun.catch_up(str(tmp_path)).to_table(stream, namespace, "sink", ["source"])])
         return sent
 
     return run
 
 
-def test_a_compacted_sink_goes_on_across_spark_s_own_log_summaries(spark, tmp_path, deliver):
-    sink = f"{tmp_path}/the sink"
+def test_a_stream_goes_on_into_its_compacted_table(namespace, deliver):
     deliver([*AWKWARD_PARTITIONS, "quiet"])
-    quiet = files_read(spark.read.parquet(sink).where("source = 'quiet'"))
-    for batch_no in range(1, 12):
+    quiet = files_read(namespace.read("sink").where("source = 'quiet'"))
+    for _ in range(2):
         sent = deliver(AWKWARD_PARTITIONS)
-        if batch_no in (3, 9, 11):
-            assert compact_sink(spark, sink)
-            assert_rows(spark.read.parquet(sink), sent)
-            assert quiet < files_read(spark.read.parquet(sink)) and len(spark.read.parquet(sink).inputFiles()) == 4
-    assert compact_sink(spark, sink) == []
-
-
-@pytest.mark.parametrize("failing_rename", [1, 2, 3, 4])
-def test_a_stopped_sink_compaction_loses_and_doubles_nothing(spark, tmp_path, deliver, monkeypatch, failing_rename):
-    sink = f"{tmp_path}/the sink"
-    deliver(["a"])
-    sent = deliver(["a"])
+        compaction.optimize(namespace, "sink")
+        assert_rows(namespace.read("sink"), sent)
+        assert quiet < files_read(namespace.read("sink")) and len(files_read(namespace.read("sink"))) == 4
+
+
+def test_stops_in_a_batch_and_in_a_compaction_lose_and_double_nothing(namespace, deliver, monkeypatch):
+    deliver("abc")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "rename", stopping_at(files.rename, 3, OSError))
+        deliver("abc")
+    rows = namespace.read("sink").collect()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "rename", stopping_at(files.rename, failing_rename))
-        compact_sink(spark, sink)
-    if failing_rename < 4:
-        assert_rows(spark.read.parquet(sink), sent)
-    else:
-        with pytest.raises(Exception, match="(?i)conflicting directory"):
-            spark.read.parquet(sink).collect()
-    sent = deliver(["a"])
-    assert_rows(spark.read.parquet(sink), sent)
+        patch.setattr(Namespace, "move_to", stopping_at(Namespace.move_to, 2))
+        compaction.optimize(namespace, "sink")
+    assert len(rows) == 5
+    assert_rows(namespace.read("sink"), rows)
+    sent = deliver("a")
+    assert_rows(namespace.read("sink"), sent)
 
 
 def test_the_sink_of_a_table_is_compacted_under_its_name(spark, tmp_path, namespace):
@@ -187,8 +189,14 @@ def test_the_sink_of_a_table_is_compacted_under_its_name(spark, tmp_path, namesp
         stream = stream_table(spark, add_file(tmp_path, "labels", [{"doc_id": doc_id, "toxic": 1}]), "labels")
         rows = stream if doc_id else stream.drop("toxic")
         wait_for([StreamRun.catch_up(str(tmp_path)).to_table(rows, namespace, "log")])
-        compact_sink(spark, namespace.details("log")["location"])
+        compaction.optimize(namespace, "log")
     assert_rows(namespace.read("log"), [(0, None, None), (1, None, 1), (2, None, 1)])
     assert len(files_read(namespace.read("log"))) == 1
+
+
+def test_the_folder_of_a_file_sink_is_left_to_its_stream(spark, tiny, namespace):
+    labels = stream_table(spark, tiny, "labels")
+    wait_for([StreamRun.catch_up(namespace.location).append(labels, namespace.location, "log")])
+    namespace.create("log", labels.schema)
     with pytest.raises(ValueError, match="sink of a stream"):
         compaction.optimize(namespace, "log")
