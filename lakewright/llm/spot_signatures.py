@@ -46,18 +46,25 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 @dataclass(frozen=True)
 class SpotRule:
-    """A chain has ``chain_length`` content words: the first after the antecedent, then every ``distance``-th."""
+    """A chain has ``chain_length`` content words: the first after the antecedent, then every ``distance``-th.
+
+    More than ``longest_frame`` content words without an antecedent are no menu, but text in a language or style that
+    the antecedents miss, and so is a whole text with fewer than ``least_spots`` of them. There every word starts a
+    chain.
+    """
 
     antecedents: tuple[str, ...] = ANTECEDENTS
     stopwords: tuple[str, ...] = STOPWORDS
     chain_length: int = 3
     distance: int = 1
+    longest_frame: int = 32
+    least_spots: int = 3
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a text. Case and punctuation do not matter.
 
-        Of several antecedents in a row the last counts. In a text without any, a chain starts at every content word. A
-        text without content words is one signature, and an empty or null text has none.
+        Of several antecedents in a row the last counts. A text without content words is one signature, and an empty or
+        null text has none.
         """
 
         def is_antecedent(word: Column) -> Column:
@@ -71,16 +78,22 @@ class SpotRule:
             return F.filter(placed, lambda each: ~is_antecedent(each["word"]))
 
         def chains(content: Column) -> Column:
-            def chain(first: Column, at: Column) -> Column:
-                further = (F.get(content, at + link * self.distance)["word"] for link in range(1, self.chain_length))
-                return F.xxhash64(F.coalesce(first["before"], F.lit("")), first["word"], *further)
-
-            spots = F.transform(content, lambda each, at: F.when(is_antecedent(each["before"]), chain(each, at)))
-            return (
-                F.when(F.exists(content, lambda each: is_antecedent(each["before"])), F.filter(spots, F.isnotnull))
-                .when(F.size(content) > 0, F.transform(content, chain))
-                .otherwise(F.array(F.xxhash64(text)))
-            )
+            def chain(at: Column) -> Column:
+                links = (F.get(content, at + link * self.distance)["word"] for link in range(self.chain_length))
+                return F.xxhash64(F.coalesce(F.get(content, at)["before"], F.lit("")), *links)
+
+            def starts(spots: Column) -> Column:
+                longest = F.when(F.size(spots) >= self.least_spots, self.longest_frame).otherwise(0)
+
+                def stretch(first: Column, end: Column) -> Column:
+                    return F.when(end - first > longest, F.sequence(first, end - 1))
+
+                stretches = F.zip_with(F.array_prepend(spots, 0), F.array_append(spots, F.size(content)), stretch)
+                return F.concat(spots, F.flatten(F.filter(stretches, F.isnotnull)))
+
+            spots = F.transform(content, lambda each, at: F.when(is_antecedent(each["before"]), at))
+            found = F.transform(_bound(F.filter(spots, F.isnotnull), starts), chain)
+            return F.when(F.size(content) > 0, found).otherwise(F.array(F.xxhash64(text)))
 
         passed_over = sorted({"", *self.stopwords}.difference(self.antecedents))
         words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: ~word.isin(*passed_over))

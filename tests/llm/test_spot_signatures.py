@@ -1,22 +1,26 @@
 """Spot signatures and their matching, against plain Python."""
 
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm import queries, spot_signatures
+from lakewright.llm import queries, spot_signatures, successors
 from lakewright.llm.spot_signatures import ANTECEDENTS, STOPWORDS, SpotRule, with_fingerprints
 from lakewright.session import small_frame
-from tests.llm.support import ODD_TEXTS, all_pairs_components, documents, edited, rows_frame, sentences
+from lakewright.sources.tables import load_table
+from tests.llm.support import ODD_TEXTS, all_pairs_components, documents, edited, rows_frame, sentences, words
 from tests.support import assert_rows, physical_plan, read_records
 
 
 def _chains(text, rule=SpotRule()):
     found = [word for word in re.findall(r"[^\W_]+", (text or "").lower()) if word not in STOPWORDS]
     content = [(before, word) for before, word in zip([None, *found], found) if word not in ANTECEDENTS]
-    starts = [at for at, (before, _) in enumerate(content) if before in ANTECEDENTS] or range(len(content))
+    starts = [at for at, (before, _) in enumerate(content) if before in ANTECEDENTS]
+    longest = rule.longest_frame if len(starts) >= rule.least_spots else 0
+    for first, end in pairwise([0, *starts, len(content)]):
+        starts += range(first, end) if end - first > longest else []
     reach = rule.chain_length * rule.distance
     chains = {(content[at][0], *(word for _, word in content[at : at + reach : rule.distance])) for at in starts}
     return chains or ({text} if text else set())
@@ -73,3 +77,33 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
 def test_the_report_on_the_sample_corpus(spark, tiny):
     texts = {record["doc_id"]: record["text"] for record in read_records(tiny, "documents")}
     assert_rows(queries.spot_signature_classes(spark, tiny).drop("n_signatures"), _expected_classes(texts))
+
+
+def test_a_shared_footer_does_not_make_texts_without_antecedents_alike(spark):
+    footers = {25: "This site uses cookies.", 2000: "This site is a place that has an archive for the reader."}
+    texts = [" ".join([*words(seed + size, size), footer]) for size, footer in footers.items() for seed in (0, 1)]
+    classes = spot_signatures.signature_classes(documents(spark, [*texts, texts[-1].partition("This")[0]]))
+    assert_rows(classes.select("doc_id", "component_id"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+
+
+def _jaccard(one, other):
+    left, right = _chains(one), _chains(other)
+    return len(left & right) / len(left | right) if left or right else 1.0
+
+
+def test_comparisons_with_an_edit_and_the_next_document_equal_plain_python(spark, tables, monkeypatch):
+    monkeypatch.setattr(successors, "_BYTES_PER_TASK", 100_000)
+    texts = sorted((record["doc_id"], record["text"] or "") for record in read_records(tables, "documents"))
+    ranged = successors.in_id_ranges(load_table(spark, tables, "documents"))
+    compared = successors.compare_fingerprints(ranged.withColumn("edited", F.expr("substr(text, 200)")))
+    pairs = zip(texts, [*texts[1:], texts[0]])
+    near = [(doc_id, _jaccard(text, text[199:]), _jaccard(text, other)) for (doc_id, text), (_, other) in pairs]
+    found = compared.select("doc_id", "near_edited", "near_next", "matches_edited", "matches_next")
+    assert_rows(found, [(*row, row[1] >= 0.75, row[2] >= 0.75) for row in near])
+
+
+def test_repeated_and_null_ids_have_their_stated_successors(spark):
+    rows = [(None, "n"), (1, "b"), (1, "a"), (5, None), (7, "z"), (7, "z")]
+    ranged = successors.in_id_ranges(rows_frame(spark, rows))
+    found = ranged.withColumn("next", successors.following("text")).where("is_copy = 0").select("text", "next")
+    assert_rows(found, [("n", "a"), ("a", "b"), ("b", ""), ("", "z"), ("z", "z"), ("z", "a")])
