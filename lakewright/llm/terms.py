@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.batches import Words, bounded_slices, offsets_of, sliced_function, split_words
+from lakewright.sources.workspace import materialize
 
 STEM_LENGTHS = range(3, 9)
 STEM_MARK = "+"
 # A term is taken as a sign of the label only with so many positive texts, and so large a share of them.
 LEAST_SUPPORT = 4
 LEAST_PRECISION = 0.5
+# A model's terms go to every task. Examples that yield more than these are refused, so that none is ever left out.
+MOST_TERMS = 2**21
+# The examples that a model is fitted on have at most so many hits together, which is 32 MB.
+MOST_HITS = 2**22
 
 
 class Hits(NamedTuple):
@@ -85,11 +90,20 @@ def telling_terms(examples: DataFrame) -> list[str]:
     against = F.when(negatives > 0, negatives * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
     evidence = positives * F.log(precision / base_rate) + against
     signs = totals.where((positives >= LEAST_SUPPORT) & (precision >= LEAST_PRECISION) & (precision > base_rate))
-    return signs.orderBy(evidence.desc(), "term").select("term").toArrow()["term"].to_pylist()
+    found = signs.select("term", evidence.alias("evidence")).limit(MOST_TERMS + 1).toArrow()
+    if len(found) > MOST_TERMS:
+        raise ValueError(f"the examples have more than {MOST_TERMS} telling terms; take fewer examples")
+    return found.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
-def collect_hits(examples: DataFrame, find: Callable[[pa.Array], Hits]) -> tuple[np.ndarray, Hits]:
-    """Collect the labels and the hits of a bounded sample. Its texts stay on the executors."""
+def collect_hits(
+    examples: DataFrame, find: Callable[[pa.Array], Hits], most_hits: int = MOST_HITS
+) -> tuple[np.ndarray, Hits]:
+    """Collect the labels and the hits of a bounded sample. Its texts stay on the executors.
+
+    An example comes with all its hits or not at all. If together they have more than ``most_hits``, its chance to be
+    taken falls with its number of hits, so a crowd of long near copies is thinned out and the other examples stay.
+    """
 
     def per_text(texts: pa.Array) -> pa.Array:
         hits = find(texts)
@@ -97,7 +111,12 @@ def collect_hits(examples: DataFrame, find: Callable[[pa.Array], Hits]) -> tuple
         return pa.ListArray.from_arrays(np.searchsorted(hits.text, np.arange(len(texts) + 1)), entries)
 
     found = sliced_function(per_text, "array<struct<term: int, count: int>>")("text")
-    table = examples.select("label", found.alias("hits")).toArrow()
+    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(2**40)) / 2**40
+    sized = examples.select("label", found.alias("hits"), draw.alias("draw")).withColumn("size", F.array_size("hits"))
+    stored = materialize(sized.withColumn("turn", F.col("draw") * F.col("size")))
+    queue = stored.select("turn", "size").toArrow().sort_by("turn")
+    too_late = queue["turn"].to_numpy()[np.cumsum(queue["size"].to_numpy()) > most_hits].min(initial=np.inf)
+    table = stored.where(F.col("turn") < float(too_late)).select("label", "hits").toArrow()
     hits = table["hits"].combine_chunks()
     term, count = (field.to_numpy() for field in hits.flatten().flatten())
     return table["label"].to_numpy(), Hits(pc.list_parent_indices(hits).to_numpy(), term, count)

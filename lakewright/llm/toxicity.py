@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.batches import offsets_of, sliced_function, sum_runs
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.label_model import LabelModel, fit_label_model
-from lakewright.llm.terms import Hits, collect_hits, find_terms, telling_terms
+from lakewright.llm.terms import MOST_HITS, Hits, collect_hits, find_terms, telling_terms
 from lakewright.llm.voters import LEXICONS, PATTERNS, Panel, mine_lexicons
 from lakewright.sources.workspace import materialize
 
@@ -160,12 +160,14 @@ def train_toxicity_model(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     most_examples: int = MOST_EXAMPLES,
+    most_hits: int = MOST_HITS,
 ) -> ToxicityModel:
     """Learn to score texts from a corpus and, if given, ``labels`` with ``doc_id`` and ``toxic`` as 0 or 1.
 
     The label model is fitted to the votes on all distinct texts. ``most_examples`` bounds both the labelled texts from
-    which lexicons are mined and the texts on which the classifier is trained. Null labels and null ids give no example,
-    and copies of a text give one for each label they have. With no documents at all, every text scores one half.
+    which lexicons are mined and the texts on which the classifier is trained, and ``most_hits`` bounds the features of
+    either sample. Null labels and null ids give no example, and copies of a text give one for each label they have.
+    With no documents at all, every text scores one half.
     """
     texts = documents.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
     ids = texts.select("doc_id", "digest").dropna(subset="doc_id")
@@ -173,13 +175,13 @@ def train_toxicity_model(
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("double").alias("label")).dropna()
     examples = materialize(_sample(texts, ids.join(known.distinct(), "doc_id"), most_examples))
 
-    panel = Panel({**lexicons, **mine_lexicons(examples)}, patterns)
+    panel = Panel({**lexicons, **mine_lexicons(examples, most_hits)}, patterns)
     label_model = _fit_voters(texts, examples, panel)
 
     posterior = sliced_function(lambda values: pa.array(label_model.posterior(panel.votes(values))), "double")
     taught = materialize(_sample(texts, ids, most_examples).withColumn("label", posterior("text")))
     features = Features(sorted({*panel.terms, *telling_terms(taught)}), panel)
-    posteriors, hits = collect_hits(taught, features.find)
+    posteriors, hits = collect_hits(taught, features.find, most_hits)
     return ToxicityModel(features, *_fit_logistic(hits, posteriors, len(features)), label_model)
 
 

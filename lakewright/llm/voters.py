@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lakewright.llm.terms import LEAST_SUPPORT, STEM_MARK, Hits, collect_hits, find_terms, telling_terms
+from lakewright.llm.terms import LEAST_SUPPORT, MOST_HITS, STEM_MARK, Hits, collect_hits, find_terms, telling_terms
 
 # Everyday abusive words of English and, after them, of German, French and Spanish.
 LEXICONS = {
@@ -84,14 +84,14 @@ def _cover(hits: Hits, worth: np.ndarray, allowed: np.ndarray) -> list[int]:
         hits = Hits(*(column[is_missed] for column in hits))
 
 
-def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
+def mine_lexicons(examples: DataFrame, most_hits: int = MOST_HITS) -> dict[str, list[str]]:
     """Lexicons for the abuse in labelled examples, in whatever languages they are.
 
     One holds every word with ample evidence. The others are small covers of the positive texts, which leave out what
     merely accompanies abuse, as all words of a much-copied text do.
     """
     candidates = telling_terms(examples)
-    labels, hits = collect_hits(examples, lambda texts: find_terms(texts, candidates))
+    labels, hits = collect_hits(examples, lambda texts: find_terms(texts, candidates), most_hits)
     worth = np.where(labels > 0.5, 1.0, -_COST_OF_A_FALSE_ALARM)
     is_stem = np.array([term.endswith(STEM_MARK) for term in candidates], bool)
     is_ample = np.bincount(hits.term, worth[hits.text], len(candidates)) >= 2 * LEAST_SUPPORT

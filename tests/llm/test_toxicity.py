@@ -1,16 +1,19 @@
 """The label model, the voters, and the classifier that learns from them. All abusive texts here are made up."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakewright.llm import queries, toxicity
+from lakewright.llm import queries, toxicity, voters
 from lakewright.llm.label_model import fit_label_model
-from lakewright.llm.terms import LEAST_SUPPORT, find_terms, telling_terms
+from lakewright.llm.terms import LEAST_SUPPORT, collect_hits, find_terms, telling_terms
 from lakewright.llm.voters import LEXICONS, PATTERNS, Panel
 from lakewright.session import small_frame
+from lakewright.sources.tables import load_table
 from tests.llm.support import ODD_TEXTS, documents, edited, rows_frame, words
 from tests.support import assert_rows, read_records, write_tables
 
@@ -76,14 +79,14 @@ def _abuse_in_three_languages(number):
     return " ".join(words(number, 20) + abuse)
 
 
-def _trained_beside_copies(spark, copies, edits=0):
+def _trained_beside_copies(spark, copies, edits=0, **bounds):
     """A model of 400 short texts and of copies of one long abusive text, all of them labelled."""
     long_text = words(-1, 800)
     copied = [" ".join([*edited(long_text, number, edits), "you idiot"]) for number in range(copies)]
     texts = [*map(_abuse_in_three_languages, range(400)), *copied]
     labels = [(number, int(number >= 400 or number % 5 == 0)) for number in range(len(texts))]
     known = small_frame(spark, labels, "doc_id bigint, toxic int")
-    return toxicity.train_toxicity_model(documents(spark, texts), known)
+    return toxicity.train_toxicity_model(documents(spark, texts), known, **bounds)
 
 
 @pytest.mark.parametrize("edits", [0, 2], ids=["exact", "near"])
@@ -93,6 +96,41 @@ def test_a_long_text_copied_to_a_third_of_the_rows_hides_no_other_abuse(spark, e
     assert [score >= toxicity.TOXIC_FROM for score in scores] == [number % 5 == 0 for number in held_out]
 
 
+def test_a_crowd_of_long_near_copies_stays_within_the_bound_on_collected_hits(spark, monkeypatch):
+    def watched(*arguments):
+        samples.append(collect_hits(*arguments))
+        return samples[-1]
+
+    samples = []
+    for module in (toxicity, voters):
+        monkeypatch.setattr(module, "collect_hits", watched)
+    model, held_out = _trained_beside_copies(spark, 200, 2, most_hits=60_000), range(1000, 1150)
+    assert all(400 < len(labels) < 420 and len(hits.term) <= 60_000 for labels, hits in samples) and len(samples) == 2
+    assert set(words(-1, 800)) <= set(model.features.terms)
+    scores = _scores(spark, model, map(_abuse_in_three_languages, held_out))
+    assert [score >= toxicity.TOXIC_FROM for score in scores] == [number % 5 == 0 for number in held_out]
+
+
+def test_scores_equal_a_dense_logistic_regression_on_the_posteriors(spark):
+    abuse = ["you idiot, pathetic grobnik", "stupid stupid moron grobnik", "shut up, vile scum"]
+    texts = [" ".join([*words(number, 8), abuse[number % 3] * (number % 5 == 0)]) for number in range(200)]
+    model = toxicity.train_toxicity_model(documents(spark, texts))
+
+    def features(text):
+        found = re.findall(r"[^\W\d_]+", text.lower())
+        counts = Counter(found + [f"{word[:size]}+" for word in found for size in range(3, min(9, len(word)))])
+        matches = (bool(re.search(pattern, text)) for pattern in PATTERNS.values())
+        return [*(np.log2(1 + counts[term]) for term in model.features.terms), *matches, 1]
+
+    design = np.array(list(map(features, texts)))
+    posteriors, weights = model.label_model.posterior(model.features.panel.votes(pa.array(texts))), design[0] * 0
+    for _ in range(50):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        hessian = design.T * (chances * (1 - chances)) @ design + 0.1 * np.eye(len(weights))
+        weights -= np.linalg.solve(hessian, design.T @ (chances - posteriors) + 0.1 * weights)
+    assert _scores(spark, model, texts) == pytest.approx(chances, abs=1e-4)
+
+
 def test_exact_copies_do_not_change_the_model(spark):
     single, copied = (_trained_beside_copies(spark, copies) for copies in (1, 200))
     assert copied.features.terms == single.features.terms
@@ -121,3 +159,12 @@ def test_accuracy_on_held_out_documents(spark, data_root):
     rows = queries.toxicity_scores(spark, source).where("held_out").collect()
     predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.doc_id in truth], bool).T
     assert actual[predicted].mean() > 0.9 and predicted[actual].mean() > 0.9
+
+
+def test_accuracy_on_held_out_documents_without_any_built_in_word(spark, data_root):
+    corpus, labels = (load_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity_model(corpus.repartition(8), labels.where(~queries.is_held_out()), {}, {})
+    rows = toxicity.with_toxicity(corpus.where(queries.is_held_out()), model).join(labels.dropna(), "doc_id")
+    predicted, actual = np.array(rows.select("predicted", "toxic").collect(), bool).T
+    print(f"precision {actual[predicted].mean():.3f}, recall {predicted[actual].mean():.3f}")
+    assert actual[predicted].mean() > 0.85 and predicted[actual].mean() > 0.85
