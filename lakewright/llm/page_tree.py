@@ -92,7 +92,8 @@ class _Builder:
     def _end_text(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.open[-1].children.append(Element(LOOSE_TEXT, LOOSE_TEXT, None, [], text, min(self.linked, len(text))))
+                linked = min(self.linked, len(text))
+                self.open[-1].children.append(Element(LOOSE_TEXT, LOOSE_TEXT, text=text, linked=linked))
             self.pieces, self.linked = [], 0
 
     def close_from(self, depth: int) -> None:

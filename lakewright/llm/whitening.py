@@ -69,7 +69,7 @@ class VectorMoments:
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``moments`` of the fitted vectors, their principal ``components`` as rows, and the ``variances`` along them."""
+    """The fitted vectors' ``moments``, their principal ``components`` as rows, and the ``variances`` along them."""
 
     moments: VectorMoments
     variances: np.ndarray

@@ -28,10 +28,12 @@ def _scored_one_by_one(documents: list[tuple], items: list[tuple], hits: int = 1
     for item_id, text in items:
         asked[item_id].update(_terms(text))
 
+    def weight(term: str) -> int:
+        return math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+
     def score(terms: set, counts: Counter) -> int:
         norm = 100 - b + b * counts.total() * len(counted) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm)) for term in terms)
+        return sum(weight(term) * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm)) for term in terms)
 
     rows = []
     for item_id, terms in asked.items():
@@ -75,7 +77,8 @@ def test_pruned_accumulators_lose_no_hit_in_any_bundle(spark, as_if_large):
 
 def test_odd_rows_have_their_stated_results(spark, monkeypatch):
     monkeypatch.setattr(postings, "WANTED_TERMS_BYTES", 10)
-    documents = [*enumerate(ODD_TEXTS), (None, "tie"), (-5, "Tie!"), (70, "tie"), (70, "tie"), (80, "x " * 10**6 + "end")]
+    ties = (None, "tie"), (-5, "Tie!"), (70, "tie"), (70, "tie")
+    documents = [*enumerate(ODD_TEXTS), *ties, (80, "x " * 10**6 + "end")]
     items = [*enumerate(ODD_TEXTS), (50, "TIE tie"), (50, "end"), (None, "tie"), (None, "a"), (60, "unheard")]
     clashing = "*", "1 AS score", "2 AS term", "3 AS segment", "4 AS rank"
     found = search(rows_frame(spark, documents).selectExpr(*clashing), _items(spark, items).selectExpr(*clashing))

@@ -50,6 +50,14 @@ def source(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=records + odd)
 
 
+def test_a_very_long_text_comes_out_whole(spark, tmp_path):
+    text = " ".join(sentences(9, 25_000))
+    source = write_tables(tmp_path, documents=[{"doc_id": 1, "text": text, "lang": "en"}])
+    pieces = corpus_pipeline.run(spark, source).orderBy("piece").collect()
+    wanted = library_ids(library_tokenizer("word_bpe_49k.json"), text)
+    assert len(text) > 10**6 and [token for piece in pieces for token in id_list(piece.ids)] == [*wanted, 1]
+
+
 def test_each_stage_removes_what_it_is_for(spark, source):
     docs, kept = load_table(spark, source, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -21,11 +21,13 @@ NOTICE = "We and our partners store data on your device. Read our terms before y
 
 # Templates that say what their parts are, or show it by links and by where the headline is. One page is enough.
 TELLING = {
-    "semantic": "<header><h1>Site</h1>{other}</header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>"
-    "{paragraphs}<div class='ad-slot'>{other}</div><footer>{other}</footer></article><section id=comments><article><p>"
-    "{long}</p></article></section></main><aside><p>{long}</p></aside><form><label>{other}</label><input></form>",
-    "named": "<div class='page has-sidebar'><div id=topMenu>{links}</div><div class=cookie-bar>{notice}</div><div class=post>"
-    "<h1><a href=/>{title}</a></h1><div class=text>{paragraphs}</div></div><div class=sidebar><p>{long}</p></div></div>",
+    "semantic": "<header><h1>Site</h1>{other}</header><nav>{links}</nav><main><article><header><h1>{title}</h1>"
+    "</header>{paragraphs}<div class='ad-slot'>{other}</div><footer>{other}</footer></article>"
+    "<section id=comments><article><p>{long}</p></article></section></main>"
+    "<aside><p>{long}</p></aside><form><label>{other}</label><input></form>",
+    "named": "<div class='page has-sidebar'><div id=topMenu>{links}</div><div class=cookie-bar>{notice}</div>"
+    "<div class=post><h1><a href=/>{title}</a></h1><div class=text>{paragraphs}</div></div>"
+    "<div class=sidebar><p>{long}</p></div></div>",
     "nameless": "<div>{links}</div><div>{other}</div><div><h1>{title}</h1>{paragraphs}<ul><li>{links}</ul></div>"
     "<div><div><p>{other}</p></div><div><p>{other}</p></div></div><div>{other}</div>",
     "obscure": "<div class=q7><div class=k1>{links}</div><h1>{title}</h1><div class=k2>{other}</div><div class=k3>"
