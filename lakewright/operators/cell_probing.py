@@ -1,9 +1,10 @@
 """Which cells of a vector index a query still has to search, and searching them.
 
 The members of a cell lie between an inner and an outer radius around its centroid. By the law of cosines, one of them
-can be as near to a query as its k-th hit only if, seen from the centroid, the two point the same way closely enough. The
-least cosine that would do is the cell's *alignment*. One above 1 is impossible, which is the triangle inequality, so
-searching all cells up to 1 is exact. In many dimensions a high cosine is merely rare, and a lower *reach* loses little.
+can be as near to a query as its k-th hit only if, seen from the centroid, the two point the same way closely enough.
+The least cosine that would do is the cell's *alignment*. One above 1 is impossible, which is the triangle inequality,
+so searching all cells up to 1 is exact. In many dimensions a high cosine is merely rare, and a lower *reach* loses
+little.
 """
 
 import math
@@ -57,7 +58,7 @@ class Cells:
             return distances, np.nan_to_num((excess + radius**2) / (2 * np.sqrt(distances) * radius), nan=-1.0)
 
     def route(self, queries: np.ndarray, bounds: np.ndarray, probed: pa.Array, reach: float, most: int) -> pa.Array:
-        """For each query, the ``most`` nearest cells within reach that it has not probed, as ``cells`` per ``block``."""
+        """For each query, the ``most`` nearest unprobed cells within reach, as ``cells`` per ``block``."""
         routes = []
         for some in _in_chunks(np.arange(len(queries)), len(self.centroids)):
             distances, alignment = self.survey(queries[some], bounds[some])
@@ -79,7 +80,7 @@ class Cells:
 
 
 def neighbouring_order(centroids: np.ndarray) -> np.ndarray:
-    """The cells in an order that keeps near ones together, by halving them again and again across their widest extent."""
+    """The cells in an order that keeps near ones together, by halving them repeatedly across their widest extent."""
     if len(centroids) <= 2:
         return np.arange(len(centroids))
     centred = centroids - centroids.mean(axis=0)

@@ -138,7 +138,8 @@ def _solve(statistics: np.ndarray, training: Training) -> np.ndarray:
     counts, old, sides, halves = np.split(statistics, [1, 1 + size, 1 + 2 * size], axis=1)
     matrices, (row, column) = np.empty((len(statistics), size, size)), np.triu_indices(size)
     matrices[:, row, column] = matrices[:, column, row] = halves
-    matrices += training.ridge * np.eye(size) + training.ridge_per_row * counts[..., None] * np.diag(np.arange(size) > 0)
+    matrices += training.ridge * np.eye(size)
+    matrices += training.ridge_per_row * counts[..., None] * np.diag(np.arange(size) > 0)
     return old + training.learning_rate * (np.linalg.solve(matrices, sides[..., None])[..., 0] - old)
 
 

@@ -1,8 +1,8 @@
 """A full outer join in which null keys match, and no task gets all rows of a hot key.
 
 Spark can neither broadcast a side of a full join nor split its skewed partitions, since a row that is repeated for
-several tasks would be reported as unmatched by each one in which it finds no partner. Here a row is repeated only if its
-key was seen on the other side. It then has a partner in some task, and its unmatched repeats can be dropped.
+several tasks would be reported as unmatched by each one in which it finds no partner. Here a row is repeated only if
+its key was seen on the other side. It then has a partner in some task, and its unmatched repeats can be dropped.
 """
 
 from collections.abc import Sequence

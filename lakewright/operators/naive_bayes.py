@@ -39,8 +39,8 @@ def fit_naive_bayes(examples: DataFrame, features: Sequence[str], label: str, ou
     """Learn a boolean label from all rows that have one, adding 1 to every count. Null is a value like any other."""
     sets = examples.where(F.col(label).isNotNull()).groupingSets([[feature] for feature in features], *features)
     place = F.array_position(F.array(*map(F.grouping, features)), 0) - 1
-    counts = sets.agg(place.alias("_place"), F.count_if(label).alias("_true"), F.count_if(~F.col(label)).alias("_false"))
-    counts = counts.limit(MOST_VALUES + 1).toArrow()
+    classes = F.count_if(label).alias("_true"), F.count_if(~F.col(label)).alias("_false")
+    counts = sets.agg(place.alias("_place"), *classes).limit(MOST_VALUES + 1).toArrow()
     if len(counts) > MOST_VALUES:
         raise ValueError(f"the features {list(features)} have more than {MOST_VALUES} values")
 

@@ -42,7 +42,8 @@ class Preparation(Estimator):
 
         means = (F.coalesce(F.avg(number(name)), F.lit(0.0)) for name in [self.target, *self.numbers])
         overall, *fills = dataset.agg(*means).first()
-        return FittedPreparation(dict(zip(self.numbers, fills)), overall, {each: means_by(each) for each in self.categories})
+        tables = {category: means_by(category) for category in self.categories}
+        return FittedPreparation(dict(zip(self.numbers, fills)), overall, tables)
 
 
 class FittedPreparation(Model, MLReadable, MLWritable):

@@ -74,7 +74,8 @@ def model_function(
 ) -> Callable[[Column], Column]:
     """A column function that loads a model once per worker and calls it on at most ``batch_size`` values at a time.
 
-    Functions with the same ``name`` share the loaded model until its ``revision`` changes. Without one, each has its own.
+    Functions with the same ``name`` share the loaded model until its ``revision`` changes. Without one, each has its
+    own.
     """
     name, result_type = name or uuid.uuid4().hex, DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)

@@ -38,8 +38,9 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """The keys, the ``change``, and the other columns as ``old_NAME`` and ``new_NAME``, null for an absent side.
 
     Wholly equal rows cancel one for one, in the only shuffle of the whole tables. If a key then has exactly one row
-    left in each version, the two are a row that is ``changed``. Every other row left is ``removed`` or ``added``, copies
-    included, so a key with many rows gives no more than it has. The versions may order their columns differently.
+    left in each version, the two are a row that is ``changed``. Every other row left is ``removed`` or ``added``,
+    copies included, so a key with many rows gives no more than it has. The versions may order their columns
+    differently.
     """
     if dict(old.dtypes) != dict(new.dtypes) or not keys:
         raise ValueError("a comparison needs a key, and two versions with the same columns and types")

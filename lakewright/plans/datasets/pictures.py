@@ -31,7 +31,13 @@ def _is_picture(name: Column) -> Column:
 def _scan(spark: SparkSession, folder: str, source: str, column: str) -> DataFrame:
     with batched_listing(spark):
         found = spark.read.load(folder, source, recursiveFileLookup=True)
-    return found.where(_is_picture(path_below(spark, folder))).select(path_below(spark, folder).alias("object_name"), column)
+    name = path_below(spark, folder)
+    return found.where(_is_picture(name)).select(name.alias("object_name"), column)
+
+
+def _characters(content: str) -> Column:
+    """Bytes as text with one character for each, which Spark can search and split."""
+    return F.decode(content, "ISO-8859-1")
 
 
 def _flaw(content: Column) -> Column:
@@ -47,7 +53,7 @@ def _flaw(content: Column) -> Column:
 
 
 def _planes(mean: float, std: float) -> Column:
-    """Interleaved blue, green and red ``samples`` as one whole channel after another, red first, without transparency."""
+    """Interleaved blue, green and red ``samples`` as one channel after another, red first, without transparency."""
     area, last = F.col("width") * F.col("height"), F.col("channels") - 1
 
     def level(place: Column) -> Column:
@@ -63,10 +69,10 @@ def decode_pictures(spark: SparkSession, folder: str, mean: float = 0.5, std: fl
     ``channels`` is 1 for grey and 3 for colour. ``pixels`` are (sample / 255 - mean) / std, row by row from the top
     left. A file that is not a complete picture has only its name, its label and the ``error``.
     """
-    contents = _scan(spark, folder, "binaryFile", "content").withColumn("content", once(F.decode("content", "ISO-8859-1")))
+    contents = _scan(spark, folder, "binaryFile", "content").withColumn("content", once(_characters("content")))
     flawed = materialize(contents.select("object_name", _flaw(F.col("content")).alias("error")).dropna())
     images = _scan(spark, folder, "image", "image").join(flawed, "object_name", "left_anti")
-    split = images.select("object_name", "image.*", once(F.split(F.decode("image.data", "ISO-8859-1"), "")).alias("samples"))
+    split = images.select("object_name", "image.*", once(F.split(_characters("image.data"), "")).alias("samples"))
     shaped, decodes = split.withColumn("channels", F.least("nChannels", F.lit(3))), F.col("width") > 0
     values = {name: F.col(name) for name in ("width", "height", "channels")} | {"pixels": _planes(mean, std)}
     tensors = shaped.select(

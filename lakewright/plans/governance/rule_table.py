@@ -36,7 +36,9 @@ def _by_prefix(rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_by_rules(listing: DataFrame, rules: DataFrame, as_of: datetime = AS_OF, cold_class: str = "COLD") -> DataFrame:
+def judge_by_rules(
+    listing: DataFrame, rules: DataFrame, as_of: datetime = AS_OF, cold_class: str = "COLD"
+) -> DataFrame:
     """Per object: its ``matching_rules``, ``age_days``, ``action``, and the longest ``rule_prefix`` that is due for it.
 
     Expiry beats a transition. Folder markers and objects without an age are kept, and an object that is in

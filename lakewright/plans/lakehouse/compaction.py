@@ -73,7 +73,7 @@ def write_merged(
     file_format: str = "parquet",
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the small files of the scans' planned partitions to a new folder, and return its scan once it is verified."""
+    """Write the planned partitions' small files to a new folder, and return its scan once it is verified."""
     is_merged = _is_planned(plan, keys) & (F.col("_metadata.file_size") < target_bytes)
     row = F.col("_metadata.row_index") if file_format == "parquet" else F.to_json(F.struct(*scans[0].columns))
     parts = (scan.where(is_merged).withColumn("_lot", F.hash("_metadata.file_name", row)) for scan in scans)
@@ -164,7 +164,8 @@ def _bring_along(large: DataFrame, places: DataFrame, keys: Sequence[str]) -> No
 
     wanted = join_groups(large.drop("folder"), places, keys).select("file", "folder")
     if not wanted.isEmpty():
-        flat_map_rows(wanted.repartition(large.sparkSession.sparkContext.defaultParallelism), adopt, "file string").count()
+        cores = large.sparkSession.sparkContext.defaultParallelism
+        flat_map_rows(wanted.repartition(cores), adopt, "file string").count()
 
 
 def optimize(namespace: Namespace, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

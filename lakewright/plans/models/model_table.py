@@ -69,8 +69,8 @@ class ModelTable:
 
     def store(self, name: str, model: Step) -> int:
         """Add a model as the next revision of its name, and return the revision's number."""
-        revision = (self.revisions().where(F.col("name") == identifier(name)).agg(F.max("revision")).first()[0] or 0) + 1
-        pickled = cloudpickle.dumps(model)
+        (latest,) = self.revisions().where(F.col("name") == identifier(name)).agg(F.max("revision")).first()
+        revision, pickled = (latest or 0) + 1, cloudpickle.dumps(model)
         about = hashlib.sha256(pickled).hexdigest(), name, revision
         parts = [(at // PART_BYTES, pickled[at : at + PART_BYTES], *about) for at in range(0, len(pickled), PART_BYTES)]
         self.namespace.append(self.table, small_frame(self.namespace.spark, parts, _SCHEMA))

@@ -82,8 +82,8 @@ def score_rows(
     if missing := [name for name in saved.facts["inputs"] if name not in rows.columns]:
         raise ValueError(f"version {saved.number} needs the columns {', '.join(missing)}")
     actual = F.col(saved.facts["target"]) if saved.facts["target"] in rows.columns else F.lit(None)
-    described = rows.drop("predicted").withColumns({"model_version": F.lit(saved.number), "actual": actual.cast("double")})
-    return load(registered, saved.number).transform(described).drop(FEATURES)
+    described = rows.withColumns({"model_version": F.lit(saved.number), "actual": actual.cast("double")})
+    return load(registered, saved.number).transform(described.drop("predicted")).drop(FEATURES)
 
 
 def versioned_model_scoring(

@@ -109,7 +109,7 @@ class RecallIndex:
         return Cells(centroids, np.nan_to_num(inner), np.nan_to_num(outer), *blocks)
 
     def search(self, queries: DataFrame, k: int = 5, recall: float = 0.9, exclude_self: bool = False) -> DataFrame:
-        """Each query's ``k`` hits by squared distance and then id, and the number of stored vectors ``compared`` for it.
+        """Each query's ``k`` hits by squared distance and then id, and the number of vectors ``compared`` for it.
 
         ``queries`` has a unique integer ``query_id`` and an ``embedding``; unusable ones get no hits. Over all queries,
         at least the share ``recall`` of the true hits is found, barring a very unlucky sample, and 1 gives the exact
@@ -153,7 +153,7 @@ def _needs(queries: DataFrame, vectors: DataFrame, cells: Cells, k: int, exclude
 
 
 class _Rounds:
-    """Between rounds, a query has its ``hits``, the number ``compared``, the cells ``probed`` and its next ``probes``."""
+    """A query has its ``hits``, the number ``compared``, the cells ``probed`` and its next ``probes``."""
 
     def __init__(self, vectors: DataFrame, cells: Broadcast, k: int, reach: float, tile_rows: int):
         self.vectors, self.cells, self.k, self.reach, self.tile_rows = vectors, cells, k, reach, tile_rows
@@ -186,7 +186,8 @@ class _Rounds:
         tiles = (side.toDF(*side.columns).groupBy("block", "part") for side in (visitors, stored))
         found = next(tiles).cogroup(next(tiles)).applyInArrow(search, f"query_id bigint, hits {_HITS}, compared bigint")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-        merged = found.union(queries.select(found.columns)).groupBy("query_id").agg(best, F.sum("compared").alias("compared"))
+        all_hits = found.union(queries.select(found.columns))
+        merged = all_hits.groupBy("query_id").agg(best, F.sum("compared").alias("compared"))
         probed = F.concat("probed", F.flatten("probes.cells")).alias("probed")
         return queries.select("query_id", "embedding", probed).join(merged, "query_id")
 

@@ -98,7 +98,7 @@ class Namespace:
         """The table's file format. A table whose files are governed by the log of Spark's file sink is refused."""
         details = self.details(table)
         if files.exists(self.spark, f"{details['location']}/{files.STREAM_LOG}"):
-            raise ValueError(f"{self.qualified(table)} is the file sink of a stream, and only that may change its files")
+            raise ValueError(f"{self.qualified(table)} is the file sink of a stream, which alone may change it")
         return details["provider"]
 
     def folder_for(self, table: str, partition: Mapping[str, str | None]) -> str:

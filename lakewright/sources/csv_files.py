@@ -26,7 +26,7 @@ _NOT_TEXT = "not UTF-8 text"
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """UTF-8 files with the columns of a ``schema`` such as ``id bigint, note string``, and lines that end in LF or CRLF.
+    """UTF-8 files with the columns of a ``schema`` such as ``id bigint, note string``, and LF or CRLF line ends.
 
     A ``quoted`` field is in double quotes, with inner ones doubled; backslashes are ordinary. An empty field is null,
     and a quoted empty one is empty text. With ``all_or_nothing``, a byte that is not UTF-8 rejects its whole file.
@@ -55,17 +55,17 @@ class CsvFormat:
         return F.when(F.lit(self.quoted) & field.startswith('"'), inner).otherwise(empty_to_null(field))
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add each ``line``'s typed ``record``, and the ``reason`` to reject it. Only a rejected line keeps its text."""
+        """Add each ``line``'s typed ``record``, or a ``reason`` to reject it. Only rejected lines keep their text."""
         columns, line = DataType.fromDDL(self.schema), F.col("line")
-        fields = [F.get("fields", place) for place in range(len(columns))]
-        values = (parse_exactly(self._text(field), each.dataType).alias(each.name) for field, each in zip(fields, columns))
+        fields = [(F.get("fields", place), each.name, each.dataType) for place, each in enumerate(columns)]
+        values = (parse_exactly(self._text(field), kind).alias(name) for field, name, kind in fields)
         faults = [
             (~F.col("is_text"), _NOT_TEXT),
             (F.octet_length(F.array_join("fields", self.separator)) != F.octet_length(line), "misplaced quote"),
             (F.array_size("fields") != len(columns), f"expected {len(columns)} fields"),
             *(
-                ((field != "") & F.col("record")[each.name].isNull(), f"{each.name} is not {each.dataType.simpleString()}")
-                for field, each in zip(fields, columns)
+                ((field != "") & F.col("record")[name].isNull(), f"{name} is not {kind.simpleString()}")
+                for field, name, kind in fields
             ),
         ]
         typed = lines.withColumn("fields", once(self._fields(line))).withColumn("record", once(F.struct(*values)))

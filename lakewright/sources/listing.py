@@ -23,7 +23,10 @@ def folder_entries(system: pyarrow.fs.FileSystem, path: str) -> Iterator[Entry]:
     """A folder's entries in any order. Those of a local or mounted one are streamed; other systems give all at once."""
     if system.type_name != "local":
         for info in system.get_file_info(pyarrow.fs.FileSelector(path)):
-            yield (info.base_name, info.size, info.mtime_ns // 1000) if info.is_file else (f"{info.base_name}/", None, None)
+            if info.is_file:
+                yield info.base_name, info.size, info.mtime_ns // 1000
+            elif info.type == pyarrow.fs.FileType.Directory:
+                yield f"{info.base_name}/", None, None
         return
     with os.scandir(path) as found:
         for each in found:

@@ -30,11 +30,10 @@ from lakewright.operators.python_stages import map_row_streams
 from lakewright.session import small_frame
 from lakewright.sources import files, listing
 from lakewright.sources.listing import Pager
-from lakewright.sources.tables import FILE_STREAM_OPTIONS, load_table
+from lakewright.sources.tables import load_table
 from lakewright.sources.workspace import materialize
 
 OBJECTS_PREFIX = "objects:"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that file systems or Spark's readers treat specially, and the starts of names that Spark takes for hidden.
 _SPECIAL = re.compile(r"[\x00-\x1f%:*?\\\[\]{}]|\A[._]")
@@ -138,19 +137,6 @@ def named_objects(names: DataFrame, root: str) -> DataFrame:
     return _as_objects(fetched, F.col("content"))
 
 
-def stream_objects(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
-    """The present and future files under a folder as a stream of objects, each file once.
-
-    As in any Spark file stream, an empty file is no delivery, and a name that starts with ``_`` or ``.`` marks an
-    upload that is still under way.
-    """
-    options = FILE_STREAM_OPTIONS | {"recursiveFileLookup": True, "pathGlobFilter": file_pattern}
-    scan = spark.readStream.load(root, "binaryFile", FILE_SCHEMA, **options).withColumnRenamed("length", "size_bytes")
-    name = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
-    entries = scan.withColumns({"object_name": name, "modified_micros": F.unix_micros("modificationTime")})
-    return _as_objects(entries, F.col("content"))
-
-
 def object_text() -> Column:
     """An object's content as text; null if it is absent or not UTF-8."""
     return utf8_text(F.col("content"))
@@ -240,7 +226,7 @@ class ObjectFolder:
                     stream.write(piece)
 
     def adopt(self, uri: str) -> None:
-        """Make a file of the same system appear in this folder too: by a link where there are any, or else as a copy."""
+        """Make a file of the same system appear in this folder too: by a link if possible, or else as a copy."""
         source = ObjectFolder(uri).root
         target = f"{self.root}/{posixpath.basename(source)}"
         if self.system.type_name == "local":

@@ -100,7 +100,7 @@ def start_latest_events(deliveries: DataFrame, output: str, run: StreamRun) -> l
     data = F.col("document.data")
     name, bucket, size = (data[field].alias(field) for field in ("file_name", "bucket_name", "file_size"))
     events = _parsed(deliveries).select(name, "event_id", "event_ts", "document.event_type", bucket, size)
-    latest = first_per_key(events.where(F.col("file_name").isNotNull()), ["file_name"], ["event_ts", "event_id"], last=True)
+    latest = first_per_key(events.dropna(subset="file_name"), ["file_name"], ["event_ts", "event_id"], last=True)
     return [run.upsert(latest, ["file_name"], "latest", latest_events(deliveries.sparkSession, output))]
 
 

@@ -40,7 +40,7 @@ class StreamRun:
         return rows.writeStream.option("checkpointLocation", self.checkpoint_of(name)).trigger(**trigger)
 
     def to_folder(self, rows: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
-        """Append the stream to a folder of Snappy-compressed Parquet with Spark's file sink, whose files stay as written."""
+        """Append the stream to a folder of Snappy-compressed Parquet with Spark's file sink."""
         return self._writer(rows, name).start(folder, "parquet", partitionBy=list(partition_by), compression="snappy")
 
     def to_table(
@@ -50,7 +50,9 @@ class StreamRun:
         sink = TableSink(namespace, table, rows.schema, self.checkpoint_of(table), partition_by)
         return self.for_each_batch(rows, table, sink.append)
 
-    def append(self, rows: DataFrame, place: Namespace | str, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, place: Namespace | str, name: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append the stream to the table of this name in a namespace, or to the folder of this name in a folder."""
         if isinstance(place, Namespace):
             return self.to_table(rows, place, name, partition_by)

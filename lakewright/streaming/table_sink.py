@@ -1,9 +1,9 @@
 """Appending a stream's batches to an ordinary catalog table, each exactly once.
 
-A batch is first written to a folder of its own beside the table. A marker in the stream's checkpoint then says that this
-folder is the batch, and only after that are its files moved into the table. A replayed batch finds the marker, writes
-nothing, and moves whatever is left. The table holds plain Parquet files, so any engine can read it, and ``optimize`` can
-merge them while the stream is stopped. The files of one batch appear one after another.
+A batch is first written to a folder of its own beside the table. A marker in the stream's checkpoint then says that
+this folder is the batch, and only after that are its files moved into the table. A replayed batch finds the marker,
+writes nothing, and moves whatever is left. The table holds plain Parquet files, so any engine can read it, and
+``optimize`` can merge them while the stream is stopped. The files of one batch appear one after another.
 """
 
 from collections.abc import Iterator, Sequence

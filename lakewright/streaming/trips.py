@@ -230,8 +230,8 @@ def start_daily_revenue(messages: DataFrame, output: str, run: StreamRun) -> lis
         "pu_location_id",
         to_amount("total_amount").alias("amount"),
     )
-    keys = ["pickup_date", "pu_location_id"]
-    summary = trips.groupBy(*keys).agg(F.count("*").alias("trips"), total("amount", as_type=WIDE_MONEY).alias("revenue"))
+    keys, revenue = ["pickup_date", "pu_location_id"], total("amount", as_type=WIDE_MONEY)
+    summary = trips.groupBy(*keys).agg(F.count("*").alias("trips"), revenue.alias("revenue"))
     return [run.upsert(summary, keys, "summary", revenue_summary(messages.sparkSession, output))]
 
 

@@ -150,7 +150,8 @@ def pdf_chunks(content: bytes) -> list[tuple]:
     pages, rows = list(pdf_drawings(content)), defaultdict(list)
     for page in pages:
         for size, x, y, text in regex.findall(r"([\d.]+) Tf ([\d.]+) ([\d.]+) Td \((.*)\) Tj", page.text):
-            rows[page.page, float(x) >= 306, -float(y)].append((float(x), regex.sub(r"\\(.)", r"\1", text), float(size)))
+            cell = float(x), regex.sub(r"\\(.)", r"\1", text), float(size)
+            rows[page.page, float(x) >= 306, -float(y)].append(cell)
     body, bands, before = [], [], None
     for (*column, depth), cells in sorted(rows.items()):
         text, size = "\t".join(cell[1].strip() for cell in sorted(cells)), cells[0][2]
@@ -173,13 +174,14 @@ def test_every_page_is_measured_by_its_own_size(spark, tmp_path):
     stored = objects_frame(spark, {"a.pdf": pdf(tall, b"", wide, size=b"0 0 595.3 841.9", last_size=b"0 0 842 595")})
     found = layout.store_layout_chunks(stored, str(tmp_path)).where("page_count = 3").orderBy("chunk_no").collect()
     body = [("text", " ".join(f"line{line}." for line in range(7))), ("text", "left."), ("text", "right")]
-    assert [(row.kind, row.chunk_text) for row in found] == [*body, ("head", "head"), ("head", "top"), ("foot", "below")]
+    bands = [("head", "head"), ("head", "top"), ("foot", "below")]
+    assert [(row.kind, row.chunk_text) for row in found] == body + bands
 
 
 def test_stored_files_keep_every_word_and_their_author(spark, tables, tmp_path):
     found, authors = defaultdict(Counter), {}
     listed = layout.pdf_layout_chunks(spark, tables, output=str(tmp_path)).where("page_no IS NOT NULL").collect()
-    whole = [each for each in read_records(tables, "office_files") if (each["content"] or b"").rstrip().endswith(b"%%EOF")]
+    whole = [each for each in read_records(tables, "office_files") if b"%%EOF" in (each["content"] or b"")]
     expected = [(each["file_id"], at, *chunk) for each in whole for at, chunk in enumerate(pdf_chunks(each["content"]))]
     assert_rows([(*row[:2], *row[3:]) for row in listed], expected)
     for chunk in read_export(spark, f"{tmp_path}/chunks").collect():

@@ -25,7 +25,8 @@ def test_an_epoch_equals_ridge_regression_value_by_value(spark):
     chance = np.random.default_rng(0)
     colours, sizes = chance.choice(["red", "Red", "", None], 600, p=[0.7, 0.1, 0.1, 0.1]), chance.integers(0, 9, 600)
     x, y = chance.normal(3, 2, (2, 600))
-    examples = small_frame(spark, zip(range(600), colours, sizes, x, y), "id int, colour string, size int, x double, y double")
+    schema = "id int, colour string, size int, x double, y double"
+    examples = small_frame(spark, zip(range(600), colours, sizes, x, y), schema)
     training = Training(epochs=1, learning_rate=0.7, vector_size=2)
     start = factorization.untrained(examples, ["colour", "size"], ["x"], "y", training)
     (model,) = factorization.train(start, examples.repartition(5), training)
@@ -33,7 +34,8 @@ def test_an_epoch_equals_ridge_regression_value_by_value(spark):
     weights = {(row.feature, row.value): np.array([row.bias, *row.vector]) for row in start.table().collect()}
     weights["x", None] = np.array(start.numbers["x"])
     standard_x, standard_y = ((each - each.mean()) / each.std() for each in (x, y))
-    rows = [{("colour", c): 1, ("size", str(s)): 1, ("x", None): value} for c, s, value in zip(colours, sizes, standard_x)]
+    features = zip(colours, sizes, standard_x)
+    rows = [{("colour", colour): 1, ("size", str(size)): 1, ("x", None): value} for colour, size, value in features]
     for key in sorted(weights, key=lambda each: each[0]):
         design, residuals = [], []
         for row, target in ((row, target) for row, target in zip(rows, standard_y) if key in row):
@@ -58,15 +60,16 @@ def test_vectors_learn_an_interaction_that_an_additive_model_cannot(spark, tmp_p
         category_vectors.train_vector_model(rows, recipe, registered, training)
 
     (additive,), history = (version.facts["history"] for version in registered.versions.commits())
-    assert [epoch["epoch"] for epoch in history] == [1, 2, 3, 4] and history[-1]["train_loss"] < history[0]["train_loss"]
+    assert [epoch["epoch"] for epoch in history] == [1, 2, 3, 4]
+    assert history[-1]["train_loss"] < history[0]["train_loss"]
     assert history[-1]["validation_mse"] < additive["validation_mse"] / 10
     assert_rows(registered.versions.read().selectExpr("feature", "size(vector)"), [("user", 3), ("film", 3)] * 25)
 
     model = category_vectors.load_vector_model(registered)
     errors = model.transform(rows.where("split = 'validation'")).selectExpr("avg(abs(predicted - rating))")
     assert errors.first()[0] == pytest.approx(history[-1]["validation_mae"])
-    unseen = model.transform(small_frame(spark, [(99, 99), (None, None), (99, 1)], "user bigint, film bigint")).collect()
-    assert [row.predicted == model.scales["rating"][0] for row in unseen] == [row.film != 1 for row in unseen]
+    unseen = model.transform(small_frame(spark, [(99, 99), (None, None), (99, 1)], "user bigint, film bigint"))
+    assert all((row.predicted == model.scales["rating"][0]) == (row.film != 1) for row in unseen.collect())
 
 
 def test_line_revenue_has_at_most_half_the_error_of_a_common_slope(spark, tables):

@@ -34,7 +34,8 @@ def _awkward_csv(count: int, separator: str = ",") -> tuple[bytes, list[tuple],
     notes = ("".join(chance.choices('ab,;\t"\\ é𝒵#', k=chance.randrange(30))) for _ in range(count))
     rows = [(number, None if number % 9 == 0 else note)[: 2 - (number % 50 == 7)] for number, note in enumerate(notes)]
     csv.writer(text, delimiter=separator, quoting=csv.QUOTE_STRINGS).writerows([("number", "a note"), *rows])
-    return text.getvalue().encode(), [row for row in rows if len(row) == 2], [row[0] + 2 for row in rows if len(row) == 1]
+    short = [row[0] + 2 for row in rows if len(row) == 1]
+    return text.getvalue().encode(), [row for row in rows if len(row) == 2], short
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -135,7 +136,8 @@ def test_pictures_of_mixed_kinds_and_sizes_become_tensors(spark, tmp_path):
         (path := tmp_path / "the folder" / name).parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
 
-    tensors = {row.object_name: row for row in load_pictures(spark, f"{tmp_path}/the folder", f"{tmp_path}/out").collect()}
+    loaded = load_pictures(spark, f"{tmp_path}/the folder", f"{tmp_path}/out")
+    tensors = {row.object_name: row for row in loaded.collect()}
     assert set(tensors) == set(good)
     for name, (samples, _) in good.items():
         planes, row = samples[..., :3].transpose(2, 0, 1), tensors[name]
@@ -158,7 +160,7 @@ def test_a_flat_local_folder_is_listed_in_bounded_memory(tmp_path):
 
 def test_a_paged_store_is_listed_in_ranges_by_many_tasks(spark, tmp_path, monkeypatch):
     chance = random.Random(0)
-    names = [*(f"img-{number:07d}.png" for number in range(6000)), *(f"{chance.getrandbits(40):x}" for _ in range(3000))]
+    names = [f"img-{number:07d}.png" for number in range(6000)] + [f"{chance.getrandbits(40):x}" for _ in range(3000)]
     folders = {f"{tmp_path}/": sorted([*names, "img-", "img-0003/", "é𝒵"]), f"{tmp_path}/img-0003/": ["inner"]}
 
     def pager(path, after):

@@ -27,7 +27,11 @@ def test_a_worker_keeps_few_models_and_one_revision_of_each():
     loads, prefix = [], uuid.uuid4().hex
 
     def use(name, revision=1):
-        return model_cache.worker_model(prefix + name, revision, lambda: loads.append(f"{name}{revision}") or len(loads))
+        def load():
+            loads.append(f"{name}{revision}")
+            return len(loads)
+
+        return model_cache.worker_model(prefix + name, revision, load)
 
     assert [use("a"), use("a"), use("a", 2), use("a")] == [1, 1, 2, 3]
     for name in "bcdaeab":
@@ -36,7 +40,7 @@ def test_a_worker_keeps_few_models_and_one_revision_of_each():
 
 
 def _loads_per_worker(spark, *tells):
-    """Each column tells a worker's process id and which load served it. Gives the numbers of loads that workers made."""
+    """Each column tells a worker's process id and which load served it. Gives the numbers of loads per worker."""
     seen = {row[0] for tell in tells for row in spark.range(80, numPartitions=40).select(tell).collect()}
     return set(Counter(each.split()[0] for each in seen).values()), seen
 
@@ -82,7 +86,8 @@ def test_sql_calls_the_latest_or_a_given_revision_and_loads_each_once(spark, nam
     assert "Exchange" not in physical_plan(scored("'scaler'"))
     assert_rows(models.revisions().drop("sha256"), [("scaler", 1), ("scaler", 2), ("other", 1)])
     assert models.load("scaler", 1).factor == 2
-    for arguments, message in [("'absent'", "no model absent"), ("'scaler', 3", "revision 3"), ("'other'", "truncated")]:
+    refused = {"'absent'": "no model absent", "'scaler', 3": "revision 3", "'other'": "truncated"}
+    for arguments, message in refused.items():
         with pytest.raises(Exception, match=message):
             scored(arguments).collect()
 
@@ -113,7 +118,8 @@ def test_naive_bayes_counts_nulls_and_smooths_unseen_values(spark, monkeypatch):
         return true / (true + false)
 
     asked = small_frame(spark, [("a", None), (None, 2), ("z", 9)], "word string, size bigint").toArrow().to_batches()[0]
-    assert model(asked)["chance"] == pytest.approx([chance([2, 1], [0, 1]), chance([0, 0], [2, 1]), chance([0, 0], [0, 0])])
+    expected = [chance([2, 1], [0, 1]), chance([0, 0], [2, 1]), chance([0, 0], [0, 0])]
+    assert model(asked)["chance"] == pytest.approx(expected)
     monkeypatch.setattr(naive_bayes, "MOST_VALUES", 5)
     with pytest.raises(ValueError, match="more than 5 values"):
         naive_bayes.fit_naive_bayes(examples, ["word", "size"], "label", "chance")
@@ -146,7 +152,8 @@ def _least_squares(train, scored, recipe):
 
 
 def test_both_profit_versions_equal_plain_least_squares(spark, tables, tmp_path):
-    names, rows = run_sql("SELECT DISTINCT s.*, d_year FROM channel_sales s JOIN date_dim ON sold_date_sk = date_sk", tables)
+    dated = "SELECT DISTINCT channel_sales.*, d_year FROM channel_sales JOIN date_dim ON sold_date_sk = date_sk"
+    names, rows = run_sql(dated, tables)
     lines = [dict(zip(names, row)) for row in rows]
     train = [line for line in lines if line["d_year"] < 2002 and line["net_profit"] is not None]
     recent, expected = [line for line in lines if line["d_year"] == 2002], {}
@@ -170,7 +177,7 @@ def test_raw_rows_are_scored_from_name_and_version_alone(spark, tmp_path):
         pipelines.register_pipeline(RegisteredModel(spark, str(tmp_path), "model"), fitted, recipe)
 
     registered = RegisteredModel(spark, str(tmp_path), "model")
-    asked = small_frame(spark, [(1, 9, 18, 1, None, "new", None), (2, None, None, None, None, None, None), rows[4]], schema)
+    asked = small_frame(spark, [(1, 9, 18, 1, None, "new", None), (2, *[None] * 6), rows[4]], schema)
     records = [[row.asDict() for row in frame.collect()] for frame in (examples, asked)]
     scored = pipelines.score_rows(asked.drop("y"), registered, 1).select("id", "actual", "predicted")
     assert_rows(scored, zip([1, 2, 4], [None] * 3, _least_squares(*records, dependent)), 1e-6)

@@ -34,7 +34,8 @@ def _sides(spark, *sides):
 
 
 def test_null_keys_match_and_every_row_stays(spark):
-    left, right = [(1, None, 1), (1, None, 1), (None, 1, 2), (2, 2, None)], [(1, None, 3), (1, None, 4), (None, None, None)]
+    left = [(1, None, 1), (1, None, 1), (None, 1, 2), (2, 2, None)]
+    right = [(1, None, 3), (1, None, 4), (None, None, None)]
     for rows in [(left, right), (left, []), ([], [])]:
         joined = full_join(*_sides(spark, *rows), ["a", "b.c"])
         assert joined.columns == ["a", "b.c", "found_in", "left_value", "right_value"]
@@ -43,8 +44,8 @@ def test_null_keys_match_and_every_row_stays(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hot_keys_of_either_side_are_split_and_invent_no_unmatched_row(spark):
-    sizes = {(None, 5): (1500, 2), (5, None): (0, 1), (1, 1): (1, 900), (2, 2): (700, 0), (3, 3): (0, 700), (4, 4): (250, 250)}
-    sizes |= {(9, number): (number % 3, number % 2) for number in range(60)}
+    sizes = {(None, 5): (1500, 2), (5, None): (0, 1), (1, 1): (1, 900), (2, 2): (700, 0), (3, 3): (0, 700)}
+    sizes |= {(4, 4): (250, 250)} | {(9, number): (number % 3, number % 2) for number in range(60)}
     left, right = ([(*key, value) for key, size in sizes.items() for value in range(size[side])] for side in (0, 1))
     copies = [(7, 7, 0)] * 2000
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -64,7 +65,8 @@ def _changes(old, new):
         if len(removed) == len(added) == 1:
             yield *key, "changed", *removed, *added
         else:
-            yield from [(*key, "removed", each, None) for each in removed] + [(*key, "added", None, each) for each in added]
+            yield from ((*key, "removed", each, None) for each in removed)
+            yield from ((*key, "added", None, each) for each in added)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -88,8 +90,9 @@ def test_any_types_and_names_can_be_compared(spark):
     old = [("k", {"a": 1, "b": 2}, {"x": [math.nan, None]}, b"1"), ("K", {}, None, b""), ("k ", None, None, None)]
     new = [("k", {"b": 2, "a": 1}, {"x": [math.nan, None]}, b"1"), ("K", {}, {"x": None}, b""), ("", None, None, None)]
     old, new = (small_frame(spark, rows, schema) for rows in (old, new))
-    assert_rows(diff_tables(old, new, ["key"]).select("key", "change"), [("K", "changed"), ("k ", "removed"), ("", "added")])
-    assert_rows(diff_tables(old.select("key"), new.select("key"), ["key"]), [("k ", "removed"), ("", "added")])
+    other_keys = [("k ", "removed"), ("", "added")]
+    assert_rows(diff_tables(old, new, ["key"]).select("key", "change"), [("K", "changed"), *other_keys])
+    assert_rows(diff_tables(old.select("key"), new.select("key"), ["key"]), other_keys)
     assert diff_tables(old, old, ["key"]).collect() == []
     with pytest.raises(ValueError, match="same columns"):
         diff_tables(old, new.drop("lane"), ["key"])
@@ -100,8 +103,9 @@ def _judged(objects, rules):
     for each in objects:
         name, age = each["object_name"], each["last_modified"] and (AS_OF - each["last_modified"]).days
         matching = [rule for rule in rules if name.startswith(rule[1]) and rule[0] in (None, each["bucket"])]
-        allowed = [] if each["is_dir"] or age is None else ["expire", *["transition"] * (each["storage_class"] != "COLD")]
-        due = [(action, -len(prefix), prefix) for _, prefix, action, days in matching if action in allowed and age >= days]
+        old_enough = [] if each["is_dir"] or age is None else [rule for rule in matching if age >= rule[3]]
+        allowed = ["expire"] if each["storage_class"] == "COLD" else ["expire", "transition"]
+        due = [(action, -len(prefix), prefix) for _, prefix, action, _ in old_enough if action in allowed]
         action, _, prefix = min(due, default=("keep", 0, None))
         yield each["bucket"], name, len(matching), age, action, prefix
 

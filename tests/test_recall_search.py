@@ -72,5 +72,6 @@ def test_fewer_vectors_than_hits_are_all_found(spark, tmp_path):
     vectors, queries = {1: [0.0], 2: [0.0], 3: [2.0]}, {1: [0.5]}
     index = RecallIndex(spark, str(tmp_path))
     index.build(_frame(spark, vectors, "vec_id"), 1)
-    assert_rows(index.search(_frame(spark, queries, "query_id")), [(*row, 3) for row in _exact(vectors, queries, 5, False)])
+    expected = [(*row, 3) for row in _exact(vectors, queries, 5, exclude_self=False)]
+    assert_rows(index.search(_frame(spark, queries, "query_id")), expected)
     assert index.search(_frame(spark, {}, "query_id")).collect() == []
