@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import arrow_function
+from lakewright.functions.vectors import from_matrix
 from lakewright.llm import (
     bpe,
     exact_dedup,
@@ -124,14 +125,14 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def _fixed_point(vector: str, steps: int = 64, zero: int = 1_000_000) -> Column:
-    """Each entry as a whole number of 1/steps, rounded down and counted from ``zero``, held exactly in a double."""
+def _fixed_point(vector: str, dimensions: int, steps: int = 64, zero: int = 1_000_000) -> Column:
+    """A usable vector's entries as whole numbers of 1/steps, rounded down and counted from ``zero``, in doubles."""
 
-    def whole(entry: Column) -> Column:
-        scaled = entry.cast("double") * steps
-        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled) + zero
+    def quantize(vectors: pa.Array) -> pa.Array:
+        is_usable, matrix = whitening.usable_rows(vectors, dimensions)
+        return whitening.with_gaps(from_matrix(np.floor(steps * matrix) + zero), is_usable)
 
-    return F.transform(vector, whole)
+    return arrow_function(quantize, "array<double>")(vector)
 
 
 def _deviation(vector: str, moments: whitening.VectorMoments) -> Column:
@@ -153,8 +154,10 @@ def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
     ``n`` and ``deviation`` are exact digests of the fitted vectors, and ``identity_error`` checks the result on them.
     """
-    vectors = load_table(spark, source, "embeddings").select("vec_id", _fixed_point("embedding").alias("embedding"))
-    model = whitening.fit_whitening(vectors)
+    embeddings = load_table(spark, source, "embeddings")
+    dimensions = whitening.usual_length(embeddings)
+    vectors = embeddings.select("vec_id", _fixed_point("embedding", dimensions).alias("embedding"))
+    model = whitening.fit_whitening(vectors, dimensions=dimensions)
     whitened = whitening.with_whitened(vectors, model).withColumn("deviation", _deviation("embedding", model.moments))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
