@@ -21,6 +21,7 @@ ATTENUATION = 0.9
 DECLARED_BONUS = 4
 
 _MOST_NUMBERED_BOXES = 8
+_WRAPPERS = ("div", "section", "form")
 _BARE_BOXES = ("div", "td", "tr")
 _PHRASE_END = re.compile(r"[.!?:|·•] |[。！？]")
 
@@ -54,14 +55,19 @@ def _acquit_wrappers(body: Element) -> None:
         chars, has_headline, has_article = len(element.text) - element.linked, element.tag == "h1", False
         for more, headline, article in map(survey, element.children):
             chars, has_headline, has_article = chars + more, has_headline or headline, has_article or article
-        if element.role == FURNITURE and (has_article or (has_headline and element.tag in ("div", "form"))):
+        has_article = has_article or element.declared == MAIN or (element.declared == ARTICLE and has_headline)
+        if element.role == FURNITURE and (has_article or (has_headline and element.tag in _WRAPPERS)):
             suspects.append((element, chars, has_article))
-        return chars, has_headline, has_article or element.role == MAIN or (element.role == ARTICLE and has_headline)
+        return chars, has_headline, has_article
+
+    def shows_article(element: Element) -> bool:
+        return element.role != FURNITURE and (bool(element.declared) or any(map(shows_article, element.children)))
 
     all_chars = survey(body)[0]
+    lacks_article = bool(suspects) and not shows_article(body)
     for element, chars, has_article in suspects:
-        if has_article or 2 * chars > all_chars:
-            element.role = None
+        if (has_article and lacks_article) or 2 * chars > all_chars:
+            element.role = element.declared
 
 
 def _steps(children: Sequence[Element]) -> Iterator[str]:

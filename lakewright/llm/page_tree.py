@@ -41,42 +41,55 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo "
     "comment comments reply replies respond discussion".split()
 )
+# The words that make a header that of the article and not that of the page.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s="'/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A name such as has-sidebar or tag-social tells of an element's surroundings or subject, and not what it is.
 _REMARK = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*")
+# A name that a build tool made up, such as 3ad5f, holds no words.
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])(?=[A-Za-z\d]*?\d[A-Za-z])[A-Za-z\d]++")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _CUT_OFF_TAG = re.compile(r"<(?:[/!A-Za-z][^<]*+)?\Z")
 _DEEPEST = 256
+# A header belongs to an article that is among so many elements around it.
+_NEAR_ANCESTORS = 6
 
 
 @dataclass(slots=True)
 class Element:
-    """A block with its ``label`` of tag and names. It has ``text``, of which ``linked`` characters, or children."""
+    """A block with its ``label`` of tag and names. It has ``text``, of which ``linked`` characters, or children.
+
+    Its ``role`` is furniture if anything says so, and otherwise what it is ``declared`` to be: article, main or
+    nothing.
+    """
 
     tag: str
     label: str
     role: str | None = None
+    declared: str | None = None
     children: list["Element"] = field(default_factory=list)
     text: str = ""
     linked: int = 0
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str | None, bool]:
-    """An element's label and declared role, and whether it is furniture only for being a header."""
+def _describe(tag: str, attributes: str, in_article: bool) -> Element:
+    """An empty element with the label and the role that its start tag gives it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _REMARK.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # A heading's id repeats its words, so that links can point to it.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    names = _REMARK.sub("", " ".join(values.get(name, "") for name in naming))
     label = ".".join([tag, *sorted(set(_SERIAL_NUMBER.sub("", names).split()))])
-    signs = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(re.sub(r"\w*\d[A-Za-z]\w*", "", names[:1024]))))
-    signs |= _FURNITURE_TAGS & {tag}
-    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
-        signs |= {"hidden"}
-    if signs:
-        return label, FURNITURE, signs == {"header"}
+    words = set(map(str.lower, _WORD.findall(_GENERATED_NAME.sub("", names))))
+    signs = (words & _FURNITURE_WORDS) | (_FURNITURE_TAGS & {tag})
+    if in_article or tag in HEADINGS or words & _ARTICLE_WORDS:
+        signs -= {"header"}
+    is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
     declared = ARTICLE if values.get("itemprop") == "articleBody" else values.get("role", tag)
-    return label, declared if declared in (ARTICLE, MAIN) else None, False
+    declared = declared if declared in (ARTICLE, MAIN) else None
+    return Element(tag, label, FURNITURE if signs or is_hidden else declared, declared)
 
 
 class _Builder:
@@ -108,17 +121,18 @@ class _Builder:
         self.in_link |= tag == "a" and "href" in attributes.lower()
         if tag in _INLINE and ("class" not in attributes or self.open[-1].tag == "pre"):
             return
-        label, role, is_header = (tag, None, False) if tag in PROSE and not attributes else _describe(tag, attributes)
-        if is_header and any(each.role in (ARTICLE, MAIN) for each in self.open):
-            role = None
-        if tag in _INLINE and role != FURNITURE:
+        if tag in PROSE and not attributes:
+            element = Element(tag, tag)
+        else:
+            element = _describe(tag, attributes, any(each.declared for each in self.open[-_NEAR_ANCESTORS:]))
+        if tag in _INLINE and element.role != FURNITURE:
             return
         depth = min(len(self.open), _DEEPEST)
         while tag not in _INLINE and ((last := self.open[depth - 1].tag) == "p" or last in _CLOSES.get(tag, ())):
             depth -= 1
         self.in_link &= depth == len(self.open)
         self.close_from(depth)
-        self.open[-1].children.append(element := Element(tag, label, role))
+        self.open[-1].children.append(element)
         self.open.append(element)
 
     def end(self, tag: str) -> None:

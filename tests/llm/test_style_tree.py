@@ -35,6 +35,11 @@ TELLING = {
     "table": "<table><tr><td>{links}<tr><td>{links}<p>{other}<td><h1>{title}</h1>{paragraphs}<tr><td>{other}</table>",
     "form": "<form id=whole><nav>{links}</nav><div><h1>{title}</h1>{paragraphs}</div><footer>{other}</footer></form>",
     "unclosed": "<nav><ul><li>{links}<article><h1>{title}</h2>{paragraphs}</article><footer>{other}<a href='/cut",
+    "misnamed": "<nav>{links}</nav><article class='post comments-open'><h1 class=header id=related-work>{title}</h1>"
+    "{paragraphs}</article><aside>{long}</aside>",
+    "teasers": "<article><h1>{title}</h1>{paragraphs}</article><aside><article><h1>{other}</h1></article></aside>",
+    "blog": "<header><h1>Site</h1></header><div class=css-3ad5f><header class=entry-header><h1>{title}</h1></header>"
+    "<div>{paragraphs}</div></div><ol class=comment-list><li><p>{long}</ol>",
     "sections": "<div>{links}</div><div><h1>{title}</h1>{sections}</div><div>{other}</div>",
     "boxes": "<div>{links}</div><div><h1>{title}</h1>{boxes}</div><div>{other}</div>",
 }
