@@ -113,3 +113,30 @@ def test_the_report_accounts_for_every_character(spark, tables):
         doc_id: len(text) for doc_id, text in before.items()
     }
     assert 0.6 < sum((row.text or "") == before[row.doc_id] for row in rows) / len(rows) < 0.95
+
+
+def _shortest_runs(own):
+    """The shortest long enough run of sentences from each sentence and up to each, as their end and start."""
+
+    def is_enough(first, last):
+        size = len(" ".join(own[first:last])) + 1
+        return size >= 160 or (size >= 100 and last - first >= 3)
+
+    ends = range(len(own) + 1)
+    onward = (next(((last, first) for last in ends[first:] if is_enough(first, last)), None) for first in ends)
+    backward = (next(((last, first) for first in ends[last::-1] if is_enough(first, last)), None) for last in ends)
+    return sorted({*onward, *backward} - {None})
+
+
+def test_the_report_cuts_what_a_scan_of_all_runs_in_order_would(spark, tables):
+    texts = {record["doc_id"]: record["text"] or "" for record in read_records(tables, "documents")}
+    seen, expected = set(), []
+    for doc_id in sorted(texts):
+        own, covered = [sentence for sentence, _, _ in SpanRule().split(texts[doc_id])], set()
+        for last, first in _shortest_runs(own):
+            if (run := " ".join(own[first:last])) in seen:
+                covered.update(range(first, last))
+            seen.add(run)
+        expected.append((doc_id, "".join(each for at, each in enumerate(own) if at not in covered).replace(" ", "")))
+    found = queries.repeated_passages(spark, tables).collect()
+    assert_rows([(row.doc_id, "".join((row.text or "").split())) for row in found], expected)
