@@ -36,7 +36,10 @@ def look_up(
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts about groups back to their rows. Null keys match each other, as they do in ``groupBy``."""
+    """Join facts about groups back to their rows. Null keys match each other, as they do in ``groupBy``.
+
+    Without keys all rows are one group, and ``groups`` has at most one row.
+    """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()] or F.lit(True)
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
