@@ -55,6 +55,8 @@ def _components(distinct: DataFrame, texts: DataFrame, hasher: Broadcast, percen
     in_doubt = candidates.join(unsettled, "doc_id")
     elements = sliced_function(hashes_of, "array<bigint>")("text").alias("elements")
     sets = materialize(in_doubt.select("doc_id", "component", elements))
+    if sets.isEmpty():
+        return components
     pairs = set_join.pairs_across_components(set_join.prefix_entries(sets, percent), sets, percent)
     return merge_components(components, _confirmed(pairs, candidates, hasher, percent), "component", "other_component")
 

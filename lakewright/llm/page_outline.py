@@ -154,11 +154,14 @@ class _Pruner:
                 branches[branch.parent].children.append(branch)
         headlines = [each for each in branches if each.tag == "h1" and each.importance >= LEAST_IMPORTANCE]
         beside_headline = {box for each in headlines for box in self._lineage(each)[1:3] if box.place}
+        with_headline = {each.parent for each in headlines}
 
         def appeal(box: Branch) -> float:
             lineage = self._lineage(box)
-            signs = any(each.role in (ARTICLE, MAIN) for each in lineage), not beside_headline.isdisjoint(lineage[:2])
-            return (box.held_information + box.held_chars / 10) * DECLARED_BONUS ** sum(signs)
+            is_declared = any(each.role in (ARTICLE, MAIN) for each in lineage)
+            nearness = (not beside_headline.isdisjoint(lineage[:2])) + (box.place in with_headline) / 2
+            # Length alone counts a little, so that a site with a single article in many versions still has a core.
+            return (box.held_information + box.held_chars / 10) * DECLARED_BONUS ** (is_declared + nearness)
 
         self.core = max((each for each in branches if each.role != FURNITURE), key=appeal)
         self.least = LEAST_IMPORTANCE * self.core.held_information / max(self.core.held_chars, 1e-9)
@@ -198,8 +201,10 @@ class _Pruner:
                 stays = False
             elif in_article or in_prose:
                 stays = True
+            elif on_spine:
+                stays = self._continues_article(child, branch)
             else:
-                stays = self._continues_article(child, branch) if on_spine else branch not in self.to_headline
+                stays = child.tag in PROSE or branch not in self.to_headline
             if stays:
                 yield from self.kept(child, in_article, in_prose)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.components import with_component
 from lakewright.operators.aggregates import first_per_key
 from lakewright.operators.joins import look_up
+from lakewright.operators.layout import measured
 from lakewright.sources.workspace import materialize
 
 SIMILARITY_PERCENT = 75
@@ -42,7 +43,7 @@ def with_pivots(entries: DataFrame) -> DataFrame:
     members = materialize(look_up(entries, shared, ["bucket"]).select(*entries.columns, company.alias("company")))
     pivots = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "doc_id", "size")).alias("best"))
     pivot = F.col("best.doc_id").alias("pivot"), F.col("best.size").alias("pivot_size")
-    return materialize(look_up(members, pivots, ["bucket"]).select(*entries.columns, *pivot))
+    return materialize(look_up(members, measured(pivots), ["bucket"]).select(*entries.columns, *pivot))
 
 
 def pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -57,7 +58,7 @@ def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     others = members.where(F.col("doc_id") != F.col("pivot")).drop("pivot", "pivot_size")
     labelled = with_component(others, components)
     mixed = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return look_up(labelled, mixed.select("bucket"), ["bucket"], keys_from=others)
+    return look_up(labelled, measured(mixed.select("bucket")), ["bucket"], keys_from=others)
 
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -73,7 +74,7 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
     )
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
-    ranked = look_up(elements, holders.dropna(), ["bucket"]).withColumn("rest", place)
+    ranked = look_up(elements, measured(holders.dropna()), ["bucket"]).withColumn("rest", place)
     in_reach = is_similar(F.col("rest"), F.col("size"), F.greatest("rest", "least_size"), percent)
     return materialize(ranked.where(in_reach).select(*elements.columns, "rest"))
 

@@ -40,6 +40,7 @@ TELLING = {
     "teasers": "<article><h1>{title}</h1>{paragraphs}</article><aside><article><h1>{other}</h1></article></aside>",
     "blog": "<header><h1>Site</h1></header><div class=css-3ad5f><header class=entry-header><h1>{title}</h1></header>"
     "<div>{paragraphs}</div></div><ol class=comment-list><li><p>{long}</ol>",
+    "discussed": "<div><div><h1>{title}</h1>{paragraphs}</div><div>" + "<p>{other}</p>" * 9 + "</div></div>",
     "sections": "<div>{links}</div><div><h1>{title}</h1>{sections}</div><div>{other}</div>",
     "boxes": "<div>{links}</div><div><h1>{title}</h1>{boxes}</div><div>{other}</div>",
 }
