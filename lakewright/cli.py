@@ -210,8 +210,8 @@ def _versions(spark: SparkSession, arguments: Arguments) -> None:
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Store a table's rows with the predictions of a registered version."""
     rows, registered = _table(spark, arguments.table), RegisteredModel(spark, arguments.registry, arguments.model)
-    is_table = "loads" in registered.versions.get(arguments.version).facts
-    load = category_vectors.load_vector_model if is_table else pipelines.load_pipeline
+    has_vectors = "categories" in registered.versions.get(arguments.version).facts
+    load = category_vectors.load_vector_model if has_vectors else pipelines.load_pipeline
     store(pipelines.score_rows(rows, registered, arguments.version, load), arguments.output)
 
 

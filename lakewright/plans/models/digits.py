@@ -46,7 +46,7 @@ class NetworkParameters:
 DEFAULT_PARAMETERS = NetworkParameters()
 
 
-def _digits(objects: DataFrame, split: str, image_format: ImageFormat, normalized: bool = True) -> DataFrame:
+def digit_images(objects: DataFrame, split: str, image_format: ImageFormat, normalized: bool = True) -> DataFrame:
     """object_name, label and pixels of one split's decodable images."""
     images = spread(labelled_images(objects.where(F.col("object_name").startswith(f"{split}/")), 1, image_format))
     raw_pixels = grey_pixels(F.col("content"), SIDE, SIDE, image_format=image_format)
@@ -55,7 +55,8 @@ def _digits(objects: DataFrame, split: str, image_format: ImageFormat, normalize
 
 
 def _examples(objects: DataFrame, split: str, image_format: ImageFormat) -> DataFrame:
-    return _digits(objects, split, image_format).withColumn("features", array_to_vector(F.col("pixels"))).drop("pixels")
+    images = digit_images(objects, split, image_format)
+    return images.withColumn("features", array_to_vector(F.col("pixels"))).drop("pixels")
 
 
 def train_network(
@@ -142,5 +143,5 @@ def classifier_evaluation(
 ) -> DataFrame:
     """Counts, recall and F1 per digit on the test images, with accuracy and weighted F1 under a null label."""
     objects = bucket_objects(spark, source, "digits", f"*{image_format.extension}")
-    train, test = (_digits(objects, split, image_format, normalized=False) for split in ("train", "test"))
+    train, test = (digit_images(objects, split, image_format, normalized=False) for split in ("train", "test"))
     return classification_report(classifier(train, test))
