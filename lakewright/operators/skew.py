@@ -41,6 +41,11 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.salts - 1))
 
 
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # PySpark ignores a seed that is given by name unless the fraction is too.
+    return rows.select(*keys).sample(fraction=SAMPLED_SHARE, seed=0)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> HotKeys | None:
     """The keys with more than ``task_rows`` rows, if there are any, each with as many salts as it fills tasks.
 
@@ -48,7 +53,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int | None =
     """
     sampled_per_task = (task_rows or HOT_KEY_ROWS) * SAMPLED_SHARE
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    counts = _sampled_keys(rows, keys).groupBy(key_hash).count()
     hottest = dict(counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).take(MOST_HOT_KEYS))
     if not hottest:
         return None
@@ -62,5 +67,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int | None =
 def hot_key_table(rows: DataFrame, keys: Sequence[str], salts: str, task_rows: int | None = None) -> DataFrame:
     """Hot keys as a table of at most ``MOST_HOT_KEYS`` rows, for joins that need the very keys and not their hashes."""
     needed = F.ceil(F.count("*") / ((task_rows or HOT_KEY_ROWS) * SAMPLED_SHARE)).cast("int")
-    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(needed.alias(salts))
+    counts = _sampled_keys(rows, keys).groupBy(*keys).agg(needed.alias(salts))
     return counts.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(MOST_HOT_KEYS)
