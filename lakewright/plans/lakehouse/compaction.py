@@ -11,7 +11,7 @@ run, so a second run always finds nothing to do.
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from lakewright.operators.python_stages import flat_map_rows
 from lakewright.session import batched_listing, empty_frame, in_parallel
 from lakewright.sources import files
 from lakewright.sources.catalog import Namespace
-from lakewright.sources.commits import CommittedTable, is_live_file
+from lakewright.sources.commits import LOAD_NAME, CommittedTable, is_live_file
 from lakewright.sources.objects import ObjectFolder
 from lakewright.sources.scanned_files import file_folder, files_behind
 from lakewright.sources.workspace import materialize
@@ -98,23 +98,17 @@ def _list_files(table: CommittedTable, facts: dict, scans: Sequence[DataFrame])
     keys = facts["partition_by"]
     no_files = empty_frame(table.spark, StructType.fromJson(facts["schema"]))
     listing = no_files.select(*keys, F.lit("").alias("load"), F.lit("").alias("partition"), F.expr("0L AS length"))
-    if len(scans) < len(facts["loads"]):
-        load = F.substring_index(file_folder(), "/", -1)
-        return listing.union(files_behind(scans[0]).select(load, F.lit(""), "_metadata.file_size"))
-    for scan, (load, merged_below) in zip(scans, facts["loads"].items()):
-        live = files_behind(scan).where(is_live_file(load, merged_below))
-        listing = listing.union(live.select(*keys, F.lit(load), file_folder(load), "_metadata.file_size"))
+    filters = [is_live_file(load, merged) for load, merged in facts["loads"].items() if merged]
+    place = [F.regexp_extract("_metadata.file_path", f".*/({LOAD_NAME.pattern})/(.*/|)", group) for group in (1, 2)]
+    for scan, is_live in zip_longest(reversed(scans), reversed(filters), fillvalue=F.lit(True)):
+        listing = listing.union(files_behind(scan).where(is_live).select(*keys, *place, "_metadata.file_size"))
     return listing
 
 
-def _scans(table: CommittedTable, facts: dict) -> list[DataFrame]:
-    return table.scans(facts) if facts["loads"] else []
-
-
 def file_statistics(table: CommittedTable) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each partition."""
     facts = table.get().facts
-    return _per_partition(_list_files(table, facts, _scans(table, facts)), facts["partition_by"])
+    return _per_partition(_list_files(table, facts, table.scans(facts)), facts["partition_by"])
 
 
 def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -123,7 +117,7 @@ def compact(table: CommittedTable, target_bytes: int = TARGET_FILE_BYTES, sort_b
     Larger files stay in use. One commit switches the table over, so a stop at any point leaves it as it was.
     """
     facts = table.get().facts
-    keys, scans = facts["partition_by"], _scans(table, facts)
+    keys, scans = facts["partition_by"], table.scans(facts)
     listing = materialize(_list_files(table, facts, scans))
     plan = merge_plan(listing, keys, target_bytes)
     if most_new_files := _most_new_files(plan):

@@ -27,7 +27,7 @@ from lakewright.session import batched_listing, empty_frame
 from lakewright.sources import files
 from lakewright.sources.scanned_files import is_in_folders
 
-_LOAD_NAME = re.compile("load_[0-9a-f]{12}")
+LOAD_NAME = re.compile("load_[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class CommitLog:
         last = self.count()
         recent = map(self.get, range(max(1, last - keep + 1), last + 1))
         needed = {name for commit in recent for name in (commit.name, *commit.facts.get("loads", ()))}
-        written = filter(_LOAD_NAME.fullmatch, files.list_names(self.spark, self.root))
+        written = filter(LOAD_NAME.fullmatch, files.list_names(self.spark, self.root))
         return [f"{self.root}/{name}" for name in written if name not in needed]
 
     @contextmanager
@@ -164,13 +164,17 @@ class CommittedTable(CommitLog):
         return reduce(DataFrame.unionByName, self.scans(facts)).select(*schema.names)
 
     def scans(self, facts: dict[str, Any]) -> list[DataFrame]:
-        """The file scans behind a commit. Partitioned loads each have their own tree of folders and their own scan."""
-        reader = self.spark.read.schema(StructType.fromJson(facts["schema"]))
-        loads = facts["loads"]
+        """The file scans behind a commit: one for all whole loads, then one for each that is partly compacted."""
+        # Without this option, Spark refuses partition folders that lie under different roots.
+        options = {"ignoreInvalidPartitionPaths": True}
+        reader = self.spark.read.schema(StructType.fromJson(facts["schema"])).options(**options)
+        whole = [f"{self.root}/{load}" for load, merged in facts["loads"].items() if not merged]
         with batched_listing(self.spark):
-            if not facts["partition_by"] and not any(loads.values()):
-                return [reader.parquet(*(f"{self.root}/{load}" for load in loads))]
-            return [reader.parquet(f"{self.root}/{load}").where(is_live_file(load, loads[load])) for load in loads]
+            scans = [reader.parquet(*whole)] if whole else []
+            for load, merged in facts["loads"].items():
+                if merged:
+                    scans.append(reader.parquet(f"{self.root}/{load}").where(is_live_file(load, merged)))
+        return scans
 
     def history(self) -> DataFrame:
         """One row per commit: commit_no, operation, added_rows and total_rows."""

@@ -15,7 +15,7 @@ from lakewright.sources.catalog import Namespace
 from lakewright.sources.commits import CommittedTable, store
 from lakewright.sources.tables import stream_table
 from lakewright.streaming.sinks import StreamRun, wait_for
-from tests.support import add_file, assert_rows, stopping_at
+from tests.support import add_file, assert_rows, physical_plan, stopping_at
 
 AWKWARD_PARTITIONS = ["007", "a b/c=%3A:é", None]
 
@@ -37,6 +37,16 @@ def test_compaction_rewrites_only_the_fragmented_partitions(spark, tmp_path):
         assert len(table.get().facts["loads"]) == 2
 
 
+def test_many_appends_to_a_partitioned_table_are_one_pruned_scan(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path))
+    for number in range(3):
+        rows = [(number, part) for part in AWKWARD_PARTITIONS]
+        table.append(small_frame(spark, rows, "id int, part string"), ["part"])
+    some = table.read().where("part = '007'")
+    assert_rows(some, [(number, "007") for number in range(3)])
+    assert physical_plan(some).count("PartitionFilters") == 1 and table.read().count() == 9
+
+
 def test_a_larger_target_merges_what_a_smaller_one_left(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path))
     table.append(spark.range(30_000, numPartitions=20).select(F.xxhash64("id").alias("x")))
