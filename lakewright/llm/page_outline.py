@@ -179,15 +179,25 @@ class _Pruner:
             lineage.append(self.branches[lineage[-1].parent])
         return lineage
 
+    def _is_frame(self, box: Branch) -> bool:
+        """Whether a box is the whole page or holds parts of the template."""
+        return not box.place or any(each.importance < self.least for each in box.children if each.size)
+
     def _continues_article(self, child: Branch, parent: Branch) -> bool:
         """Whether a branch off the spine is more of the article, where no markup says how far that reaches."""
         if child.tag in PROSE and (parent is self.core or not self.article):
             return child.tag != "table" or parent is self.core
         if parent is self.core:
             return 2 * child.importance * child.size >= self.core.held_information
-        is_frame = not parent.place or any(each.importance < self.least for each in parent.children if each.size)
+        if self.article:
+            return False
+        # Comments and the like never come before the article, so less is asked of what lies there.
+        least_share = 1 / 6 if child.place < self.core.place else 1 / 3
+        is_ample = child.held_information >= least_share * self.core.held_information
+        if parent.place and is_ample and child.children and not self._is_frame(child):
+            return True
         is_alike = child.label == self.spine[self.spine.index(parent) - 1].label
-        return is_alike and not self.article and not (is_frame and child.label in _BARE_BOXES)
+        return is_alike and not (child.label in _BARE_BOXES and self._is_frame(parent))
 
     def kept(self, branch: Branch, in_article: bool = False, in_prose: bool = False) -> Iterator[int]:
         """The places of a branch and of all below it that stay. A list or table stays or goes as a whole."""

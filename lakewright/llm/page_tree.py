@@ -19,6 +19,7 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 PROSE = HEADINGS | {LOOSE_TEXT, *"p ul ol li dl dt dd blockquote pre figure table".split()}
 
 # The open elements that a start tag closes, besides a paragraph.
@@ -34,12 +35,12 @@ _CLOSES = {
 # The tags, and the words in a class, id or role, by which authors say that an element is not the article.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
-    "header masthead topbar banner footer contentinfo copyright "
-    "sidebar aside complementary widget related recommended share sharing social "
-    "notice cookie cookies consent gdpr popup modal dialog alert newsletter subscribe signup login "
+    "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar "
+    "header masthead topbar banner footer foot contentinfo copyright "
+    "sidebar side rail aside complementary widget related recommended share sharing social "
+    "notice cookie cookies consent gdpr popup overlay modal dialog alert newsletter subscribe signup login "
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo "
-    "comment comments reply replies respond discussion".split()
+    "comment comments reply replies respond discussion feedback".split()
 )
 # The words that make a header that of the article and not that of the page.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -94,7 +95,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> Element:
 
 class _Builder:
     def __init__(self):
-        self.open = [Element("body", "body")]
+        self.open, self.title = [Element("body", "body")], ""
         self.pieces, self.linked, self.in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -116,6 +117,8 @@ class _Builder:
             if len(element.children) == 1 and element.children[0].tag == LOOSE_TEXT:
                 only = element.children.pop()
                 element.text, element.linked = only.text, only.linked
+                if element.tag in _SUBHEADINGS and element.text in self.title and 2 * len(only.text) > len(self.title):
+                    element.tag, element.label = "h1", f"{element.label} headline"
 
     def start(self, tag: str, attributes: str) -> None:
         self.in_link |= tag == "a" and "href" in attributes.lower()
@@ -147,12 +150,14 @@ class _Builder:
 def parse_page(page: str) -> tuple[Element, str]:
     """A page's body and its title. Texts have their references decoded and their white space reduced to one space.
 
-    Elements nested more than 256 deep become siblings, and keep their text.
+    A heading that makes up most of the title is an ``h1`` whatever its level. Elements nested more than 256 deep become
+    siblings, and keep their text.
     """
-    builder, title, unseen = _Builder(), "", None
+    builder, unseen = _Builder(), None
     for text, name, attributes in scan_tags(page):
         if unseen:
-            title = title or (text if unseen == "title" else "")
+            if unseen == "title" and not builder.title:
+                builder.title = " ".join(html.unescape(text).split())
             unseen = None if name in (f"/{unseen}", "/head", "body", "/form") else unseen
             continue
         if text:
@@ -165,4 +170,4 @@ def parse_page(page: str) -> tuple[Element, str]:
         elif tag[:1].isalpha() and tag not in _VOID and tag not in ("html", "head", "body"):
             builder.start(tag, attributes) if tag == name else builder.end(tag)
     builder.close_from(1)
-    return builder.open[0], title
+    return builder.open[0], builder.title

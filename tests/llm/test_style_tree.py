@@ -41,6 +41,9 @@ TELLING = {
     "blog": "<header><h1>Site</h1></header><div class=css-3ad5f><header class=entry-header><h1>{title}</h1></header>"
     "<div>{paragraphs}</div></div><ol class=comment-list><li><p>{long}</ol>",
     "discussed": "<div><div><h1>{title}</h1>{paragraphs}</div><div>" + "<p>{other}</p>" * 9 + "</div></div>",
+    "interrupted": "<div><h1>{title}</h1><div class=k1>{opening}</div><div class=k2>{other}</div>"
+    "<div class=k3>{rest}</div><div class=k4><div><p>{other}</p></div><div><p>{other}</p></div></div></div>",
+    "second level": "<div><h1>Site</h1></div><div><h2>{title}</h2><div class=k1>{paragraphs}</div></div>",
     "sections": "<div>{links}</div><div><h1>{title}</h1>{sections}</div><div>{other}</div>",
     "boxes": "<div>{links}</div><div><h1>{title}</h1>{boxes}</div><div>{other}</div>",
 }
@@ -58,6 +61,8 @@ def _page(template: str, seed: int, article_seed: int | None = None) -> tuple[st
     other, *long = sentences(seed + 5000, 30)
     wrapped = {"paragraphs": "<p>{}</p>", "sections": "<section><p>{}</p></section>", "boxes": "<div>{}</div>"}
     parts = {name: "\n".join(map(around.format, paragraphs)) for name, around in wrapped.items()}
+    opening, _, rest = parts["paragraphs"].partition("\n")
+    parts |= {"opening": opening, "rest": rest}
     links = " | ".join(f"<a href='/{word}'>{word}</a>" for word in long[0].split())
     body = template.format(title=title, other=other, long=" ".join(long), links=links, notice=NOTICE, **parts)
     head = f"<head><title>{title}</title><style>p{{}}</style><script>x = '<p>'</script></head>"
