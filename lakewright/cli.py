@@ -192,7 +192,7 @@ def _fit(spark: SparkSession, arguments: Arguments) -> None:
     """Fit a regression model to a table's rows, and register it as the next version of its name."""
     rows, registered = _table(spark, arguments.table), RegisteredModel(spark, arguments.registry, arguments.model)
     recipe = pipelines.Recipe(arguments.target, arguments.numbers, arguments.categories)
-    rows = rows.withColumn("split", F.expr(arguments.split))
+    rows = rows.withColumn("split", F.expr(arguments.split or ("split" if "split" in rows.columns else "'train'")))
     if arguments.kind == "linear":
         fitted = pipelines.fit_pipeline(rows.where(F.col("split") == "train"), recipe)
         print("version", pipelines.register_pipeline(registered, fitted, recipe))
@@ -393,7 +393,7 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("kind", choices=["linear", "vectors"], help="least squares, or a factorisation machine")
     each.add_argument("--numbers", nargs="+", default=[], metavar="COLUMN")
     each.add_argument("--categories", nargs="+", default=[], metavar="COLUMN")
-    each.add_argument("--split", default="'train'", help="SQL that gives train, validation or anything else for a row")
+    each.add_argument("--split", help="SQL for a row's split, such as train (default: the column split, or else train)")
     each.add_argument("--epochs", type=int, default=Training.epochs)
     each.add_argument("--learning-rate", type=float, default=Training.learning_rate)
     each.add_argument("--vector-size", type=int, default=Training.vector_size)

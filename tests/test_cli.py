@@ -8,6 +8,7 @@ import pytest
 
 from lakewright.cli import main
 from lakewright.plans.retail.sales import class_revenue_share
+from lakewright.plans.models.registry import RegisteredModel
 from lakewright.sources.commits import CommittedTable, read_stored
 from lakewright.sources.files import unique_name
 from lakewright.sources.schemas import RETAIL_SCHEMAS
@@ -188,3 +189,21 @@ def test_diff_and_lifecycle_take_stored_and_catalog_tables(spark, tiny, tmp_path
     assert_rows(read_stored(spark, f"{tmp_path}/diff").select("change", "old_days", "new_days"), [("changed", 0, 1)])
     assert lakewright("lifecycle", "--as-of=2999-01-01", source=tiny, rules=versions["old"], output=tmp_path) == 0
     assert_rows(read_stored(spark, str(tmp_path)).where("action = 'expire'").select("bucket").distinct(), [("frames",)])
+
+
+def test_pictures_are_loaded_from_any_folder(spark, tiny, tmp_path):
+    frames = read_records(tiny, "bucket_objects", bucket="frames")
+    (tmp_path / "in" / "label").mkdir(parents=True)
+    for number, frame in enumerate(frames):
+        (tmp_path / "in" / "label" / f"{number}.png").write_bytes(frame["content"] or b"")
+    assert lakewright("pictures", folder=tmp_path / "in", output=tmp_path) == 0
+    loaded = read_stored(spark, f"{tmp_path}/tensors").where("NOT refused").count()
+    assert loaded and loaded + read_stored(spark, f"{tmp_path}/quarantine").count() == len(frames)
+
+
+def test_vectors_are_fitted_to_a_stored_panel_by_its_own_splits(spark, tiny, tmp_path):
+    assert lakewright("run", "county_panel_features", source=tiny, save=tmp_path / "panel") == 0
+    options = {"table": tmp_path / "panel", "registry": tmp_path, "model": "density", "epochs": 1}
+    assert lakewright("fit", "vectors", target="density", categories="cfips", **options) == 0
+    (epoch,) = RegisteredModel(spark, str(tmp_path), "density").versions.get().facts["history"]
+    assert epoch["validation_mae"] > 0
