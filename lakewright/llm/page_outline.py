@@ -220,7 +220,10 @@ class _Pruner:
 
 
 def important_places(branches: Sequence[Branch]) -> list[int]:
-    """The places of a layout's nodes that are left when its branches of low importance are removed."""
+    """The places of a layout's nodes that are left when its branches of low importance are removed.
+
+    None is left of a page that has no declared article and no headline, and whose best box is links or template text.
+    """
     pruner = _Pruner(branches)
     is_template = pruner.least < LEAST_IMPORTANCE / 10 and not pruner.article and not pruner.to_headline
     return [] if is_template else sorted(pruner.kept(pruner.trunk))
