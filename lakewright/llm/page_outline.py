@@ -51,9 +51,9 @@ def _acquit_wrappers(body: Element) -> None:
     """Take the mark of furniture off an element that holds the article, such as a form around the whole page."""
     suspects = []
 
-    def survey(element: Element) -> tuple[int, bool, bool]:
+    def measure(element: Element) -> tuple[int, bool, bool]:
         chars, has_headline, has_article = len(element.text) - element.linked, element.tag == "h1", False
-        for more, headline, article in map(survey, element.children):
+        for more, headline, article in map(measure, element.children):
             chars, has_headline, has_article = chars + more, has_headline or headline, has_article or article
         has_article = has_article or element.declared == MAIN or (element.declared == ARTICLE and has_headline)
         if element.role == FURNITURE and (has_article or (has_headline and element.tag in _WRAPPERS)):
@@ -63,7 +63,7 @@ def _acquit_wrappers(body: Element) -> None:
     def shows_article(element: Element) -> bool:
         return element.role != FURNITURE and (bool(element.declared) or any(map(shows_article, element.children)))
 
-    all_chars = survey(body)[0]
+    all_chars = measure(body)[0]
     lacks_article = bool(suspects) and not shows_article(body)
     for element, chars, has_article in suspects:
         if (has_article and lacks_article) or 2 * chars > all_chars:
