@@ -48,7 +48,7 @@ class Cells:
     first_block: np.ndarray
     last_block: np.ndarray
 
-    def survey(self, queries: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def measure(self, queries: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query and cell, the squared distance of the centroid and the alignment for a squared distance bound."""
         distances, error = _rough_distances(queries, self.centroids)
         distances = np.maximum(distances, 0)
@@ -61,7 +61,7 @@ class Cells:
         """For each query, the ``most`` nearest unprobed cells within reach, as ``cells`` per ``block``."""
         routes = []
         for some in _in_chunks(np.arange(len(queries)), len(self.centroids)):
-            distances, alignment = self.survey(queries[some], bounds[some])
+            distances, alignment = self.measure(queries[some], bounds[some])
             done = probed.take(some)
             distances[(alignment > reach) | (self.last_block < self.first_block)] = np.inf
             distances[pc.list_parent_indices(done).to_numpy(), done.flatten().to_numpy()] = np.inf

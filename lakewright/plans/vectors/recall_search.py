@@ -147,7 +147,7 @@ def _needs(queries: DataFrame, vectors: DataFrame, cells: Cells, k: int, exclude
     if not len(sample) or len(hits) < k * len(sample):
         return np.empty((0, k))
     cell, bound = (hits[name].to_numpy().reshape(-1, k) for name in ("cell", "bound"))
-    distances, alignment = cells.survey(to_matrix(sample["embedding"]), bound[:, 0])
+    distances, alignment = cells.measure(to_matrix(sample["embedding"]), bound[:, 0])
     np.put_along_axis(alignment, np.argsort(distances, axis=1)[:, :FIRST_CELLS], -1.0, axis=1)
     return np.take_along_axis(alignment, cell, axis=1)
 

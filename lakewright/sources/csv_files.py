@@ -47,7 +47,7 @@ class CsvFormat:
         gap = literal_pattern(self.separator)
         if not self.quoted:
             return F.split(line, gap)
-        field = rf'\G("(?:[^"]++|"")*+"|(?!")[^{gap}]*+){gap}'
+        field = rf'\G((?:"[^"]*+")++|(?!")[^{gap}]*+){gap}'
         return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
 
     def _text(self, field: Column) -> Column:
@@ -74,10 +74,10 @@ class CsvFormat:
 
 
 def scan_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", streaming: bool = False) -> DataFrame:
-    """The lines of the matching files under a folder, each with its ``object_name`` and the ``block`` it starts in."""
+    """The lines of the matching files under a folder, each with its ``file`` and the ``block`` it starts in."""
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        path_below(spark, folder).alias("object_name"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.is_valid_utf8("value").alias("is_text"),
         without_suffix(F.make_valid_utf8("value"), "\r").alias("line"),
@@ -89,19 +89,20 @@ def parse_in_order(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     return csv_format.parse(lines.withColumn("row", F.monotonically_increasing_id()))
 
 
-def sort_out(parsed: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame, DataFrame]:
+def sort_out(parsed: DataFrame, folder: str, csv_format: CsvFormat) -> tuple[DataFrame, DataFrame]:
     """The good data lines as object_name, line_no from 1 and ``record``, and the others as in ``REJECTS_SCHEMA``.
 
     One count per block tells each block where its numbers start, so the lines themselves need no sorting.
     """
-    blocks = parsed.groupBy("object_name", "block").agg(
+    blocks = parsed.groupBy("file", "block").agg(
         F.min("row").alias("first_row"), F.count("*").alias("lines"), F.bool_and("is_text").alias("is_text")
     )
-    file = Window.partitionBy("object_name")
+    file = Window.partitionBy("file")
     shift = F.sum("lines").over(file.orderBy("block")) - F.col("lines") - F.col("first_row") + 1
     is_spoiled = F.lit(csv_format.all_or_nothing) & ~F.bool_and("is_text").over(file)
-    starts = materialize(blocks.select("object_name", "block", shift.alias("shift"), is_spoiled.alias("is_spoiled")))
-    numbered = parsed.join(starts, ["object_name", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
+    name = path_below(parsed.sparkSession, folder, "file").alias("object_name")
+    starts = materialize(blocks.select("file", "block", name, shift.alias("shift"), is_spoiled.alias("is_spoiled")))
+    numbered = parsed.join(starts, ["file", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
 
     data = numbered.where(~F.col("is_spoiled") & (F.col("line_no") > int(csv_format.header)))
     spoiled = starts.where("is_spoiled AND block = 0").select("object_name", F.lit(_NOT_TEXT).alias("reason"))
@@ -114,5 +115,6 @@ def read_csv(
     spark: SparkSession, folder: str, csv_format: CsvFormat, pattern: str = "*.csv"
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of a folder's files, and their rejected lines. The files are read once."""
-    records, rejects = sort_out(materialize(parse_in_order(scan_lines(spark, folder, pattern), csv_format)), csv_format)
+    parsed = materialize(parse_in_order(scan_lines(spark, folder, pattern), csv_format))
+    records, rejects = sort_out(parsed, folder, csv_format)
     return records.select("record.*"), rejects

@@ -41,10 +41,10 @@ def is_in_folders(folders: Collection[str], below: str | None = None) -> Column:
     return F.expr(f"binary({_folder(below)}) IN ({', '.join(map(_bytes_literal, folders))})")
 
 
-def path_below(spark: SparkSession, root: str) -> Column:
+def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The file's plain path from the folder that is being scanned."""
     root_path = unquote(urlsplit(files.as_uri(spark, root)).path).rstrip("/")
-    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^:/]++:(?://[^/]*+)?", ""))
+    path = percent_decode(F.regexp_replace(uri, r"\A[^:/]++:(?://[^/]*+)?", ""))
     return F.substr(path, F.lit(len(root_path) + 2))
 
 

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from lakewright.sources.catalog import Namespace
+from lakewright.sources.catalog import Namespace, as_schema
 from lakewright.sources.csv_files import REJECTS_SCHEMA, CsvFormat, parse_in_order, scan_lines, sort_out
 from lakewright.sources.delimited import CsvLayout
 from lakewright.sources.objects import read_objects
@@ -31,13 +32,13 @@ def start_typed_csv_load(
     ``origin`` may name ``object_name`` and ``line_no``, which then precede the record's columns.
     """
     lines, checkpoint = scan_lines(namespace.spark, folder, streaming=True), run.checkpoint_of(table)
-    columns = csv_format.parse(lines).withColumn("line_no", F.col("block")).select(*origin, "record.*").schema
+    columns = StructType([*(as_schema(REJECTS_SCHEMA)[name] for name in origin), *as_schema(csv_format.schema)])
     loaded = TableSink(namespace, table, columns, checkpoint)
     quarantine = TableSink(namespace, f"{table}_quarantine", REJECTS_SCHEMA, checkpoint)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(parse_in_order(batch, csv_format)) as parsed:
-            records, rejects = sort_out(parsed, csv_format)
+            records, rejects = sort_out(parsed, folder, csv_format)
             loaded.append(records.select(*origin, "record.*"), batch_no)
             quarantine.append(rejects, batch_no)
 

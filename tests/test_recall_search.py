@@ -31,8 +31,8 @@ def test_no_cell_with_a_vector_in_range_has_an_alignment_above_one():
         queries, radii = np.vstack([queries, vectors, centroid]), np.linalg.norm(vectors - centroid, axis=1)
         cell = Cells(centroid, radii.min(keepdims=True), radii.max(keepdims=True), np.zeros(1), np.zeros(1))
         nearest = ((queries[:, None] - vectors) ** 2).sum(axis=2).min(axis=1)
-        assert cell.survey(queries, nearest)[1].max() <= 1
-        assert cell.survey(queries + 100, nearest)[1].min() > 1
+        assert cell.measure(queries, nearest)[1].max() <= 1
+        assert cell.measure(queries + 100, nearest)[1].min() > 1
 
 
 def test_a_sample_promises_no_more_than_it_can_show():
