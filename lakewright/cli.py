@@ -327,7 +327,8 @@ def _stream_csv(spark: SparkSession, arguments: Arguments) -> None:
     """Load the CSV files that are dropped into a folder into a table."""
     target = *_table_sink(spark, arguments), _stream_run(arguments)
     if arguments.schema:
-        wait_for(start_typed_csv_load(arguments.source, CsvFormat(arguments.schema, arguments.separator), *target))
+        csv_format = CsvFormat(arguments.schema, arguments.separator, line_breaks=arguments.line_breaks)
+        wait_for(start_typed_csv_load(arguments.source, csv_format, *target))
     else:
         layout = CsvLayout(dict.fromkeys(arguments.columns.split(","), "string"))
         wait_for(start_csv_load(arguments.source, layout, *target))
@@ -428,6 +429,7 @@ def _parser() -> argparse.ArgumentParser:
     columns.add_argument("--schema", help="the typed columns of quoted files, such as 'id bigint, note string'")
     columns.add_argument("--columns", help="the names, separated by commas, of unquoted columns to land as text")
     each.add_argument("--separator", default=",", help="with --schema, the character between fields")
+    each.add_argument("--line-breaks", action="store_true", help="with --schema, quoted fields may span lines")
     return parser
 
 

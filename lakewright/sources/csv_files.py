@@ -1,8 +1,8 @@
 """CSV files of any size, with every line accounted for.
 
 Spark splits the files into blocks, and expressions take each line apart. Unlike with Spark's own CSV reader, no line is
-skipped for being blank, no value is bent to fit its type, and a rejected line keeps its text and its number. A record
-cannot span lines, since a task that starts in the middle of a file could not tell where it begins.
+skipped for being blank, no value is bent to fit its type, and a rejected line keeps its text and its number. Files
+whose quoted fields hold line breaks are split too, at the cost of a shuffle; see ``csv_records``.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from lakewright.functions.evaluation import once
 from lakewright.functions.numbers import first_match
 from lakewright.functions.parsing import parse_exactly
 from lakewright.functions.text import empty_to_null, literal_pattern, without_suffix
+from lakewright.sources.csv_records import join_broken_records
 from lakewright.sources.scanned_files import path_below
 from lakewright.sources.tables import FILE_STREAM_OPTIONS
 from lakewright.sources.workspace import materialize
@@ -30,6 +31,9 @@ class CsvFormat:
 
     A ``quoted`` field is in double quotes, with inner ones doubled; backslashes are ordinary. An empty field is null,
     and a quoted empty one is empty text. With ``all_or_nothing``, a byte that is not UTF-8 rejects its whole file.
+
+    With ``line_breaks``, a quoted field may span lines and keeps their ends as they are. Its record has the number of
+    its first line. If such a record has over ``most_record_bytes``, each of its lines is rejected for that reason.
     """
 
     schema: str
@@ -37,25 +41,41 @@ class CsvFormat:
     quoted: bool = True
     header: bool = True
     all_or_nothing: bool = False
+    line_breaks: bool = False
+    most_record_bytes: int = 16 * 2**20
 
     def __post_init__(self):
         if len(self.separator) != 1 or self.separator in '"\r\n':
             raise ValueError(f"{self.separator!r} cannot separate fields")
+        if self.line_breaks and not self.quoted:
+            raise ValueError("only quoted fields can hold line breaks")
+
+    @property
+    def _field(self) -> str:
+        """Matches a field, as its only group, and the separator after it."""
+        gap = literal_pattern(self.separator)
+        return rf'((?:"[^"]*+")++|(?!")[^{gap}]*+){gap}'
+
+    @property
+    def open_line(self) -> str:
+        """Matches a line whose last field opens a quote and does not close it."""
+        return rf'\A(?:{self._field})*+(?:"[^"]*+")*+"[^"]*+\z'
 
     def _fields(self, line: Column) -> Column:
         """The fields with their quotes, up to the first that is quoted wrongly."""
-        gap = literal_pattern(self.separator)
         if not self.quoted:
-            return F.split(line, gap)
-        field = rf'\G((?:"[^"]*+")++|(?!")[^{gap}]*+){gap}'
-        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
+            return F.split(line, literal_pattern(self.separator))
+        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(rf"\G{self._field}"), 1)
 
     def _text(self, field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(F.lit(self.quoted) & field.startswith('"'), inner).otherwise(empty_to_null(field))
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add each ``line``'s typed ``record``, or a ``reason`` to reject it. Only rejected lines keep their text."""
+    def parse(self, lines: DataFrame, known_fault: Column | None = None) -> DataFrame:
+        """Add each ``line``'s typed ``record``, or a ``reason`` to reject it. Only rejected lines keep their text.
+
+        Where ``known_fault`` is not null, that is the reason.
+        """
         columns, line = DataType.fromDDL(self.schema), F.col("line")
         fields = [(F.get("fields", place), each.name, each.dataType) for place, each in enumerate(columns)]
         values = (parse_exactly(self._text(field), kind).alias(name) for field, name, kind in fields)
@@ -69,24 +89,30 @@ class CsvFormat:
             ),
         ]
         typed = lines.withColumn("fields", once(self._fields(line))).withColumn("record", once(F.struct(*values)))
-        judged = typed.withColumn("reason", first_match(faults)).drop("fields")
+        judged = typed.withColumn("reason", F.coalesce(F.lit(known_fault), first_match(faults))).drop("fields")
         return judged.withColumn("line", F.when(F.col("reason").isNotNull(), line))
 
 
 def scan_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", streaming: bool = False) -> DataFrame:
-    """The lines of the matching files under a folder, each with its ``file`` and the ``block`` it starts in."""
+    """The lines of the matching files under a folder, with their ``ending``, ``file`` and starting ``block``."""
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.is_valid_utf8("value").alias("is_text"),
         without_suffix(F.make_valid_utf8("value"), "\r").alias("line"),
+        F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("ending"),
     )
 
 
 def parse_in_order(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """The parsed lines of a scan that has not been shuffled, with the ``row`` that ``sort_out`` numbers them by."""
-    return csv_format.parse(lines.withColumn("row", F.monotonically_increasing_id()))
+    numbered = lines.withColumn("row", F.monotonically_increasing_id())
+    if not csv_format.line_breaks:
+        return csv_format.parse(numbered.drop("ending").withColumn("is_absorbed", F.lit(False)))
+    joined = join_broken_records(numbered, csv_format.open_line, csv_format.most_record_bytes)
+    excess = F.when(F.col("is_too_long"), f"record of over {csv_format.most_record_bytes} bytes")
+    return csv_format.parse(joined.drop("ending").withColumn("is_absorbed", F.col("line").isNull()), excess)
 
 
 def sort_out(parsed: DataFrame, folder: str, csv_format: CsvFormat) -> tuple[DataFrame, DataFrame]:
@@ -104,7 +130,7 @@ def sort_out(parsed: DataFrame, folder: str, csv_format: CsvFormat) -> tuple[Dat
     starts = materialize(blocks.select("file", "block", name, shift.alias("shift"), is_spoiled.alias("is_spoiled")))
     numbered = parsed.join(starts, ["file", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
 
-    data = numbered.where(~F.col("is_spoiled") & (F.col("line_no") > int(csv_format.header)))
+    data = numbered.where(~F.col("is_spoiled") & ~F.col("is_absorbed") & (F.col("line_no") > int(csv_format.header)))
     spoiled = starts.where("is_spoiled AND block = 0").select("object_name", F.lit(_NOT_TEXT).alias("reason"))
     rejects = data.where(F.col("reason").isNotNull()).select(*DataType.fromDDL(REJECTS_SCHEMA).names)
     records = data.where(F.col("reason").isNull()).select("object_name", "line_no", "record")

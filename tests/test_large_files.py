@@ -99,6 +99,49 @@ def test_a_loader_that_is_stopped_anywhere_doubles_nothing(spark, tmp_path, name
     assert_rows(quarantined, [(name, number) for name in ("1.csv", "2.csv") for number in short])
 
 
+@pytest.mark.parametrize(("separator", "ending"), [(",", "\r\n"), ("|", "\n")])
+def test_records_span_lines_and_blocks(spark, tmp_path, separator, ending):
+    chance, text, rows, short = random.Random(0), io.StringIO(), [], []
+    writer = csv.writer(text, delimiter=separator, lineterminator=ending, quoting=csv.QUOTE_STRINGS)
+    writer.writerow(["a broken\nheader", "note", "more"])
+    pieces = ["a", "é𝒵", ",", "|", '"', "\n", "\r\n", "\r", '\n7,"x","y"\n']
+    for number in range(1500):
+        note, more = ("".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(2))
+        row = (number, {400: "no quote\n" * 2000, 900: '"\n' * 5000}.get(number, note), more if number % 9 else None)
+        if number % 100 == 7:
+            short.append((text.getvalue().count("\n") + 1, "expected 3 fields"))
+            writer.writerow(row[:2])
+        else:
+            rows.append(row)
+            writer.writerow(row)
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_bytes(text.getvalue().encode())
+    csv_format = CsvFormat("row int, head string, line string", separator, line_breaks=True)
+    with settings(spark, SMALL_BLOCKS):
+        assert scan_lines(spark, str(tmp_path)).select("block").distinct().count() > 10
+        loaded, rejects = read_csv(spark, str(tmp_path), csv_format)
+    assert_rows(loaded, rows * 2)
+    assert_rows(rejects.select("line_no", "reason"), short * 2)
+
+
+def test_stray_and_unclosed_quotes_lose_no_line_of_a_stream(spark, tmp_path, namespace):
+    (drops := tmp_path / "drops").mkdir()
+    (drops / "a.csv").write_bytes(b'1,5" nail\n2,"a\nb"\n3,"torn\n4,"next"\n5,"c\n\nd"\n6,"\n\xff"\n7,"end\nof it')
+    (drops / "b.csv").write_text('8,"never closed\n' + "9,plain\n" * 20)
+    csv_format = CsvFormat("id int, note string", header=False, line_breaks=True, most_record_bytes=100)
+    for _ in range(2):
+        wait_for(start_typed_csv_load(str(drops), csv_format, namespace, "notes", StreamRun.catch_up(str(tmp_path))))
+    assert_rows(namespace.read("notes"), [(1, '5" nail'), (2, "a\nb"), (5, "c\n\nd")])
+    rejected = [
+        ("a.csv", 4, '3,"torn\n4,"next"', "misplaced quote"),
+        ("a.csv", 9, '6,"\n�"', "not UTF-8 text"),
+        ("a.csv", 11, '7,"end\nof it', "misplaced quote"),
+        ("b.csv", 1, '8,"never closed', "record of over 100 bytes"),
+        *(("b.csv", number, "9,plain", "record of over 100 bytes") for number in range(2, 22)),
+    ]
+    assert_rows(namespace.read("notes_quarantine"), rejected)
+
+
 def _encoded(spark, samples: np.ndarray, kind: str, image_type: str) -> bytes:
     """A picture of height by width by channels, as the JVM's own encoder writes it."""
     java = spark._jvm.java
