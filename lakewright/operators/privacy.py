@@ -56,20 +56,27 @@ def mask_cards(document: Column) -> Column:
     """A JSON array of transaction objects, or a lone one, as an array with only the last four characters of each card.
 
     Every other member is copied character for character, whatever its size or precision. A card that is named twice is
-    masked twice, and one that is neither text nor a number becomes null. Any other document gives null.
+    masked twice, and one that is neither text nor a number becomes null. The result is a struct of the masked
+    ``document`` or, for any other input, the ``reason`` why there is none. A reason never quotes the input.
     """
 
     def mask_all(documents: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse, object_hook=lambda _: dict)
 
-        def mask(text: str | None) -> str | None:
+        def mask(text: str | None) -> tuple[str | None, str | None]:
+            if text is None:
+                return None, "no text"
             try:
-                shape = decoder.decode(text or "")
-            except (ValueError, RecursionError):
-                return None
-            are_objects = all(each is dict for each in (shape if isinstance(shape, list) else [shape]))
-            return "[" + ",".join(_masked_transactions(text, decoder)) + "]" if are_objects else None
-
-        return pa.array(map(mask, documents.to_pylist()), documents.type)
-
-    return arrow_function(mask_all, "string")(document)
+                shape = decoder.decode(text)
+                if not all(each is dict for each in (shape if isinstance(shape, list) else [shape])):
+                    return None, "not made of objects"
+                return "[" + ",".join(_masked_transactions(text, decoder)) + "]", None
+            except ValueError:
+                return None, "invalid JSON"
+            except RecursionError:
+                return None, "nested too deeply"
+
+        outcome = pa.struct({"document": documents.type, "reason": documents.type})
+        return pa.array(map(mask, documents.to_pylist()), outcome)
+
+    return arrow_function(mask_all, "document string, reason string")(document)

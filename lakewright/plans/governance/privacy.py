@@ -36,10 +36,10 @@ def mask_card_documents(objects: DataFrame, output: str) -> DataFrame:
 
     A document that is not valid JSON, or not made of objects, could hide a card number anywhere and is withheld whole.
     The returned manifest, stored at ``output/manifest``, has each object_name with its masked ``document``, or with
-    ``withheld`` set and no content.
+    ``withheld`` set, the ``reason`` for that, and no content.
     """
     raw = spread(objects.select("object_name", "content"))
-    documents = raw.select("object_name", mask_cards(object_text()).alias("document"))
+    documents = raw.select("object_name", mask_cards(object_text()).alias("masked")).select("object_name", "masked.*")
     written = put_objects(documents, f"{output}/objects", "object_name", "document")
     return store(written.withColumn("withheld", F.col("document").isNull()), f"{output}/manifest")
 

@@ -26,6 +26,7 @@ def test_masking_keeps_everything_but_the_card(spark, tmp_path):
         "nested.json": '[[{"credit_card_number": "000077777777"}]]',
         "text.json": '"000077777777"',
         "absent.json": None,
+        "deep.json": '{"credit_card_number": "000077777777", "a":' + "[" * 200_000 + "]" * 200_000 + "}",
     }
     valid = {"many.json": json.dumps(transactions), "lone.json": json.dumps(transactions[1]), "none.json": "[]"}
     source = write_tables(tmp_path / "raw", bucket_objects=stored_objects("cards", valid | withheld))
@@ -48,6 +49,14 @@ def test_masking_keeps_everything_but_the_card(spark, tmp_path):
     assert json.loads(written["many.json"])[0] == {"transaction_id": 1, "cc_last_four_digits": "1234"} | extra
     manifest = read_stored(spark, f"{output}/manifest").collect()
     assert {row.object_name for row in manifest if row.withheld} == set(withheld)
+    assert {row.object_name: row.reason for row in manifest if row.reason} == {
+        "cut.json": "invalid JSON",
+        "trailing.json": "invalid JSON",
+        "nested.json": "not made of objects",
+        "text.json": "not made of objects",
+        "absent.json": "no text",
+        "deep.json": "nested too deeply",
+    }
     assert "7777" not in str(written) + str(manifest)
 
 
