@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from lakewright.functions.markup import scan_tags
@@ -14,6 +15,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "title script style noscript template svg iframe object canvas audio video button select textarea".split()
 )
+# Of the unseen ones, those whose content is not markup, and those that cannot hold another of their kind.
+_RAW_TEXT = frozenset("title script style noscript iframe textarea".split())
+_NEVER_NESTED = _RAW_TEXT | {"button", "select"}
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
@@ -122,13 +126,15 @@ class _Builder:
 
     def start(self, tag: str, attributes: str) -> None:
         self.in_link |= tag == "a" and "href" in attributes.lower()
-        if tag in _INLINE and ("class" not in attributes or self.open[-1].tag == "pre"):
+        # A span in a span of furniture must be an element too, or its end tag would close the outer one.
+        is_in_line = tag in _INLINE and (tag != self.open[-1].tag or tag == "a")
+        if is_in_line and ("class" not in attributes or self.open[-1].tag == "pre"):
             return
         if tag in PROSE and not attributes:
             element = Element(tag, tag)
         else:
             element = _describe(tag, attributes, any(each.declared for each in self.open[-_NEAR_ANCESTORS:]))
-        if tag in _INLINE and element.role != FURNITURE:
+        if is_in_line and element.role != FURNITURE:
             return
         depth = min(len(self.open), _DEEPEST)
         while tag not in _INLINE and ((last := self.open[depth - 1].tag) == "p" or last in _CLOSES.get(tag, ())):
@@ -147,6 +153,27 @@ class _Builder:
             self.add_text(" ")
 
 
+class _Unseen:
+    """An element that is being skipped, with the tags that are open inside it."""
+
+    def __init__(self, tag: str, around: list[Element]):
+        self.tag, self.around, self.open = tag, around, Counter([tag])
+
+    def is_cut_short_by(self, name: str) -> bool:
+        """Whether a tag ends an element around this one, so that a missing end tag cannot hide the rest of the page."""
+        if self.tag in _RAW_TEXT or not name.startswith("/") or self.open[name[1:]]:
+            return False
+        return any(each.tag == name[1:] for each in self.around)
+
+    def goes_on_after(self, name: str) -> bool:
+        """Take note of a tag inside."""
+        if name.startswith("/"):
+            self.open[name[1:]] = max(0, self.open[name[1:]] - 1)
+        elif name not in _NEVER_NESTED:
+            self.open[name] += 1
+        return self.open[self.tag] > 0 and name not in ("/head", "body", "/form")
+
+
 def parse_page(page: str) -> tuple[Element, str]:
     """A page's body and its title. Texts have their references decoded and their white space reduced to one space.
 
@@ -155,18 +182,20 @@ def parse_page(page: str) -> tuple[Element, str]:
     """
     builder, unseen = _Builder(), None
     for text, name, attributes in scan_tags(page):
-        if unseen:
-            if unseen == "title" and not builder.title:
+        if unseen and unseen.is_cut_short_by(name):
+            unseen = None
+        elif unseen:
+            if unseen.tag == "title" and not builder.title:
                 builder.title = " ".join(html.unescape(text).split())
-            unseen = None if name in (f"/{unseen}", "/head", "body", "/form") else unseen
+            unseen = unseen if attributes.endswith("/") or unseen.goes_on_after(name) else None
             continue
-        if text:
+        elif text:
             builder.add_text(text if name else _CUT_OFF_TAG.sub("", text))
         tag = name.removeprefix("/")
         if tag in ("br", "hr"):
             builder.add_text(" ")
         elif name in _UNSEEN:
-            unseen = None if attributes.endswith("/") else name
+            unseen = None if attributes.endswith("/") else _Unseen(name, builder.open)
         elif tag[:1].isalpha() and tag not in _VOID and tag not in ("html", "head", "body"):
             builder.start(tag, attributes) if tag == name else builder.end(tag)
     builder.close_from(1)

@@ -157,3 +157,21 @@ def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     Outline("a.test", piece * 50_000)
     assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize(
+    "widget",
+    [
+        "<button>Share",
+        "<button>Like<button>Share</button>",
+        "<select><option>Newest<option>Oldest",
+        "<video src=a.mp4><div>No player</div>Sorry",
+        "<svg><svg><text>1</text></svg><svg/><text>2</text></svg>",
+        "<template><template>Row</template><p>Table</p></template>",
+        "<textarea></div>Your comment</textarea>",
+        '<span class="ad"><span>Buy</span> now</span>',
+    ],
+)
+def test_nested_and_unclosed_widgets_neither_show_nor_hide_text(widget):
+    outline = Outline("example.test", f"<p>Before</p><div>{widget}</div><p>After</p>")
+    assert [text for place, text in outline.blocks if outline.nodes[place].role != "furniture"] == ["Before", "After"]
