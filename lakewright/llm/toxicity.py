@@ -6,7 +6,8 @@
 4. Its posteriors label a bounded sample of the corpus, on which a logistic regression is trained. Its features go
    beyond the voters' own terms, so it also learns the words that go with them.
 
-Copies of a text are no further evidence, so every step counts each distinct text once.
+Copies of a text are no further evidence, so every step counts each distinct text once. The two samples also hold only
+one of a crowd of near copies, whose every ordinary word would otherwise pass for a sign of its label.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from lakewright.llm.batches import offsets_of, sliced_function, sum_runs
 from lakewright.llm.columns import text_or_empty
 from lakewright.llm.label_model import LabelModel, fit_label_model
+from lakewright.llm.minhash import CirculantMinHash
 from lakewright.llm.terms import MOST_HITS, Hits, collect_hits, find_terms, telling_terms
 from lakewright.llm.voters import LEXICONS, PATTERNS, Panel, mine_lexicons
+from lakewright.operators.python_stages import broadcast_with_code
 from lakewright.sources.workspace import materialize
 
 MOST_EXAMPLES = 30_000
@@ -35,6 +38,8 @@ _MOST_NEWTON_STEPS = 40
 _ROWS_PER_BLOCK = 256
 # A Newton step need only be roughly right, since the next one corrects it.
 _RESIDUAL_SHARE = 0.1
+# Two texts of similarity 0.75 share one of these bands 19 times in 20, which is enough to thin out a crowd.
+_CROWD_HASH = CirculantMinHash(bands=8, universe_bits=20)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -142,6 +147,20 @@ def _sample(texts: DataFrame, keyed: DataFrame, most: int) -> DataFrame:
     return texts.join(F.broadcast(picked), ["doc_id", "digest"]).groupBy(*identity).agg(F.max("text").alias("text"))
 
 
+def one_of_each_crowd(sample: DataFrame) -> DataFrame:
+    """The examples of a bounded sample that come first, by ``digest``, in each of their MinHash bands.
+
+    Only those with a ``label`` on the same side of one half compete, since a text with and without an insult is the
+    most telling pair there is.
+    """
+    hasher, examples = broadcast_with_code(sample.sparkSession, _CROWD_HASH), materialize(sample)
+    buckets = sliced_function(lambda texts: hasher.value.sketch(texts).field("buckets"), "array<bigint>")("text")
+    members = examples.select("digest", "label", F.explode(buckets).alias("bucket"))
+    firsts = members.groupBy("bucket", F.col("label") > 0.5).agg(F.min(F.struct("digest", "label")).alias("first"))
+    kept = firsts.groupBy("first").count().where(F.col("count") == _CROWD_HASH.bands).select("first.*")
+    return examples.join(F.broadcast(materialize(kept)), kept.columns, "left_semi")
+
+
 def _fit_voters(texts: DataFrame, examples: DataFrame, panel: Panel) -> LabelModel:
     if not 0 < len(panel.names) <= MOST_VOTERS:
         raise ValueError(f"a panel needs from 1 to {MOST_VOTERS} voters, not {len(panel.names)}")
@@ -173,13 +192,13 @@ def train_toxicity_model(
     ids = texts.select("doc_id", "digest").dropna(subset="doc_id")
     labels = ids.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("double").alias("label")).dropna()
-    examples = materialize(_sample(texts, ids.join(known.distinct(), "doc_id"), most_examples))
+    examples = one_of_each_crowd(_sample(texts, ids.join(known.distinct(), "doc_id"), most_examples))
 
     panel = Panel({**lexicons, **mine_lexicons(examples, most_hits)}, patterns)
     label_model = _fit_voters(texts, examples, panel)
 
     posterior = sliced_function(lambda values: pa.array(label_model.posterior(panel.votes(values))), "double")
-    taught = materialize(_sample(texts, ids, most_examples).withColumn("label", posterior("text")))
+    taught = one_of_each_crowd(_sample(texts, ids, most_examples).withColumn("label", posterior("text")))
     features = Features(sorted({*panel.terms, *telling_terms(taught)}), panel)
     posteriors, hits = collect_hits(taught, features.find, most_hits)
     return ToxicityModel(features, *_fit_logistic(hits, posteriors, len(features)), label_model)

@@ -1,5 +1,6 @@
 """The label model, the voters, and the classifier that learns from them. All abusive texts here are made up."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -79,10 +80,12 @@ def _abuse_in_three_languages(number):
     return " ".join(words(number, 20) + abuse)
 
 
-def _trained_beside_copies(spark, copies, edits=0, **bounds):
+def _trained_beside_copies(spark, copies, edits=0, shuffled=False, **bounds):
     """A model of 400 short texts and of copies of one long abusive text, all of them labelled."""
-    long_text = words(-1, 800)
-    copied = [" ".join([*edited(long_text, number, edits), "you idiot"]) for number in range(copies)]
+    versions = [edited(words(-1, 800), number, edits) for number in range(copies)]
+    if shuffled:
+        versions = [random.Random(number).sample(version, len(version)) for number, version in enumerate(versions)]
+    copied = [" ".join([*version, "you idiot"]) for version in versions]
     texts = [*map(_abuse_in_three_languages, range(400)), *copied]
     labels = [(number, int(number >= 400 or number % 5 == 0)) for number in range(len(texts))]
     known = small_frame(spark, labels, "doc_id bigint, toxic int")
@@ -96,7 +99,20 @@ def test_a_long_text_copied_to_a_third_of_the_rows_hides_no_other_abuse(spark, e
     assert [score >= toxicity.TOXIC_FROM for score in scores] == [number % 5 == 0 for number in held_out]
 
 
-def test_a_crowd_of_long_near_copies_stays_within_the_bound_on_collected_hits(spark, monkeypatch):
+def test_a_crowd_leaves_one_example_for_each_label(spark):
+    crowd = [(number, " ".join(edited(words(-1, 800), number, 2)), float(number < 90)) for number in range(100)]
+    others = [(number, " ".join(words(number, number - 100)), 1.0) for number in range(100, 130)]
+    sample = small_frame(spark, crowd + others, "digest bigint, text string, label double").repartition(3)
+    assert sorted(row.digest for row in toxicity.one_of_each_crowd(sample).collect()) == [0, 90, *range(100, 130)]
+
+
+def test_the_ordinary_words_of_a_crowd_of_near_copies_are_not_learned_as_abuse(spark):
+    model = _trained_beside_copies(spark, 200, 2)
+    assert not set(words(-1, 800)) & set(model.features.terms)
+    assert _scores(spark, model, [" ".join(words(-1, 800))])[0] < 0.05
+
+
+def test_long_texts_of_the_same_words_stay_within_the_bound_on_collected_hits(spark, monkeypatch):
     def watched(*arguments):
         samples.append(collect_hits(*arguments))
         return samples[-1]
@@ -104,7 +120,7 @@ def test_a_crowd_of_long_near_copies_stays_within_the_bound_on_collected_hits(sp
     samples = []
     for module in (toxicity, voters):
         monkeypatch.setattr(module, "collect_hits", watched)
-    model, held_out = _trained_beside_copies(spark, 200, 2, most_hits=60_000), range(1000, 1150)
+    model, held_out = _trained_beside_copies(spark, 200, 2, shuffled=True, most_hits=60_000), range(1000, 1150)
     assert all(400 < len(labels) < 420 and len(hits.term) <= 60_000 for labels, hits in samples) and len(samples) == 2
     assert set(words(-1, 800)) <= set(model.features.terms)
     scores = _scores(spark, model, map(_abuse_in_three_languages, held_out))
