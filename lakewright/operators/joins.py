@@ -19,20 +19,30 @@ def look_up(
     how: str = "inner",
     keys_from: DataFrame | None = None,
     task_rows: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join of facts to a table with one row per key, in which no task gets all rows of a hot key.
 
     If the table is too large to broadcast, the facts of hot keys are salted and those keys' rows of the table are
     repeated to meet them. ``keys_from`` is a cheaper frame to find them in, such as the facts before an earlier join.
     ``task_rows`` is the number of rows that makes a key hot; lower it where joined rows are wide.
+    ``tasks`` fixes the number of tasks of a shuffled join, which is otherwise left to Spark.
     """
-    hot = None if fits_broadcast(table) else find_hot_keys(facts if keys_from is None else keys_from, keys, task_rows)
-    if hot is None:
+
+    def shuffled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks is not None:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
+    if fits_broadcast(table):
         return facts.join(table, list(keys), how)
+    hot = find_hot_keys(facts if keys_from is None else keys_from, keys, task_rows)
+    if hot is None:
+        return shuffled_join(facts, table, list(keys))
     if facts.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} have different types on the two sides")
     salted, repeated = facts.withColumn("_salt", hot.salt(facts)), table.withColumn("_salt", hot.every_salt)
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

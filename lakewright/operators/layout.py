@@ -1,5 +1,6 @@
 """Fitting the number of tasks and files to the size of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from lakewright.operators.skew import find_hot_keys
 from lakewright.sources.workspace import materialize
 
 SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+TASK_ROWS = 400_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -45,6 +47,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(_cores(frame)) if _is_small(frame) else frame
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """How many tasks share the frame's rows at about ``TASK_ROWS`` each, and at least one per core. This counts them.
+
+    Adaptive execution sizes tasks by compressed bytes, which leaves one task millions of narrow rows to sort or group.
+    """
+    return max(_cores(frame), math.ceil(frame.count() / TASK_ROWS))
+
+
 def cluster_for_write(frame: DataFrame, partition_by: Sequence[str], may_be_skewed: bool = True) -> DataFrame:
     """Bring each output partition's rows together, so that tasks do not all write a small file into every folder.
 

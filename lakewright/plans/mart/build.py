@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import WIDE_MONEY, tier, to_amount, total
 from lakewright.operators.joins import look_up
-from lakewright.operators.layout import fits_broadcast, spread
+from lakewright.operators.layout import fits_broadcast, spread, tasks_for
 from lakewright.sources.catalog import Namespace
 from lakewright.sources.tables import load_table
 
@@ -45,11 +45,11 @@ def _keyed(spark: SparkSession, source: str, table: str, key: str, *columns: str
     return rows.select(F.col(rows.columns[0]).alias(key), *columns)
 
 
-def _with_customer(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
+def _with_customer(spark: SparkSession, source: str, rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the name of each order's customer and the ``region`` of their nation, or nulls."""
     customers = _keyed(spark, source, "customer", "o_custkey", "c_name", "c_nationkey")
     return (
-        look_up(rows, customers, ["o_custkey"], "left")
+        look_up(rows, customers, ["o_custkey"], "left", tasks=tasks)
         .join(_keyed(spark, source, "nation", "c_nationkey", "n_regionkey"), "c_nationkey", "left")
         .join(_keyed(spark, source, "region", "n_regionkey", "r_name"), "n_regionkey", "left")
         .withColumnRenamed("r_name", "region")
@@ -57,15 +57,25 @@ def _with_customer(spark: SparkSession, source: str, rows: DataFrame) -> DataFra
 
 
 def _flat_sales(spark: SparkSession, source: str, lines: DataFrame) -> DataFrame:
-    """The lines that have an order, with its customer and their part."""
+    """The lines that have an order, with its customer and their part.
+
+    Shuffled joins get more tasks as the lines grow, so that what one task sorts and groups stays the same size.
+    """
     orders = _keyed(spark, source, "orders", "l_orderkey", "o_custkey", "o_orderdate")
-    if fits_broadcast(orders):
-        ordered = _with_customer(spark, source, lines.join(orders, "l_orderkey"))
-    else:
-        # Orders are fewer than lines, so they are the cheaper rows to shuffle to their customers.
-        ordered = look_up(lines, _with_customer(spark, source, orders), ["l_orderkey"])
     parts = _keyed(spark, source, "part", "l_partkey", "p_name", "p_type", "p_retailprice")
-    return look_up(ordered, parts, ["l_partkey"], "left", keys_from=lines)
+    tasks = None if fits_broadcast(orders) and fits_broadcast(parts) else tasks_for(lines)
+
+    def with_order(rows: DataFrame) -> DataFrame:
+        if fits_broadcast(orders):
+            return _with_customer(spark, source, rows.join(orders, "l_orderkey"), tasks)
+        # Orders are fewer than lines, so they are the cheaper rows to shuffle to their customers.
+        return look_up(rows, _with_customer(spark, source, orders, tasks), ["l_orderkey"], keys_from=lines, tasks=tasks)
+
+    def with_part(rows: DataFrame) -> DataFrame:
+        return look_up(rows, parts, ["l_partkey"], "left", keys_from=lines, tasks=tasks)
+
+    # The last shuffle is the one by order, so that counting distinct orders needs no other.
+    return with_part(with_order(lines)) if fits_broadcast(parts) else with_order(with_part(lines))
 
 
 def seed_sales(mart: Namespace, source: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakewright.operators import layout
 from lakewright.plans.mart import build, reports
 from lakewright.session import small_frame
 from lakewright.sources.schemas import ORDER_SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, data_files, read_records, write_tables
+from lakewright.sources.tables import load_table
+from tests.support import assert_matches_sql, assert_rows, data_files, read_records, settings, write_tables
 
 
 def test_seeding_again_adds_nothing(spark, tiny, small, namespace):
@@ -71,6 +74,21 @@ def test_copied_and_dangling_lines_at_scale(spark, tiny, tmp_path, job):
     assert_matches_sql(spark, job, write_tables(tmp_path, **tables))
 
 
+@pytest.mark.parametrize("orders", [2000, 8000])
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, orders):
+    monkeypatch.setattr(layout, "TASK_ROWS", 500, raising=False)
+    filled = {
+        "lineitem": [{"l_orderkey": n // 3, "l_partkey": n % 2000, "l_extendedprice": 0.5} for n in range(3 * orders)],
+        "orders": [{"o_orderkey": key, "o_custkey": key} for key in range(orders)],
+        "part": [{"p_partkey": key, "p_type": "AB"[key % 2]} for key in range(1900)],
+    }
+    source = write_tables(tmp_path, **dict.fromkeys(ORDER_SCHEMAS, ()) | filled)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        sales = build._flat_sales(spark, source, load_table(spark, source, "lineitem"))
+        assert max(rows for _, rows in sales.groupBy(F.spark_partition_id()).count().collect()) <= 750
+        assert assert_matches_sql(spark, build.revenue_summary_table, source) == 3
+
+
 def test_reports_cover_the_stored_mart_with_its_unknown_products(spark, tmp_path, namespace):
     keys = [(1, 1), (1, 3), (9, 1)]
     lines = [{"l_orderkey": order, "l_partkey": part, "l_extendedprice": 10.0 * part} for order, part in keys]
