@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.numbers import is_finite
 
 
@@ -19,11 +20,28 @@ def argmax(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
+def packed(vector: Column) -> Column:
+    """Equally long vectors as the bytes of their little-endian 32-bit floats, which ``to_matrix`` reads too.
+
+    Spark writes, reads and converts an array value by value, but copies bytes whole.
+    """
+
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = np.asarray(vectors.flatten(), "<f4").reshape(len(vectors), -1)
+        return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+    return arrow_function(pack, "binary")(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix of doubles with one row per list."""
+    """A non-empty Arrow column of equally long lists or ``packed`` vectors as a matrix of doubles, one row each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), "<f4")
+    else:
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

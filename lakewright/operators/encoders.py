@@ -29,7 +29,7 @@ def hashed_word_counts(texts: list[str], slots: int = 384) -> np.ndarray:
     lowered = pa.array([text.lower() for text in texts], pa.large_string())
     pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, _SPACE_BEYOND_ASCII, " "))
     words = pc.dictionary_encode(pieces.flatten())
-    distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     slot_of = np.frombuffer(b"".join(hashlib.md5(word).digest() for word in distinct), ">u4")[::4] % slots
     indices = words.indices.to_numpy()
     cells = pc.list_parent_indices(pieces).to_numpy() * slots + slot_of[indices]

@@ -55,11 +55,14 @@ def _shortlist(queries: np.ndarray, extended: np.ndarray, k: int) -> tuple[np.nd
     return np.divmod(np.flatnonzero(rough <= bound[:, None]), len(extended))
 
 
-def closest(queries: np.ndarray, vectors: np.ndarray, k: int, cosine: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def closest(
+    queries: np.ndarray, vectors: np.ndarray, k: int, cosine: bool = False, unit_length: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the rows of its ``k`` nearest vectors and their distances, ties going to the earlier row.
 
     The distance is squared Euclidean, or with ``cosine`` the negated similarity at nine decimals. Shortlisted pairs are
-    measured one by one in double precision, so a result does not depend on what else was in the batch.
+    measured one by one in double precision, so a result does not depend on what else was in the batch. If the
+    queries have ``unit_length`` and no vector is longer, single precision is enough to draw up the shortlist.
     """
     k, rows = min(k, len(vectors)), _first_copies(vectors, k)
     if cosine:
@@ -67,7 +70,7 @@ def closest(queries: np.ndarray, vectors: np.ndarray, k: int, cosine: bool = Fal
         extended = np.column_stack([vectors, np.ones(len(rows))]).astype(np.float32)
     else:
         vectors = vectors[rows]
-        extended = np.column_stack([vectors, (vectors**2).sum(axis=1)])
+        extended = np.column_stack([vectors, (vectors**2).sum(axis=1)]).astype(np.float32 if unit_length else float)
 
     def measure(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return -(left * right).sum(axis=1).round(COSINE_PLACES) if cosine else ((left - right) ** 2).sum(axis=1)
@@ -83,11 +86,11 @@ def closest(queries: np.ndarray, vectors: np.ndarray, k: int, cosine: bool = Fal
     return np.concatenate(found_rows), np.concatenate(found_distances)
 
 
-def closest_centroids(vector: Column, centroids: np.ndarray, count: int) -> Column:
+def closest_centroids(vector: Column, centroids: np.ndarray, count: int, unit_length: bool = False) -> Column:
     """The ``count`` nearest of a fixed, small set of centroids, as structs of ``cell`` and ``distance``."""
 
     def assign(vectors: pa.Array) -> pa.Array:
-        cells, distances = closest(to_matrix(vectors), centroids, count)
+        cells, distances = closest(to_matrix(vectors), centroids, count, unit_length=unit_length)
         pairs = pa.StructArray.from_arrays([cells.ravel().astype(np.int32), distances.ravel()], ["cell", "distance"])
         return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], pairs)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.evaluation import arrow_function
 from lakewright.functions.text import has_content
-from lakewright.functions.vectors import to_matrix
+from lakewright.functions.vectors import packed, to_matrix
 from lakewright.operators.encoders import DEFAULT_ENCODER, Encoder
 from lakewright.operators.joins import look_up
 from lakewright.operators.layout import measured, spread
@@ -25,7 +25,7 @@ from lakewright.plans.vectors.retrieval import ANSWER_TEMPLATE, CHUNK_KEY, fill_
 from lakewright.plans.vectors.search import learn_centroids, load_centroids, save_centroids
 from lakewright.sources.commits import CommitLog, store
 from lakewright.sources.tables import load_table
-from lakewright.sources.workspace import materialize, new_workspace
+from lakewright.sources.workspace import cached, materialize, new_workspace
 
 # Centroids are sent to every task; with 384 dimensions, so many take 100 MB. They are learned from a sample.
 MOST_CENTROIDS = 32_768
@@ -41,7 +41,10 @@ class ChunkIndex:
         self.versions = CommitLog(spark, root)
 
     def build(self, documents: DataFrame, encoder: Encoder = DEFAULT_ENCODER, size: int = 500) -> None:
-        """Slice and embed the documents, and store every chunk that has a word in the order of its list."""
+        """Slice and embed the documents, and store every chunk that has a word in the order of its list.
+
+        Vectors are stored ``packed``, which Spark moves faster than arrays.
+        """
         texts = spread(documents.select("doc_id", "text"))
         slices = slice_documents(texts, size).where(has_content(F.col("chunk_text")))
         chunks = materialize(slices.withColumn("embedding", encoder.embed(F.col("chunk_text"))))
@@ -50,9 +53,11 @@ class ChunkIndex:
         every = max(1, count // (cells * SAMPLED_PER_CENTROID))
         dimensions = len(chunks.select("embedding").first()[0]) if count else 1
         sample = chunks.where(F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(every)) == 0)
-        centroids = learn_centroids(sample, dimensions, cells, passes=10, seed=1)
+        with cached(sample.select("embedding")) as vectors:
+            centroids = learn_centroids(vectors, dimensions, cells, passes=10, seed=1)
 
-        placed = materialize(chunks.withColumn("centroid", closest_centroids(F.col("embedding"), centroids, 1)[0].cell))
+        nearest = closest_centroids(F.col("embedding"), centroids, 1, unit_length=True)[0].cell
+        placed = materialize(chunks.withColumns({"centroid": nearest, "embedding": packed(F.col("embedding"))}))
         lists = placed.groupBy("centroid").agg(F.ceil(F.count("*") / (2 * (count // cells + 1))).alias("lists"))
         list_id = F.shiftleft(F.col("centroid").cast("bigint"), 32) + F.pmod(F.xxhash64(*CHUNK_KEY), "lists")
         listed = look_up(placed, measured(lists), ["centroid"]).select(*chunks.columns, list_id.alias("cell"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.vectors import from_matrix, is_usable_vector, to_matrix
 from lakewright.operators.aggregates import mean_vectors
+from lakewright.operators.k_means import refine_centroids
 from lakewright.operators.layout import cluster_for_write, spread
 from lakewright.operators.nearest import Search, closest_centroids
 from lakewright.operators.ordering import top_per_group
@@ -48,9 +49,10 @@ def learn_centroids(vectors: DataFrame, dimensions: int, cells: int, passes: int
     """K-means over the distinct vectors, weighted by their copies, so that copies cannot crowd out starting points."""
     if cells == 1 or len(vectors.select(F.xxhash64("embedding")).distinct().take(2)) < 2:
         return np.zeros((1, dimensions))
-    points = vectors.groupBy("embedding").count().select(array_to_vector(F.col("embedding")).alias("features"), "count")
-    k_means = KMeans(k=cells, initMode="random", weightCol="count", maxIter=passes, seed=seed)
-    return np.array(k_means.fit(points).clusterCenters())
+    points = vectors.groupBy("embedding").agg(F.count("*").alias("weight"))
+    features = points.select(array_to_vector(F.col("embedding")).alias("features"), "weight")
+    start = KMeans(k=cells, initMode="random", weightCol="weight", maxIter=0, seed=seed).fit(features)
+    return refine_centroids(materialize(points), np.array(start.clusterCenters()), passes)
 
 
 def save_centroids(spark: SparkSession, centroids: np.ndarray, folder: str) -> None:

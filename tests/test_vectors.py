@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from lakewright.functions.vectors import to_unit_length
+from lakewright.functions.vectors import to_matrix, to_unit_length
 from lakewright.operators.encoders import Encoder, hashed_word_counts
-from lakewright.operators.nearest import Search
+from lakewright.operators.nearest import Search, closest
 from lakewright.plans.vectors import corpus_index, retrieval, search
 from lakewright.sources.commits import CommittedTable, read_stored
 from tests import brute_force, support
@@ -97,6 +100,31 @@ def test_copies_and_outliers_leave_enough_cells(spark, tmp_path):
     assert placed.where("vec_id >= 299").select("cell").distinct().count() == 1
 
 
+def test_centroids_are_those_of_mllib_without_a_task_for_each(spark):
+    matrix = np.random.default_rng(2).normal(size=(2000, 16))
+    matrix[1500:] = matrix[:500]
+    vectors = table_frame(spark, "embeddings", records_of(dict(enumerate(matrix.tolist()))))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "centroids")
+    try:
+        centroids = search.learn_centroids(vectors, 16, cells=300, passes=3, seed=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup("centroids") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage) < 300
+    points = vectors.groupBy("embedding").count().select(array_to_vector(F.col("embedding")).alias("features"), "count")
+    k_means = KMeans(k=300, initMode="random", weightCol="count", maxIter=3, seed=1)
+    np.testing.assert_allclose(centroids, k_means.fit(points).clusterCenters(), atol=1e-12)
+
+
+def test_a_shortlist_in_single_precision_tells_very_close_centroids_apart():
+    random = np.random.default_rng(3)
+    vectors = to_unit_length(random.normal(size=(200, 384)))
+    centroids = np.repeat(vectors[:30] / 2, 10, axis=0) + random.normal(scale=1e-10, size=(300, 384))
+    nearest = [((centroids - vector) ** 2).sum(axis=1).argmin() for vector in vectors]
+    assert closest(vectors, centroids, 1, unit_length=True)[0][:, 0].tolist() == nearest
+
+
 def natural_chunks(text):
     start = 0
     while start < len(text):
@@ -215,6 +243,16 @@ def test_the_corpus_index_finds_the_best_chunks_within_its_budget(spark, tables,
     assert recall(exact) == 1 and {hit.compared for hit in exact} == {len(slices)}
 
 
+def test_the_corpus_index_stores_every_vector_packed_and_unchanged(spark, tmp_path):
+    documents = [{"doc_id": key, "text": f"word {key} and {key % 7} and more"} for key in range(50)]
+    index = corpus_index.ChunkIndex(spark, str(tmp_path))
+    index.build(table_frame(spark, "documents", documents))
+    stored = spark.read.parquet(f"{index.versions.get().folder}/chunks")
+    assert dict(stored.dtypes)["embedding"] == "binary"
+    expected = to_unit_length(np.array([brute_force.word_counts(document["text"]) for document in documents]))
+    assert to_matrix(stored.toArrow().sort_by("doc_id")["embedding"]).tolist() == expected.astype(np.float32).tolist()
+
+
 def test_copies_do_not_stretch_the_budget_of_the_corpus_index(spark, tmp_path):
     documents = [{"doc_id": key, "text": "the same words" if key % 5 else f"own {key} words"} for key in range(5000)]
     source = write_tables(tmp_path, documents=documents, benchmark=[{"item_id": 1, "text": "The same words"}])
